@@ -1,7 +1,5 @@
 """Symbols that move together: each one's closest peers, and the clusters that they link up."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,7 +55,7 @@ def correlated_peers(
         .repartition(task_count(hours.sparkSession), *task)
         .groupBy(*task)
         .applyInPandas(
-            partial(_best_of_tiles, peers=peers, min_hours=min_hours),
+            lambda key, rows: _best_of_tiles(key, rows, peers, min_hours),
             "market string, symbol string, peer string, hours bigint, correlation double",
         )
     )
@@ -67,7 +65,7 @@ def correlated_peers(
     )
 
 
-def _best_of_tiles(key: tuple, segments: pd.DataFrame, *, peers: int, min_hours: int) -> pd.DataFrame:
+def _best_of_tiles(key: tuple, segments: pd.DataFrame, peers: int, min_hours: int) -> pd.DataFrame:
     """The best peers that each series of two tiles has in the other tile."""
     market, first_tile, second_tile = key
     (left, left_names), (right, right_names) = (

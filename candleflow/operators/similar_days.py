@@ -6,7 +6,6 @@ The result is exact.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -109,7 +108,7 @@ def _search(probes: DataFrame, candidates: DataFrame, matches: int, shard_rows:
         .repartition(task_count(probes.sparkSession), *task)
         .groupBy(*task)
         .applyInPandas(
-            partial(_nearest_in_shard, matches=matches),
+            lambda rows: _nearest_in_shard(rows, matches),
             "market string, symbol string, day bigint, "
             "match_symbol string, match_day bigint, distance double",
         )
@@ -136,7 +135,7 @@ def _cells_within(
     return [np.flatnonzero(cells) for cells in within]
 
 
-def _nearest_in_shard(rows: pd.DataFrame, *, matches: int) -> pd.DataFrame:
+def _nearest_in_shard(rows: pd.DataFrame, matches: int) -> pd.DataFrame:
     paths, days, symbols = np.stack(rows["path"]), rows["day"].to_numpy(), rows["symbol"].to_numpy()
     probes, candidates = np.flatnonzero(rows["is_probe"]), np.flatnonzero(~rows["is_probe"])
     squares = _squared_distances(paths[probes], paths[candidates])

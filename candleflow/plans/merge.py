@@ -19,6 +19,8 @@ from candleflow.sources.audit import AuditLog
 from candleflow.sources.banner_csv import DEFAULT_BANNER, HistoryScan
 from candleflow.sources.store import Store
 
+MAX_LABEL_COLUMNS = 2_000
+
 
 def merged_series(
     batches: DataFrame, store: Store, symbols: SymbolFilter = DEFAULT_FILTER
@@ -52,6 +54,20 @@ def scan_history_files(listing: DataFrame, audit: AuditLog) -> HistoryScan:
     return scan
 
 
+def import_files(
+    folder: str, store: Store, audit: AuditLog, markets: Sequence[str] | None = None
+) -> None:
+    """Load history files into a store, with a column for every label that any of them has."""
+    scan = scan_history_files(banner_csv.list_history_files(store.spark, folder, markets), audit)
+    found = scan.layouts.select(F.explode("label_names")).distinct().take(MAX_LABEL_COLUMNS + 1)
+    headers = sorted(name for name, in found)
+    pairs = label_pairs(headers)
+    if len(headers) > MAX_LABEL_COLUMNS or len(set(pairs.values())) < len(headers):
+        raise ValueError(f"These labels cannot each become a column: {headers}")
+    labels = (F.try_element_at("labels", F.lit(name)).alias(pair.column) for name, pair in pairs.items())
+    store.replace(scan.rows.select(*HOURLY_COLUMNS, *labels))
+
+
 def merge_into_files(
     workspace: Workspace,
     folder: str,

@@ -18,12 +18,13 @@ from candleflow.operators.merge import seeded_batch
 from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import EVERYTHING, Selection, acquire, plan_series
-from candleflow.plans.merge import merge_into_store
+from candleflow.plans.merge import merge_into_files, merge_into_store
 from candleflow.plans.transform import labelled_hours, scan_archives, set_aside_unusable, stage
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES, TIME
 from candleflow.sources.archives import archive_rank
+from candleflow.sources.banner_csv import DEFAULT_BANNER, read_history_files
 from candleflow.sources.download import FAILED, SUCCESS, Fetcher
 from candleflow.sources.store import Store
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table
@@ -133,3 +134,21 @@ def refresh_from_source(
     stage_from_source(responses, settings, history, fetcher, workspace, selection, grid, labels, unit)
     batches = workspace.staging.read(selection.markets)
     return merge_into_store(batches, store, workspace.audit, selection.symbols)
+
+
+def refresh_files_from_source(
+    responses: DataFrame,
+    settings: DataFrame,
+    folder: str,
+    fetcher: Fetcher,
+    workspace: Workspace,
+    selection: Selection = EVERYTHING,
+    grid: BarrierGrid = DEFAULT_GRID,
+    labels: bool = True,
+    unit: str = "ms",
+    banner: str = DEFAULT_BANNER,
+) -> DataFrame:
+    """Run all stages for a history that is kept as legacy files; return their receipts."""
+    history = read_history_files(workspace.spark, folder, selection.markets)
+    stage_from_source(responses, settings, history, fetcher, workspace, selection, grid, labels, unit)
+    return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.operators import catalog
+from candleflow.operators.backfill import without_series
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import SERIES
@@ -37,6 +38,12 @@ def first_n_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.first_symbols(symbol_universe(spark, data_dir)).select(*SERIES, "place")
 
 
+def pending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted symbols that a stopped run has not staged yet."""
+    staged = read_table(spark, data_dir, "staged_bars")
+    return without_series(symbol_universe(spark, data_dir), staged).select(*SERIES)
+
+
 def universe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many symbols pass each filter in each catalog snapshot."""
     return catalog.universe_counts(catalog.snapshot_listings(_entries(spark, data_dir)))

@@ -8,7 +8,11 @@ from candleflow.operators.hours import without_leveraged
 from candleflow.operators.labels import joined_labels
 from candleflow.operators.merge import restatements
 from candleflow.plans.merge import merge_into_files, merge_into_store, scan_history_files
-from candleflow.plans.refresh import refresh_from_minutes, refresh_from_source
+from candleflow.plans.refresh import (
+    refresh_files_from_source,
+    refresh_from_minutes,
+    refresh_from_source,
+)
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import HOURLY_COLUMNS, SERIES, TIME
@@ -21,6 +25,11 @@ def _after_refresh(stored: DataFrame) -> DataFrame:
     return stored.select(*HOURLY_COLUMNS, "stop_3_3", "stop_6_3", joined_labels(), is_new)
 
 
+def _file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    rows = banner_csv.read_history_files(spark, folder)
+    return rows.withColumn("labels", banner_csv.label_text())
+
+
 def refresh_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after a whole run for all markets: plan, fetch, verify, transform and merge."""
     workspace = Workspace.create(spark, "refresh")
@@ -101,5 +110,26 @@ def merge_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = inputs.restore_history_files(workspace, data_dir)
     inputs.restore_staging(workspace, data_dir)
     merge_into_files(workspace, folder)
-    rows = banner_csv.HistoryScan(banner_csv.list_history_files(spark, folder)).rows
-    return rows.withColumn("labels", banner_csv.label_text())
+    return _file_contents(spark, folder)
+
+
+def refresh_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole run for a team that keeps the history as legacy files: what those hold afterwards."""
+    workspace = Workspace.create(spark, "refresh-files")
+    folder = workspace.path("history_files")
+    banner_csv.export_history(inputs.history(spark, data_dir), folder)
+    refresh_files_from_source(
+        read_table(spark, data_dir, "catalog_responses"),
+        read_table(spark, data_dir, "market_settings"),
+        folder,
+        inputs.mirror(workspace, data_dir),
+        workspace,
+    )
+    return _file_contents(spark, folder)
+
+
+def staged_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished batches as the merge stage sees them: staged as headed CSV and read back."""
+    workspace = Workspace.create(spark, "staging")
+    inputs.restore_staging(workspace, data_dir)
+    return workspace.staging.read()

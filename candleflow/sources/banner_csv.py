@@ -149,6 +149,13 @@ class HistoryScan:
         return latest.select(*HOURLY_COLUMNS, "labels")
 
 
+def read_history_files(
+    spark: SparkSession, folder: str, markets: Sequence[str] | None = None
+) -> DataFrame:
+    """The accepted rows of a folder of history files."""
+    return HistoryScan(list_history_files(spark, folder, markets)).rows
+
+
 def label_map(columns: list[str]) -> Column:
     """A table's label columns as one map from their names in files to their values."""
     entries = ", ".join(f"'{pair.header}', `{name}`" for name, pair in label_pairs(columns).items())

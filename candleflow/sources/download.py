@@ -81,7 +81,9 @@ class MirrorSource:
         return files.read_bytes(files.file_uri(self.folder, market, file_name))
 
 
-class _Download(NamedTuple):
+class Download(NamedTuple):
+    """How one download ended, and its bytes if it succeeded."""
+
     status: str
     attempts: int
     content: bytes | None = None
@@ -121,27 +123,28 @@ class Fetcher:
             .withColumn("verdict", F.when(F.col("status") == SUCCESS, verdict))
         )
 
-    def _download(self, market: str, file_name: str, url: str) -> _Download:
+    def download(self, market: str, file_name: str, url: str) -> Download:
+        """Read one file, pausing longer after each failed try."""
         for attempt in range(1, self.max_tries + 1):
             try:
-                return _Download(SUCCESS, attempt, self.source.read(market, file_name, url))
+                return Download(SUCCESS, attempt, self.source.read(market, file_name, url))
             except FileNotFoundError:
-                return _Download(NOT_FOUND, -1)
+                return Download(NOT_FOUND, -1)
             except OSError:
                 time.sleep(self.pause_seconds * attempt)
-        return _Download(FAILED, self.max_tries)
+        return Download(FAILED, self.max_tries)
 
     def _land_one(self, row: dict, landing: str, held: str) -> dict:
         market, name = row["market"], row["file_name"]
-        archive = self._download(market, name, row["url"])
+        archive = self.download(market, name, row["url"])
         outcome = {**row, "status": archive.status, "attempts": archive.attempts, "checks": 0}
         if archive.status != SUCCESS:
             return outcome
 
         for checks in range(1, self.max_checks + 1):
-            if checks > 1 and (again := self._download(market, name, row["url"])).status == SUCCESS:
+            if checks > 1 and (again := self.download(market, name, row["url"])).status == SUCCESS:
                 archive = again
-            sidecar = self._download(market, name + SIDECAR_SUFFIX, row["checksum_url"])
+            sidecar = self.download(market, name + SIDECAR_SUFFIX, row["checksum_url"])
             tokens = (sidecar.content or b"").split()
             listed = tokens[0].decode(errors="replace") if tokens else None
             digest = hashlib.sha256(archive.content).hexdigest()

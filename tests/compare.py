@@ -17,7 +17,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(connection: duckdb.DuckDBPyConnection, text: str) -> pa.Table:
-    return connection.execute(text).to_arrow_table()
+    return connection.sql(text).to_arrow_table()
 
 
 def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
@@ -58,3 +58,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 f"{(~same).sum()} rows differ in {field.name}, first:\n"
                 f"{actual.slice(place, 1).to_pylist()}\n{expected.slice(place, 1).to_pylist()}"
             )
+
+
+def assert_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """Compare with rows given as dicts, which may hold more than the table's columns."""
+    assert expected
+    actual = as_arrow(actual)
+    assert_same(actual, pa.Table.from_pylist(expected, actual.schema))
