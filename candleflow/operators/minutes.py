@@ -17,6 +17,8 @@ from candleflow.schema import ACTIVITY, MINUTE_VALUES, RAW_RENAMES, SERIES, TIME
 VWAP_MINUTES = 5
 # Lines for one series and day (1,440 minutes) beyond which copies are thinned before the shuffle.
 CROWDED_DAY_LINES = 20_000
+# Days are sized up from a sample in which one at that limit has about this many lines.
+_PROBED_LINES = 200
 
 
 def unusable_rows(raw: DataFrame, unit: str = "ms") -> DataFrame:
@@ -60,19 +62,24 @@ def keep_best(
     """One bar per series and minute: the one with the greatest ``rank``, whole.
 
     Normally this shuffles by series and day, and all later minute work reuses that shuffle and
-    its sort. A narrow count comes first: if copies crowd some day, every map task keeps only its
-    own best row per minute instead, at the price of a second shuffle later.
+    its sort. If copies crowd some day, every map task first keeps only its own best row per
+    minute instead, at the price of a second shuffle later. Both plans give the same rows.
     """
     bars = MINUTES.index(bars)
     best_first = [column.desc() for column in rank]
-    crowded = bars.groupBy(*MINUTES.partition).count().filter(F.col("count") > crowded_lines)
-    if not crowded.isEmpty():
+    if _has_crowded_day(bars, crowded_lines):
         return top_places(bars, [MINUTES.slot, *SERIES], best_first, 1).drop("place")
     day = Window.partitionBy(*MINUTES.partition).orderBy(MINUTES.slot, *best_first)
     is_repeat = F.lag(MINUTES.slot).over(day).eqNullSafe(F.col(MINUTES.slot))
     return bars.withColumn("is_repeat", is_repeat).filter(~F.col("is_repeat")).drop("is_repeat")
 
 
+def _has_crowded_day(bars: DataFrame, crowded_lines: int) -> bool:
+    share = min(1.0, _PROBED_LINES / crowded_lines)
+    days = bars.sample(share, seed=0).groupBy(*MINUTES.partition).count()
+    return not days.filter(F.col("count") > crowded_lines * share).isEmpty()
+
+
 def clean_minutes(raw: DataFrame, unit: str = "ms") -> DataFrame:
     """All deliveries combined into one bar per series and minute."""
     return keep_best(usable_bars(raw, unit), delivery_rank())

@@ -33,7 +33,11 @@ _MINUTE_MS = 60_000
 
 
 def file_quality(raw: DataFrame) -> DataFrame:
-    """Per delivered file, its distinct lines, surplus copies and lines that break candle rules."""
+    """Per delivered file, its distinct lines, surplus copies and lines that break candle rules.
+
+    Each line sets a bit in a mask of 64 lines. Copies set the same bit, so they count once without
+    the lines being shuffled.
+    """
     value = {name: finite(name) for name in MINUTE_VALUES}
     prices = [value[name] for name in PRICES]
     start = F.col("open_time")
@@ -49,16 +53,18 @@ def file_quality(raw: DataFrame) -> DataFrame:
         | ((value["volume"] == 0) & (value["quote_volume"] > 0))
         | (value["taker_buy_base_asset_volume"] > value["volume"]),
     }
+    bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    masks = {"lines": bit, **{name: F.when(test, bit).otherwise(0) for name, test in faults.items()}}
+    counts = {name: F.sum(F.bit_count(name)) for name in masks}
     return (
         raw.withColumnsRenamed(RAW_RENAMES)
-        .withColumns(faults)
-        .groupBy(*LINE, *faults)
-        .count()
+        .groupBy(*FILE, F.shiftright("line_no", 6))
+        .agg(F.count("*").alias("rows"), *(F.bit_or(mask).alias(name) for name, mask in masks.items()))
         .groupBy(*FILE)
         .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.col("count") - 1).alias("repeats"),
-            *(F.count_if(name).alias(name) for name in faults),
+            counts["lines"].alias("lines"),
+            (F.sum("rows") - counts["lines"]).alias("repeats"),
+            *(counts[name].alias(name) for name in faults),
         )
     )
 

@@ -27,7 +27,7 @@ def merged_series(
 ) -> DataFrame:
     """The full new history of the series that have a batch. Leveraged tokens are skipped."""
     store.recover()
-    batches = without_leveraged(batches, symbols)
+    batches = checkpoint(without_leveraged(batches, symbols))
     stored = store.read_partitions(batches) if store.exists() else batches.limit(0)
     return replace_tail(stored, batches)
 
@@ -40,9 +40,7 @@ def merge_into_store(
     Returns each merged series' span, which is also appended to ``merged_series``. Running the
     same merge again, after a stop or not, ends with the same store.
     """
-    merged = merged_series(batches, store, symbols)
-    report = checkpoint(series_bounds(merged))
-    store.replace(merged)
+    report = store.replace(merged_series(batches, store, symbols), summarise=series_bounds)
     audit.append("merged_series", report)
     return report
 
@@ -86,7 +84,7 @@ def merge_into_files(
     series = batches.select(*SERIES).distinct()
 
     listing = banner_csv.list_history_files(workspace.spark, folder, markets)
-    listing = checkpoint(listing.join(series, list(SERIES), "left_semi"))
+    listing = listing.join(series, list(SERIES), "left_semi")
     scan = scan_history_files(listing, workspace.audit)
     unreadable = scan.rejects.filter(F.col("line_no").isNull())
     if not unreadable.isEmpty():

@@ -22,7 +22,7 @@ from candleflow.plans.merge import merge_into_files, merge_into_store
 from candleflow.plans.transform import labelled_hours, scan_archives, set_aside_unusable, stage
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
-from candleflow.schema import SERIES, TIME
+from candleflow.schema import BAR_KEY, SERIES, TIME
 from candleflow.sources.archives import archive_rank
 from candleflow.sources.banner_csv import DEFAULT_BANNER, read_history_files
 from candleflow.sources.download import FAILED, SUCCESS, Fetcher
@@ -36,6 +36,11 @@ def stored_history(store: Store) -> DataFrame:
     return store.read() if store.exists() else empty_table(store.spark, HOURLY_SCHEMA)
 
 
+def _closes(history: DataFrame) -> DataFrame:
+    """All that planning and seeding need of the history, taken in one pass over its files."""
+    return checkpoint(history.select(*BAR_KEY, "close"))
+
+
 def _recomputed_tails(
     bars: DataFrame, rank: Sequence[Column], history: DataFrame, grid: BarrierGrid, labels: bool
 ) -> DataFrame:
@@ -52,7 +57,7 @@ def refresh_from_minutes(
     unit: str = "ms",
 ) -> DataFrame:
     """Recompute each series' tail from a table of delivered minutes; return the merged series."""
-    history = stored_history(store)
+    history = _closes(stored_history(store))
     set_aside_unusable(raw, workspace.audit, unit)
     bars = join_lookup(
         without_leveraged(usable_bars(raw, unit), symbols),
@@ -78,14 +83,12 @@ def stage_from_source(
 ) -> None:
     """Plan, fetch, verify and transform the tails that ``history`` lacks, up to staging them.
 
-    The plan is saved in the workspace, so a restart works from the same watermarks. A series with
-    a failed, unverified or faulty archive is left out whole, because filling that gap would replace
-    good history with flat bars. The audit table ``skipped_series`` gives the reasons.
+    A series with a failed, unverified or faulty archive is left out whole, because filling that
+    gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
     """
-    plan = Store(workspace.spark, workspace.path("plan"), ("market",), ("symbol",))
-    if not plan.exists():
-        plan.replace(plan_series(responses, history, settings, selection, grid.horizon))
-    outcomes = acquire(archive_manifest(plan.read()), fetcher, workspace, selection.markets)
+    history = _closes(history)
+    manifest = archive_manifest(plan_series(responses, history, settings, selection, grid.horizon))
+    outcomes = acquire(manifest, fetcher, workspace, selection.markets)
 
     has_landed = F.col("status") == SUCCESS
     fault = F.when(F.col("status") == FAILED, "download_failed").otherwise(

@@ -15,7 +15,6 @@ from candleflow.operators.minutes import clean_minutes, keep_best, unusable_rows
 from candleflow.operators.resample import hourly_bars
 from candleflow.operators.skew import top_places
 from candleflow.plans.workspace import Workspace
-from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES, TIME
 from candleflow.sources.archives import ArchiveScan, archive_rank, list_archives
 from candleflow.sources.audit import AuditLog
@@ -65,9 +64,9 @@ def transform(
     ``quarantined`` because of a faulty archive, or ``made`` now. Archives are only read, and those
     of kept series not even that.
     """
-    finished = checkpoint(workspace.staging.finished_series(markets))
+    finished = workspace.staging.finished_series(markets)
     landed = with_symbol(list_archives(workspace.spark, workspace.landing, markets))
-    archives = checkpoint(without_series(landed, finished))
+    archives = without_series(landed, finished)
     scan = scan_archives(archives, workspace.audit, unit)
     minutes = keep_best(usable_bars(scan.rows_of_sound_series(), unit), archive_rank())
     stage(labelled_hours(minutes, grid, labels), workspace)

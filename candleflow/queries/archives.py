@@ -86,7 +86,7 @@ def candle_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty archives that hold up their series; the other series' bars are passed on."""
     workspace = inputs.landed(spark, data_dir, "quarantine")
-    listing = checkpoint(list_archives(spark, workspace.landing))
+    listing = list_archives(spark, workspace.landing)
     scan = scan_archives(listing, workspace.audit)
     usable_bars(scan.rows_of_sound_series()).write.parquet(workspace.path("passed_bars"))
     return quarantine_report(scan.faults, listing)

@@ -18,8 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.runtime import task_count
+from candleflow.runtime import scratch_table, task_count
 from candleflow.schema import FILE
+from candleflow.sources.tables import empty_table
 
 # Tasks hand text and bytes to Spark in pieces and batches of about these sizes.
 PIECE_BYTES = 1 << 20
@@ -139,10 +140,14 @@ def in_batches(records: Iterator[dict], schema: pa.Schema, weigh: str) -> Iterat
 def list_files(
     spark: SparkSession, folder: str, pattern: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
-    """``market``, ``file_name``, ``size_bytes`` and ``path`` of the files that match a pattern."""
+    """``market``, ``file_name``, ``size_bytes`` and ``path`` of the files that match a pattern.
+
+    The listing is taken now and saved, so later changes to the folder do not alter it and joins
+    are planned on its true size.
+    """
     chosen = [name for name in subfolders(folder) if markets is None or name in markets]
     if not chosen:
-        return spark.createDataFrame(_LISTING.empty_table())
+        return empty_table(spark, spark_schema(_LISTING))
 
     def list_markets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
@@ -159,9 +164,8 @@ def list_files(
         )
         return in_batches(records, _LISTING, "path")
 
-    return spark.range(len(chosen), numPartitions=len(chosen)).mapInArrow(
-        list_markets, spark_schema(_LISTING)
-    )
+    numbers = spark.range(len(chosen), numPartitions=len(chosen))
+    return scratch_table(numbers.mapInArrow(list_markets, spark_schema(_LISTING)), "listing")
 
 
 def map_files(

@@ -1,6 +1,8 @@
 """A partitioned Parquet table whose partitions are read and replaced on their own."""
 
 import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +54,8 @@ class Store:
             raise FileNotFoundError(f"There is no table at {self.folder}")
         with files.batched_discovery(self.spark):
             rows = self.spark.read.schema(schema).parquet(self.folder)
-        return rows.fillna("", list(self.partition_by)).selectExpr(*(f"`{name}`" for name in schema.names))
+        # An empty key is written as the null partition.
+        return rows.fillna("", list(self.partition_by)).to(schema)
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in ``rows``."""
@@ -64,30 +67,41 @@ class Store:
             selective = F.broadcast(selective)
         return self.read().join(selective, keys, "left_semi")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(
+        self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame | None:
         """Replace the partitions that occur in ``rows``, which may be derived from this table.
 
         Swapping partitions is not atomic. So the rows are first saved in full, and
-        :meth:`recover` completes an interrupted swap from that copy.
+        :meth:`recover` completes an interrupted swap from that copy. Returns what ``summarise``
+        makes of the written rows.
         """
         self.recover()
+        with self._saved(rows) as saved:
+            self._swap_in(saved)
+            return checkpoint(summarise(saved)) if summarise else None
+
+    def recover(self) -> None:
+        """Complete an interrupted :meth:`replace`, if any. A writer calls this before it reads."""
+        if pending := files.read_note(self._pending_file):
+            self._swap_in(self.spark.read.parquet(self.folder + pending))
+            files.write_bytes(self._pending_file, b"")
+
+    @contextmanager
+    def _saved(self, rows: DataFrame) -> Iterator[DataFrame]:
         schema = self.schema()
         if schema is None:
-            self._swap_in(checkpoint(rows))
+            # A new table has nothing to lose, and comes into being only after the swap.
+            yield checkpoint(rows)
             self._save_schema(rows.schema.fields)
             return
         with files.temporary_folder(self.folder, "_pending-") as folder:
-            saved = f"{folder}/rows"
-            rows.write.parquet(saved)
+            copy = f"{folder}/rows"
+            rows.write.parquet(copy)
             added = [field for field in rows.schema if field.name not in schema.names]
             self._save_schema(schema.fields + added)
-            files.write_bytes(self._pending_file, saved.removeprefix(self.folder).encode())
-            self.recover()
-
-    def recover(self) -> None:
-        """Complete an interrupted :meth:`replace`, if any. A writer calls this before it reads."""
-        if pending := files.read_note(self._pending_file):
-            self._swap_in(self.spark.read.parquet(self.folder + pending))
+            files.write_bytes(self._pending_file, copy.removeprefix(self.folder).encode())
+            yield self.spark.read.schema(rows.schema).parquet(copy)
             files.write_bytes(self._pending_file, b"")
 
     def _save_schema(self, fields: list) -> None:

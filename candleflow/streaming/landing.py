@@ -56,7 +56,8 @@ def ingest_archives(
         append_batch(scan.faults.drop("symbol").unionByName(unverified), rejects_table, batch_id)
         append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
 
-    return schedule.for_each_batch(arriving_archives(spark, folder), ingest)
+    with files.batched_discovery(spark):
+        return schedule.for_each_batch(arriving_archives(spark, folder), ingest)
 
 
 def paired_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
