@@ -19,7 +19,7 @@ from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import EVERYTHING, Selection, acquire, plan_series
 from candleflow.plans.merge import merge_into_files, merge_into_store
-from candleflow.plans.transform import labelled_hours, scan_archives, set_aside_unusable, stage
+from candleflow.plans.transform import labelled_hours, set_aside_unusable, stage, stage_archives
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import BAR_KEY, SERIES, TIME
@@ -104,11 +104,13 @@ def stage_from_source(
         .join(series.filter(F.col("reason").isNull()), list(SERIES), "left_semi")
         .withColumn("path", F.concat_ws("/", F.lit(workspace.landing), "market", "file_name"))
     )
-    scan = scan_archives(archives, workspace.audit, unit)
-    bars = usable_bars(scan.rows_of_sound_series(), unit)
-    stage(_recomputed_tails(bars, archive_rank(), history, grid, labels), workspace)
-
-    quarantined = scan.faults.groupBy(*SERIES).agg(F.min("reason").alias("fault"))
+    faults = stage_archives(
+        archives,
+        workspace,
+        lambda bars: _recomputed_tails(bars, archive_rank(), history, grid, labels),
+        unit,
+    )
+    quarantined = faults.groupBy(*SERIES).agg(F.min("reason").alias("fault"))
     workspace.audit.append(
         "skipped_series",
         without_series(series, workspace.staging.finished_series())

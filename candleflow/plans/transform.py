@@ -1,7 +1,9 @@
 """Stage two: turn minutes, zipped or in a table, into labelled hourly bars."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,14 @@ from candleflow.operators.minutes import clean_minutes, keep_best, unusable_rows
 from candleflow.operators.resample import hourly_bars
 from candleflow.operators.skew import top_places
 from candleflow.plans.workspace import Workspace
+from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES, TIME
 from candleflow.sources.archives import ArchiveScan, archive_rank, list_archives
 from candleflow.sources.audit import AuditLog
 
+# Compressed bytes of archives that are transformed and staged together.
+WAVE_BYTES = 1 << 40
+
 
 def set_aside_unusable(raw: DataFrame, audit: AuditLog, unit: str = "ms") -> None:
     """Append the rows whose time is missing, implausible or off the minute to ``unusable_minutes``."""
@@ -51,6 +57,31 @@ def stage(hours: DataFrame, workspace: Workspace) -> None:
     workspace.staging.write(hours.withColumn("staged_at", F.lit(datetime.now(timezone.utc))))
 
 
+def stage_archives(
+    archives: DataFrame,
+    workspace: Workspace,
+    to_hours: Callable[[DataFrame], DataFrame],
+    unit: str = "ms",
+) -> DataFrame:
+    """Stage what ``to_hours`` makes of the bars of sound series; return the faulty archives.
+
+    A large backfill is split by series into waves of about ``WAVE_BYTES`` that are staged one
+    after the other, so that a stop costs one wave and not the whole run.
+    """
+    archives = checkpoint(archives)
+    size = archives.agg(F.sum("size_bytes")).first()[0] or 0
+    waves = max(1, math.ceil(size / WAVE_BYTES))
+    faults = []
+    for wave in range(waves):
+        in_wave = F.pmod(F.xxhash64(*SERIES), F.lit(waves)) == wave
+        scan = scan_archives(archives.filter(in_wave), workspace.audit, unit)
+        rows = scan.rows_of_sound_series()
+        workspace.audit.append("unusable_archive_lines", unusable_rows(rows, unit))
+        stage(to_hours(usable_bars(rows, unit)), workspace)
+        faults.append(scan.faults)
+    return reduce(DataFrame.unionByName, faults)
+
+
 def transform(
     workspace: Workspace,
     markets: Sequence[str] | None = None,
@@ -64,14 +95,15 @@ def transform(
     ``quarantined`` because of a faulty archive, or ``made`` now. Archives are only read, and those
     of kept series not even that.
     """
+
+    def to_hours(bars: DataFrame) -> DataFrame:
+        return labelled_hours(keep_best(bars, archive_rank()), grid, labels)
+
     finished = workspace.staging.finished_series(markets)
     landed = with_symbol(list_archives(workspace.spark, workspace.landing, markets))
     archives = without_series(landed, finished)
-    scan = scan_archives(archives, workspace.audit, unit)
-    minutes = keep_best(usable_bars(scan.rows_of_sound_series(), unit), archive_rank())
-    stage(labelled_hours(minutes, grid, labels), workspace)
-
-    quarantined = scan.faults.select(*SERIES, F.lit("quarantined").alias("state")).distinct()
+    faults = stage_archives(archives, workspace, to_hours, unit)
+    quarantined = faults.select(*SERIES, F.lit("quarantined").alias("state")).distinct()
     return (
         archives.select(*SERIES)
         .distinct()

@@ -81,5 +81,6 @@ class Staging:
             parts = [
                 self.spark.read.load(target, "binaryFile", schema).selectExpr(*_KEYS)
                 for target in self._finished_writes()
+                if files.subfolders(target)
             ]
         return self._combine(parts, markets).select(*SERIES).distinct()

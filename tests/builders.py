@@ -2,8 +2,9 @@
 
 import hashlib
 import io
+import json
 import zipfile
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from candleflow.schema import AVERAGES, PRICES, RAW_FIELDS, TIME
 from candleflow.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 1)
+BASE_URL = "https://example.invalid/spot"
 HEADER = ",".join(RAW_FIELDS.names)
 _TYPES = {
     "string": pa.string(),
@@ -81,6 +83,20 @@ def hourly_row(time, price=100.0, symbol="AAA-USDT", **values):
     }
 
 
+def catalog_body(symbols):
+    return json.dumps({"symbols": [{"symbol": symbol, "status": "TRADING"} for symbol in symbols]})
+
+
+def catalog(spark, symbols):
+    response = {"response_id": 1, "market": "spot", "fetched_at": START, "body": catalog_body(symbols)}
+    return table(spark, "catalog_responses", [response])
+
+
+def settings(spark, as_of=date(2024, 1, 6), published=True):
+    row = {"market": "spot", "base_url": BASE_URL, "as_of": as_of, "last_month_published": published}
+    return table(spark, "market_settings", [row])
+
+
 def csv_line(row):
     return ",".join("" if row[name] is None else str(row[name]) for name in RAW_FIELDS.names)
 
