@@ -35,11 +35,16 @@ def _plain(fraction: float, scale: int = 1) -> str:
     return format((Decimal(repr(fraction)) * scale).normalize(), "f")
 
 
-def percent_name(fraction: float) -> str:
+def _percent(fraction: float) -> str:
     """A fraction as unsigned percent for use in a column name: -0.025 gives ``2p5``."""
     return _plain(abs(fraction), 100).replace(".", "p")
 
 
+def touch_column(fraction: float) -> str:
+    """Name of the column with a barrier's first crossing, such as ``up_5`` or ``down_2``."""
+    return f"{'up' if fraction > 0 else 'down'}_{_percent(fraction)}"
+
+
 class BarrierPair(NamedTuple):
     """One take-profit fraction (positive) with one stop-loss fraction (negative)."""
 
@@ -49,7 +54,7 @@ class BarrierPair(NamedTuple):
     @property
     def column(self) -> str:
         """The label's name in tables, such as ``stop_2_5``."""
-        return f"stop_{percent_name(self.profit)}_{percent_name(self.loss)}"
+        return f"stop_{_percent(self.profit)}_{_percent(self.loss)}"
 
     @property
     def header(self) -> str:
@@ -129,14 +134,16 @@ def _first_true(flags: Column) -> Column:
     return (F.array_position(flags, True) - 1).cast("int")
 
 
-def barrier_label(profit_touch: Column, loss_touch: Column) -> Column:
-    """The label for two first-crossing offsets, either of which may be null for never."""
-    return (
-        F.when(profit_touch.isNull(), F.when(loss_touch.isNull(), NEITHER).otherwise(LOSS_FIRST))
-        .when(loss_touch < profit_touch, LOSS_FIRST)
-        .when(loss_touch == profit_touch, SAME_BAR)
-        .otherwise(PROFIT_FIRST)
-    )
+def barrier_label(profit_touch: str, loss_touch: str) -> str:
+    """SQL for the label that follows from two columns of first crossings, where null is never.
+
+    It is text because a grid puts a hundred of these into one projection.
+    """
+    return f"""
+        CASE WHEN {profit_touch} IS NULL THEN IF({loss_touch} IS NULL, {NEITHER}, {LOSS_FIRST})
+             WHEN {loss_touch} < {profit_touch} THEN {LOSS_FIRST}
+             WHEN {loss_touch} = {profit_touch} THEN {SAME_BAR}
+             ELSE {PROFIT_FIRST} END"""
 
 
 def outcome_counts(label: Column) -> list[Column]:

@@ -76,8 +76,7 @@ def archive_symbol(file_name: Column | str) -> Column:
 
 def is_daily_file(file_name: Column, suffix: str) -> Column:
     """Whether a name ends in ``-yyyy-MM-dd`` and ``suffix``, judged by digits alone."""
-    ending = F.right(file_name, F.lit(len("-yyyy-MM-dd") + len(suffix)))
-    return ending.rlike(rf"\A-\d{{4}}-\d\d-\d\d\Q{suffix}\E")
+    return file_name.rlike(rf"-\d{{4}}-\d\d-\d\d\Q{suffix}\E\z")
 
 
 def archive_name(symbol: Column, granularity: Column, period_start: Column) -> Column:

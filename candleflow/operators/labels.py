@@ -24,7 +24,7 @@ from candleflow.functions.barriers import (
     first_below,
     fractions,
     outcome_counts,
-    percent_name,
+    touch_column,
 )
 from candleflow.functions.numbers import finite
 from candleflow.operators.timeline import HOURS, whole
@@ -73,12 +73,12 @@ def with_paths(overlapped: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def row_paths(hours: DataFrame, horizon: int = HORIZON, has_holes: bool = True) -> DataFrame:
     """Paths along each series' rows, skipping holes. Gap-free series take a cheaper plan."""
     overlap = HOURS.overlap_rows if has_holes else HOURS.overlap
-    return with_paths(overlap(hours, after=horizon), horizon)
+    return with_paths(HOURS.spread(overlap(hours, after=horizon)), horizon)
 
 
 def settled_paths(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Paths of the bars that are followed by a bar in each of the next ``horizon`` hours."""
-    overlapped = HOURS.overlap(hours, after=horizon)
+    overlapped = HOURS.spread(HOURS.overlap(hours, after=horizon))
     marked = overlapped.withColumn("is_settled", HOURS.is_unbroken(after=horizon))
     return with_paths(marked, horizon).filter("is_settled").drop("is_settled")
 
@@ -118,8 +118,18 @@ def with_label(
 
 
 def _decide(touched: DataFrame) -> DataFrame:
-    touches = F.col("profit_touch"), F.col("loss_touch")
-    return touched.withColumns({"label": barrier_label(*touches), "touch_offset": F.least(*touches)})
+    touches = "profit_touch", "loss_touch"
+    return touched.withColumns(
+        {"label": F.expr(barrier_label(*touches)), "touch_offset": F.least(*touches)}
+    )
+
+
+def _touch_columns(grid: BarrierGrid) -> list[str]:
+    return [
+        f"{touches}[{place}] AS {touch_column(fraction)}"
+        for touches, barriers in (("profit_touches", grid.profits), ("loss_touches", grid.losses))
+        for place, fraction in enumerate(barriers)
+    ]
 
 
 def explode_pairs(touched: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
@@ -146,20 +156,15 @@ def with_grid_labels(
     mark_provisional: bool = False,
 ) -> DataFrame:
     """Add or replace one label column per pair of the grid, and optionally ``provisional``."""
-    columns = [pair.column for pair in grid.pairs]
-    hours = hours.drop(*columns, "provisional")
-    labels = F.flatten(
-        F.transform(
-            "profit_touches",
-            lambda profit: F.transform("loss_touches", lambda loss: barrier_label(profit, loss)),
-        )
-    )
+    labels = {pair.column: barrier_label(*map(touch_column, pair)) for pair in grid.pairs}
+    kept = [f"`{name}`" for name in hours.columns if name not in (*labels, "provisional")]
+    paths = row_paths(hours.selectExpr(*kept), grid.horizon, has_holes)
     return (
-        with_touches(row_paths(hours, grid.horizon, has_holes), grid)
-        .withColumn("pair_labels", labels)
+        with_touches(paths, grid)
+        .selectExpr(*kept, *_touch_columns(grid), "provisional")
         .selectExpr(
-            *(f"`{name}`" for name in hours.columns),
-            *(f"pair_labels[{place}] AS {name}" for place, name in enumerate(columns)),
+            *kept,
+            *(f"{label} AS {name}" for name, label in labels.items()),
             *(["provisional"] if mark_provisional else []),
         )
     )
@@ -192,15 +197,8 @@ def long_labels(
 
 def first_touches(hours: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
     """Bars until each barrier is first crossed, as ``up_<percent>`` and ``down_<percent>``."""
-    sides = (("up", "profit_touches", grid.profits), ("down", "loss_touches", grid.losses))
-    return with_touches(row_paths(hours, grid.horizon), grid).selectExpr(
-        *BAR_KEY,
-        *(
-            f"{touches}[{place}] AS {side}_{percent_name(fraction)}"
-            for side, touches, barriers in sides
-            for place, fraction in enumerate(barriers)
-        ),
-    )
+    touched = with_touches(row_paths(hours, grid.horizon), grid)
+    return touched.selectExpr(*BAR_KEY, *_touch_columns(grid))
 
 
 def forward_excursions(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -242,20 +240,22 @@ def horizon_sweep(
             for horizon in horizons
         )
     )
-    overlapped = HOURS.overlap_rows(hours, after=longest).withColumn("limits", limits)
-    touched = with_label(with_paths(overlapped, longest), *pair, longest)
+    overlapped = HOURS.spread(HOURS.overlap_rows(hours, after=longest))
+    paths = with_paths(overlapped.withColumn("limits", limits), longest)
     horizon, price = F.col("horizon"), F.col("limit_price")
 
     def within(touch: str, crosses_at_limit: Column) -> Column:
         return F.when(F.col(touch) < horizon, F.col(touch)).when(crosses_at_limit, horizon)
 
-    label = barrier_label(
-        within("profit_touch", price > barrier_price(pair.profit)),
-        within("loss_touch", price < barrier_price(pair.loss)),
-    )
+    limited = {
+        "profit_touch": within("profit_touch", price > barrier_price(pair.profit)),
+        "loss_touch": within("loss_touch", price < barrier_price(pair.loss)),
+    }
     return (
-        touched.select(*SERIES, "entry", "profit_touch", "loss_touch", F.inline_outer("limits"))
-        .withColumn("label", label)
+        with_label(paths, *pair, longest)
+        .select(*SERIES, "entry", *limited, F.inline_outer("limits"))
+        .withColumns(limited)
+        .transform(_decide)
         .groupBy(*SERIES, horizon)
         .agg(
             *outcome_counts(F.col("label")),

@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
-from candleflow.operators.minutes import (
-    VWAP_MINUTES,
-    average_price,
-    fill_minutes,
-    with_average_prices,
-)
+from candleflow.operators.minutes import VWAP_MINUTES, fill_minutes, with_average_prices
 from candleflow.operators.timeline import (
     MINUTES,
     Timeline,
@@ -23,7 +18,7 @@ from candleflow.operators.timeline import (
     total,
 )
 from candleflow.runtime import checkpoint
-from candleflow.schema import ACTIVITY, AVERAGES, HOURLY_COLUMNS, PRICES, SERIES, TIME
+from candleflow.schema import ACTIVITY, AVERAGES, BAR_KEY, PRICES, SERIES, TIME
 
 # Quote volumes from here on are taken for errors; the limit also keeps running totals in 64 bits.
 TURNOVER_LIMIT = 1e12
@@ -62,124 +57,111 @@ def resample(minutes: DataFrame, width: int = 60) -> DataFrame:
     timeline = Timeline(SERIES, "bar", width * clock.MINUTE)
     partial = checkpoint(_reduce_delivered(MINUTES.index(minutes), width))
     bars = timeline.fill(partial, previous=["close"], upcoming=["opening"])
-    return _complete(bars, width).select(*HOURLY_COLUMNS, "real_minutes")
+    return _complete(bars, width)
 
 
 def _reduce_delivered(minutes: DataFrame, width: int) -> DataFrame:
     """Reduce each bar's delivered minutes as far as their own day allows.
 
     ``high_inherits`` and ``low_inherits`` say that some minute takes the close of an earlier day.
-    ``opening`` keeps the volumes that the longer entry price can depend on: normally those of the
-    bar's first five minutes, and more while the minutes have no price.
+    ``opening`` lists the volumes that a five-minute entry price can depend on: the sum of the bar's
+    first five minutes, and single minutes until just after the day's first close.
     """
-    day, minute = MINUTES.window(), F.col(MINUTES.slot)
-    start = minute - minute % width
-    own_open = F.coalesce("open", "close")
-    priced_at = F.when(own_open.isNotNull(), minute)
-    linked = minutes.withColumns(
+    day, reach = MINUTES.window(), VWAP_MINUTES - 1
+    linked = minutes.withColumn("close_at", F.expr("nvl2(close, minute, NULL)")).withColumns(
         {
+            "prior_minute": F.lag("minute").over(day),
             "prior_close": F.last("close", ignorenulls=True).over(preceding(day)),
-            "follows_gap": (minute > start) & ~F.lag(minute).over(day).eqNullSafe(minute - 1),
-            "is_late": F.lag(priced_at, VWAP_MINUTES).over(day) >= start,
-            **{name: F.zeroifnull(name) for name in ACTIVITY},
+            "first_close_at": F.min("close_at").over(preceding(day)),
         }
     )
-
-    own_average = average_price("quote_volume", "volume", own_open)
-    gap_price = F.when(F.col("follows_gap"), F.col("prior_close"))
-    volumes = F.struct(minute, "volume", "quote_volume")
-
-    def extreme(name: str, pick, aggregate) -> list[Column]:
-        own = F.coalesce(name, "close")
-        inherits = F.col("prior_close").isNull() & (F.col("follows_gap") | own.isNull())
-        return [
-            aggregate(pick(F.coalesce(own, "prior_close"), gap_price)).alias(name),
-            F.bool_or(inherits).alias(f"{name}_inherits"),
-        ]
-
+    follows_gap = f"(minute % {width} > 0 AND NOT prior_minute <=> minute - 1)"
+    average = "coalesce(try_divide(zeroifnull(quote_volume), volume), open, close)"
+    # Each column's value for a single minute, and the aggregate that merges such values.
+    parts = {
+        "open": ("coalesce(open, close)", "min_by(open, open_at)"),
+        "open_at": ("nvl2(coalesce(open, close), minute, NULL)", "min(open_at)"),
+        "avg_price_1m": (average, "min_by(avg_price_1m, avg_price_1m_at)"),
+        "avg_price_1m_at": (f"nvl2({average}, minute, NULL)", "min(avg_price_1m_at)"),
+        "close": ("close", "max_by(close, close_at)"),
+        "close_at": ("close_at", "max(close_at)"),
+        "first_minute": ("minute", "min(first_minute)"),
+        "last_minute": ("minute", "max(last_minute)"),
+        "real_minutes": ("1", "sum(real_minutes)"),
+        **{name: (name, f"sum({name})") for name in ACTIVITY},
+    }
+    for name, pick, merge in (("high", "greatest", "max"), ("low", "least", "min")):
+        own = f"coalesce({name}, close, prior_close)"
+        inherits = f"prior_close IS NULL AND ({follows_gap} OR {own} IS NULL)"
+        parts[name] = f"{pick}({own}, IF({follows_gap}, prior_close, NULL))", f"{merge}({name})"
+        parts[f"{name}_inherits"] = inherits, f"bool_or({name}_inherits)"
+    listed_at = f"""
+        CASE WHEN first_close_at IS NULL OR minute <= first_close_at + {reach} THEN minute
+             WHEN minute % {width} <= {reach} THEN minute - minute % {width} + {reach} END"""
+    listed = "sort_array(collect_list(nvl2(listed_at, struct(listed_at, volume, quote_volume), NULL)))"
+
+    bar = [*MINUTES.partition, "bar"]
+    merged = [F.expr(f"{merge} AS {name}") for name, (_, merge) in parts.items()]
+    # Lists rule out Spark's fast aggregation, so a first pass without them does most of the work.
     return (
-        linked.groupBy(*MINUTES.partition, F.floor(minute / width).alias("bar"))
-        .agg(
-            F.min_by(own_open, priced_at).alias("open"),
-            F.min(priced_at).alias("open_at"),
-            first_known(own_average, minute).alias("avg_price_1m"),
-            F.min(F.when(own_average.isNotNull(), minute)).alias("avg_price_1m_at"),
-            *extreme("high", F.greatest, F.max),
-            *extreme("low", F.least, F.min),
-            last_known(F.col("close"), minute).alias("close"),
-            *(F.sum(name).alias(name) for name in ACTIVITY),
-            F.count("*").alias("real_minutes"),
-            F.min(minute).alias("first_minute"),
-            F.struct(
-                F.sort_array(F.collect_list(F.when(F.col("is_late"), None).otherwise(volumes))).alias(
-                    "volumes"
-                ),
-                F.max(minute).alias("last_minute"),
-            ).alias("opening"),
+        linked.selectExpr(
+            *MINUTES.partition,
+            f"minute DIV {width} AS bar",
+            f"{listed_at} AS listed_at",
+            *(f"{value} AS {name}" for name, (value, _) in parts.items()),
         )
-        .drop(MINUTES.block)
+        .groupBy(*bar, "listed_at")
+        .agg(*merged)
+        .groupBy(*bar)
+        .agg(*merged, F.expr(f"struct({listed} AS volumes, max(last_minute) AS ends_at) AS opening"))
+        .drop(MINUTES.block, "close_at")
     )
 
 
 def _complete(bars: DataFrame, width: int) -> DataFrame:
     """Let the missing minutes, flat at the previous close, take part in each bar."""
-    start = F.col("bar") * width
-    is_last = F.col("bar") == F.col("last_slot")
-    close = F.coalesce("close", "previous_close")
-    ends_flat = F.col("is_filled") | (~is_last & (F.col("opening.last_minute") < start + width - 1))
-
-    def earliest(name: str) -> Column:
-        return F.coalesce(F.when(F.col(f"{name}_at") == start, F.col(name)), "previous_close", name)
-
-    def extreme(name: str, pick) -> Column:
-        inherited = F.when(F.col(f"{name}_inherits"), F.col("previous_close"))
-        return pick(F.col(name), inherited, F.when(ends_flat, close))
-
-    return bars.withColumns(
-        {
-            "open": earliest("open"),
-            "high": extreme("high", F.greatest),
-            "low": extreme("low", F.least),
-            "close": close,
-            **{name: F.zeroifnull(name) for name in (*ACTIVITY, "real_minutes")},
-            "avg_price_1m": earliest("avg_price_1m"),
-            "avg_price_5m": F.coalesce(_opening_vwap(width), earliest("open")),
-        }
+    start = f"bar * {width}"
+    close = "coalesce(close, previous_close)"
+    ends_flat = f"is_filled OR (bar < last_slot AND last_minute < {start} + {width - 1})"
+
+    def earliest(name: str) -> str:
+        return f"IF({name}_at = {start}, {name}, coalesce(previous_close, {name}))"
+
+    def candidates(name: str) -> str:
+        return f"{name}, IF({name}_inherits, previous_close, NULL), IF({ends_flat}, {close}, NULL)"
+
+    return bars.selectExpr(
+        *BAR_KEY,
+        f"{earliest('open')} AS open",
+        f"greatest({candidates('high')}) AS high",
+        f"least({candidates('low')}) AS low",
+        f"{close} AS close",
+        *(f"zeroifnull({name}) AS {name}" for name in ACTIVITY),
+        f"{earliest('avg_price_1m')} AS avg_price_1m",
+        f"coalesce({_opening_vwap(width)}, {earliest('open')}) AS avg_price_5m",
+        "zeroifnull(real_minutes) AS real_minutes",
     )
 
 
-def _opening_vwap(width: int) -> Column:
+def _opening_vwap(width: int) -> str:
     """The first defined five-minute price up to the bar's first minute that has an open.
 
     That is the bar's very first minute, except before a series' first close. Only then can the
     five minutes reach into the next bar.
     """
-    bar, start = F.col("bar"), F.col("bar") * width
-    first = F.when(bar == F.col("first_slot"), F.col("first_minute")).otherwise(start)
-    last = F.nvl2("previous_close", start, F.coalesce("open_at", start + width - 1))
-    series_end = F.when(bar == F.col("last_slot"), F.col("opening.last_minute")).when(
-        bar + 1 == F.col("last_slot"), F.col("upcoming_opening.last_minute")
-    )
-    own = F.col("opening.volumes")
-    both = F.flatten(F.array_compact(F.array(own, "upcoming_opening.volumes")))
-    volumes = F.nvl2("previous_close", own, both)
-
-    def vwap(minute: Column) -> Column:
-        end = minute + VWAP_MINUTES - 1
-
-        def summed(name: str) -> Column:
-            return F.aggregate(
-                volumes,
-                F.lit(0.0),
-                lambda so_far, row: F.when(
-                    row[MINUTES.slot].between(minute, end), so_far + row[name]
-                ).otherwise(so_far),
-            )
-
-        price = F.try_divide(summed("quote_volume"), summed("volume"))
-        return F.when(end > series_end, None).otherwise(price)
-
-    return F.get(F.array_compact(F.transform(F.sequence(first, last), vwap)), 0)
+    start, reach = f"bar * {width}", VWAP_MINUTES - 1
+    first = f"IF(bar = first_slot, first_minute, {start})"
+    last = f"nvl2(previous_close, {start}, coalesce(open_at, {start} + {width - 1}))"
+    series_end = "CASE last_slot - bar WHEN 0 THEN last_minute WHEN 1 THEN upcoming_opening.ends_at END"
+    volumes = "concat(coalesce(opening.volumes, array()), coalesce(upcoming_opening.volumes, array()))"
+
+    def summed(name: str) -> str:
+        share = f"IF(part.listed_at >= m AND part.listed_at <= m + {reach}, zeroifnull(part.{name}), 0)"
+        return f"aggregate({volumes}, 0D, (so_far, part) -> so_far + {share})"
+
+    price = f"try_divide({summed('quote_volume')}, {summed('volume')})"
+    prices = f"transform(sequence({first}, {last}), m -> IF(m + {reach} > {series_end}, NULL, {price}))"
+    return f"get(array_compact({prices}), 0)"
 
 
 def hourly_bars(minutes: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def resolve_ties(minutes: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFr
             first_minute(lambda bar: bar["high"] > F.col("profit_price")).alias("profit_minute"),
             first_minute(lambda bar: bar["low"] < F.col("loss_price")).alias("loss_minute"),
         )
-        .withColumn("resolved", barrier_label(F.col("profit_minute"), F.col("loss_minute")))
+        .withColumn("resolved", F.expr(barrier_label("profit_minute", "loss_minute")))
     )
 
 

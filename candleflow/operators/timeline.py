@@ -115,6 +115,10 @@ class Timeline:
             rows = rows.withColumn(self.block, self.block_of(F.col(self.slot)))
         return rows
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the blocks out over all tasks, for work that costs far more than its input's size."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition)
+
     def is_home(self) -> Column:
         """False for the copies made by an overlap; filter on it once the windows have run."""
         return F.col(self.block) == self.block_of(F.col(self.slot))
@@ -231,7 +235,7 @@ class Timeline:
             "span_end": F.coalesce(F.lead(slot).over(window) - 1, block_end),
         }
         own = F.col("source_slot")
-        expanded = {name: F.when(slot == own, F.col(name)) for name in values}
+        expanded = {name: F.expr(f"IF({self.slot} = source_slot, `{name}`, NULL)") for name in values}
         for name in previous:
             carried = f"previous_{name}"
             inside = F.last(name, ignorenulls=True).over(preceding(window))
@@ -285,7 +289,7 @@ class Timeline:
             linked.withColumn(self.block, F.explode(F.sequence("gap_block", "own_block")))
             .withColumns(ahead)
             .drop("gap_block", "own_block", *(f"own_{name}" for name in upcoming))
-            .repartition(shuffle_partitions(rows.sparkSession), *self.partition)
+            .transform(self.spread)
         )
 
 

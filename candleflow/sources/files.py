@@ -188,7 +188,7 @@ def map_files(
         return in_batches(records, schema, weigh)
 
     if is_listing:
-        files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), *FILE)
+        files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), "path")
     else:
         files = files.select(*FILE, "content")
     return files.mapInArrow(convert, spark_schema(schema))
