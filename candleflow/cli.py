@@ -113,37 +113,38 @@ def _symbols(args: Arguments) -> SymbolFilter:
     return SymbolFilter(allowed=tuple(args.allow))
 
 
-def _source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame, Fetcher, Selection]:
+def _selection(args: Arguments) -> Selection:
+    return Selection(args.markets, _symbols(args), args.first_symbols, args.sentinel)
+
+
+def _upstream(spark: SparkSession, args: Arguments) -> refresh.Upstream:
     web = HttpSource(dict.fromkeys(("http", "https"), args.proxy) if args.proxy else None)
     for market, url in args.catalog_url:
         markets.save_catalog(Fetcher(web), market, url, args.catalogs)
     fetcher = Fetcher(MirrorSource(args.mirror) if args.mirror else web, tasks=args.fetch_tasks)
-    return (
-        markets.saved_catalogs(spark, args.catalogs),
-        markets.market_settings(spark, dict(args.base_url), args.as_of, fetcher),
-        fetcher,
-        Selection(args.markets, _symbols(args), args.first_symbols, args.sentinel),
-    )
+    settings = markets.market_settings(spark, dict(args.base_url), args.as_of, fetcher)
+    return refresh.Upstream(markets.saved_catalogs(spark, args.catalogs), settings, fetcher)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """run all three stages"""
-    responses, settings, fetcher, selection = _source(spark, args)
-    run = fetcher, Workspace(spark, args.workspace), selection, _grid(args), args.labels, args.time_unit
+    upstream = _upstream(spark, args)
+    recipe = refresh.Recipe(_grid(args), args.labels, args.time_unit)
+    run = Workspace(spark, args.workspace), _selection(args), recipe
     if args.store:
-        return refresh.refresh_from_source(responses, settings, Store(spark, args.store), *run)
-    return refresh.refresh_files_from_source(responses, settings, args.history_files, *run, args.banner)
+        return refresh.refresh_from_source(upstream, Store(spark, args.store), *run)
+    return refresh.refresh_files_from_source(upstream, args.history_files, *run, args.banner)
 
 
 def _acquire(spark: SparkSession, args: Arguments) -> DataFrame:
     """stage one: fetch and verify the archives that the history lacks"""
-    responses, settings, fetcher, selection = _source(spark, args)
+    upstream, workspace = _upstream(spark, args), Workspace(spark, args.workspace)
     if args.store:
         stored = refresh.stored_history(Store(spark, args.store))
     else:
         stored = banner_csv.read_history_files(spark, args.history_files, args.markets)
-    manifest = archive_manifest(plan_series(responses, stored, settings, selection))
-    outcomes = acquire(manifest, fetcher, Workspace(spark, args.workspace), args.markets)
+    planned = plan_series(upstream.responses, stored, upstream.settings, _selection(args))
+    outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, args.markets)
     return outcomes.groupBy("market", "status", "verdict").count()
 
 
@@ -177,7 +178,9 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """write a store as legacy history files"""
-    return banner_csv.export_history(Store(spark, args.store).read(), args.history_files, args.banner)
+    return banner_csv.export_history(
+        Store(spark, args.store).read(), args.history_files, args.banner
+    )
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+COMPARED_DECIMALS = 9
+
+# Patterns of numbers in text.
 INTEGER = r"[+-]?+\d++"
 DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
@@ -17,6 +20,11 @@ def finite(name: str) -> Column:
     return F.expr(f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)")
 
 
+def comparable(name: str) -> Column:
+    """A summed value at nine decimals, so that the order of summation decides no ranking."""
+    return F.round(name, COMPARED_DECIMALS)
+
+
 def parse_double(text: Column) -> Column:
     """Nearest double of a decimal number, ``inf`` or ``-inf``; null for any other text."""
     return F.when(text.rlike(rf"\A(?:{DECIMAL}|-?inf)\z"), text.cast("double"))

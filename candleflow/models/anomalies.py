@@ -1,4 +1,4 @@
-"""Scoring minute bars against what is normal for their series, to review them before labelling.
+"""Scoring minute bars against what is normal for their series, to catch bad data before labelling.
 
 A series' profile is the median and the upper spread of a few measures of its bars. Quantiles are
 not moved by the outliers being looked for, and their sketches merge across tasks.
@@ -7,9 +7,10 @@ not moved by the outliers being looked for, and their sketches merge across task
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleflow.functions.bars import has_bad_activity, has_bad_price
 from candleflow.operators.skew import join_lookup
 from candleflow.operators.timeline import MINUTES, latest
-from candleflow.schema import ACTIVITY, BAR_KEY, PRICES, SERIES, TIME
+from candleflow.schema import BAR_KEY, SERIES, TIME
 
 # Each measure with the least spread assumed for it, so that a quiet series is not oversensitive.
 MEASURES = {
@@ -21,7 +22,8 @@ MEASURES = {
 }
 # The upper spread runs from the median to this quantile.
 UPPER_QUANTILE = 0.95
-REVIEW_SCORE = 5.0
+# Bars that score at least this are flagged.
+ANOMALY_SCORE = 5.0
 # Least score of a bar that no real trading can produce.
 IMPOSSIBLE_SCORE = 100.0
 _SKETCH_ACCURACY = 1_000
@@ -37,14 +39,7 @@ def bar_measures(minutes: DataFrame) -> DataFrame:
     is_priced = F.col("close") > 0
     mean_price = F.log(F.try_divide("quote_volume", "volume"))
     elapsed = minute - F.col("priced_minute")
-    is_impossible = (
-        (F.least(*PRICES) <= 0)
-        | (F.col("high") < F.greatest(*PRICES))
-        | (F.col("low") > F.least(*PRICES))
-        | (F.least(*ACTIVITY) < 0)
-        | ((F.col("volume") == 0) & (F.col("quote_volume") > 0))
-        | (F.col("taker_buy_base_asset_volume") > F.col("volume"))
-    )
+    is_impossible = has_bad_price() | has_bad_activity()
     linked = MINUTES.carry(
         minutes,
         priced_minute=latest(F.when(is_priced, minute)),
@@ -71,7 +66,9 @@ def fit_profiles(measures: DataFrame) -> DataFrame:
     return measures.groupBy(*SERIES).agg(*columns)
 
 
-def score_bars(measures: DataFrame, profiles: DataFrame, threshold: float = REVIEW_SCORE) -> DataFrame:
+def score_bars(
+    measures: DataFrame, profiles: DataFrame, threshold: float = ANOMALY_SCORE
+) -> DataFrame:
     """Each bar's ``score``, the ``reason`` for it, and whether it ``is_anomaly``.
 
     The score is the number of spreads by which the bar's most unusual measure exceeds the median.

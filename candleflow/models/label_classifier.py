@@ -25,6 +25,8 @@ PROBABILITIES = {
 LOOKBACK_HOURS = (1, 6, 24, 72)
 # Share of the label frequencies in every prediction; it keeps each probability above zero.
 PRIOR_SHARE = 0.02
+# Neighbouring labels share most of their path, so small samples need strong shrinkage.
+SHRINKAGE_ROWS = 100
 # Hourly log ranges are measured against this typical one, and count as at least the floor.
 _TYPICAL_RANGE = 0.01
 _RANGE_FLOOR = 0.0005
@@ -66,7 +68,9 @@ def with_features(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
         )
         .withColumns({**sums, "is_settled": HOURS.is_unbroken(after=horizon)})
         .filter(HOURS.is_home())
-        .select(*hours.columns, "is_settled", F.array(*map(F.zeroifnull, features)).alias("features"))
+        .select(
+            *hours.columns, "is_settled", F.array(*map(F.zeroifnull, features)).alias("features")
+        )
     )
 
 
@@ -78,7 +82,9 @@ def split_examples(
     Provisional labels are left out, and so are the bars whose path would reach into the test time.
     """
     time = F.col(TIME)
-    split = F.when(time >= test_from, "test").when(time < test_from - timedelta(hours=horizon), "train")
+    split = F.when(time >= test_from, "test").when(
+        time < test_from - timedelta(hours=horizon), "train"
+    )
     return (
         featured.filter(F.col("is_settled") & F.col(label).isin(*PROBABILITIES))
         .select(*BAR_KEY, split.alias("split"), F.col(label).alias("label"), "features")
@@ -104,7 +110,11 @@ class LabelClassifier:
             (F.array_position(F.lit(list(counts)), F.col("label")) - 1).alias("label"),
         )
         learner = LogisticRegression(
-            featuresCol="vector", family="multinomial", regParam=0.002, maxIter=max_iterations, tol=1e-4
+            featuresCol="vector",
+            family="multinomial",
+            regParam=SHRINKAGE_ROWS / sum(counts.values()),
+            maxIter=max_iterations,
+            tol=1e-4,
         )
         return cls(counts, learner.fit(training))
 
@@ -113,16 +123,19 @@ class LabelClassifier:
         kept = [name for name in featured.columns if name != "features"]
         if self.regression is not None:
             vectors = featured.withColumn("vector", array_to_vector("features"))
-            featured = self.regression.transform(vectors).withColumn("fitted", vector_to_array("probability"))
+            predicted = self.regression.transform(vectors)
+            featured = predicted.withColumn("fitted", vector_to_array("probability"))
         return featured.select(
             *kept, *(self._probability(label).alias(name) for label, name in PROBABILITIES.items())
         )
 
     def _probability(self, label: int) -> Column:
         prior = (self.counts.get(label, 0) + 1) / (sum(self.counts.values()) + len(PROBABILITIES))
-        if self.regression is None:
+        if not self.counts:
             return F.lit(prior)
-        fitted = F.col("fitted")[list(self.counts).index(label)] if label in self.counts else F.lit(0.0)
+        fitted = F.lit(float(label in self.counts))
+        if self.regression is not None and label in self.counts:
+            fitted = F.col("fitted")[list(self.counts).index(label)]
         return PRIOR_SHARE * prior + (1 - PRIOR_SHARE) * fitted
 
     def save(self, folder: str) -> None:
@@ -135,4 +148,7 @@ class LabelClassifier:
     def load(cls, folder: str) -> "LabelClassifier":
         """Read a saved model, to score later hours with it."""
         counts = dict(json.loads(files.read_bytes(f"{folder}/counts.json")))
-        return cls(counts, LogisticRegressionModel.load(f"{folder}/regression") if len(counts) > 1 else None)
+        return cls(
+            counts,
+            LogisticRegressionModel.load(f"{folder}/regression") if len(counts) > 1 else None,
+        )

@@ -23,7 +23,8 @@ def range_examples(hours: DataFrame) -> DataFrame:
     """Bars with a complete past day: their predictors, and the next day's ``actual`` if known."""
     window, spread = HOURS.window(), F.col("log_range")
     means = {
-        name: F.avg(spread).over(window.rowsBetween(1 - length, 0)) for name, length in PREDICTORS.items()
+        name: F.avg(spread).over(window.rowsBetween(1 - length, 0))
+        for name, length in PREDICTORS.items()
     }
     next_day = F.avg(spread).over(window.rowsBetween(1, HOURS_PER_DAY))
     return (
@@ -52,18 +53,21 @@ def fit(examples: DataFrame) -> DataFrame:
     def solve(means: pd.Series, covariances: pd.Series) -> pd.Series:
         return pd.Series(list(map(_least_squares, means, covariances)), dtype=object)
 
+    covariances = (F.covar_pop(row, column) for row in PREDICTORS for column in columns)
     moments = (
         examples.dropna(subset="actual")
         .groupBy("market")
         .agg(
             F.count("*").alias("training_bars"),
             F.array(*map(F.avg, columns)).alias("means"),
-            F.array(*(F.covar_pop(row, column) for row in PREDICTORS for column in columns)).alias("covariances"),
+            F.array(*covariances).alias("covariances"),
         )
     )
     has_enough = F.col("training_bars") >= MIN_TRAINING_BARS
     return moments.select(
-        "market", "training_bars", F.when(has_enough, solve("means", "covariances")).alias("coefficients")
+        "market",
+        "training_bars",
+        F.when(has_enough, solve("means", "covariances")).alias("coefficients"),
     )
 
 

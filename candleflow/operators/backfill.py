@@ -1,5 +1,6 @@
 """Planning an update: how fresh each series is and which archives bring it up to date."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ COLD_START = date(2017, 9, 3)
 
 def lookback_days(horizon: int = HORIZON) -> int:
     """Days before the watermark to redo, so that every provisional label is restated."""
-    return 1 + -(-horizon // HOURS_PER_DAY)
+    return 1 + math.ceil(horizon / HOURS_PER_DAY)
 
 
 def watermark_of(last_hour: Column) -> Column:

@@ -67,6 +67,7 @@ def snapshot_listings(entries: DataFrame) -> DataFrame:
 def current_listings(entries: DataFrame) -> DataFrame:
     """The listings of each market's newest snapshot that has any."""
     entries = checkpoint(entries)
+    # One row per market, however large the catalogs are.
     newest = entries.groupBy("market").agg(F.max("fetched_at").alias("fetched_at"))
     return snapshot_listings(entries.join(F.broadcast(newest), list(SNAPSHOT), "left_semi"))
 
@@ -142,7 +143,9 @@ def status_intervals(listings: DataFrame) -> DataFrame:
             "valid_from",
             F.lead("valid_from").over(in_order).alias("valid_to"),
             state,
-            (F.coalesce(F.lead(number).over(in_order), F.col("total") + 1) - number).alias("snapshots"),
+            (
+                F.coalesce(F.lead(number).over(in_order), F.col("total") + 1) - number
+            ).alias("snapshots"),
         )
     )
 
@@ -154,7 +157,7 @@ def with_listing_state(history: DataFrame, intervals: DataFrame) -> DataFrame:
     at the same instant.
     """
     ticks = 2 * clock.TICKS_PER_SECOND["us"]
-    timeline = Timeline(SERIES, "tick", 0, HOURS.block_size * HOURS.seconds * ticks)
+    timeline = Timeline(SERIES, "tick", block_size=HOURS.block_size * HOURS.seconds * ticks)
     changes = checkpoint(
         intervals.select(
             "market",

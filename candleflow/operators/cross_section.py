@@ -31,7 +31,10 @@ def spot_swap_basis(hours: DataFrame, spot: str = "spot", swap: str = "swap") ->
         .filter(F.col("price_ratio").isNotNull())
     )
     day = timeline.window().rangeBetween(1 - HOURS_PER_DAY, 0)
-    trailing = {"mean_ratio_24h": F.avg("price_ratio").over(day), "hours_24h": F.count("*").over(day)}
+    trailing = {
+        "mean_ratio_24h": F.avg("price_ratio").over(day),
+        "hours_24h": F.count("*").over(day),
+    }
     return (
         aligned.withColumns(trailing)
         .filter(timeline.is_home())
@@ -47,7 +50,9 @@ def liquidity_ranking(hours: DataFrame, places: int = 20) -> DataFrame:
     )
     candidates = (
         DAYS.overlap(daily, before=week)
-        .withColumn("quote_volume_7d", F.sum("quote_volume").over(DAYS.window().rangeBetween(-week, -1)))
+        .withColumn(
+            "quote_volume_7d", F.sum("quote_volume").over(DAYS.window().rangeBetween(-week, -1))
+        )
         .filter(DAYS.is_home() & (turnover > 0))
         .select(*SERIES, clock.date_of_day(F.col(DAYS.slot)).alias("day"), turnover)
     )
@@ -56,7 +61,13 @@ def liquidity_ranking(hours: DataFrame, places: int = 20) -> DataFrame:
     return (
         top_places(candidates, market_day, [F.round(turnover).desc(), "symbol"], places)
         .join(totals, market_day)
-        .select(*market_day, "symbol", "place", turnover, (turnover / F.col("market_turnover")).alias("share"))
+        .select(
+            *market_day,
+            "symbol",
+            "place",
+            turnover,
+            (turnover / F.col("market_turnover")).alias("share"),
+        )
     )
 
 

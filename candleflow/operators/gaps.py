@@ -23,7 +23,12 @@ def minute_gaps(minutes: DataFrame) -> DataFrame:
     return (
         MINUTES.carry(minutes, previous_minute=latest(minute), fill_price=latest(F.col("close")))
         .filter(minute > before + 1)
-        .select(*SERIES, *_between(before, minute, "gap"), "fill_price", F.col("open").alias("next_open"))
+        .select(
+            *SERIES,
+            *_between(before, minute, "gap"),
+            "fill_price",
+            F.col("open").alias("next_open"),
+        )
     )
 
 
@@ -47,7 +52,9 @@ def market_outages(bars: DataFrame, min_live: int = 3) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     return (
-        MARKET_MINUTES.carry(lit_minutes, previous_minute=latest(minute), live_series=total(F.col("change")))
+        MARKET_MINUTES.carry(
+            lit_minutes, previous_minute=latest(minute), live_series=total(F.col("change"))
+        )
         .filter((minute > before + 1) & (F.col("live_series") >= min_live))
         .select("market", *_between(before, minute, "outage"), "live_series")
     )

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
@@ -61,7 +61,7 @@ def smooth(rows: DataFrame, timeline: Timeline, **inputs: tuple[str, float]) ->
     if size != timeline.block_size:
         rows, timeline = rows.drop(timeline.block), replace(timeline, block_size=size)
     window = timeline.window()
-    so_far = window.rowsBetween(-math.inf, 0)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {
         name: F.sum(weight * F.col(source) / F.pow(1 - weight, "place")).over(so_far)
         for name, (source, weight) in inputs.items()
@@ -76,7 +76,9 @@ def smooth(rows: DataFrame, timeline: Timeline, **inputs: tuple[str, float]) ->
     def opening_value(name: str) -> Column:
         first_input = F.coalesce(F.get("earlier", 0)[f"first_{name}"], f"first_{name}")
         return F.aggregate(
-            "earlier", first_input, lambda value, block: advance(name, value, block["place"], block[name])
+            "earlier",
+            first_input,
+            lambda value, block: advance(name, value, block["place"], block[name]),
         )
 
     summaries = summed.groupBy(*timeline.partition).agg(
@@ -85,13 +87,17 @@ def smooth(rows: DataFrame, timeline: Timeline, **inputs: tuple[str, float]) ->
         *(F.min_by(source, "place").alias(f"first_{name}") for name, (source, _) in inputs.items()),
     )
     summary = F.struct(*summaries.drop(*timeline.partition).columns)
-    openings = summaries.withColumn(
-        "earlier", F.collect_list(summary).over(preceding(timeline.block_window()))
-    ).select(*timeline.partition, *(opening_value(name).alias(f"opening_{name}") for name in inputs))
+    earlier = F.collect_list(summary).over(preceding(timeline.block_window()))
+    openings = summaries.withColumn("earlier", earlier).select(
+        *timeline.partition, *(opening_value(name).alias(f"opening_{name}") for name in inputs)
+    )
     return (
         summed.join(openings, timeline.partition)
         .withColumns(
-            {name: advance(name, F.col(f"opening_{name}"), F.col("place"), F.col(name)) for name in inputs}
+            {
+                name: advance(name, F.col(f"opening_{name}"), F.col("place"), F.col(name))
+                for name in inputs
+            }
         )
         .drop("place", *(f"opening_{name}" for name in inputs))
     )
@@ -136,13 +142,14 @@ def realized_volatility(minutes: DataFrame) -> DataFrame:
         }
     )
     change = F.col("change")
+    fall = F.when(change < 0, change)
     flat_returns = F.when(before > 0, F.col("filled")).otherwise(0)
     return pieces.groupBy(*SERIES, clock.date_of_day(day).alias("day")).agg(
         (F.sum("filled") + F.count_if(is_own_day)).alias("minutes"),
         F.sum("filled").alias("filled_minutes"),
         (F.count(change) + F.sum(flat_returns)).alias("returns"),
         F.sqrt(F.zeroifnull(F.sum(change * change))).alias("volatility"),
-        F.sqrt(F.zeroifnull(F.sum(F.when(change < 0, change * change)))).alias("downside_volatility"),
+        F.sqrt(F.zeroifnull(F.sum(fall * fall))).alias("downside_volatility"),
         F.zeroifnull(F.max(F.abs(change))).alias("largest_move"),
     )
 
@@ -166,7 +173,10 @@ def max_drawdown(hours: DataFrame) -> DataFrame:
         join_lookup(closes, troughs, SERIES, spread_by=[TIME])
         .filter(close >= F.col("peak_close"))
         .groupBy(*troughs.columns)
-        .agg(F.min(time).alias("peak_time"), F.min(F.when(has_recovered, time)).alias("recovery_time"))
+        .agg(
+            F.min(time).alias("peak_time"),
+            F.min(F.when(has_recovered, time)).alias("recovery_time"),
+        )
         .select(*SERIES, "peak_time", "peak_close", "trough_time", "trough_ratio", "recovery_time")
     )
 

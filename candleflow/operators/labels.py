@@ -281,8 +281,12 @@ def volatility_scaled_labels(
                 "is_complete": HOURS.is_unbroken(lookback + 1, horizon),
             }
         )
-        .withColumn("width", F.sqrt(F.sum("squared_change").over(window.rowsBetween(-lookback, -1))))
+        .withColumn(
+            "width", F.sqrt(F.sum("squared_change").over(window.rowsBetween(-lookback, -1)))
+        )
     )
     width = F.col("width")
     paths = with_paths(measured, horizon).filter(F.col("is_complete") & (width > 0))
-    return with_label(paths, width, -width, horizon).select(*BAR_KEY, width, "label", "touch_offset")
+    return with_label(paths, width, -width, horizon).select(
+        *BAR_KEY, width, "label", "touch_offset"
+    )

@@ -5,17 +5,18 @@ first hour, even beyond its last. Stored rows remember their batch's ``staged_at
 so batches can be merged in any order, in pieces and repeatedly with the same result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import HORIZON
+from candleflow.functions.bars import flat_bar
 from candleflow.functions.numbers import finite
 from candleflow.operators.backfill import restart_day
 from candleflow.operators.skew import join_lookup
 from candleflow.operators.timeline import last_known, preceding
 from candleflow.runtime import checkpoint
-from candleflow.schema import ACTIVITY, BAR_KEY, HOURLY_VALUES, PRICES, SERIES, TIME, value_type
+from candleflow.schema import BAR_KEY, HOURLY_VALUES, SERIES, TIME
 
 _OLDEST_VERSION = -(2**63)
 
@@ -100,14 +101,6 @@ def restart_points(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def flat_bar(price: Column) -> list[Column]:
-    """The values of a minute without trades at ``price``."""
-    return [
-        *(price.alias(name) for name in PRICES),
-        *(F.lit(0).cast(value_type(name)).alias(name) for name in ACTIVITY),
-    ]
-
-
 def seeded_batch(bars: DataFrame, history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each series' minute bars from its restart point on, seeded from the stored history.
 

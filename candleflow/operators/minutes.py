@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock, names
+from candleflow.functions.bars import average_price
 from candleflow.functions.numbers import finite
 from candleflow.operators.skew import top_places
 from candleflow.operators.timeline import MINUTES
@@ -32,12 +33,17 @@ def unusable_rows(raw: DataFrame, unit: str = "ms") -> DataFrame:
     return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def canonical_bars(raw: DataFrame, time: Column) -> DataFrame:
-    """Delivered rows as bars: dashed symbol, bar column names and nulls for non-finite numbers."""
+def canonical_values(raw: DataFrame) -> DataFrame:
+    """Delivered rows with the column names of bars, and with nulls for non-finite numbers."""
     values = {name: finite(name) for name in MINUTE_VALUES if value_type(name) == "double"}
+    return raw.withColumnsRenamed(RAW_RENAMES).withColumns(values)
+
+
+def canonical_bars(raw: DataFrame, time: Column) -> DataFrame:
+    """Delivered rows as bars that begin at ``time``, under their dashed symbol."""
     return (
-        raw.withColumnsRenamed(RAW_RENAMES)
-        .withColumns({**values, "symbol": names.dashed(F.col("symbol")), TIME: time})
+        canonical_values(raw)
+        .withColumns({"symbol": names.dashed(F.col("symbol")), TIME: time})
         .drop("open_time", "close_time", "ignore", "landed_at")
     )
 
@@ -106,11 +112,6 @@ def fill_minutes(minutes: DataFrame) -> DataFrame:
     )
 
 
-def average_price(quote_volume: Column | str, volume: Column | str, fallback: Column | str) -> Column:
-    """Volume-weighted price, or ``fallback`` where there is no volume to weigh by."""
-    return F.coalesce(F.try_divide(quote_volume, volume), fallback)
-
-
 def with_average_prices(dense: DataFrame, length: int = VWAP_MINUTES) -> DataFrame:
     """Add the volume-weighted price of each minute and of the ``length`` minutes starting there.
 
@@ -130,8 +131,8 @@ def with_average_prices(dense: DataFrame, length: int = VWAP_MINUTES) -> DataFra
         .filter(MINUTES.is_home())
         .withColumns(
             {
-                "avg_price_1m": average_price("quote_volume", "volume", "open"),
-                f"avg_price_{length}m": average_price(*sums, "open"),
+                "avg_price_1m": average_price("quote_volume", "volume"),
+                f"avg_price_{length}m": average_price(*sums),
             }
         )
     )

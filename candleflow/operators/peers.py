@@ -5,14 +5,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleflow.functions.numbers import COMPARED_DECIMALS, comparable
 from candleflow.operators.hours import with_growth
 from candleflow.operators.skew import join_lookup, top_places
 from candleflow.operators.timeline import HOURS
 from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import SERIES
 
-# Correlations are compared at this many decimals, so that the order of summation decides nothing.
-COMPARED_DECIMALS = 9
 # A tile holds about this many series or this many returns, whichever is reached first.
 TILE_SERIES = 1_024
 TILE_RETURNS = 4_000_000
@@ -29,12 +28,12 @@ def correlated_peers(
     series are hashed into tiles of bounded size, a task multiplies two tiles as matrices, and only
     each series' best few leave the task.
     """
-    change = F.log("growth")
+    point = F.struct(HOURS.slot, F.log("growth").alias("change"))
     segments = checkpoint(
         with_growth(hours)
         .groupBy(*HOURS.partition)
-        .agg(F.collect_list(F.struct(HOURS.slot, change.alias("change"))).alias("points"))
-        .select(*HOURS.partition, F.col(f"points.{HOURS.slot}").alias("hours"), F.col("points.change").alias("returns"))
+        .agg(F.collect_list(point).alias("points"))
+        .selectExpr(*HOURS.partition, f"points.{HOURS.slot} AS hours", "points.change AS returns")
     )
     eligible = (
         segments.groupBy(*SERIES)
@@ -42,16 +41,18 @@ def correlated_peers(
         .filter(F.col("length") >= min_hours)
     )
     tile_counts = eligible.groupBy("market").agg(
-        F.ceil(F.greatest(F.count("*") / tile_series, F.sum("length") / TILE_RETURNS)).alias("tiles")
-    )
-    tiled = join_lookup(
-        segments.join(eligible, list(SERIES), "left_semi"), tile_counts, ["market"], spread_by=["symbol"]
+        F.ceil(
+            F.greatest(F.count("*") / tile_series, F.sum("length") / TILE_RETURNS)
+        ).alias("tiles")
     )
+    long_enough = segments.join(eligible, list(SERIES), "left_semi")
+    tiled = join_lookup(long_enough, tile_counts, ["market"], spread_by=["symbol"])
     task = ["market", "first_tile", "second_tile"]
     candidates = (
         tiled.withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")})
+        .withColumn("first_tile", F.least("tile", "other"))
+        .withColumn("second_tile", F.greatest("tile", "other"))
         .repartition(task_count(hours.sparkSession), *task)
         .groupBy(*task)
         .applyInPandas(
@@ -59,7 +60,7 @@ def correlated_peers(
             "market string, symbol string, peer string, hours bigint, correlation double",
         )
     )
-    best_first = [F.round("correlation", COMPARED_DECIMALS).desc(), "peer"]
+    best_first = [comparable("correlation").desc(), "peer"]
     return top_places(candidates, SERIES, best_first, peers).select(
         *SERIES, "peer", "place", "hours", "correlation"
     )
@@ -101,13 +102,16 @@ def _numbered(segments: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def _points(segments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(segments["hours"].to_list()), np.concatenate(segments["returns"].to_list())
+    return np.concatenate(segments["hours"].to_list()), np.concatenate(
+        segments["returns"].to_list()
+    )
 
 
 def _matrices(segments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """One block's segments as a 0/1 matrix of the hours present and a matrix of their returns."""
     hours, returns = _points(segments)
-    cells = np.repeat(np.arange(len(segments)), segments["hours"].map(len)), hours % HOURS.block_size
+    rows = np.repeat(np.arange(len(segments)), segments["hours"].map(len))
+    cells = rows, hours % HOURS.block_size
     present, values = np.zeros((2, len(segments), HOURS.block_size))
     present[cells], values[cells] = 1.0, returns
     return present, values
@@ -133,10 +137,10 @@ def _correlations(
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / count, sum_yy - sum_y**2 / count
         correlation = (sum_xy - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
-    comparable = (count >= min_hours) & (sum_xx > 0) & (sum_yy > 0)
+    eligible = (count >= min_hours) & (sum_xx > 0) & (sum_yy > 0)
     inexact = (spread_x <= _CANCELLATION * sum_xx) | (spread_y <= _CANCELLATION * sum_yy)
-    correlation[~comparable] = np.nan
-    for row, column in np.argwhere(comparable & inexact):
+    correlation[~eligible] = np.nan
+    for row, column in np.argwhere(eligible & inexact):
         correlation[row, column] = _centred_correlation(
             left[left["row"] == row], right[right["row"] == column]
         )
@@ -153,7 +157,7 @@ def _centred_correlation(ours: pd.DataFrame, theirs: pd.DataFrame) -> float:
 
 def peer_clusters(series: DataFrame, peers: DataFrame, min_correlation: float = 0.5) -> DataFrame:
     """Each series' cluster under the strong links among ``peers``, named by its least symbol."""
-    strong = peers.filter(F.round("correlation", COMPARED_DECIMALS) >= min_correlation)
+    strong = peers.filter(comparable("correlation") >= min_correlation)
     members = checkpoint(
         series.select(*SERIES)
         .distinct()

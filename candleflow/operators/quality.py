@@ -8,20 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
-from candleflow.functions.numbers import finite
-from candleflow.operators.minutes import canonical_bars, delivery_rank, usable_bars
+from candleflow.functions.bars import has_bad_activity, has_bad_price
+from candleflow.operators.minutes import (
+    canonical_bars,
+    canonical_values,
+    delivery_rank,
+    usable_bars,
+)
 from candleflow.operators.skew import join_lookup
 from candleflow.operators.timeline import MINUTES
-from candleflow.schema import (
-    ACTIVITY,
-    BAR_KEY,
-    FILE,
-    MINUTE_VALUES,
-    PRICES,
-    RAW_RENAMES,
-    SERIES,
-    TIME,
-)
+from candleflow.schema import BAR_KEY, FILE, MINUTE_VALUES, SERIES, TIME
 
 LINE = (*FILE, "line_no")
 DEFAULT_FRACTIONS = (0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -38,28 +34,28 @@ def file_quality(raw: DataFrame) -> DataFrame:
     Each line sets a bit in a mask of 64 lines. Copies set the same bit, so they count once without
     the lines being shuffled.
     """
-    value = {name: finite(name) for name in MINUTE_VALUES}
-    prices = [value[name] for name in PRICES]
     start = F.col("open_time")
     is_on_time = F.coalesce(clock.is_whole_minute(start), F.lit(False))
     faults = {
         "bad_time": ~is_on_time,
         "bad_length": F.when(is_on_time, F.col("close_time") != start + _MINUTE_MS - 1),
-        "missing_value": reduce(or_, (column.isNull() for column in value.values())),
-        "bad_price": (F.least(*prices) <= 0)
-        | (value["high"] < F.greatest(*prices))
-        | (value["low"] > F.least(*prices)),
-        "bad_activity": (F.least(*(value[name] for name in ACTIVITY)) < 0)
-        | ((value["volume"] == 0) & (value["quote_volume"] > 0))
-        | (value["taker_buy_base_asset_volume"] > value["volume"]),
+        "missing_value": reduce(or_, map(F.isnull, MINUTE_VALUES)),
+        "bad_price": has_bad_price(),
+        "bad_activity": has_bad_activity(),
     }
     bit = F.expr("shiftleft(1L, int(line_no & 63))")
-    masks = {"lines": bit, **{name: F.when(test, bit).otherwise(0) for name, test in faults.items()}}
+    masks = {
+        "lines": bit,
+        **{name: F.when(test, bit).otherwise(0) for name, test in faults.items()},
+    }
     counts = {name: F.sum(F.bit_count(name)) for name in masks}
     return (
-        raw.withColumnsRenamed(RAW_RENAMES)
+        canonical_values(raw)
         .groupBy(*FILE, F.shiftright("line_no", 6))
-        .agg(F.count("*").alias("rows"), *(F.bit_or(mask).alias(name) for name, mask in masks.items()))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.bit_or(mask).alias(name) for name, mask in masks.items()),
+        )
         .groupBy(*FILE)
         .agg(
             counts["lines"].alias("lines"),
@@ -118,7 +114,8 @@ def price_spikes(
     minutes: DataFrame, neighbours: int = 5, lowest: float = 0.9, highest: float = 1.1
 ) -> DataFrame:
     """Closes that stray from the median of themselves and ``neighbours`` rows on either side."""
-    closes = MINUTES.index(minutes).filter(F.col("close") > 0).select(*MINUTES.partition, MINUTES.slot, "close")
+    priced = MINUTES.index(minutes).filter(F.col("close") > 0)
+    closes = priced.select(*MINUTES.partition, MINUTES.slot, "close")
     nearby = F.collect_list("close").over(MINUTES.window().rowsBetween(-neighbours, neighbours))
     return (
         MINUTES.overlap_rows(closes, neighbours, neighbours)
@@ -135,7 +132,9 @@ def price_spikes(
     )
 
 
-def range_quantiles(minutes: DataFrame, fractions: Sequence[float] = DEFAULT_FRACTIONS) -> DataFrame:
+def range_quantiles(
+    minutes: DataFrame, fractions: Sequence[float] = DEFAULT_FRACTIONS
+) -> DataFrame:
     """Estimated quantiles of high over low, per series and per whole market (empty symbol)."""
     levels = F.array(*map(F.lit, fractions))
     return (
@@ -148,7 +147,8 @@ def range_quantiles(minutes: DataFrame, fractions: Sequence[float] = DEFAULT_FRA
             F.percentile_approx("range", levels, QUANTILE_ACCURACY).alias("estimates"),
         )
         .select("*", F.inline(F.arrays_zip(levels, "estimates")).alias("fraction", "estimate"))
-        .select("market", "scope", F.coalesce("symbol", F.lit("")).alias("symbol"), "fraction", "minutes", "estimate")
+        .fillna({"symbol": ""})
+        .select("market", "scope", "symbol", "fraction", "minutes", "estimate")
     )
 
 

@@ -98,7 +98,8 @@ def _reduce_delivered(minutes: DataFrame, width: int) -> DataFrame:
     listed_at = f"""
         CASE WHEN first_close_at IS NULL OR minute <= first_close_at + {reach} THEN minute
              WHEN minute % {width} <= {reach} THEN minute - minute % {width} + {reach} END"""
-    listed = "sort_array(collect_list(nvl2(listed_at, struct(listed_at, volume, quote_volume), NULL)))"
+    entry = "nvl2(listed_at, struct(listed_at AS minute, volume, quote_volume), NULL)"
+    listed = f"sort_array(collect_list({entry}))"
 
     bar = [*MINUTES.partition, "bar"]
     merged = [F.expr(f"{merge} AS {name}") for name, (_, merge) in parts.items()]
@@ -113,7 +114,9 @@ def _reduce_delivered(minutes: DataFrame, width: int) -> DataFrame:
         .groupBy(*bar, "listed_at")
         .agg(*merged)
         .groupBy(*bar)
-        .agg(*merged, F.expr(f"struct({listed} AS volumes, max(last_minute) AS ends_at) AS opening"))
+        .agg(
+            *merged, F.expr(f"struct({listed} AS volumes, max(last_minute) AS ends_at) AS opening")
+        )
         .drop(MINUTES.block, "close_at")
     )
 
@@ -152,16 +155,17 @@ def _opening_vwap(width: int) -> str:
     start, reach = f"bar * {width}", VWAP_MINUTES - 1
     first = f"IF(bar = first_slot, first_minute, {start})"
     last = f"nvl2(previous_close, {start}, coalesce(open_at, {start} + {width - 1}))"
-    series_end = "CASE last_slot - bar WHEN 0 THEN last_minute WHEN 1 THEN upcoming_opening.ends_at END"
-    volumes = "concat(coalesce(opening.volumes, array()), coalesce(upcoming_opening.volumes, array()))"
+    series_end = """
+        CASE last_slot - bar WHEN 0 THEN last_minute WHEN 1 THEN upcoming_opening.ends_at END"""
+    volumes = "coalesce(opening.volumes, array()) || coalesce(upcoming_opening.volumes, array())"
 
     def summed(name: str) -> str:
-        share = f"IF(part.listed_at >= m AND part.listed_at <= m + {reach}, zeroifnull(part.{name}), 0)"
+        share = f"IF(part.minute >= m AND part.minute <= m + {reach}, zeroifnull(part.{name}), 0)"
         return f"aggregate({volumes}, 0D, (so_far, part) -> so_far + {share})"
 
-    price = f"try_divide({summed('quote_volume')}, {summed('volume')})"
-    prices = f"transform(sequence({first}, {last}), m -> IF(m + {reach} > {series_end}, NULL, {price}))"
-    return f"get(array_compact({prices}), 0)"
+    ratio = f"try_divide({summed('quote_volume')}, {summed('volume')})"
+    price = f"IF(m + {reach} > {series_end}, NULL, {ratio})"
+    return f"get(array_compact(transform(sequence({first}, {last}), m -> {price})), 0)"
 
 
 def hourly_bars(minutes: DataFrame) -> DataFrame:

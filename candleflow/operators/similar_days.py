@@ -18,7 +18,9 @@ from candleflow.operators.skew import top_places
 from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import SERIES, TIME
 
+# Days per cell, and per shard of a crowded cell.
 CELL_DAYS = 2_000
+# Every task gets all pivots; this many take under a megabyte.
 MAX_CELLS = 4_096
 _CELL = ["market", "cell"]
 _NEAREST_FIRST = ["distance", "match_symbol", "match_day"]
@@ -67,7 +69,9 @@ def similar_days(hours: DataFrame, matches: int = 5, cell_days: int = CELL_DAYS)
                 *SERIES, "day", "path", other_cells("path", "cell", radius).alias("cell")
             )
         )
-        farther = _search(routes.withColumn("cell", F.explode("cell")), candidates, matches, cell_days)
+        farther = _search(
+            routes.withColumn("cell", F.explode("cell")), candidates, matches, cell_days
+        )
         found = top_places(found.unionByName(farther), SERIES, _NEAREST_FIRST, matches)
     return found.select(
         *SERIES,
@@ -90,7 +94,9 @@ def _search(probes: DataFrame, candidates: DataFrame, matches: int, shard_rows:
         return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_rows).alias(name))
 
     shards = F.broadcast(
-        checkpoint(shard_counts(probes, "probe_shard").join(shard_counts(candidates, "day_shard"), _CELL))
+        checkpoint(
+            shard_counts(probes, "probe_shard").join(shard_counts(candidates, "day_shard"), _CELL)
+        )
     )
     task = [*_CELL, "probe_shard", "day_shard"]
 
@@ -99,12 +105,13 @@ def _search(probes: DataFrame, candidates: DataFrame, matches: int, shard_rows:
             rows.join(shards, _CELL)
             .withColumn(own, F.pmod(F.xxhash64("symbol", "day"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("is_probe", F.lit(rows is probes))
         )
 
+    searched = spread(candidates, "day_shard", "probe_shard")
     nearest = (
         spread(probes, "probe_shard", "day_shard")
-        .unionByName(spread(candidates, "day_shard", "probe_shard"))
+        .withColumn("is_probe", F.lit(True))
+        .unionByName(searched.withColumn("is_probe", F.lit(False)))
         .repartition(task_count(probes.sparkSession), *task)
         .groupBy(*task)
         .applyInPandas(

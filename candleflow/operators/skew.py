@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.operators.timeline import preceding, whole
 from candleflow.runtime import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+# Largest lookup that is broadcast, measured as text.
+BROADCAST_BYTES = 32 << 20
+# Beyond that, a key gets one salt for this many rows, and only the heaviest keys are salted.
 ROWS_PER_SALT = 1_000_000
 SALTED_KEYS = 10_000
 
@@ -75,7 +77,9 @@ def with_places(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def top_places(rows: DataFrame, group: Sequence[str], order: Sequence, count: int) -> DataFrame:
+def top_places(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place``.
 
     Spark applies the limit in every map task too, so a group never gathers in full.

@@ -20,7 +20,9 @@ def resolve_ties(minutes: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFr
 
     ``resolved`` is the label that follows from those minutes; it stays a tie if they are equal.
     """
-    hours = checkpoint(hourly_bars(minutes).select(*BAR_KEY, "high", "low", "close", "avg_price_1m"))
+    hours = checkpoint(
+        hourly_bars(minutes).select(*BAR_KEY, "high", "low", "close", "avg_price_1m")
+    )
     ties = checkpoint(_ties(hours, grid))
     prices = _minute_prices(ties.select(*_TIE_HOUR).distinct(), hours, minutes)
 
@@ -45,9 +47,10 @@ def _ties(hours: DataFrame, grid: BarrierGrid) -> DataFrame:
     reaches_both = (F.col("path_high") > barrier_price(min(grid.profits))) & (
         F.col("path_low") < barrier_price(max(grid.losses))
     )
-    paths = row_paths(hours, grid.horizon, has_holes=False).filter((F.col("entry") > 0) & reaches_both)
+    paths = row_paths(hours, grid.horizon, has_holes=False)
+    candidates = paths.filter((F.col("entry") > 0) & reaches_both)
     return (
-        explode_pairs(with_touches(paths, grid), grid)
+        explode_pairs(with_touches(candidates, grid), grid)
         .filter(F.col("label") == SAME_BAR)
         .select(
             *BAR_KEY,
@@ -68,7 +71,12 @@ def _minute_prices(tie_hours: DataFrame, hours: DataFrame, minutes: DataFrame) -
     )
     delivered = join_lookup(
         MINUTES.index(minutes).select(
-            *SERIES, F.floor(minute / _MINUTES_PER_HOUR).alias("tie_hour"), minute, "high", "low", "close"
+            *SERIES,
+            F.floor(minute / _MINUTES_PER_HOUR).alias("tie_hour"),
+            minute,
+            "high",
+            "low",
+            "close",
         ),
         tie_hours,
         _TIE_HOUR,

@@ -73,12 +73,12 @@ def highest(value: Column) -> Carry:
 class Timeline:
     """Series identified by ``keys``, with at most one row per value of the integer ``slot``.
 
-    A slot lasts ``seconds``, and a block holds ``block_size`` slots.
+    A block holds ``block_size`` slots. If a slot lasts ``seconds``, it follows from a bar's time.
     """
 
     keys: tuple[str, ...]
     slot: str
-    seconds: int
+    seconds: int | None = None
     block_size: int = 1_440
 
     @property
@@ -116,7 +116,7 @@ class Timeline:
         return rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the blocks out over all tasks, for work that costs far more than its input's size."""
+        """Deal the blocks out over all tasks, for work that is heavy for its input's size."""
         return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition)
 
     def is_home(self) -> Column:
@@ -165,11 +165,17 @@ class Timeline:
         """Add, under each given name, an aggregate over all strictly earlier rows of the series."""
         rows = self.index(rows)
         summaries = rows.groupBy(*self.partition).agg(
-            *(carry.summarise(carry.value, self.slot).alias(name) for name, carry in carries.items())
+            *(
+                carry.summarise(carry.value, self.slot).alias(name)
+                for name, carry in carries.items()
+            )
         )
         earlier_blocks, earlier_rows = preceding(self.block_window()), preceding(self.window())
         carried = summaries.withColumns(
-            {name: carry.running(F.col(name)).over(earlier_blocks) for name, carry in carries.items()}
+            {
+                name: carry.running(F.col(name)).over(earlier_blocks)
+                for name, carry in carries.items()
+            }
         )
         return rows.join(carried, self.partition).withColumns(
             {
@@ -235,7 +241,9 @@ class Timeline:
             "span_end": F.coalesce(F.lead(slot).over(window) - 1, block_end),
         }
         own = F.col("source_slot")
-        expanded = {name: F.expr(f"IF({self.slot} = source_slot, `{name}`, NULL)") for name in values}
+        expanded = {
+            name: F.expr(f"IF({self.slot} = source_slot, `{name}`, NULL)") for name in values
+        }
         for name in previous:
             carried = f"previous_{name}"
             inside = F.last(name, ignorenulls=True).over(preceding(window))
@@ -282,7 +290,9 @@ class Timeline:
         )
         is_empty = F.col(self.block) < F.col("own_block")
         ahead = {
-            f"upcoming_{name}": F.coalesce(F.when(is_empty, F.col(f"own_{name}")), f"upcoming_{name}")
+            f"upcoming_{name}": F.coalesce(
+                F.when(is_empty, F.col(f"own_{name}")), f"upcoming_{name}"
+            )
             for name in upcoming
         }
         return (

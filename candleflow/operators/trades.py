@@ -4,6 +4,8 @@ All functions take sound hourly bars. A trade is counted only once its whole pat
 is booked as a loss, and there are no fees.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from candleflow.functions.barriers import (
     BarrierPair,
     outcome_counts,
 )
+from candleflow.functions.numbers import comparable
 from candleflow.operators.hours import HOURS_PER_DAY
 from candleflow.operators.labels import explode_pairs, settled_paths, with_label, with_touches
 from candleflow.operators.skew import top_places
@@ -25,9 +28,6 @@ from candleflow.operators.timeline import HOURS, MARKET_DAYS, preceding
 from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES, TIME
 
-# Means are compared at this many decimals, so that the order of summation decides nothing.
-COMPARED_DECIMALS = 9
-
 
 def _with_payoff(
     labelled: DataFrame, profit: Column | float, loss: Column | float, horizon: int
@@ -83,7 +83,7 @@ def walk_forward(
     The training days end early enough for all their trades to have closed before the day begins.
     Ties go to the smaller profit, then to the loss nearer zero.
     """
-    embargo = 1 + -(-grid.horizon // HOURS_PER_DAY)
+    embargo = 1 + math.ceil(grid.horizon / HOURS_PER_DAY)
     oldest = embargo + training_days - 1
     day = MARKET_DAYS.slot
     daily = (
@@ -106,7 +106,7 @@ def walk_forward(
         )
         .filter(MARKET_DAYS.is_home() & F.col("past_trades").isNotNull())
     )
-    best_first = [F.round("past_growth", COMPARED_DECIMALS).desc(), "profit", F.desc("loss")]
+    best_first = [comparable("past_growth").desc(), "profit", F.desc("loss")]
     return top_places(scored, ["market", day], best_first, 1).select(
         "market",
         clock.date_of_day(F.col(day)).alias("day"),
@@ -127,49 +127,22 @@ def chain_trades(trades: DataFrame, horizon: int = HORIZON) -> DataFrame:
     the short summaries are chained to find the true way in, and the blocks replay it in parallel.
     """
     hour = F.col(HOURS.slot)
-    free_from = (hour + F.col("held_hours") + 1).alias("free_from")
+    trade = F.struct(hour, (hour + F.col("held_hours") + 1).alias("free_from"), "label", "growth")
     blocks = checkpoint(
-        trades.groupBy(*HOURS.partition).agg(
-            F.sort_array(F.collect_list(F.struct(hour, free_from, "label", "growth"))).alias("trades")
-        )
+        trades.groupBy(*HOURS.partition)
+        .agg(F.sort_array(F.collect_list(trade)).alias("trades"))
+        .withColumn("start", F.col(HOURS.block) * HOURS.block_size)
     )
-    start = F.col(HOURS.block) * HOURS.block_size
 
-    def account(free: Column, count: Column, equity: Column) -> Column:
-        return F.struct(
-            free.alias("free_from"), count.cast("bigint").alias("count"), equity.alias("equity")
-        )
-
-    def book(state: Column, trade: Column) -> Column:
-        after = account(trade["free_from"], state["count"] + 1, state["equity"] * trade["growth"])
-        return F.when(trade[HOURS.slot] >= state["free_from"], after).otherwise(state)
-
-    def cross(state: Column, block: Column) -> Column:
-        way_in = F.greatest(state["free_from"] - block["start"], F.lit(0)).cast("int")
-        result = block["results"][way_in]
-        return account(
-            result["free_from"], state["count"] + result["count"], state["equity"] * result["equity"]
-        )
+    def extend(chain: Column, trade: Column) -> Column:
+        last = F.try_element_at(chain, F.lit(-1))
+        is_free = trade[HOURS.slot] >= F.coalesce(last["free_from"], "opening.free_from", "start")
+        return F.when(is_free, F.concat(chain, F.array(trade))).otherwise(chain)
 
-    def replay(chain: Column, trade: Column) -> Column:
-        free = F.coalesce(F.try_element_at(chain, F.lit(-1))["free_from"], "opening.free_from", start)
-        return F.when(trade[HOURS.slot] >= free, F.concat(chain, F.array(trade))).otherwise(chain)
-
-    results = F.transform(
-        F.sequence(start, start + horizon),
-        lambda free: F.aggregate("trades", account(free, F.lit(0), F.lit(1.0)), book),
-    )
-    earlier = F.collect_list("summary").over(preceding(HOURS.block_window()))
-    unopened = account(F.lit(None).cast("bigint"), F.lit(0), F.lit(1.0))
-    openings = (
-        blocks.select(*HOURS.partition, F.struct(start.alias("start"), results.alias("results")).alias("summary"))
-        .withColumn("earlier", earlier)
-        .select(*HOURS.partition, F.aggregate("earlier", unopened, cross).alias("opening"))
-    )
-    chosen = F.aggregate("trades", F.slice("trades", 1, 0), replay)
+    chosen = F.aggregate("trades", F.slice("trades", 1, 0), extend)
     window = HOURS.window()
     return (
-        blocks.join(openings, HOURS.partition)
+        blocks.join(_opening_accounts(blocks, horizon), HOURS.partition)
         .select(*HOURS.partition, "opening", F.inline(chosen))
         .select(
             *SERIES,
@@ -183,6 +156,45 @@ def chain_trades(trades: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def _account(free_from: Column, count: Column, equity: Column) -> Column:
+    """An account's state: the first hour in which it can trade again, its trades and its equity."""
+    return F.struct(
+        free_from.cast("bigint").alias("free_from"),
+        count.cast("bigint").alias("count"),
+        equity.alias("equity"),
+    )
+
+
+def _after_trade(account: Column, trade: Column) -> Column:
+    booked = _account(trade["free_from"], account["count"] + 1, account["equity"] * trade["growth"])
+    return F.when(trade[HOURS.slot] >= account["free_from"], booked).otherwise(account)
+
+
+def _after_block(account: Column, block: Column) -> Column:
+    way_in = F.greatest(account["free_from"] - block["start"], F.lit(0)).cast("int")
+    result = block["results"][way_in]
+    return _account(
+        result["free_from"],
+        account["count"] + result["count"],
+        account["equity"] * result["equity"],
+    )
+
+
+def _opening_accounts(blocks: DataFrame, horizon: int) -> DataFrame:
+    """The state in which the account enters each block, as ``opening``."""
+
+    def new_account(free_from: Column) -> Column:
+        return _account(free_from, F.lit(0), F.lit(1.0))
+
+    results = F.transform(
+        F.sequence("start", F.col("start") + horizon),
+        lambda free_from: F.aggregate("trades", new_account(free_from), _after_trade),
+    )
+    earlier = F.collect_list(F.struct("start", "results")).over(preceding(HOURS.block_window()))
+    opening = F.aggregate(earlier, new_account(F.lit(None)), _after_block)
+    return blocks.withColumn("results", results).select(*HOURS.partition, opening.alias("opening"))
+
+
 def daily_portfolio(trades: DataFrame, ranking: DataFrame) -> DataFrame:
     """Equal parts in each day's ranked symbols, opened at midnight, with and without barriers."""
     day = MARKET_DAYS.slot

@@ -49,7 +49,11 @@ def plan_series(
     if selection.first_symbols is not None:
         universe = catalog.first_symbols(universe, selection.first_symbols)
     return backfill.watermarks(
-        universe, in_markets(history, selection.markets), settings, horizon, selection.sentinel_symbol
+        universe,
+        in_markets(history, selection.markets),
+        settings,
+        horizon,
+        selection.sentinel_symbol,
     )
 
 
@@ -71,7 +75,10 @@ def remaining_archives(manifest: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def acquire(
-    manifest: DataFrame, fetcher: Fetcher, workspace: Workspace, markets: Sequence[str] | None = None
+    manifest: DataFrame,
+    fetcher: Fetcher,
+    workspace: Workspace,
+    markets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Land the planned archives of the chosen markets and return the outcome of each.
 

@@ -25,7 +25,7 @@ def save_catalog(fetcher: Fetcher, market: str, url: str, folder: str) -> None:
 
 
 def saved_catalogs(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<market>/*.json`` as catalog responses, dated by when they were saved."""
+    """The files ``<folder>/<market>/*.json`` as catalog responses, dated by their last change."""
     path = F.col("_metadata.file_path")
     return spark.read.text(f"{folder}/*", wholetext=True, pathGlobFilter="*.json").select(
         F.xxhash64(path).alias("response_id"),
@@ -46,9 +46,9 @@ def market_settings(
     symbol, monthly = F.lit(probe_symbol), F.lit("monthly")
     last_month = F.add_months(F.trunc(F.lit(as_of), "month"), -1)
     sidecar = F.concat(names.archive_name(symbol, monthly, last_month), F.lit(names.SIDECAR_SUFFIX))
-    probes = spark.createDataFrame(list(base_urls.items()), "market string, base_url string").select(
-        "market", sidecar, names.archive_url(F.col("base_url"), monthly, symbol, sidecar)
-    )
+    roots = spark.createDataFrame(list(base_urls.items()), "market string, base_url string")
+    url = names.archive_url(F.col("base_url"), monthly, symbol, sidecar)
+    probes = roots.select("market", sidecar, url)
     rows = [
         (probe.market, base_urls[probe.market], as_of, fetcher.download(*probe).status == SUCCESS)
         for probe in probes.collect()

@@ -62,7 +62,9 @@ def import_files(
     pairs = label_pairs(headers)
     if len(headers) > MAX_LABEL_COLUMNS or len(set(pairs.values())) < len(headers):
         raise ValueError(f"These labels cannot each become a column: {headers}")
-    labels = (F.try_element_at("labels", F.lit(name)).alias(pair.column) for name, pair in pairs.items())
+    labels = (
+        F.try_element_at("labels", F.lit(name)).alias(pair.column) for name, pair in pairs.items()
+    )
     store.replace(scan.rows.select(*HOURLY_COLUMNS, *labels))
 
 
@@ -91,7 +93,8 @@ def merge_into_files(
         originals = files.with_content(listing.join(unreadable, list(FILE), "left_semi"))
         files.write_files(originals, workspace.path("unreadable_history"))
 
-    new_names = F.lit([pair.header for pair in label_pairs(staged.columns).values()]).cast("array<string>")
+    headers = [pair.header for pair in label_pairs(staged.columns).values()]
+    new_names = F.lit(headers).cast("array<string>")
     layouts = series.join(scan.layouts, list(SERIES), "left").withColumn(
         "label_names", F.coalesce(F.array_union("label_names", new_names), new_names)
     )

@@ -1,10 +1,11 @@
 """Whole runs that bring a stored history up to date, from the source or from delivered minutes.
 
-New hours are staged before the store is touched, and staged series are not computed again. A run
-that fails therefore leaves the history intact, and a restarted one ends with the same store.
+New hours are staged before the history is touched, and staged series are not computed again. A run
+that fails therefore leaves the history intact, and a restarted one ends with the same result.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,21 +31,61 @@ from candleflow.sources.store import Store
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table
 
 
-def stored_history(store: Store) -> DataFrame:
-    """The rows of a store that is about to be updated; none before its first run."""
-    store.recover()
-    return store.read() if store.exists() else empty_table(store.spark, HOURLY_SCHEMA)
+@dataclass(frozen=True)
+class Upstream:
+    """The source side of a run: saved catalog responses, settings per market, and a fetcher."""
 
+    responses: DataFrame
+    settings: DataFrame
+    fetcher: Fetcher
 
-def _closes(history: DataFrame) -> DataFrame:
-    """All that planning and seeding need of the history, taken in one pass over its files."""
-    return checkpoint(history.select(*BAR_KEY, "close"))
 
+@dataclass(frozen=True)
+class Recipe:
+    """How minutes become hours: the barrier grid, whether to label at all, and the epoch unit."""
+
+    grid: BarrierGrid = DEFAULT_GRID
+    labels: bool = True
+    unit: str = "ms"
+
+    def tails(self, bars: DataFrame, rank: Sequence[Column], history: DataFrame) -> DataFrame:
+        """Each series' hours from its restart point on, continuing the stored history."""
+        minutes = keep_best(seeded_batch(bars, history, self.grid.horizon), rank)
+        return labelled_hours(minutes, self.grid, self.labels)
 
-def _recomputed_tails(
-    bars: DataFrame, rank: Sequence[Column], history: DataFrame, grid: BarrierGrid, labels: bool
+
+DEFAULT_RECIPE = Recipe()
+
+
+def refresh_from_source(
+    upstream: Upstream,
+    store: Store,
+    workspace: Workspace,
+    selection: Selection = EVERYTHING,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
-    return labelled_hours(keep_best(seeded_batch(bars, history, grid.horizon), rank), grid, labels)
+    """Run all stages for the selected markets; return the span of each merged series.
+
+    A series with a failed, unverified or faulty archive is left out whole, because filling that
+    gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
+    """
+    _stage_from_source(upstream, stored_history(store), workspace, selection, recipe)
+    batches = workspace.staging.read(selection.markets)
+    return merge_into_store(batches, store, workspace.audit, selection.symbols)
+
+
+def refresh_files_from_source(
+    upstream: Upstream,
+    folder: str,
+    workspace: Workspace,
+    selection: Selection = EVERYTHING,
+    recipe: Recipe = DEFAULT_RECIPE,
+    banner: str = DEFAULT_BANNER,
+) -> DataFrame:
+    """Like :func:`refresh_from_source`, for a history kept as legacy files; return receipts."""
+    history = read_history_files(workspace.spark, folder, selection.markets)
+    _stage_from_source(upstream, history, workspace, selection, recipe)
+    return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)
 
 
 def refresh_from_minutes(
@@ -52,108 +93,65 @@ def refresh_from_minutes(
     store: Store,
     workspace: Workspace,
     symbols: SymbolFilter = DEFAULT_FILTER,
-    grid: BarrierGrid = DEFAULT_GRID,
-    labels: bool = True,
-    unit: str = "ms",
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Recompute each series' tail from a table of delivered minutes; return the merged series."""
-    history = _closes(stored_history(store))
-    set_aside_unusable(raw, workspace.audit, unit)
-    bars = join_lookup(
-        without_leveraged(usable_bars(raw, unit), symbols),
-        workspace.staging.finished_series(),
-        SERIES,
-        "left_anti",
-        spread_by=[TIME, "line_no"],
-    )
-    stage(_recomputed_tails(bars, delivery_rank(), history, grid, labels), workspace)
+    closes = _closes(stored_history(store))
+    set_aside_unusable(raw, workspace.audit, recipe.unit)
+    bars = without_leveraged(usable_bars(raw, recipe.unit), symbols)
+    finished = workspace.staging.finished_series()
+    pending = join_lookup(bars, finished, SERIES, "left_anti", spread_by=[TIME, "line_no"])
+    stage(recipe.tails(pending, delivery_rank(), closes), workspace)
     return merge_into_store(workspace.staging.read(), store, workspace.audit, symbols)
 
 
-def stage_from_source(
-    responses: DataFrame,
-    settings: DataFrame,
+def stored_history(store: Store) -> DataFrame:
+    """The rows of a store that is about to be updated; none before its first run."""
+    store.recover()
+    return store.read() if store.exists() else empty_table(store.spark, HOURLY_SCHEMA)
+
+
+def _closes(history: DataFrame) -> DataFrame:
+    """All that planning and seeding need of the history, taken in one pass over its files."""
+    return checkpoint(history.select(*BAR_KEY, "close"))
+
+
+def _stage_from_source(
+    upstream: Upstream,
     history: DataFrame,
-    fetcher: Fetcher,
     workspace: Workspace,
-    selection: Selection = EVERYTHING,
-    grid: BarrierGrid = DEFAULT_GRID,
-    labels: bool = True,
-    unit: str = "ms",
+    selection: Selection,
+    recipe: Recipe,
 ) -> None:
-    """Plan, fetch, verify and transform the tails that ``history`` lacks, up to staging them.
-
-    A series with a failed, unverified or faulty archive is left out whole, because filling that
-    gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
-    """
-    history = _closes(history)
-    manifest = archive_manifest(plan_series(responses, history, settings, selection, grid.horizon))
-    outcomes = acquire(manifest, fetcher, workspace, selection.markets)
-
-    has_landed = F.col("status") == SUCCESS
-    fault = F.when(F.col("status") == FAILED, "download_failed").otherwise(
-        F.nullif("verdict", F.lit("match"))
-    )
-    series = checkpoint(
-        outcomes.groupBy(*SERIES).agg(
-            F.coalesce(F.min(fault), F.when(~F.bool_or(has_landed), "no_archives")).alias("reason")
-        )
-    )
-    archives = (
-        outcomes.filter(has_landed)
-        .join(series.filter(F.col("reason").isNull()), list(SERIES), "left_semi")
+    closes, horizon = _closes(history), recipe.grid.horizon
+    planned = plan_series(upstream.responses, closes, upstream.settings, selection, horizon)
+    outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, selection.markets)
+    series = _download_faults(outcomes)
+    complete = (
+        outcomes.filter(F.col("status") == SUCCESS)
+        .join(series.filter(F.isnull("download_fault")), list(SERIES), "left_semi")
         .withColumn("path", F.concat_ws("/", F.lit(workspace.landing), "market", "file_name"))
     )
     faults = stage_archives(
-        archives,
-        workspace,
-        lambda bars: _recomputed_tails(bars, archive_rank(), history, grid, labels),
-        unit,
-    )
-    quarantined = faults.groupBy(*SERIES).agg(F.min("reason").alias("fault"))
-    workspace.audit.append(
-        "skipped_series",
-        without_series(series, workspace.staging.finished_series())
-        .join(quarantined, list(SERIES), "left")
-        .select(
-            "market",
-            names.dashed(F.col("symbol")).alias("symbol"),
-            F.coalesce("reason", "fault", F.lit("no_minutes")).alias("reason"),
-        ),
+        complete, workspace, lambda bars: recipe.tails(bars, archive_rank(), closes), recipe.unit
     )
+    unstaged = without_series(series, workspace.staging.finished_series())
+    workspace.audit.append("skipped_series", _skip_reasons(unstaged, faults))
 
 
-def refresh_from_source(
-    responses: DataFrame,
-    settings: DataFrame,
-    store: Store,
-    fetcher: Fetcher,
-    workspace: Workspace,
-    selection: Selection = EVERYTHING,
-    grid: BarrierGrid = DEFAULT_GRID,
-    labels: bool = True,
-    unit: str = "ms",
-) -> DataFrame:
-    """Run all stages for the selected markets; return the span of each merged series."""
-    history = stored_history(store)
-    stage_from_source(responses, settings, history, fetcher, workspace, selection, grid, labels, unit)
-    batches = workspace.staging.read(selection.markets)
-    return merge_into_store(batches, store, workspace.audit, selection.symbols)
+def _download_faults(outcomes: DataFrame) -> DataFrame:
+    """Each planned series with what keeps its download from being complete, if anything."""
+    status = F.col("status")
+    unverified = F.nullif("verdict", F.lit("match"))
+    fault = F.when(status == FAILED, "download_failed").otherwise(unverified)
+    nothing = F.when(~F.bool_or(status == SUCCESS), "no_archives")
+    return outcomes.groupBy(*SERIES).agg(F.coalesce(F.min(fault), nothing).alias("download_fault"))
 
 
-def refresh_files_from_source(
-    responses: DataFrame,
-    settings: DataFrame,
-    folder: str,
-    fetcher: Fetcher,
-    workspace: Workspace,
-    selection: Selection = EVERYTHING,
-    grid: BarrierGrid = DEFAULT_GRID,
-    labels: bool = True,
-    unit: str = "ms",
-    banner: str = DEFAULT_BANNER,
-) -> DataFrame:
-    """Run all stages for a history that is kept as legacy files; return their receipts."""
-    history = read_history_files(workspace.spark, folder, selection.markets)
-    stage_from_source(responses, settings, history, fetcher, workspace, selection, grid, labels, unit)
-    return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)
+def _skip_reasons(unstaged: DataFrame, archive_faults: DataFrame) -> DataFrame:
+    quarantined = archive_faults.groupBy(*SERIES).agg(F.min("reason").alias("archive_fault"))
+    return unstaged.join(quarantined, list(SERIES), "left").select(
+        "market",
+        names.dashed(F.col("symbol")).alias("symbol"),
+        F.coalesce("download_fault", "archive_fault", F.lit("no_minutes")).alias("reason"),
+    )

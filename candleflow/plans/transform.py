@@ -27,7 +27,7 @@ WAVE_BYTES = 1 << 40
 
 
 def set_aside_unusable(raw: DataFrame, audit: AuditLog, unit: str = "ms") -> None:
-    """Append the rows whose time is missing, implausible or off the minute to ``unusable_minutes``."""
+    """Append the rows that cannot be placed on the minute grid to ``unusable_minutes``."""
     audit.append("unusable_minutes", unusable_rows(raw, unit))
 
 

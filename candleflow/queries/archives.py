@@ -40,7 +40,9 @@ def fetch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives with repeated or failed checksum checks; the open ones go on a refetch list."""
-    findings = checkpoint(landing.verification_audit(read_table(spark, data_dir, "checksum_checks")))
+    findings = checkpoint(
+        landing.verification_audit(read_table(spark, data_dir, "checksum_checks"))
+    )
     audit = Workspace.create(spark, "verification").audit
     audit.append("rechecked_archives", findings)
     audit.append("refetch_list", findings.filter("refetch").select(*FILE, "verdict"))

@@ -34,13 +34,7 @@ def refresh_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after a whole run for all markets: plan, fetch, verify, transform and merge."""
     workspace = Workspace.create(spark, "refresh")
     store = inputs.loaded_store(workspace, data_dir)
-    refresh_from_source(
-        read_table(spark, data_dir, "catalog_responses"),
-        read_table(spark, data_dir, "market_settings"),
-        store,
-        inputs.mirror(workspace, data_dir),
-        workspace,
-    )
+    refresh_from_source(inputs.upstream(workspace, data_dir), store, workspace)
     return _after_refresh(store.read())
 
 
@@ -91,7 +85,9 @@ def history_holes(spark: SparkSession, data_dir: str) -> DataFrame:
 def banner_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy history files loaded into a typed store; bad files and lines are set aside."""
     workspace = Workspace.create(spark, "import")
-    listing = banner_csv.list_history_files(spark, inputs.restore_history_files(workspace, data_dir))
+    listing = banner_csv.list_history_files(
+        spark, inputs.restore_history_files(workspace, data_dir)
+    )
     rows = scan_history_files(listing, workspace.audit).rows
     store = inputs.new_store(workspace)
     store.replace(rows.withColumn("labels", banner_csv.label_text()))
@@ -118,13 +114,7 @@ def refresh_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.create(spark, "refresh-files")
     folder = workspace.path("history_files")
     banner_csv.export_history(inputs.history(spark, data_dir), folder)
-    refresh_files_from_source(
-        read_table(spark, data_dir, "catalog_responses"),
-        read_table(spark, data_dir, "market_settings"),
-        folder,
-        inputs.mirror(workspace, data_dir),
-        workspace,
-    )
+    refresh_files_from_source(inputs.upstream(workspace, data_dir), folder, workspace)
     return _file_contents(spark, folder)
 
 

@@ -7,6 +7,7 @@ from candleflow.operators.backfill import archive_manifest
 from candleflow.operators.hours import sound_hours
 from candleflow.operators.minutes import clean_minutes
 from candleflow.plans.acquire import EVERYTHING, Selection, plan_series
+from candleflow.plans.refresh import Upstream
 from candleflow.plans.workspace import Workspace
 from candleflow.schema import FILE
 from candleflow.sources import files
@@ -30,7 +31,9 @@ def sound_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_hours(history(spark, data_dir))
 
 
-def planned_series(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def planned_series(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The wanted series with their watermarks."""
     responses = read_table(spark, data_dir, "catalog_responses")
     settings = read_table(spark, data_dir, "market_settings")
@@ -42,12 +45,16 @@ def manifest(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHI
     return archive_manifest(planned_series(spark, data_dir, selection))
 
 
-def restore_archives(spark: SparkSession, data_dir: str, folder: str, sidecars: bool = False) -> None:
+def restore_archives(
+    spark: SparkSession, data_dir: str, folder: str, sidecars: bool = False
+) -> None:
     """Write the packed archives, and optionally their sidecars, as files into ``folder``."""
     packed = read_table(spark, data_dir, "archive_files").select(*FILE, "content")
     if sidecars:
         bodies = read_table(spark, data_dir, "checksum_files")
-        packed = packed.unionByName(bodies.select(*FILE, F.col("body").cast("binary").alias("content")))
+        packed = packed.unionByName(
+            bodies.select(*FILE, F.col("body").cast("binary").alias("content"))
+        )
     files.write_files(packed, folder)
 
 
@@ -65,6 +72,13 @@ def mirror(workspace: Workspace, data_dir: str) -> Fetcher:
     return Fetcher(MirrorSource(folder), connections=1)
 
 
+def upstream(workspace: Workspace, data_dir: str) -> Upstream:
+    """The data folder's catalogs, settings and archives as the source side of a run."""
+    responses = read_table(workspace.spark, data_dir, "catalog_responses")
+    settings = read_table(workspace.spark, data_dir, "market_settings")
+    return Upstream(responses, settings, mirror(workspace, data_dir))
+
+
 def restore_staging(workspace: Workspace, data_dir: str) -> None:
     """Put the data folder's finished batches into a workspace's staging folder."""
     workspace.staging.write(read_table(workspace.spark, data_dir, "staged_bars"))

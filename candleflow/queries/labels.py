@@ -16,7 +16,9 @@ from candleflow.schema import BAR_KEY, HOURLY_COLUMNS
 from candleflow.sources.tables import read_table
 
 
-def hourly_labelled(spark: SparkSession, data_dir: str, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
+def hourly_labelled(
+    spark: SparkSession, data_dir: str, grid: BarrierGrid = DEFAULT_GRID
+) -> DataFrame:
     """Delivered minutes as hourly bars with a label for every barrier pair.
 
     The hours are stored per series with one column per label, and returned with the labels joined.
@@ -38,7 +40,9 @@ def resolve_label_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_ties(inputs.minutes(spark, data_dir))
 
 
-def relabel_history(spark: SparkSession, data_dir: str, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
+def relabel_history(
+    spark: SparkSession, data_dir: str, grid: BarrierGrid = DEFAULT_GRID
+) -> DataFrame:
     """Store the whole history with the current grid's labels added, and return those labels."""
     store = inputs.new_store(Workspace.create(spark, "relabel"))
     relabel(inputs.history(spark, data_dir), store, grid)

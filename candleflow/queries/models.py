@@ -18,7 +18,7 @@ HOLDOUT_START = datetime(2025, 12, 30, tzinfo=timezone.utc)
 def label_classifier(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """The probability of each outcome of the stored 3% barriers, for training and held-out hours."""
+    """How likely each outcome of the stored 3% barriers is, for training and held-out hours."""
     featured = with_features(inputs.sound_history(spark, data_dir))
     examples = checkpoint(split_examples(featured, "stop_3_3", holdout_start))
     model = LabelClassifier.fit(examples.filter(F.col("split") == "train"))
@@ -30,9 +30,15 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Forecasts of the next day's hourly range, for the hours that no training target has seen."""
-    examples, time = range_forecast.range_examples(inputs.sound_history(spark, data_dir)), F.col(TIME)
-    models = scratch_table(range_forecast.fit(examples.filter(time < holdout_start)), "range-models")
-    return range_forecast.forecast(examples.filter(time >= holdout_start + timedelta(days=1)), models)
+    examples, time = range_forecast.range_examples(
+        inputs.sound_history(spark, data_dir)
+    ), F.col(TIME)
+    models = scratch_table(
+        range_forecast.fit(examples.filter(time < holdout_start)), "range-models"
+    )
+    return range_forecast.forecast(
+        examples.filter(time >= holdout_start + timedelta(days=1)), models
+    )
 
 
 def trading_day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

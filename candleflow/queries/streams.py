@@ -27,7 +27,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = inputs.landed(spark, data_dir, "stream-ingest", sidecars=True)
     table, rejects = workspace.path("minutes"), workspace.path("rejects")
     with batched_discovery(spark):
-        stream = landing.ingest_archives(spark, workspace.landing, table, rejects, _drain(workspace))
+        stream = landing.ingest_archives(
+            spark, workspace.landing, table, rejects, _drain(workspace)
+        )
         stream.awaitTermination()
     return read_batches(spark, table, landing.INGESTED_SCHEMA)
 
@@ -53,14 +55,17 @@ def stream_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.create(spark, "stream-minutes")
     store = minutes.minute_store(spark, workspace.path("minutes"))
     raw = stream_table(spark, data_dir, "minute_rows")
-    minutes.upsert_minutes(raw, store, workspace.path("rejects"), _drain(workspace)).awaitTermination()
+    minutes.upsert_minutes(
+        raw, store, workspace.path("rejects"), _drain(workspace)
+    ).awaitTermination()
     return store.read().select(*MINUTE_COLUMNS, "file_name", "line_no")
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free hourly bars, restated whenever late minutes affect them."""
     workspace = Workspace.create(spark, "stream-hours")
-    seen, store = minutes.minute_store(spark, workspace.path("minutes")), inputs.new_store(workspace)
+    seen = minutes.minute_store(spark, workspace.path("minutes"))
+    store = inputs.new_store(workspace)
     raw = stream_table(spark, data_dir, "minute_rows")
     minutes.maintain_hourly_bars(raw, seen, store, _drain(workspace)).awaitTermination()
     return store.read()

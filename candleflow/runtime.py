@@ -14,14 +14,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured and configured.split(":")[-1].strip("/") not in (current or ""):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        if context.master.partition("[")[0] != "local":
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="candleflow-"))
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candleflow-"))
     return context.getCheckpointDir()
 
 

@@ -29,10 +29,17 @@ FAULTS = ("unreadable", "empty", "bad_header", "field_count", "bad_number", "bad
 HELD_BYTES = 64 << 20
 
 ARCHIVE_LINE = (*FILE, "member", "line_no")
-_PIECE = {"member": pa.string(), "first_line": pa.int64(), "text": pa.string(), "reason": pa.string()}
+_PIECE = {
+    "member": pa.string(),
+    "first_line": pa.int64(),
+    "text": pa.string(),
+    "reason": pa.string(),
+}
 
 
-def list_archives(spark: SparkSession, folder: str, markets: Sequence[str] | None = None) -> DataFrame:
+def list_archives(
+    spark: SparkSession, folder: str, markets: Sequence[str] | None = None
+) -> DataFrame:
     """The listing of a landing folder's archives."""
     return files.list_files(spark, folder, f"*{names.ARCHIVE_SUFFIX}", markets)
 
@@ -42,7 +49,9 @@ def read_sidecars(listing: DataFrame) -> DataFrame:
     return files.with_content(listing).select(*FILE, F.col("content").cast("string").alias("body"))
 
 
-def list_sidecars(spark: SparkSession, folder: str, markets: Sequence[str] | None = None) -> DataFrame:
+def list_sidecars(
+    spark: SparkSession, folder: str, markets: Sequence[str] | None = None
+) -> DataFrame:
     """The listing of a landing folder's checksum sidecars."""
     return files.list_files(spark, folder, f"*{names.SIDECAR_SUFFIX}", markets)
 
@@ -102,15 +111,16 @@ def parse_lines(lines: DataFrame, unit: str = "ms") -> DataFrame:
     shapes = {LongType(): f"(?:{INTEGER})?+", DoubleType(): f"(?:{DECIMAL})?+"}
     line_shape = ",".join(shapes.get(field.dataType, "[^,]*+") for field in RAW_FIELDS)
     typed = {
-        field.name: F.expr(f"try_cast(nullif(fields[{place}], '') AS {field.dataType.simpleString()})")
+        field.name: F.expr(
+            f"try_cast(nullif(fields[{place}], '') AS {field.dataType.simpleString()})"
+        )
         for place, field in enumerate(RAW_FIELDS)
     }
     is_out_of_range = reduce(
         or_,
         (
-            finite(field.name).isNull() & (fields[place] != "")
-            if field.dataType == DoubleType()
-            else F.isnull(field.name) & (fields[place] != "")
+            (finite if field.dataType == DoubleType() else F.col)(field.name).isNull()
+            & (fields[place] != "")
             for place, field in enumerate(RAW_FIELDS)
         ),
     )

@@ -36,7 +36,12 @@ ENCODING = "gbk"
 DEFAULT_BANNER = "小时行情"
 
 _FIRST_DATA_LINE = 3
-_PIECE = {"header": pa.string(), "first_line": pa.int64(), "text": pa.string(), "reason": pa.string()}
+_PIECE = {
+    "header": pa.string(),
+    "first_line": pa.int64(),
+    "text": pa.string(),
+    "reason": pa.string(),
+}
 _RECEIPT = (
     "market string, file_name string, banner string, header string, data_rows bigint, "
     "first_time string, last_time string, size_bytes bigint"
@@ -139,7 +144,8 @@ class HistoryScan:
     @property
     def layouts(self) -> DataFrame:
         """Each usable file's series and ``label_names``, in the order of its header."""
-        return self._parsed.filter("line_no IS NULL AND reason IS NULL").select(*SERIES, "label_names")
+        usable = self._parsed.filter("line_no IS NULL AND reason IS NULL")
+        return usable.select(*SERIES, "label_names")
 
     @property
     def rows(self) -> DataFrame:
@@ -165,7 +171,9 @@ def label_map(columns: list[str]) -> Column:
 def label_text() -> Column:
     """The non-null ``labels`` as ``name=value``, sorted by name and joined with semicolons."""
     present = F.filter(F.map_entries("labels"), lambda entry: entry["value"].isNotNull())
-    pairs = F.transform(F.sort_array(present), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    pairs = F.transform(
+        F.sort_array(present), lambda entry: F.concat_ws("=", entry["key"], entry["value"])
+    )
     return F.array_join(pairs, ";")
 
 
@@ -175,7 +183,9 @@ def _bar_fields() -> list[Column]:
         "trade_num": F.coalesce(F.col("trade_num").cast("string"), F.lit("")),
         "symbol": F.translate("symbol", ",\r\n", "???"),
     }
-    return [special[name] if name in special else format_double(F.col(name)) for name in CSV_COLUMNS]
+    return [
+        special[name] if name in special else format_double(F.col(name)) for name in CSV_COLUMNS
+    ]
 
 
 def export_history(history: DataFrame, folder: str, banner: str = DEFAULT_BANNER) -> DataFrame:
@@ -196,10 +206,13 @@ def rewrite_history(
 ) -> DataFrame:
     """Write rows with a ``labels`` map, each series with the ``label_names`` of its layout."""
     label_fields = F.transform(
-        "label_names", lambda name: F.coalesce(F.try_element_at("labels", name).cast("string"), F.lit(""))
+        "label_names",
+        lambda name: F.coalesce(F.try_element_at("labels", name).cast("string"), F.lit("")),
     )
     return _write_lines(
-        layouts.select(*SERIES, F.concat_ws(",", F.lit(list(CSV_COLUMNS)), "label_names").alias("line")),
+        layouts.select(
+            *SERIES, F.concat_ws(",", F.lit(list(CSV_COLUMNS)), "label_names").alias("line")
+        ),
         join_lookup(rows, layouts, SERIES, spread_by=[TIME]).select(
             *BAR_KEY, F.concat_ws(",", *_bar_fields(), label_fields).alias("line")
         ),

@@ -26,7 +26,17 @@ SUCCESS = "success"
 FAILED = "failed"
 NOT_FOUND = "Not_Found"
 
-OUTCOME_COLUMNS = ("market", "symbol", "file_name", "status", "attempts", "size_bytes", "verdict", "checks")
+OUTCOME_COLUMNS = (
+    "market",
+    "symbol",
+    "file_name",
+    "status",
+    "attempts",
+    "size_bytes",
+    "verdict",
+    "checks",
+)
+_URL_SYNTAX = ":/?&=%@"
 _OUTCOMES = pa.schema(
     {
         "market": pa.string(),
@@ -60,11 +70,13 @@ class HttpSource:
 
     def read(self, market: str, file_name: str, url: str) -> bytes:
         opener = urllib.request.build_opener(urllib.request.ProxyHandler(self.proxies))
+        address = urllib.parse.quote(url, safe=_URL_SYNTAX)
         try:
-            with opener.open(urllib.parse.quote(url, safe=":/%@"), timeout=self.timeout_seconds) as answer:
+            with opener.open(address, timeout=self.timeout_seconds) as answer:
                 return answer.read()
         except urllib.error.URLError as error:
-            if getattr(error, "code", None) == HTTP_NOT_FOUND or isinstance(error.reason, FileNotFoundError):
+            is_absent = getattr(error, "code", None) == HTTP_NOT_FOUND
+            if is_absent or isinstance(error.reason, FileNotFoundError):
                 raise FileNotFoundError(url) from error
             raise
         except http.client.HTTPException as error:
@@ -112,7 +124,9 @@ class Fetcher:
             with ThreadPoolExecutor(self.connections) as pool:
                 each = pool.map if self.connections > 1 else map
                 for batch in batches:
-                    outcomes = each(lambda row: self._land_one(row, landing, held), batch.to_pylist())
+                    outcomes = each(
+                        lambda row: self._land_one(row, landing, held), batch.to_pylist()
+                    )
                     yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOMES)
 
         verdict = checksum_verdict(F.col("digest"), F.col("listed_digest"))
@@ -131,7 +145,8 @@ class Fetcher:
             except FileNotFoundError:
                 return Download(NOT_FOUND, -1)
             except OSError:
-                time.sleep(self.pause_seconds * attempt)
+                if attempt < self.max_tries:
+                    time.sleep(self.pause_seconds * attempt)
         return Download(FAILED, self.max_tries)
 
     def _land_one(self, row: dict, landing: str, held: str) -> dict:

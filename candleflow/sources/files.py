@@ -26,6 +26,9 @@ from candleflow.sources.tables import empty_table
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+_NAME_BYTES = 255
 _LISTING = pa.schema(
     {"market": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "path": pa.string()}
 )
@@ -47,7 +50,7 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 def file_uri(folder: str, market: str, file_name: str) -> str:
     """Where a market's file lies. Names come from data, so they may not lead out of the folder."""
     for part in (market, file_name):
-        if part in ("", ".", "..") or "/" in part or "\0" in part:
+        if part in ("", ".", "..") or set(part) & set("/\0") or len(part.encode()) > _NAME_BYTES:
             raise FileNotFoundError(f"{part!r} cannot be the name of a file")
     return f"{folder}/{market}/{file_name}"
 
@@ -169,7 +172,10 @@ def list_files(
 
 
 def map_files(
-    files: DataFrame, read: Callable[[bytes], Iterable[dict]], fields: dict[str, pa.DataType], weigh: str
+    files: DataFrame,
+    read: Callable[[bytes], Iterable[dict]],
+    fields: dict[str, pa.DataType],
+    weigh: str,
 ) -> DataFrame:
     """Turn each file, given by ``path`` or ``content``, into records under its market and name.
 
@@ -196,7 +202,9 @@ def map_files(
 
 def with_content(listing: DataFrame) -> DataFrame:
     """``market``, ``file_name`` and ``content`` of the listed files."""
-    return map_files(listing, lambda content: [{"content": content}], {"content": pa.binary()}, "content")
+    return map_files(
+        listing, lambda content: [{"content": content}], {"content": pa.binary()}, "content"
+    )
 
 
 def text_pieces(stream: BinaryIO, encoding: str, first_line: int = 1) -> Iterator[dict]:

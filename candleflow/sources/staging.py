@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import label_pairs
@@ -68,7 +67,9 @@ class Staging:
         parts = []
         for target, headers in self._finished_writes().items():
             schema = ", ".join([*fields, *(f"`{header}` INT" for header in headers), _FOLDER_TYPES])
-            labels = (f"`{header}` AS {pair.column}" for header, pair in label_pairs(headers).items())
+            labels = (
+                f"`{header}` AS {pair.column}" for header, pair in label_pairs(headers).items()
+            )
             with files.batched_discovery(self.spark):
                 rows = self.spark.read.options(mode="FAILFAST", **_CSV_OPTIONS).csv(target, schema)
             parts.append(rows.selectExpr(*_KEYS, *values, *labels))
@@ -76,7 +77,7 @@ class Staging:
 
     def finished_series(self, markets: Sequence[str] | None = None) -> DataFrame:
         """The series that have a finished batch, found from folder names alone."""
-        schema = f"path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, {_FOLDER_TYPES}"
+        schema = f"{files.BINARY_FILE_SCHEMA}, {_FOLDER_TYPES}"
         with files.batched_discovery(self.spark):
             parts = [
                 self.spark.read.load(target, "binaryFile", schema).selectExpr(*_KEYS)

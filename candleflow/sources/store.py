@@ -19,7 +19,7 @@ PRUNED_PARTITIONS = 200_000
 
 @dataclass(frozen=True)
 class Store:
-    """Plain Parquet with a folder per partition, by default per series. It has one writer at a time.
+    """Plain Parquet with a folder per partition, by default per series, and one writer at a time.
 
     The table's schema is kept beside the data and only ever gains columns. Partitions written
     before a column was added read it as null, and symbols such as ``007`` stay text.
@@ -119,4 +119,5 @@ class Store:
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     """Arrange rows so that a small partition gets one file and a large one several, in order."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return ranged.sortWithinPartitions(*order)

@@ -9,7 +9,9 @@ from candleflow.schema import HOURLY_VALUES, RAW_FIELDS, TIME, value_type
 _SERIES = "market STRING, symbol STRING"
 _FILE = "market STRING, file_name STRING"
 _RAW = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in RAW_FIELDS)
-_HOURLY = ", ".join([f"{TIME} TIMESTAMP", *(f"{name} {value_type(name)}" for name in HOURLY_VALUES)])
+_HOURLY = ", ".join(
+    [f"{TIME} TIMESTAMP", *(f"{name} {value_type(name)}" for name in HOURLY_VALUES)]
+)
 
 HOURLY_SCHEMA = f"{_SERIES}, {_HOURLY}"
 SCHEMAS = {

@@ -75,7 +75,7 @@ def _completed_paths(
     """
     market, symbol, block = key
     first_hour, span = block * HOURS.block_size, HOURS.block_size + horizon
-    bitmap, kept_prices = state.get if state.exists else (bytes(-(-span // 8)), b"")
+    bitmap, kept_prices = state.get if state.exists else (bytes(span // 8 + 1), b"")
     seen = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=span).astype(bool)
     published, waiting = _settled_and_waiting(seen, horizon)
     prices = np.zeros((span, len(PATH_INPUTS)))

@@ -14,24 +14,34 @@ from candleflow.sources.store import Store
 from candleflow.sources.tables import BYTES_PER_TRIGGER
 from candleflow.streaming.runner import Schedule, append_batch
 
-INGESTED_SCHEMA = (
-    f"market STRING, file_name STRING, member STRING, line_no BIGINT, symbol STRING, {TIME} TIMESTAMP, "
-    + ", ".join(f"{name} {value_type(name)}" for name in MINUTE_VALUES)
+INGESTED_SCHEMA = ", ".join(
+    [
+        "market STRING, file_name STRING, member STRING, line_no BIGINT, symbol STRING",
+        f"{TIME} TIMESTAMP",
+        *(f"{name} {value_type(name)}" for name in MINUTE_VALUES),
+    ]
 )
 
 
 def arriving_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``market``, ``file_name`` and ``path`` of archives as they land."""
+    """A stream of the ``market``, ``file_name`` and ``path`` of archives as they land.
+
+    Spark's file stream passes over empty files and over names that begin with ``_`` or ``.``.
+    """
     parts = F.split("path", "/")
     return (
         spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .schema(files.BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", f"*{names.ARCHIVE_SUFFIX}")
         .option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
         # By default a file is ignored if it is dated a week before the newest one.
         .option("maxFileAge", "36500d")
         .load(f"{folder}/*")
-        .select(F.element_at(parts, -2).alias("market"), F.element_at(parts, -1).alias("file_name"), "path")
+        .select(
+            F.element_at(parts, -2).alias("market"),
+            F.element_at(parts, -1).alias("file_name"),
+            "path",
+        )
     )
 
 
@@ -46,11 +56,15 @@ def ingest_archives(
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(arrived)
-        expected = arrived.withColumn("file_name", F.concat("file_name", F.lit(names.SIDECAR_SUFFIX)))
+        expected = arrived.withColumn(
+            "file_name", F.concat("file_name", F.lit(names.SIDECAR_SUFFIX))
+        )
         sidecars = list_sidecars(spark, folder).join(expected, list(FILE), "left_semi")
         verdicts = landing.verify_checksums(files.with_content(arrived), read_sidecars(sidecars))
         unverified = checkpoint(
-            verdicts.filter(F.col("verdict") != "match").select(*FILE, F.col("verdict").alias("reason"))
+            verdicts.filter(F.col("verdict") != "match").select(
+                *FILE, F.col("verdict").alias("reason")
+            )
         )
         scan = ArchiveScan(arrived.join(unverified, list(FILE), "left_anti"))
         append_batch(scan.faults.drop("symbol").unionByName(unverified), rejects_table, batch_id)
@@ -83,13 +97,20 @@ def health_store(spark: SparkSession, folder: str) -> Store:
 
 
 def track_fetch_health(tries: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
-    """Keep the counts of download tries per market and ten minutes up to date, however late."""
+    """Keep the counts of download tries per market and ten minutes up to date.
+
+    Tries count however late they come. To bound the state instead, give ``tries`` a watermark.
+    """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         store.recover()
-        windows = checkpoint(changed.withColumn("month", F.trunc(clock.utc_date("window_start"), "month")))
+        windows = checkpoint(
+            changed.withColumn("month", F.trunc(clock.utc_date("window_start"), "month"))
+        )
         if store.exists():
-            others = store.read_partitions(windows).join(windows, ["market", "window_start"], "left_anti")
+            others = store.read_partitions(windows).join(
+                windows, ["market", "window_start"], "left_anti"
+            )
             windows = windows.unionByName(others)
         store.replace(windows)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions import clock
+from candleflow.functions.bars import flat_bar
 from candleflow.operators.gaps import silences
-from candleflow.operators.merge import flat_bar
 from candleflow.operators.minutes import (
     VWAP_MINUTES,
     delivery_rank,

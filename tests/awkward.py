@@ -63,7 +63,9 @@ def ragged_minute(chance, time, symbol, missing, **values):
     """A bar whose fields are unrelated, and each null with the probability ``missing``."""
     numbers = {name: chance.randint(36, 46) / 4 for name in PRICES}
     numbers["volume"] = chance.choice([0.0, 0.0, 1.0, 2.0, 4.0, -1.0])
-    numbers["quote_volume"] = chance.choice([0.0, 3.0, 600_000.25] + [numbers["volume"] * 10.25] * 9)
+    numbers["quote_volume"] = chance.choice(
+        [0.0, 3.0, 600_000.25] + [numbers["volume"] * 10.25] * 9
+    )
     numbers["count"] = chance.randint(0, 9)
     if chance.random() < 0.03:
         numbers["close"] = chance.choice([0.0, -2.0])
@@ -73,7 +75,8 @@ def ragged_minute(chance, time, symbol, missing, **values):
 
 def _minute_rows(chance):
     rows = []
-    symbols = [f"S{number}USDT" for number in range(36)] + [f"{base}USDT" for base in ODD_BASES] + ["007"]
+    bases = [f"S{number}" for number in range(36)] + ODD_BASES
+    symbols = [f"{base}USDT" for base in bases] + ["007"]
     for number, symbol in enumerate(symbols):
         edge = BLOCK_EDGE if number % 3 == 0 else END - 48 * HOUR
         time = edge - chance.choice([1, 2, 3, 4, 5, 58, 63, 200]) * MINUTE
@@ -92,7 +95,10 @@ def _minute_rows(chance):
         copy = row | {"line_no": line_no, "file_name": chance.choice([row["file_name"], monthly])}
         epoch = row["open_time"]
         changes = [{}, {"close": 9.0}, {"high": math.nan}, {"volume": math.inf}, {"close_time": 0}]
-        changes += [{"open_time": time} for time in (None, epoch + 7, epoch * 1000, epoch // 1000, 2**63 - 1)]
+        changes += [
+            {"open_time": time}
+            for time in (None, epoch + 7, epoch * 1000, epoch // 1000, 2**63 - 1)
+        ]
         rows.append(copy | chance.choice(changes))
     return rows + chance.sample(rows, 80)
 
@@ -117,7 +123,8 @@ def _walk(chance, symbol, hours_back, shared, market="spot"):
         if back % 500 in range(315, 326) or chance.random() < 0.02:
             row |= {"volume": 0.0, "quote_volume": 0.0, "trade_num": 0}
         if chance.random() < 0.003:
-            row[chance.choice((*PRICES, *AVERAGES))] = chance.choice([None, math.nan, math.inf, -1.0])
+            unsound = chance.choice([None, math.nan, math.inf, -1.0])
+            row[chance.choice((*PRICES, *AVERAGES))] = unsound
         yield row
 
 
@@ -133,7 +140,9 @@ def _history(chance):
         *(hourly_row(END - back * HOUR, 2.0**-back, "DOUBLING-USDT") for back in range(1, 130)),
         hourly_row(END + 200 * HOUR, 1.0, "FUTURE-USDT"),
     ]
-    symbols = [f"{base}-USDT" for base in ["S1", "S2", "S5", "S7", "GOOD", "WRONG", "LATE", *ODD_BASES]]
+    symbols = [
+        f"{base}-USDT" for base in ["S1", "S2", "S5", "S7", "GOOD", "WRONG", "LATE", *ODD_BASES]
+    ]
     for number, symbol in enumerate([*symbols, "007"]):
         span = range(chance.choice([90, 170, 240]), chance.choice([0, 0, 30]), -1)
         rows += _walk(chance, symbol, span, factors[number % 2])
@@ -149,7 +158,9 @@ def _staged(chance):
                 time, price = first + step * HOUR, chance.uniform(1e-7, 1e9)
                 odd = chance.choice([1.0, 1.0, None, math.nan, math.inf, -math.inf])
                 staged_at = END + number * MINUTE
-                rows.append(hourly_row(time, price, f"{base}-USDT", staged_at=staged_at, avg_price_1m=odd))
+                rows.append(
+                    hourly_row(time, price, f"{base}-USDT", staged_at=staged_at, avg_price_1m=odd)
+                )
     return rows + [
         hourly_row(END - back * HOUR, 5.0, "FLAT-USDT", staged_at=END, stop_3_3=back % 2)
         for back in range(3, 9)
@@ -166,11 +177,15 @@ def _archives(chance):
     epoch, _, *fields = line.split(",")
     rest = ",".join(fields)
     with warnings.catch_warnings(action="ignore"):
-        repeated_member = zipped(("a.csv", "rubbish"), ("a.csv", line), ("b.csv", f"{epoch},7,{rest}"))
+        repeated_member = zipped(
+            ("a.csv", "rubbish"), ("a.csv", line), ("b.csv", f"{epoch},7,{rest}")
+        )
     special = {
         "GOOD": zipped(("a.csv", f"{HEADER}\r\n{line}\r\n\r\n{other}\r\n")),
         "TWICE": repeated_member,
-        "NUMBERS": zipped(("a.csv", f"\n{epoch},+1.e1,{rest}\n{int(epoch) + 5},.5E-3,{rest}\n,,{rest}")),
+        "NUMBERS": zipped(
+            ("a.csv", f"\n{epoch},+1.e1,{rest}\n{int(epoch) + 5},.5E-3,{rest}\n,,{rest}")
+        ),
         "HEADONLY": zipped(("a.csv", HEADER)),
         "ZERO": b"",
         "CUT": archive_of(bars(days[0]))[:-30],
@@ -204,7 +219,9 @@ def _archives(chance):
     ):
         contents[name] = archive_of(bars(days[2]))
     contents["LATEUSDT-1m-2026-01-02.zip"] = archive_of(bars(END - timedelta(days=20)))
-    rows = [{"market": "spot", "file_name": name, "content": data} for name, data in contents.items()]
+    rows = [
+        {"market": "spot", "file_name": name, "content": data} for name, data in contents.items()
+    ]
     rows.append(rows[0] | {"market": "swap", "content": archive_of(bars(days[0]))})
     return [row | {"landed_at": END - chance.randint(0, 99) * MINUTE} for row in rows]
 
@@ -221,15 +238,22 @@ def _sidecars(archives):
             "GOODUSDT-1m-2026-01-01.zip": f"\n\x0b\t{right}",
         }
         if name != "LONELYUSDT-1m-2026-01-01.zip":
-            rows.append(archive | {"file_name": f"{name}.CHECKSUM", "body": bodies.get(name, right)})
+            rows.append(
+                archive | {"file_name": f"{name}.CHECKSUM", "body": bodies.get(name, right)}
+            )
     return [row | {"landed_at": END - 50 * MINUTE} for row in rows]
 
 
 def _history_files():
     header = ",".join(CSV_COLUMNS)
-    plain = [f"{END - back * HOUR},1.5,2,1,1.25,3,4.5,8.0,1,2,X,0.1,1e-7" for back in range(60, 0, -1)]
+    plain = [
+        f"{END - back * HOUR},1.5,2,1,1.25,3,4.5,8.0,1,2,X,0.1,1e-7" for back in range(60, 0, -1)
+    ]
     texts = {
-        "OLD-USDT.csv": [f"{header},stop[50_-0.9],stop[0.03_-0.03]", *(f"{line},-1.0," for line in plain)],
+        "OLD-USDT.csv": [
+            f"{header},stop[50_-0.9],stop[0.03_-0.03]",
+            *(f"{line},-1.0," for line in plain),
+        ],
         "雾岚-USDT.csv": [f"{header}\r", *(f"{line}\r" for line in plain), plain[-1][:40]],
         "MOVED-USDT.csv": [
             f"stop[1_-1],close,other,{TIME},trade_num,stop[0.1_-0.1]",
@@ -250,7 +274,9 @@ def _history_files():
     contents = {name: "\n".join(['虚构,"样本"', *lines]).encode("gbk") for name, lines in texts.items()}
     contents["BROKEN-USDT.csv"] = contents["OLD-USDT.csv"] + b"\n\xff\xff"
     contents["VOID-USDT.csv"] = b""
-    return [{"market": "spot", "file_name": name, "content": data} for name, data in contents.items()]
+    return [
+        {"market": "spot", "file_name": name, "content": data} for name, data in contents.items()
+    ]
 
 
 def _catalog(chance, archives):
@@ -264,9 +290,19 @@ def _catalog(chance, archives):
             entries = [{"symbol": symbol, "status": chance.choice(states)} for symbol in listed]
             entries[3:3] = [None, 7, "text", [entries[0]], {"symbol": 5}, {"status": "TRADING"}]
             for page in (entries, entries[-2:]):
-                bodies.append((market, back, json.dumps({"other": {"symbols": 1}, "symbols": page})))
+                bodies.append(
+                    (market, back, json.dumps({"other": {"symbols": 1}, "symbols": page}))
+                )
         whole = '{"symbols": [{"symbol": "GHOSTUSDT"}]}'
-        broken = [None, "", "<html>", whole[:-1], whole + " x", f"[{whole}]", whole.replace('"', "'")]
+        broken = [
+            None,
+            "",
+            "<html>",
+            whole[:-1],
+            whole + " x",
+            f"[{whole}]",
+            whole.replace('"', "'"),
+        ]
         bodies += [(market, 1, body) for body in [*broken, '{"symbols": []}', '{"symbols": {}}']]
     return [
         {"response_id": number, "market": market, "fetched_at": END - back * HOUR, "body": body}
@@ -278,7 +314,9 @@ def _logged(chance):
     return {
         "run_date": date(2026, 1, chance.randint(1, 3)),
         "market": chance.choice(["spot", "swap"]),
-        "file_name": chance.choice(["nodash", *(f"S{number}USDT-1m-2025-12.zip" for number in range(20))]),
+        "file_name": chance.choice(
+            ["nodash", *(f"S{number}USDT-1m-2025-12.zip" for number in range(20))]
+        ),
         "attempt": chance.choice([1, 1, 2, 3, 10]),
     }
 

@@ -38,7 +38,9 @@ def millis(time):
 def arrow_table(name, rows):
     """Rows, given as dicts, with the schema of an input table or with a declared one."""
     fields = (field.replace("`", "").split() for field in SCHEMAS.get(name, name).split(","))
-    return pa.Table.from_pylist(rows, pa.schema((key, _TYPES[kind.lower()]) for key, kind in fields))
+    return pa.Table.from_pylist(
+        rows, pa.schema((key, _TYPES[kind.lower()]) for key, kind in fields)
+    )
 
 
 def table(spark, name, rows):
@@ -88,12 +90,22 @@ def catalog_body(symbols):
 
 
 def catalog(spark, symbols):
-    response = {"response_id": 1, "market": "spot", "fetched_at": START, "body": catalog_body(symbols)}
+    response = {
+        "response_id": 1,
+        "market": "spot",
+        "fetched_at": START,
+        "body": catalog_body(symbols),
+    }
     return table(spark, "catalog_responses", [response])
 
 
 def settings(spark, as_of=date(2024, 1, 6), published=True):
-    row = {"market": "spot", "base_url": BASE_URL, "as_of": as_of, "last_month_published": published}
+    row = {
+        "market": "spot",
+        "base_url": BASE_URL,
+        "as_of": as_of,
+        "last_month_published": published,
+    }
     return table(spark, "market_settings", [row])
 
 

@@ -75,7 +75,9 @@ class Archive:
                 row[name] = (int if name in _INTEGER_FIELDS else float)(text) if text else None
             rows.append(row)
         first, end = millis(datetime(2017, 1, 1)), millis(datetime(2030, 1, 1))
-        if any(row["open_time"] is not None and not first <= row["open_time"] < end for row in rows):
+        if any(
+            row["open_time"] is not None and not first <= row["open_time"] < end for row in rows
+        ):
             return "bad_time"
         self.rows = rows
         return None
@@ -102,7 +104,9 @@ def winning_rows(scanned):
         return is_daily, row["file_name"], row["member"], row["line_no"]
 
     rows = [row for archive in scanned if archive.series not in faulty for row in archive.rows]
-    winners = {(row["market"], row["symbol"], row["open_time"]): row for row in sorted(rows, key=rank)}
+    winners = {
+        (row["market"], row["symbol"], row["open_time"]): row for row in sorted(rows, key=rank)
+    }
     return list(winners.values())
 
 
@@ -119,7 +123,9 @@ def _time(text):
 
 
 def label_text(labels):
-    return ";".join(f"{name}={value}" for name, value in sorted(labels.items()) if value is not None)
+    return ";".join(
+        f"{name}={value}" for name, value in sorted(labels.items()) if value is not None
+    )
 
 
 def history_rows(history_files):
@@ -139,8 +145,11 @@ def history_rows(history_files):
             rows[tuple(row.values())] = row
             for name in HOURLY_VALUES:
                 text = texts.get(name, "")
-                row[name] = float(text) if _NUMBER.fullmatch(text) or text in ("inf", "-inf") else None
+                is_number = _NUMBER.fullmatch(text) or text in ("inf", "-inf")
+                row[name] = float(text) if is_number else None
             row["trade_num"] = _whole(texts.get("trade_num", ""))
-            labels = {name: _whole(text) for name, text in texts.items() if name.startswith("stop[")}
+            labels = {
+                name: _whole(text) for name, text in texts.items() if name.startswith("stop[")
+            }
             row["labels"] = label_text(labels)
     return list(rows.values())

@@ -71,12 +71,15 @@ def test_every_kind_of_trouble_ends_in_its_outcome_and_is_logged(spark, workspac
     }
     fetcher = Fetcher(TroubledSource(), pause_seconds=0)
     outcomes = acquire(manifest(spark, *expected), fetcher, workspace).collect()
-    assert {row.symbol: (row.status, row.attempts, row.verdict, row.checks) for row in outcomes} == expected
+    assert {
+        row.symbol: (row.status, row.attempts, row.verdict, row.checks) for row in outcomes
+    } == expected
 
     assert names_in(workspace.landing) == ["fine", "flaky", "healing"]
     assert names_in(workspace.held) == ["damaged", "lonely"]
     assert Path(workspace.landing, "spot", "healing.zip").read_bytes() == CONTENT
-    assert {(row.symbol, row.event) for row in workspace.audit.read("download_events").collect()} == {
+    events = workspace.audit.read("download_events").collect()
+    assert {(row.symbol, row.event) for row in events} == {
         ("flaky", "retried"),
         ("flaky", "sidecar_retried"),
         ("healing", "rechecked"),
@@ -104,7 +107,8 @@ def test_a_restart_fetches_only_what_has_not_verified(spark, workspace):
 def test_a_name_from_the_catalog_cannot_leave_its_folder(tmp_path):
     put_archive(tmp_path, "a.zip", CONTENT, "swap")
     put_archive(tmp_path, "b.zip", CONTENT, "spot")
-    assert Fetcher(MirrorSource(str(tmp_path))).download("spot", "../swap/a.zip", "").status == "Not_Found"
+    fetcher = Fetcher(MirrorSource(str(tmp_path)))
+    assert fetcher.download("spot", "../swap/a.zip", "").status == "Not_Found"
 
 
 @pytest.mark.parametrize(

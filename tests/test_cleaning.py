@@ -38,7 +38,9 @@ def thin(spark):
 
 def test_hours_of_a_thin_series_match_a_hand_calculation(thin):
     shown = (*PRICES, "volume", "quote_volume", "trade_num", *AVERAGES)
-    hours = [tuple(row[name] for name in shown) for row in records(resample.hourly_bars(thin), TIME)]
+    hours = [
+        tuple(row[name] for name in shown) for row in records(resample.hourly_bars(thin), TIME)
+    ]
     assert hours == [
         (10, 14, 9, 13, 6, 72, 8, 11, 12.75),  # the five-minute price reaches into the next hour
         (13, 16, 13, 16, 2, 30, 2, 13, 15),  # a filled minute sets the open and the low

@@ -52,7 +52,9 @@ def test_coverage_estimates_are_close(spark, data_dir):
     for row in estimates:
         group = groups.get_group((row.market, row.period))
         assert row.raw_rows == len(group)
-        assert row.bars == pytest.approx(len(group.groupby(["symbol", "open_time"])), rel=0.05, abs=2)
+        assert row.bars == pytest.approx(
+            len(group.groupby(["symbol", "open_time"])), rel=0.05, abs=2
+        )
         assert row.symbols == pytest.approx(group.symbol.nunique(), rel=0.05, abs=2)
 
 
@@ -64,7 +66,9 @@ def test_peers_do_not_depend_on_the_tiling(spark, data_dir):
 def test_a_long_chain_of_links_is_one_component(spark):
     names = [f"S{number:03}" for number in random.Random(1).sample(range(200), 200)]
     links = [("spot", *pair) for pair in zip(names, names[1:])] + [("swap", "S007", "S005")]
-    roots = peers.component_roots(spark.createDataFrame(links, "market string, symbol string, peer string"))
+    roots = peers.component_roots(
+        spark.createDataFrame(links, "market string, symbol string, peer string")
+    )
     expected = [("spot", name, "S000") for name in sorted(names)[1:]] + [("swap", "S007", "S005")]
     assert sorted(map(tuple, roots.collect())) == expected
 
@@ -82,13 +86,17 @@ def test_similar_days_are_the_true_nearest(spark, data_dir, cell_days):
         earlier = (path for key, path in paths.items() if key[0] == market and key[2] < day)
         nearest = sorted(np.linalg.norm(path - paths[market, symbol, day]) for path in earlier)[:5]
         probe = {"market": market, "symbol": symbol, "day": day}
-        expected += [probe | {"place": place, "distance": far} for place, far in enumerate(nearest, 1)]
+        expected += [
+            probe | {"place": place, "distance": far} for place, far in enumerate(nearest, 1)
+        ]
 
     found = as_arrow(similar_days(inputs.sound_history(spark, data_dir), cell_days=cell_days))
     assert_rows(found.drop_columns(["match_symbol", "match_day"]), expected)
     assert not found.to_pandas().duplicated([*SERIES, "match_symbol", "match_day"]).any()
     for row in found.to_pandas().itertuples():
-        difference = paths[row.market, row.symbol, row.day] - paths[row.market, row.match_symbol, row.match_day]
+        difference = paths[row.market, row.symbol, row.day] - paths[
+            row.market, row.match_symbol, row.match_day
+        ]
         assert row.match_day < row.day and row.distance == pytest.approx(np.linalg.norm(difference))
 
 
@@ -103,7 +111,9 @@ def test_the_classifier_beats_label_frequencies_on_held_out_hours(spark, data_ro
     assert loss[is_train].mean() < baseline[is_train].mean()
     assert loss[~is_train].mean() < 0.97 * baseline[~is_train].mean()
 
-    settled = stated(f"{data_root}/sf0.1", "barrier_trades").merge(stated(f"{data_root}/sf0.1", "stored_hours"))
+    settled = stated(f"{data_root}/sf0.1", "barrier_trades").merge(
+        stated(f"{data_root}/sf0.1", "stored_hours")
+    )
     labelled = settled.dropna(subset="stop_3_3")[TIME]
     assert is_train.sum() == (labelled < "2025-12-29").sum()
     assert (~is_train).sum() == (labelled >= "2025-12-30").sum()
@@ -115,14 +125,19 @@ def test_features_see_neither_their_own_bar_nor_later_ones(spark):
         for symbol, jolt in (("CALM", 0), ("JOLTED", 500))
         for hour in range(40)
     ]
-    features = [row["features"] for row in records(with_features(table(spark, "hourly_history", rows)), "symbol", TIME)]
+    features = [
+        row["features"]
+        for row in records(with_features(table(spark, "hourly_history", rows)), "symbol", TIME)
+    ]
     assert features[:31] == features[40:71] and features[31] != features[71]
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1], [-1, 2, 2, -1]])
 def test_a_saved_classifier_scores_the_same_however_little_it_saw(spark, tmp_path, labels):
     schema = "features array<double>, label int"
-    model = LabelClassifier.fit(spark.createDataFrame([([label / 2], label) for label in labels], schema), 3)
+    model = LabelClassifier.fit(
+        spark.createDataFrame([([label / 2], label) for label in labels], schema), 3
+    )
     model.save(str(tmp_path))
     later = spark.createDataFrame([([50.0], 0)], schema)
     [scored] = LabelClassifier.load(str(tmp_path)).score(later).drop("label").collect()
@@ -135,11 +150,14 @@ def test_range_forecasts_are_those_of_least_squares(spark, data_dir):
     for (market, symbol), bars in stated(data_dir, "sound_hours").set_index(TIME).groupby(SERIES):
         spread = np.log(bars.high / bars.low).sort_index().asfreq("h")
         means = pd.DataFrame({length: spread.rolling(length).mean() for length in (1, 6, 24)})
-        means = means.assign(actual=means[24].shift(-24), constant=1.0, market=market, symbol=symbol)
+        means = means.assign(
+            actual=means[24].shift(-24), constant=1.0, market=market, symbol=symbol
+        )
         examples.append(means.dropna(subset=[24]).reset_index())
     expected = []
     for _, market in pd.concat(examples).groupby("market"):
-        train, later = market[market[TIME] < "2025-12-30"].dropna(), market[market[TIME] >= "2025-12-31"]
+        train = market[market[TIME] < "2025-12-30"].dropna()
+        later = market[market[TIME] >= "2025-12-31"]
         weights = np.linalg.lstsq(train[["constant", 1, 6, 24]], train.actual)[0]
         forecasts = later.assign(forecast=later[["constant", 1, 6, 24]] @ weights)
         expected += forecasts.replace({np.nan: None}).to_dict("records")
@@ -174,7 +192,9 @@ def test_regimes_are_tight_and_settled(spark, data_dir):
     assert squares[np.arange(len(days)), days.regime].sum() <= 0.65 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("returns", [[], [0.1] * 3, [0.1, 0.2, 0.2], [0.0] * 50 + [1e-7, 2e-7, 9.0]])
+@pytest.mark.parametrize(
+    "returns", [[], [0.1] * 3, [0.1, 0.2, 0.2], [0.0] * 50 + [1e-7, 2e-7, 9.0]]
+)
 def test_there_are_as_many_regimes_as_distinct_days_allow(spark, returns):
     rows = [dict(zip(regimes.FEATURES, (value, 0.3, 0.5))) for value in returns]
     days = table(spark, ", ".join(f"{name} DOUBLE" for name in regimes.FEATURES), rows)
@@ -196,7 +216,9 @@ def test_planted_anomalies_are_flagged_and_normal_bars_are_not(spark):
     for name in ("volume", "quote_volume", "count"):
         rows["CALMUSDT", 400][name] *= 1_000
 
-    measures = anomalies.bar_measures(clean_minutes(table(spark, "minute_rows", list(rows.values()))))
+    measures = anomalies.bar_measures(
+        clean_minutes(table(spark, "minute_rows", list(rows.values())))
+    )
     scores = records(anomalies.score_bars(measures, anomalies.fit_profiles(measures)), TIME)
     assert len(scores) == len(rows)
     assert [(row[TIME], row["reason"]) for row in scores if row["is_anomaly"]] == [

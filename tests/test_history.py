@@ -30,7 +30,9 @@ def batch(spark, hours, symbol="AAA-USDT"):
 
 
 def closes(rows, symbol="AAA-USDT"):
-    return [(row[TIME].hour, row["close"]) for row in records(rows, TIME) if row["symbol"] == symbol]
+    return [
+        (row[TIME].hour, row["close"]) for row in records(rows, TIME) if row["symbol"] == symbol
+    ]
 
 
 def old_then_new(old, new):
@@ -48,7 +50,8 @@ def store(spark, tmp_path):
     ("new", "kept"), [(range(3, 8), range(3)), (range(2, 4), range(2)), (range(8, 10), range(6))]
 )
 def test_a_batch_deletes_everything_from_its_first_hour_on(spark, new, kept):
-    assert closes(replace_tail(history(spark, "AAA-USDT"), batch(spark, new))) == old_then_new(kept, new)
+    merged = replace_tail(history(spark, "AAA-USDT"), batch(spark, new))
+    assert closes(merged) == old_then_new(kept, new)
 
 
 def test_a_merge_rewrites_only_its_series_and_can_be_repeated(spark, store, workspace):
@@ -65,7 +68,9 @@ def test_a_merge_rewrites_only_its_series_and_can_be_repeated(spark, store, work
 
 def test_a_series_is_kept_in_time_order_and_read_alone(spark, store):
     parts = sorted(Path(store.folder, "market=spot", "symbol=007").glob("*.parquet"))
-    assert [time.hour for part in parts for time in pq.read_table(part)[TIME].to_pylist()] == list(range(6))
+    assert [
+        time.hour for part in parts for time in pq.read_table(part)[TIME].to_pylist()
+    ] == list(range(6))
     # Made-up damage, which any read of this other series would trip over.
     parts[0].write_bytes(b"not parquet")
     assert len(closes(store.read().filter("symbol = 'AAA-USDT'"))) == 6
@@ -74,11 +79,15 @@ def test_a_series_is_kept_in_time_order_and_read_alone(spark, store):
 
 def test_a_failed_computation_leaves_the_store_as_it_was(spark, store):
     with pytest.raises(Exception, match="made-up failure"):
-        store.replace(store.read().withColumn("close", F.raise_error("made-up failure").cast("double")))
+        store.replace(
+            store.read().withColumn("close", F.raise_error("made-up failure").cast("double"))
+        )
     assert_same(store.read(), history(spark, "AAA-USDT", "007"))
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, store, workspace, monkeypatch, tmp_path):
+def test_a_stop_in_the_middle_of_the_swap_loses_nothing(
+    spark, store, workspace, monkeypatch, tmp_path
+):
     def lose_partition_and_stop(*_arguments):
         Path(store.folder, "market=spot", "symbol=AAA-USDT").rename(tmp_path / "displaced")
         raise InterruptedError
@@ -99,7 +108,9 @@ def test_relabelling_in_place_keeps_values_and_earlier_labels(spark, store):
 
 def test_every_number_survives_export_and_import(spark, tmp_path, workspace):
     numbers = [0.1 + 0.2, 1 / 3, 5e-324, 2e23, 1.7976931348623157e308, math.inf, -math.inf, None]
-    rows = [hourly_row(at(hour), close=number, stop_3_3=None) for hour, number in enumerate(numbers)]
+    rows = [
+        hourly_row(at(hour), close=number, stop_3_3=None) for hour, number in enumerate(numbers)
+    ]
     original = table(spark, "hourly_history", rows)
     banner_csv.export_history(original, str(tmp_path / "files"))
     imported = Store(spark, str(tmp_path / "imported"))
@@ -118,11 +129,18 @@ def test_merging_files_keeps_old_labels_and_loses_no_original(spark, tmp_path, w
     (folder / "spot/CCC-USDT.csv").write_bytes(b"\xff\xff")
     workspace.staging.write(batch(spark, [3, 4]).union(batch(spark, [1], "CCC-USDT")))
 
-    receipts = records(merge.merge_into_files(workspace, str(folder), ["spot"], banner="行情 ☃"), "file_name")
+    receipts = records(
+        merge.merge_into_files(workspace, str(folder), ["spot"], banner="行情 ☃"), "file_name"
+    )
     content = (folder / "spot/AAA-USDT.csv").read_bytes()
     banner, header, *lines = content.decode("gbk").splitlines()
     assert banner == "行情 ?"
-    assert header.split(",") == [*CSV_COLUMNS, "stop[0.03_-0.03]", "stop[0.06_-0.03]", "stop[0.03_-0.06]"]
+    assert header.split(",") == [
+        *CSV_COLUMNS,
+        "stop[0.03_-0.03]",
+        "stop[0.06_-0.03]",
+        "stop[0.03_-0.06]",
+    ]
     assert [line[:19] for line in lines] == [str(at(hour)) for hour in range(5)]
     assert lines[0].endswith(",0,1,") and lines[-1].endswith(",0,,-1")
     assert (receipts[0]["last_time"], receipts[0]["size_bytes"]) == (str(at(4)), len(content))

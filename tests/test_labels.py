@@ -66,7 +66,13 @@ def test_both_spellings_of_a_label_lead_back_to_its_pair():
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"profits": ()}, {"profits": (-0.1,)}, {"losses": (0.1,)}, {"profits": (1, 1.0)}, {"horizon": 0}],
+    [
+        {"profits": ()},
+        {"profits": (-0.1,)},
+        {"losses": (0.1,)},
+        {"profits": (1, 1.0)},
+        {"horizon": 0},
+    ],
 )
 def test_a_senseless_grid_is_refused(arguments):
     with pytest.raises(ValueError):

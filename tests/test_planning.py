@@ -15,7 +15,9 @@ from tests.compare import records
 def planned(spark, symbols, watermarks, selection=Selection(), horizon=24, **today):
     stored = [hourly_row(time, symbol=symbol) for symbol, time in watermarks.items()]
     history = table(spark, "hourly_history", stored)
-    return plan_series(catalog(spark, symbols), history, settings(spark, **today), selection, horizon)
+    return plan_series(
+        catalog(spark, symbols), history, settings(spark, **today), selection, horizon
+    )
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,9 @@ def planned(spark, symbols, watermarks, selection=Selection(), horizon=24, **tod
         (datetime(2024, 5, 9), date(2024, 5, 6), True, 0, 0),
     ],
 )
-def test_whole_published_months_are_fetched_as_one(spark, watermark, as_of, published, monthly, daily):
+def test_whole_published_months_are_fetched_as_one(
+    spark, watermark, as_of, published, monthly, daily
+):
     series = planned(spark, ["AAAUSDT"], {"AAA-USDT": watermark}, as_of=as_of, published=published)
     counts = Counter(row["granularity"] for row in records(backfill.archive_manifest(series)))
     assert (counts["monthly"], counts["daily"]) == (monthly, daily)
@@ -40,7 +44,8 @@ def test_whole_published_months_are_fetched_as_one(spark, watermark, as_of, publ
 def test_a_new_symbol_starts_cold_unless_a_sentinel_speaks_for_it(spark, sentinel, new_start):
     stored = {"AAA-USDT": datetime(2024, 1, 10, 5)}
     series = planned(spark, ["AAAUSDT", "NEWUSDT"], stored, Selection(sentinel_symbol=sentinel))
-    assert [row["restart_day"] for row in records(series, "symbol")] == [date(2024, 1, 8), new_start]
+    starts = [row["restart_day"] for row in records(series, "symbol")]
+    assert starts == [date(2024, 1, 8), new_start]
 
 
 def test_a_longer_horizon_restates_more_days(spark):

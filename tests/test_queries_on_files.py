@@ -38,16 +38,25 @@ def as_file_row(row):
     """A table row as it reads back from a history file."""
     labels = {pair.header: row[name] for name, pair in label_pairs(list(row)).items()}
     if row.get("grid_labels"):
-        labels |= dict(zip((pair.header for pair in DEFAULT_GRID.pairs), row["grid_labels"].split(",")))
-    blanks = {name: None for name, value in row.items() if isinstance(value, float) and math.isnan(value)}
+        labels |= dict(
+            zip((pair.header for pair in DEFAULT_GRID.pairs), row["grid_labels"].split(","))
+        )
+    blanks = {
+        name: None for name, value in row.items() if isinstance(value, float) and math.isnan(value)
+    }
     return row | blanks | {"labels": plain.label_text(labels)}
 
 
 @pytest.fixture(scope="module")
 def refreshed(data_dir, scanned):
-    verdicts = {(row["market"], row["file_name"]): row["verdict"] for row in stated(data_dir, "acquire_archives")}
+    verdicts = {
+        (row["market"], row["file_name"]): row["verdict"]
+        for row in stated(data_dir, "acquire_archives")
+    }
     landed = [archive for archive in scanned if tuple(archive.file.values()) in verdicts]
-    held = {archive.series for archive in landed if verdicts[tuple(archive.file.values())] != "match"}
+    held = {
+        archive.series for archive in landed if verdicts[tuple(archive.file.values())] != "match"
+    }
     passed = [archive for archive in landed if archive.series not in held]
     return stated_for_archives(data_dir, "incremental_refresh", passed)
 
@@ -66,7 +75,11 @@ def test_symbol_quarantine(spark, data_dir, scanned):
     series = [archive.series for archive in scanned]
     expected = [
         archive.file
-        | {"symbol": archive.series[1], "reason": archive.fault, "held_archives": series.count(archive.series)}
+        | {
+            "symbol": archive.series[1],
+            "reason": archive.fault,
+            "held_archives": series.count(archive.series),
+        }
         for archive in scanned
         if archive.fault
     ]
@@ -74,7 +87,10 @@ def test_symbol_quarantine(spark, data_dir, scanned):
 
 
 def test_stream_archive_ingest(spark, data_dir, scanned):
-    verdicts = {(row["market"], row["file_name"]): row["verdict"] for row in stated(data_dir, "checksum_verify")}
+    verdicts = {
+        (row["market"], row["file_name"]): row["verdict"]
+        for row in stated(data_dir, "checksum_verify")
+    }
     verified = [archive for archive in scanned if verdicts[tuple(archive.file.values())] == "match"]
     expected = [bar for archive in verified for bar in archive.bars()]
     assert_rows(streams.stream_archive_ingest(spark, data_dir), expected)

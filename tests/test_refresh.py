@@ -29,7 +29,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same, records
 
-GRID = BarrierGrid((0.02, 0.05), (-0.03,))
+RECIPE = refresh.Recipe(BarrierGrid((0.02, 0.05), (-0.03,)))
 
 
 def test_two_daily_updates_equal_one_rebuild(spark, tmp_path):
@@ -39,14 +39,18 @@ def test_two_daily_updates_equal_one_rebuild(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     for delivered in (60, 90):
         workspace = Workspace(spark, str(tmp_path / f"run{delivered}"))
-        refresh.refresh_from_minutes(table(spark, "minute_rows", rows[:delivered]), store, workspace, grid=GRID)
+        refresh.refresh_from_minutes(
+            table(spark, "minute_rows", rows[:delivered]), store, workspace, recipe=RECIPE
+        )
 
     assert store.read().select("staged_at").distinct().count() == 2
-    rebuilt = labelled_hours(clean_minutes(table(spark, "minute_rows", rows)), GRID)
+    rebuilt = labelled_hours(clean_minutes(table(spark, "minute_rows", rows)), RECIPE.grid)
     assert_same(store.read().select(*rebuilt.columns), rebuilt)
 
 
-def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(spark, workspace, tmp_path, monkeypatch):
+def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(
+    spark, workspace, tmp_path, monkeypatch
+):
     mirror, bases = tmp_path / "mirror", ["GOOD", "UNVERIFIED", "FAULTY", "GONE", "STALE"]
     day = archive_of([minute_row(at(4 * 24, 30))])
     for base in bases[:3]:
@@ -62,8 +66,8 @@ def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(spark, worksp
 
     def run():
         listed = catalog(spark, [f"{base}USDT" for base in bases])
-        fetcher = Fetcher(MirrorSource(str(mirror)))
-        return refresh.refresh_from_source(listed, settings(spark), store, fetcher, workspace, grid=GRID)
+        upstream = refresh.Upstream(listed, settings(spark), Fetcher(MirrorSource(str(mirror))))
+        return refresh.refresh_from_source(upstream, store, workspace, recipe=RECIPE)
 
     def stop(*_arguments):
         raise InterruptedError
@@ -85,19 +89,32 @@ def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(spark, worksp
     assert workspace.staging.read().select("staged_at").distinct().count() == 1
     good = records(store.read().filter("symbol = 'GOOD-USDT'"), TIME)
     assert [row["volume"] for row in good] == [2] * 24 + [0] * 72 + [2]
-    changed = {path.parent.name for path, _ in before.items() - (snapshot(store.folder) | snapshot(mirror)).items()}
+    changed = {
+        path.parent.name
+        for path, _ in before.items() - (snapshot(store.folder) | snapshot(mirror)).items()
+    }
     assert changed == {"store", "symbol=GOOD-USDT"}
 
 
 def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
-    put_archive(tmp_path / "mirror", "AAAUSDT-1m-2024-01-01.zip", archive_of(map(minute_row, [at(), at(2)])))
+    put_archive(
+        tmp_path / "mirror", "AAAUSDT-1m-2024-01-01.zip", archive_of(map(minute_row, [at(), at(2)]))
+    )
     (tmp_path / "catalog.json").write_text(catalog_body(["AAAUSDT", "BBBUSDT"]))
     run = ["--workspace", str(tmp_path / "run")]
-    legacy, store = ["--history-files", str(tmp_path / "files")], ["--store", str(tmp_path / "store")]
+    legacy = ["--history-files", str(tmp_path / "files")]
+    store = ["--store", str(tmp_path / "store")]
     source = [
         *("--base-url", f"spot={BASE_URL}", "--mirror", str(tmp_path / "mirror")),
         *("--catalog-url", f"spot={(tmp_path / 'catalog.json').as_uri()}"),
-        *("--catalogs", str(tmp_path / "catalogs"), "--as-of", "2024-01-02", "--first-symbols", "1"),
+        *(
+            "--catalogs",
+            str(tmp_path / "catalogs"),
+            "--as-of",
+            "2024-01-02",
+            "--first-symbols",
+            "1",
+        ),
     ]
     main(["acquire", *run, *source, *legacy])
     main(["transform", *run, "--profits", "0.1", "--losses", "-0.1", "-1"])

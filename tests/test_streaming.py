@@ -36,7 +36,10 @@ class Feed:
     def run(self, start, *names, cuts=((0, 0.4), (0.4, 0.97), (0.97, 1))):
         tables = {name: pq.read_table(f"{self.source}/{name}.parquet") for name in names}
         for low, high in cuts:
-            parts = {name: rows[int(low * len(rows)) : int(high * len(rows))] for name, rows in tables.items()}
+            parts = {
+                name: rows[int(low * len(rows)) : int(high * len(rows))]
+                for name, rows in tables.items()
+            }
             streams = [self.deliver(name, rows) for name, rows in parts.items()]
             start(*streams).awaitTermination()
 
@@ -68,13 +71,16 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
 def test_minute_upsert(spark, feed):
     store, rejects = minutes.minute_store(spark, feed.path("minutes")), feed.path("rejects")
     feed.run(lambda raw: minutes.upsert_minutes(raw, store, rejects, feed.schedule), "minute_rows")
-    assert_same(store.read().select(*MINUTE_COLUMNS, "file_name", "line_no"), feed.expected("dedup_minutes"))
+    assert_same(
+        store.read().select(*MINUTE_COLUMNS, "file_name", "line_no"), feed.expected("dedup_minutes")
+    )
     usable = feed.expected("finite_rows")["is_usable"].to_pylist()
     assert spark.read.parquet(rejects).count() == usable.count(False)
 
 
 def test_hourly_bars_are_restated_and_other_series_left_alone(spark, feed):
-    seen, store = minutes.minute_store(spark, feed.path("minutes")), Store(spark, feed.path("hours"))
+    seen = minutes.minute_store(spark, feed.path("minutes"))
+    store = Store(spark, feed.path("hours"))
 
     def start(raw):
         return minutes.maintain_hourly_bars(raw, seen, store, feed.schedule)
@@ -82,20 +88,26 @@ def test_hourly_bars_are_restated_and_other_series_left_alone(spark, feed):
     feed.run(start, "minute_rows", cuts=REPLAYING)
     assert_same(store.read(), feed.expected("hourly_bars"))
     before = snapshot(f"{store.folder}/market=spot")
-    start(feed.deliver("minute_rows", arrow_table("minute_rows", [minute_row(at())]))).awaitTermination()
+    start(
+        feed.deliver("minute_rows", arrow_table("minute_rows", [minute_row(at())]))
+    ).awaitTermination()
     assert before.items() < snapshot(f"{store.folder}/market=spot").items()
 
 
 def test_gap_alerts_are_withdrawn_and_split(spark, feed):
     store = minutes.silence_store(spark, feed.path("silences"))
-    feed.run(lambda raw: minutes.track_silences(raw, store, feed.schedule), "minute_rows", cuts=REPLAYING)
+    feed.run(
+        lambda raw: minutes.track_silences(raw, store, feed.schedule), "minute_rows", cuts=REPLAYING
+    )
     assert_same(gap_alerts(store.read()), feed.expected("stream_gap_alerts"))
 
 
 def test_history_merge(spark, feed):
     store = Store(spark, feed.path("store"))
     store.replace(read_table(spark, feed.source, "hourly_history"))
-    feed.run(lambda rows: hours.merge_batches(rows, store, feed.schedule), "staged_bars", cuts=REPLAYING)
+    feed.run(
+        lambda rows: hours.merge_batches(rows, store, feed.schedule), "staged_bars", cuts=REPLAYING
+    )
     assert_same(store.read(), feed.expected("replace_tail"))
 
 
@@ -109,7 +121,9 @@ def test_labels_are_published_once(spark, feed):
 
 def test_archives_and_sidecars_wait_for_each_other(spark, feed):
     def start(archives, sidecars):
-        return feed.schedule.append_to(landing.paired_checksums(archives, sidecars), feed.path("pairs"))
+        return feed.schedule.append_to(
+            landing.paired_checksums(archives, sidecars), feed.path("pairs")
+        )
 
     feed.run(start, "archive_files", "checksum_files")
     assert_same(spark.read.parquet(feed.path("pairs")), feed.expected("stream_checksum_verify"))
@@ -117,7 +131,11 @@ def test_archives_and_sidecars_wait_for_each_other(spark, feed):
 
 def test_fetch_health(spark, feed):
     store = landing.health_store(spark, feed.path("windows"))
-    feed.run(lambda tries: landing.track_fetch_health(tries, store, feed.schedule), "fetch_tries", cuts=REPLAYING)
+    feed.run(
+        lambda tries: landing.track_fetch_health(tries, store, feed.schedule),
+        "fetch_tries",
+        cuts=REPLAYING,
+    )
     assert_same(store.read().drop("month"), feed.expected("stream_fetch_health"))
 
 
@@ -126,14 +144,19 @@ def test_each_archive_is_ingested_once(spark, feed):
 
     def ingest():
         landing.ingest_archives(spark, folder, bars, rejects, feed.schedule).awaitTermination()
-        return [row[TIME] for row in records(read_batches(spark, bars, landing.INGESTED_SCHEMA), TIME)]
+        return [
+            row[TIME] for row in records(read_batches(spark, bars, landing.INGESTED_SCHEMA), TIME)
+        ]
 
     put_archive(folder, "AAAUSDT-1m-2024-01-02.zip", archive_of([minute_row(at(24))]))
     assert ingest() == [at(24)]
     put_archive(folder, "AAAUSDT-1m-2024-01-01.zip", archive_of([minute_row(at())]), "swap")
     # Made-up damage: a wrong digest, bytes that are no archive, and an unfinished download.
-    put_archive(folder, "AAAUSDT-1m-2024-01-03.zip", archive_of([minute_row(at(48))]), sidecar="0" * 64)
+    put_archive(
+        folder, "AAAUSDT-1m-2024-01-03.zip", archive_of([minute_row(at(48))]), sidecar="0" * 64
+    )
     put_archive(folder, "AAAUSDT-1m-2024-01-04.zip", b"not a zip")
     Path(folder, "spot", "AAAUSDT-1m-2024-01-05.zip.tmp").write_bytes(b"PK")
     assert ingest() == ingest() == [at(), at(24)]
-    assert sorted(row.reason for row in spark.read.parquet(rejects).collect()) == ["mismatch", "unreadable"]
+    reasons = sorted(row.reason for row in spark.read.parquet(rejects).collect())
+    assert reasons == ["mismatch", "unreadable"]

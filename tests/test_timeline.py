@@ -58,7 +58,9 @@ def test_carried_aggregates_cover_all_earlier_rows(rows):
 @pytest.mark.parametrize(("block_size", "weight"), [(4, 0.1), (1_000, 0.99)])
 def test_smoothing_equals_the_recurrence(rows, block_size, weight):
     timeline = Timeline(("key",), "slot", 60, block_size)
-    smoothed = pd.DataFrame(records(smooth(rows.dropna(), timeline, mean=("value", weight)), "slot"))
+    smoothed = pd.DataFrame(
+        records(smooth(rows.dropna(), timeline, mean=("value", weight)), "slot")
+    )
     for _, series in smoothed.groupby("key"):
         expected = series["value"].ewm(alpha=weight, adjust=False).mean()
         assert series["mean"].to_list() == pytest.approx(expected.to_list(), rel=1e-12)
@@ -66,8 +68,12 @@ def test_smoothing_equals_the_recurrence(rows, block_size, weight):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, rows, how):
-    lookup = table(spark, "key STRING, tag INT", [{"key": key, "tag": 1} for key in ("hot", "single", "x")])
-    salted = join_lookup(rows, lookup, ["key"], how, spread_by=["slot"], broadcast_bytes=0, rows_per_salt=9)
+    lookup = table(
+        spark, "key STRING, tag INT", [{"key": key, "tag": 1} for key in ("hot", "single", "x")]
+    )
+    salted = join_lookup(
+        rows, lookup, ["key"], how, spread_by=["slot"], broadcast_bytes=0, rows_per_salt=9
+    )
     assert_same(salted, rows.join(lookup, "key", how))
 
 

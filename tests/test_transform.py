@@ -42,18 +42,26 @@ def test_staged_files_are_headed_ordered_and_named_by_the_grid(workspace):
 
     report = transform(workspace, ["spot"], BarrierGrid((0.1, 2), (-0.05, -1)))
     assert states_of(report) == {"AAA-USDT": "made", "BAD-USDT": "quarantined"}
-    parts = [path.read_text().splitlines() for path in sorted(Path(workspace.staging.folder).rglob("*.csv"))]
+    parts = [
+        path.read_text().splitlines()
+        for path in sorted(Path(workspace.staging.folder).rglob("*.csv"))
+    ]
     labels = ["stop[0.1_-0.05]", "stop[0.1_-1]", "stop[2_-0.05]", "stop[2_-1]"]
     assert {part[0] for part in parts} == {",".join([*CSV_COLUMNS, *labels])}
-    assert [line[:19] for part in parts for line in part[1:]] == [str(at(hour)) for hour in range(3)]
+    times = [line[:19] for part in parts for line in part[1:]]
+    assert times == [str(at(hour)) for hour in range(3)]
     [reject] = workspace.audit.read("archive_rejects").collect()
     assert (reject.symbol, reject.reason, reject.line) == ("BADUSDT", "field_count", "1,2,3")
     assert snapshot(workspace.landing) == landed
 
 
-def test_a_restart_keeps_finished_output_and_redoes_half_written_output(spark, workspace, monkeypatch):
+def test_a_restart_keeps_finished_output_and_redoes_half_written_output(
+    spark, workspace, monkeypatch
+):
     def stage(symbol):
-        workspace.staging.write(table(spark, "staged_bars", [hourly_row(at(), symbol=symbol, staged_at=at())]))
+        workspace.staging.write(
+            table(spark, "staged_bars", [hourly_row(at(), symbol=symbol, staged_at=at())])
+        )
 
     def stop(*_arguments):
         raise InterruptedError
@@ -66,7 +74,10 @@ def test_a_restart_keeps_finished_output_and_redoes_half_written_output(spark, w
     land(workspace, "DONE")
     land(workspace, "HALF")
 
-    assert states_of(transform(workspace, labels=False)) == {"DONE-USDT": "kept", "HALF-USDT": "made"}
+    assert states_of(transform(workspace, labels=False)) == {
+        "DONE-USDT": "kept",
+        "HALF-USDT": "made",
+    }
     staged = workspace.staging.read()
     assert dict(staged.groupBy("symbol").count().collect()) == {"DONE-USDT": 1, "HALF-USDT": 3}
     assert "stop_2_2" not in staged.columns
@@ -84,11 +95,17 @@ def test_a_large_archive_streams_in_pieces_and_still_fails_as_a_whole(spark, mon
     text = "\r\n".join(lines).encode()
     # The second archive ends in a made-up byte that is not UTF-8.
     contents = {"good.zip": zipped(("a", text)), "bad.zip": zipped(("a", text + b"\xff"))}
-    packed = [{"market": "spot", "file_name": name, "content": data} for name, data in contents.items()]
+    packed = [
+        {"market": "spot", "file_name": name, "content": data} for name, data in contents.items()
+    ]
 
-    bad, *good = records(archives.archive_lines(table(spark, "archive_files", packed)), "file_name", "line_no")
+    bad, *good = records(
+        archives.archive_lines(table(spark, "archive_files", packed)), "file_name", "line_no"
+    )
     assert (bad["file_name"], bad["reason"]) == ("bad.zip", "unreadable")
-    assert [(row["line_no"], row["line"]) for row in good] == [item for item in enumerate(lines, 1) if item[1]]
+    assert [(row["line_no"], row["line"]) for row in good] == [
+        item for item in enumerate(lines, 1) if item[1]
+    ]
 
 
 def test_a_stop_between_waves_keeps_the_finished_ones(workspace, monkeypatch):
