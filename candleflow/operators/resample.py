@@ -99,7 +99,7 @@ def _reduce_delivered(minutes: DataFrame, width: int) -> DataFrame:
         CASE WHEN first_close_at IS NULL OR minute <= first_close_at + {reach} THEN minute
              WHEN minute % {width} <= {reach} THEN minute - minute % {width} + {reach} END"""
     entry = "nvl2(listed_at, struct(listed_at AS minute, volume, quote_volume), NULL)"
-    listed = f"sort_array(collect_list({entry}))"
+    opening = f"struct(sort_array(collect_list({entry})) AS volumes, max(last_minute) AS ends_at)"
 
     bar = [*MINUTES.partition, "bar"]
     merged = [F.expr(f"{merge} AS {name}") for name, (_, merge) in parts.items()]
@@ -114,9 +114,7 @@ def _reduce_delivered(minutes: DataFrame, width: int) -> DataFrame:
         .groupBy(*bar, "listed_at")
         .agg(*merged)
         .groupBy(*bar)
-        .agg(
-            *merged, F.expr(f"struct({listed} AS volumes, max(last_minute) AS ends_at) AS opening")
-        )
+        .agg(*merged, F.expr(opening).alias("opening"))
         .drop(MINUTES.block, "close_at")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
-from candleflow.runtime import checkpoint, shuffle_partitions
+from candleflow.runtime import checkpoint, shuffle_partitions, task_count
 from candleflow.schema import SERIES, TIME
 
 
@@ -117,7 +117,7 @@ class Timeline:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the blocks out over all tasks, for work that is heavy for its input's size."""
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition)
+        return rows.repartition(task_count(rows.sparkSession), *self.partition)
 
     def is_home(self) -> Column:
         """False for the copies made by an overlap; filter on it once the windows have run."""
@@ -299,7 +299,8 @@ class Timeline:
             linked.withColumn(self.block, F.explode(F.sequence("gap_block", "own_block")))
             .withColumns(ahead)
             .drop("gap_block", "own_block", *(f"own_{name}" for name in upcoming))
-            .transform(self.spread)
+            # As many partitions as the rows have, so that the join does not shuffle those again.
+            .repartition(shuffle_partitions(rows.sparkSession), *self.partition)
         )
 
 

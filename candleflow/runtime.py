@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """URI of this application's folder under ``spark.checkpoint.dir``.
 
@@ -16,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candleflow-"))
     return context.getCheckpointDir()
@@ -47,5 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for work whose cost Spark cannot see in the shuffled bytes, such as opening files."""
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    """Tasks for work whose cost Spark cannot see in the shuffled bytes, such as opening files.
+
+    On a single machine, tasks beyond its cores would only add overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))

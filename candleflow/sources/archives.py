@@ -29,12 +29,6 @@ FAULTS = ("unreadable", "empty", "bad_header", "field_count", "bad_number", "bad
 HELD_BYTES = 64 << 20
 
 ARCHIVE_LINE = (*FILE, "member", "line_no")
-_PIECE = {
-    "member": pa.string(),
-    "first_line": pa.int64(),
-    "text": pa.string(),
-    "reason": pa.string(),
-}
 
 
 def list_archives(
@@ -44,11 +38,6 @@ def list_archives(
     return files.list_files(spark, folder, f"*{names.ARCHIVE_SUFFIX}", markets)
 
 
-def read_sidecars(listing: DataFrame) -> DataFrame:
-    """``market``, ``file_name`` and ``body`` of the listed checksum sidecars."""
-    return files.with_content(listing).select(*FILE, F.col("content").cast("string").alias("body"))
-
-
 def list_sidecars(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
@@ -56,6 +45,11 @@ def list_sidecars(
     return files.list_files(spark, folder, f"*{names.SIDECAR_SUFFIX}", markets)
 
 
+def read_sidecars(listing: DataFrame) -> DataFrame:
+    """``market``, ``file_name`` and ``body`` of the listed checksum sidecars."""
+    return files.with_content(listing).select(*FILE, F.col("content").cast("string").alias("body"))
+
+
 def archive_rank() -> list[Column]:
     """What decides between versions of a minute that come from archives."""
     return delivery_rank(names.ARCHIVE_SUFFIX, ("file_name", "member", "line_no"))
@@ -95,7 +89,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     An unreadable archive, and an empty archive or member, gives a row with only a ``reason``.
     """
-    pieces = files.map_files(archives, _archive_pieces, _PIECE, "text")
+    pieces = files.map_text_files(archives, _archive_pieces, "member", "reason")
     return files.explode_lines(pieces).select(*ARCHIVE_LINE, "line", "reason")
 
 
@@ -110,25 +104,17 @@ def parse_lines(lines: DataFrame, unit: str = "ms") -> DataFrame:
 
     shapes = {LongType(): f"(?:{INTEGER})?+", DoubleType(): f"(?:{DECIMAL})?+"}
     line_shape = ",".join(shapes.get(field.dataType, "[^,]*+") for field in RAW_FIELDS)
-    typed = {
-        field.name: F.expr(
-            f"try_cast(nullif(fields[{place}], '') AS {field.dataType.simpleString()})"
-        )
-        for place, field in enumerate(RAW_FIELDS)
-    }
-    is_out_of_range = reduce(
-        or_,
-        (
-            (finite if field.dataType == DoubleType() else F.col)(field.name).isNull()
-            & (fields[place] != "")
-            for place, field in enumerate(RAW_FIELDS)
-        ),
-    )
+    typed, overflows = {}, []
+    for place, field in enumerate(RAW_FIELDS):
+        text = F.nullif(fields[place], F.lit(""))
+        typed[field.name] = text.try_cast(field.dataType)
+        value = finite(field.name) if field.dataType == DoubleType() else F.col(field.name)
+        overflows.append(value.isNull() & text.isNotNull())
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(is_header, "bad_header")
         .when(fields.isNull() & (F.size(F.split(line, ",")) != len(RAW_FIELDS)), "field_count")
-        .when(fields.isNull() | is_out_of_range, "bad_number")
+        .when(reduce(or_, overflows, fields.isNull()), "bad_number")
         .when(~clock.is_plausible(F.col("open_time"), unit), "bad_time")
     )
     return (

@@ -10,7 +10,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +35,6 @@ ENCODING = "gbk"
 DEFAULT_BANNER = "小时行情"
 
 _FIRST_DATA_LINE = 3
-_PIECE = {
-    "header": pa.string(),
-    "first_line": pa.int64(),
-    "text": pa.string(),
-    "reason": pa.string(),
-}
 _RECEIPT = (
     "market string, file_name string, banner string, header string, data_rows bigint, "
     "first_time string, last_time string, size_bytes bigint"
@@ -132,7 +125,7 @@ class HistoryScan:
     """History files decoded and parsed once, to be split into rows, layouts and rejects."""
 
     def __init__(self, history_files: DataFrame):
-        pieces = files.map_files(history_files, _file_pieces, _PIECE, "text")
+        pieces = files.map_text_files(history_files, _file_pieces, "header", "reason")
         self._parsed = _with_symbol(scratch_table(_parse(pieces), "history-lines"))
 
     @property

@@ -207,6 +207,30 @@ def with_content(listing: DataFrame) -> DataFrame:
     )
 
 
+def map_text_files(
+    files: DataFrame, read: Callable[[bytes], Iterable[dict]], *labels: str
+) -> DataFrame:
+    """Files as the :func:`text_pieces` that ``read`` makes of them, with further text ``labels``.
+
+    Parsing costs far more than reading. So the pieces of a listed file that exceeds one task's
+    share of all bytes are dealt out again; other text stays in the task that read it.
+    """
+    fields = {**dict.fromkeys((*labels, "text"), pa.string()), "first_line": pa.int64()}
+
+    def pieces(chosen: DataFrame) -> DataFrame:
+        return map_files(chosen, read, fields, "text")
+
+    if "size_bytes" not in files.columns:
+        return pieces(files)
+    size, tasks = F.col("size_bytes"), task_count(files.sparkSession)
+    largest, total = files.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
+    share = max(PIECE_BYTES, total // tasks)
+    if largest <= share:
+        return pieces(files)
+    dealt_out = pieces(files.filter(size > share)).repartition(tasks, *FILE, *labels, "first_line")
+    return pieces(files.filter(size <= share)).unionByName(dealt_out)
+
+
 def text_pieces(stream: BinaryIO, encoding: str, first_line: int = 1) -> Iterator[dict]:
     """Decode a stream in pieces of whole lines: ``text`` with LF endings and its ``first_line``."""
     while piece := stream.read(PIECE_BYTES) + stream.readline():

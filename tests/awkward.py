@@ -31,8 +31,8 @@ ODD_BASES = ["A%20B C:=+", "雾岚", "USDTX", "BTCUP", "1000X"]
 HOUR, MINUTE = timedelta(hours=1), timedelta(minutes=1)
 
 
-def write_tables(folder):
-    chance = random.Random(7)
+def write_tables(folder, seed=7):
+    chance = random.Random(seed)
     archives = _archives(chance)
     tables = {
         "minute_rows": _minute_rows(chance),

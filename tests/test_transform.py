@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import BarrierGrid
 from candleflow.plans import transform as transform_plan
@@ -123,3 +124,12 @@ def test_a_stop_between_waves_keeps_the_finished_ones(workspace, monkeypatch):
         transform(workspace, labels=False)
     assert set(states_of(transform(workspace, labels=False)).values()) == {"kept", "made"}
     assert workspace.staging.read().count() == 6 * 3
+
+
+def test_an_outsized_archive_is_parsed_by_many_tasks(spark, workspace, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_BYTES", 500)
+    land(workspace, "AAA")
+    land(workspace, "HOT", archive_of(minute_row(at(minutes=minute)) for minute in range(1_000)))
+    lines = archives.archive_lines(archives.list_archives(spark, workspace.landing))
+    sizes = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_002 and max(sizes) < 300
