@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.operators.hours import HOURS_PER_DAY
-from candleflow.operators.resample import daily_bars
+from candleflow.operators.rollups import daily_bars
 from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES
 

@@ -1,57 +1,31 @@
-"""Wider bars from narrower ones: by time, by calendar period and by traded value."""
+"""Gap-free bars with entry prices, straight from minutes that have gaps.
 
-import math
-from collections.abc import Sequence
-from typing import NamedTuple
+The result is defined as filling every minute, adding its average prices, and reducing the minutes
+to bars that take the earliest known open and average prices. Building all those minutes would
+multiply a thin series many times over, so the same bars are reached in three steps:
 
-from pyspark.sql import Column, DataFrame
+1. reduce the delivered minutes of each bar, noting where missing ones would have mattered;
+2. fill the gaps between bars, carrying the previous close along;
+3. apply that close, which is all that a missing minute consists of.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
-from candleflow.operators.minutes import VWAP_MINUTES, fill_minutes, with_average_prices
-from candleflow.operators.timeline import (
-    MINUTES,
-    Timeline,
-    first_known,
-    last_known,
-    preceding,
-    total,
-)
+from candleflow.operators.minutes import VWAP_MINUTES
+from candleflow.operators.timeline import MINUTES, Timeline, preceding
 from candleflow.runtime import checkpoint
-from candleflow.schema import ACTIVITY, AVERAGES, BAR_KEY, PRICES, SERIES, TIME
-
-# Quote volumes from here on are taken for errors; the limit also keeps running totals in 64 bits.
-TURNOVER_LIMIT = 1e12
-
-
-class Frame(NamedTuple):
-    """Bars ``width`` minutes long that begin ``shift`` minutes after each multiple of the width."""
-
-    width: int
-    shift: int = 0
+from candleflow.schema import ACTIVITY, BAR_KEY, SERIES
 
 
-DEFAULT_FRAMES = (Frame(5), Frame(15), Frame(60, 30), Frame(240), Frame(1_440))
-
-
-def bar_reducers(order: str) -> list[Column]:
-    """Aggregates that merge the prices and activity of consecutive bars into one."""
-    return [
-        first_known(F.col("open"), order).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        last_known(F.col("close"), order).alias("close"),
-        *(F.sum(name).alias(name) for name in ACTIVITY),
-    ]
+def hourly_bars(minutes: DataFrame) -> DataFrame:
+    """Consecutive hourly bars with entry prices, from one bar per series and minute."""
+    return resample(minutes, 60).drop("real_minutes")
 
 
 def resample(minutes: DataFrame, width: int = 60) -> DataFrame:
-    """Gap-free bars of ``width`` minutes, with entry prices and ``real_minutes``.
-
-    The result is that of filling the minutes, adding their average prices and reducing them,
-    where a bar's average prices are the earliest known ones in it. But missing minutes are never
-    built: the delivered ones are reduced first, and gaps are filled among the far fewer bars.
-    """
+    """Consecutive bars of ``width`` minutes, with entry prices and their ``real_minutes``."""
     if width < VWAP_MINUTES or MINUTES.block_size % width:
         raise ValueError(f"width must divide a day and be at least {VWAP_MINUTES} minutes")
     timeline = Timeline(SERIES, "bar", width * clock.MINUTE)
@@ -164,84 +138,3 @@ def _opening_vwap(width: int) -> str:
     ratio = f"try_divide({summed('quote_volume')}, {summed('volume')})"
     price = f"IF(m + {reach} > {series_end}, NULL, {ratio})"
     return f"get(array_compact(transform(sequence({first}, {last}), m -> {price})), 0)"
-
-
-def hourly_bars(minutes: DataFrame) -> DataFrame:
-    """Consecutive hourly bars with entry prices, from one bar per series and minute."""
-    return resample(minutes, 60).drop("real_minutes")
-
-
-def resample_frames(minutes: DataFrame, frames: Sequence[Frame] = DEFAULT_FRAMES) -> DataFrame:
-    """Bars of several frames at once, rolled up from the widest bars that tile them all."""
-    step = math.gcd(MINUTES.block_size, *(number for frame in frames for number in frame))
-    if step >= VWAP_MINUTES:
-        base = resample(minutes, step)
-    else:
-        dense = with_average_prices(fill_minutes(minutes))
-        base = dense.withColumn("real_minutes", (~F.col("is_filled")).cast("bigint"))
-    listed = F.array(*(F.struct(F.lit(frame.width), F.lit(frame.shift)) for frame in frames))
-    minute = F.col(MINUTES.slot)
-    start = minute - F.pmod(minute - F.col("shift_minutes"), "width_minutes")
-    return (
-        MINUTES.index(base)
-        .select("*", F.inline(listed).alias("width_minutes", "shift_minutes"))
-        .groupBy(*SERIES, "width_minutes", "shift_minutes", MINUTES.time(start).alias(TIME))
-        .agg(
-            *bar_reducers(MINUTES.slot),
-            *(first_known(F.col(name), minute).alias(name) for name in AVERAGES),
-            F.sum("real_minutes").alias("real_minutes"),
-        )
-    )
-
-
-def daily_bars(hours: DataFrame) -> DataFrame:
-    """One bar per series and UTC ``day``; ``hours`` counts the hourly bars in it."""
-    return hours.groupBy(*SERIES, clock.utc_date(TIME).alias("day")).agg(
-        *bar_reducers(TIME), F.count("*").alias("hours")
-    )
-
-
-def calendar_bars(hours: DataFrame) -> DataFrame:
-    """Daily, weekly (from Monday) and monthly bars. Weeks and months are built from the days."""
-    periods = F.create_map(
-        F.lit("day"),
-        "day",
-        F.lit("week"),
-        F.trunc("day", "week"),
-        F.lit("month"),
-        F.trunc("day", "month"),
-    )
-    return (
-        daily_bars(hours)
-        .select("*", F.explode(periods).alias("period", "period_start"))
-        .groupBy(*SERIES, "period", "period_start")
-        .agg(
-            *bar_reducers("day"),
-            F.try_divide(F.sum("quote_volume"), F.sum("volume")).alias("vwap"),
-            F.sum("hours").alias("hours"),
-        )
-    )
-
-
-def turnover_bars(minutes: DataFrame, size: int = 1_000_000) -> DataFrame:
-    """One bar per ``size`` units of traded value. Minutes are not split, so numbers can skip."""
-    traded = (
-        MINUTES.index(minutes)
-        .filter(" AND ".join(f"{name} > 0" for name in (*PRICES, "quote_volume")))
-        .filter(F.col("quote_volume") < TURNOVER_LIMIT)
-        .withColumn("turnover", F.floor("quote_volume"))
-    )
-    return (
-        MINUTES.carry(traded, earlier_turnover=total(F.col("turnover")))
-        .groupBy(*SERIES, F.expr(f"earlier_turnover DIV {size:d}").alias("bar_no"))
-        .agg(
-            MINUTES.time(F.min(MINUTES.slot)).alias("first_minute"),
-            MINUTES.time(F.max(MINUTES.slot)).alias("last_minute"),
-            F.min_by("open", MINUTES.slot).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", MINUTES.slot).alias("close"),
-            F.sum("turnover").alias("turnover"),
-            F.count("*").alias("minutes"),
-        )
-    )

@@ -58,7 +58,7 @@ def import_files(
     """Load history files into a store, with a column for every label that any of them has."""
     scan = scan_history_files(banner_csv.list_history_files(store.spark, folder, markets), audit)
     found = scan.layouts.select(F.explode("label_names")).distinct().take(MAX_LABEL_COLUMNS + 1)
-    headers = sorted(name for name, in found)
+    headers = sorted(row[0] for row in found)
     pairs = label_pairs(headers)
     if len(headers) > MAX_LABEL_COLUMNS or len(set(pairs.values())) < len(headers):
         raise ValueError(f"These labels cannot each become a column: {headers}")
@@ -83,7 +83,7 @@ def merge_into_files(
     staged = without_leveraged(workspace.staging.read(markets), symbols)
     labels = banner_csv.label_map(staged.columns).alias("labels")
     batches = checkpoint(staged.select(*HOURLY_COLUMNS, labels, "staged_at"))
-    series = batches.select(*SERIES).distinct()
+    series = checkpoint(without_leveraged(workspace.staging.layouts(markets), symbols))
 
     listing = banner_csv.list_history_files(workspace.spark, folder, markets)
     listing = listing.join(series, list(SERIES), "left_semi")
@@ -93,10 +93,10 @@ def merge_into_files(
         originals = files.with_content(listing.join(unreadable, list(FILE), "left_semi"))
         files.write_files(originals, workspace.path("unreadable_history"))
 
-    headers = [pair.header for pair in label_pairs(staged.columns).values()]
-    new_names = F.lit(headers).cast("array<string>")
-    layouts = series.join(scan.layouts, list(SERIES), "left").withColumn(
-        "label_names", F.coalesce(F.array_union("label_names", new_names), new_names)
+    old_layouts = scan.layouts.withColumnRenamed("label_names", "old_names")
+    layouts = series.join(old_layouts, list(SERIES), "left").select(
+        *SERIES,
+        F.coalesce(F.array_union("old_names", "label_names"), "label_names").alias("label_names"),
     )
     receipts = banner_csv.rewrite_history(replace_tail(scan.rows, batches), layouts, folder, banner)
     workspace.audit.append("merged_files", receipts.drop("banner", "header"))

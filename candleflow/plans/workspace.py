@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from candleflow.runtime import work_folder
+from candleflow.runtime import require_shared, work_folder
 from candleflow.sources.audit import AuditLog
 from candleflow.sources.staging import Staging
 
@@ -19,6 +19,9 @@ class Workspace:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        require_shared(self.spark, self.root)
+
     @classmethod
     def create(cls, spark: SparkSession, name: str) -> "Workspace":
         """A new workspace in the session's shared folder."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleflow.operators import gaps, indicators, quality, resample
+from candleflow.operators import gaps, indicators, quality, resample, rollups
 from candleflow.operators.minutes import fill_minutes, usable_bars, with_average_prices
 from candleflow.plans.transform import accept_minutes
 from candleflow.plans.workspace import Workspace
@@ -40,12 +40,12 @@ def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_timeframe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of 5 and 15 minutes, hours from half past, 4 hours and days, in one pass."""
-    return resample.resample_frames(inputs.minutes(spark, data_dir))
+    return rollups.resample_frames(inputs.minutes(spark, data_dir))
 
 
 def turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that each hold a million USDT of trading, however long that takes."""
-    return resample.turnover_bars(inputs.minutes(spark, data_dir))
+    return rollups.turnover_bars(inputs.minutes(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleflow.operators import cross_section, indicators, peers, resample
+from candleflow.operators import cross_section, indicators, peers, rollups
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.similar_days import similar_days
 from candleflow.queries.inputs import history, sound_history
@@ -10,7 +10,7 @@ from candleflow.queries.inputs import history, sound_history
 
 def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hours as daily, weekly and monthly bars."""
-    return resample.calendar_bars(sound_history(spark, data_dir))
+    return rollups.calendar_bars(sound_history(spark, data_dir))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

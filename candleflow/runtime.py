@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a bare path on a cluster, where each machine would take it for its own disk."""
+    if not _is_local(spark) and not urlparse(folder).scheme:
+        raise ValueError(f"On a cluster, give {folder} as a full URI of shared storage")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """URI of a new, unused folder on shared storage."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,7 +17,7 @@ from candleflow.functions import clock, names
 from candleflow.functions.barriers import label_pairs
 from candleflow.functions.numbers import format_double, parse_double, parse_whole
 from candleflow.operators.skew import join_lookup, top_places
-from candleflow.runtime import checkpoint, scratch_table, task_count
+from candleflow.runtime import checkpoint, require_shared, scratch_table, task_count
 from candleflow.schema import (
     BAR_KEY,
     CSV_COLUMNS,
@@ -220,6 +220,7 @@ def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str)
     The format forces a series through one writer. Lines are rendered before the shuffle and sorted
     by Spark, which can spill, so the writer only appends one batch at a time.
     """
+    require_shared(lines.sparkSession, folder)
     if "\n" in banner:
         raise ValueError("the banner must be a single line")
 

@@ -7,6 +7,7 @@ Folders are local paths or URIs of shared storage (``hdfs://``, ``s3a://``, ``gs
 
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
@@ -29,18 +30,30 @@ BATCH_BYTES = 16 << 20
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 _NAME_BYTES = 255
+_URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?/?(?P<path>.*)", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3"}
 _LISTING = pa.schema(
     {"market": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "path": pa.string()}
 )
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_connections: dict[tuple[str, str], fs.FileSystem] = {}
+
+
+class _Connections(dict[tuple[str, str], fs.FileSystem]):
+    """Open file systems. They stay behind when task code is shipped; each task opens its own."""
+
+    def __reduce__(self) -> tuple:
+        return dict, ()
+
+
+_connections = _Connections()
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:") or "://" not in uri:
-        return fs.LocalFileSystem(), os.path.abspath(uri.removeprefix("file:"))
-    scheme, _, rest = uri.replace("s3a://", "s3://").partition("://")
-    authority, _, path = rest.partition("/")
+    match = _URI.fullmatch(uri)
+    if not match or match["scheme"] == "file":
+        return fs.LocalFileSystem(), os.path.abspath(f"/{match['path']}" if match else uri)
+    scheme, authority, path = match.groups(default="")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
     if (scheme, authority) not in _connections:
         system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         _connections[scheme, authority] = fs.SubTreeFileSystem(root, system)

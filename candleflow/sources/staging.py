@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import label_pairs
 from candleflow.runtime import checkpoint
-from candleflow.schema import CSV_COLUMNS, HOURLY_COLUMNS, SERIES, TIME, value_type
+from candleflow.schema import CSV_COLUMNS, HOURLY_VALUES, SERIES, TIME, value_type
 from candleflow.sources import files
 from candleflow.sources.store import in_file_order
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table, in_markets
@@ -49,39 +50,41 @@ class Staging:
         writer.options(**_CSV_OPTIONS).csv(target)
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 
-    def _finished_writes(self) -> dict[str, list[str]]:
-        targets = (f"{self.folder}/{name}" for name in files.subfolders(self.folder))
-        markers = {target: files.read_note(f"{target}/{_FINISHED}") for target in targets}
-        return {target: json.loads(text) for target, text in markers.items() if text}
-
-    def _combine(self, parts: list[DataFrame], markets: Sequence[str] | None) -> DataFrame:
-        parts = parts or [empty_table(self.spark, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP")]
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        return in_markets(rows, markets)
-
     def read(self, markets: Sequence[str] | None = None) -> DataFrame:
         """All finished batches, with label columns under their table names."""
         types = {TIME: "TIMESTAMP", "symbol": "STRING"}
         fields = [f"{name} {types.get(name) or value_type(name)}" for name in CSV_COLUMNS]
-        values = [name for name in HOURLY_COLUMNS if name not in SERIES]
         parts = []
         for target, headers in self._finished_writes().items():
             schema = ", ".join([*fields, *(f"`{header}` INT" for header in headers), _FOLDER_TYPES])
-            labels = (
-                f"`{header}` AS {pair.column}" for header, pair in label_pairs(headers).items()
-            )
+            labels = (f"`{name}` AS {pair.column}" for name, pair in label_pairs(headers).items())
             with files.batched_discovery(self.spark):
                 rows = self.spark.read.options(mode="FAILFAST", **_CSV_OPTIONS).csv(target, schema)
-            parts.append(rows.selectExpr(*_KEYS, *values, *labels))
-        return self._combine(parts, markets)
+            parts.append(rows.selectExpr(*_KEYS, TIME, *HOURLY_VALUES, *labels))
+        return in_markets(self._union(parts, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP"), markets)
+
+    def layouts(self, markets: Sequence[str] | None = None) -> DataFrame:
+        """Each finished series with the ``label_names`` of its batches. No CSV is opened."""
+        schema, parts = f"{files.BINARY_FILE_SCHEMA}, {_FOLDER_TYPES}", []
+        for target, headers in self._finished_writes().items():
+            if files.subfolders(target):
+                with files.batched_discovery(self.spark):
+                    listing = self.spark.read.load(target, "binaryFile", schema)
+                names = F.from_json(F.lit(json.dumps(headers)), "ARRAY<STRING>")
+                parts.append(listing.selectExpr(*_KEYS).select(*SERIES, names.alias("names")))
+        batches = self._union(parts, "market STRING, symbol STRING, names ARRAY<STRING>")
+        merged = F.array_distinct(F.flatten(F.sort_array(F.collect_list("names"))))
+        return in_markets(batches, markets).groupBy(*SERIES).agg(merged.alias("label_names"))
 
     def finished_series(self, markets: Sequence[str] | None = None) -> DataFrame:
-        """The series that have a finished batch, found from folder names alone."""
-        schema = f"{files.BINARY_FILE_SCHEMA}, {_FOLDER_TYPES}"
-        with files.batched_discovery(self.spark):
-            parts = [
-                self.spark.read.load(target, "binaryFile", schema).selectExpr(*_KEYS)
-                for target in self._finished_writes()
-                if files.subfolders(target)
-            ]
-        return self._combine(parts, markets).select(*SERIES).distinct()
+        """The series that have a finished batch."""
+        return self.layouts(markets).select(*SERIES)
+
+    def _finished_writes(self) -> dict[str, list[str]]:
+        targets = (f"{self.folder}/{name}" for name in files.subfolders(self.folder))
+        markers = {target: files.read_note(f"{target}/{_FINISHED}") for target in targets}
+        return {target: json.loads(text) for target, text in markers.items() if text}
+
+    def _union(self, parts: list[DataFrame], schema_if_none: str) -> DataFrame:
+        parts = parts or [empty_table(self.spark, schema_if_none)]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

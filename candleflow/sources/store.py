@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candleflow.runtime import checkpoint, task_count
+from candleflow.runtime import checkpoint, require_shared, task_count
 from candleflow.schema import SERIES, TIME
 from candleflow.sources import files
 
@@ -30,6 +30,9 @@ class Store:
     partition_by: tuple[str, ...] = SERIES
     order_by: tuple[str, ...] = (TIME,)
 
+    def __post_init__(self) -> None:
+        require_shared(self.spark, self.folder)
+
     @property
     def _schema_file(self) -> str:
         return f"{self.folder}/_schema.json"
@@ -77,7 +80,7 @@ class Store:
         makes of the written rows.
         """
         self.recover()
-        with self._saved(rows) as saved:
+        with self._updating(rows) if self.exists() else self._creating(rows) as saved:
             self._swap_in(saved)
             return checkpoint(summarise(saved)) if summarise else None
 
@@ -88,24 +91,28 @@ class Store:
             files.write_bytes(self._pending_file, b"")
 
     @contextmanager
-    def _saved(self, rows: DataFrame) -> Iterator[DataFrame]:
-        schema = self.schema()
-        if schema is None:
-            # A new table has nothing to lose, and comes into being only after the swap.
-            yield checkpoint(rows)
-            self._save_schema(rows.schema.fields)
-            return
+    def _creating(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """A new table has nothing to lose. An empty schema file claims its folder until the end."""
+        if files.read_note(self._schema_file) is None and files.subfolders(self.folder):
+            raise FileExistsError(f"{self.folder} holds other data than a store")
+        files.write_bytes(self._schema_file, b"")
+        yield checkpoint(rows)
+        self._save_schema(rows.schema)
+
+    @contextmanager
+    def _updating(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep a copy of the rows, named in the pending file, for as long as the swap takes."""
+        widened = _widened(self.schema(), rows.schema.toNullable())
         with files.temporary_folder(self.folder, "_pending-") as folder:
             copy = f"{folder}/rows"
             rows.write.parquet(copy)
-            added = [field for field in rows.schema if field.name not in schema.names]
-            self._save_schema(schema.fields + added)
+            self._save_schema(widened)
             files.write_bytes(self._pending_file, copy.removeprefix(self.folder).encode())
             yield self.spark.read.schema(rows.schema).parquet(copy)
             files.write_bytes(self._pending_file, b"")
 
-    def _save_schema(self, fields: list) -> None:
-        files.write_bytes(self._schema_file, StructType(fields).toNullable().json().encode())
+    def _save_schema(self, schema: StructType) -> None:
+        files.write_bytes(self._schema_file, schema.toNullable().json().encode())
 
     def _swap_in(self, rows: DataFrame) -> None:
         (
@@ -117,6 +124,13 @@ class Store:
         )
 
 
+def _widened(stored: StructType, written: StructType) -> StructType:
+    for field in written:
+        if field.name in stored.names and field.dataType != stored[field.name].dataType:
+            raise TypeError(f"{field.name} is stored as {stored[field.name].dataType}")
+    return StructType([*stored, *(field for field in written if field.name not in stored.names)])
+
+
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     """Arrange rows so that a small partition gets one file and a large one several, in order."""
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candleflow.operators import minutes, resample
-from candleflow.operators.resample import Frame
+from candleflow.operators.rollups import Frame, resample_frames
 from candleflow.schema import AVERAGES, MINUTE_COLUMNS, PRICES, TIME
 from candleflow.sources.tables import read_table
 from tests.awkward import ragged_minute
@@ -105,5 +105,5 @@ def test_resampling_equals_filling_every_minute_first(spark, seed):
             minute += chance.choice([1, 1, 1, 2, 3, 4, 5, 57])
     bars, frames = clean(spark, rows), [Frame(60), Frame(120, 60)]
     # A frame of one minute makes all frames start from the filled minutes.
-    filled_first = resample.resample_frames(bars, [Frame(1), *frames]).filter("width_minutes > 1")
-    assert_same(resample.resample_frames(bars, frames), filled_first)
+    filled_first = resample_frames(bars, [Frame(1), *frames]).filter("width_minutes > 1")
+    assert_same(resample_frames(bars, frames), filled_first)

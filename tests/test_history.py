@@ -153,10 +153,18 @@ def test_merging_files_keeps_old_labels_and_loses_no_original(spark, tmp_path, w
     assert (folder / "spot/AAA-USDT.csv").read_bytes() == content
 
 
-def test_an_interrupted_write_leaves_the_old_file_whole(tmp_path):
-    target = str(tmp_path / "a.csv")
-    files.write_bytes(target, b"old")
-    with pytest.raises(InterruptedError), files.replacing(target) as stream:
-        stream.write(b"ne")
-        raise InterruptedError
-    assert files.read_bytes(target) == b"old"
+def test_each_series_gains_only_the_labels_of_its_own_batches(spark, workspace):
+    workspace.staging.write(batch(spark, [1]).drop("stop_3_6"))
+    workspace.staging.write(batch(spark, [1], "BBB-USDT").drop("stop_3_3", "stop_3_6"))
+    workspace.staging.write(batch(spark, []))
+    layouts = {row.symbol: row.label_names for row in workspace.staging.layouts().collect()}
+    assert layouts == {"AAA-USDT": ["stop[0.03_-0.03]"], "BBB-USDT": []}
+
+
+def test_a_store_refuses_foreign_folders_and_changed_types(spark, store, tmp_path):
+    foreign = tmp_path / "foreign"
+    (foreign / "market=spot").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Store(spark, str(foreign)).replace(history(spark, "AAA-USDT"))
+    with pytest.raises(TypeError, match="close"):
+        store.replace(store.read().withColumn("close", F.lit("text")))

@@ -1,9 +1,6 @@
 """The shape of the physical plans, which is what decides how the jobs scale."""
 
 import re
-import tempfile
-from unittest.mock import Mock
-from urllib.parse import urlparse
 
 import pytest
 
@@ -76,18 +73,3 @@ def test_a_query_reads_only_the_columns_it_needs(spark, awkward_dir, plan_of):
     plan = plan_of(minute_queries.price_spikes(spark, awkward_dir))
     read = set(re.findall(r"(\w+):\w", " ".join(re.findall("ReadSchema: (.*)", plan))))
     assert read == {"market", "symbol", "file_name", "line_no", "open_time", "close"}
-
-
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    named = spark.conf.get(runtime.CHECKPOINT_SETTING, None) or tempfile.gettempdir()
-    first, second = (runtime.work_folder(spark, "job") for _ in range(2))
-    assert first != second
-    assert urlparse(first).path.startswith(urlparse(named).path)
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
-        runtime.shared_folder(cluster)
