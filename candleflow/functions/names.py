@@ -82,7 +82,7 @@ def is_daily_file(file_name: Column, suffix: str) -> Column:
 def archive_name(symbol: Column, granularity: Column, period_start: Column) -> Column:
     """File name of a symbol's ``monthly`` or ``daily`` archive."""
     day = period_start.cast("string")
-    period = F.when(granularity == "monthly", F.substring_index(day, "-", 2)).otherwise(day)
+    period = F.when(granularity == "daily", day).otherwise(F.substring_index(day, "-", 2))
     return F.concat(symbol, F.lit(f"-{INTERVAL}-"), period, F.lit(ARCHIVE_SUFFIX))
 
 

@@ -27,7 +27,8 @@ def save_catalog(fetcher: Fetcher, market: str, url: str, folder: str) -> None:
 def saved_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<market>/*.json`` as catalog responses, dated by their last change."""
     path = F.col("_metadata.file_path")
-    return spark.read.text(f"{folder}/*", wholetext=True, pathGlobFilter="*.json").select(
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64(path).alias("response_id"),
         F.url_decode(F.element_at(F.split(path, "/"), -2)).alias("market"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

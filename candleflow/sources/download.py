@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -68,11 +69,18 @@ class HttpSource:
     proxies: Mapping[str, str] | None = None
     timeout_seconds: float = 60
 
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        # Building one loads the trusted certificates, which takes longer than most requests.
+        return urllib.request.build_opener(urllib.request.ProxyHandler(self.proxies))
+
+    def __reduce__(self) -> tuple:
+        return HttpSource, (self.proxies, self.timeout_seconds)
+
     def read(self, market: str, file_name: str, url: str) -> bytes:
-        opener = urllib.request.build_opener(urllib.request.ProxyHandler(self.proxies))
         address = urllib.parse.quote(url, safe=_URL_SYNTAX)
         try:
-            with opener.open(address, timeout=self.timeout_seconds) as answer:
+            with self._opener.open(address, timeout=self.timeout_seconds) as answer:
                 return answer.read()
         except urllib.error.URLError as error:
             is_absent = getattr(error, "code", None) == HTTP_NOT_FOUND
