@@ -7,7 +7,7 @@ strict. Each barrier is searched for once, and a pair's label only compares two
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,7 +205,7 @@ def forward_excursions(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The best and worst price of each path relative to its entry, and when they first occur."""
     final = F.col("horizon_price")
 
-    def excursion(name: str, prices: str, extreme: str, pick) -> list[Column]:
+    def excursion(name: str, prices: str, extreme: str, pick: Callable) -> list[Column]:
         price = pick(extreme, final)
         inside = (F.array_position(prices, F.col(extreme)) - 1).cast("int")
         return [

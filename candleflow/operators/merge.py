@@ -51,7 +51,8 @@ def replace_tail(history: DataFrame, batches: DataFrame) -> DataFrame:
     """The history after all batches. Columns that one side lacks are null on its rows."""
     if "staged_at" in history.columns:
         row = [*BAR_KEY, "staged_at"]
-        history = history.join(batches.select(*row), row, "left_anti")
+        repeats = history.select(*row).join(batches.select(*row), row, "left_semi")
+        history = join_lookup(history, repeats, row, "left_anti", spread_by=[TIME])
     return _with_fate(history, batches).filter(~F.col("is_cut")).drop("is_incoming", "is_cut")
 
 

@@ -15,6 +15,8 @@ from candleflow.schema import SERIES
 # A tile holds about this many series or this many returns, whichever is reached first.
 TILE_SERIES = 1_024
 TILE_RETURNS = 4_000_000
+# Even a small market is cut into this many tiles, which makes ten tasks.
+MIN_TILES = 4
 # A variance below this share of the sum of squares is too inexact when taken from sums.
 _CANCELLATION = 1e-4
 
@@ -28,29 +30,10 @@ def correlated_peers(
     series are hashed into tiles of bounded size, a task multiplies two tiles as matrices, and only
     each series' best few leave the task.
     """
-    point = F.struct(HOURS.slot, F.log("growth").alias("change"))
-    segments = checkpoint(
-        with_growth(hours)
-        .groupBy(*HOURS.partition)
-        .agg(F.collect_list(point).alias("points"))
-        .selectExpr(*HOURS.partition, f"points.{HOURS.slot} AS hours", "points.change AS returns")
-    )
-    eligible = (
-        segments.groupBy(*SERIES)
-        .agg(F.sum(F.size("returns")).alias("length"))
-        .filter(F.col("length") >= min_hours)
-    )
-    tile_counts = eligible.groupBy("market").agg(
-        F.ceil(
-            F.greatest(F.count("*") / tile_series, F.sum("length") / TILE_RETURNS)
-        ).alias("tiles")
-    )
-    long_enough = segments.join(eligible, list(SERIES), "left_semi")
-    tiled = join_lookup(long_enough, tile_counts, ["market"], spread_by=["symbol"])
+    tiled = _with_tiles(_comparable_segments(hours, min_hours), tile_series)
     task = ["market", "first_tile", "second_tile"]
     candidates = (
-        tiled.withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("first_tile", F.least("tile", "other"))
         .withColumn("second_tile", F.greatest("tile", "other"))
         .repartition(task_count(hours.sparkSession), *task)
@@ -66,6 +49,38 @@ def correlated_peers(
     )
 
 
+def _comparable_segments(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Each series' ``hours`` and ``returns`` per block, without those that can never be compared.
+
+    That leaves out short series, and the blocks in which a long series is alone in its market.
+    """
+    point = F.struct(HOURS.slot, F.log("growth").alias("change"))
+    segments = checkpoint(
+        with_growth(hours)
+        .groupBy(*HOURS.partition)
+        .agg(F.collect_list(point).alias("points"))
+        .selectExpr(*HOURS.partition, f"points.{HOURS.slot} AS hours", "points.change AS returns")
+    )
+    lengths = segments.groupBy(*SERIES).agg(F.sum(F.size("returns")).alias("length"))
+    long_enough = lengths.filter(F.col("length") >= min_hours)
+    eligible = segments.join(long_enough, list(SERIES), "left_semi")
+    market_block = ["market", HOURS.block]
+    shared = eligible.groupBy(*market_block).count().filter(F.col("count") > 1)
+    return join_lookup(eligible, shared, market_block, "left_semi", spread_by=["symbol"])
+
+
+def _with_tiles(segments: DataFrame, tile_series: int) -> DataFrame:
+    """Add each series' ``tile`` and the number of ``tiles`` of its market."""
+    needed = F.greatest(
+        F.lit(MIN_TILES),
+        F.ceil(F.count_distinct("symbol") / tile_series),
+        F.ceil(F.sum(F.size("returns")) / TILE_RETURNS),
+    )
+    counts = segments.groupBy("market").agg(needed.alias("tiles"))
+    counted = join_lookup(segments, counts, ["market"], spread_by=["symbol"])
+    return counted.withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
+
+
 def _best_of_tiles(key: tuple, segments: pd.DataFrame, peers: int, min_hours: int) -> pd.DataFrame:
     """The best peers that each series of two tiles has in the other tile."""
     market, first_tile, second_tile = key

@@ -1,6 +1,8 @@
 """Deciding from minute bars which barrier came first when both were crossed in the same hour."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import DEFAULT_GRID, SAME_BAR, BarrierGrid, barrier_label
@@ -26,7 +28,7 @@ def resolve_ties(minutes: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFr
     ties = checkpoint(_ties(hours, grid))
     prices = _minute_prices(ties.select(*_TIE_HOUR).distinct(), hours, minutes)
 
-    def first_minute(is_crossing):
+    def first_minute(is_crossing: Callable[[Column], Column]) -> Column:
         return MINUTES.time(F.get(F.filter("prices", is_crossing), 0)[MINUTES.slot])
 
     return (

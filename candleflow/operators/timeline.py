@@ -163,26 +163,16 @@ class Timeline:
 
     def carry(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add, under each given name, an aggregate over all strictly earlier rows of the series."""
-        rows = self.index(rows)
-        summaries = rows.groupBy(*self.partition).agg(
-            *(
-                carry.summarise(carry.value, self.slot).alias(name)
-                for name, carry in carries.items()
-            )
-        )
         earlier_blocks, earlier_rows = preceding(self.block_window()), preceding(self.window())
-        carried = summaries.withColumns(
-            {
-                name: carry.running(F.col(name)).over(earlier_blocks)
-                for name, carry in carries.items()
-            }
-        )
-        return rows.join(carried, self.partition).withColumns(
-            {
-                name: carry.combine(carry.running(carry.value).over(earlier_rows), F.col(name))
-                for name, carry in carries.items()
-            }
-        )
+        summaries, inherited, combined = [], {}, {}
+        for name, carry in carries.items():
+            summaries.append(carry.summarise(carry.value, self.slot).alias(name))
+            inherited[name] = carry.running(F.col(name)).over(earlier_blocks)
+            inside = carry.running(carry.value).over(earlier_rows)
+            combined[name] = carry.combine(inside, F.col(name))
+        rows = self.index(rows)
+        blocks = rows.groupBy(*self.partition).agg(*summaries).withColumns(inherited)
+        return rows.join(blocks, self.partition).withColumns(combined)
 
     def compound(self, rows: DataFrame, **factors: str) -> DataFrame:
         """Add running products, own row included, of the named columns of positive factors."""
@@ -234,6 +224,7 @@ class Timeline:
         block_start = F.col(self.block) * self.block_size
         block_end = F.least(block_start + self.block_size - 1, "last_slot")
 
+        # A row expands to itself and the gap after it; a block's first row also to the gap before.
         spans = {
             "span_start": F.nvl2(
                 F.lag(slot).over(window), slot, F.greatest(block_start, "first_slot")
@@ -256,7 +247,7 @@ class Timeline:
 
         return (
             self._calendar(rows, previous, upcoming)
-            .join(rows, self.partition, "left")
+            .join(rows.hint("merge"), self.partition, "left")
             .withColumns(spans)
             .withColumnRenamed(self.slot, "source_slot")
             .withColumn(self.slot, F.explode(F.sequence("span_start", "span_end")))

@@ -5,7 +5,7 @@ Label columns differ from file to file, so rows hold their labels as a map from
 
 import io
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -52,7 +52,7 @@ def _with_symbol(rows: DataFrame) -> DataFrame:
     return rows.withColumn("symbol", names.without_suffix(F.col("file_name"), names.CSV_SUFFIX))
 
 
-def _file_pieces(content: bytes) -> Iterable[dict]:
+def _file_pieces(content: bytes) -> Iterator[dict]:
     """One record for the file itself and, if it is usable, its data lines in pieces."""
     try:
         deque(files.text_pieces(io.BytesIO(content), ENCODING), maxlen=0)
@@ -144,7 +144,7 @@ class HistoryScan:
     def rows(self) -> DataFrame:
         """One hourly bar per series and time, from the last accepted line, with its ``labels``."""
         accepted = self._parsed.filter("line_no IS NOT NULL AND reason IS NULL")
-        latest = top_places(accepted, BAR_KEY[::-1], [F.desc("line_no")], 1)
+        latest = top_places(accepted, [TIME, *SERIES], [F.desc("line_no")], 1)
         return latest.select(*HOURLY_COLUMNS, "labels")
 
 

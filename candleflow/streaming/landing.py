@@ -24,7 +24,7 @@ INGESTED_SCHEMA = ", ".join(
 
 
 def arriving_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``market``, ``file_name`` and ``path`` of archives as they land.
+    """The listing of a landing folder's archives, as a stream.
 
     Spark's file stream passes over empty files and over names that begin with ``_`` or ``.``.
     """
@@ -40,6 +40,7 @@ def arriving_archives(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             F.element_at(parts, -2).alias("market"),
             F.element_at(parts, -1).alias("file_name"),
+            F.col("length").alias("size_bytes"),
             "path",
         )
     )
@@ -56,16 +57,7 @@ def ingest_archives(
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(arrived)
-        expected = arrived.withColumn(
-            "file_name", F.concat("file_name", F.lit(names.SIDECAR_SUFFIX))
-        )
-        sidecars = list_sidecars(spark, folder).join(expected, list(FILE), "left_semi")
-        verdicts = landing.verify_checksums(files.with_content(arrived), read_sidecars(sidecars))
-        unverified = checkpoint(
-            verdicts.filter(F.col("verdict") != "match").select(
-                *FILE, F.col("verdict").alias("reason")
-            )
-        )
+        unverified = checkpoint(_unverified(arrived, list_sidecars(spark, folder)))
         scan = ArchiveScan(arrived.join(unverified, list(FILE), "left_anti"))
         append_batch(scan.faults.drop("symbol").unionByName(unverified), rejects_table, batch_id)
         append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
@@ -73,6 +65,17 @@ def ingest_archives(
     return schedule.for_each_batch(arriving_archives(spark, folder), ingest)
 
 
+def _unverified(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """The listed archives that do not match a listed sidecar. Only their own sidecars are read."""
+    own_names = archives.withColumn("file_name", F.concat("file_name", F.lit(names.SIDECAR_SUFFIX)))
+    bodies = read_sidecars(sidecars.join(own_names, list(FILE), "left_semi"))
+    return (
+        landing.verify_checksums(files.with_content(archives), bodies)
+        .filter(F.col("verdict") != "match")
+        .select(*FILE, F.col("verdict").alias("reason"))
+    )
+
+
 def paired_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Join a stream of archives to a stream of sidecars; either may come first, by any delay.
 
@@ -104,14 +107,12 @@ def track_fetch_health(tries: DataFrame, store: Store, schedule: Schedule) -> St
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         store.recover()
-        windows = checkpoint(
-            changed.withColumn("month", F.trunc(clock.utc_date("window_start"), "month"))
-        )
+        month = F.trunc(clock.utc_date("window_start"), "month")
+        windows = checkpoint(changed.withColumn("month", month))
         if store.exists():
-            others = store.read_partitions(windows).join(
-                windows, ["market", "window_start"], "left_anti"
-            )
-            windows = windows.unionByName(others)
+            stored = store.read_partitions(windows)
+            unchanged = stored.join(windows, ["market", "window_start"], "left_anti")
+            windows = windows.unionByName(unchanged)
         store.replace(windows)
 
     return schedule.for_each_batch(landing.fetch_health(tries), upsert, mode="update")

@@ -60,7 +60,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             )
 
 
-def assert_rows(actual: DataFrame, expected: list[dict]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: list[dict]) -> None:
     """Compare with rows given as dicts, which may hold more than the table's columns."""
     assert expected
     actual = as_arrow(actual)

@@ -4,13 +4,20 @@ import pytest
 
 from candleflow.cli import all_queries
 from candleflow.queries import sql
+from tests.background import started
 from tests.compare import assert_same, connect, run_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if sql.has_statement(name)}
+NAMES = [name for name in all_queries() if sql.has_statement(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with started(spark, data_dir, NAMES) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_its_statement(result_of, data_dir, name):
     expected = run_sql(connect(data_dir), sql.statement(name))
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert_same(result_of(name), expected)

@@ -6,12 +6,33 @@ import pyarrow.parquet as pq
 import pytest
 
 from candleflow.functions.barriers import DEFAULT_GRID, label_pairs
-from candleflow.queries import archives, history, sql, streams
+from candleflow.queries import sql
 from candleflow.schema import CSV_COLUMNS, TIME
 from tests import plain
+from tests.background import started
 from tests.builders import arrow_table
 from tests.compare import assert_rows, assert_same, connect, records, run_sql
 
+NAMES = [
+    "zip_explode",
+    "candle_csv_scan",
+    "symbol_quarantine",
+    "stream_archive_ingest",
+    "transform_archives",
+    "resume_transform",
+    "refresh_markets",
+    "refresh_history_files",
+    "banner_csv_import",
+    "merge_history_files",
+    "banner_csv_export",
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with started(spark, data_dir, NAMES) as results:
+        yield results
+
 
 @pytest.fixture(scope="module")
 def scanned(data_dir):
@@ -61,17 +82,17 @@ def refreshed(data_dir, scanned):
     return stated_for_archives(data_dir, "incremental_refresh", passed)
 
 
-def test_zip_explode(spark, data_dir, scanned):
+def test_zip_explode(result_of, scanned):
     expected = [line for archive in scanned for line in archive.lines]
-    assert_rows(archives.zip_explode(spark, data_dir), expected)
+    assert_rows(result_of("zip_explode"), expected)
 
 
-def test_candle_csv_scan(spark, data_dir, scanned):
+def test_candle_csv_scan(result_of, scanned):
     expected = [bar for archive in scanned for bar in archive.bars()]
-    assert_rows(archives.candle_csv_scan(spark, data_dir), expected)
+    assert_rows(result_of("candle_csv_scan"), expected)
 
 
-def test_symbol_quarantine(spark, data_dir, scanned):
+def test_symbol_quarantine(result_of, scanned):
     series = [archive.series for archive in scanned]
     expected = [
         archive.file
@@ -83,25 +104,25 @@ def test_symbol_quarantine(spark, data_dir, scanned):
         for archive in scanned
         if archive.fault
     ]
-    assert_rows(archives.symbol_quarantine(spark, data_dir), expected)
+    assert_rows(result_of("symbol_quarantine"), expected)
 
 
-def test_stream_archive_ingest(spark, data_dir, scanned):
+def test_stream_archive_ingest(result_of, data_dir, scanned):
     verdicts = {
         (row["market"], row["file_name"]): row["verdict"]
         for row in stated(data_dir, "checksum_verify")
     }
     verified = [archive for archive in scanned if verdicts[tuple(archive.file.values())] == "match"]
     expected = [bar for archive in verified for bar in archive.bars()]
-    assert_rows(streams.stream_archive_ingest(spark, data_dir), expected)
+    assert_rows(result_of("stream_archive_ingest"), expected)
 
 
-def test_transform_archives(spark, data_dir, scanned):
+def test_transform_archives(result_of, data_dir, scanned):
     expected = stated_for_archives(data_dir, "hourly_labelled", scanned)
-    assert_same(archives.transform_archives(spark, data_dir), expected)
+    assert_same(result_of("transform_archives"), expected)
 
 
-def test_resume_transform(spark, data_dir, scanned):
+def test_resume_transform(result_of, data_dir, scanned):
     staged = stated(data_dir, "staged_csv_roundtrip")
     made = records(stated_for_archives(data_dir, "hourly_bars", scanned))
     expected = []
@@ -124,38 +145,38 @@ def test_resume_transform(spark, data_dir, scanned):
                 "quote_volume": sum(row["quote_volume"] for row in hours) if hours else None,
             }
         )
-    assert_rows(archives.resume_transform(spark, data_dir), expected)
+    assert_rows(result_of("resume_transform"), expected)
 
 
-def test_refresh_markets(spark, data_dir, refreshed):
+def test_refresh_markets(result_of, refreshed):
     assert any(refreshed["is_new"].to_pylist())
-    assert_same(history.refresh_markets(spark, data_dir), refreshed)
+    assert_same(result_of("refresh_markets"), refreshed)
 
 
-def test_refresh_history_files(spark, data_dir, refreshed):
+def test_refresh_history_files(result_of, refreshed):
     expected = list(map(as_file_row, records(refreshed)))
-    assert_rows(history.refresh_history_files(spark, data_dir), expected)
+    assert_rows(result_of("refresh_history_files"), expected)
 
 
 def imported(data_dir):
     return plain.history_rows(pq.read_table(f"{data_dir}/history_files.parquet").to_pylist())
 
 
-def test_banner_csv_import(spark, data_dir):
-    assert_rows(history.banner_csv_import(spark, data_dir), imported(data_dir))
+def test_banner_csv_import(result_of, data_dir):
+    assert_rows(result_of("banner_csv_import"), imported(data_dir))
 
 
-def test_merge_history_files(spark, data_dir):
+def test_merge_history_files(result_of, data_dir):
     merged = [as_file_row(row) for row in stated(data_dir, "replace_tail") if row["staged_at"]]
     kept = [
         row
         for row in imported(data_dir)
         if not any(series_of(new) == series_of(row) and new[TIME] <= row[TIME] for new in merged)
     ]
-    assert_rows(history.merge_history_files(spark, data_dir), kept + merged)
+    assert_rows(result_of("merge_history_files"), kept + merged)
 
 
-def test_banner_csv_export(spark, data_dir):
+def test_banner_csv_export(result_of, data_dir):
     expected = [
         {
             "market": row["market"],
@@ -168,4 +189,4 @@ def test_banner_csv_export(spark, data_dir):
         }
         for row in stated(data_dir, "history_store")
     ]
-    assert_rows(history.banner_csv_export(spark, data_dir).drop("size_bytes"), expected)
+    assert_rows(result_of("banner_csv_export").drop("size_bytes"), expected)
