@@ -12,12 +12,14 @@ from candleflow.operators import backfill, catalog
 from candleflow.operators.landing import verify_checksums
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
-from candleflow.schema import FILE
+from candleflow.schema import FILE, SERIES
 from candleflow.sources import files
 from candleflow.sources.archives import list_archives, list_sidecars, read_sidecars
 from candleflow.sources.download import FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
 from candleflow.sources.tables import in_markets
 
+_EVENTS = "download_events"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -97,6 +99,18 @@ def acquire(
     return fetched.unionByName(checkpoint(kept.select(*OUTCOME_COLUMNS)))
 
 
+def given_up(workspace: Workspace, landed: DataFrame) -> DataFrame:
+    """The series with an archive that failed or never verified, and has not landed since."""
+    if not workspace.audit.has(_EVENTS):
+        return landed.select(*SERIES).limit(0)
+    return (
+        workspace.audit.read(_EVENTS)
+        .filter((F.col("status") == FAILED) | (F.col("verdict") != "match"))
+        .join(landed, list(FILE), "left_anti")
+        .select(*SERIES)
+    )
+
+
 def _fetch(manifest: DataFrame, fetcher: Fetcher, workspace: Workspace) -> DataFrame:
     outcomes = fetcher.land(manifest, workspace.landing, workspace.held)
     events = {"rechecked": F.col("checks") > 1}
@@ -105,7 +119,6 @@ def _fetch(manifest: DataFrame, fetcher: Fetcher, workspace: Workspace) -> DataF
         events[f"{prefix}failed"] = status == FAILED
         events[f"{prefix}retried"] = (status == SUCCESS) & (F.col(f"{prefix}attempts") > 1)
     happened = F.array(*(F.when(test, name) for name, test in events.items()))
-    workspace.audit.append(
-        "download_events", outcomes.withColumn("event", F.explode(happened)).dropna(subset="event")
-    )
+    logged = outcomes.withColumn("event", F.explode(F.array_compact(happened)))
+    workspace.audit.append(_EVENTS, logged)
     return outcomes.select(*OUTCOME_COLUMNS)

@@ -16,6 +16,7 @@ from candleflow.operators.landing import with_symbol
 from candleflow.operators.minutes import clean_minutes, keep_best, unusable_rows, usable_bars
 from candleflow.operators.resample import hourly_bars
 from candleflow.operators.skew import top_places
+from candleflow.plans.acquire import given_up
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES, TIME
@@ -91,9 +92,9 @@ def transform(
 ) -> DataFrame:
     """Stage the hours of every landed series that is not staged yet.
 
-    Returns each landed or staged series with its ``state``: ``kept`` from an earlier run,
-    ``quarantined`` because of a faulty archive, or ``made`` now. Archives are only read, and those
-    of kept series not even that.
+    Returns each landed or staged series with its ``state``: ``kept`` from an earlier run, ``made``
+    now, or ``quarantined`` because an archive is faulty or the acquire stage gave up on it.
+    Archives are only read, and those of kept series not even that.
     """
 
     def to_hours(bars: DataFrame) -> DataFrame:
@@ -102,8 +103,10 @@ def transform(
     finished = workspace.staging.finished_series(markets)
     landed = with_symbol(list_archives(workspace.spark, workspace.landing, markets))
     archives = without_series(landed, finished)
-    faults = stage_archives(archives, workspace, to_hours, unit)
-    quarantined = faults.select(*SERIES, F.lit("quarantined").alias("state")).distinct()
+    incomplete = given_up(workspace, landed)
+    complete = archives.join(incomplete, list(SERIES), "left_anti")
+    faulty = stage_archives(complete, workspace, to_hours, unit).select(*SERIES)
+    quarantined = faulty.union(incomplete).distinct().withColumn("state", F.lit("quarantined"))
     return (
         archives.select(*SERIES)
         .distinct()

@@ -1,4 +1,4 @@
-"""Queries that fit a model, save it in their workspace and return its predictions."""
+"""Queries that fit a model and return its predictions. Models for later use are saved."""
 
 from datetime import datetime, timedelta, timezone
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleflow.models import anomalies, range_forecast, regimes
 from candleflow.models.label_classifier import LabelClassifier, split_examples, with_features
 from candleflow.queries import inputs
-from candleflow.runtime import checkpoint, scratch_table, work_folder
+from candleflow.runtime import checkpoint, work_folder
 from candleflow.schema import TIME
 
 # Models learn from earlier hours only, and are judged on later ones.
@@ -30,15 +30,11 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Forecasts of the next day's hourly range, for the hours that no training target has seen."""
-    examples, time = range_forecast.range_examples(
-        inputs.sound_history(spark, data_dir)
-    ), F.col(TIME)
-    models = scratch_table(
-        range_forecast.fit(examples.filter(time < holdout_start)), "range-models"
-    )
-    return range_forecast.forecast(
-        examples.filter(time >= holdout_start + timedelta(days=1)), models
-    )
+    examples = range_forecast.range_examples(inputs.sound_history(spark, data_dir))
+    folder = work_folder(spark, "range-models")
+    range_forecast.fit(examples.filter(F.col(TIME) < holdout_start)).write.parquet(folder)
+    unseen = examples.filter(F.col(TIME) >= holdout_start + timedelta(days=1))
+    return range_forecast.forecast(unseen, spark.read.parquet(folder))
 
 
 def trading_day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +45,6 @@ def trading_day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each minute bar is for its series, and why."""
     measures = checkpoint(anomalies.bar_measures(inputs.minutes(spark, data_dir)))
-    profiles = scratch_table(anomalies.fit_profiles(measures), "minute-profiles")
-    return anomalies.score_bars(measures, profiles)
+    folder = work_folder(spark, "minute-profiles")
+    anomalies.fit_profiles(measures).write.parquet(folder)
+    return anomalies.score_bars(measures, spark.read.parquet(folder))

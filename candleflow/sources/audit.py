@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleflow.sources import files
+
 
 @dataclass(frozen=True)
 class AuditLog:
@@ -18,6 +20,10 @@ class AuditLog:
         stamped = rows.withColumn("logged_at", F.current_timestamp())
         stamped.write.mode("append").parquet(f"{self.folder}/{table}")
 
+    def has(self, table: str) -> bool:
+        """Whether a table was ever appended to."""
+        return table in files.subfolders(self.folder)
+
     def read(self, table: str) -> DataFrame:
         """Everything that was appended to a table."""
         return self.spark.read.parquet(f"{self.folder}/{table}")

@@ -158,7 +158,9 @@ def test_range_forecasts_are_those_of_least_squares(spark, data_dir):
     for _, market in pd.concat(examples).groupby("market"):
         train = market[market[TIME] < "2025-12-30"].dropna()
         later = market[market[TIME] >= "2025-12-31"]
-        weights = np.linalg.lstsq(train[["constant", 1, 6, 24]], train.actual)[0]
+        weights, _, rank, _ = np.linalg.lstsq(train[["constant", 1, 6, 24]], train.actual)
+        if len(train) < 30 or rank < 4:
+            weights[:] = np.nan
         forecasts = later.assign(forecast=later[["constant", 1, 6, 24]] @ weights)
         expected += forecasts.replace({np.nan: None}).to_dict("records")
     assert_rows(models.volatility_forecast(spark, data_dir), expected)

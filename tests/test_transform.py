@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import BarrierGrid
 from candleflow.plans import transform as transform_plan
+from candleflow.plans.acquire import acquire
 from candleflow.plans.transform import transform
 from candleflow.schema import CSV_COLUMNS
 from candleflow.sources import archives, files
+from candleflow.sources.download import Fetcher, MirrorSource
 from tests.builders import (
     archive_of,
     at,
@@ -133,3 +135,20 @@ def test_an_outsized_archive_is_parsed_by_many_tasks(spark, workspace, monkeypat
     lines = archives.archive_lines(archives.list_archives(spark, workspace.landing))
     sizes = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_002 and max(sizes) < 300
+
+
+def test_a_series_waits_until_its_held_archive_has_been_fetched(spark, workspace, tmp_path):
+    mirror, names = tmp_path / "mirror", [f"AAAUSDT-1m-2024-01-0{day}.zip" for day in (1, 2)]
+    planned = [{"market": "spot", "symbol": "AAAUSDT", "file_name": name} for name in names]
+    schema = "market STRING, symbol STRING, file_name STRING, url STRING, checksum_url STRING"
+
+    def fetch_and_transform():
+        acquire(table(spark, schema, planned), Fetcher(MirrorSource(str(mirror))), workspace)
+        return states_of(transform(workspace, labels=False))
+
+    put_archive(mirror, names[0], THREE_HOURS)
+    # A made-up digest that matches nothing.
+    put_archive(mirror, names[1], THREE_HOURS, sidecar="0" * 64)
+    assert fetch_and_transform() == {"AAA-USDT": "quarantined"}
+    put_archive(mirror, names[1], THREE_HOURS)
+    assert fetch_and_transform() == {"AAA-USDT": "made"}
