@@ -50,7 +50,7 @@ def catalog_entries(responses: DataFrame) -> DataFrame:
     )
     return (
         _with_entries(responses)
-        .select("response_id", *SNAPSHOT, F.posexplode("symbols").alias("position", "entry"))
+        .select("response_id", *SNAPSHOT, F.posexplode_outer("symbols").alias("position", "entry"))
         .select("*", F.inline(F.array(F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))))
         .select("response_id", "position", *SNAPSHOT, *texts)
         .filter(F.col("symbol").isNotNull())
@@ -126,6 +126,7 @@ def status_intervals(listings: DataFrame) -> DataFrame:
     number, state = F.col("number"), F.col("state")
     in_order = Window.partitionBy("symbol", "market").orderBy("number")
     vanishes = ~F.lead(number).over(in_order).eqNullSafe(number + 1)
+    run_end = F.coalesce(F.lead(number).over(in_order), F.col("total") + 1)
     marks = F.stack(
         F.lit(2),
         *(number, "fetched_at", F.coalesce("status", F.lit(UNKNOWN))),
@@ -143,9 +144,7 @@ def status_intervals(listings: DataFrame) -> DataFrame:
             "valid_from",
             F.lead("valid_from").over(in_order).alias("valid_to"),
             state,
-            (
-                F.coalesce(F.lead(number).over(in_order), F.col("total") + 1) - number
-            ).alias("snapshots"),
+            (run_end - number).alias("snapshots"),
         )
     )
 

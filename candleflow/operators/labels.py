@@ -135,6 +135,7 @@ def _touch_columns(grid: BarrierGrid) -> list[str]:
 def explode_pairs(touched: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
     """One row per bar and pair: ``pair_no``, ``profit``, ``loss``, ``label``, ``touch_offset``."""
     profit_no, loss_no = F.col("profit_no"), F.col("loss_no")
+    # The arrays are never empty, but a plain explode makes Spark compute them again to check.
     pairs = (
         touched.select("*", F.posexplode_outer("profit_touches").alias("profit_no", "profit_touch"))
         .select("*", F.posexplode_outer("loss_touches").alias("loss_no", "loss_touch"))
@@ -272,6 +273,7 @@ def volatility_scaled_labels(
     ``width`` is the realised volatility of the ``lookback`` returns that ended before the bar.
     """
     window = HOURS.window()
+    past = window.rowsBetween(-lookback, -1)
     change = F.log(F.col("close") / F.lag("close").over(window))
     measured = (
         HOURS.overlap(hours, before=lookback + 1, after=horizon)
@@ -281,12 +283,9 @@ def volatility_scaled_labels(
                 "is_complete": HOURS.is_unbroken(lookback + 1, horizon),
             }
         )
-        .withColumn(
-            "width", F.sqrt(F.sum("squared_change").over(window.rowsBetween(-lookback, -1)))
-        )
+        .withColumn("width", F.sqrt(F.sum("squared_change").over(past)))
     )
     width = F.col("width")
     paths = with_paths(measured, horizon).filter(F.col("is_complete") & (width > 0))
-    return with_label(paths, width, -width, horizon).select(
-        *BAR_KEY, width, "label", "touch_offset"
-    )
+    labelled = with_label(paths, width, -width, horizon)
+    return labelled.select(*BAR_KEY, width, "label", "touch_offset")
