@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock, names
-from candleflow.functions.barriers import label_pairs
+from candleflow.functions.barriers import OUTCOMES, label_pairs
 from candleflow.functions.numbers import format_double, parse_double, parse_whole
 from candleflow.operators.skew import join_lookup, top_places
 from candleflow.runtime import checkpoint, require_shared, scratch_table, task_count
@@ -70,8 +70,15 @@ def _file_pieces(content: bytes) -> Iterator[dict]:
         yield {"header": header, **piece}
 
 
-def _parse(pieces: DataFrame) -> DataFrame:
-    """Typed lines. Columns are located once per piece, before it is cut into lines."""
+def _parse_label(text: Column) -> Column:
+    """A label's value. Nearly all are plain outcomes, which need no pattern matching."""
+    is_plain = text.isin(*map(str, OUTCOMES.values()))
+    return F.when(is_plain, text.cast("int")).otherwise(parse_whole(text).try_cast("int"))
+
+
+def _parse(history_files: DataFrame) -> DataFrame:
+    """Typed lines. Columns are located once per piece of text, before it is cut into lines."""
+    pieces = files.map_text_files(history_files, _file_pieces, "header", "reason")
     header, fields, line = F.col("header"), F.col("fields"), F.col("line")
     wanted = [TIME, *HOURLY_VALUES]
 
@@ -97,7 +104,7 @@ def _parse(pieces: DataFrame) -> DataFrame:
         .drop("header")
     )
     parsers = {"double": parse_double, "bigint": parse_whole}
-    labels = F.transform("label_places", lambda at: parse_whole(F.get(fields, at)).try_cast("int"))
+    labels = F.transform("label_places", lambda at: _parse_label(F.get(fields, at)))
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(F.size(fields) != F.col("width"), "field_count")
@@ -118,15 +125,21 @@ def _parse(pieces: DataFrame) -> DataFrame:
             *(parsers[value_type(name)](text(name)).alias(name) for name in HOURLY_VALUES),
             F.map_from_arrays("label_names", labels).alias("labels"),
         )
+        .transform(_with_symbol)
     )
 
 
+def _accepted(parsed: DataFrame) -> DataFrame:
+    lines = parsed.filter("line_no IS NOT NULL AND reason IS NULL")
+    latest = top_places(lines, [TIME, *SERIES], [F.desc("line_no")], 1)
+    return latest.select(*HOURLY_COLUMNS, "labels")
+
+
 class HistoryScan:
     """History files decoded and parsed once, to be split into rows, layouts and rejects."""
 
     def __init__(self, history_files: DataFrame):
-        pieces = files.map_text_files(history_files, _file_pieces, "header", "reason")
-        self._parsed = _with_symbol(scratch_table(_parse(pieces), "history-lines"))
+        self._parsed = scratch_table(_parse(history_files), "history-lines")
 
     @property
     def rejects(self) -> DataFrame:
@@ -143,16 +156,14 @@ class HistoryScan:
     @property
     def rows(self) -> DataFrame:
         """One hourly bar per series and time, from the last accepted line, with its ``labels``."""
-        accepted = self._parsed.filter("line_no IS NOT NULL AND reason IS NULL")
-        latest = top_places(accepted, [TIME, *SERIES], [F.desc("line_no")], 1)
-        return latest.select(*HOURLY_COLUMNS, "labels")
+        return _accepted(self._parsed)
 
 
 def read_history_files(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
-    """The accepted rows of a folder of history files."""
-    return HistoryScan(list_history_files(spark, folder, markets)).rows
+    """The accepted rows of a folder of history files. Only the columns in use are parsed."""
+    return _accepted(_parse(list_history_files(spark, folder, markets)))
 
 
 def label_map(columns: list[str]) -> Column:
@@ -198,17 +209,16 @@ def rewrite_history(
     rows: DataFrame, layouts: DataFrame, folder: str, banner: str = DEFAULT_BANNER
 ) -> DataFrame:
     """Write rows with a ``labels`` map, each series with the ``label_names`` of its layout."""
-    label_fields = F.transform(
-        "label_names",
-        lambda name: F.coalesce(F.try_element_at("labels", name).cast("string"), F.lit("")),
-    )
+    # A map is searched entry by entry, so rows that already have the layout skip the lookups.
+    looked_up = F.transform("label_names", lambda name: F.try_element_at("labels", name))
+    is_aligned = F.map_keys("labels") == F.col("label_names")
+    values = F.when(is_aligned, F.map_values("labels")).otherwise(looked_up)
+    label_fields = F.transform(values, lambda value: F.coalesce(value.cast("string"), F.lit("")))
+    header = F.concat_ws(",", F.lit(list(CSV_COLUMNS)), "label_names")
+    laid_out = join_lookup(rows, layouts, SERIES, spread_by=[TIME])
     return _write_lines(
-        layouts.select(
-            *SERIES, F.concat_ws(",", F.lit(list(CSV_COLUMNS)), "label_names").alias("line")
-        ),
-        join_lookup(rows, layouts, SERIES, spread_by=[TIME]).select(
-            *BAR_KEY, F.concat_ws(",", *_bar_fields(), label_fields).alias("line")
-        ),
+        layouts.select(*SERIES, header.alias("line")),
+        laid_out.select(*BAR_KEY, F.concat_ws(",", *_bar_fields(), label_fields).alias("line")),
         folder,
         banner,
     )

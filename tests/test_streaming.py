@@ -9,6 +9,7 @@ from candleflow.operators.gaps import gap_alerts
 from candleflow.queries import sql
 from candleflow.runtime import checkpoint
 from candleflow.schema import MINUTE_COLUMNS, TIME
+from candleflow.sources import files
 from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table, stream_table
 from candleflow.streaming import hours, landing, minutes
@@ -30,7 +31,8 @@ class Feed:
     def deliver(self, name, rows):
         target = self.folder / f"{name}.parquet"
         target.mkdir(exist_ok=True)
-        pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
+        with files.replacing(f"{target}/{len(list(target.iterdir()))}.parquet") as part:
+            pq.write_table(rows, part)
         return stream_table(self.spark, str(self.folder), name)
 
     def run(self, start, *names, cuts=((0, 0.4), (0.4, 0.97), (0.97, 1))):
@@ -139,6 +141,27 @@ def test_fetch_health(spark, feed):
     assert_same(store.read().drop("month"), feed.expected("stream_fetch_health"))
 
 
+def test_a_running_stream_with_a_watermark_ignores_late_tries(spark, feed):
+    def deliver(*hours_of_day):
+        rows = [
+            {"try_id": hour, "tried_at": at(hour), "market": "spot", "attempt": 1}
+            for hour in hours_of_day
+        ]
+        return feed.deliver("fetch_tries", arrow_table("fetch_tries", rows))
+
+    store = landing.health_store(spark, feed.path("windows"))
+    tries = deliver(9).withWatermark("tried_at", "2 hours")
+    stream = landing.track_fetch_health(tries, store, Schedule(feed.path("progress"), "1 second"))
+    try:
+        stream.processAllAvailable()
+        deliver(1, 8, 9)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    windows = records(store.read(), "window_start")
+    assert [(row["window_start"], row["tries"]) for row in windows] == [(at(8), 1), (at(9), 1)]
+
+
 def test_each_archive_is_ingested_once(spark, feed):
     folder, bars, rejects = map(feed.path, ("landing", "bars", "rejects"))
 

@@ -9,13 +9,14 @@ from candleflow.functions.barriers import BarrierGrid
 from candleflow.plans import transform as transform_plan
 from candleflow.plans.acquire import acquire
 from candleflow.plans.transform import transform
-from candleflow.schema import CSV_COLUMNS
+from candleflow.schema import CSV_COLUMNS, TIME
 from candleflow.sources import archives, files
 from candleflow.sources.download import Fetcher, MirrorSource
 from tests.builders import (
     archive_of,
     at,
     hourly_row,
+    millis,
     minute_row,
     put_archive,
     snapshot,
@@ -152,3 +153,10 @@ def test_a_series_waits_until_its_held_archive_has_been_fetched(spark, workspace
     assert fetch_and_transform() == {"AAA-USDT": "quarantined"}
     put_archive(mirror, names[1], THREE_HOURS)
     assert fetch_and_transform() == {"AAA-USDT": "made"}
+
+
+def test_archives_timed_in_microseconds_pass_once_the_unit_is_given(workspace):
+    land(workspace, "AAA", archive_of([minute_row(at(5), open_time=millis(at(5)) * 1000)]))
+    assert states_of(transform(workspace, labels=False)) == {"AAA-USDT": "quarantined"}
+    assert states_of(transform(workspace, labels=False, unit="us")) == {"AAA-USDT": "made"}
+    assert [row[TIME] for row in records(workspace.staging.read())] == [at(5)]
