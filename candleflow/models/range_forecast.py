@@ -4,14 +4,16 @@ This is the heterogeneous autoregression of Corsi, "A Simple Approximate Long-Me
 Realized Volatility" (2009), fitted per market.
 """
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.operators.hours import HOURS_PER_DAY
 from candleflow.operators.timeline import HOURS
-from candleflow.schema import BAR_KEY
+from candleflow.schema import BAR_KEY, TIME
 
 PREDICTORS = {"range_1h": 1, "range_6h": 6, "range_24h": HOURS_PER_DAY}
 MIN_TRAINING_BARS = 30
@@ -19,8 +21,19 @@ MIN_TRAINING_BARS = 30
 _SINGULAR = 1e-12
 
 
-def range_examples(hours: DataFrame) -> DataFrame:
-    """Bars with a complete past day: their predictors, and the next day's ``actual`` if known."""
+def range_examples(
+    hours: DataFrame, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Bars with a complete past day: their predictors, and the next day's ``actual`` if known.
+
+    Given a ``start`` or an exclusive ``end``, only that time and a day around it are read.
+    """
+
+    def is_within(margin: timedelta) -> Column:
+        is_late_enough = F.col(TIME) >= start - margin if start else F.lit(True)
+        return is_late_enough & (F.col(TIME) < end + margin) if end else is_late_enough
+
+    hours = hours.filter(is_within(timedelta(days=1)))
     window, spread = HOURS.window(), F.col("log_range")
     means = {
         name: F.avg(spread).over(window.rowsBetween(1 - length, 0))
@@ -37,7 +50,7 @@ def range_examples(hours: DataFrame) -> DataFrame:
                 "is_usable": HOURS.is_unbroken(before=HOURS_PER_DAY - 1),
             }
         )
-        .filter(HOURS.is_home() & F.col("is_usable"))
+        .filter(HOURS.is_home() & F.col("is_usable") & is_within(timedelta()))
         .select(*BAR_KEY, *PREDICTORS, "actual")
     )
 

@@ -57,9 +57,8 @@ def with_regimes(days: DataFrame, regimes: int = 4, starts: int = 8) -> DataFram
 
     fits = []
     for seed in range(starts):
-        model = KMeans(
-            k=regimes, seed=seed, maxIter=200, tol=2e-3, predictionCol="regime"
-        ).fit(points)
+        learner = KMeans(k=regimes, seed=seed, maxIter=200, tol=5e-4, predictionCol="regime")
+        model = learner.fit(points)
         unused = min(regimes, count) - sum(size > 0 for size in model.summary.clusterSizes)
         residual = model.summary.trainingCost / (count * len(features))
         fits.append((unused, residual, seed, model))

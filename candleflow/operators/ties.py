@@ -5,28 +5,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleflow.functions import clock
 from candleflow.functions.barriers import DEFAULT_GRID, SAME_BAR, BarrierGrid, barrier_label
 from candleflow.operators.labels import barrier_price, explode_pairs, row_paths, with_touches
+from candleflow.operators.minutes import clean_minutes, delivery_rank, keep_best, usable_bars
 from candleflow.operators.resample import hourly_bars
 from candleflow.operators.skew import join_lookup
 from candleflow.operators.timeline import HOURS, MINUTES
 from candleflow.runtime import checkpoint
-from candleflow.schema import BAR_KEY, SERIES
+from candleflow.schema import BAR_KEY, SERIES, TIME
 
 _MINUTES_PER_HOUR = 60
 _TIE_HOUR = [*SERIES, "tie_hour"]
 
 
-def resolve_ties(minutes: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
-    """One row per hour and pair labelled "same bar", with the minute of each first crossing.
+def resolve_ties(raw: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
+    """For delivered rows, each hour and pair labelled "same bar", with both crossings' minutes.
 
     ``resolved`` is the label that follows from those minutes; it stays a tie if they are equal.
     """
-    hours = checkpoint(
-        hourly_bars(minutes).select(*BAR_KEY, "high", "low", "close", "avg_price_1m")
-    )
+    bars = hourly_bars(clean_minutes(raw))
+    hours = checkpoint(bars.select(*BAR_KEY, "high", "low", "close", "avg_price_1m"))
     ties = checkpoint(_ties(hours, grid))
-    prices = _minute_prices(ties.select(*_TIE_HOUR).distinct(), hours, minutes)
+    tie_hours = ties.select(*_TIE_HOUR).distinct()
+    prices = _minute_prices(tie_hours, hours, _minutes_of(tie_hours, raw))
 
     def first_minute(is_crossing: Callable[[Column], Column]) -> Column:
         return MINUTES.time(F.get(F.filter("prices", is_crossing), 0)[MINUTES.slot])
@@ -65,33 +67,27 @@ def _ties(hours: DataFrame, grid: BarrierGrid) -> DataFrame:
     )
 
 
+def _minutes_of(tie_hours: DataFrame, raw: DataFrame) -> DataFrame:
+    """The clean minutes of the hours in question. Other rows are dropped before any shuffle."""
+    bars = usable_bars(raw).withColumn("tie_hour", clock.slot_of(TIME, clock.HOUR))
+    needed = join_lookup(bars, tie_hours, _TIE_HOUR, "left_semi", spread_by=[TIME, "line_no"])
+    minutes = keep_best(needed, delivery_rank())
+    return minutes.select(*_TIE_HOUR, MINUTES.slot, "high", "low", "close")
+
+
 def _minute_prices(tie_hours: DataFrame, hours: DataFrame, minutes: DataFrame) -> DataFrame:
     """The sixty filled highs and lows of each hour in question; no other hour is filled."""
     minute = F.col(MINUTES.slot)
     closes_before = HOURS.index(hours).select(
         *SERIES, (F.col(HOURS.slot) + 1).alias("tie_hour"), F.col("close").alias("previous_close")
     )
-    delivered = join_lookup(
-        MINUTES.index(minutes).select(
-            *SERIES,
-            F.floor(minute / _MINUTES_PER_HOUR).alias("tie_hour"),
-            minute,
-            "high",
-            "low",
-            "close",
-        ),
-        tie_hours,
-        _TIE_HOUR,
-        "left_semi",
-        spread_by=[MINUTES.slot],
-    )
     start = F.col("tie_hour") * _MINUTES_PER_HOUR
     so_far = Window.partitionBy(*_TIE_HOUR).orderBy(minute)
     close = F.coalesce(F.last("close", ignorenulls=True).over(so_far), "previous_close")
     return (
         tie_hours.join(closes_before, _TIE_HOUR, "left")
         .withColumn(MINUTES.slot, F.explode(F.sequence(start, start + _MINUTES_PER_HOUR - 1)))
-        .join(delivered, [*_TIE_HOUR, MINUTES.slot], "left")
+        .join(minutes, [*_TIE_HOUR, MINUTES.slot], "left")
         .withColumns({name: F.coalesce(name, close) for name in ("high", "low")})
         .groupBy(*_TIE_HOUR)
         .agg(F.sort_array(F.collect_list(F.struct(minute, "high", "low"))).alias("prices"))

@@ -37,7 +37,7 @@ def barrier_labels_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_label_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes' verdict on each label whose barriers were both crossed in one hour."""
-    return resolve_ties(inputs.minutes(spark, data_dir))
+    return resolve_ties(read_table(spark, data_dir, "minute_rows"))
 
 
 def relabel_history(

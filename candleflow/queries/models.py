@@ -9,7 +9,6 @@ from candleflow.models import anomalies, range_forecast, regimes
 from candleflow.models.label_classifier import LabelClassifier, split_examples, with_features
 from candleflow.queries import inputs
 from candleflow.runtime import checkpoint, work_folder
-from candleflow.schema import TIME
 
 # Models learn from earlier hours only, and are judged on later ones.
 HOLDOUT_START = datetime(2025, 12, 30, tzinfo=timezone.utc)
@@ -30,10 +29,10 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Forecasts of the next day's hourly range, for the hours that no training target has seen."""
-    examples = range_forecast.range_examples(inputs.sound_history(spark, data_dir))
-    folder = work_folder(spark, "range-models")
-    range_forecast.fit(examples.filter(F.col(TIME) < holdout_start)).write.parquet(folder)
-    unseen = examples.filter(F.col(TIME) >= holdout_start + timedelta(days=1))
+    hours, folder = inputs.sound_history(spark, data_dir), work_folder(spark, "range-models")
+    training = range_forecast.range_examples(hours, end=holdout_start)
+    range_forecast.fit(training).write.parquet(folder)
+    unseen = range_forecast.range_examples(hours, start=holdout_start + timedelta(days=1))
     return range_forecast.forecast(unseen, spark.read.parquet(folder))
 
 
