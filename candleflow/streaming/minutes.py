@@ -28,7 +28,7 @@ from candleflow.streaming.runner import Schedule, append_batch
 
 # Shortest silence that raises an alert.
 ALERT_MINUTES = 30
-# A series has few silences, so series share this many partitions of the silence table.
+# Series are hashed into this many partitions of the silence table.
 SILENCE_BUCKETS = 16
 
 
@@ -81,9 +81,9 @@ def maintain_hourly_bars(
 def _restated(arrived: DataFrame, minutes: DataFrame, stored: DataFrame) -> DataFrame:
     """The hours of the series with new minutes, recomputed from the first one those can affect.
 
-    That is the hour whose five-minute price can see the earliest new minute, or the last stored
-    hour if that is earlier, since it may have been partial. A flat bar in the hour before carries
-    the stored close into the recomputation.
+    That is the first hour whose five-minute price can see either the earliest new minute or the
+    series' old end, which may now move. A flat bar in the hour before carries the stored close
+    into the recomputation.
     """
     hour, start = clock.slot_of(TIME, clock.HOUR), F.col("start")
     seen_from = F.col(TIME) - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
@@ -91,7 +91,7 @@ def _restated(arrived: DataFrame, minutes: DataFrame, stored: DataFrame) -> Data
         arrived.groupBy(*SERIES)
         .agg(F.min(clock.slot_of(seen_from, clock.HOUR)).alias("first_new"))
         .join(stored.groupBy(*SERIES).agg(F.max(hour).alias("last_stored")), list(SERIES), "left")
-        .select(*SERIES, F.least("first_new", "last_stored").alias("start"))
+        .select(*SERIES, F.least("first_new", F.col("last_stored") - 1).alias("start"))
     )
     first_day = starts.agg(clock.utc_date(HOURS.time(F.min(start)))).first()[0]
     recent = minutes.filter(F.col("day") >= F.lit(first_day))

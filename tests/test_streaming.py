@@ -96,6 +96,19 @@ def test_hourly_bars_are_restated_and_other_series_left_alone(spark, feed):
     assert before.items() < snapshot(f"{store.folder}/market=spot").items()
 
 
+def test_a_five_minute_price_appears_once_the_series_outlasts_its_five_minutes(spark, feed):
+    seen = minutes.minute_store(spark, feed.path("minutes"))
+    store = Store(spark, feed.path("hours"))
+
+    def first_price_after(*rows):
+        raw = feed.deliver("minute_rows", arrow_table("minute_rows", list(rows)))
+        minutes.maintain_hourly_bars(raw, seen, store, feed.schedule).awaitTermination()
+        return records(store.read(), TIME)[0]["avg_price_5m"]
+
+    assert first_price_after(minute_row(at(0, 58), 10.0), minute_row(at(1), 20.0)) == 10
+    assert first_price_after(minute_row(at(5))) == 15
+
+
 def test_gap_alerts_are_withdrawn_and_split(spark, feed):
     store = minutes.silence_store(spark, feed.path("silences"))
     feed.run(
