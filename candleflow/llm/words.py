@@ -30,8 +30,10 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word that is the same in every process."""
-    values = words.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes.view(np.int64)[coded.indices.to_numpy()]
 
 
 def distinct_per_owner(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +78,21 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """Each word's hash, as :func:`hash_words` gives it."""
-        coded = self.values.dictionary_encode()
-        return hash_words(coded.dictionary)[coded.indices.to_numpy()]
+        return hash_words(self.values)
+
+    @cached_property
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts and ends in its own text, in code points."""
+        characters = offsets_of(self._letters >> 6 != 0b10)
+        first = characters[self.text_offsets[self.owner]]
+        return characters[self.starts] - first, characters[self.ends] - first
+
+    def families(self) -> np.ndarray:
+        """A key per text that its copies share, and most of its near copies: a min-hash."""
+        owner, trigrams = self.shingles(3)
+        smallest = np.full(len(self.counts), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, owner, trigrams.view(np.int64))
+        return smallest
 
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
         """Text number and hash of each text's distinct words."""
