@@ -3,15 +3,26 @@
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.llm.bpe import Tokenizer, read_ranks
 from candleflow.llm.exact_dedup import copy_groups
+from candleflow.llm.extraction import extract_main_text
+from candleflow.llm.identifiers import KINDS
 from candleflow.llm.jaccard import similarity_groups
+from candleflow.llm.licence_notices import SHORT_NOTICES
+from candleflow.llm.licences import scan_licences
 from candleflow.llm.mixing import cyclic_weights, plan_mix
 from candleflow.llm.quality import fit_quality_model, score_quality
+from candleflow.llm.sanitise import sanitise
 from candleflow.llm.tables import is_held_out, read_table, training_labels
+from candleflow.llm.toxicity import categorised_examples, fit_chain, score_toxicity
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +64,46 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are linked by a shingle similarity of 0.75 or more."""
     return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences. The ``base`` columns cover only notices that name one outright."""
+    base = F.filter("matches", lambda match: match["template"] < len(SHORT_NOTICES))
+    scanned = scan_licences(read_table(spark, data_dir, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("base.label"))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by category, by a chain that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    chain = fit_chain(categorised_examples(docs, training_labels(spark, data_dir)))
+    return score_toxicity(docs, chain).withColumn("held_out", is_held_out())
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. ``base_sha256`` digests the direct identifiers."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        )
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(joined(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
