@@ -217,5 +217,6 @@ def _pairs_across(corpus: ShingledCorpus, postings: DataFrame, percent: int) ->
         .filter((F.col("other.root") == F.col("main_root")) | (F.col("other.root") < F.col("root")))
         .filter(_within_reach("other.size", "other.reach"))
         .filter(differing * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent))
-        .select("node", F.col("other.node").alias("partner"))
+        .select(F.greatest("node", "other.node"), F.least("node", "other.node"))
+        .toDF("node", "partner")
     )
