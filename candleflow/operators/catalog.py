@@ -1,6 +1,6 @@
 """The instrument catalog: which symbols are listed, wanted and trading, now and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock, names
@@ -42,15 +42,28 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     return _with_entries(responses).filter(F.col("symbols").isNull()).select(*responses.columns)
 
 
+def _object_entries() -> Column:
+    """``symbols`` with null for every element that is a JSON string.
+
+    Once parsed, a string that holds JSON looks like an object. Such a string needs escaped quotes,
+    so it has no quote left in a copy of the body without escapes. Variants would tell the two apart
+    as well, but one repeated key anywhere would then cost the whole response.
+    """
+    unescaped = F.from_json(F.regexp_replace("body", r"\\.", "_"), RESPONSE_SCHEMA)["symbols"]
+    objects = F.zip_with("symbols", unescaped, lambda entry, bare: F.when(bare.contains('"'), entry))
+    return F.when(F.col("body").contains("\\"), objects).otherwise(F.col("symbols"))
+
+
 def catalog_entries(responses: DataFrame) -> DataFrame:
     """One row per listed instrument of each saved response, with its ``position`` in the list."""
     texts = (
         F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string")).alias(name)
         for name in ("symbol", "status")
     )
+    entries = F.posexplode_outer(_object_entries()).alias("position", "entry")
     return (
         _with_entries(responses)
-        .select("response_id", *SNAPSHOT, F.posexplode_outer("symbols").alias("position", "entry"))
+        .select("response_id", *SNAPSHOT, entries)
         .select("*", F.inline(F.array(F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))))
         .select("response_id", "position", *SNAPSHOT, *texts)
         .filter(F.col("symbol").isNotNull())
