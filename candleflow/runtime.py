@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +26,33 @@ def shared_folder(spark: SparkSession) -> str:
         if not configured and not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candleflow-"))
+    require_shared(spark, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
 def require_shared(spark: SparkSession, folder: str) -> None:
-    """Refuse a bare path on a cluster, where each machine would take it for its own disk."""
-    if not _is_local(spark) and not urlparse(folder).scheme:
+    """On a cluster, refuse a folder that each machine would take for one on its own disk.
+
+    A ``file:`` URI may be a network mount, so it is tried out once per application.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        return
+    scheme = urlparse(folder).scheme
+    if not scheme or (scheme == "file" and not _is_mounted_everywhere(spark, folder)):
         raise ValueError(f"On a cluster, give {folder} as a full URI of shared storage")
 
 
+@cache
+def _is_mounted_everywhere(spark: SparkSession, folder: str) -> bool:
+    """Whether the files that tasks all over the cluster write there can be seen from here."""
+    path, tasks = Path(urlparse(folder).path), spark.sparkContext.defaultParallelism
+    path.mkdir(parents=True, exist_ok=True)
+    with tempfile.TemporaryDirectory(prefix="_probe-", dir=path) as probe:
+        Path(probe).chmod(path.stat().st_mode)
+        spark.range(tasks, numPartitions=tasks).write.csv(f"file:{probe}/ids")
+        return len(list(Path(probe, "ids").glob("part-*"))) == tasks
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """URI of a new, unused folder on shared storage."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -44,9 +64,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+def scratch_table(rows: DataFrame, name: str, parent: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: better for large rows that are read in parts."""
-    folder = work_folder(rows.sparkSession, name)
+    folder = f"{parent}/{name}" if parent else work_folder(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
