@@ -14,8 +14,8 @@ from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import FILE, SERIES
 from candleflow.sources import files
-from candleflow.sources.archives import list_archives, list_sidecars, read_sidecars
-from candleflow.sources.download import FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
+from candleflow.sources.archives import list_archives, list_sidecars, read_sidecars, verify_named
+from candleflow.sources.download import BAD_NAME, FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
 from candleflow.sources.tables import in_markets
 
 _EVENTS = "download_events"
@@ -72,8 +72,9 @@ def unfinished(manifest: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def remaining_archives(manifest: DataFrame, workspace: Workspace) -> DataFrame:
-    """What a stopped run still has to fetch, and why. Nothing is changed."""
-    return backfill.pending_archives(unfinished(manifest, workspace), verify_landing(workspace))
+    """What a stopped run still has to fetch, and why. No archive of a staged series is opened."""
+    planned = checkpoint(unfinished(manifest, workspace))
+    return backfill.pending_archives(planned, verify_named(planned, workspace.landing))
 
 
 def acquire(
@@ -91,7 +92,8 @@ def acquire(
     planned = unfinished(in_markets(manifest, markets), workspace)
     if not files.subfolders(workspace.landing):
         return _fetch(planned, fetcher, workspace)
-    verdicts = checkpoint(verify_landing(workspace, markets))
+    planned = checkpoint(planned)
+    verdicts = checkpoint(verify_named(planned, workspace.landing))
     kept = planned.join(verdicts.filter(F.col("verdict") == "match"), list(FILE)).withColumns(
         {"status": F.lit(SUCCESS), "attempts": F.lit(0), "checks": F.lit(1)}
     )
@@ -113,7 +115,7 @@ def given_up(workspace: Workspace, landed: DataFrame) -> DataFrame:
 
 def _fetch(manifest: DataFrame, fetcher: Fetcher, workspace: Workspace) -> DataFrame:
     outcomes = fetcher.land(manifest, workspace.landing, workspace.held)
-    events = {"rechecked": F.col("checks") > 1}
+    events = {"rechecked": F.col("checks") > 1, BAD_NAME: F.col("refusal") == BAD_NAME}
     for prefix in ("", "sidecar_"):
         status = F.col(f"{prefix}status")
         events[f"{prefix}failed"] = status == FAILED

@@ -1,12 +1,15 @@
 """Zipped minute files: unpacking, parsing, and finding the archives that are faulty."""
 
+import hashlib
 import io
 import zipfile
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, reduce
+from contextlib import suppress
+from functools import cached_property, partial, reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
@@ -22,8 +25,9 @@ from candleflow.sources import files
 
 # A member's first line is a header if it contains one of these words.
 HEADER_WORDS = ("open", "high", "low", "close")
+UNVERIFIED = ("no_sidecar", "mismatch")
 # An archive is reported under the first of these faults that occurs anywhere in it.
-FAULTS = ("unreadable", "empty", "bad_header", "field_count", "bad_number", "bad_time")
+FAULTS = (*UNVERIFIED, "unreadable", "empty", "bad_header", "field_count", "bad_number", "bad_time")
 # Archives that unpack to more than this are checked in a first pass instead of being held.
 HELD_BYTES = 64 << 20
 
@@ -49,6 +53,41 @@ def read_sidecars(listing: DataFrame) -> DataFrame:
     return files.with_content(listing).select(*FILE, F.col("content").cast("string").alias("body"))
 
 
+def listed_digest(sidecar: bytes | None) -> str | None:
+    """The digest that a sidecar names: its first word, if it has any."""
+    words = (sidecar or b"").split()
+    return words[0].decode(errors="replace") if words else None
+
+
+def _verdict(path: str, content: bytes) -> str:
+    """How an archive compares with the sidecar that lies next to it."""
+    with suppress(FileNotFoundError):
+        if listed := listed_digest(files.read_bytes(path + names.SIDECAR_SUFFIX)):
+            return "match" if listed == hashlib.sha256(content).hexdigest() else "mismatch"
+    return "no_sidecar"
+
+
+def verify_named(archives: DataFrame, folder: str) -> DataFrame:
+    """``size_bytes`` and ``verdict`` of those named archives that are in ``folder``.
+
+    Each is looked up by its name, so the folder is not listed and no other file is opened.
+    """
+
+    def verify(file: files.File) -> Iterator[dict]:
+        with suppress(FileNotFoundError):
+            content = file.read()
+            yield {"size_bytes": len(content), "verdict": _verdict(file.path, content)}
+
+    sidecar_name = F.concat("file_name", F.lit(names.SIDECAR_SUFFIX))
+    located = archives.filter(files.is_usable_name(sidecar_name)).transform(in_folder, folder)
+    return files.map_files(located, verify, {"size_bytes": pa.int64(), "verdict": pa.string()}, "path")
+
+
+def in_folder(archives: DataFrame, folder: str) -> DataFrame:
+    """Add the ``path`` that each named archive has in a landing folder."""
+    return archives.withColumn("path", F.concat_ws("/", F.lit(folder), *FILE))
+
+
 def archive_rank() -> list[Column]:
     """What decides between versions of a minute that come from archives."""
     return delivery_rank(names.ARCHIVE_SUFFIX, ("file_name", "member", "line_no"))
@@ -68,8 +107,11 @@ def _member_pieces(archive: zipfile.ZipFile) -> Iterator[dict]:
             yield {"member": name, "reason": "empty"}
 
 
-def _archive_pieces(content: bytes) -> Iterable[dict]:
+def _archive_pieces(file: files.File, verify: bool) -> Iterable[dict]:
     """All of an archive's text or none of it: nothing is handed on before the end has been read."""
+    content = file.read()
+    if verify and (verdict := _verdict(file.path, content)) != "match":
+        return [{"reason": verdict}]
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         if sum(info.file_size for info in archive.infolist()) <= HELD_BYTES:
@@ -83,12 +125,14 @@ def _archive_pieces(content: bytes) -> Iterable[dict]:
     return _member_pieces(archive)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, verify: bool = False) -> DataFrame:
     """The numbered lines of all members of archives that are given by ``path`` or ``content``.
 
-    An unreadable archive, and an empty archive or member, gives a row with only a ``reason``.
+    An unreadable archive, and an empty archive or member, gives a row with only a ``reason``. With
+    ``verify``, so does an archive that does not match its sidecar; it is hashed in the same read.
     """
-    pieces = files.map_text_files(archives, _archive_pieces, "member", "reason")
+    read = partial(_archive_pieces, verify=verify)
+    pieces = files.map_text_files(archives, read, "member", "reason")
     return files.explode_lines(pieces).select(*ARCHIVE_LINE, "line", "reason")
 
 
@@ -130,13 +174,16 @@ def parse_lines(lines: DataFrame, unit: str = "ms") -> DataFrame:
 class ArchiveScan:
     """Archives unpacked and parsed once, to be split into good rows and rejects.
 
-    Symbols are undashed throughout, as in any delivered rows.
+    Symbols are undashed throughout, as in any delivered rows. The parsed lines are kept below
+    ``scratch``, by default in the session's shared folder.
     """
 
-    def __init__(self, archives: DataFrame, unit: str = "ms"):
+    def __init__(
+        self, archives: DataFrame, unit: str = "ms", verify: bool = False, scratch: str | None = None
+    ):
         self._unit = unit
-        parsed = parse_lines(archive_lines(archives), unit).drop("close_time", "ignore")
-        self._parsed = scratch_table(parsed, "parsed-lines")
+        parsed = parse_lines(archive_lines(archives, verify), unit).drop("close_time", "ignore")
+        self._parsed = scratch_table(parsed, "parsed-lines", scratch)
 
     @property
     def rejects(self) -> DataFrame:
@@ -164,10 +211,14 @@ class ArchiveScan:
         """
         return self._rows_without(SERIES)
 
+    def rows_of_sound_archives(self) -> DataFrame:
+        """Delivered rows of the archives that have no fault of their own."""
+        return self._rows_without(FILE)
+
     def bars_of_sound_archives(self) -> DataFrame:
         """A bar for every data line of the archives without faults; nothing is cleaned yet."""
         time = clock.epoch_to_timestamp(F.col("open_time"), self._unit)
-        bars = canonical_bars(self._rows_without(FILE), time)
+        bars = canonical_bars(self.rows_of_sound_archives(), time)
         return bars.select(*ARCHIVE_LINE, "symbol", TIME, *MINUTE_VALUES)
 
 

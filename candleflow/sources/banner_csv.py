@@ -52,8 +52,9 @@ def _with_symbol(rows: DataFrame) -> DataFrame:
     return rows.withColumn("symbol", names.without_suffix(F.col("file_name"), names.CSV_SUFFIX))
 
 
-def _file_pieces(content: bytes) -> Iterator[dict]:
+def _file_pieces(file: files.File) -> Iterator[dict]:
     """One record for the file itself and, if it is usable, its data lines in pieces."""
+    content = file.read()
     try:
         deque(files.text_pieces(io.BytesIO(content), ENCODING), maxlen=0)
     except UnicodeDecodeError:

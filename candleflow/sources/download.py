@@ -21,11 +21,14 @@ from candleflow.operators.landing import HTTP_NOT_FOUND, MAX_CHECKS, MAX_TRIES,
 from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import FILE
 from candleflow.sources import files
+from candleflow.sources.archives import listed_digest
 
 # Outcomes of a download. A file that does not exist is not retried and reports -1 attempts.
 SUCCESS = "success"
 FAILED = "failed"
 NOT_FOUND = "Not_Found"
+# Why an archive is not even asked for: no folder could hold a file of its name.
+BAD_NAME = "bad_name"
 
 OUTCOME_COLUMNS = (
     "market",
@@ -51,6 +54,7 @@ _OUTCOMES = pa.schema(
         "listed_digest": pa.string(),
         "sidecar_status": pa.string(),
         "sidecar_attempts": pa.int32(),
+        "refusal": pa.string(),
     }
 )
 
@@ -150,7 +154,7 @@ class Fetcher:
         for attempt in range(1, self.max_tries + 1):
             try:
                 return Download(SUCCESS, attempt, self.source.read(market, file_name, url))
-            except FileNotFoundError:
+            except (FileNotFoundError, files.UnusableName):
                 return Download(NOT_FOUND, -1)
             except OSError:
                 if attempt < self.max_tries:
@@ -159,6 +163,10 @@ class Fetcher:
 
     def _land_one(self, row: dict, landing: str, held: str) -> dict:
         market, name = row["market"], row["file_name"]
+        try:
+            files.file_uri(landing, market, name + SIDECAR_SUFFIX)
+        except files.UnusableName:
+            return {**row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": BAD_NAME}
         archive = self.download(market, name, row["url"])
         outcome = {**row, "status": archive.status, "attempts": archive.attempts, "checks": 0}
         if archive.status != SUCCESS:
@@ -168,8 +176,7 @@ class Fetcher:
             if checks > 1 and (again := self.download(market, name, row["url"])).status == SUCCESS:
                 archive = again
             sidecar = self.download(market, name + SIDECAR_SUFFIX, row["checksum_url"])
-            tokens = (sidecar.content or b"").split()
-            listed = tokens[0].decode(errors="replace") if tokens else None
+            listed = listed_digest(sidecar.content)
             digest = hashlib.sha256(archive.content).hexdigest()
             if digest == listed:
                 break

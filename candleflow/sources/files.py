@@ -9,14 +9,15 @@ import os
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from fnmatch import fnmatchcase
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.runtime import scratch_table, task_count
@@ -29,15 +30,32 @@ BATCH_BYTES = 16 << 20
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# The longest name that common file systems allow.
 _NAME_BYTES = 255
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?/?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
-_LISTING = pa.schema(
+LISTING = pa.schema(
     {"market": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "path": pa.string()}
 )
+_SHARDS_PER_MARKET = 32
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class UnusableName(ValueError):
+    """A name from the data that no file can have."""
+
+
+class File(NamedTuple):
+    """A file that is given by its ``path``, or by its ``content`` alone."""
+
+    path: str | None
+    content: bytes | None
+
+    def read(self) -> bytes:
+        """The content; raises ``FileNotFoundError`` if there is no such file."""
+        return read_bytes(self.path) if self.content is None else self.content
+
+
 class _Connections(dict[tuple[str, str], fs.FileSystem]):
     """Open file systems. They stay behind when task code is shipped; each task opens its own."""
 
@@ -64,10 +82,16 @@ def file_uri(folder: str, market: str, file_name: str) -> str:
     """Where a market's file lies. Names come from data, so they may not lead out of the folder."""
     for part in (market, file_name):
         if part in ("", ".", "..") or set(part) & set("/\0") or len(part.encode()) > _NAME_BYTES:
-            raise FileNotFoundError(f"{part!r} cannot be the name of a file")
+            raise UnusableName(f"{part!r} cannot be the name of a file")
     return f"{folder}/{market}/{file_name}"
 
 
+def is_usable_name(name: Column) -> Column:
+    """Whether :func:`file_uri` accepts this as a market or file name."""
+    is_special = name.isin("", ".", "..") | name.contains("/") | name.contains("\0")
+    return ~is_special & (F.octet_length(name) <= _NAME_BYTES)
+
+
 def read_bytes(uri: str) -> bytes:
     """A file's content; raises ``FileNotFoundError`` if there is none."""
     system, path = _resolve(uri)
@@ -153,6 +177,40 @@ def in_batches(records: Iterator[dict], schema: pa.Schema, weigh: str) -> Iterat
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
+class ListingShard(NamedTuple):
+    """The files of one market whose names hash to ``number`` of ``count``."""
+
+    market: str
+    number: int = 0
+    count: int = 1
+
+    def names(self, folder: str, pattern: str) -> Iterator[tuple[str, Callable[[], int]]]:
+        """Each matching file's name, and a way to get its size. A mounted folder is streamed."""
+        system, path = _resolve(f"{folder}/{self.market}")
+        if isinstance(system, fs.LocalFileSystem):
+            entries = (entry for entry in os.scandir(path) if entry.is_file())
+            found = ((entry.name, lambda entry=entry: entry.stat().st_size) for entry in entries)
+        else:
+            infos = _entries(f"{folder}/{self.market}", fs.FileType.File)
+            found = ((info.base_name, lambda info=info: info.size) for info in infos)
+        for name, size in found:
+            if zlib.crc32(name.encode()) % self.count == self.number and fnmatchcase(name, pattern):
+                yield name, size
+
+    def records(self, folder: str, pattern: str) -> Iterator[dict]:
+        """The shard's rows of a listing."""
+        for name, size in self.names(folder, pattern):
+            path = f"{folder}/{self.market}/{name}"
+            yield {"market": self.market, "file_name": name, "size_bytes": size(), "path": path}
+
+
+def listing_shards(folder: str, markets: Sequence[str], tasks: int) -> list[ListingShard]:
+    """Split the work of a listing. Only on a mount does each file's size cost a call to share."""
+    is_mounted = isinstance(_resolve(folder)[0], fs.LocalFileSystem)
+    count = min(max(tasks // max(len(markets), 1), 1), _SHARDS_PER_MARKET) if is_mounted else 1
+    return [ListingShard(market, number, count) for market in markets for number in range(count)]
+
+
 def list_files(
     spark: SparkSession, folder: str, pattern: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
@@ -163,30 +221,22 @@ def list_files(
     """
     chosen = [name for name in subfolders(folder) if markets is None or name in markets]
     if not chosen:
-        return empty_table(spark, spark_schema(_LISTING))
+        return empty_table(spark, spark_schema(LISTING))
 
-    def list_markets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            {
-                "market": market,
-                "file_name": entry.base_name,
-                "size_bytes": entry.size,
-                "path": file_uri(folder, market, entry.base_name),
-            }
-            for batch in batches
-            for market in (chosen[number] for number in batch["id"].to_pylist())
-            for entry in _entries(f"{folder}/{market}", fs.FileType.File)
-            if fnmatchcase(entry.base_name, pattern)
-        )
-        return in_batches(records, _LISTING, "path")
+    shards = listing_shards(folder, chosen, task_count(spark))
 
-    numbers = spark.range(len(chosen), numPartitions=len(chosen))
-    return scratch_table(numbers.mapInArrow(list_markets, spark_schema(_LISTING)), "listing")
+    def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from in_batches(shards[number].records(folder, pattern), LISTING, "path")
+
+    numbers = spark.range(len(shards), numPartitions=len(shards))
+    return scratch_table(numbers.mapInArrow(list_shards, spark_schema(LISTING)), "listing")
 
 
 def map_files(
     files: DataFrame,
-    read: Callable[[bytes], Iterable[dict]],
+    read: Callable[[File], Iterable[dict]],
     fields: dict[str, pa.DataType],
     weigh: str,
 ) -> DataFrame:
@@ -195,33 +245,32 @@ def map_files(
     Listed paths are dealt out over all tasks and opened one at a time. Content is never shuffled.
     """
     schema = pa.schema({**dict.fromkeys(FILE, pa.string()), **fields})
-    is_listing = "content" not in files.columns
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             file | record
             for batch in batches
             for file in batch.to_pylist()
-            for record in read(read_bytes(file["path"]) if is_listing else file["content"])
+            for record in read(File(file.get("path"), file.get("content")))
         )
         return in_batches(records, schema, weigh)
 
-    if is_listing:
-        files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), "path")
-    else:
+    if "content" in files.columns:
         files = files.select(*FILE, "content")
+    else:
+        files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), "path")
     return files.mapInArrow(convert, spark_schema(schema))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
     """``market``, ``file_name`` and ``content`` of the listed files."""
     return map_files(
-        listing, lambda content: [{"content": content}], {"content": pa.binary()}, "content"
+        listing, lambda file: [{"content": file.read()}], {"content": pa.binary()}, "content"
     )
 
 
 def map_text_files(
-    files: DataFrame, read: Callable[[bytes], Iterable[dict]], *labels: str
+    files: DataFrame, read: Callable[[File], Iterable[dict]], *labels: str
 ) -> DataFrame:
     """Files as the :func:`text_pieces` that ``read`` makes of them, with further text ``labels``.
 

@@ -12,9 +12,10 @@ import pytest
 from pyspark import cloudpickle
 
 from candleflow.plans import markets
-from candleflow.plans.acquire import acquire
+from candleflow.plans.acquire import acquire, remaining_archives
+from candleflow.sources import files
 from candleflow.sources.download import Fetcher, HttpSource, MirrorSource
-from tests.builders import BASE_URL, put_archive, sidecar_of, snapshot, table
+from tests.builders import BASE_URL, at, hourly_row, put_archive, sidecar_of, snapshot, table
 from tests.compare import records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -133,3 +134,29 @@ def test_the_source_is_asked_whether_last_month_is_published(spark, tmp_path):
     base_urls = {market: (tmp_path / market).as_uri() for market in ("spot", "swap")}
     found = markets.market_settings(spark, base_urls, date(2024, 1, 31), Fetcher(HttpSource()))
     assert [row["last_month_published"] for row in records(found, "market")] == [True, False]
+
+
+def test_a_restart_opens_no_archive_that_is_staged_or_unplanned(spark, workspace, monkeypatch):
+    for name in ("staged", "unplanned", "landed"):
+        put_archive(workspace.landing, f"{name}.zip", CONTENT)
+    staged = [hourly_row(at(), symbol="staged", staged_at=at())]
+    workspace.staging.write(table(spark, "staged_bars", staged))
+    read_bytes = files.read_bytes
+
+    def guarded(uri):
+        assert "staged.zip" not in uri and "unplanned.zip" not in uri
+        return read_bytes(uri)
+
+    monkeypatch.setattr(files, "read_bytes", guarded)
+    remaining = remaining_archives(manifest(spark, "staged", "landed", "missing"), workspace)
+    assert [(row.symbol, row.reason) for row in remaining.collect()] == [("missing", "absent")]
+    with pytest.raises(Exception, match="AssertionError"):
+        remaining_archives(manifest(spark, "unplanned"), workspace).collect()
+
+
+def test_a_name_that_no_file_can_have_is_logged_and_stops_nothing(spark, workspace):
+    planned = manifest(spark, "x" * 300, "a/b", "fine")
+    outcomes = records(acquire(planned, Fetcher(TroubledSource()), workspace), "symbol")
+    assert [row["status"] for row in outcomes] == ["Not_Found", "success", "Not_Found"]
+    events = workspace.audit.read("download_events").collect()
+    assert [row.event for row in events] == ["bad_name"] * 2
