@@ -140,7 +140,7 @@ def _acquire(spark: SparkSession, args: Arguments) -> DataFrame:
     """stage one: fetch and verify the archives that the history lacks"""
     upstream, workspace = _upstream(spark, args), Workspace(spark, args.workspace)
     if args.store:
-        stored = refresh.stored_history(Store(spark, args.store))
+        stored = refresh.recent_closes(Store(spark, args.store))
     else:
         stored = banner_csv.read_history_files(spark, args.history_files, args.markets)
     planned = plan_series(upstream.responses, stored, upstream.settings, _selection(args))
@@ -167,7 +167,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 def _relabel(spark: SparkSession, args: Arguments) -> None:
     """add the labels of a barrier grid to a whole store"""
     store = Store(spark, args.store)
-    merge.relabel(refresh.stored_history(store), store, _grid(args))
+    merge.relabel(store.read(), store, _grid(args))
 
 
 def _import(spark: SparkSession, args: Arguments) -> None:

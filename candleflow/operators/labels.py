@@ -27,8 +27,9 @@ from candleflow.functions.barriers import (
     touch_column,
 )
 from candleflow.functions.numbers import finite
+from candleflow.operators.skew import join_lookup, top_places
 from candleflow.operators.timeline import HOURS, whole
-from candleflow.schema import BAR_KEY, SERIES
+from candleflow.schema import BAR_KEY, SERIES, TIME
 
 PATH_INPUTS = ("high", "low", "avg_price_1m")
 DEFAULT_HORIZONS = (6, 12, 24, 72, 168)
@@ -151,26 +152,30 @@ def explode_pairs(touched: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataF
 
 
 def with_grid_labels(
-    hours: DataFrame,
-    grid: BarrierGrid = DEFAULT_GRID,
-    has_holes: bool = True,
-    mark_provisional: bool = False,
+    hours: DataFrame, grid: BarrierGrid = DEFAULT_GRID, has_holes: bool = True
 ) -> DataFrame:
-    """Add or replace one label column per pair of the grid, and optionally ``provisional``."""
+    """Add or replace one label column per pair of the grid."""
     labels = {pair.column: barrier_label(*map(touch_column, pair)) for pair in grid.pairs}
     kept = [f"`{name}`" for name in hours.columns if name not in (*labels, "provisional")]
     paths = row_paths(hours.selectExpr(*kept), grid.horizon, has_holes)
     return (
         with_touches(paths, grid)
-        .selectExpr(*kept, *_touch_columns(grid), "provisional")
-        .selectExpr(
-            *kept,
-            *(f"{label} AS {name}" for name, label in labels.items()),
-            *(["provisional"] if mark_provisional else []),
-        )
+        .selectExpr(*kept, *_touch_columns(grid))
+        .selectExpr(*kept, *(f"{label} AS {name}" for name, label in labels.items()))
     )
 
 
+def with_provisional(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Add ``provisional``: whether fewer than ``horizon`` rows follow, so that labels may change.
+
+    Every update moves this mark, so it is worked out when reading and never stored.
+    """
+    last_rows = top_places(hours.select(*BAR_KEY), SERIES, [F.desc(TIME)], horizon)
+    since = last_rows.groupBy(*SERIES).agg(F.min(TIME).alias("provisional"))
+    marked = join_lookup(hours, since, SERIES, spread_by=[TIME])
+    return marked.withColumn("provisional", F.col(TIME) >= F.col("provisional"))
+
+
 def joined_labels(grid: BarrierGrid = DEFAULT_GRID) -> Column:
     """``grid_labels``: a row's label columns joined by commas, or null if it lacks this grid."""
     columns = [pair.column for pair in grid.pairs]

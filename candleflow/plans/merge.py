@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import DEFAULT_GRID, BarrierGrid, label_pairs
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
-from candleflow.operators.backfill import series_bounds
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.labels import with_grid_labels
 from candleflow.operators.merge import replace_tail
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
-from candleflow.schema import FILE, HOURLY_COLUMNS, SERIES
+from candleflow.schema import FILE, HOURLY_COLUMNS, SERIES, TIME
 from candleflow.sources import banner_csv, files
 from candleflow.sources.audit import AuditLog
 from candleflow.sources.banner_csv import DEFAULT_BANNER, HistoryScan
@@ -22,25 +21,37 @@ from candleflow.sources.store import Store
 MAX_LABEL_COLUMNS = 2_000
 
 
-def merged_series(
+def merge_tails(
     batches: DataFrame, store: Store, symbols: SymbolFilter = DEFAULT_FILTER
 ) -> DataFrame:
-    """The full new history of the series that have a batch. Leveraged tokens are skipped."""
-    store.recover()
+    """Merge batches into a store and return their series. Leveraged tokens are skipped.
+
+    Only the stored parts from each series' first new hour on are read and written again, so the
+    cost follows the batches and not the length of the history.
+    """
     batches = checkpoint(without_leveraged(batches, symbols))
-    stored = store.read_partitions(batches) if store.exists() else batches.limit(0)
-    return replace_tail(stored, batches)
+    starts = batches.groupBy(*SERIES).agg(F.min(TIME).alias("start"))
+    tails = store.tails(starts) if store.exists() else None
+    stored = batches.limit(0) if tails is None else store.read(tails)
+    store.replace_parts(replace_tail(stored, batches), emptied=tails)
+    return starts.select(*SERIES)
 
 
 def merge_into_store(
     batches: DataFrame, store: Store, audit: AuditLog, symbols: SymbolFilter = DEFAULT_FILTER
 ) -> DataFrame:
-    """Replace the tails of the series that have a batch; no other series is read or written.
+    """Replace the tails of the series that have a batch; no other rows are written.
 
     Returns each merged series' span, which is also appended to ``merged_series``. Running the
     same merge again, after a stop or not, ends with the same store.
     """
-    report = store.replace(merged_series(batches, store, symbols), summarise=series_bounds)
+    merged = merge_tails(batches, store, symbols)
+    spans = store.parts().groupBy(*SERIES).agg(
+        F.min("first_time").alias("first_hour"),
+        F.max("last_time").alias("last_hour"),
+        F.sum("rows").alias("stored_hours"),
+    )
+    report = checkpoint(spans.join(merged, list(SERIES), "left_semi"))
     audit.append("merged_series", report)
     return report
 
@@ -106,7 +117,6 @@ def merge_into_files(
 def relabel(history: DataFrame, store: Store, grid: BarrierGrid = DEFAULT_GRID) -> None:
     """Write ``history``, usually the store's own rows, back with the labels of a new grid.
 
-    Bar values and the labels of other grids stay. ``provisional`` marks the rows whose path was
-    still incomplete.
+    Bar values and the labels of other grids stay.
     """
-    store.replace(with_grid_labels(history, grid, mark_provisional=True))
+    store.replace(with_grid_labels(history, grid))

@@ -7,13 +7,13 @@ that fails therefore leaves the history intact, and a restarted one ends with th
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleflow.functions import names
-from candleflow.functions.barriers import DEFAULT_GRID, BarrierGrid
+from candleflow.functions import clock, names
+from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
-from candleflow.operators.backfill import archive_manifest, without_series
+from candleflow.operators.backfill import archive_manifest, restart_day, without_series
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.merge import seeded_batch
 from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
@@ -24,7 +24,7 @@ from candleflow.plans.transform import labelled_hours, set_aside_unusable, stage
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import BAR_KEY, SERIES, TIME
-from candleflow.sources.archives import archive_rank
+from candleflow.sources.archives import archive_rank, in_folder
 from candleflow.sources.banner_csv import DEFAULT_BANNER, read_history_files
 from candleflow.sources.download import FAILED, SUCCESS, Fetcher
 from candleflow.sources.store import Store
@@ -69,7 +69,8 @@ def refresh_from_source(
     A series with a failed, unverified or faulty archive is left out whole, because filling that
     gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
     """
-    _stage_from_source(upstream, stored_history(store), workspace, selection, recipe)
+    closes = recent_closes(store, recipe.grid.horizon)
+    _stage_from_source(upstream, closes, workspace, selection, recipe)
     batches = workspace.staging.read(selection.markets)
     return merge_into_store(batches, store, workspace.audit, selection.symbols)
 
@@ -84,7 +85,8 @@ def refresh_files_from_source(
 ) -> DataFrame:
     """Like :func:`refresh_from_source`, for a history kept as legacy files; return receipts."""
     history = read_history_files(workspace.spark, folder, selection.markets)
-    _stage_from_source(upstream, history, workspace, selection, recipe)
+    closes = checkpoint(history.select(*BAR_KEY, "close"))
+    _stage_from_source(upstream, closes, workspace, selection, recipe)
     return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)
 
 
@@ -96,7 +98,7 @@ def refresh_from_minutes(
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Recompute each series' tail from a table of delivered minutes; return the merged series."""
-    closes = _closes(stored_history(store))
+    closes = recent_closes(store, recipe.grid.horizon)
     set_aside_unusable(raw, workspace.audit, recipe.unit)
     bars = without_leveraged(usable_bars(raw, recipe.unit), symbols)
     finished = workspace.staging.finished_series()
@@ -105,32 +107,35 @@ def refresh_from_minutes(
     return merge_into_store(workspace.staging.read(), store, workspace.audit, symbols)
 
 
-def stored_history(store: Store) -> DataFrame:
-    """The rows of a store that is about to be updated; none before its first run."""
-    store.recover()
-    return store.read() if store.exists() else empty_table(store.spark, HOURLY_SCHEMA)
+def recent_closes(store: Store, horizon: int = HORIZON) -> DataFrame:
+    """All that planning and seeding need of a store; nothing before its first run.
 
-
-def _closes(history: DataFrame) -> DataFrame:
-    """All that planning and seeding need of the history, taken in one pass over its files."""
-    return checkpoint(history.select(*BAR_KEY, "close"))
+    Only the parts that an update would redo are read. An earlier part is represented by one row
+    from the manifest, with its last finite close.
+    """
+    if not store.exists():
+        return empty_table(store.spark, HOURLY_SCHEMA).select(*BAR_KEY, "close")
+    start = clock.midnight(restart_day(F.max("last_time").over(Window.partitionBy(*SERIES)), horizon))
+    parts = checkpoint(store.parts().withColumn("is_recent", F.col("last_time") >= start))
+    earlier = parts.filter("NOT is_recent").select(*SERIES, "last_time", "last_close")
+    return store.read(parts.filter("is_recent")).select(*BAR_KEY, "close").union(earlier)
 
 
 def _stage_from_source(
     upstream: Upstream,
-    history: DataFrame,
+    closes: DataFrame,
     workspace: Workspace,
     selection: Selection,
     recipe: Recipe,
 ) -> None:
-    closes, horizon = _closes(history), recipe.grid.horizon
+    horizon = recipe.grid.horizon
     planned = plan_series(upstream.responses, closes, upstream.settings, selection, horizon)
     outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, selection.markets)
     series = _download_faults(outcomes)
     complete = (
         outcomes.filter(F.col("status") == SUCCESS)
         .join(series.filter(F.isnull("download_fault")), list(SERIES), "left_semi")
-        .withColumn("path", F.concat_ws("/", F.lit(workspace.landing), "market", "file_name"))
+        .transform(in_folder, workspace.landing)
     )
     faults = stage_archives(
         complete, workspace, lambda bars: recipe.tails(bars, archive_rank(), closes), recipe.unit

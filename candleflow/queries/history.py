@@ -61,7 +61,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history into a store with a folder per series, and summarise what it holds."""
+    """Load the history into a store that reads and replaces each series alone, and summarise it."""
     store = inputs.loaded_store(Workspace.create(spark, "store"), data_dir)
     return (
         store.read()

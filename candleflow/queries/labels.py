@@ -46,7 +46,8 @@ def relabel_history(
     """Store the whole history with the current grid's labels added, and return those labels."""
     store = inputs.new_store(Workspace.create(spark, "relabel"))
     relabel(inputs.history(spark, data_dir), store, grid)
-    return store.read().select(*BAR_KEY, labels.joined_labels(grid), "provisional")
+    stored = labels.with_provisional(store.read(), grid.horizon)
+    return stored.select(*BAR_KEY, labels.joined_labels(grid), "provisional")
 
 
 def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     store = landing.health_store(spark, workspace.path("windows"))
     tries = stream_table(spark, data_dir, "fetch_tries")
     landing.track_fetch_health(tries, store, _drain(workspace)).awaitTermination()
-    return store.read().drop(*store.partition_by)
+    return store.read()
 
 
 def stream_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

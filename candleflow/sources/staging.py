@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import label_pairs
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import CSV_COLUMNS, HOURLY_VALUES, SERIES, TIME, value_type
 from candleflow.sources import files
-from candleflow.sources.store import in_file_order
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table, in_markets
 
 _CSV_OPTIONS = {"header": True, "timestampFormat": clock.TEXT_FORMAT, "timeZone": "UTC"}
@@ -46,7 +45,9 @@ class Staging:
             *CSV_COLUMNS,
             *(f"`{name}` AS `{header}`" for name, header in headers.items()),
         )
-        writer = in_file_order(checkpoint(rows), *_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
+        # A short batch gets one file and a long one several, in order.
+        ranged = checkpoint(rows).repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
+        writer = ranged.sortWithinPartitions(*_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
         writer.options(**_CSV_OPTIONS).csv(target)
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 

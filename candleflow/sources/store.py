@@ -1,126 +1,186 @@
-"""A partitioned Parquet table whose partitions are read and replaced on their own."""
+"""A Parquet table in which each series, and each stretch of its time, is replaced on its own."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candleflow.runtime import checkpoint, require_shared, task_count
+from candleflow.functions import clock
+from candleflow.functions.numbers import finite
+from candleflow.operators.skew import join_lookup
+from candleflow.operators.timeline import last_known
+from candleflow.runtime import checkpoint, require_shared
 from candleflow.schema import SERIES, TIME
 from candleflow.sources import files
 
-# Partition keys are folder names, so this many make a broadcast of some tens of megabytes at most.
-PRUNED_PARTITIONS = 200_000
+_PART_COLUMNS = """chunk BIGINT, write_id STRING, file STRING, file_rows BIGINT, rows BIGINT,
+    first_time TIMESTAMP, last_time TIMESTAMP, last_close DOUBLE"""
+_HIDDEN = ("chunk", "write_id")
+
+
+class _State(NamedTuple):
+    schema: StructType
+    write_id: str
 
 
 @dataclass(frozen=True)
 class Store:
-    """Plain Parquet with a folder per partition, by default per series, and one writer at a time.
+    """Parquet files that never change, and a manifest of what is current. One writer at a time.
+
+    A *part* is the rows of one ``key``, given as text columns, within ``chunk_days`` of ``time``;
+    without a time, all rows of the key. A write saves only the parts that it replaces, sorted by
+    chunk, key and time, and a new manifest. It takes effect when ``_current.json`` is swapped, so a
+    stop at any moment leaves the table as it was, and readers never see half a write.
 
-    The table's schema is kept beside the data and only ever gains columns. Partitions written
-    before a column was added read it as null, and symbols such as ``007`` stay text.
+    The schema only ever gains columns. Rows written before a column was added read it as null.
     """
 
     spark: SparkSession
     folder: str
-    partition_by: tuple[str, ...] = SERIES
-    order_by: tuple[str, ...] = (TIME,)
+    key: tuple[str, ...] = SERIES
+    time: str | None = TIME
+    chunk_days: int = 16
 
     def __post_init__(self) -> None:
         require_shared(self.spark, self.folder)
 
-    @property
-    def _schema_file(self) -> str:
-        return f"{self.folder}/_schema.json"
+    def exists(self) -> bool:
+        """Whether a first write has been completed."""
+        return bool(files.read_note(self._state_file))
+
+    def parts(self) -> DataFrame:
+        """The manifest: a row for each part and file, with its ``rows``, times and last close."""
+        schema = ", ".join([*(f"{name} STRING" for name in self.key), _PART_COLUMNS])
+        return self.spark.read.schema(schema).parquet(self._path(self._state().write_id, "parts"))
+
+    def parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored parts that ``rows`` would fall into."""
+        touched = rows.select(*self.key, self.chunk()).distinct()
+        return checkpoint(self.parts().join(touched, touched.columns, "left_semi"))
+
+    def tails(self, starts: DataFrame) -> DataFrame:
+        """For each key and ``start``: the part with its last row up to then, and all later ones."""
+        reaching = F.when(F.col("first_time") <= F.col("start"), F.col("chunk"))
+        return checkpoint(
+            self.parts()
+            .join(starts.select(*self.key, "start"), list(self.key))
+            .withColumn("first_chunk", F.max(reaching).over(Window.partitionBy(*self.key)))
+            .filter(F.col("chunk") >= F.coalesce("first_chunk", "chunk"))
+            .drop("start", "first_chunk")
+        )
 
-    @property
-    def _pending_file(self) -> str:
-        return f"{self.folder}/_pending.txt"
+    def chunk(self) -> Column:
+        """The number of a row's stretch of time."""
+        if self.time is None:
+            return F.lit(0).cast("bigint").alias("chunk")
+        return clock.slot_of(self.time, self.chunk_days * clock.DAY).alias("chunk")
 
-    def schema(self) -> StructType | None:
-        """The table's columns, or None before its first write."""
-        text = files.read_note(self._schema_file)
-        return StructType.fromJson(json.loads(text)) if text else None
+    def read(self, parts: DataFrame | None = None) -> DataFrame:
+        """The rows of some ``parts`` of the manifest, or all rows. No other file is opened.
 
-    def exists(self) -> bool:
-        """Whether a first write has been completed."""
-        return self.schema() is not None
+        No folder is listed. The names of the chosen files are collected, as in any Spark scan.
+        """
+        parts = self.parts() if parts is None else parts
+        is_whole = F.sum("rows") == F.max("file_rows")
+        chosen = parts.groupBy("write_id", "file").agg(is_whole.alias("is_whole")).collect()
+        schema = self._state().schema.add("chunk", "long").add("write_id", "string")
+
+        def scan(whole: bool) -> DataFrame:
+            paths = [self._path(id_, "rows", file) for id_, file, kind in chosen if kind == whole]
+            if not paths:
+                return self.spark.createDataFrame([], schema).limit(0)
+            with files.batched_discovery(self.spark):
+                return self.spark.read.schema(schema).parquet(*paths)
+
+        rows = scan(whole=True)
+        if not all(file.is_whole for file in chosen):
+            part = [*self.key, *_HIDDEN]
+            wanted = parts.select(*part)
+            rows = rows.unionByName(
+                join_lookup(scan(whole=False), wanted, part, "left_semi", spread_by=part)
+            )
+        return rows.drop(*_HIDDEN)
+
+    def read_series(self, keys: DataFrame) -> DataFrame:
+        """All stored rows of the keys that occur in ``keys``."""
+        wanted = keys.select(*self.key).distinct()
+        return self.read(checkpoint(self.parts().join(wanted, wanted.columns, "left_semi")))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows of the keys that occur in ``rows``, which may derive from this table."""
+        self._commit(rows, list(self.key))
+
+    def replace_parts(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the parts that ``rows`` fall into, and drop any others that ``emptied`` lists."""
+        self._commit(rows, [*self.key, "chunk"], emptied)
+
+    def superseded_writes(self) -> list[str]:
+        """The folders that the table no longer uses, to be expired once no job is reading them."""
+        used = {row.write_id for row in self.parts().select("write_id").distinct().collect()}
+        unused = set(files.subfolders(self._path())) - used - {self._state().write_id}
+        return [self._path(write_id) for write_id in sorted(unused)]
+
+    @property
+    def _state_file(self) -> str:
+        return f"{self.folder}/_current.json"
 
-    def read(self) -> DataFrame:
-        """All rows. A filter on the partition columns reads only the folders it selects."""
-        schema = self.schema()
-        if schema is None:
+    def _path(self, *names: str) -> str:
+        return "/".join([self.folder, "writes", *names])
+
+    def _state(self) -> _State:
+        if not (text := files.read_note(self._state_file)):
             raise FileNotFoundError(f"There is no table at {self.folder}")
-        with files.batched_discovery(self.spark):
-            rows = self.spark.read.schema(schema).parquet(self.folder)
-        # An empty key is written as the null partition.
-        return rows.fillna("", list(self.partition_by)).to(schema)
-
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that occur in ``rows``."""
-        keys = list(self.partition_by)
-        touched = checkpoint(rows.groupBy(*keys).count())
-        # Spark prunes partitions by a join only if the other side is filtered.
-        selective = touched.filter(F.col("count") > 0)
-        if touched.count() <= PRUNED_PARTITIONS:
-            selective = F.broadcast(selective)
-        return self.read().join(selective, keys, "left_semi")
-
-    def replace(
-        self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame | None:
-        """Replace the partitions that occur in ``rows``, which may be derived from this table.
-
-        Swapping partitions is not atomic. So the rows are first saved in full, and
-        :meth:`recover` completes an interrupted swap from that copy. Returns what ``summarise``
-        makes of the written rows.
-        """
-        self.recover()
-        with self._updating(rows) if self.exists() else self._creating(rows) as saved:
-            self._swap_in(saved)
-            return checkpoint(summarise(saved)) if summarise else None
-
-    def recover(self) -> None:
-        """Complete an interrupted :meth:`replace`, if any. A writer calls this before it reads."""
-        if pending := files.read_note(self._pending_file):
-            self._swap_in(self.spark.read.parquet(self.folder + pending))
-            files.write_bytes(self._pending_file, b"")
-
-    @contextmanager
-    def _creating(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """A new table has nothing to lose. An empty schema file claims its folder until the end."""
-        if files.read_note(self._schema_file) is None and files.subfolders(self.folder):
+        state = json.loads(text)
+        return _State(StructType.fromJson(state["schema"]), state["write_id"])
+
+    def _commit(self, rows: DataFrame, scope: list[str], emptied: DataFrame | None = None) -> None:
+        schema, write_id, is_update = rows.schema.toNullable(), uuid.uuid4().hex, self.exists()
+        if is_update:
+            schema = _widened(self._state().schema, schema)
+        else:
+            self._claim_folder()
+
+        parts = self._write_rows(rows, write_id)
+        if is_update:
+            parts = checkpoint(parts)
+            replaced = parts.select(*scope)
+            replaced = replaced if emptied is None else replaced.union(emptied.select(*scope))
+            parts = self.parts().join(replaced, scope, "left_anti").unionByName(parts)
+            parts = parts.hint("rebalance")
+        parts.write.parquet(self._path(write_id, "parts"))
+        state = {"schema": schema.jsonValue(), "write_id": write_id}
+        files.write_bytes(self._state_file, json.dumps(state).encode())
+
+    def _claim_folder(self) -> None:
+        """An empty state file marks the folder as a table's until its first write is complete."""
+        if files.read_note(self._state_file) is None and files.subfolders(self.folder):
             raise FileExistsError(f"{self.folder} holds other data than a store")
-        files.write_bytes(self._schema_file, b"")
-        yield checkpoint(rows)
-        self._save_schema(rows.schema)
-
-    @contextmanager
-    def _updating(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Keep a copy of the rows, named in the pending file, for as long as the swap takes."""
-        widened = _widened(self.schema(), rows.schema.toNullable())
-        with files.temporary_folder(self.folder, "_pending-") as folder:
-            copy = f"{folder}/rows"
-            rows.write.parquet(copy)
-            self._save_schema(widened)
-            files.write_bytes(self._pending_file, copy.removeprefix(self.folder).encode())
-            yield self.spark.read.schema(rows.schema).parquet(copy)
-            files.write_bytes(self._pending_file, b"")
-
-    def _save_schema(self, schema: StructType) -> None:
-        files.write_bytes(self._schema_file, schema.toNullable().json().encode())
-
-    def _swap_in(self, rows: DataFrame) -> None:
-        (
-            in_file_order(rows, *self.partition_by, *self.order_by)
-            .write.partitionBy(*self.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.folder)
+        files.write_bytes(self._state_file, b"")
+
+    def _write_rows(self, rows: DataFrame, write_id: str) -> DataFrame:
+        """Save the rows and describe their parts, reading back only the columns that this takes."""
+        rows = rows.select("*", self.chunk(), F.lit(write_id).alias("write_id"))
+        order = ["chunk", *self.key, *filter(None, [self.time])]
+        folder = self._path(write_id, "rows")
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
+
+        time = F.col(self.time) if self.time else F.lit(None).cast("timestamp")
+        close = finite("close") if "close" in rows.columns else F.lit(None).cast("double")
+        return (
+            self.spark.read.schema(rows.schema)
+            .parquet(folder)
+            .groupBy(*self.key, *_HIDDEN, F.col("_metadata.file_name").alias("file"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min(time).alias("first_time"),
+                F.max(time).alias("last_time"),
+                last_known(close, time).alias("last_close"),
+            )
+            .withColumn("file_rows", F.sum("rows").over(Window.partitionBy("file")))
         )
 
 
@@ -129,9 +189,3 @@ def _widened(stored: StructType, written: StructType) -> StructType:
         if field.name in stored.names and field.dataType != stored[field.name].dataType:
             raise TypeError(f"{field.name} is stored as {stored[field.name].dataType}")
     return StructType([*stored, *(field for field in written if field.name not in stored.names)])
-
-
-def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows so that a small partition gets one file and a large one several, in order."""
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return ranged.sortWithinPartitions(*order)

@@ -15,7 +15,7 @@ from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.hours import sound_hours
 from candleflow.operators.labels import PATH_INPUTS, with_label, with_path_extremes
 from candleflow.operators.timeline import HOURS
-from candleflow.plans.merge import merged_series
+from candleflow.plans.merge import merge_tails
 from candleflow.schema import SERIES, TIME
 from candleflow.sources.store import Store
 from candleflow.streaming.runner import Schedule
@@ -33,7 +33,7 @@ def merge_batches(
     """Merge staged rows into the store as they arrive: in pieces, out of order or repeatedly."""
 
     def apply(rows: DataFrame, _batch_id: int) -> None:
-        store.replace(merged_series(rows.distinct(), store, symbols))
+        merge_tails(rows.distinct(), store, symbols)
 
     return schedule.for_each_batch(batches, apply)
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleflow.functions import clock, names
+from candleflow.functions import names
 from candleflow.operators import landing
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, shared_folder
 from candleflow.schema import FILE, MINUTE_VALUES, TIME, value_type
 from candleflow.sources import files
-from candleflow.sources.archives import ArchiveScan, list_sidecars, read_sidecars
+from candleflow.sources.archives import ArchiveScan
 from candleflow.sources.store import Store
-from candleflow.sources.tables import BYTES_PER_TRIGGER
-from candleflow.streaming.runner import Schedule, append_batch
+from candleflow.streaming.listings import changing_listing
+from candleflow.streaming.runner import Schedule, append_batch, read_batches
 
 INGESTED_SCHEMA = ", ".join(
     [
@@ -23,57 +23,28 @@ INGESTED_SCHEMA = ", ".join(
 )
 
 
-def arriving_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a landing folder's archives, as a stream.
-
-    Spark's file stream passes over empty files and over names that begin with ``_`` or ``.``.
-    """
-    parts = F.split("path", "/")
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(files.BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", f"*{names.ARCHIVE_SUFFIX}")
-        .option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-        # By default a file is ignored if it is dated a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .load(f"{folder}/*")
-        .select(
-            F.element_at(parts, -2).alias("market"),
-            F.element_at(parts, -1).alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            "path",
-        )
-    )
-
-
 def ingest_archives(
     spark: SparkSession, folder: str, minute_table: str, rejects_table: str, schedule: Schedule
 ) -> StreamingQuery:
     """Append the bars of each archive that lands in ``folder`` and verifies, exactly once.
 
     A sidecar must be there before its archive, as the acquire stage ensures. Unverified and faulty
-    archives are listed in ``rejects_table``.
+    archives are listed in ``rejects_table``. A new archive is read once, for its digest and its
+    lines; the names of those already handled are kept in a table beside the stream's progress.
     """
+    handled_table = f"{schedule.progress_folder}/handled"
 
-    def ingest(arrived: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(arrived)
-        unverified = checkpoint(_unverified(arrived, list_sidecars(spark, folder)))
-        scan = ArchiveScan(arrived.join(unverified, list(FILE), "left_anti"))
-        append_batch(scan.faults.drop("symbol").unionByName(unverified), rejects_table, batch_id)
-        append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
-
-    return schedule.for_each_batch(arriving_archives(spark, folder), ingest)
+    def ingest(listing: DataFrame, batch_id: int) -> None:
+        handled = read_batches(spark, handled_table, "market STRING, file_name STRING", batch_id)
+        arrived = checkpoint(listing.join(handled, list(FILE), "left_anti"))
+        with files.temporary_folder(shared_folder(spark), "ingest-") as scratch:
+            scan = ArchiveScan(arrived, verify=True, scratch=scratch)
+            append_batch(scan.faults.drop("symbol"), rejects_table, batch_id)
+            append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
+        append_batch(arrived.select(*FILE), handled_table, batch_id)
 
-
-def _unverified(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
-    """The listed archives that do not match a listed sidecar. Only their own sidecars are read."""
-    own_names = archives.withColumn("file_name", F.concat("file_name", F.lit(names.SIDECAR_SUFFIX)))
-    bodies = read_sidecars(sidecars.join(own_names, list(FILE), "left_semi"))
-    return (
-        landing.verify_checksums(files.with_content(archives), bodies)
-        .filter(F.col("verdict") != "match")
-        .select(*FILE, F.col("verdict").alias("reason"))
-    )
+    listings = changing_listing(spark, folder, f"*{names.ARCHIVE_SUFFIX}")
+    return schedule.for_each_batch(listings, ingest)
 
 
 def paired_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
@@ -95,8 +66,8 @@ def paired_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
 
 
 def health_store(spark: SparkSession, folder: str) -> Store:
-    """The table that :func:`track_fetch_health` maintains, partitioned by month."""
-    return Store(spark, folder, ("month",), ("window_start", "market"))
+    """The table that :func:`track_fetch_health` maintains, in parts by market and day."""
+    return Store(spark, folder, key=("market",), time="window_start", chunk_days=1)
 
 
 def track_fetch_health(tries: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -106,13 +77,11 @@ def track_fetch_health(tries: DataFrame, store: Store, schedule: Schedule) -> St
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        store.recover()
-        month = F.trunc(clock.utc_date("window_start"), "month")
-        windows = checkpoint(changed.withColumn("month", month))
+        windows = checkpoint(changed)
         if store.exists():
-            stored = store.read_partitions(windows)
+            stored = store.read(store.parts_of(windows))
             unchanged = stored.join(windows, ["market", "window_start"], "left_anti")
             windows = windows.unionByName(unchanged)
-        store.replace(windows)
+        store.replace_parts(windows)
 
     return schedule.for_each_batch(landing.fetch_health(tries), upsert, mode="update")

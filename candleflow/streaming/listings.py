@@ -1,0 +1,61 @@
+"""A folder's listing as a stream.
+
+Spark's own file stream passes over empty files and over names that begin with ``_`` or ``.``, so
+they would vanish without a trace. This source shows the same files as a batch listing.
+"""
+
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from candleflow.runtime import task_count
+from candleflow.sources import files
+
+
+def changing_listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A micro-batch with the whole listing whenever the set of matching files has changed."""
+    spark.dataSource.register(_ListingSource)
+    options = {"folder": folder, "pattern": pattern, "tasks": task_count(spark)}
+    return spark.readStream.format(_ListingSource.name()).options(**options).load()
+
+
+class _ListingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "candleflow_listing"
+
+    def schema(self) -> str:
+        return files.spark_schema(files.LISTING)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        options = self.options
+        return _ListingReader(options["folder"], options["pattern"], int(options["tasks"]))
+
+
+class _ListingReader(DataSourceStreamReader):
+    def __init__(self, folder: str, pattern: str, tasks: int):
+        self.folder, self.pattern, self.tasks = folder, pattern, tasks
+
+    def initialOffset(self) -> dict:
+        return {"names": hex(0)}
+
+    def latestOffset(self) -> dict:
+        """A digest of all names that does not depend on their order."""
+        digests = (
+            int.from_bytes(hashlib.sha256(f"{market}/{name}".encode()).digest())
+            for market in files.subfolders(self.folder)
+            for name, _ in files.ListingShard(market).names(self.folder, self.pattern)
+        )
+        return {"names": hex(sum(digests))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        markets = files.subfolders(self.folder)
+        return list(map(InputPartition, files.listing_shards(self.folder, markets, self.tasks)))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        records = partition.value.records(self.folder, self.pattern)
+        return files.in_batches(records, files.LISTING, "path")

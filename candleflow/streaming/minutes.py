@@ -1,7 +1,7 @@
 """Tables kept up to date from a stream of delivered minute rows.
 
-Corrections can be weeks late, so no watermark applies. The state lives in partitioned tables
-instead, and a micro-batch reads and rewrites only the partitions that it touches.
+Corrections can be weeks late, so no watermark applies. The state lives in stored tables instead,
+and a micro-batch reads and rewrites only the series and days that it can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +28,21 @@ from candleflow.streaming.runner import Schedule, append_batch
 
 # Shortest silence that raises an alert.
 ALERT_MINUTES = 30
-# Series are hashed into this many partitions of the silence table.
-SILENCE_BUCKETS = 16
 
 
 def minute_store(spark: SparkSession, folder: str) -> Store:
-    """A table of one bar per series and minute, partitioned by market and day."""
-    return Store(spark, folder, ("market", "day"), ("symbol", TIME))
+    """A table of one bar per series and minute, in parts by series and day."""
+    return Store(spark, folder, chunk_days=1)
 
 
 def silence_store(spark: SparkSession, folder: str) -> Store:
-    """The table that :func:`track_silences` maintains."""
-    return Store(spark, folder, ("bucket",), (*SERIES, "last_seen"))
+    """The table that :func:`track_silences` maintains, with a part per series."""
+    return Store(spark, folder, time=None)
 
 
 def _upsert(bars: DataFrame, store: Store) -> None:
-    store.recover()
-    bars = bars.withColumn("day", clock.utc_date(TIME))
-    versions = bars.unionByName(store.read_partitions(bars)) if store.exists() else bars
-    store.replace(keep_best(versions, delivery_rank()).select(*bars.columns))
+    versions = bars.unionByName(store.read(store.parts_of(bars))) if store.exists() else bars
+    store.replace_parts(keep_best(versions, delivery_rank()).select(*bars.columns))
 
 
 def upsert_minutes(
@@ -69,37 +65,40 @@ def maintain_hourly_bars(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         arrived = usable_bars(batch)
         _upsert(arrived, minutes)
-        hours.recover()
         if hours.exists():
-            hours.replace(_restated(arrived, minutes.read(), hours.read_partitions(arrived)))
+            hours.replace_parts(_restated(arrived, minutes, hours))
         else:
             hours.replace(hourly_bars(minutes.read()))
 
     return schedule.for_each_batch(raw, apply)
 
 
-def _restated(arrived: DataFrame, minutes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The hours of the series with new minutes, recomputed from the first one those can affect.
+def _restated(arrived: DataFrame, minutes: Store, hours: Store) -> DataFrame:
+    """The tails of the series with new minutes, recomputed from the first hour those can affect.
 
     That is the first hour whose five-minute price can see either the earliest new minute or the
     series' old end, which may now move. A flat bar in the hour before carries the stored close
     into the recomputation.
     """
-    hour, start = clock.slot_of(TIME, clock.HOUR), F.col("start")
-    seen_from = F.col(TIME) - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
+    time, start, hour = F.col(TIME), F.col("start"), F.expr("INTERVAL 1 HOUR")
+    seen_from = time - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
+    ends = hours.parts().groupBy(*SERIES).agg(F.max("last_time").alias("last_stored"))
     starts = checkpoint(
         arrived.groupBy(*SERIES)
-        .agg(F.min(clock.slot_of(seen_from, clock.HOUR)).alias("first_new"))
-        .join(stored.groupBy(*SERIES).agg(F.max(hour).alias("last_stored")), list(SERIES), "left")
-        .select(*SERIES, F.least("first_new", F.col("last_stored") - 1).alias("start"))
+        .agg(HOURS.time(F.min(clock.slot_of(seen_from, clock.HOUR))).alias("first_new"))
+        .join(ends, list(SERIES), "left")
+        .select(*SERIES, F.least("first_new", F.col("last_stored") - hour).alias("start"))
     )
-    first_day = starts.agg(clock.utc_date(HOURS.time(F.min(start)))).first()[0]
-    recent = minutes.filter(F.col("day") >= F.lit(first_day))
-    tail = join_lookup(recent, starts, SERIES, spread_by=[TIME]).filter(hour >= start)
-    kept = join_lookup(stored, starts, SERIES, spread_by=[TIME]).filter(hour < start)
-    seeds = kept.filter(hour == start - 1).select(*SERIES, TIME, *flat_bar(F.col("close")))
+
+    def with_start(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, starts, SERIES, spread_by=[TIME])
+
+    tail = with_start(minutes.read(minutes.tails(starts))).filter(time >= start)
+    stored = hours.read(hours.tails(starts.withColumn("start", start - hour)))
+    kept = with_start(stored).filter(time < start)
+    seeds = kept.filter(time == start - hour).select(*SERIES, TIME, *flat_bar(F.col("close")))
     recomputed = hourly_bars(tail.select(*MINUTE_COLUMNS).unionByName(seeds))
-    fresh = join_lookup(recomputed, starts, SERIES, spread_by=[TIME]).filter(hour >= start)
+    fresh = with_start(recomputed).filter(time >= start)
     return kept.unionByName(fresh).select(*HOURLY_COLUMNS)
 
 
@@ -111,12 +110,10 @@ def track_silences(
     :func:`candleflow.operators.gaps.gap_alerts` reads the standing alerts from the table. It holds
     the silences only, not the minutes seen.
     """
-    bucket = F.pmod(F.xxhash64(*SERIES), F.lit(SILENCE_BUCKETS))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        store.recover()
-        bars = usable_bars(batch).withColumn("bucket", bucket)
-        known = store.read_partitions(bars) if store.exists() else None
-        store.replace(silences(bars, min_minutes, known).withColumn("bucket", bucket))
+        bars = usable_bars(batch)
+        known = store.read_series(bars) if store.exists() else None
+        store.replace(silences(bars, min_minutes, known))
 
     return schedule.for_each_batch(raw, apply)

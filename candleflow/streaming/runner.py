@@ -49,8 +49,11 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows appended to ``folder``; none if no batch has run yet."""
+def read_batches(
+    spark: SparkSession, folder: str, schema: str, before: int | None = None
+) -> DataFrame:
+    """The rows appended to ``folder``, if any: all, or those of the batches ``before`` one."""
     if not files.subfolders(folder):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(folder).drop("batch_id")
+    rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(folder)
+    return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")

@@ -4,10 +4,12 @@ import hashlib
 import io
 import json
 import zipfile
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from candleflow.schema import AVERAGES, PRICES, RAW_FIELDS, TIME
 from candleflow.sources.tables import SCHEMAS
@@ -138,6 +140,26 @@ def put_archive(folder, name, content, market="spot", sidecar=None):
     (target / name).write_bytes(content)
 
 
+@contextmanager
+def written_to(store):
+    """Give a list that ends up with the rows saved meanwhile. No older data file may change."""
+    before, rows = snapshot(f"{store.folder}/writes"), []
+    yield rows
+    after = snapshot(f"{store.folder}/writes")
+    assert before.items() <= after.items()
+    for path in sorted(after.keys() - before.keys()):
+        if path.match("rows/*.parquet"):
+            rows += pq.read_table(path).to_pylist()
+
+
+def spoil(store, condition):
+    """Overwrite the files of some parts with made-up damage, which any read would trip over."""
+    parts = store.parts().filter(condition).collect()
+    assert parts
+    for part in parts:
+        Path(store.folder, "writes", part.write_id, "rows", part.file).write_bytes(b"not parquet")
+
+
 def snapshot(folder):
     """Every file below a folder with its time of change, to show that nothing touched it."""
     found = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -3,17 +3,17 @@
 import math
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import BarrierGrid
+from candleflow.operators.labels import with_provisional
 from candleflow.operators.merge import replace_tail, restatements
 from candleflow.plans import merge
 from candleflow.schema import CSV_COLUMNS, TIME
 from candleflow.sources import banner_csv, files
 from candleflow.sources.store import Store
-from tests.builders import at, hourly_row, snapshot, table
+from tests.builders import at, hourly_row, snapshot, spoil, table, written_to
 from tests.compare import assert_same, records
 
 OLD, NEW = 1.0, 2.0
@@ -24,8 +24,8 @@ def history(spark, *symbols):
     return table(spark, "hourly_history", rows)
 
 
-def batch(spark, hours, symbol="AAA-USDT"):
-    rows = [hourly_row(at(hour), NEW, symbol, staged_at=at(99)) for hour in hours]
+def batch(spark, hours, symbol="AAA-USDT", staged=99):
+    rows = [hourly_row(at(hour), NEW, symbol, staged_at=at(staged)) for hour in hours]
     return table(spark, "staged_bars", rows)
 
 
@@ -55,26 +55,49 @@ def test_a_batch_deletes_everything_from_its_first_hour_on(spark, new, kept):
 
 
 def test_a_merge_rewrites_only_its_series_and_can_be_repeated(spark, store, workspace):
-    other = snapshot(f"{store.folder}/market=spot/symbol=007")
     for _ in range(2):
-        [report] = records(merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit))
+        with written_to(store) as written:
+            [report] = records(merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit))
         assert (report["symbol"], report["last_hour"]) == ("AAA-USDT", at(4))
         assert closes(store.read()) == old_then_new(range(3), [3, 4])
-    assert snapshot(f"{store.folder}/market=spot/symbol=007") == other
-    assert {row.stop_3_6 for row in store.read().filter("symbol = '007'").collect()} == {None}
+        assert {row["symbol"] for row in written} == {"AAA-USDT"}
+    assert [row.stop_3_6 for row in store.read().filter("symbol = '007'").collect()] == [None] * 6
     assert restatements(store.read(), batch(spark, [3, 4]), "stop_3_3").isEmpty()
-    assert files.subfolders(store.folder) == ["market=spot"]
+    assert len(store.superseded_writes()) == 1
+
+
+def test_merging_a_day_into_years_of_history_costs_only_the_tail(spark, tmp_path, workspace):
+    store, hours = Store(spark, str(tmp_path / "long")), 3 * 365 * 24
+    store.replace(table(spark, "hourly_history", [hourly_row(at(hour)) for hour in range(hours)]))
+    with written_to(store) as written:
+        day = batch(spark, range(hours - 12, hours + 12))
+        [report] = records(merge.merge_into_store(day, store, workspace.audit))
+    assert report["stored_hours"] == store.read().count() == hours + 12
+    assert sum(row["close"] == NEW for row in written) == 24
+    assert len(written) <= (store.chunk_days + 1) * 24
+
+
+def test_merges_reach_across_parts_and_holes(spark, store):
+    def stored_hours():
+        return [(row[TIME] - at()).total_seconds() / 3_600 for row in records(series(), TIME)]
+
+    def series():
+        return store.read().filter("symbol = 'AAA-USDT'")
+
+    merge.merge_tails(batch(spark, [4, 2_010, 5_000], staged=2), store)
+    # An older batch arrives late, inside a hole of the newer one.
+    merge.merge_tails(batch(spark, [2_009], staged=1), store)
+    assert stored_hours() == [0, 1, 2, 3, 4, 2_010, 5_000]
+    merge.merge_tails(batch(spark, [1_000], staged=3), store)
+    assert stored_hours() == [0, 1, 2, 3, 4, 1_000]
 
 
 def test_a_series_is_kept_in_time_order_and_read_alone(spark, store):
-    parts = sorted(Path(store.folder, "market=spot", "symbol=007").glob("*.parquet"))
-    assert [
-        time.hour for part in parts for time in pq.read_table(part)[TIME].to_pylist()
-    ] == list(range(6))
-    # Made-up damage, which any read of this other series would trip over.
-    parts[0].write_bytes(b"not parquet")
-    assert len(closes(store.read().filter("symbol = 'AAA-USDT'"))) == 6
-    assert len(closes(store.read_partitions(batch(spark, [1])))) == 6
+    with written_to(store) as written:
+        store.replace(history(spark, "007"))
+    assert [row[TIME].hour for row in written] == list(range(6))
+    spoil(store, "symbol = '007'")
+    assert_same(store.read_series(batch(spark, [1])), history(spark, "AAA-USDT"))
 
 
 def test_a_failed_computation_leaves_the_store_as_it_was(spark, store):
@@ -85,16 +108,14 @@ def test_a_failed_computation_leaves_the_store_as_it_was(spark, store):
     assert_same(store.read(), history(spark, "AAA-USDT", "007"))
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(
-    spark, store, workspace, monkeypatch, tmp_path
-):
-    def lose_partition_and_stop(*_arguments):
-        Path(store.folder, "market=spot", "symbol=AAA-USDT").rename(tmp_path / "displaced")
+def test_a_stop_just_before_the_commit_loses_nothing(spark, store, workspace, monkeypatch):
+    def stop(*_arguments):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "_swap_in", lose_partition_and_stop)
+        patch.setattr(files, "write_bytes", stop)
         merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit)
+    assert_same(store.read(), history(spark, "AAA-USDT", "007"))
     merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit)
     assert closes(store.read()) == old_then_new(range(3), [3, 4])
 
@@ -103,7 +124,9 @@ def test_relabelling_in_place_keeps_values_and_earlier_labels(spark, store):
     merge.relabel(store.read(), store, BarrierGrid((0.025,), (-0.5,), horizon=2))
     original = history(spark, "AAA-USDT", "007")
     assert_same(store.read().select(*original.columns), original)
-    assert store.read().filter("stop_2p5_50 = 0 AND provisional").count() == 4
+    assert with_provisional(store.read(), 2).filter("stop_2p5_50 = 0 AND provisional").count() == 4
+    merge.merge_tails(batch(spark, [6]), store)
+    assert closes(with_provisional(store.read(), 2).filter("provisional")) == old_then_new([5], [6])
 
 
 def test_every_number_survives_export_and_import(spark, tmp_path, workspace):

@@ -26,6 +26,7 @@ from tests.builders import (
     settings,
     snapshot,
     table,
+    written_to,
 )
 from tests.compare import assert_same, records
 
@@ -84,16 +85,15 @@ def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(
     }
 
     landed = snapshot(workspace.landing)
-    assert [(row["symbol"], row["last_hour"]) for row in records(run())] == [("GOOD-USDT", at(96))]
+    with written_to(store) as written:
+        report = records(run())
+    assert [(row["symbol"], row["last_hour"]) for row in report] == [("GOOD-USDT", at(96))]
     assert snapshot(workspace.landing) == landed
     assert workspace.staging.read().select("staged_at").distinct().count() == 1
     good = records(store.read().filter("symbol = 'GOOD-USDT'"), TIME)
     assert [row["volume"] for row in good] == [2] * 24 + [0] * 72 + [2]
-    changed = {
-        path.parent.name
-        for path, _ in before.items() - (snapshot(store.folder) | snapshot(mirror)).items()
-    }
-    assert changed == {"store", "symbol=GOOD-USDT"}
+    assert {row["symbol"] for row in written} == {"GOOD-USDT"}
+    assert snapshot(mirror).items() <= before.items()
 
 
 def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):

@@ -14,7 +14,7 @@ from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table, stream_table
 from candleflow.streaming import hours, landing, minutes
 from candleflow.streaming.runner import Schedule, read_batches
-from tests.builders import archive_of, arrow_table, at, minute_row, put_archive, snapshot
+from tests.builders import archive_of, arrow_table, at, minute_row, put_archive, spoil, written_to
 from tests.compare import assert_same, connect, records, run_sql
 
 
@@ -89,11 +89,28 @@ def test_hourly_bars_are_restated_and_other_series_left_alone(spark, feed):
 
     feed.run(start, "minute_rows", cuts=REPLAYING)
     assert_same(store.read(), feed.expected("hourly_bars"))
-    before = snapshot(f"{store.folder}/market=spot")
-    start(
-        feed.deliver("minute_rows", arrow_table("minute_rows", [minute_row(at())]))
-    ).awaitTermination()
-    assert before.items() < snapshot(f"{store.folder}/market=spot").items()
+    with written_to(store) as written:
+        raw = feed.deliver("minute_rows", arrow_table("minute_rows", [minute_row(at())]))
+        start(raw).awaitTermination()
+    assert {row["symbol"] for row in written} == {"AAA-USDT"}
+
+
+def test_a_late_minute_rewrites_only_its_own_day_and_reads_no_other_series(spark, feed):
+    seen = minutes.minute_store(spark, feed.path("minutes"))
+    store = Store(spark, feed.path("hours"))
+
+    def deliver(symbol, *hours):
+        rows = [minute_row(at(hour), symbol=symbol) for hour in hours]
+        raw = feed.deliver("minute_rows", arrow_table("minute_rows", rows))
+        minutes.maintain_hourly_bars(raw, seen, store, feed.schedule).awaitTermination()
+
+    deliver("AAAUSDT", 1, 25, 49)
+    deliver("BBBUSDT", 1, 25, 49)
+    for table in (seen, store):
+        spoil(table, "symbol = 'BBB-USDT'")
+    with written_to(seen) as written:
+        deliver("AAAUSDT", 30)
+    assert [row[TIME] for row in written] == [at(25), at(30)]
 
 
 def test_a_five_minute_price_appears_once_the_series_outlasts_its_five_minutes(spark, feed):
@@ -151,7 +168,7 @@ def test_fetch_health(spark, feed):
         "fetch_tries",
         cuts=REPLAYING,
     )
-    assert_same(store.read().drop("month"), feed.expected("stream_fetch_health"))
+    assert_same(store.read(), feed.expected("stream_fetch_health"))
 
 
 def test_a_running_stream_with_a_watermark_ignores_late_tries(spark, feed):
@@ -196,3 +213,13 @@ def test_each_archive_is_ingested_once(spark, feed):
     assert ingest() == ingest() == [at(), at(24)]
     reasons = sorted(row.reason for row in spark.read.parquet(rejects).collect())
     assert reasons == ["mismatch", "unreadable"]
+
+    # Files that Spark's own file stream would not see, each the only news after a restart.
+    put_archive(folder, "_XUSDT-1m-2024-01-01.zip", archive_of([minute_row(at(1))]))
+    assert ingest() == [at(), at(1), at(24)]
+    put_archive(folder, ".XUSDT-1m-2024-01-01.zip", archive_of([minute_row(at(2))]))
+    assert ingest() == [at(), at(1), at(2), at(24)]
+    put_archive(folder, "EMPTYUSDT-1m-2024-01-01.zip", b"")
+    assert ingest() == [at(), at(1), at(2), at(24)]
+    rejected = spark.read.parquet(rejects).filter("file_name LIKE 'EMPTY%'")
+    assert [row.reason for row in rejected.collect()] == ["unreadable"]
