@@ -13,6 +13,7 @@ from candleflow.functions.names import SymbolFilter
 from candleflow.operators.backfill import archive_manifest
 from candleflow.plans import markets, merge, refresh
 from candleflow.plans.acquire import Selection, acquire, plan_series
+from candleflow.plans.repair import repair_store
 from candleflow.plans.transform import transform
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import (
@@ -42,11 +43,15 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _market_url(text: str) -> tuple[str, str]:
-    market, _, url = text.partition("=")
-    if not url:
-        raise argparse.ArgumentTypeError("expected MARKET=URL")
-    return market, url
+def _market_value(text: str) -> tuple[str, str]:
+    market, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected a market, an equals sign and a value")
+    return market, value
+
+
+def _per_market(value: str) -> dict:
+    return {"type": _market_value, "action": "append", "metavar": f"MARKET={value}"}
 
 
 def _run_options(parser: argparse.ArgumentParser) -> None:
@@ -75,28 +80,41 @@ def _store_option(parser: argparse.ArgumentParser) -> None:
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    per_market = {"type": _market_url, "action": "append", "metavar": "MARKET=URL"}
-    add("--base-url", required=True, help="root of a market's archives", **per_market)
-    add("--catalogs", required=True, help="folder of saved catalog responses")
-    add("--catalog-url", default=[], help="fetch and save a catalog first", **per_market)
+    add("--base-url", required=True, help="root of a market's archives", **_per_market("URL"))
     add("--mirror", help="read archives from this folder instead of their URLs")
     add("--proxy", help="proxy for HTTP and HTTPS")
     add("--fetch-tasks", type=int, help="limit on the tasks that download at once")
+
+
+def _plan_options(parser: argparse.ArgumentParser) -> None:
+    _source_options(parser)
+    add = parser.add_argument
+    add("--catalogs", required=True, help="folder of saved catalog responses")
+    add("--catalog-url", default=[], help="fetch and save a catalog first", **_per_market("URL"))
     add("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     add("--first-symbols", type=int, help="trial run with this many symbols per market")
-    add("--sentinel", help="dashed symbol whose history sets the watermark of all")
+    add("--sentinel", help="dashed symbol that sets its market's watermark", **_per_market("SYMBOL"))
+
+
+def _horizon_option(parser: argparse.ArgumentParser) -> None:
+    about = "holding limit of the labels in hours, which also sets how many days are redone"
+    parser.add_argument("--horizon", type=int, default=barriers.HORIZON, help=about)
+
+
+def _unit_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--time-unit", choices=clock.TICKS_PER_SECOND, default="ms")
 
 
 def _grid_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--profits", nargs="+", type=float, default=barriers.PROFITS)
     parser.add_argument("--losses", nargs="+", type=float, default=barriers.LOSSES)
-    parser.add_argument("--horizon", type=int, default=barriers.HORIZON)
+    _horizon_option(parser)
 
 
 def _transform_options(parser: argparse.ArgumentParser) -> None:
     _grid_options(parser)
     parser.add_argument("--labels", action=argparse.BooleanOptionalAction, default=True)
-    parser.add_argument("--time-unit", choices=clock.TICKS_PER_SECOND, default="ms")
+    _unit_option(parser)
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:
@@ -114,14 +132,22 @@ def _symbols(args: Arguments) -> SymbolFilter:
 
 
 def _selection(args: Arguments) -> Selection:
-    return Selection(args.markets, _symbols(args), args.first_symbols, args.sentinel)
+    sentinels = dict(args.sentinel) if args.sentinel else None
+    return Selection(args.markets, _symbols(args), args.first_symbols, sentinels)
+
+
+def _web(args: Arguments) -> HttpSource:
+    return HttpSource(dict.fromkeys(("http", "https"), args.proxy) if args.proxy else None)
+
+
+def _fetcher(args: Arguments) -> Fetcher:
+    return Fetcher(MirrorSource(args.mirror) if args.mirror else _web(args), tasks=args.fetch_tasks)
 
 
 def _upstream(spark: SparkSession, args: Arguments) -> refresh.Upstream:
-    web = HttpSource(dict.fromkeys(("http", "https"), args.proxy) if args.proxy else None)
     for market, url in args.catalog_url:
-        markets.save_catalog(Fetcher(web), market, url, args.catalogs)
-    fetcher = Fetcher(MirrorSource(args.mirror) if args.mirror else web, tasks=args.fetch_tasks)
+        markets.save_catalog(Fetcher(_web(args)), market, url, args.catalogs)
+    fetcher = _fetcher(args)
     settings = markets.market_settings(spark, dict(args.base_url), args.as_of, fetcher)
     return refresh.Upstream(markets.saved_catalogs(spark, args.catalogs), settings, fetcher)
 
@@ -140,10 +166,12 @@ def _acquire(spark: SparkSession, args: Arguments) -> DataFrame:
     """stage one: fetch and verify the archives that the history lacks"""
     upstream, workspace = _upstream(spark, args), Workspace(spark, args.workspace)
     if args.store:
-        stored = refresh.recent_closes(Store(spark, args.store))
+        stored = refresh.recent_closes(Store(spark, args.store), args.horizon)
     else:
         stored = banner_csv.read_history_files(spark, args.history_files, args.markets)
-    planned = plan_series(upstream.responses, stored, upstream.settings, _selection(args))
+    planned = plan_series(
+        upstream.responses, stored, upstream.settings, _selection(args), args.horizon, workspace
+    )
     outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, args.markets)
     return outcomes.groupBy("market", "status", "verdict").count()
 
@@ -164,6 +192,14 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return merge.merge_into_files(workspace, args.history_files, args.markets, symbols, args.banner)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """rebuild the holes inside a store, and count the hours that stay unrepaired"""
+    store, workspace = Store(spark, args.store), Workspace(spark, args.workspace)
+    choices = args.markets, _symbols(args), _grid(args), args.time_unit
+    unrepaired = repair_store(store, _fetcher(args), dict(args.base_url), workspace, *choices)
+    return unrepaired.groupBy("market", "symbol").count()
+
+
 def _relabel(spark: SparkSession, args: Arguments) -> None:
     """add the labels of a barrier grid to a whole store"""
     store = Store(spark, args.store)
@@ -178,9 +214,12 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """write a store as legacy history files"""
-    return banner_csv.export_history(
-        Store(spark, args.store).read(), args.history_files, args.banner
-    )
+    audit = Workspace.create(spark, "export").audit
+    history = Store(spark, args.store).read()
+    receipts = merge.export_files(history, args.history_files, audit, args.banner)
+    if not (skipped := audit.read("skipped_series")).isEmpty():
+        skipped.show()
+    return receipts
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -190,10 +229,11 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 _COMMANDS = {
-    "refresh": (_refresh, _run_options, _source_options, _history_options, _transform_options),
-    "acquire": (_acquire, _run_options, _source_options, _history_options),
+    "refresh": (_refresh, _run_options, _plan_options, _history_options, _transform_options),
+    "acquire": (_acquire, _run_options, _plan_options, _history_options, _horizon_option),
     "transform": (_transform, _run_options, _transform_options),
     "merge": (_merge, _run_options, _history_options),
+    "repair": (_repair, _run_options, _source_options, _store_option, _grid_options, _unit_option),
     "relabel": (_relabel, _store_option, _grid_options),
     "import": (_import, _run_options, _conversion_options),
     "export": (_export, _conversion_options),

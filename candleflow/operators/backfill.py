@@ -1,7 +1,10 @@
 """Planning an update: how fresh each series is and which archives bring it up to date."""
 
 import math
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,26 +42,34 @@ def series_bounds(hours: DataFrame) -> DataFrame:
     )
 
 
+def sentinel_bounds(history: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
+    """Per market, the :func:`series_bounds` of its sentinel, a dashed symbol, if that has rows."""
+    is_sentinel = (
+        (F.col("market") == market) & (F.col("symbol") == symbol)
+        for market, symbol in sentinels.items()
+    )
+    return series_bounds(history.filter(reduce(or_, is_sentinel, F.lit(False)))).drop("symbol")
+
+
 def watermarks(
     universe: DataFrame,
     history: DataFrame,
     settings: DataFrame,
     horizon: int = HORIZON,
-    sentinel_symbol: str | None = None,
+    market_bounds: DataFrame | None = None,
 ) -> DataFrame:
     """The wanted series with their market's settings, stored range and ``restart_day``.
 
-    Each series has a watermark of its own, so new and lagging ones catch up. If a dashed
-    ``sentinel_symbol`` is given, its history speaks for its whole market instead. ``settings``
-    has one row per market and is broadcast.
+    Each series has a watermark of its own, so new and lagging ones catch up. If ``market_bounds``
+    from :func:`sentinel_bounds` are given, they speak for their whole markets instead. They and
+    ``settings`` have one row per market and are broadcast.
     """
     wanted = universe.join(F.broadcast(settings), "market")
-    if sentinel_symbol is None:
+    if market_bounds is None:
         bounds = series_bounds(history).withColumnRenamed("symbol", "dashed_symbol")
         known = wanted.join(bounds, ["market", "dashed_symbol"], "left")
     else:
-        bounds = series_bounds(history.filter(F.col("symbol") == sentinel_symbol)).drop("symbol")
-        known = wanted.join(F.broadcast(bounds), "market", "left")
+        known = wanted.join(F.broadcast(market_bounds), "market", "left")
     watermark = watermark_of(F.col("last_hour"))
     return known.withColumns(
         {
@@ -93,18 +104,20 @@ def plan_periods(series: DataFrame) -> DataFrame:
     )
 
 
-def archive_manifest(series: DataFrame) -> DataFrame:
-    """The archives, with their URLs, that update the series from :func:`watermarks`."""
-    symbol, granularity = F.col("symbol"), F.col("granularity")
-    url = names.archive_url(F.col("base_url"), granularity, symbol, F.col("file_name"))
-    return (
-        plan_periods(series)
-        .withColumn("file_name", names.archive_name(symbol, granularity, F.col("period_start")))
-        .select(*SERIES, granularity, "period_start", "file_name", url.alias("url"))
-        .withColumn("checksum_url", F.concat("url", F.lit(names.SIDECAR_SUFFIX)))
+def archive_manifest(series: DataFrame, *carried: str) -> DataFrame:
+    """The archives that update the series from :func:`watermarks`, with the ``carried`` columns."""
+    name = names.archive_name(F.col("symbol"), F.col("granularity"), F.col("period_start"))
+    return with_addresses(plan_periods(series).withColumn("file_name", name)).select(
+        *SERIES, "granularity", "period_start", "file_name", "url", "checksum_url", *carried
     )
 
 
+def with_addresses(archives: DataFrame) -> DataFrame:
+    """Add the ``url`` of each named archive below its ``base_url``, and its ``checksum_url``."""
+    url = names.archive_url(*map(F.col, ("base_url", "granularity", "symbol", "file_name")))
+    return archives.withColumns({"url": url, "checksum_url": F.concat(url, F.lit(names.SIDECAR_SUFFIX))})
+
+
 def without_series(rows: DataFrame, finished: DataFrame) -> DataFrame:
     """The rows, which carry undashed symbols, of all series but the ``finished`` dashed ones."""
     done = finished.select("market", F.col("symbol").alias("done_symbol")).distinct()

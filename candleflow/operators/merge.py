@@ -102,14 +102,27 @@ def restart_points(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def seeded_batch(bars: DataFrame, history: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each series' minute bars from its restart point on, seeded from the stored history.
+def planned_points(planned: DataFrame) -> DataFrame:
+    """Restart points on each series' first planned day, without seeds.
+
+    They suit a plan that ignores where a series' own history ends: days that were not fetched must
+    neither be replaced nor made up from an old close.
+    """
+    return planned.select(
+        "market",
+        F.col("dashed_symbol").alias("symbol"),
+        clock.midnight(F.col("restart_day")).alias("start"),
+        F.lit(None).cast("double").alias("seed_close"),
+    )
+
+
+def seeded_batch(bars: DataFrame, points: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each series' minute bars from its restart point on, seeded if that point has a close.
 
     A batch that begins inside a gap would replace a whole stored hour with a partial one, or leave
     a hole. The seed prevents that: a flat bar at the restart minute, at the last stored close.
     Series without new bars get none, as a seed alone would wipe out their tail.
     """
-    points = restart_points(history, horizon)
     cold_start = clock.midnight(restart_day(F.lit(None).cast("timestamp"), horizon))
     batch = join_lookup(bars, points, SERIES, "left", spread_by=[TIME]).filter(
         F.col(TIME) >= F.coalesce("start", cold_start)

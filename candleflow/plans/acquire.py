@@ -1,6 +1,6 @@
 """Stage one: plan the needed archives, land them and verify them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from candleflow.runtime import checkpoint
 from candleflow.schema import FILE, SERIES
 from candleflow.sources import files
 from candleflow.sources.archives import list_archives, list_sidecars, read_sidecars, verify_named
-from candleflow.sources.download import BAD_NAME, FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
+from candleflow.sources.download import FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
 from candleflow.sources.tables import in_markets
 
 _EVENTS = "download_events"
@@ -26,13 +26,14 @@ class Selection:
     """Which series a run covers.
 
     ``markets`` defaults to all that have settings. ``first_symbols`` limits each market for a trial
-    run. ``sentinel_symbol`` lets one dashed symbol's history set the watermark of its market.
+    run. With ``sentinels``, one dashed symbol's history sets the watermark of each whole market;
+    a market without one starts from the beginning.
     """
 
     markets: Sequence[str] | None = None
     symbols: SymbolFilter = DEFAULT_FILTER
     first_symbols: int | None = None
-    sentinel_symbol: str | None = None
+    sentinels: Mapping[str, str] | None = None
 
 
 EVERYTHING = Selection()
@@ -44,19 +45,22 @@ def plan_series(
     settings: DataFrame,
     selection: Selection = EVERYTHING,
     horizon: int = HORIZON,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """The selected series of the current catalog, each with the day from which it is updated."""
+    """The selected series of the current catalog, each with the day from which it is updated.
+
+    The sentinels' watermarks are pinned in ``workspace``. A run that stops after merging a sentinel
+    would otherwise plan too few days for the remaining series when it is restarted.
+    """
     entries = catalog.catalog_entries(in_markets(responses, selection.markets))
     universe = catalog.wanted_symbols(catalog.current_listings(entries), selection.symbols)
     if selection.first_symbols is not None:
         universe = catalog.first_symbols(universe, selection.first_symbols)
-    return backfill.watermarks(
-        universe,
-        in_markets(history, selection.markets),
-        settings,
-        horizon,
-        selection.sentinel_symbol,
-    )
+    history, bounds = in_markets(history, selection.markets), None
+    if selection.sentinels is not None:
+        bounds = backfill.sentinel_bounds(history, selection.sentinels)
+        bounds = workspace.pinned("watermarks", bounds) if workspace else bounds
+    return backfill.watermarks(universe, history, settings, horizon, bounds)
 
 
 def verify_landing(workspace: Workspace, markets: Sequence[str] | None = None) -> DataFrame:
@@ -115,7 +119,7 @@ def given_up(workspace: Workspace, landed: DataFrame) -> DataFrame:
 
 def _fetch(manifest: DataFrame, fetcher: Fetcher, workspace: Workspace) -> DataFrame:
     outcomes = fetcher.land(manifest, workspace.landing, workspace.held)
-    events = {"rechecked": F.col("checks") > 1, BAD_NAME: F.col("refusal") == BAD_NAME}
+    events = {"rechecked": F.col("checks") > 1, files.BAD_NAME: F.col("refusal").isNotNull()}
     for prefix in ("", "sidecar_"):
         status = F.col(f"{prefix}status")
         events[f"{prefix}failed"] = status == FAILED

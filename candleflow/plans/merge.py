@@ -12,13 +12,14 @@ from candleflow.operators.labels import with_grid_labels
 from candleflow.operators.merge import replace_tail
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
-from candleflow.schema import FILE, HOURLY_COLUMNS, SERIES, TIME
+from candleflow.schema import CSV_COLUMNS, FILE, HOURLY_COLUMNS, SERIES, TIME
 from candleflow.sources import banner_csv, files
 from candleflow.sources.audit import AuditLog
-from candleflow.sources.banner_csv import DEFAULT_BANNER, HistoryScan
+from candleflow.sources.banner_csv import DEFAULT_BANNER, LINE_VALUES, HistoryScan
 from candleflow.sources.store import Store
 
-MAX_LABEL_COLUMNS = 2_000
+# An import gives columns to this many of the most widely used labels.
+LABEL_COLUMNS = 500
 
 
 def merge_tails(
@@ -56,27 +57,54 @@ def merge_into_store(
     return report
 
 
-def scan_history_files(listing: DataFrame, audit: AuditLog) -> HistoryScan:
+def scan_history_files(
+    listing: DataFrame, audit: AuditLog, values: Sequence[str] = LINE_VALUES
+) -> HistoryScan:
     """Parse history files, and append unusable files and lines to ``history_rejects``."""
-    scan = HistoryScan(listing)
+    scan = HistoryScan(listing, values)
     audit.append("history_rejects", scan.rejects)
     return scan
 
 
 def import_files(
-    folder: str, store: Store, audit: AuditLog, markets: Sequence[str] | None = None
+    folder: str,
+    store: Store,
+    audit: AuditLog,
+    markets: Sequence[str] | None = None,
+    label_columns: int = LABEL_COLUMNS,
 ) -> None:
-    """Load history files into a store, with a column for every label that any of them has."""
+    """Load history files into a store, with a column for each of the most widely used labels.
+
+    Further labels, those that name no barrier pair, and the columns that users have added are kept
+    as text in the map ``other_fields``, which an export writes back.
+    """
     scan = scan_history_files(banner_csv.list_history_files(store.spark, folder, markets), audit)
-    found = scan.layouts.select(F.explode("label_names")).distinct().take(MAX_LABEL_COLUMNS + 1)
-    headers = sorted(row[0] for row in found)
-    pairs = label_pairs(headers)
-    if len(headers) > MAX_LABEL_COLUMNS or len(set(pairs.values())) < len(headers):
-        raise ValueError(f"These labels cannot each become a column: {headers}")
-    labels = (
-        F.try_element_at("labels", F.lit(name)).alias(pair.column) for name, pair in pairs.items()
-    )
-    store.replace(scan.rows.select(*HOURLY_COLUMNS, *labels))
+    names = F.explode(F.array_except("header", F.lit(list(CSV_COLUMNS)))).alias("name")
+    usage = checkpoint(scan.headers.select(names).groupBy("name").count())
+    common = usage.filter(F.col("name").startswith("stop[")).orderBy(F.desc("count"), "name")
+    pairs = label_pairs(sorted(row.name for row in common.take(label_columns)))
+    columns = {name: pair.column for name, pair in pairs.items() if name == pair.header}
+
+    values = [F.try_element_at("labels", F.lit(name)).alias(own) for name, own in columns.items()]
+    if usage.count() > len(columns):
+        rest = F.map_filter("labels", lambda name, value: ~name.isin(*columns) & value.isNotNull())
+        others = F.map_concat("other_fields", rest.cast("MAP<STRING, STRING>"))
+        values.append(others.alias("other_fields"))
+    store.replace(scan.rows.select(*HOURLY_COLUMNS, *values))
+
+
+def export_files(
+    history: DataFrame, folder: str, audit: AuditLog, banner: str = DEFAULT_BANNER
+) -> DataFrame:
+    """Write a history as legacy files and return their receipts."""
+    return banner_csv.export_history(_writable(history, audit), folder, banner)
+
+
+def _writable(rows: DataFrame, audit: AuditLog) -> DataFrame:
+    """The rows of the series that can have a file; the others go to ``skipped_series``."""
+    unwritable = rows.filter(~banner_csv.has_usable_name()).select(*SERIES).distinct()
+    audit.append("skipped_series", unwritable.withColumn("reason", F.lit(files.BAD_NAME)))
+    return rows.filter(banner_csv.has_usable_name())
 
 
 def merge_into_files(
@@ -88,27 +116,22 @@ def merge_into_files(
 ) -> DataFrame:
     """Merge the staged batches into the history files of ``folder``; return the files' receipts.
 
-    A rewritten file keeps its label columns and gains the batches'. Files without a batch are not
+    A rewritten file keeps all its columns and gains the batches'. Files without a batch are not
     opened. A file that cannot be read at all is copied to the workspace before it is replaced.
     """
-    staged = without_leveraged(workspace.staging.read(markets), symbols)
-    labels = banner_csv.label_map(staged.columns).alias("labels")
-    batches = checkpoint(staged.select(*HOURLY_COLUMNS, labels, "staged_at"))
+    batches = checkpoint(without_leveraged(workspace.staging.read(markets), symbols))
     series = checkpoint(without_leveraged(workspace.staging.layouts(markets), symbols))
+    series = _writable(series, workspace.audit)
 
     listing = banner_csv.list_history_files(workspace.spark, folder, markets)
     listing = listing.join(series, list(SERIES), "left_semi")
-    scan = scan_history_files(listing, workspace.audit)
+    scan = scan_history_files(listing, workspace.audit, ["line"])
     unreadable = scan.rejects.filter(F.col("line_no").isNull())
     if not unreadable.isEmpty():
         originals = files.with_content(listing.join(unreadable, list(FILE), "left_semi"))
         files.write_files(originals, workspace.path("unreadable_history"))
 
-    old_layouts = scan.layouts.withColumnRenamed("label_names", "old_names")
-    layouts = series.join(old_layouts, list(SERIES), "left").select(
-        *SERIES,
-        F.coalesce(F.array_union("old_names", "label_names"), "label_names").alias("label_names"),
-    )
+    layouts = series.join(scan.headers, list(SERIES), "left")
     receipts = banner_csv.rewrite_history(replace_tail(scan.rows, batches), layouts, folder, banner)
     workspace.audit.append("merged_files", receipts.drop("banner", "header"))
     return receipts

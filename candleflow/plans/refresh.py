@@ -15,7 +15,7 @@ from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.backfill import archive_manifest, restart_day, without_series
 from candleflow.operators.hours import without_leveraged
-from candleflow.operators.merge import seeded_batch
+from candleflow.operators.merge import planned_points, restart_points, seeded_batch
 from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import EVERYTHING, Selection, acquire, plan_series
@@ -48,9 +48,9 @@ class Recipe:
     labels: bool = True
     unit: str = "ms"
 
-    def tails(self, bars: DataFrame, rank: Sequence[Column], history: DataFrame) -> DataFrame:
-        """Each series' hours from its restart point on, continuing the stored history."""
-        minutes = keep_best(seeded_batch(bars, history, self.grid.horizon), rank)
+    def tails(self, bars: DataFrame, rank: Sequence[Column], points: DataFrame) -> DataFrame:
+        """Each series' hours from its restart point on."""
+        minutes = keep_best(seeded_batch(bars, points, self.grid.horizon), rank)
         return labelled_hours(minutes, self.grid, self.labels)
 
 
@@ -98,12 +98,13 @@ def refresh_from_minutes(
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Recompute each series' tail from a table of delivered minutes; return the merged series."""
-    closes = recent_closes(store, recipe.grid.horizon)
+    horizon = recipe.grid.horizon
+    points = restart_points(recent_closes(store, horizon), horizon)
     set_aside_unusable(raw, workspace.audit, recipe.unit)
     bars = without_leveraged(usable_bars(raw, recipe.unit), symbols)
     finished = workspace.staging.finished_series()
     pending = join_lookup(bars, finished, SERIES, "left_anti", spread_by=[TIME, "line_no"])
-    stage(recipe.tails(pending, delivery_rank(), closes), workspace)
+    stage(recipe.tails(pending, delivery_rank(), points), workspace)
     return merge_into_store(workspace.staging.read(), store, workspace.audit, symbols)
 
 
@@ -129,7 +130,11 @@ def _stage_from_source(
     recipe: Recipe,
 ) -> None:
     horizon = recipe.grid.horizon
-    planned = plan_series(upstream.responses, closes, upstream.settings, selection, horizon)
+    planned = plan_series(
+        upstream.responses, closes, upstream.settings, selection, horizon, workspace
+    )
+    has_sentinels = selection.sentinels is not None
+    points = planned_points(planned) if has_sentinels else restart_points(closes, horizon)
     outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, selection.markets)
     series = _download_faults(outcomes)
     complete = (
@@ -138,7 +143,7 @@ def _stage_from_source(
         .transform(in_folder, workspace.landing)
     )
     faults = stage_archives(
-        complete, workspace, lambda bars: recipe.tails(bars, archive_rank(), closes), recipe.unit
+        complete, workspace, lambda bars: recipe.tails(bars, archive_rank(), points), recipe.unit
     )
     unstaged = without_series(series, workspace.staging.finished_series())
     workspace.audit.append("skipped_series", _skip_reasons(unstaged, faults))

@@ -1,10 +1,12 @@
 """The folders of one run."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.runtime import require_shared, work_folder
+from candleflow.sources import files
 from candleflow.sources.audit import AuditLog
 from candleflow.sources.staging import Staging
 
@@ -31,6 +33,16 @@ class Workspace:
         """A folder inside the workspace."""
         return f"{self.root}/{name}"
 
+    def pinned(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were when this run first saved them under ``name``, restarts included."""
+        pointer = self.path(f"{name}/_current.txt")
+        if not files.read_note(pointer):
+            attempt = uuid.uuid4().hex
+            rows.write.parquet(self.path(f"{name}/{attempt}"))
+            files.write_bytes(pointer, attempt.encode())
+        saved = self.path(f"{name}/{files.read_note(pointer)}")
+        return self.spark.read.schema(rows.schema).parquet(saved)
+
     @property
     def landing(self) -> str:
         """Archives and their sidecars, in a folder per market."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.operators import catalog
-from candleflow.operators.backfill import without_series
+from candleflow.operators.backfill import archive_manifest, without_series
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import SERIES
@@ -77,3 +77,9 @@ def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly and daily archives that an update needs, in order of market, symbol and URL."""
     return inputs.manifest(spark, data_dir).orderBy(*SERIES, "url")
+
+
+def sentinel_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives to fetch when one symbol's history sets the watermark of its whole market."""
+    series = inputs.planned_series(spark, data_dir, inputs.by_sentinels(spark, data_dir))
+    return archive_manifest(series, "watermark").orderBy(*SERIES, "url")

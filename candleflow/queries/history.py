@@ -7,12 +7,19 @@ from candleflow.operators import gaps
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.labels import joined_labels
 from candleflow.operators.merge import restatements
-from candleflow.plans.merge import merge_into_files, merge_into_store, scan_history_files
+from candleflow.plans.acquire import EVERYTHING, Selection
+from candleflow.plans.merge import (
+    export_files,
+    merge_into_files,
+    merge_into_store,
+    scan_history_files,
+)
 from candleflow.plans.refresh import (
     refresh_files_from_source,
     refresh_from_minutes,
     refresh_from_source,
 )
+from candleflow.plans.repair import repair_store
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import HOURLY_COLUMNS, SERIES, TIME
@@ -25,9 +32,9 @@ def _after_refresh(stored: DataFrame) -> DataFrame:
     return stored.select(*HOURLY_COLUMNS, "stop_3_3", "stop_6_3", joined_labels(), is_new)
 
 
-def _file_contents(spark: SparkSession, folder: str) -> DataFrame:
+def _file_contents(spark: SparkSession, folder: str, *maps: str) -> DataFrame:
     rows = banner_csv.read_history_files(spark, folder)
-    return rows.withColumn("labels", banner_csv.label_text())
+    return rows.select(*HOURLY_COLUMNS, *map(banner_csv.joined_fields, maps))
 
 
 def refresh_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +97,15 @@ def banner_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = scan_history_files(listing, workspace.audit).rows
     store = inputs.new_store(workspace)
-    store.replace(rows.withColumn("labels", banner_csv.label_text()))
+    store.replace(rows.select(*HOURLY_COLUMNS, banner_csv.joined_fields("labels")))
     return store.read()
 
 
 def banner_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history as one legacy file per series, and return a receipt for each file."""
-    folder = Workspace.create(spark, "export").path("history_files")
-    return banner_csv.export_history(inputs.history(spark, data_dir), folder)
+    workspace = Workspace.create(spark, "export")
+    folder = workspace.path("history_files")
+    return export_files(inputs.history(spark, data_dir), folder, workspace.audit)
 
 
 def merge_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +114,40 @@ def merge_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = inputs.restore_history_files(workspace, data_dir)
     inputs.restore_staging(workspace, data_dir)
     merge_into_files(workspace, folder)
-    return _file_contents(spark, folder)
+    return _file_contents(spark, folder, "labels")
+
 
+def refresh_history_files(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """A whole run for a team that keeps the history as legacy files: what those hold afterwards.
 
-def refresh_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole run for a team that keeps the history as legacy files: what those hold afterwards."""
+    ``other_fields`` shows the non-empty fields of the columns that users have added.
+    """
     workspace = Workspace.create(spark, "refresh-files")
-    folder = workspace.path("history_files")
-    banner_csv.export_history(inputs.history(spark, data_dir), folder)
-    refresh_files_from_source(inputs.upstream(workspace, data_dir), folder, workspace)
-    return _file_contents(spark, folder)
+    folder = inputs.restore_history_files(workspace, data_dir, "live_history_files")
+    refresh_files_from_source(inputs.upstream(workspace, data_dir), folder, workspace, selection)
+    return _file_contents(spark, folder, "labels", "other_fields")
+
+
+def sentinel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run from one watermark per market. Lagging series keep their hours and their gap."""
+    return refresh_history_files(spark, data_dir, inputs.by_sentinels(spark, data_dir))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after its holes have been rebuilt from the archives, with the labels restated."""
+    workspace = Workspace.create(spark, "repair")
+    store = inputs.loaded_store(workspace, data_dir)
+    repair_store(store, inputs.mirror(workspace, data_dir), {}, workspace)
+    rows = store.read()
+    if "is_repaired" in rows.columns:
+        labels, is_repaired = joined_labels(), F.col("is_repaired").eqNullSafe(True)
+    else:
+        labels, is_repaired = F.lit(None).cast("string").alias("grid_labels"), F.lit(False)
+    return rows.select(
+        *HOURLY_COLUMNS, "stop_3_3", "stop_6_3", labels, is_repaired.alias("is_repaired")
+    )
 
 
 def staged_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

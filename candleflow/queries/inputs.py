@@ -31,6 +31,11 @@ def sound_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_hours(history(spark, data_dir))
 
 
+def by_sentinels(spark: SparkSession, data_dir: str) -> Selection:
+    """All series, planned from the sentinel of their market. There is one row per market."""
+    return Selection(sentinels=dict(read_table(spark, data_dir, "market_sentinels").collect()))
+
+
 def planned_series(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
@@ -84,10 +89,10 @@ def restore_staging(workspace: Workspace, data_dir: str) -> None:
     workspace.staging.write(read_table(workspace.spark, data_dir, "staged_bars"))
 
 
-def restore_history_files(workspace: Workspace, data_dir: str) -> str:
+def restore_history_files(workspace: Workspace, data_dir: str, table: str = "history_files") -> str:
     """Write the packed legacy history files into a workspace, and return their folder."""
     folder = workspace.path("history_files")
-    files.write_files(read_table(workspace.spark, data_dir, "history_files"), folder)
+    files.write_files(read_table(workspace.spark, data_dir, table), folder)
     return folder
 
 

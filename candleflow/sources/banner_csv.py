@@ -1,6 +1,7 @@
 """History files in the legacy form: one GBK text per series, with a banner above the CSV header.
 
-Label columns differ from file to file, so rows hold their labels as a map from name to value.
+Columns differ from file to file. So a row holds its ``labels`` as a map from name to value, and the
+non-empty text of any columns that users have added as the map ``other_fields``.
 """
 
 import io
@@ -22,7 +23,6 @@ from candleflow.schema import (
     BAR_KEY,
     CSV_COLUMNS,
     FILE,
-    HOURLY_COLUMNS,
     HOURLY_VALUES,
     SERIES,
     TIME,
@@ -34,6 +34,9 @@ ENCODING = "gbk"
 # "Hourly quotes".
 DEFAULT_BANNER = "小时行情"
 
+# What a parsed line offers besides its series and time.
+LINE_VALUES = (*HOURLY_VALUES, "labels", "other_fields")
+
 _FIRST_DATA_LINE = 3
 _RECEIPT = (
     "market string, file_name string, banner string, header string, data_rows bigint, "
@@ -92,27 +95,27 @@ def _parse(history_files: DataFrame) -> DataFrame:
     label_names = F.array_distinct(
         F.filter(header, lambda name: name.startswith("stop[") & name.endswith("]"))
     )
-    located = (
-        pieces.withColumn("header", F.split(header, ","))
-        .withColumns(
-            {
-                "width": F.size(header),
-                "places": F.transform(F.lit(wanted), place_of),
-                "label_names": label_names,
-                "label_places": F.transform(label_names, place_of),
-            }
-        )
-        .drop("header")
+    other_names = F.array_except(header, F.concat(F.lit(list(CSV_COLUMNS)), label_names))
+    located = pieces.withColumn("header", F.split(header, ",")).withColumns(
+        {
+            "width": F.size(header),
+            "places": F.transform(F.lit(wanted), place_of),
+            "label_names": label_names,
+            "label_places": F.transform(label_names, place_of),
+            "other_names": other_names,
+            "other_places": F.transform(other_names, place_of),
+        }
     )
     parsers = {"double": parse_double, "bigint": parse_whole}
     labels = F.transform("label_places", lambda at: _parse_label(F.get(fields, at)))
+    others = F.map_from_arrays("other_names", F.transform("other_places", lambda at: F.get(fields, at)))
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(F.size(fields) != F.col("width"), "field_count")
         .when(F.col(TIME).isNull(), "bad_time")
     )
     return (
-        files.explode_lines(located)
+        files.explode_lines(located.withColumn("header", F.when(F.col("text").isNull(), header)))
         .withColumn("fields", F.split(line, ","))
         .withColumn(TIME, clock.parse_time(text(TIME)))
         .withColumn("reason", reason)
@@ -120,66 +123,71 @@ def _parse(history_files: DataFrame) -> DataFrame:
             *FILE,
             "line_no",
             "reason",
-            F.when(F.col("reason").isNotNull(), line).alias("line"),
-            F.when(line.isNull(), F.col("label_names")).alias("label_names"),
+            F.when(F.col("reason").isNotNull(), line).alias("bad_line"),
+            "line",
+            "header",
             TIME,
             *(parsers[value_type(name)](text(name)).alias(name) for name in HOURLY_VALUES),
             F.map_from_arrays("label_names", labels).alias("labels"),
+            F.map_filter(others, lambda _, value: value != "").alias("other_fields"),
         )
         .transform(_with_symbol)
     )
 
 
-def _accepted(parsed: DataFrame) -> DataFrame:
+def _accepted(parsed: DataFrame, values: Sequence[str]) -> DataFrame:
     lines = parsed.filter("line_no IS NOT NULL AND reason IS NULL")
-    latest = top_places(lines, [TIME, *SERIES], [F.desc("line_no")], 1)
-    return latest.select(*HOURLY_COLUMNS, "labels")
+    return top_places(lines, [TIME, *SERIES], [F.desc("line_no")], 1).select(*BAR_KEY, *values)
 
 
 class HistoryScan:
-    """History files decoded and parsed once, to be split into rows, layouts and rejects."""
+    """History files decoded and parsed once, to be split into rows, headers and rejects.
 
-    def __init__(self, history_files: DataFrame):
-        self._parsed = scratch_table(_parse(history_files), "history-lines")
+    Only ``values`` are parsed. Among them may be ``line``, the text of the whole line.
+    """
+
+    def __init__(self, history_files: DataFrame, values: Sequence[str] = LINE_VALUES):
+        kept = (*FILE, "symbol", "line_no", "reason", "bad_line", "header", TIME, *values)
+        self._parsed = scratch_table(_parse(history_files).select(*kept), "history-lines")
+        self._values = values
 
     @property
     def rejects(self) -> DataFrame:
         """Unusable files (without a ``line_no``) and lines, each with its ``reason``."""
         rejected = self._parsed.filter(F.col("reason").isNotNull())
-        return rejected.select(*FILE, "line_no", "reason", "line")
+        return rejected.select(*FILE, "line_no", "reason", F.col("bad_line").alias("line"))
 
     @property
-    def layouts(self) -> DataFrame:
-        """Each usable file's series and ``label_names``, in the order of its header."""
-        usable = self._parsed.filter("line_no IS NULL AND reason IS NULL")
-        return usable.select(*SERIES, "label_names")
+    def headers(self) -> DataFrame:
+        """Each usable file's series and ``header``, the list of its column names."""
+        return self._parsed.filter("line_no IS NULL AND reason IS NULL").select(*SERIES, "header")
 
     @property
     def rows(self) -> DataFrame:
-        """One hourly bar per series and time, from the last accepted line, with its ``labels``."""
-        return _accepted(self._parsed)
+        """One row per series and time, from the last accepted line."""
+        return _accepted(self._parsed, self._values)
 
 
 def read_history_files(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
     """The accepted rows of a folder of history files. Only the columns in use are parsed."""
-    return _accepted(_parse(list_history_files(spark, folder, markets)))
-
+    return _accepted(_parse(list_history_files(spark, folder, markets)), LINE_VALUES)
 
-def label_map(columns: list[str]) -> Column:
-    """A table's label columns as one map from their names in files to their values."""
-    entries = ", ".join(f"'{pair.header}', `{name}`" for name, pair in label_pairs(columns).items())
-    return F.expr(f"CAST(map({entries}) AS MAP<STRING, INT>)")
 
-
-def label_text() -> Column:
-    """The non-null ``labels`` as ``name=value``, sorted by name and joined with semicolons."""
-    present = F.filter(F.map_entries("labels"), lambda entry: entry["value"].isNotNull())
+def joined_fields(name: str) -> Column:
+    """A map's non-null entries as ``name=value``, sorted by name and joined with semicolons."""
+    present = F.filter(F.map_entries(name), lambda entry: entry["value"].isNotNull())
     pairs = F.transform(
         F.sort_array(present), lambda entry: F.concat_ws("=", entry["key"], entry["value"])
     )
-    return F.array_join(pairs, ";")
+    return F.array_join(pairs, ";").alias(name)
+
+
+def has_usable_name() -> Column:
+    """Whether a series can have a history file."""
+    file_name = F.concat("symbol", F.lit(names.CSV_SUFFIX))
+    return files.is_usable_name(F.col("market")) & files.is_usable_name(file_name)
 
 
 def _bar_fields() -> list[Column]:
@@ -193,36 +201,61 @@ def _bar_fields() -> list[Column]:
     ]
 
 
-def export_history(history: DataFrame, folder: str, banner: str = DEFAULT_BANNER) -> DataFrame:
-    """Write a table of hourly bars and label columns as history files; return their receipts."""
-    labels = label_pairs(history.columns)
-    header = ",".join([*CSV_COLUMNS, *(pair.header for pair in labels.values())])
+def _rendered(hours: DataFrame) -> tuple[list[str], list[Column]]:
+    """The names in files of a table's bar and label columns, and their values as text."""
+    labels = label_pairs(hours.columns)
     label_fields = (F.expr(f"coalesce(string(`{name}`), '')") for name in labels)
-    return _write_lines(
-        history.select(*SERIES).distinct().withColumn("line", F.lit(header)),
-        history.select(*BAR_KEY, F.concat_ws(",", *_bar_fields(), *label_fields).alias("line")),
-        folder,
-        banner,
+    return [*CSV_COLUMNS, *(pair.header for pair in labels.values())], [*_bar_fields(), *label_fields]
+
+
+def export_history(history: DataFrame, folder: str, banner: str = DEFAULT_BANNER) -> DataFrame:
+    """Write hourly bars, label columns and any ``other_fields`` as files; return their receipts."""
+    header, fields = _rendered(history)
+    if "other_fields" not in history.columns:
+        headers = history.select(*SERIES).distinct().withColumn("header", F.lit(header))
+        lines = history.select(*BAR_KEY, F.concat_ws(",", *fields).alias("line"))
+        return _write_lines(headers, lines, folder, banner)
+
+    others = F.sort_array(F.flatten(F.collect_set(F.map_keys("other_fields"))))
+    headers = history.groupBy(*SERIES).agg(F.array_union(F.lit(header), others).alias("header"))
+    headers = checkpoint(headers)
+    texts = F.zip_with(
+        "header",
+        F.array(*fields),
+        lambda name, own: F.when(own != "", own).otherwise(F.try_element_at("other_fields", name)),
     )
+    lines = join_lookup(history, headers, SERIES, spread_by=[TIME]).select(
+        *BAR_KEY, F.array_join(texts, ",", "").alias("line")
+    )
+    return _write_lines(headers, lines, folder, banner)
 
 
 def rewrite_history(
     rows: DataFrame, layouts: DataFrame, folder: str, banner: str = DEFAULT_BANNER
 ) -> DataFrame:
-    """Write rows with a ``labels`` map, each series with the ``label_names`` of its layout."""
-    # A map is searched entry by entry, so rows that already have the layout skip the lookups.
-    looked_up = F.transform("label_names", lambda name: F.try_element_at("labels", name))
-    is_aligned = F.map_keys("labels") == F.col("label_names")
-    values = F.when(is_aligned, F.map_values("labels")).otherwise(looked_up)
-    label_fields = F.transform(values, lambda value: F.coalesce(value.cast("string"), F.lit("")))
-    header = F.concat_ws(",", F.lit(list(CSV_COLUMNS)), "label_names")
-    laid_out = join_lookup(rows, layouts, SERIES, spread_by=[TIME])
-    return _write_lines(
-        layouts.select(*SERIES, header.alias("line")),
-        laid_out.select(*BAR_KEY, F.concat_ws(",", *_bar_fields(), label_fields).alias("line")),
-        folder,
-        banner,
+    """Write files from their old lines and new bars; return the receipts.
+
+    ``layouts`` holds each series' old ``header``, if any, and the ``label_names`` of its new bars.
+    Columns that the file lacks are added at its end. A row that has a ``line`` keeps that text
+    exactly, so no stored value is lost or respelled. Other rows are empty in unknown columns.
+    """
+    own_names, fields = _rendered(rows)
+    old = F.coalesce("header", F.array())
+    added = F.array_except(F.concat(F.lit(list(CSV_COLUMNS)), "label_names"), old)
+    layouts = layouts.select(
+        *SERIES, F.concat(old, added).alias("header"), F.size(added).alias("added")
     )
+    places = F.transform("header", lambda name: F.array_position(F.lit(own_names), name).cast("int"))
+    arrangements = layouts.select(*SERIES, "added", places.alias("places"))
+
+    def arranged(texts: Column) -> Column:
+        return F.array_join(F.transform("places", lambda place: F.get(texts, place - 1)), ",", "")
+
+    # The outer lambda only makes sure that a row's fields are rendered once.
+    new_line = F.transform(F.array(F.array(*fields)), arranged)[0]
+    line = F.coalesce(F.concat("line", F.repeat(F.lit(","), F.col("added"))), new_line)
+    lines = join_lookup(rows, arrangements, SERIES, spread_by=[TIME])
+    return _write_lines(layouts, lines.select(*BAR_KEY, line.alias("line")), folder, banner)
 
 
 def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str) -> DataFrame:
@@ -236,11 +269,7 @@ def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str)
         raise ValueError("the banner must be a single line")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = (
-            (series, part.to_list())
-            for frame in frames
-            for series, part in frame.groupby(list(SERIES), sort=False)["line"]
-        )
+        pieces = (piece for frame in frames for piece in frame.groupby(list(SERIES), sort=False))
         receipts = [
             _write_file(folder, *series, banner, map(itemgetter(1), parts))
             for series, parts in groupby(pieces, key=itemgetter(0))
@@ -248,34 +277,36 @@ def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str)
         if receipts:
             yield pd.DataFrame(receipts)
 
+    headers = headers.select(*SERIES, F.array_join("header", ",").alias("line"))
     return checkpoint(
         lines.unionByName(headers, allowMissingColumns=True)
         .repartition(task_count(lines.sparkSession), *SERIES)
         .sortWithinPartitions("symbol", "market", F.asc_nulls_first(TIME))
-        .drop(TIME)
+        .withColumn(TIME, clock.format_time(TIME))
         .mapInPandas(write, _RECEIPT)
     )
 
 
 def _write_file(
-    folder: str, market: str, symbol: str, banner: str, pieces: Iterator[list[str]]
+    folder: str, market: str, symbol: str, banner: str, pieces: Iterator[pd.DataFrame]
 ) -> dict:
     """Replace one file with the banner and the given lines, of which the first is the header."""
     file_name = symbol + names.CSV_SUFFIX
     top = banner.encode(ENCODING, errors="replace")
-    leading, count = [], 0
+    header, times, count = None, [], 0
     with files.replacing(files.file_uri(folder, market, file_name)) as stream:
         size = stream.write(top + b"\n")
         for piece in pieces:
-            size += stream.write("\n".join(piece).encode(ENCODING, errors="replace") + b"\n")
-            leading, count, last = (leading + piece[:2])[:2], count + len(piece), piece[-1]
+            size += stream.write("\n".join(piece["line"]).encode(ENCODING, errors="replace") + b"\n")
+            header, count = header or piece["line"].iloc[0], count + len(piece)
+            times = times[:2] + piece[TIME].to_list()
     return {
         "market": market,
         "file_name": file_name,
         "banner": top.decode(ENCODING),
-        "header": leading[0],
+        "header": header,
         "data_rows": count - 1,
-        "first_time": leading[1].partition(",")[0],
-        "last_time": last.partition(",")[0],
+        "first_time": times[1],
+        "last_time": times[-1],
         "size_bytes": size,
     }

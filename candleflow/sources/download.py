@@ -27,8 +27,6 @@ from candleflow.sources.archives import listed_digest
 SUCCESS = "success"
 FAILED = "failed"
 NOT_FOUND = "Not_Found"
-# Why an archive is not even asked for: no folder could hold a file of its name.
-BAD_NAME = "bad_name"
 
 OUTCOME_COLUMNS = (
     "market",
@@ -166,7 +164,7 @@ class Fetcher:
         try:
             files.file_uri(landing, market, name + SIDECAR_SUFFIX)
         except files.UnusableName:
-            return {**row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": BAD_NAME}
+            return {**row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": files.BAD_NAME}
         archive = self.download(market, name, row["url"])
         outcome = {**row, "status": archive.status, "attempts": archive.attempts, "checks": 0}
         if archive.status != SUCCESS:

@@ -30,6 +30,9 @@ BATCH_BYTES = 16 << 20
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# Why something is set aside whose name no file can have.
+BAD_NAME = "bad_name"
+
 # The longest name that common file systems allow.
 _NAME_BYTES = 255
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?/?(?P<path>.*)", re.DOTALL)

@@ -21,6 +21,8 @@ SCHEMAS = {
     "hourly_history": f"{HOURLY_SCHEMA}, stop_3_3 INT, stop_6_3 INT",
     "staged_bars": f"{HOURLY_SCHEMA}, stop_3_3 INT, stop_3_6 INT, staged_at TIMESTAMP",
     "history_files": f"{_FILE}, content BINARY",
+    "live_history_files": f"{_FILE}, content BINARY",
+    "market_sentinels": _SERIES,
     "catalog_responses": "response_id BIGINT, market STRING, fetched_at TIMESTAMP, body STRING",
     "fetch_tries": (
         f"try_id BIGINT, tried_at TIMESTAMP, run_date DATE, {_FILE}, attempt INT, "

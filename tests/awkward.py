@@ -53,6 +53,8 @@ def write_tables(folder, seed=7):
             }
             for market in ("spot", "swap")
         ],
+        "live_history_files": _live_history_files(),
+        "market_sentinels": [{"market": "spot", "symbol": "OLD-USDT"}],
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -146,7 +148,9 @@ def _history(chance):
     for number, symbol in enumerate([*symbols, "007"]):
         span = range(chance.choice([90, 170, 240]), chance.choice([0, 0, 30]), -1)
         rows += _walk(chance, symbol, span, factors[number % 2])
-    return rows
+    # Holes on days whose archives are good, unverified, faulty and absent.
+    ends = [(f"{base}-USDT", back) for base in ("CUT", "LONELY") for back in (1, *range(80, 120))]
+    return rows + [hourly_row(END - back * HOUR, 3.0, symbol) for symbol, back in ends]
 
 
 def _staged(chance):
@@ -279,6 +283,21 @@ def _history_files():
     ]
 
 
+def _live_history_files():
+    """Files with added columns, of series that lag behind the sentinel's and run ahead of it."""
+
+    def content(hours_back):
+        lines = (f" padded ,{END - back * HOUR},1.50,007,,甲,1" for back in hours_back)
+        header = f"note,{TIME},close,load.no,Close,备注,stop[manual]"
+        return "\n".join(["banner", header, *lines]).encode("gbk")
+
+    spans = {"GOOD": range(400, 300, -1), "S2": range(120, -30, -1), "CUT": range(90, 10, -1)}
+    added = {f"{base}-USDT.csv": content(span) for base, span in spans.items()}
+    return [row for row in _history_files() if row["file_name"] not in added] + [
+        {"market": "spot", "file_name": name, "content": data} for name, data in added.items()
+    ]
+
+
 def _catalog(chance, archives):
     steady = sorted({row["file_name"].partition("-")[0] for row in archives})
     steady += ["LONGUSDT", "SPARSEUSDT", "FUTUREUSDT", "USDT", "ETHBTC", "lowusdt", "PADUSDT "]

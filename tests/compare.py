@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candleflow.sources.tables import SCHEMAS
+from tests.builders import arrow_table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -60,8 +61,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             )
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[dict]) -> None:
-    """Compare with rows given as dicts, which may hold more than the table's columns."""
+def assert_rows(actual: DataFrame | pa.Table, columns: str, expected: list[dict]) -> None:
+    """Compare with rows given as dicts, which may hold more than the declared ``columns``."""
     assert expected
-    actual = as_arrow(actual)
-    assert_same(actual, pa.Table.from_pylist(expected, actual.schema))
+    assert_same(actual, arrow_table(columns, expected))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from candleflow.schema import HOURLY_VALUES, RAW_FIELDS, RAW_RENAMES, TIME
+from candleflow.schema import CSV_COLUMNS, HOURLY_VALUES, RAW_FIELDS, RAW_RENAMES, TIME
 from tests.builders import HEADER, millis
 
 _INTEGER_FIELDS = ("open_time", "close_time", "count")
@@ -152,4 +152,6 @@ def history_rows(history_files):
                 name: _whole(text) for name, text in texts.items() if name.startswith("stop[")
             }
             row["labels"] = label_text(labels)
+            others = texts.keys() - {*CSV_COLUMNS, *labels}
+            row["other_fields"] = label_text({name: texts[name] or None for name in others})
     return list(rows.values())

@@ -176,6 +176,51 @@ def test_merging_files_keeps_old_labels_and_loses_no_original(spark, tmp_path, w
     assert (folder / "spot/AAA-USDT.csv").read_bytes() == content
 
 
+def file_with_own_columns(folder):
+    lines = [f" 0.10 ,{at(hour)},1.50,1,0,2" for hour in range(4)]
+    header = f"funding_rate,{TIME},close,stop[manual],stop[0.1_-0.1],stop[0.2_-0.2]"
+    files.write_bytes(f"{folder}/spot/AAA-USDT.csv", "\n".join(["banner", header, *lines]).encode())
+    return header, lines
+
+
+def test_a_merge_keeps_the_columns_and_the_very_text_of_old_lines(spark, tmp_path, workspace):
+    old_header, old_lines = file_with_own_columns(tmp_path)
+    for hours in ([3, 4], [4, 5]):
+        workspace.staging.write(batch(spark, hours, staged=hours[0]))
+        merge.merge_into_files(workspace, str(tmp_path))
+    _, header, *lines = (tmp_path / "spot/AAA-USDT.csv").read_text("gbk").splitlines()
+    assert header.startswith(old_header) and set(CSV_COLUMNS) <= set(header.split(","))
+    assert {line.count(",") for line in lines} == {header.count(",")}
+    assert [line.rstrip(",") for line in lines[:3]] == old_lines[:3]
+    assert [line.split(",")[:4] for line in lines[3:]] == [
+        ["", str(at(hour)), "2.0", ""] for hour in (3, 4, 5)
+    ]
+
+
+def test_columns_without_a_place_in_the_store_survive_import_and_export(spark, tmp_path, workspace):
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    file_with_own_columns(before)
+    store = Store(spark, str(tmp_path / "store"))
+    merge.import_files(before, store, workspace.audit, label_columns=1)
+    row = store.read().first()
+    assert row.stop_10_10 == 0
+    assert row.other_fields == {"funding_rate": " 0.10 ", "stop[manual]": "1", "stop[0.2_-0.2]": "2"}
+
+    merge.export_files(store.read(), after, workspace.audit)
+    texts = list(map(banner_csv.joined_fields, ("labels", "other_fields")))
+    assert_same(
+        *(banner_csv.read_history_files(spark, f).select(TIME, "close", *texts) for f in (after, before))
+    )
+
+
+def test_a_series_that_cannot_have_a_file_is_reported_and_stops_no_other(spark, tmp_path, workspace):
+    rows = history(spark, "AAA-USDT", "X" * 300)
+    receipts = merge.export_files(rows, str(tmp_path / "files"), workspace.audit)
+    assert [row.file_name for row in receipts.collect()] == ["AAA-USDT.csv"]
+    [skipped] = workspace.audit.read("skipped_series").collect()
+    assert (skipped.symbol, skipped.reason) == ("X" * 300, "bad_name")
+
+
 def test_each_series_gains_only_the_labels_of_its_own_batches(spark, workspace):
     workspace.staging.write(batch(spark, [1]).drop("stop_3_6"))
     workspace.staging.write(batch(spark, [1], "BBB-USDT").drop("stop_3_3", "stop_3_6"))

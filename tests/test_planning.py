@@ -39,11 +39,12 @@ def test_whole_published_months_are_fetched_as_one(
 
 
 @pytest.mark.parametrize(
-    ("sentinel", "new_start"), [(None, date(2017, 9, 1)), ("AAA-USDT", date(2024, 1, 8))]
+    ("sentinel", "new_start"),
+    [(None, date(2017, 9, 1)), ({"spot": "AAA-USDT"}, date(2024, 1, 8))],
 )
 def test_a_new_symbol_starts_cold_unless_a_sentinel_speaks_for_it(spark, sentinel, new_start):
     stored = {"AAA-USDT": datetime(2024, 1, 10, 5)}
-    series = planned(spark, ["AAAUSDT", "NEWUSDT"], stored, Selection(sentinel_symbol=sentinel))
+    series = planned(spark, ["AAAUSDT", "NEWUSDT"], stored, Selection(sentinels=sentinel))
     starts = [row["restart_day"] for row in records(series, "symbol")]
     assert starts == [date(2024, 1, 8), new_start]
 

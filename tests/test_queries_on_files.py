@@ -1,6 +1,9 @@
 """Queries that open ZIP and GBK files agree with plain Python readers."""
 
+import copy
 import math
+from collections import defaultdict
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +13,7 @@ from candleflow.queries import sql
 from candleflow.schema import CSV_COLUMNS, TIME
 from tests import plain
 from tests.background import started
-from tests.builders import arrow_table
+from tests.builders import arrow_table, millis
 from tests.compare import assert_rows, assert_same, connect, records, run_sql
 
 NAMES = [
@@ -22,10 +25,17 @@ NAMES = [
     "resume_transform",
     "refresh_markets",
     "refresh_history_files",
+    "sentinel_refresh",
+    "repair_history",
     "banner_csv_import",
     "merge_history_files",
     "banner_csv_export",
 ]
+LINE = "market string, file_name string, member string, line_no bigint"
+BAR = """symbol string, candle_begin_time timestamp, open double, high double, low double,
+    close double, volume double, quote_volume double, trade_num bigint,
+    taker_buy_base_asset_volume double, taker_buy_quote_asset_volume double"""
+HOUR = f"market string, {BAR}, avg_price_1m double, avg_price_5m double"
 
 
 @pytest.fixture(scope="module")
@@ -39,16 +49,56 @@ def scanned(data_dir):
     return plain.archives(data_dir)
 
 
-def stated(data_dir, name):
-    return records(run_sql(connect(data_dir), sql.statement(name)))
+def run_on(data_dir, name, **replaced):
+    """A statement's result, with the given rows in place of some tables."""
+    connection = connect(data_dir)
+    for table, rows in replaced.items():
+        connection.execute(f"DROP VIEW {table}")
+        connection.register(table, arrow_table(table, rows))
+    return run_sql(connection, sql.statement(name))
+
+
+def stated(data_dir, name, **replaced):
+    return records(run_on(data_dir, name, **replaced))
 
 
-def stated_for_archives(data_dir, name, scanned):
+def stated_for_archives(data_dir, name, scanned, **replaced):
     """A statement's result with the archives' winning minutes as the delivered rows."""
-    connection = connect(data_dir)
-    connection.execute("DROP VIEW minute_rows")
-    connection.register("minute_rows", arrow_table("minute_rows", plain.winning_rows(scanned)))
-    return run_sql(connection, sql.statement(name))
+    return run_on(data_dir, name, minute_rows=plain.winning_rows(scanned), **replaced)
+
+
+def file_of(row):
+    return row["market"], row["file_name"]
+
+
+def verified(data_dir, scanned):
+    matches = {file_of(row) for row in stated(data_dir, "checksum_verify") if row["verdict"] == "match"}
+    return [archive for archive in scanned if file_of(archive.file) in matches]
+
+
+def complete(data_dir, scanned, plan):
+    """The planned archives of the series of which all that exist are verified."""
+    planned = set(map(file_of, plan))
+    landed = [archive for archive in scanned if file_of(archive.file) in planned]
+    held = {archive.series for archive in set(landed) - set(verified(data_dir, landed))}
+    return [archive for archive in landed if archive.series not in held]
+
+
+def between(archive, start, end=None):
+    """An archive with only its minutes from ``start`` to ``end``."""
+    span = range(millis(start), millis(end) if end else 2**62)
+    narrowed = copy.copy(archive)
+    narrowed.rows = [row for row in archive.rows if (row["open_time"] or 0) in span]
+    return narrowed
+
+
+def with_tails(stored, new):
+    """File rows after each series' ``new`` table rows have replaced all from their first on."""
+    cutoffs = {series_of(row): row[TIME] for row in sorted(new, key=lambda row: row[TIME])[::-1]}
+    kept = [
+        row for row in stored if series_of(row) not in cutoffs or row[TIME] < cutoffs[series_of(row)]
+    ]
+    return kept + [as_file_row(row) | {"other_fields": ""} for row in new]
 
 
 def series_of(row):
@@ -68,28 +118,14 @@ def as_file_row(row):
     return row | blanks | {"labels": plain.label_text(labels)}
 
 
-@pytest.fixture(scope="module")
-def refreshed(data_dir, scanned):
-    verdicts = {
-        (row["market"], row["file_name"]): row["verdict"]
-        for row in stated(data_dir, "acquire_archives")
-    }
-    landed = [archive for archive in scanned if tuple(archive.file.values()) in verdicts]
-    held = {
-        archive.series for archive in landed if verdicts[tuple(archive.file.values())] != "match"
-    }
-    passed = [archive for archive in landed if archive.series not in held]
-    return stated_for_archives(data_dir, "incremental_refresh", passed)
-
-
 def test_zip_explode(result_of, scanned):
     expected = [line for archive in scanned for line in archive.lines]
-    assert_rows(result_of("zip_explode"), expected)
+    assert_rows(result_of("zip_explode"), f"{LINE}, line string", expected)
 
 
 def test_candle_csv_scan(result_of, scanned):
     expected = [bar for archive in scanned for bar in archive.bars()]
-    assert_rows(result_of("candle_csv_scan"), expected)
+    assert_rows(result_of("candle_csv_scan"), f"{LINE}, {BAR}", expected)
 
 
 def test_symbol_quarantine(result_of, scanned):
@@ -104,17 +140,13 @@ def test_symbol_quarantine(result_of, scanned):
         for archive in scanned
         if archive.fault
     ]
-    assert_rows(result_of("symbol_quarantine"), expected)
+    columns = "market string, file_name string, symbol string, reason string, held_archives bigint"
+    assert_rows(result_of("symbol_quarantine"), columns, expected)
 
 
 def test_stream_archive_ingest(result_of, data_dir, scanned):
-    verdicts = {
-        (row["market"], row["file_name"]): row["verdict"]
-        for row in stated(data_dir, "checksum_verify")
-    }
-    verified = [archive for archive in scanned if verdicts[tuple(archive.file.values())] == "match"]
-    expected = [bar for archive in verified for bar in archive.bars()]
-    assert_rows(result_of("stream_archive_ingest"), expected)
+    expected = [bar for archive in verified(data_dir, scanned) for bar in archive.bars()]
+    assert_rows(result_of("stream_archive_ingest"), f"{LINE}, {BAR}", expected)
 
 
 def test_transform_archives(result_of, data_dir, scanned):
@@ -145,35 +177,88 @@ def test_resume_transform(result_of, data_dir, scanned):
                 "quote_volume": sum(row["quote_volume"] for row in hours) if hours else None,
             }
         )
-    assert_rows(result_of("resume_transform"), expected)
-
-
-def test_refresh_markets(result_of, refreshed):
-    assert any(refreshed["is_new"].to_pylist())
-    assert_same(result_of("refresh_markets"), refreshed)
-
-
-def test_refresh_history_files(result_of, refreshed):
-    expected = list(map(as_file_row, records(refreshed)))
-    assert_rows(result_of("refresh_history_files"), expected)
-
-
-def imported(data_dir):
-    return plain.history_rows(pq.read_table(f"{data_dir}/history_files.parquet").to_pylist())
+    columns = """market string, symbol string, state string, hours bigint, first_hour timestamp,
+        last_hour timestamp, quote_volume double"""
+    assert_rows(result_of("resume_transform"), columns, expected)
+
+
+def test_refresh_markets(result_of, data_dir, scanned):
+    archives = complete(data_dir, scanned, stated(data_dir, "backfill_plan"))
+    expected = stated_for_archives(data_dir, "incremental_refresh", archives)
+    assert any(expected["is_new"].to_pylist())
+    assert_same(result_of("refresh_markets"), expected)
+
+
+def imported(data_dir, table="history_files"):
+    return plain.history_rows(pq.read_table(f"{data_dir}/{table}.parquet").to_pylist())
+
+
+def assert_files_after(actual, stored, new):
+    expected = with_tails(stored, new)
+    merged = set(map(series_of, new))
+    assert any(row["other_fields"] and series_of(row) in merged for row in expected)
+    assert_rows(actual, f"{HOUR}, labels string, other_fields string", expected)
+
+
+def test_refresh_history_files(result_of, data_dir, scanned):
+    stored = imported(data_dir, "live_history_files")
+    archives = complete(data_dir, scanned, stated(data_dir, "backfill_plan", hourly_history=stored))
+    after = stated_for_archives(data_dir, "incremental_refresh", archives, hourly_history=stored)
+    new = [row for row in records(after) if row["is_new"]]
+    assert_files_after(result_of("refresh_history_files"), stored, new)
+
+
+def test_sentinel_refresh(result_of, data_dir, scanned):
+    stored = imported(data_dir, "live_history_files")
+    plan = stated(data_dir, "sentinel_backfill_plan", hourly_history=stored)
+    starts = {row["market"]: row["watermark"].replace(hour=0) - timedelta(2) for row in plan}
+    archives = [between(own, starts[own.series[0]]) for own in complete(data_dir, scanned, plan)]
+    new = records(stated_for_archives(data_dir, "hourly_labelled", archives))
+    assert_files_after(result_of("sentinel_refresh"), stored, new)
+
+
+def test_repair_history(result_of, data_dir, scanned):
+    good = {file_of(own.file): own for own in verified(data_dir, scanned) if not own.fault}
+    damaged = defaultdict(set)
+    for hole in stated(data_dir, "history_holes"):
+        if not any(word in hole["symbol"] for word in ("UP", "DOWN", "BEAR", "BULL")):
+            for hour in (hole["first_hour"] + timedelta(hours=n) for n in range(hole["hours"])):
+                damaged[*series_of(hole), hour.replace(hour=0)].add(hour)
+
+    rows = {(*series_of(row), row[TIME]): row for row in stated(data_dir, "stored_hours")}
+    days, minutes = list(damaged), []
+    for number, (market, symbol, day) in enumerate(days):
+        name = f"{symbol.replace('-USDT', 'USDT')}-1m-{day:%Y-%m}"
+        if archive := good.get((market, f"{name}-{day:%d}.zip")) or good.get((market, f"{name}.zip")):
+            own = plain.winning_rows([between(archive, day, day + timedelta(1))])
+            minutes += (row | {"symbol": str(number)} for row in own)
+    for row in stated(data_dir, "hourly_bars", minute_rows=minutes):
+        market, symbol, day = days[int(row["symbol"])]
+        if row[TIME] in damaged[market, symbol, day]:
+            rows[market, symbol, row[TIME]] = row | {"symbol": symbol, "is_repaired": True}
+
+    expected = [{"is_repaired": False} | rows[key] for key in sorted(rows)]
+    repaired = {series_of(row) for row in expected if row["is_repaired"]}
+    assert repaired
+    labelled = stated(
+        data_dir, "relabel_history", hourly_history=[r for r in expected if series_of(r) in repaired]
+    )
+    labels = {(*series_of(row), row[TIME]): row["grid_labels"] for row in labelled}
+    for place, row in enumerate(expected):
+        if any(r["is_repaired"] and series_of(r) == series_of(row) for r in expected[place : place + 25]):
+            row.update(stop_3_3=None, stop_6_3=None, grid_labels=labels[*series_of(row), row[TIME]])
+    columns = f"{HOUR}, stop_3_3 int, stop_6_3 int, grid_labels string, is_repaired boolean"
+    assert_rows(result_of("repair_history"), columns, expected)
 
 
 def test_banner_csv_import(result_of, data_dir):
-    assert_rows(result_of("banner_csv_import"), imported(data_dir))
+    assert_rows(result_of("banner_csv_import"), f"{HOUR}, labels string", imported(data_dir))
 
 
 def test_merge_history_files(result_of, data_dir):
-    merged = [as_file_row(row) for row in stated(data_dir, "replace_tail") if row["staged_at"]]
-    kept = [
-        row
-        for row in imported(data_dir)
-        if not any(series_of(new) == series_of(row) and new[TIME] <= row[TIME] for new in merged)
-    ]
-    assert_rows(result_of("merge_history_files"), kept + merged)
+    merged = [row for row in stated(data_dir, "replace_tail") if row["staged_at"]]
+    expected = with_tails(imported(data_dir), merged)
+    assert_rows(result_of("merge_history_files"), f"{HOUR}, labels string", expected)
 
 
 def test_banner_csv_export(result_of, data_dir):
@@ -189,4 +274,6 @@ def test_banner_csv_export(result_of, data_dir):
         }
         for row in stated(data_dir, "history_store")
     ]
-    assert_rows(result_of("banner_csv_export").drop("size_bytes"), expected)
+    columns = """market string, file_name string, banner string, header string, data_rows bigint,
+        first_time string, last_time string"""
+    assert_rows(result_of("banner_csv_export").drop("size_bytes"), columns, expected)

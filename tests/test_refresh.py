@@ -1,6 +1,7 @@
 """Whole runs, through the library and through the command line."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from candleflow.cli import main
 from candleflow.functions.barriers import BarrierGrid
 from candleflow.operators.minutes import clean_minutes
 from candleflow.plans import refresh
+from candleflow.plans.acquire import Selection
+from candleflow.plans.merge import merge_tails
 from candleflow.plans.transform import labelled_hours
 from candleflow.plans.workspace import Workspace
 from candleflow.schema import TIME
@@ -96,6 +99,80 @@ def test_a_failed_run_harms_nothing_and_its_restart_redoes_nothing(
     assert snapshot(mirror).items() <= before.items()
 
 
+def mirror_of_january(folder, days, *symbols):
+    """A source with one minute, at 05:00, on each of the days."""
+    for symbol in symbols:
+        for day in days:
+            content = archive_of([minute_row(at(24 * day - 19))])
+            put_archive(folder, f"{symbol}-1m-2024-01-{day:02}.zip", content)
+    return Fetcher(MirrorSource(str(folder)))
+
+
+def test_a_sentinel_run_leaves_a_lagging_series_intact_across_a_restart(spark, workspace, tmp_path):
+    stored = [hourly_row(at(hour), symbol="LEAD-USDT") for hour in range(10 * 24)]
+    stored += [hourly_row(at(hour), symbol="LAG-USDT") for hour in range(4 * 24)]
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace(table(spark, "hourly_history", stored))
+    fetcher = mirror_of_january(tmp_path / "mirror", range(1, 16), "LEADUSDT", "LAGUSDT")
+
+    # The first attempt gets as far as merging the sentinel, whose history then ends on the 15th.
+    for listed in (["LEADUSDT"], ["LEADUSDT", "LAGUSDT"]):
+        upstream = refresh.Upstream(catalog(spark, listed), settings(spark, date(2024, 1, 16)), fetcher)
+        selection = Selection(sentinels={"spot": "LEAD-USDT"})
+        refresh.refresh_from_source(upstream, store, workspace, selection, RECIPE)
+
+    lagging = store.read().filter("symbol = 'LAG-USDT'")
+    kept = table(spark, "hourly_history", stored[10 * 24 :])
+    assert_same(lagging.filter("staged_at IS NULL").select(*kept.columns), kept)
+    new_hours = [row[TIME] for row in records(lagging.filter("staged_at IS NOT NULL"), TIME)]
+    assert new_hours == [at(hour) for hour in range(7 * 24 + 5, 14 * 24 + 6)]
+
+
+def test_a_repair_fetches_and_writes_only_what_it_needs_and_lasts(spark, workspace, tmp_path):
+    def merge(hours, staged):
+        rows = [hourly_row(at(hour), staged_at=at(staged)) for hour in hours]
+        merge_tails(table(spark, "staged_bars", rows), store)
+
+    store = Store(spark, str(tmp_path / "store"))
+    merge([hour for hour in range(2_000) if hour not in (53, 54)], staged=1)
+    mirror_of_january(tmp_path / "mirror", [2, 4], "AAAUSDT")
+    # Made-up damage: the day's own archive is unreadable, so the month's has to stand in.
+    put_archive(tmp_path / "mirror", "AAAUSDT-1m-2024-01-03.zip", b"not a zip")
+    month = archive_of(map(minute_row, [at(30), at(53), at(80)]))
+    put_archive(tmp_path / "mirror", "AAAUSDT-1m-2024-01.zip", month)
+
+    source = ["--base-url", f"spot={BASE_URL}", "--mirror", str(tmp_path / "mirror")]
+    repair = ["repair", "--workspace", workspace.root, "--store", store.folder, *source]
+    with written_to(store) as written:
+        main([*repair, "--profits", "0.1", "--losses", "-0.1"])
+    assert len(written) <= store.chunk_days * 24
+    landed = sorted(path.name for path in Path(workspace.landing, "spot").glob("*.zip"))
+    assert landed == ["AAAUSDT-1m-2024-01-03.zip", "AAAUSDT-1m-2024-01.zip"]
+    assert [row[TIME] for row in records(workspace.audit.read("unrepaired_hours"))] == [at(54)]
+
+    once = store.read()
+    main([*repair, "--profits", "0.1", "--losses", "-0.1"])
+    assert_same(store.read(), once)
+    merge([60], staged=2)
+    assert [row[TIME] for row in records(store.read().filter("is_repaired"))] == [at(53)]
+
+
+def test_acquiring_alone_looks_back_as_far_as_the_horizon_needs(spark, workspace, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace(table(spark, "hourly_history", [hourly_row(at(9 * 24))]))
+    mirror_of_january(tmp_path / "mirror", range(1, 11), "AAAUSDT")
+    (tmp_path / "catalog.json").write_text(catalog_body(["AAAUSDT"]))
+    main(
+        [
+            *("acquire", "--workspace", workspace.root, "--store", store.folder),
+            *("--base-url", f"spot={BASE_URL}", "--mirror", str(tmp_path / "mirror")),
+            *("--catalog-url", f"spot={(tmp_path / 'catalog.json').as_uri()}"),
+            *("--catalogs", str(tmp_path / "catalogs"), "--as-of", "2024-01-11", "--horizon", "168"),
+        ]
+    )
+    assert min(Path(workspace.landing, "spot").iterdir()).name == "AAAUSDT-1m-2024-01-02.zip"
+
+
 def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
     put_archive(
         tmp_path / "mirror", "AAAUSDT-1m-2024-01-01.zip", archive_of(map(minute_row, [at(), at(2)]))
