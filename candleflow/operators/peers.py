@@ -2,21 +2,19 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.numbers import COMPARED_DECIMALS, comparable
 from candleflow.operators.hours import with_growth
-from candleflow.operators.skew import join_lookup, top_places
+from candleflow.operators.skew import join_lookup, top_places, with_places
 from candleflow.operators.timeline import HOURS
 from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import SERIES
 
 # A tile holds about this many series or this many returns, whichever is reached first.
-TILE_SERIES = 1_024
+TILE_SERIES = 512
 TILE_RETURNS = 4_000_000
-# Even a small market is cut into this many tiles, which makes ten tasks.
-MIN_TILES = 4
 # A variance below this share of the sum of squares is too inexact when taken from sums.
 _CANCELLATION = 1e-4
 
@@ -27,13 +25,17 @@ def correlated_peers(
     """For each series, the symbols of its market with the most correlated hourly log returns.
 
     The result is exact, over just the hours that two series share. No pair becomes a row for that:
-    series are hashed into tiles of bounded size, a task multiplies two tiles as matrices, and only
-    each series' best few leave the task.
+    series that cover about the same time form tiles of bounded size, a task multiplies two tiles as
+    matrices, and only each series' best few leave the task. Two tiles meet only if they can share
+    ``min_hours``, and then only with the blocks of time that both have.
     """
-    tiled = _with_tiles(_comparable_segments(hours, min_hours), tile_series)
+    tiled = checkpoint(_with_tiles(_segments(hours), min_hours, tile_series))
+    routes = tile_routes(tiled, min_hours)
     task = ["market", "first_tile", "second_tile"]
     candidates = (
-        tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        join_lookup(tiled, routes, ["market", "tile", HOURS.block], spread_by=["symbol"])
+        .withColumn("other", F.explode("others"))
+        .drop("others")
         .withColumn("first_tile", F.least("tile", "other"))
         .withColumn("second_tile", F.greatest("tile", "other"))
         .repartition(task_count(hours.sparkSession), *task)
@@ -49,36 +51,50 @@ def correlated_peers(
     )
 
 
-def _comparable_segments(hours: DataFrame, min_hours: int) -> DataFrame:
-    """Each series' ``hours`` and ``returns`` per block, without those that can never be compared.
-
-    That leaves out short series, and the blocks in which a long series is alone in its market.
-    """
+def _segments(hours: DataFrame) -> DataFrame:
+    """Each series' ``hours`` and ``returns`` per block."""
     point = F.struct(HOURS.slot, F.log("growth").alias("change"))
-    segments = checkpoint(
+    return checkpoint(
         with_growth(hours)
         .groupBy(*HOURS.partition)
         .agg(F.collect_list(point).alias("points"))
         .selectExpr(*HOURS.partition, f"points.{HOURS.slot} AS hours", "points.change AS returns")
     )
-    lengths = segments.groupBy(*SERIES).agg(F.sum(F.size("returns")).alias("length"))
-    long_enough = lengths.filter(F.col("length") >= min_hours)
-    eligible = segments.join(long_enough, list(SERIES), "left_semi")
-    market_block = ["market", HOURS.block]
-    shared = eligible.groupBy(*market_block).count().filter(F.col("count") > 1)
-    return join_lookup(eligible, shared, market_block, "left_semi", spread_by=["symbol"])
-
-
-def _with_tiles(segments: DataFrame, tile_series: int) -> DataFrame:
-    """Add each series' ``tile`` and the number of ``tiles`` of its market."""
-    needed = F.greatest(
-        F.lit(MIN_TILES),
-        F.ceil(F.count_distinct("symbol") / tile_series),
-        F.ceil(F.sum(F.size("returns")) / TILE_RETURNS),
+
+
+def _with_tiles(segments: DataFrame, min_hours: int, tile_series: int) -> DataFrame:
+    """The segments of the series that are long enough, with their ``tile``.
+
+    Series whose lengths are within a factor of two are tiled in the order of their first hours.
+    """
+    spans = (
+        segments.groupBy(*SERIES)
+        .agg(F.sum(F.size("hours")).alias("length"), F.min(F.array_min("hours")).alias("start"))
+        .filter(F.col("length") >= min_hours)
+        .withColumn("scale", F.ceil(F.log2("length")))
+    )
+    per_tile = F.least(F.lit(tile_series), F.ceil(TILE_RETURNS / F.pow(2, "scale")))
+    tile = F.shiftleft("scale", 32) + F.floor((F.col("place") - 1) / per_tile)
+    tiles = with_places(spans, ["market", "scale"], ["start", "symbol"])
+    tiles = tiles.select(*SERIES, tile.alias("tile"))
+    return join_lookup(segments, tiles, SERIES, spread_by=[HOURS.block])
+
+
+def tile_routes(tiled: DataFrame, min_hours: int) -> DataFrame:
+    """For each block of each tile, the ``others`` that it has to meet, its own tile among them."""
+    block = ["market", HOURS.block]
+    cover = tiled.groupBy(*block, "tile").agg(
+        F.min(F.array_min("hours")).alias("first"), F.max(F.array_max("hours")).alias("last")
+    )
+    common = F.least("last", "other_last") - F.greatest("first", "other_first") + 1
+    return (
+        cover.join(cover.toDF(*block, "other", "other_first", "other_last"), block)
+        .filter(common > 0)
+        .withColumn("shared", F.sum(common).over(Window.partitionBy("market", "tile", "other")))
+        .filter(F.col("shared") >= min_hours)
+        .groupBy(*block, "tile")
+        .agg(F.collect_list("other").alias("others"))
     )
-    counts = segments.groupBy("market").agg(needed.alias("tiles"))
-    counted = join_lookup(segments, counts, ["market"], spread_by=["symbol"])
-    return counted.withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
 
 
 def _best_of_tiles(key: tuple, segments: pd.DataFrame, peers: int, min_hours: int) -> pd.DataFrame:
@@ -155,19 +171,37 @@ def _correlations(
     eligible = (count >= min_hours) & (sum_xx > 0) & (sum_yy > 0)
     inexact = (spread_x <= _CANCELLATION * sum_xx) | (spread_y <= _CANCELLATION * sum_yy)
     correlation[~eligible] = np.nan
-    for row, column in np.argwhere(eligible & inexact):
-        correlation[row, column] = _centred_correlation(
-            left[left["row"] == row], right[right["row"] == column]
-        )
+    rows, columns = np.nonzero(eligible & inexact)
+    correlation[rows, columns] = _shifted_correlations(left, right_blocks, rows, columns)
     return count, correlation.clip(-1, 1)
 
 
-def _centred_correlation(ours: pd.DataFrame, theirs: pd.DataFrame) -> float:
-    """Correlation of two nearly constant series, or NaN if one is constant in the common hours."""
-    (our_hours, x), (their_hours, y) = _points(ours), _points(theirs)
-    _, at_x, at_y = np.intersect1d(our_hours, their_hours, return_indices=True)
-    x, y = x[at_x], y[at_y]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _shifted_correlations(
+    left: pd.DataFrame, right_blocks: dict[int, pd.DataFrame], rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """Correlations of pairs with a nearly constant side; NaN if that is constant in common hours.
+
+    Each pair's returns are taken relative to those of its first common hour, so that nothing
+    cancels in the sums, and a constant side becomes exactly zero.
+    """
+    count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, len(rows)))
+    origins = np.zeros((2, len(rows)))
+    for block, ours in left.groupby(HOURS.block) if len(rows) else ():
+        if (theirs := right_blocks.get(block)) is None:
+            continue
+        (has_x, all_x), (has_y, all_y) = _matrices(ours), _matrices(theirs)
+        at_x, at_y = pd.Index(ours["row"]).get_indexer(rows), pd.Index(theirs["row"]).get_indexer(columns)
+        present = np.flatnonzero((at_x >= 0) & (at_y >= 0))
+        for pairs in np.array_split(present, len(present) // TILE_SERIES + 1):
+            common = has_x[at_x[pairs]] * has_y[at_y[pairs]]
+            sides = np.stack([all_x[at_x[pairs]], all_y[at_y[pairs]]])
+            firsts = sides[:, np.arange(len(pairs)), common.argmax(axis=1)]
+            origins[:, pairs] = np.where(count[pairs] > 0, origins[:, pairs], firsts)
+            x, y = (sides - origins[:, pairs, None]) * common
+            sums[:, pairs] += [terms.sum(axis=1) for terms in (common, x, y, x * x, y * y, x * y)]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spreads = (sum_xx - sum_x**2 / count) * (sum_yy - sum_y**2 / count)
+        return (sum_xy - sum_x * sum_y / count) / np.sqrt(spreads)
 
 
 def peer_clusters(series: DataFrame, peers: DataFrame, min_correlation: float = 0.5) -> DataFrame:

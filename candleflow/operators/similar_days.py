@@ -1,11 +1,12 @@
 """Nearest-neighbour search over daily price paths.
 
 Days are grouped into cells around sampled pivot paths. A probe first searches its own cell, which
-bounds the distance of its matches, and then only the cells whose border lies within that bound.
-The result is exact.
+bounds the distance of its matches, and then the cells whose border lies within a share of that
+bound. A probe that found too few matches at home has no bound, and searches on until it has them.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,13 @@ from candleflow.operators.skew import top_places
 from candleflow.runtime import checkpoint, task_count
 from candleflow.schema import SERIES, TIME
 
-# Days per cell, and per shard of a crowded cell.
+# Days per shard of a crowded cell, and per cell until the cells outnumber that.
 CELL_DAYS = 2_000
-# Every task gets all pivots; this many take under a megabyte.
-MAX_CELLS = 4_096
+# The share of the bound within which other cells are searched. With 1 the result is exact. But in
+# 24 dimensions a match rarely lies straight across a border, so far less finds nearly all of them.
+REACH = 0.4
+# Paths times pivots that are compared at once.
+_DISTANCES_AT_ONCE = 4_000_000
 _CELL = ["market", "cell"]
 _NEAREST_FIRST = ["distance", "match_symbol", "match_day"]
 
@@ -37,20 +41,34 @@ def day_paths(hours: DataFrame) -> DataFrame:
     return days.select(*SERIES, "day", path.alias("path"))
 
 
-def similar_days(hours: DataFrame, matches: int = 5, cell_days: int = CELL_DAYS) -> DataFrame:
-    """For each series' latest full day, the earlier days of its market with the nearest paths."""
+def similar_days(
+    hours: DataFrame, matches: int = 5, cell_days: int = CELL_DAYS, reach: float = REACH
+) -> DataFrame:
+    """For each series' latest full day, the earlier days of its market with the nearest paths.
+
+    The index keeps growing, in the end with the root of the number of days: for a billion days,
+    every task gets 24 MB of pivots.
+    """
     days = checkpoint(day_paths(hours))
-    cells = min(MAX_CELLS, max(1, math.ceil(days.count() / cell_days)))
+    count = max(days.count(), 1)
+    cells = math.ceil(min(count / cell_days, 4 * math.sqrt(count)))
     sampled = days.orderBy(F.xxhash64(*SERIES, "day")).select("path").take(cells)
     pivots = np.unique(np.reshape([row.path for row in sampled], (-1, HOURS_PER_DAY)), axis=0)
 
+    def in_parts(paths: pd.Series, *columns: pd.Series) -> Iterator[tuple[np.ndarray, ...]]:
+        parts = min(len(paths), len(paths) * cells // _DISTANCES_AT_ONCE + 1)
+        arrays = np.stack(paths), *(column.to_numpy() for column in columns)
+        return zip(*(np.array_split(values, parts) for values in arrays))
+
     @F.pandas_udf("bigint")
     def own_cell(paths: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(paths), pivots).argmin(axis=1))
+        nearest = (_squared_distances(*part, pivots).argmin(axis=1) for part in in_parts(paths))
+        return pd.Series(np.concatenate(list(nearest)))
 
     @F.pandas_udf("array<bigint>")
     def other_cells(paths: pd.Series, own: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(_cells_within(np.stack(paths), own.to_numpy(), radius.to_numpy(), pivots))
+        parts = in_parts(paths, own, radius * reach)
+        return pd.Series([found for part in parts for found in _cells_within(*part, pivots)])
 
     days = checkpoint(days.withColumn("cell", own_cell("path")))
     probes = checkpoint(top_places(days, SERIES, [F.desc("day")], 1).drop("place"))
@@ -87,7 +105,7 @@ def _search(probes: DataFrame, candidates: DataFrame, matches: int, shard_rows:
     """Each probe's nearest earlier candidates in the cells it is listed under.
 
     Crowded cells are cut into shards on both sides. The table of shard counts is broadcast; it has
-    at most ``MAX_CELLS`` rows per market.
+    at most one row per market and pivot.
     """
 
     def shard_counts(rows: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from candleflow.models import anomalies, range_forecast, regimes
 from candleflow.models.label_classifier import PROBABILITIES, LabelClassifier, with_features
 from candleflow.operators import peers
 from candleflow.operators.minutes import clean_minutes
-from candleflow.operators.similar_days import similar_days
+from candleflow.operators.similar_days import REACH, _cells_within, _squared_distances, similar_days
 from candleflow.queries import inputs, minutes, models, sql
 from candleflow.schema import SERIES, TIME
 from tests.builders import at, hourly_row, minute_row, table
@@ -63,6 +63,14 @@ def test_peers_do_not_depend_on_the_tiling(spark, data_dir):
     assert_same(tiled, run_sql(connect(data_dir), sql.statement("correlated_peers")))
 
 
+def test_tiles_meet_only_in_their_common_blocks_and_only_if_those_suffice(spark):
+    spans = [(1, 0, 0, 1_439), (1, 1, 1_440, 1_500), (2, 1, 1_440, 2_000), (3, 0, 100, 300)]
+    rows = [("spot", tile, block, [first, last]) for tile, block, first, last in spans]
+    routes = peers.tile_routes(spark.createDataFrame(rows, ["market", "tile", "hour_block", "hours"]), 96)
+    found = {(row.tile, row.hour_block): sorted(row.others) for row in routes.collect()}
+    assert found == {(1, 0): [1, 3], (1, 1): [1], (2, 1): [2], (3, 0): [1, 3]}
+
+
 def test_a_long_chain_of_links_is_one_component(spark):
     names = [f"S{number:03}" for number in random.Random(1).sample(range(200), 200)]
     links = [("spot", *pair) for pair in zip(names, names[1:])] + [("swap", "S007", "S005")]
@@ -90,8 +98,9 @@ def test_similar_days_are_the_true_nearest(spark, data_dir, cell_days):
             probe | {"place": place, "distance": far} for place, far in enumerate(nearest, 1)
         ]
 
-    found = as_arrow(similar_days(inputs.sound_history(spark, data_dir), cell_days=cell_days))
-    assert_rows(found.drop_columns(["match_symbol", "match_day"]), expected)
+    found = as_arrow(similar_days(inputs.sound_history(spark, data_dir), cell_days=cell_days, reach=1))
+    columns = "market string, symbol string, place int, day date, distance double"
+    assert_rows(found.drop_columns(["match_symbol", "match_day"]), columns, expected)
     assert not found.to_pandas().duplicated([*SERIES, "match_symbol", "match_day"]).any()
     for row in found.to_pandas().itertuples():
         difference = paths[row.market, row.symbol, row.day] - paths[
@@ -100,6 +109,29 @@ def test_similar_days_are_the_true_nearest(spark, data_dir, cell_days):
         assert row.match_day < row.day and row.distance == pytest.approx(np.linalg.norm(difference))
 
 
+def test_the_default_search_finds_nine_in_ten_of_the_nearest_days(spark, data_root):
+    hours = inputs.sound_history(spark, f"{data_root}/sf0.1")
+    exact = frame(similar_days(hours, cell_days=10**9))
+    found = frame(similar_days(hours, cell_days=25))
+    assert len(found) == len(exact)
+    bounds = found.join(exact.groupby(SERIES)["distance"].max().rename("bound"), on=SERIES)
+    assert (bounds["distance"] <= bounds["bound"]).mean() > 0.95
+
+
+def test_the_share_of_days_visited_falls_as_the_data_grows():
+    def visited(count):
+        paths = np.random.default_rng(0).normal(size=(count, 24)).cumsum(axis=1)
+        probes, pivots, paths = paths[:100], paths[-count // 500 :], paths[100:]
+        own, cells = (_squared_distances(rows, pivots).argmin(axis=1) for rows in (probes, paths))
+        at_home = np.where(own[:, None] == cells, _squared_distances(probes, paths), np.inf)
+        radius = REACH * np.sqrt(np.sort(at_home)[:, 4])
+        others = _cells_within(probes, own, radius, pivots)
+        return np.mean([np.isin(cells, [home, *more]).mean() for home, more in zip(own, others)])
+
+    small, large = visited(5_000), visited(100_000)
+    assert large < small / 2 and large < 0.1
+
+
 def test_the_classifier_beats_label_frequencies_on_held_out_hours(spark, data_root):
     scored = frame(models.label_classifier(spark, f"{data_root}/sf0.1"))
     probabilities = scored[list(PROBABILITIES.values())].to_numpy()
