@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from candleflow.llm.batches import lists_by_owner, map_texts
 from candleflow.llm.html_blocks import ARTICLE, FURNITURE, MAIN, page_blocks
@@ -25,11 +26,18 @@ from candleflow.llm.words import SPLIT_AT_SPACES, Words
 from candleflow.operators.skew import join_lookup
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK_LISTS = pa.list_(
-    pa.struct({"text": pa.string(), "tags": pa.string(), "slot": pa.int64(), "zone": pa.int8()})
+_BLOCK = pa.struct(
+    {
+        "text": pa.string(),
+        "tags": pa.string(),
+        "slot": pa.int64(),
+        "zone": pa.int8(),
+        "shared_depth": pa.int32(),
+        "is_title": pa.bool_(),
+    }
 )
-_PARSED = """page_id BIGINT, url STRING, host STRING, shard BIGINT,
-    blocks ARRAY<STRUCT<text: STRING, tags: STRING, slot: BIGINT, zone: TINYINT>>"""
+_PARSED = f"""page_id BIGINT, url STRING, host STRING, shard BIGINT,
+    blocks ARRAY<{from_arrow_type(_BLOCK).simpleString()}>"""
 _EXTRACTED = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated BIGINT"
 
 # "Nearly all" of a block's words, or of a slot's blocks.
@@ -67,7 +75,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     def parse(batch: pa.RecordBatch) -> dict:
         blocks = [page_blocks(html) for html in batch["text"].to_pylist()]
         carried = {name: batch[name] for name in ("page_id", "url", "host", "shard")}
-        return carried | {"blocks": pa.array(blocks, _BLOCK_LISTS)}
+        return carried | {"blocks": pa.array(blocks, pa.list_(_BLOCK))}
 
     def extract(shard: pa.Table) -> pa.Table:
         return _extract_shard(shard, repeats)
@@ -106,6 +114,7 @@ def _extract_shard(shard: pa.Table, repeats: Repeats) -> pa.Table:
     blocks = _coverage(fields, page, repeats)
     is_repeated = _is_boilerplate(blocks, repeats).to_numpy()
     is_kept = _in_article(blocks, ~is_repeated & (blocks["zone"] != FURNITURE)).to_numpy()
+    is_kept = _around_titles(fields, page, is_kept)
     texts = lists_by_owner(page[is_kept], fields.field("text").filter(is_kept), len(shard))
     return pa.table(
         {
@@ -171,3 +180,24 @@ def _in_article(blocks: pd.DataFrame, is_kept: pd.Series) -> pd.Series:
         inside = (words * is_inside).groupby(blocks["page"]).transform("sum")
         is_kept = is_kept & (is_inside | (inside < _ARTICLE_SHARE * total))
     return is_kept
+
+
+def _around_titles(fields: pa.StructArray, page: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
+    """Narrow a page that has one title but no marked article to the element around that title.
+
+    It is the smallest one that holds most of the other text. Comments and teasers lie outside it.
+    """
+    depth, zone = fields.field("shared_depth").to_numpy(), fields.field("zone").to_numpy()
+    lengths = pc.binary_length(fields.field("text")).to_numpy() * is_kept
+    is_unmarked = ~np.isin(page, page[is_kept & (zone == ARTICLE)])
+    is_title = fields.field("is_title").to_numpy(zero_copy_only=False) & is_kept & is_unmarked
+    titles = np.flatnonzero(is_title)
+    is_kept = is_kept.copy()
+    for title in titles[np.bincount(page[titles])[page[titles]] == 1]:
+        first, end = np.searchsorted(page, [page[title], page[title] + 1])
+        others = np.r_[first:title, title + 1 : end]
+        before = np.minimum.accumulate(depth[title:first:-1])[::-1]
+        shared = np.concatenate([before, np.minimum.accumulate(depth[title + 1 : end])])
+        held = np.bincount(shared, lengths[others])[::-1].cumsum()[::-1]
+        is_kept[others] &= shared >= np.count_nonzero(2 * held > lengths[others].sum()) - 1
+    return is_kept

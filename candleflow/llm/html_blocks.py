@@ -44,12 +44,17 @@ _LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
-    """Text, the tags since the block before, a hash of the path to its element, and its zone."""
+    """Text, the tags since the block before, a hash of the path to its element, and its zone.
+
+    ``shared_depth`` is the number of elements that enclose both this block and the one before.
+    """
 
     text: str
     tags: str
     slot: int
     zone: int
+    shared_depth: int
+    is_title: bool
 
 
 class _Element(NamedTuple):
@@ -77,6 +82,7 @@ class _BlockParser(HTMLParser):
         self._stack = [_Element("", "", 0, UNMARKED, True)]
         self._open: Counter[str] = Counter()
         self._tags, self._text, self._linked = ["<"], [], 0
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -107,10 +113,11 @@ class _BlockParser(HTMLParser):
         """Make a block of the text so far, if there is any."""
         if text := " ".join("".join(self._text).split()):
             element = self._stack[-1]
-            is_links = element.zone != ARTICLE and self._linked > _LINK_SHARE * len(text)
-            zone = FURNITURE if is_links else element.zone
-            self.blocks.append(Block(text, " ".join(self._tags), element.slot, zone))
-            self._tags = []
+            is_title, is_links = element.block_tag == "h1", self._linked > _LINK_SHARE * len(text)
+            zone = FURNITURE if is_links and element.zone != ARTICLE else element.zone
+            place = element.slot, zone, self._shared_depth, is_title
+            self.blocks.append(Block(text, " ".join(self._tags), *place))
+            self._tags, self._shared_depth = [], len(self._stack)
         self._text, self._linked = [], 0
 
     def _close(self, tag: str) -> None:
@@ -121,6 +128,7 @@ class _BlockParser(HTMLParser):
                 self.end_block()
             self._stack.pop()
             self._open[closed] -= 1
+        self._shared_depth = min(self._shared_depth, len(self._stack))
 
 
 def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:

@@ -83,6 +83,17 @@ def test_a_lone_page_is_cleaned_by_its_markup(spark):
     assert row.n_chars == len(row.text)
 
 
+def test_unmarked_comments_and_teasers_lie_outside_the_element_around_the_title(spark):
+    body = [prose(1, 60), prose(2, 60)]
+    html = (
+        f"<div><div>{prose(3, 10)}</div><div><div><h1>Title</h1><p>Lead</p></div>"
+        f"<div>{paragraphs(*body)}</div></div><div>{paragraphs(prose(4, 30), prose(5, 30))}</div>"
+    )
+    rows = [(1, "https://a.example", html), (2, "https://a.example", "<h1>Alone</h1>")]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert (found[1].text.split("\n\n"), found[2].text) == (["Title", "Lead", *body], "Alone")
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from("< > </ <p <li> <![ <! <? &# x a= \" </p> <b> ]]> -- ; /".split())))
 def test_no_markup_breaks_the_parser(parts):
