@@ -33,7 +33,7 @@ class Utf8Stream:
     """Decodes UTF-8 that arrives in chunks, which may end inside a character.
 
     The state is the bytes of the open character and the number still missing. Every byte that
-    starts a character resets it, so only the last three bytes of a chunk have to be stepped through.
+    starts a character resets it, so only the last three bytes of a chunk need stepping through.
     Invalid bytes become U+FFFD, exactly as if all chunks were decoded at once.
     """
 
@@ -64,7 +64,9 @@ class Utf8Stream:
 class Tokenizer:
     """A vocabulary, compiled once and broadcast. Each worker keeps the states that it builds."""
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ):
         # The entry after the last token stands for all unknown ids.
         tokens = [_REPLACEMENT] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():

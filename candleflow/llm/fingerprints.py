@@ -23,7 +23,7 @@ _SEPARATOR = "-"
 
 @dataclass(frozen=True)
 class Subsets:
-    """``count`` random subsets whose shares of the lexicon fall from ``largest`` to ``smallest``."""
+    """Random subsets whose shares of the lexicon fall from ``largest`` to ``smallest``."""
 
     count: int = 32
     largest: float = 1 / 2
@@ -89,7 +89,9 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, subsets: Subsets = Subsets
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.xxhash64("all_words"))
     signatures = F.transform(F.array(*(within(*ends) for ends in subsets.ranges())), _signature)
     fingerprint = F.lower(F.concat_ws(_SEPARATOR, F.hex(whole), signatures))
-    return kept.select("doc_id", F.explode(F.array_repeat(fingerprint, "rows")).alias("fingerprint"))
+    return kept.select(
+        "doc_id", F.explode(F.array_repeat(fingerprint, "rows")).alias("fingerprint")
+    )
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

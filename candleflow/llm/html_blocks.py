@@ -87,8 +87,8 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            while (inner := self._stack[-1].block_tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
-                self._close(inner)
+            while self._stack[-1].block_tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+                self._close(self._stack[-1].block_tag)
         elif tag == "br":
             self._text.append(" ")
         self._tags.append(f"<{tag}>")

@@ -48,8 +48,8 @@ def canonical(text: str, span: Span) -> str:
 
 
 def _emails(text: str) -> Iterator[re.Match]:
-    end, last_at = 0, text.rfind("@")
-    while end < last_at and (found := _EMAIL_HERE.match(text, end) or _EMAIL_LATER.search(text, end)):
+    end, last = 0, text.rfind("@")
+    while end < last and (found := _EMAIL_HERE.match(text, end) or _EMAIL_LATER.search(text, end)):
         yield found
         end = found.end()
 

@@ -36,7 +36,9 @@ OTHER_NOTICES = (
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose {with "
         "or without fee} is hereby granted",
     ),
-    Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the {public domain}"
+    ),
     *(
         Template(label, text.format(name="{" + name + "}", version="{version " + version + "}"))
         for label, name, version in (

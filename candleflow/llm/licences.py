@@ -159,7 +159,7 @@ class _Index:
 def _key_phrases(template: Template) -> list[range]:
     """The positions of the words of each phrase in braces."""
     phrases = [
-        range(len(_words(template.text[: found.start()])), len(_words(template.text[: found.end()])))
+        range(*(len(_words(template.text[:place])) for place in found.span()))
         for found in re.finditer(r"\{[^{}]*\}", template.text)
     ]
     if not phrases or not all(phrases):

@@ -91,7 +91,7 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self) -> Column:
-        """The probability that the ``text`` is good. It is 0 for a null text or one without words."""
+        """The probability that the ``text`` is good; 0 if it is null or has no words."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
             statistics = document_statistics(texts)
@@ -134,7 +134,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """For every row: ``doc_id``, its ``score`` and ``predicted``, which is 1 from ``keep_from`` on."""
+    """For every row: ``doc_id``, ``score`` and ``predicted``, which is 1 from ``keep_from`` on."""
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 

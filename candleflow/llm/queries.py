@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
 
     def digests(lists: pa.Array) -> pa.Array:
         packed = (row.values.to_numpy().astype("<u4") for row in lists)

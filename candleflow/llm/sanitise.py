@@ -25,7 +25,8 @@ from candleflow.operators.skew import join_lookup
 from candleflow.runtime import checkpoint
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_SCHEMA = "doc_id BIGINT, text STRING, spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
+_SCHEMA = """doc_id BIGINT, text STRING,
+    spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"""
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,10 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For every row: ``doc_id``, its sanitised ``text``, and the ``spans`` changed in the original.
 
-    An entity's span has its kind, or ``protected``, and is replaced by that in brackets. A revealing
-    term's is ``generalised``, to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, or ``removed``. Spans count
-    code points, may overlap, and are ordered by start and then by kind as listed here. Null and
-    empty texts come back empty, without spans. Repeated rows are no further evidence.
+    An entity's span has its kind, or ``protected``, and is replaced by that in brackets. That of a
+    revealing term is ``generalised``, to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, or ``removed``.
+    Spans count code points, may overlap, and are ordered by start and then by kind as listed here.
+    Null and empty texts come back empty, without spans. Repeated rows are no further evidence.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     occurrences = _occurrences(docs, revealing_terms(docs, policy))
@@ -75,7 +76,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The hash of each ``term`` that must be treated, and its greatest ``disclosure`` of an entity."""
+    """The hash of each ``term`` that must be treated, and its greatest ``disclosure``."""
     evidence = checkpoint(
         _cooccurrences(docs, policy)
         .groupBy("entity", "term", "family")
@@ -118,7 +119,7 @@ def _entities(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, list[Span]
 
 
 def _cooccurrences(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row per document, entity and nearby term, and one with a null term for the mention itself."""
+    """A row per document, entity and nearby term, and one with a null term for the mention."""
 
     def contexts(batch: pa.RecordBatch) -> dict:
         found = dict(_entities(batch["text"], policy))

@@ -40,7 +40,9 @@ def test_documents_get_the_library_s_ids_and_decode_to_themselves(spark, ranks,
     rows = [*enumerate(texts), *odd_rows()]
     encoded = tokenizer.encode(documents(spark, rows))
     found = encoded.withColumn("text", tokenizer.decode("token_ids")).collect()
-    assert Counter((row.doc_id, row.text) for row in found) == Counter((n, t or "") for n, t in rows)
+    assert Counter(
+        (row.doc_id, row.text) for row in found
+    ) == Counter((n, t or "") for n, t in rows)
     encode = library(ranks).encode_ordinary
     for row in found:
         assert row.token_ids == encode(row.text)

@@ -22,7 +22,9 @@ def paragraphs(*texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 7))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 7)
+)
 def test_the_suffix_array_finds_what_a_plain_search_does(streams, length):
     streams = [[3 + number, *stream] for number, stream in enumerate(streams)]
     tokens = sum(streams, [])
@@ -51,7 +53,9 @@ def test_repetition_alone_removes_a_layout_without_telling_markup(spark, shard_b
         )
         for n, blocks in articles.items()
     ]
-    found = by_id(extract_main_text(pages(spark, rows), Repeats(shard_bytes=shard_bytes)), "page_id")
+    found = by_id(
+        extract_main_text(pages(spark, rows), Repeats(shard_bytes=shard_bytes)), "page_id"
+    )
     assert {n: row.text.split("\n\n") for n, row in found.items()} == articles
     assert {row.n_repeated for row in found.values()} == {4}
 

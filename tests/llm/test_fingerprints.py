@@ -15,7 +15,9 @@ def lexicon(spark):
 
 
 def test_the_lexicon_is_the_idf_band(spark):
-    texts = ["all half pair", "All, HALF pair pair", "all half once", "all half", *["all"] * 3, None]
+    texts = [
+        "all half pair", "All, HALF pair pair", "all half once", "all half", *["all"] * 3, None
+    ]
     found = build_lexicon(documents(spark, enumerate(texts)), math.log(1.9), math.log(100))
     expected = spark.range(1).select(F.hash(F.lit("half")), F.hash(F.lit("pair"))).first()
     assert {row.term for row in found.collect()} == set(expected)
@@ -24,7 +26,9 @@ def test_the_lexicon_is_the_idf_band(spark):
 def test_order_repetition_and_words_outside_the_band_do_not_matter(spark, lexicon):
     text = ROWS[0][1]
     variants = [text, " ".join(reversed(text.split())), f"{text} {text} unheardof", text[4:]]
-    found = dict(fingerprints(documents(spark, enumerate([*variants, ROWS[1][1]])), lexicon).collect())
+    found = dict(
+        fingerprints(documents(spark, enumerate([*variants, ROWS[1][1]])), lexicon).collect()
+    )
     assert found[0] == found[1] == found[2] == found[3] != found[4]
 
 

@@ -81,7 +81,9 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 def test_components_of_a_long_shuffled_path(spark):
     path = random.Random(1).sample(range(100), 100)
     links = spark.createDataFrame([*zip(path, path[1:]), (7, 7), (201, 200)], "a LONG, b LONG")
-    assert dict(connected_components(links).collect()) == dict.fromkeys(range(1, 100), 0) | {201: 200}
+    assert dict(
+        connected_components(links).collect()
+    ) == dict.fromkeys(range(1, 100), 0) | {201: 200}
 
 
 def test_an_empty_table(spark):

@@ -36,7 +36,9 @@ def test_phrases_are_found_at_exactly_the_places_of_a_plain_search(spark):
 
 
 def test_each_notice_gets_its_own_label_and_no_other(spark):
-    rows = [(n, f"{prose(n, 50)}\n# {notice.text}\n{prose(n, 5)}") for n, notice in enumerate(NOTICES)]
+    rows = [
+        (n, f"{prose(n, 50)}\n# {notice.text}\n{prose(n, 5)}") for n, notice in enumerate(NOTICES)
+    ]
     found = by_id(scan_licences(documents(spark, rows)))
     assert [found[n].labels for n, _ in rows] == [[notice.label] for notice in NOTICES]
 

@@ -13,7 +13,8 @@ def rows_of(sources: dict) -> list[tuple]:
     draw = random.Random(3)
     names = [name for name, count in sources.items() for _ in range(count)]
     return [
-        (number, "w " * int(draw.lognormvariate(3, 1) + 1), name) for number, name in enumerate(names)
+        (number, "w " * int(draw.lognormvariate(3, 1) + 1), name)
+        for number, name in enumerate(names)
     ]
 
 
@@ -34,8 +35,12 @@ def test_sources_take_the_weights_by_code_point_with_null_last(spark):
 
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = {"a": 10, "b": 90, "c": 500, "d": 300, "unweighted": 100, "empty": 0}
-    docs = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
-    weights = [("a", 3.0), ("b", 1.0), ("b", 1.0), ("c", 1.0), ("d", 3.0), ("empty", 1.0), ("x", 9.0)]
+    docs = documents(
+        spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())]
+    )
+    weights = [
+        ("a", 3.0), ("b", 1.0), ("b", 1.0), ("c", 1.0), ("d", 3.0), ("empty", 1.0), ("x", 9.0)
+    ]
     found = plan_mix(docs, spark.createDataFrame(weights, ["source", "weight"])).collect()
     assert {row.source: row.target for row in found} == pytest.approx(
         {"a": 30, "b": 270, "c": 175, "d": 525, "unweighted": 0, "empty": 0}

@@ -23,8 +23,12 @@ def folder(data_root):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
-    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
-    good = labelled.filter("quality = 1 AND n_chars BETWEEN 1500 AND 3000").orderBy("doc_id").take(3)
+    labelled = read_table(spark, folder, "documents").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
+    good = labelled.filter(
+        "quality = 1 AND n_chars BETWEEN 1500 AND 3000"
+    ).orderBy("doc_id").take(3)
     first, second, third = (row.text for row in good)
     # A copy, a near copy and junk, all made up for the test.
     planted = [first.replace(" ", "  ", 1), edited(second, 1, 0), third.replace(" ", "### ")]
@@ -47,7 +51,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 
 
 def test_an_empty_table_passes_through_every_stage(spark, folder):
-    assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), folder).values())
+    assert all(
+        result.isEmpty() for result in stage_results(spark, documents(spark, []), folder).values()
+    )
 
 
 def test_a_whole_run_repeats_some_documents_and_leaves_out_others(spark, data_root):

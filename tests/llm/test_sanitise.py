@@ -34,7 +34,9 @@ def plain_search(text):
     ]
 
 
-PARTS = [*"a@.-+_ (é0", "b@c.d", "1.2.3", "255", "256", "007", "4111 1111 1111 1111", "+1 555 0100 99"]
+PARTS = [
+    *"a@.-+_ (é0", "b@c.d", "1.2.3", "255", "256", "007", "4111 1111 1111 1111", "+1 555 0100 99"
+]
 
 
 @settings(max_examples=2_000, deadline=None)
