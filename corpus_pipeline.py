@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows so that the sources, null last, weigh 1, 2, 3, ... Empty texts go."""
+    """Repeat or drop rows so that the sources, null last, weigh 1, 2, 3, ... Empty texts go."""
     return take_mix(docs, cyclic_weights(docs))
 
 
