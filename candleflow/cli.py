@@ -93,7 +93,7 @@ def _plan_options(parser: argparse.ArgumentParser) -> None:
     add("--catalog-url", default=[], help="fetch and save a catalog first", **_per_market("URL"))
     add("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     add("--first-symbols", type=int, help="trial run with this many symbols per market")
-    add("--sentinel", help="dashed symbol that sets its market's watermark", **_per_market("SYMBOL"))
+    add("--sentinel", help="dashed symbol that sets the watermark", **_per_market("SYMBOL"))
 
 
 def _horizon_option(parser: argparse.ArgumentParser) -> None:

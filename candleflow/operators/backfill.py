@@ -115,7 +115,9 @@ def archive_manifest(series: DataFrame, *carried: str) -> DataFrame:
 def with_addresses(archives: DataFrame) -> DataFrame:
     """Add the ``url`` of each named archive below its ``base_url``, and its ``checksum_url``."""
     url = names.archive_url(*map(F.col, ("base_url", "granularity", "symbol", "file_name")))
-    return archives.withColumns({"url": url, "checksum_url": F.concat(url, F.lit(names.SIDECAR_SUFFIX))})
+    return archives.withColumns(
+        {"url": url, "checksum_url": F.concat(url, F.lit(names.SIDECAR_SUFFIX))}
+    )
 
 
 def without_series(rows: DataFrame, finished: DataFrame) -> DataFrame:

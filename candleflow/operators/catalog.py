@@ -50,7 +50,9 @@ def _object_entries() -> Column:
     as well, but one repeated key anywhere would then cost the whole response.
     """
     unescaped = F.from_json(F.regexp_replace("body", r"\\.", "_"), RESPONSE_SCHEMA)["symbols"]
-    objects = F.zip_with("symbols", unescaped, lambda entry, bare: F.when(bare.contains('"'), entry))
+    objects = F.zip_with(
+        "symbols", unescaped, lambda entry, bare: F.when(bare.contains('"'), entry)
+    )
     return F.when(F.col("body").contains("\\"), objects).otherwise(F.col("symbols"))
 
 

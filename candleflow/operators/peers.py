@@ -190,7 +190,8 @@ def _shifted_correlations(
         if (theirs := right_blocks.get(block)) is None:
             continue
         (has_x, all_x), (has_y, all_y) = _matrices(ours), _matrices(theirs)
-        at_x, at_y = pd.Index(ours["row"]).get_indexer(rows), pd.Index(theirs["row"]).get_indexer(columns)
+        at_x = pd.Index(ours["row"]).get_indexer(rows)
+        at_y = pd.Index(theirs["row"]).get_indexer(columns)
         present = np.flatnonzero((at_x >= 0) & (at_y >= 0))
         for pairs in np.array_split(present, len(present) // TILE_SERIES + 1):
             common = has_x[at_x[pairs]] * has_y[at_y[pairs]]

@@ -55,14 +55,10 @@ def splice(stored: DataFrame, repaired: DataFrame, grid: BarrierGrid = DEFAULT_G
     """
     is_new = F.col("new").isNotNull()
     was_repaired = F.col("is_repaired") if "is_repaired" in stored.columns else F.lit(False)
-    rows = (
-        stored.join(repaired.select(*BAR_KEY, F.struct(*HOURLY_VALUES).alias("new")), [*BAR_KEY], "full")
-        .withColumns(
-            {name: F.when(is_new, F.col("new")[name]).otherwise(F.col(name)) for name in HOURLY_VALUES}
-            | {"is_new": is_new, "is_repaired": is_new | was_repaired.eqNullSafe(True)}
-        )
-        .drop("new")
-    )
+    values = {name: F.nvl2("new", f"new.{name}", name) for name in HOURLY_VALUES}
+    marks = {"is_new": is_new, "is_repaired": is_new | was_repaired.eqNullSafe(True)}
+    incoming = repaired.select(*BAR_KEY, F.struct(*HOURLY_VALUES).alias("new"))
+    rows = stored.join(incoming, [*BAR_KEY], "full").withColumns(values | marks).drop("new")
     rows = scratch_table(rows, "spliced")
     columns = [name for name in rows.columns if name != "is_new"]
     restated = _restated_labels(rows, grid)

@@ -116,7 +116,8 @@ def recent_closes(store: Store, horizon: int = HORIZON) -> DataFrame:
     """
     if not store.exists():
         return empty_table(store.spark, HOURLY_SCHEMA).select(*BAR_KEY, "close")
-    start = clock.midnight(restart_day(F.max("last_time").over(Window.partitionBy(*SERIES)), horizon))
+    last_hour = F.max("last_time").over(Window.partitionBy(*SERIES))
+    start = clock.midnight(restart_day(last_hour, horizon))
     parts = checkpoint(store.parts().withColumn("is_recent", F.col("last_time") >= start))
     earlier = parts.filter("NOT is_recent").select(*SERIES, "last_time", "last_close")
     return store.read(parts.filter("is_recent")).select(*BAR_KEY, "close").union(earlier)

@@ -11,7 +11,13 @@ from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.backfill import with_addresses
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.minutes import usable_bars
-from candleflow.operators.repair import SERIES_DAY, damaged_days, damaged_hours, hours_of_days, splice
+from candleflow.operators.repair import (
+    SERIES_DAY,
+    damaged_days,
+    damaged_hours,
+    hours_of_days,
+    splice,
+)
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import acquire
 from candleflow.plans.transform import scan_archives
@@ -44,7 +50,9 @@ def repair_store(
     history = without_leveraged(store.read(in_markets(store.parts(), markets)), symbols)
     days = checkpoint(damaged_days(history))
     urls = F.create_map(*(F.lit(text) for entry in base_urls.items() for text in entry))
-    wanted = days.select(*SERIES_DAY, urls.cast("MAP<STRING, STRING>")[F.col("market")].alias("base_url"))
+    wanted = days.select(
+        *SERIES_DAY, urls.cast("MAP<STRING, STRING>")[F.col("market")].alias("base_url")
+    )
 
     daily_bars, remaining = _fetch_days(wanted, "daily", fetcher, workspace, unit)
     monthly_bars, _ = _fetch_days(remaining, "monthly", fetcher, workspace, unit)

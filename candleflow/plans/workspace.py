@@ -34,7 +34,7 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def pinned(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were when this run first saved them under ``name``, restarts included."""
+        """``rows`` as this run first saved them under ``name``, even before a restart."""
         pointer = self.path(f"{name}/_current.txt")
         if not files.read_note(pointer):
             attempt = uuid.uuid4().hex

@@ -80,7 +80,9 @@ def verify_named(archives: DataFrame, folder: str) -> DataFrame:
 
     sidecar_name = F.concat("file_name", F.lit(names.SIDECAR_SUFFIX))
     located = archives.filter(files.is_usable_name(sidecar_name)).transform(in_folder, folder)
-    return files.map_files(located, verify, {"size_bytes": pa.int64(), "verdict": pa.string()}, "path")
+    return files.map_files(
+        located, verify, {"size_bytes": pa.int64(), "verdict": pa.string()}, "path"
+    )
 
 
 def in_folder(archives: DataFrame, folder: str) -> DataFrame:
@@ -179,7 +181,11 @@ class ArchiveScan:
     """
 
     def __init__(
-        self, archives: DataFrame, unit: str = "ms", verify: bool = False, scratch: str | None = None
+        self,
+        archives: DataFrame,
+        unit: str = "ms",
+        verify: bool = False,
+        scratch: str | None = None,
     ):
         self._unit = unit
         parsed = parse_lines(archive_lines(archives, verify), unit).drop("close_time", "ignore")

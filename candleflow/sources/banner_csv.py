@@ -108,7 +108,9 @@ def _parse(history_files: DataFrame) -> DataFrame:
     )
     parsers = {"double": parse_double, "bigint": parse_whole}
     labels = F.transform("label_places", lambda at: _parse_label(F.get(fields, at)))
-    others = F.map_from_arrays("other_names", F.transform("other_places", lambda at: F.get(fields, at)))
+    others = F.map_from_arrays(
+        "other_names", F.transform("other_places", lambda at: F.get(fields, at))
+    )
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(F.size(fields) != F.col("width"), "field_count")
@@ -205,7 +207,9 @@ def _rendered(hours: DataFrame) -> tuple[list[str], list[Column]]:
     """The names in files of a table's bar and label columns, and their values as text."""
     labels = label_pairs(hours.columns)
     label_fields = (F.expr(f"coalesce(string(`{name}`), '')") for name in labels)
-    return [*CSV_COLUMNS, *(pair.header for pair in labels.values())], [*_bar_fields(), *label_fields]
+    return [
+        *CSV_COLUMNS, *(pair.header for pair in labels.values())
+    ], [*_bar_fields(), *label_fields]
 
 
 def export_history(history: DataFrame, folder: str, banner: str = DEFAULT_BANNER) -> DataFrame:
@@ -245,7 +249,9 @@ def rewrite_history(
     layouts = layouts.select(
         *SERIES, F.concat(old, added).alias("header"), F.size(added).alias("added")
     )
-    places = F.transform("header", lambda name: F.array_position(F.lit(own_names), name).cast("int"))
+    places = F.transform(
+        "header", lambda name: F.array_position(F.lit(own_names), name).cast("int")
+    )
     arrangements = layouts.select(*SERIES, "added", places.alias("places"))
 
     def arranged(texts: Column) -> Column:
@@ -297,7 +303,8 @@ def _write_file(
     with files.replacing(files.file_uri(folder, market, file_name)) as stream:
         size = stream.write(top + b"\n")
         for piece in pieces:
-            size += stream.write("\n".join(piece["line"]).encode(ENCODING, errors="replace") + b"\n")
+            text = "\n".join(piece["line"]) + "\n"
+            size += stream.write(text.encode(ENCODING, errors="replace"))
             header, count = header or piece["line"].iloc[0], count + len(piece)
             times = times[:2] + piece[TIME].to_list()
     return {

@@ -164,7 +164,9 @@ class Fetcher:
         try:
             files.file_uri(landing, market, name + SIDECAR_SUFFIX)
         except files.UnusableName:
-            return {**row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": files.BAD_NAME}
+            return {
+                **row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": files.BAD_NAME
+            }
         archive = self.download(market, name, row["url"])
         outcome = {**row, "status": archive.status, "attempts": archive.attempts, "checks": 0}
         if archive.status != SUCCESS:

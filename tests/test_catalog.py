@@ -37,7 +37,9 @@ def test_only_objects_with_a_text_symbol_are_entries_and_all_elements_count(spar
 def test_snapshots_become_intervals_of_equal_state(spark):
     states = [{"status": "TRADING"}, {"status": "TRADING"}, {"status": "BREAK"}, None, {}]
     bodies = [
-        json.dumps({"symbols": [{"symbol": "B"}, state if state is None else {"symbol": "A"} | state]})
+        json.dumps(
+            {"symbols": [{"symbol": "B"}, state if state is None else {"symbol": "A"} | state]}
+        )
         for state in states
     ]
     intervals = catalog.status_intervals(catalog.snapshot_listings(entries(spark, *bodies)))

@@ -66,7 +66,9 @@ def test_peers_do_not_depend_on_the_tiling(spark, data_dir):
 def test_tiles_meet_only_in_their_common_blocks_and_only_if_those_suffice(spark):
     spans = [(1, 0, 0, 1_439), (1, 1, 1_440, 1_500), (2, 1, 1_440, 2_000), (3, 0, 100, 300)]
     rows = [("spot", tile, block, [first, last]) for tile, block, first, last in spans]
-    routes = peers.tile_routes(spark.createDataFrame(rows, ["market", "tile", "hour_block", "hours"]), 96)
+    routes = peers.tile_routes(
+        spark.createDataFrame(rows, ["market", "tile", "hour_block", "hours"]), 96
+    )
     found = {(row.tile, row.hour_block): sorted(row.others) for row in routes.collect()}
     assert found == {(1, 0): [1, 3], (1, 1): [1], (2, 1): [2], (3, 0): [1, 3]}
 
@@ -98,7 +100,9 @@ def test_similar_days_are_the_true_nearest(spark, data_dir, cell_days):
             probe | {"place": place, "distance": far} for place, far in enumerate(nearest, 1)
         ]
 
-    found = as_arrow(similar_days(inputs.sound_history(spark, data_dir), cell_days=cell_days, reach=1))
+    found = as_arrow(
+        similar_days(inputs.sound_history(spark, data_dir), cell_days=cell_days, reach=1)
+    )
     columns = "market string, symbol string, place int, day date, distance double"
     assert_rows(found.drop_columns(["match_symbol", "match_day"]), columns, expected)
     assert not found.to_pandas().duplicated([*SERIES, "match_symbol", "match_day"]).any()

@@ -34,7 +34,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(cluster):
     assert Workspace(cluster, "hdfs://name/run").landing == "hdfs://name/run/landing"
 
 
-def test_a_cluster_refuses_a_local_folder_in_which_its_tasks_leave_nothing(spark, cluster, tmp_path):
+def test_a_cluster_refuses_a_local_folder_in_which_its_tasks_leave_nothing(
+    spark, cluster, tmp_path
+):
     cluster.sparkContext.defaultParallelism = 4
     cluster.sparkContext.getCheckpointDir.return_value = tmp_path.as_uri()
     with pytest.raises(ValueError, match="shared storage"):

@@ -204,16 +204,23 @@ def test_columns_without_a_place_in_the_store_survive_import_and_export(spark, t
     merge.import_files(before, store, workspace.audit, label_columns=1)
     row = store.read().first()
     assert row.stop_10_10 == 0
-    assert row.other_fields == {"funding_rate": " 0.10 ", "stop[manual]": "1", "stop[0.2_-0.2]": "2"}
+    assert row.other_fields == {
+        "funding_rate": " 0.10 ", "stop[manual]": "1", "stop[0.2_-0.2]": "2"
+    }
 
     merge.export_files(store.read(), after, workspace.audit)
     texts = list(map(banner_csv.joined_fields, ("labels", "other_fields")))
     assert_same(
-        *(banner_csv.read_history_files(spark, f).select(TIME, "close", *texts) for f in (after, before))
+        *(
+            banner_csv.read_history_files(spark, f).select(TIME, "close", *texts)
+            for f in (after, before)
+        )
     )
 
 
-def test_a_series_that_cannot_have_a_file_is_reported_and_stops_no_other(spark, tmp_path, workspace):
+def test_a_series_that_cannot_have_a_file_is_reported_and_stops_no_other(
+    spark, tmp_path, workspace
+):
     rows = history(spark, "AAA-USDT", "X" * 300)
     receipts = merge.export_files(rows, str(tmp_path / "files"), workspace.audit)
     assert [row.file_name for row in receipts.collect()] == ["AAA-USDT.csv"]

@@ -72,7 +72,9 @@ def file_of(row):
 
 
 def verified(data_dir, scanned):
-    matches = {file_of(row) for row in stated(data_dir, "checksum_verify") if row["verdict"] == "match"}
+    matches = {
+        file_of(row) for row in stated(data_dir, "checksum_verify") if row["verdict"] == "match"
+    }
     return [archive for archive in scanned if file_of(archive.file) in matches]
 
 
@@ -96,7 +98,9 @@ def with_tails(stored, new):
     """File rows after each series' ``new`` table rows have replaced all from their first on."""
     cutoffs = {series_of(row): row[TIME] for row in sorted(new, key=lambda row: row[TIME])[::-1]}
     kept = [
-        row for row in stored if series_of(row) not in cutoffs or row[TIME] < cutoffs[series_of(row)]
+        row
+        for row in stored
+        if series_of(row) not in cutoffs or row[TIME] < cutoffs[series_of(row)]
     ]
     return kept + [as_file_row(row) | {"other_fields": ""} for row in new]
 
@@ -229,7 +233,9 @@ def test_repair_history(result_of, data_dir, scanned):
     days, minutes = list(damaged), []
     for number, (market, symbol, day) in enumerate(days):
         name = f"{symbol.replace('-USDT', 'USDT')}-1m-{day:%Y-%m}"
-        if archive := good.get((market, f"{name}-{day:%d}.zip")) or good.get((market, f"{name}.zip")):
+        if archive := good.get(
+            (market, f"{name}-{day:%d}.zip")
+        ) or good.get((market, f"{name}.zip")):
             own = plain.winning_rows([between(archive, day, day + timedelta(1))])
             minutes += (row | {"symbol": str(number)} for row in own)
     for row in stated(data_dir, "hourly_bars", minute_rows=minutes):
@@ -241,11 +247,16 @@ def test_repair_history(result_of, data_dir, scanned):
     repaired = {series_of(row) for row in expected if row["is_repaired"]}
     assert repaired
     labelled = stated(
-        data_dir, "relabel_history", hourly_history=[r for r in expected if series_of(r) in repaired]
+        data_dir,
+        "relabel_history",
+        hourly_history=[r for r in expected if series_of(r) in repaired],
     )
     labels = {(*series_of(row), row[TIME]): row["grid_labels"] for row in labelled}
     for place, row in enumerate(expected):
-        if any(r["is_repaired"] and series_of(r) == series_of(row) for r in expected[place : place + 25]):
+        if any(
+            r["is_repaired"] and series_of(r) == series_of(row)
+            for r in expected[place : place + 25]
+        ):
             row.update(stop_3_3=None, stop_6_3=None, grid_labels=labels[*series_of(row), row[TIME]])
     columns = f"{HOUR}, stop_3_3 int, stop_6_3 int, grid_labels string, is_repaired boolean"
     assert_rows(result_of("repair_history"), columns, expected)

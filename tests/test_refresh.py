@@ -117,7 +117,9 @@ def test_a_sentinel_run_leaves_a_lagging_series_intact_across_a_restart(spark, w
 
     # The first attempt gets as far as merging the sentinel, whose history then ends on the 15th.
     for listed in (["LEADUSDT"], ["LEADUSDT", "LAGUSDT"]):
-        upstream = refresh.Upstream(catalog(spark, listed), settings(spark, date(2024, 1, 16)), fetcher)
+        upstream = refresh.Upstream(
+            catalog(spark, listed), settings(spark, date(2024, 1, 16)), fetcher
+        )
         selection = Selection(sentinels={"spot": "LEAD-USDT"})
         refresh.refresh_from_source(upstream, store, workspace, selection, RECIPE)
 
@@ -167,7 +169,14 @@ def test_acquiring_alone_looks_back_as_far_as_the_horizon_needs(spark, workspace
             *("acquire", "--workspace", workspace.root, "--store", store.folder),
             *("--base-url", f"spot={BASE_URL}", "--mirror", str(tmp_path / "mirror")),
             *("--catalog-url", f"spot={(tmp_path / 'catalog.json').as_uri()}"),
-            *("--catalogs", str(tmp_path / "catalogs"), "--as-of", "2024-01-11", "--horizon", "168"),
+            *(
+                "--catalogs",
+                str(tmp_path / "catalogs"),
+                "--as-of",
+                "2024-01-11",
+                "--horizon",
+                "168",
+            ),
         ]
     )
     assert min(Path(workspace.landing, "spot").iterdir()).name == "AAAUSDT-1m-2024-01-02.zip"
