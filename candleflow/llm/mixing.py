@@ -118,8 +118,8 @@ def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         was_full = full
 
     target = F.least(F.col("weight") * level, most)
-    rounds = F.zeroifnull(F.floor(F.try_divide(target, "source_size")))
-    return sources.select("source", "source_size", target.alias("target"), rounds.alias("rounds"))
+    passes = F.zeroifnull(F.floor(F.try_divide(target, "source_size")))
+    return sources.select("source", "source_size", target.alias("target"), passes.alias("passes"))
 
 
 def _with_scale(sources: DataFrame, lengths: DataFrame, mix: Mix) -> DataFrame:
@@ -131,7 +131,7 @@ def _with_scale(sources: DataFrame, lengths: DataFrame, mix: Mix) -> DataFrame:
     source = Window.partitionBy("source")
     longer = F.zeroifnull(F.sum("words").over(preceding(source.orderBy(F.desc("size")))))
     rest = F.sum(F.col("words") * F.pow("size", mix.size_power)).over(source.orderBy("size"))
-    remainder = F.col("target") - F.col("rounds") * F.col("source_size")
+    remainder = F.col("target") - F.col("passes") * F.col("source_size")
     return (
         lengths.join(sources, "source")
         .withColumn("scale", F.try_divide(remainder - longer, rest))
@@ -152,7 +152,7 @@ def _with_ranks(rows: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     return (
         join_lookup(rows, sources, ["source"], spread_by=["doc_id"])
         .withColumn("inclusion", F.when(size > 0, probability).otherwise(0.0))
-        .withColumn("certain", F.when(size > 0, F.col("rounds") + F.floor(inclusion)).otherwise(0))
+        .withColumn("certain", F.when(size > 0, F.col("passes") + F.floor(inclusion)).otherwise(0))
         .withColumn("rank", F.when((inclusion > 0) & (inclusion < 1), rank))
         .withColumn("bin", F.floor(F.col("rank") * F.sqrt("source_size") / 64))
     )

@@ -60,10 +60,10 @@ def test_each_source_comes_within_half_a_document_of_its_target(plan):
 def test_the_sample_is_the_head_of_the_pareto_order(plan):
     for _, own in plan.groupby("source", dropna=False):
         target = own["target"].iloc[0]
-        rounds = target // own["source_size"].iloc[0]
-        assert ((rounds + own["inclusion"]) * own["size"]).sum() == pytest.approx(target)
+        passes = target // own["source_size"].iloc[0]
+        assert ((passes + own["inclusion"]) * own["size"]).sum() == pytest.approx(target)
 
-        certain = rounds + (own["inclusion"] == 1)
+        certain = passes + (own["inclusion"] == 1)
         chance = own[own["inclusion"].between(0, 1, inclusive="neither")]
         odds = chance[["draw", "inclusion"]] / (1 - chance[["draw", "inclusion"]])
         sizes = chance["size"][(odds["draw"] / odds["inclusion"]).sort_values().index]
