@@ -8,12 +8,12 @@ Two similar sets share a shingle among their rarest, so pairs are taken from the
 those prefixes. Only filters that cannot lose a link narrow them further.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.llm.components import connected_components
 from candleflow.llm.rows import packed, total_key, unpacked, whole_text
-from candleflow.llm.shingles import BITMAP_WORDS, ShingledCorpus, shingle_corpus
+from candleflow.llm.shingles import BITMAP_WORDS, ShingledCorpus, is_rare, shingle_corpus
 from candleflow.operators.skew import join_lookup
 from candleflow.runtime import checkpoint, scratch_table
 
@@ -43,15 +43,11 @@ def similarity_groups(
     to_centres = postings.filter("fits_centre").select("node", F.col("centre").alias("partner"))
     roots = connected_components(_links(corpus, to_centres, percent).select("node", "partner"))
     others = _links(corpus, _pairs_across(corpus, _with_roots(postings, roots), percent), percent)
-    roots = connected_components(roots.union(others.select("node", "partner")))
+    merged = connected_components(others.select("larger_root", "smaller_root"))
 
-    members = checkpoint(_with_roots(corpus.members, roots))
-    groups = members.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    grouped = join_lookup(members, groups, ["root"], spread_by=["doc_id"]).drop("root", "node")
-    alone = corpus.loners.withColumns({"component_id": F.col("doc_id"), "component_size": F.lit(1)})
-    return grouped.unionByName(alone).withColumnRenamed("size", "n_shingles")
+    members = _with_roots(corpus.members, roots).drop("node").withColumnRenamed("root", "node")
+    grouped = _named_groups(_with_roots(members, merged), corpus.loners)
+    return grouped.toDF("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def similar_pairs(
@@ -77,8 +73,8 @@ def similar_pairs(
             (F.col("overlap") / F.col("united")).alias("similarity"),
         )
     )
-    members = join_lookup(corpus.members, names, ["node"], spread_by=["doc_id"])
-    return pairs, members.select("doc_id", "set_id").union(corpus.loners.select("doc_id", "doc_id"))
+    members = _named_groups(corpus.members.withColumnRenamed("node", "root"), corpus.loners)
+    return pairs, members.select("doc_id", F.col("group_id").alias("set_id"))
 
 
 def drop_near_copies(
@@ -103,6 +99,27 @@ def drop_near_copies(
     return unpacked(rows.filter(F.col("leads").isNull()).select("row").union(leaders.select("row")))
 
 
+def _named_groups(members: DataFrame, loners: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``size``, and the smallest id and number of rows of its group.
+
+    Members are grouped by their ``root``, and loners with the copies of their text.
+    """
+    rows = members.select("doc_id", "size", "root").unionByName(loners, allowMissingColumns=True)
+    group = F.when(F.col("size") > 0, F.struct("root", "digest")).alias("group")
+    rows = scratch_table(rows.select("doc_id", "size", group), "members")
+    groups = (
+        rows.groupBy("group")
+        .agg(F.min("doc_id").alias("group_id"), F.count("*").alias("rows"))
+        .filter(F.col("rows") > 1)
+    )
+    return join_lookup(rows, groups, ["group"], "left", spread_by=["doc_id"]).select(
+        "doc_id",
+        "size",
+        F.coalesce("group_id", "doc_id").alias("group_id"),
+        F.coalesce("rows", F.lit(1)).alias("rows"),
+    )
+
+
 def _links(corpus: ShingledCorpus, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``partner`` that link, with their ``overlap`` and ``united`` size.
 
@@ -122,7 +139,7 @@ def _links(corpus: ShingledCorpus, pairs: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(segments_of("node"), "node")
         .join(segments_of("partner"), ["partner", "fragment"])
-        .groupBy("node", "partner", "node_size", "partner_size")
+        .groupBy(*pairs.columns, "node_size", "partner_size")
         .agg(F.sum(partial).alias("overlap"))
         .withColumn("united", F.col("node_size") + F.col("partner_size") - F.col("overlap"))
         .filter(100 * F.col("overlap") >= percent * F.col("united"))
@@ -148,22 +165,22 @@ def _prefix_postings(corpus: ShingledCorpus, percent: int) -> DataFrame:
             (F.floor(rest * (100 + percent) / percent) - size).alias("reach"),
         )
     )
-    centrality = F.struct((F.col("reach") / size).alias("room"), "node", "size", "reach")
-    lists = (
-        postings.groupBy("shingle")
-        .agg(
-            F.count("*").alias("sets"),
-            F.min("size").alias("smallest"),
-            F.max("reach").alias("farthest"),
-            F.max(centrality).alias("centre"),
-        )
-        .filter(F.col("sets") > 1)
-        .select("shingle", "smallest", "farthest", F.col("centre").dropFields("room").alias("centre"))
+    summary = {
+        "sets": F.count("*"),
+        "smallest": F.min("size"),
+        "farthest": F.max("reach"),
+        "centre": F.max(F.struct(F.col("reach") / size, -F.col("node"), "node", "size", "reach")),
+    }
+    # A rare shingle's few postings are summarised in place. Other lists can have any length.
+    rare, frequent = (postings.filter(is_rare(F.col("shingle")) == kind) for kind in (True, False))
+    rare = rare.withColumns(
+        {name: value.over(Window.partitionBy("shingle")) for name, value in summary.items()}
     )
+    lists = frequent.groupBy("shingle").agg(*(value.alias(name) for name, value in summary.items()))
     fits = (F.col("node") != F.col("centre.node")) & _within_reach("centre.size", "centre.reach")
     return scratch_table(
-        join_lookup(postings, lists, ["shingle"], spread_by=["node"])
-        .filter(_within_reach("smallest", "farthest"))
+        rare.unionByName(join_lookup(frequent, lists, ["shingle"], spread_by=["node"]))
+        .filter((F.col("sets") > 1) & _within_reach("smallest", "farthest"))
         .select(*postings.columns, F.col("centre.node").alias("centre"), fits.alias("fits_centre")),
         "postings",
     )
@@ -217,6 +234,10 @@ def _pairs_across(corpus: ShingledCorpus, postings: DataFrame, percent: int) ->
         .filter((F.col("other.root") == F.col("main_root")) | (F.col("other.root") < F.col("root")))
         .filter(_within_reach("other.size", "other.reach"))
         .filter(differing * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent))
-        .select(F.greatest("node", "other.node"), F.least("node", "other.node"))
-        .toDF("node", "partner")
+        .select(
+            F.greatest("node", "other.node").alias("node"),
+            F.least("node", "other.node").alias("partner"),
+            F.greatest("root", "other.root").alias("larger_root"),
+            F.least("root", "other.root").alias("smaller_root"),
+        )
     )

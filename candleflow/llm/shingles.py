@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.batches import lists_by_owner, map_texts
-from candleflow.llm.rows import total_key
+from candleflow.llm.rows import whole_text
 from candleflow.llm.words import SPLIT_AT_SPACES, Words, distinct_per_owner
 from candleflow.operators.skew import join_lookup
 from candleflow.runtime import checkpoint, scratch_table
@@ -28,9 +28,10 @@ BITMAP_WORDS = 16
 
 @dataclass(frozen=True)
 class ShingledCorpus:
-    """A corpus split by whether a document can have a partner. A *node* is a distinct set.
+    """A corpus split by whether a text can be similar to another. A *node* is a distinct set.
 
-    ``loners``: ``doc_id`` and ``size`` of the rows that cannot have one.
+    ``loners``: ``doc_id`` and ``size`` of the rows that can match only copies of their own text,
+    and that text's ``digest``, which is null if it has no words.
     ``members``: ``doc_id``, ``size`` and ``node`` of all other rows.
     ``segments``: for each ``node`` of some ``size`` and each ``fragment`` of the global order, the
     ``shingles`` that it has there, in order, and how many come ``before`` them.
@@ -45,11 +46,14 @@ class ShingledCorpus:
 
 def shingle_corpus(docs: DataFrame, n: int, percent: int) -> ShingledCorpus:
     """Prepare ``docs`` for a join on shingles of ``n`` words at a similarity of ``percent``."""
-    docs = docs.select("doc_id", "text")
-    verdicts = scratch_table(_screen(docs, n, percent), "screened")
-    open_ids = verdicts.filter(F.col("size").isNull()).select(total_key("doc_id").alias("id"))
-    keyed = docs.withColumn("id", total_key("doc_id"))
-    open_docs = join_lookup(keyed, open_ids, ["id"], "left_semi", spread_by=["text"]).drop("id")
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    docs = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("key"))
+    texts = scratch_table(docs.select("doc_id", "key", digest), "texts")
+    verdicts = scratch_table(_screen(docs, texts, n, percent), "screened")
+    is_open = F.col("size").isNull()
+    loners = join_lookup(texts, verdicts.filter(~is_open), ["key"], spread_by=["doc_id"])
+    open_keys = verdicts.filter(is_open).select("key")
+    open_docs = join_lookup(docs, open_keys, ["key"], "left_semi", spread_by=["doc_id"])
     rows = scratch_table(
         _whole_sets(open_docs, n).withColumn("row_no", F.monotonically_increasing_id()), "sets"
     )
@@ -63,20 +67,25 @@ def shingle_corpus(docs: DataFrame, n: int, percent: int) -> ShingledCorpus:
     sets = join_lookup(sets, nodes.select("node"), ["node"], "left_semi", spread_by=["node"])
     empty = rows.filter(F.col("size") == 0).select("doc_id", "size")
     return ShingledCorpus(
-        loners=verdicts.filter(F.col("size").isNotNull()).unionByName(empty),
+        loners=loners.drop("key").unionByName(empty, allowMissingColumns=True),
         members=members.select("doc_id", "size", "node"),
         segments=scratch_table(_segments(sets), "segments"),
         bitmaps=sets.select("node", "bitmap"),
     )
 
 
+def is_rare(place: Column) -> Column:
+    """Whether the shingle at this place of the order occurs in only a handful of sets."""
+    return F.shiftright(place, _HASH_BITS) == 0
+
+
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     owner, hashes = Words(texts, SPLIT_AT_SPACES).shingles(n)
     return distinct_per_owner(owner, (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64))
 
 
-def _screen(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Every id, with its set's ``size`` if too many of its shingles occur nowhere else.
+def _screen(docs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Every text's ``key``, with its set's ``size`` if too many shingles occur in no other text.
 
     A partner must hold ``percent`` of a document's shingles. The leading part of the hash range is
     enough to refute that for most documents, so the rest of their shingles are never shuffled.
@@ -88,27 +97,28 @@ def _screen(docs: DataFrame, n: int, percent: int) -> DataFrame:
         shingles >>= _HASH_BITS - _SCREEN_BITS
         chosen = shingles < limit
         return {
-            "doc_id": batch["doc_id"].cast(pa.int64()),
+            "key": batch["key"],
             "size": np.bincount(owner, minlength=len(batch)),
             "shingles": lists_by_owner(owner[chosen], shingles[chosen], len(batch)),
         }
 
+    schema = "key BIGINT, size BIGINT, shingles ARRAY<BIGINT>"
     refuted = (
-        map_texts(docs, leading, "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>")
-        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
+        map_texts(docs.select("key", "text"), leading, schema)
+        .select("key", "size", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.max("doc_id").alias("doc_id"), F.max("size").alias("size"))
-        .filter(F.col("sets") == 1)
-        .groupBy("doc_id")
+        .agg(F.min("key").alias("key"), F.max("key").alias("last_key"), F.max("size").alias("size"))
+        .filter(F.col("key") == F.col("last_key"))
+        .groupBy("key")
         .agg(F.max("size").alias("size"), F.count("*").alias("unshared"))
         .filter(100 * F.col("unshared") > (100 - percent) * F.col("size"))
     )
-    # The counts of rows that share an id are mixed up, so these rows are always looked at in full.
+    # Should two texts have the same key, their counts are mixed up and prove nothing.
     return (
-        docs.groupBy("doc_id")
-        .count()
-        .join(refuted, "doc_id", "left")
-        .select("doc_id", F.when(F.col("count") == 1, F.col("size")).alias("size"))
+        texts.groupBy("key")
+        .agg((F.min("digest") == F.max("digest")).alias("is_one_text"))
+        .join(refuted, "key", "left")
+        .select("key", F.when(F.col("is_one_text"), F.col("size")).alias("size"))
     )
 
 
