@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +11,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -65,12 +68,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, name: str, parent: str | None = None) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: better for large rows that are read in parts."""
+    """Like :func:`checkpoint`, but as Parquet: better for large rows that are read in parts.
+
+    Nothing will read the shuffle files behind the table again, so they are released at once.
+    """
     folder = f"{parent}/{name}" if parent else work_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -11,7 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from fnmatch import fnmatchcase
 from typing import BinaryIO, NamedTuple
 
@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.runtime import scratch_table, task_count
+from candleflow.runtime import default_setting, scratch_table, task_count
 from candleflow.schema import FILE
 from candleflow.sources.tables import empty_table
 
@@ -148,17 +148,9 @@ def subfolders(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in _entries(folder, fs.FileType.Directory))
 
 
-@contextmanager
-def batched_discovery(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list a table's partition folders in a few tasks instead of one task each."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+def batched_discovery(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark look up many files or folders in a few tasks instead of one task each."""
+    return default_setting(spark, _LISTING_TASKS, task_count(spark))
 
 
 def spark_schema(schema: pa.Schema) -> str:
