@@ -90,13 +90,14 @@ def restatements(history: DataFrame, batches: DataFrame, label: str) -> DataFram
 
 
 def restart_points(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Per stored series, the ``start`` of its next update and the last finite close before that."""
-    starts = history.groupBy(*SERIES).agg(
-        clock.midnight(restart_day(F.max(TIME), horizon)).alias("start")
-    )
+    """Per stored series, the ``start`` of its next update and the last finite close before that.
+
+    A series goes through one task, so give only recent rows, or those of one file per series.
+    """
+    last_hour = F.max(TIME).over(Window.partitionBy(*SERIES))
     earlier_close = F.when(F.col(TIME) < F.col("start"), finite("close"))
     return (
-        join_lookup(history.select(*BAR_KEY, "close"), starts, SERIES, spread_by=[TIME])
+        history.withColumn("start", clock.midnight(restart_day(last_hour, horizon)))
         .groupBy(*SERIES, "start")
         .agg(last_known(earlier_close, TIME).alias("seed_close"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from candleflow.functions import clock
 from candleflow.functions.numbers import finite
-from candleflow.operators.skew import join_lookup
+from candleflow.operators.skew import BROADCAST_BYTES
 from candleflow.operators.timeline import last_known
 from candleflow.runtime import checkpoint, require_shared
 from candleflow.schema import SERIES, TIME
@@ -85,24 +85,34 @@ class Store:
         No folder is listed. The names of the chosen files are collected, as in any Spark scan.
         """
         parts = self.parts() if parts is None else parts
-        is_whole = F.sum("rows") == F.max("file_rows")
-        chosen = parts.groupBy("write_id", "file").agg(is_whole.alias("is_whole")).collect()
+        part = [*self.key, *_HIDDEN]
+        chosen = (
+            parts.groupBy("write_id", "file")
+            .agg(
+                (F.sum("rows") == F.max("file_rows")).alias("is_whole"),
+                F.sum(F.octet_length(F.concat_ws(",", *part))).alias("key_bytes"),
+            )
+            .collect()
+        )
         schema = self._state().schema.add("chunk", "long").add("write_id", "string")
 
         def scan(whole: bool) -> DataFrame:
-            paths = [self._path(id_, "rows", file) for id_, file, kind in chosen if kind == whole]
+            paths = [
+                self._path(row.write_id, "rows", row.file)
+                for row in chosen
+                if row.is_whole == whole
+            ]
             if not paths:
                 return self.spark.createDataFrame([], schema).limit(0)
             with files.batched_discovery(self.spark):
                 return self.spark.read.schema(schema).parquet(*paths)
 
         rows = scan(whole=True)
-        if not all(file.is_whole for file in chosen):
-            part = [*self.key, *_HIDDEN]
-            wanted = parts.select(*part)
-            rows = rows.unionByName(
-                join_lookup(scan(whole=False), wanted, part, "left_semi", spread_by=part)
-            )
+        if not all(row.is_whole for row in chosen):
+            # A part's rows are bounded, so a shuffle join would need no salt.
+            is_small = sum(row.key_bytes for row in chosen) <= BROADCAST_BYTES
+            wanted = F.broadcast(parts) if is_small else parts
+            rows = rows.unionByName(scan(whole=False).join(wanted, part, "left_semi"))
         return rows.drop(*_HIDDEN)
 
     def read_series(self, keys: DataFrame) -> DataFrame:
