@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.operators.timeline import HOURS, MARKET_MINUTES, MINUTES, latest, total
+from candleflow.operators.timeline import (
+    HOURS,
+    MARKET_MINUTES,
+    MINUTES,
+    latest,
+    latest_of_row,
+    total,
+)
 from candleflow.runtime import checkpoint
 from candleflow.schema import SERIES
 
@@ -20,8 +27,9 @@ def _between(before: Column, after: Column, name: str) -> list[Column]:
 def minute_gaps(minutes: DataFrame) -> DataFrame:
     """Every run of missing minutes, with the price that fills it and the open that follows."""
     minute, before = F.col(MINUTES.slot), F.col("previous_minute")
+    last_close = latest_of_row(F.col("close"), "open")
     return (
-        MINUTES.carry(minutes, previous_minute=latest(minute), fill_price=latest(F.col("close")))
+        MINUTES.carry(minutes, previous_minute=latest(minute), fill_price=last_close)
         .filter(minute > before + 1)
         .select(
             *SERIES,

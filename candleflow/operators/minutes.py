@@ -91,16 +91,17 @@ def clean_minutes(raw: DataFrame, unit: str = "ms") -> DataFrame:
     return keep_best(usable_bars(raw, unit), delivery_rank())
 
 
-def fill_minutes(minutes: DataFrame) -> DataFrame:
+def fill_minutes(minutes: DataFrame, in_use: Sequence[str] = ()) -> DataFrame:
     """Every minute from a series' first to its last, with ``is_filled`` marking the added ones.
 
     A missing close takes the latest earlier one, other missing prices take the minute's close,
-    and missing activity is 0. An added minute is therefore a flat bar without trades.
+    and missing activity is 0. An added minute is therefore a flat bar without trades. Naming
+    all values that will be ``in_use`` lets the whole job share one scan and shuffle.
     """
     bars = MINUTES.index(minutes).select(*MINUTES.partition, MINUTES.slot, *MINUTE_VALUES)
     close = F.coalesce("close", "previous_close")
     return (
-        MINUTES.fill(bars, previous=["close"])
+        MINUTES.fill(bars, previous=["close"], in_use=in_use)
         .withColumns(
             {
                 "close": close,

@@ -10,6 +10,7 @@ per block. What a block needs from its neighbours reaches it in one of two ways:
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -54,6 +55,22 @@ def latest(value: Column) -> Carry:
     return Carry(value, last_known, lambda column: F.last(column, ignorenulls=True), F.coalesce)
 
 
+def latest_of_row(value: Column, *others: str) -> Carry:
+    """Like :func:`latest`, but a block is summarised by its last such row, with the ``others``.
+
+    If those are all the columns in use, the summaries and the rows need the same input. Spark then
+    scans and shuffles it once, instead of making a narrower copy for the summaries.
+    """
+    return latest(value)._replace(summarise=partial(_last_of_row, others=others))
+
+
+def _last_of_row(value: Column, order: str, others: Sequence[str]) -> Column:
+    if not others:
+        return last_known(value, order)
+    row = F.struct(value.alias("carried"), *others)
+    return F.max_by(row, F.nvl2(value, order, F.lit(None)))["carried"]
+
+
 def total(value: Column) -> Carry:
     """Carry the sum, which starts at 0."""
     return Carry(
@@ -170,7 +187,7 @@ class Timeline:
             inherited[name] = carry.running(F.col(name)).over(earlier_blocks)
             inside = carry.running(carry.value).over(earlier_rows)
             combined[name] = carry.combine(inside, F.col(name))
-        rows = self.index(rows)
+        rows = self._joinable(rows)
         blocks = rows.groupBy(*self.partition).agg(*summaries).withColumns(inherited)
         return rows.join(blocks, self.partition).withColumns(combined)
 
@@ -208,7 +225,11 @@ class Timeline:
         )
 
     def fill(
-        self, rows: DataFrame, previous: Sequence[str] = (), upcoming: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        previous: Sequence[str] = (),
+        upcoming: Sequence[str] = (),
+        in_use: Sequence[str] = (),
     ) -> DataFrame:
         """One row for every slot from each series' first to its last.
 
@@ -216,9 +237,9 @@ class Timeline:
         ``first_slot`` and ``last_slot``, ``previous_<name>`` (the latest earlier non-null value)
         for the columns in ``previous``, and ``upcoming_<name>`` (the value in the next original
         row) for those in ``upcoming``. No row expands to more than one block, and the blocks of a
-        long gap are spread over all tasks.
+        long gap are spread over all tasks. For ``in_use``, see :func:`latest_of_row`.
         """
-        rows = self.index(rows)
+        rows = self._joinable(rows)
         values = [name for name in rows.columns if name not in (*self.partition, self.slot, TIME)]
         slot, window = F.col(self.slot), self.window()
         block_start = F.col(self.block) * self.block_size
@@ -246,7 +267,7 @@ class Timeline:
             expanded[carried] = F.when(slot < own, F.col(name)).otherwise(F.col(carried))
 
         return (
-            self._calendar(rows, previous, upcoming)
+            self._calendar(rows, previous, upcoming, in_use)
             .join(rows.hint("merge"), self.partition, "left")
             .withColumns(spans)
             .withColumnRenamed(self.slot, "source_slot")
@@ -255,14 +276,23 @@ class Timeline:
             .drop("source_slot", "span_start", "span_end")
         )
 
+    def _joinable(self, rows: DataFrame) -> DataFrame:
+        """Drop null keys. A join would do so on one side, which could then share no shuffle."""
+        known = " AND ".join(f"{name} IS NOT NULL" for name in self.partition)
+        return self.index(rows).filter(known)
+
     def _calendar(
-        self, rows: DataFrame, previous: Sequence[str], upcoming: Sequence[str]
+        self,
+        rows: DataFrame,
+        previous: Sequence[str],
+        upcoming: Sequence[str],
+        in_use: Sequence[str],
     ) -> DataFrame:
         """One row per block of each series' span, empty blocks too, with what it inherits."""
         summaries = rows.groupBy(*self.partition).agg(
             F.min(self.slot).alias("first_slot"),
             F.max(self.slot).alias("last_slot"),
-            *(last_known(F.col(name), self.slot).alias(name) for name in previous),
+            *(_last_of_row(F.col(name), self.slot, in_use).alias(name) for name in previous),
             *(F.min_by(name, self.slot).alias(f"own_{name}") for name in upcoming),
         )
         blocks = self.block_window()

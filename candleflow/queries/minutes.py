@@ -7,7 +7,7 @@ from candleflow.operators.minutes import fill_minutes, usable_bars, with_average
 from candleflow.plans.transform import accept_minutes
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
-from candleflow.schema import AVERAGES, BAR_KEY, MINUTE_COLUMNS
+from candleflow.schema import AVERAGES, BAR_KEY, MINUTE_COLUMNS, MINUTE_VALUES
 from candleflow.sources.tables import read_table
 
 
@@ -23,12 +23,14 @@ def dedup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular minute series, in which a missing minute is a flat bar at the previous close."""
-    return fill_minutes(inputs.minutes(spark, data_dir)).select(*MINUTE_COLUMNS, "is_filled")
+    dense = fill_minutes(inputs.minutes(spark, data_dir), in_use=MINUTE_VALUES)
+    return dense.select(*MINUTE_COLUMNS, "is_filled")
 
 
 def minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean traded price of every minute, and of the five minutes that start with it."""
-    priced = with_average_prices(fill_minutes(inputs.minutes(spark, data_dir)))
+    dense = fill_minutes(inputs.minutes(spark, data_dir), in_use=("open", "volume", "quote_volume"))
+    priced = with_average_prices(dense)
     return priced.select(*BAR_KEY, *AVERAGES, "volume_5m", "quote_volume_5m")
 
 

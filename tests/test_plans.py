@@ -46,6 +46,18 @@ def test_minutes_are_shuffled_and_sorted_once_on_the_way_to_hours(
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", everything)
 
 
+@pytest.mark.parametrize(
+    "name", ["dense_minutes", "minute_vwap", "gap_report", "realized_volatility"]
+)
+def test_block_summaries_reuse_the_one_scan_and_shuffle_of_the_minutes(
+    spark, awkward_dir, plan_of, name
+):
+    rows = getattr(minute_queries, name)(spark, awkward_dir)
+    rows.toArrow()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert [executed.count(step) for step in ("Scan parquet", "ReusedExchange")] == [1, 1]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, awkward_dir, plan_of):
     raw = read_table(spark, awkward_dir, "minute_rows")
     one = raw.filter("symbol = 'FARUSDT' AND line_no < 5000").limit(1)
