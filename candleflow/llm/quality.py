@@ -5,6 +5,7 @@ can add up its share of the normal equations. The sums are kept per fold. That g
 scores for all labelled rows without a second fit, and the calibration is learned from those.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from candleflow.llm.batches import map_texts, text_column
 from candleflow.llm.words import SPLIT_AT_SPACES, Words, distinct_per_owner
 from candleflow.operators.skew import join_lookup
-from candleflow.runtime import scratch_table, task_count
+from candleflow.runtime import scratch_table
 
 KEEP_FROM = 0.3
 
@@ -36,7 +37,8 @@ STATISTICS = len(_CHARACTER_KINDS) + 7
 # Standard deviations from the mean beyond which a statistic counts as equally extreme.
 _EXTREME = 4.0
 _SCORE_BINS = 1_000
-_SUM_GROUPS = 4
+# Partial sums that any one task adds up.
+_FAN_IN = 4
 _ROWS_AT_ONCE = 2_048
 
 
@@ -187,7 +189,7 @@ def _featurised(
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures, folds: int) -> np.ndarray:
-    """For each fold, Z'Z with Z'y as a last column: summed per partition, then in a few groups."""
+    """For each fold, Z'Z with Z'y as a last column: summed per partition, and then in a tree."""
     width = 2 * features.frequencies.shape[1] + 1
     shape = (folds, width, width + 1)
 
@@ -207,12 +209,11 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, folds: int
     def group_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [added(batches).tobytes()]})
 
-    sums = (
-        examples.coalesce(task_count(examples.sparkSession))
-        .mapInArrow(partition_sum, "sums BINARY")
-        .repartition(_SUM_GROUPS)
-        .mapInArrow(group_sum, "sums BINARY")
-    )
+    parts = examples.sparkSession.sparkContext.defaultParallelism
+    sums = examples.coalesce(parts).mapInArrow(partition_sum, "sums BINARY")
+    while parts > _FAN_IN:
+        parts = math.ceil(parts / _FAN_IN)
+        sums = sums.repartition(parts).mapInArrow(group_sum, "sums BINARY")
     return added(sums.toArrow().to_batches())
 
 
