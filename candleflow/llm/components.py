@@ -24,6 +24,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of :func:`connected_components` after further ``links`` between its roots."""
+    merged = connected_components(links)
+    moved = join_lookup(
+        roots, merged.toDF("root", "new_root"), ["root"], "left", spread_by=["node"]
+    )
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 

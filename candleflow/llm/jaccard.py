@@ -8,10 +8,12 @@ Two similar sets share a shingle among their rarest, so pairs are taken from the
 those prefixes. Only filters that cannot lose a link narrow them further.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleflow.llm.components import connected_components
+from candleflow.llm.components import connected_components, merge_components
 from candleflow.llm.rows import packed, total_key, unpacked, whole_text
 from candleflow.llm.shingles import BITMAP_WORDS, ShingledCorpus, is_rare, shingle_corpus
 from candleflow.operators.skew import join_lookup
@@ -21,6 +23,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # Sets on each side of one tile of a long posting list.
 TILE_SETS = 1_024
+# The first search for further links covers this many tiles of a list, and each next one as many
+# times more.
+_WIDENING = 8
 
 
 def similarity_groups(
@@ -34,19 +39,23 @@ def similarity_groups(
     ``component_id`` is the smallest id that links lead to, and null only if all those ids are null.
 
     Groups need only enough links to hold them together. Each set is first compared with the most
-    central set of its lists, which joins a large group of near copies at linear cost. Then all
-    candidates that are still in different components are compared, so no connection is lost.
+    central set of its lists, which joins a large group of near copies at linear cost. The sets that
+    are still apart then meet a widening share of their lists, and drop out once they have joined.
+    The last search covers whole lists, so no connection is lost.
     """
     corpus = shingle_corpus(docs, n, percent)
     postings = _prefix_postings(corpus, percent)
 
     to_centres = postings.filter("fits_centre").select("node", F.col("centre").alias("partner"))
     roots = connected_components(_links(corpus, to_centres, percent).select("node", "partner"))
-    others = _links(corpus, _pairs_across(corpus, _with_roots(postings, roots), percent), percent)
-    merged = connected_components(others.select("larger_root", "smaller_root"))
-
-    members = _with_roots(corpus.members, roots).drop("node").withColumnRenamed("root", "node")
-    grouped = _named_groups(_with_roots(members, merged), corpus.loners)
+    for tiles in (_WIDENING**step for step in itertools.count(1)):
+        lists = _mixed_lists(corpus, _with_roots(postings, roots))
+        links = _links(corpus, _pairs_across(lists, percent, tiles), percent)
+        roots = merge_components(roots, links.select("larger_root", "smaller_root"))
+        if not lists.filter(F.col("tile_columns") > tiles).count():
+            break
+
+    grouped = _named_groups(_with_roots(corpus.members, roots), corpus.loners)
     return grouped.toDF("doc_id", "n_shingles", "component_id", "component_size")
 
 
@@ -63,7 +72,7 @@ def similar_pairs(
     postings = _prefix_postings(corpus, percent).withColumn("root", F.col("node"))
     names = checkpoint(corpus.members.groupBy("node").agg(F.min("doc_id").alias("set_id")))
     pairs = (
-        _links(corpus, _pairs_across(corpus, postings, percent), percent)
+        _links(corpus, _pairs_across(_mixed_lists(corpus, postings), percent), percent)
         .join(names, "node")
         .join(names.toDF("partner", "partner_id"), "partner")
         .select(
@@ -195,13 +204,8 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_across(corpus: ShingledCorpus, postings: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose ``root`` differs.
-
-    In each list, the sets outside its largest component meet the whole list, tile by tile, so pairs
-    within that component are never looked at. Two sets differ in at least as many shingles as their
-    bitmaps do in bits, which refutes most of the others inside the join.
-    """
+def _mixed_lists(corpus: ShingledCorpus, postings: DataFrame) -> DataFrame:
+    """The postings, with bitmaps, of the lists whose sets have more than one ``root``."""
     mixed = (
         postings.groupBy("shingle", "root")
         .count()
@@ -214,16 +218,28 @@ def _pairs_across(corpus: ShingledCorpus, postings: DataFrame, percent: int) ->
         .filter(F.col("tile_rows") > 0)
     )
     listed = join_lookup(postings, mixed, ["shingle"], spread_by=["node"])
-    listed = scratch_table(listed.join(corpus.bitmaps, "node"), "mixed-lists")
+    return scratch_table(listed.join(corpus.bitmaps, "node"), "mixed-lists")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        return rows.withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s")).withColumn(other, every)
 
-    tile = ["shingle", "tile_row", "tile_column"]
-    outsiders = tiled(listed.filter(F.col("root") != F.col("main_root")), "tile_row", "tile_column")
-    partners = tiled(listed, "tile_column", "tile_row").select(
-        *tile, F.struct("node", "root", "size", "reach", "bitmap").alias("other")
+def _pairs_across(lists: DataFrame, percent: int, tiles: int | None = None) -> DataFrame:
+    """The candidates whose ``root`` differs, within each list's first ``tiles`` or all of them.
+
+    The sets outside a list's largest component meet the list tile by tile, so pairs within that
+    component are never looked at. Two sets differ in at least as many shingles as their bitmaps do
+    in bits, which refutes most of the others inside the join.
+    """
+    tile, draw = ["shingle", "tile_row", "tile_column"], F.xxhash64("node")
+    columns = F.least("tile_columns", F.lit(tiles))
+    outsiders = (
+        lists.filter(F.col("root") != F.col("main_root"))
+        .withColumn("tile_row", F.pmod(draw, "tile_rows"))
+        .withColumn("tile_column", F.explode(F.sequence(F.lit(0), columns - 1)))
+    )
+    partners = (
+        lists.withColumn("tile_column", F.pmod(draw, "tile_columns"))
+        .filter(F.col("tile_column") < columns)
+        .withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
+        .select(*tile, F.struct("node", "root", "size", "reach", "bitmap").alias("other"))
     )
     differing = sum(
         F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word]))
@@ -233,7 +249,9 @@ def _pairs_across(corpus: ShingledCorpus, postings: DataFrame, percent: int) ->
         outsiders.join(partners, tile)
         .filter((F.col("other.root") == F.col("main_root")) | (F.col("other.root") < F.col("root")))
         .filter(_within_reach("other.size", "other.reach"))
-        .filter(differing * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent))
+        .filter(
+            differing * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent)
+        )
         .select(
             F.greatest("node", "other.node").alias("node"),
             F.least("node", "other.node").alias("partner"),

@@ -48,7 +48,7 @@ def brute_force(rows, n=5, percent=75):
 
 @pytest.mark.parametrize("n, percent", [(5, 75), (2, 50)])
 def test_groups_equal_brute_force(spark, monkeypatch, n, percent):
-    monkeypatch.setattr(jaccard, "TILE_SETS", 16)
+    monkeypatch.setattr(jaccard, "TILE_SETS", 4)
     rows = [*ROWS, (ROWS[0][0], "one id with a second and quite different text")]
     found = jaccard.similarity_groups(documents(spark, rows), n, percent).collect()
     assert Counter(map(tuple, found)) == brute_force(rows, n, percent)
