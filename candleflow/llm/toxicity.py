@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.batches import lists_by_owner, map_texts, text_column
@@ -30,7 +30,9 @@ SEED_WORDS = {
 }
 
 _STEM_BYTES = 4
-# A term becomes a feature if it is this many standard errors more common in a category.
+# A term becomes a feature if it multiplies the odds of a category by more than this factor, with
+# this many standard errors to spare. Words that merely mark a language or a topic do not.
+_MIN_ODDS_RATIO = 3.0
 _MIN_Z_SCORE = 3.0
 _STEPS = 300
 
@@ -193,7 +195,7 @@ def _sample(examples: DataFrame, categories: Sequence[str], size: int) -> DataFr
 def _vocabulary(sample: DataFrame, categories: int, size: int) -> pa.Array:
     """The terms that are most clearly over-represented in any one category."""
     labels = [F.col("labels")[place] for place in range(categories)]
-    rates = sample.agg(*map(F.avg, labels)).first()
+    rates = sample.agg(*(_raised(F.avg(label)) for label in labels)).first()
     z_scores = (
         F.when(
             F.sum(label) > 1,
@@ -213,6 +215,11 @@ def _vocabulary(sample: DataFrame, categories: int, size: int) -> pa.Array:
     return pa.array([row.term for row in chosen.collect()], pa.int64())
 
 
+def _raised(rate: Column) -> Column:
+    """The rate whose odds are ``_MIN_ODDS_RATIO`` times as high."""
+    return _MIN_ODDS_RATIO * rate / (1 + (_MIN_ODDS_RATIO - 1) * rate)
+
+
 def _out_of_fold(
     features: _Features, label: np.ndarray, fold: np.ndarray, penalty: float
 ) -> np.ndarray:
