@@ -48,6 +48,7 @@ def similarity_groups(
 
     to_centres = postings.filter("fits_centre").select("node", F.col("centre").alias("partner"))
     roots = connected_components(_links(corpus, to_centres, percent).select("node", "partner"))
+    postings = postings.filter(F.col("node") != F.col("centre"))
     for tiles in (_WIDENING**step for step in itertools.count(1)):
         lists = _mixed_lists(corpus, _with_roots(postings, roots))
         links = _links(corpus, _pairs_across(lists, percent, tiles), percent)
@@ -136,18 +137,17 @@ def _links(corpus: ShingledCorpus, pairs: DataFrame, percent: int) -> DataFrame:
     execution splits the partition of a partner that has very many pairs.
     """
     pairs = checkpoint(pairs.distinct())
-
-    def segments_of(end: str) -> DataFrame:
-        segments = corpus.segments.select("node", "fragment", "size", "shingles").toDF(
-            end, "fragment", f"{end}_size", f"{end}_shingles"
-        )
-        wanted = pairs.select(end).distinct()
-        return join_lookup(segments, wanted, [end], "left_semi", spread_by=["fragment"])
-
+    segments = corpus.segments.select("node", "fragment", "size", "shingles")
+    own, other = (
+        segments.toDF(end, "fragment", f"{end}_size", f"{end}_shingles")
+        for end in ("node", "partner")
+    )
+    partners = pairs.select("partner").distinct()
+    other = join_lookup(other, partners, ["partner"], "left_semi", spread_by=["fragment"])
     partial = F.size(F.array_intersect("node_shingles", "partner_shingles"))
     return (
-        pairs.join(segments_of("node"), "node")
-        .join(segments_of("partner"), ["partner", "fragment"])
+        join_lookup(own, pairs, ["node"], spread_by=["fragment"])
+        .join(other, ["partner", "fragment"])
         .groupBy(*pairs.columns, "node_size", "partner_size")
         .agg(F.sum(partial).alias("overlap"))
         .withColumn("united", F.col("node_size") + F.col("partner_size") - F.col("overlap"))

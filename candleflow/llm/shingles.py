@@ -20,8 +20,9 @@ _LAST_TIER = 15
 # Shingles of at most this many sets form the first tier, which is cut into 2 ** _RARE_BITS parts.
 _RARE_SETS = 8
 _RARE_BITS = 3
-# Screening needs fewer bits: a collision there only lets one more document through.
+# Screening needs fewer bits of a shingle and a text: a collision only lets a document through.
 _SCREEN_BITS = 48
+_KEY_BITS = 40
 _SCREEN_MARGIN = 1.5
 BITMAP_WORDS = 16
 
@@ -47,7 +48,8 @@ class ShingledCorpus:
 def shingle_corpus(docs: DataFrame, n: int, percent: int) -> ShingledCorpus:
     """Prepare ``docs`` for a join on shingles of ``n`` words at a similarity of ``percent``."""
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-    docs = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("key"))
+    key = F.shiftrightunsigned(F.xxhash64(whole_text()), 64 - _KEY_BITS)
+    docs = docs.select("doc_id", "text", key.alias("key"))
     texts = scratch_table(docs.select("doc_id", "key", digest), "texts")
     verdicts = scratch_table(_screen(docs, texts, n, percent), "screened")
     is_open = F.col("size").isNull()
@@ -103,14 +105,17 @@ def _screen(docs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
         }
 
     schema = "key BIGINT, size BIGINT, shingles ARRAY<BIGINT>"
+    # A text's size travels in a single extra row, under a negative shingle of its own.
+    marked = F.array_append("shingles", F.bitwise_not("key"))
     refuted = (
         map_texts(docs.select("key", "text"), leading, schema)
-        .select("key", "size", F.explode("shingles").alias("shingle"))
+        .select("key", "size", F.explode(marked).alias("shingle"))
+        .withColumn("size", F.when(F.col("shingle") < 0, F.col("size")).otherwise(0))
         .groupBy("shingle")
         .agg(F.min("key").alias("key"), F.max("key").alias("last_key"), F.max("size").alias("size"))
         .filter(F.col("key") == F.col("last_key"))
         .groupBy("key")
-        .agg(F.max("size").alias("size"), F.count("*").alias("unshared"))
+        .agg(F.max("size").alias("size"), (F.count("*") - 1).alias("unshared"))
         .filter(100 * F.col("unshared") > (100 - percent) * F.col("size"))
     )
     # Should two texts have the same key, their counts are mixed up and prove nothing.
@@ -137,7 +142,8 @@ def _whole_sets(docs: DataFrame, n: int) -> DataFrame:
             "shingles": lists_by_owner(owner, shingles, len(batch)),
         }
 
-    schema = "doc_id BIGINT, size BIGINT, digest BINARY, bitmap ARRAY<BIGINT>, shingles ARRAY<BIGINT>"
+    schema = """doc_id BIGINT, size BIGINT, digest BINARY,
+        bitmap ARRAY<BIGINT>, shingles ARRAY<BIGINT>"""
     return map_texts(docs, describe, schema)
 
 
