@@ -60,7 +60,9 @@ class _Features:
         return sparse + self.dense @ weights[self.width :]
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(self.terms, values[self.rows], self.width), values @ self.dense)
+        return np.append(
+            np.bincount(self.terms, values[self.rows], self.width), values @ self.dense
+        )
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(self.times(weights) / 2)
@@ -93,11 +95,11 @@ def categorised_examples(
     left out, and an id with several labels is toxic if any says so.
     """
     known = labels.dropna(subset=["toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    is_toxic = F.col("toxic") == 1
+    patterns = {name: "|".join(map(re.escape, words)) for name, words in seed_words.items()}
     categories = (
-        ((F.col("toxic") == 1) & whole_text().rlike(rf"(?i)\b({'|'.join(map(re.escape, words))})\b"))
-        .cast("int")
-        .alias(name)
-        for name, words in seed_words.items()
+        (is_toxic & whole_text().rlike(rf"(?i)\b({pattern})\b")).cast("int").alias(name)
+        for name, pattern in patterns.items()
     )
     labelled = join_lookup(docs.select("doc_id", "text"), known, ["doc_id"], spread_by=["text"])
     return labelled.select("doc_id", "text", *categories, "toxic")
