@@ -168,7 +168,7 @@ def _acquire(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.store:
         stored = refresh.recent_closes(Store(spark, args.store), args.horizon)
     else:
-        stored = banner_csv.read_history_files(spark, args.history_files, args.markets)
+        stored = refresh.file_closes(spark, args.history_files, _selection(args))
     planned = plan_series(
         upstream.responses, stored, upstream.settings, _selection(args), args.horizon, workspace
     )

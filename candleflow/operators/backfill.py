@@ -42,13 +42,18 @@ def series_bounds(hours: DataFrame) -> DataFrame:
     )
 
 
-def sentinel_bounds(history: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
-    """Per market, the :func:`series_bounds` of its sentinel, a dashed symbol, if that has rows."""
-    is_sentinel = (
+def is_sentinel(sentinels: Mapping[str, str]) -> Column:
+    """Whether a row's dashed symbol is the one given for its market."""
+    matches = (
         (F.col("market") == market) & (F.col("symbol") == symbol)
         for market, symbol in sentinels.items()
     )
-    return series_bounds(history.filter(reduce(or_, is_sentinel, F.lit(False)))).drop("symbol")
+    return reduce(or_, matches, F.lit(False))
+
+
+def sentinel_bounds(history: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
+    """Per market, the :func:`series_bounds` of its sentinel, if that has rows."""
+    return series_bounds(history.filter(is_sentinel(sentinels))).drop("symbol")
 
 
 def watermarks(

@@ -7,13 +7,13 @@ that fails therefore leaves the history intact, and a restarted one ends with th
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock, names
 from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
-from candleflow.operators.backfill import archive_manifest, restart_day, without_series
+from candleflow.operators.backfill import archive_manifest, is_sentinel, restart_day, without_series
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.merge import planned_points, restart_points, seeded_batch
 from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
@@ -25,7 +25,7 @@ from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint
 from candleflow.schema import BAR_KEY, SERIES, TIME
 from candleflow.sources.archives import archive_rank, in_folder
-from candleflow.sources.banner_csv import DEFAULT_BANNER, read_history_files
+from candleflow.sources.banner_csv import DEFAULT_BANNER, history_rows, list_history_files
 from candleflow.sources.download import FAILED, SUCCESS, Fetcher
 from candleflow.sources.store import Store
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table
@@ -84,8 +84,7 @@ def refresh_files_from_source(
     banner: str = DEFAULT_BANNER,
 ) -> DataFrame:
     """Like :func:`refresh_from_source`, for a history kept as legacy files; return receipts."""
-    history = read_history_files(workspace.spark, folder, selection.markets)
-    closes = checkpoint(history.select(*BAR_KEY, "close"))
+    closes = file_closes(workspace.spark, folder, selection)
     _stage_from_source(upstream, closes, workspace, selection, recipe)
     return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)
 
@@ -123,6 +122,14 @@ def recent_closes(store: Store, horizon: int = HORIZON) -> DataFrame:
     return store.read(parts.filter("is_recent")).select(*BAR_KEY, "close").union(earlier)
 
 
+def file_closes(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The same for legacy files. If sentinels set the watermarks, only their files are opened."""
+    listing = list_history_files(spark, folder, selection.markets)
+    if selection.sentinels is not None:
+        listing = listing.filter(is_sentinel(selection.sentinels))
+    return checkpoint(history_rows(listing).select(*BAR_KEY, "close"))
+
+
 def _stage_from_source(
     upstream: Upstream,
     closes: DataFrame,

@@ -170,11 +170,16 @@ class HistoryScan:
         return _accepted(self._parsed, self._values)
 
 
+def history_rows(listing: DataFrame) -> DataFrame:
+    """The accepted rows of the listed history files. Only the columns in use are parsed."""
+    return _accepted(_parse(listing), LINE_VALUES)
+
+
 def read_history_files(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
-    """The accepted rows of a folder of history files. Only the columns in use are parsed."""
-    return _accepted(_parse(list_history_files(spark, folder, markets)), LINE_VALUES)
+    """The accepted rows of a folder of history files."""
+    return history_rows(list_history_files(spark, folder, markets))
 
 
 def joined_fields(name: str) -> Column:

@@ -28,8 +28,6 @@ from candleflow.sources.tables import empty_table
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 # Why something is set aside whose name no file can have.
 BAD_NAME = "bad_name"
 

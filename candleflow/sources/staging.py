@@ -21,14 +21,16 @@ _FOLDERS = ("market", "batch", "series")
 _FOLDER_TYPES = "market STRING, batch BIGINT, series STRING"
 _KEYS = ("market", "coalesce(series, '') AS symbol", "timestamp_micros(batch) AS staged_at")
 _FINISHED = "_labels.json"
+_SERIES_TABLE = "_index/series"
 
 
 @dataclass(frozen=True)
 class Staging:
     """Batches under ``<folder>/<write>/market=…/batch=…/series=…/``, each in time order.
 
-    Every write goes to a new subfolder and ends with a marker that lists its label columns.
-    Output without the marker is half-written and ignored; finished output is never changed.
+    Every write goes to a new subfolder with a table of its series, and ends with a marker that
+    lists its label columns. Output without the marker is half-written and ignored; finished output
+    is never changed.
     """
 
     spark: SparkSession
@@ -45,10 +47,12 @@ class Staging:
             *CSV_COLUMNS,
             *(f"`{name}` AS `{header}`" for name, header in headers.items()),
         )
+        rows = checkpoint(rows)
         # A short batch gets one file and a long one several, in order.
-        ranged = checkpoint(rows).repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
+        ranged = rows.repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
         writer = ranged.sortWithinPartitions(*_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
         writer.options(**_CSV_OPTIONS).csv(target)
+        rows.select(*SERIES).distinct().write.parquet(f"{target}/{_SERIES_TABLE}")
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 
     def read(self, markets: Sequence[str] | None = None) -> DataFrame:
@@ -65,14 +69,12 @@ class Staging:
         return in_markets(self._union(parts, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP"), markets)
 
     def layouts(self, markets: Sequence[str] | None = None) -> DataFrame:
-        """Each finished series with the ``label_names`` of its batches. No CSV is opened."""
-        schema, parts = f"{files.BINARY_FILE_SCHEMA}, {_FOLDER_TYPES}", []
+        """Each finished series with the ``label_names`` of its batches. No folder is listed."""
+        parts = []
         for target, headers in self._finished_writes().items():
-            if files.subfolders(target):
-                with files.batched_discovery(self.spark):
-                    listing = self.spark.read.load(target, "binaryFile", schema)
-                names = F.from_json(F.lit(json.dumps(headers)), "ARRAY<STRING>")
-                parts.append(listing.selectExpr(*_KEYS).select(*SERIES, names.alias("names")))
+            reader = self.spark.read.schema("market STRING, symbol STRING")
+            names = F.from_json(F.lit(json.dumps(headers)), "ARRAY<STRING>")
+            parts.append(reader.parquet(f"{target}/{_SERIES_TABLE}").withColumn("names", names))
         batches = self._union(parts, "market STRING, symbol STRING, names ARRAY<STRING>")
         merged = F.array_distinct(F.flatten(F.sort_array(F.collect_list("names"))))
         return in_markets(batches, markets).groupBy(*SERIES).agg(merged.alias("label_names"))
