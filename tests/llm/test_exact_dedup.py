@@ -64,3 +64,10 @@ def test_a_filter_keeps_to_its_size_and_loses_no_key(spark):
 
 def test_an_empty_table(spark):
     assert copy_groups(documents(spark, [])).collect() == []
+
+
+def test_only_the_flagged_rows_are_shuffled(spark, capsys):
+    drop_copies(documents(spark, ROWS)).explain()
+    passed, _, shuffled = capsys.readouterr().out.partition("Exchange")
+    assert "Filter NOT pythonUDF" in passed
+    assert "Filter pythonUDF" in shuffled and "Exchange" not in shuffled
