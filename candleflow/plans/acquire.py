@@ -59,7 +59,7 @@ def plan_series(
     history, bounds = in_markets(history, selection.markets), None
     if selection.sentinels is not None:
         bounds = backfill.sentinel_bounds(history, selection.sentinels)
-        bounds = workspace.pinned("watermarks", bounds) if workspace else bounds
+        bounds = workspace.pinned("watermarks", selection.markets, bounds) if workspace else bounds
     return backfill.watermarks(universe, history, settings, horizon, bounds)
 
 

@@ -45,10 +45,10 @@ def repair_store(
     A damaged day is taken from its daily archive, or from the monthly one if that is not verified
     and sound. No other archive is fetched, and only the stored parts that change are written. The
     returned hours are also appended to ``unrepaired_hours``. The store changes in one step at the
-    end, and a repeated run makes the same hours again, so a restart ends with the same store.
+    end, and a restart works on the same list of damaged hours, so it ends with the same store.
     """
     history = without_leveraged(store.read(in_markets(store.parts(), markets)), symbols)
-    days = checkpoint(damaged_days(history))
+    days = workspace.pinned("damaged", markets, damaged_days(history))
     urls = F.create_map(*(F.lit(text) for entry in base_urls.items() for text in entry))
     wanted = days.select(
         *SERIES_DAY, urls.cast("MAP<STRING, STRING>")[F.col("market")].alias("base_url")

@@ -1,6 +1,7 @@
 """The folders of one run."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,9 @@ class Workspace:
         """A folder inside the workspace."""
         return f"{self.root}/{name}"
 
-    def pinned(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as this run first saved them under ``name``, even before a restart."""
+    def pinned(self, name: str, markets: Sequence[str] | None, rows: DataFrame) -> DataFrame:
+        """``rows`` as this run first saved them for these markets, even before a restart."""
+        name = "-".join([name, *sorted(markets or ())])
         pointer = self.path(f"{name}/_current.txt")
         if not files.read_note(pointer):
             attempt = uuid.uuid4().hex
