@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ class Utf8Stream:
         return rest.decode(errors="replace")
 
 
+class _WithCode:
+    """Makes a broadcast carry its value's class, as executors need not have this package."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class Tokenizer:
     """A vocabulary, compiled once and broadcast. Each worker keeps the states that it builds."""
 
@@ -72,7 +83,7 @@ class Tokenizer:
         for token, rank in ranks.items():
             tokens[rank] = token
         self._tokens = spark.sparkContext.broadcast(pa.array(tokens, pa.binary()))
-        self._transducer = spark.sparkContext.broadcast(Transducer(ranks))
+        self._transducer = spark.sparkContext.broadcast(_WithCode(Transducer(ranks)))
         self._pattern = regex.compile(pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
