@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_accepted_folders: set[str] = set()
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -36,16 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
 def require_shared(spark: SparkSession, folder: str) -> None:
     """On a cluster, refuse a folder that each machine would take for one on its own disk.
 
-    A ``file:`` URI may be a network mount, so it is tried out once per application.
+    A ``file:`` URI may be a network mount, so it is tried out, once.
     """
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local") or folder in _accepted_folders:
         return
     scheme = urlparse(folder).scheme
     if not scheme or (scheme == "file" and not _is_mounted_everywhere(spark, folder)):
         raise ValueError(f"On a cluster, give {folder} as a full URI of shared storage")
+    _accepted_folders.add(folder)
 
 
-@cache
 def _is_mounted_everywhere(spark: SparkSession, folder: str) -> bool:
     """Whether the files that tasks all over the cluster write there can be seen from here."""
     path, tasks = Path(urlparse(folder).path), spark.sparkContext.defaultParallelism

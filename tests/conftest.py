@@ -1,5 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "8")
@@ -23,8 +24,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, off the hour and with daylight saving: no result may depend on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
