@@ -52,14 +52,15 @@ class Repeats:
 
     They have ``length`` tokens or more, and stand on ``min_pages`` pages; within a marked article,
     on ``min_article_pages``. Outside the slots of the layout they must also stand on ``page_share``
-    of the pages. Hosts with more than ``shard_bytes`` of HTML are dealt into random shards of about
-    that size, each with a suffix array of its own.
+    of the pages. A host with more than ``shard_pages``, or ``shard_bytes`` of HTML, is dealt into
+    random shards of about that size, each with a suffix array of its own.
     """
 
     length: int = 8
     min_pages: int = 2
     min_article_pages: int = 5
     page_share: float = 0.6
+    shard_pages: int = 128
     shard_bytes: int = 4 << 20
 
 
@@ -81,7 +82,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
         return _extract_shard(shard, repeats)
 
     return (
-        map_texts(_with_shards(pages, repeats.shard_bytes), parse, _PARSED)
+        map_texts(_with_shards(pages, repeats), parse, _PARSED)
         .groupBy("host", "shard")
         .applyInArrow(extract, _EXTRACTED)
         .withColumn("n_chars", F.length("text").cast("bigint"))
@@ -89,18 +90,17 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     )
 
 
-def _with_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _with_shards(pages: DataFrame, repeats: Repeats) -> DataFrame:
     pages = pages.select(
         F.col("page_id").cast("bigint"),
         "url",
         F.col("html").alias("text"),
         F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host"),
     )
-    large_hosts = (
-        pages.groupBy("host")
-        .agg(F.ceil(F.sum(F.zeroifnull(F.octet_length("text")) + 100) / shard_bytes).alias("shards"))
-        .filter(F.col("shards") > 1)
+    load = F.greatest(
+        F.count("*") / repeats.shard_pages, F.sum(F.octet_length("text")) / repeats.shard_bytes
     )
+    large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards")).filter("shards > 1")
     draw = F.xxhash64("page_id", "url")
     shard = F.when(F.col("host").isNull(), draw).otherwise(F.zeroifnull(F.pmod(draw, "shards")))
     return join_lookup(pages, large_hosts, ["host"], "left", spread_by=["page_id"]).select(
