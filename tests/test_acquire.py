@@ -18,7 +18,7 @@ from candleflow.sources.download import Fetcher, HttpSource, MirrorSource
 from tests.builders import BASE_URL, at, hourly_row, put_archive, sidecar_of, snapshot, table
 from tests.compare import records
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 CONTENT = b"archive bytes"
 
 

@@ -199,7 +199,9 @@ def test_range_forecasts_are_those_of_least_squares(spark, data_dir):
             weights[:] = np.nan
         forecasts = later.assign(forecast=later[["constant", 1, 6, 24]] @ weights)
         expected += forecasts.replace({np.nan: None}).to_dict("records")
-    assert_rows(models.volatility_forecast(spark, data_dir), expected)
+    columns = """market string, symbol string, candle_begin_time timestamp, forecast double, actual
+        double"""
+    assert_rows(models.volatility_forecast(spark, data_dir), columns, expected)
 
 
 def test_a_market_without_a_unique_fit_gets_no_coefficients(spark):
