@@ -142,4 +142,4 @@ def relabel(history: DataFrame, store: Store, grid: BarrierGrid = DEFAULT_GRID)
 
     Bar values and the labels of other grids stay.
     """
-    store.replace(with_grid_labels(history, grid))
+    store.replace(checkpoint(with_grid_labels(history, grid)))

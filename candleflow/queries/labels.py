@@ -12,6 +12,7 @@ from candleflow.plans.merge import relabel
 from candleflow.plans.transform import accept_minutes, labelled_hours
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
+from candleflow.runtime import checkpoint
 from candleflow.schema import BAR_KEY, HOURLY_COLUMNS
 from candleflow.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def hourly_labelled(
     workspace = Workspace.create(spark, "hourly-labelled")
     minutes = accept_minutes(read_table(spark, data_dir, "minute_rows"), workspace.audit)
     store = inputs.new_store(workspace)
-    store.replace(labelled_hours(minutes, grid))
+    store.replace(checkpoint(labelled_hours(minutes, grid)))
     return store.read().select(*HOURLY_COLUMNS, labels.joined_labels(grid))
 
 

@@ -121,7 +121,10 @@ class Store:
         return self.read(checkpoint(self.parts().join(wanted, wanted.columns, "left_semi")))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows of the keys that occur in ``rows``, which may derive from this table."""
+        """Replace all rows of the keys that occur in ``rows``, which may derive from this table.
+
+        Sorting samples the rows first, so checkpoint them if their last stage is costly.
+        """
         self._commit(rows, list(self.key))
 
     def replace_parts(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
