@@ -19,6 +19,22 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the public 50k byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that the regex package knows and the tiktoken library does not. They are split
+# like the unassigned code points that they are to that library, so that the ids agree.
+_NEWEST_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 _IDS_PER_CHUNK = 4_096
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -94,7 +110,7 @@ class Tokenizer:
         """
 
         def encode_batch(batch: pa.RecordBatch) -> dict:
-            ids = self._encode_texts(batch["text"].to_pylist())
+            ids = self._encode_texts(batch["text"])
             return {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "n_tokens": ids.value_lengths().cast(pa.int64()),
@@ -126,11 +142,12 @@ class Tokenizer:
             yield stream.feed(data[: memoryview(ends).cast("i")[len(ids)]].to_pybytes())
         yield stream.close()
 
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """Run the transducer once for each distinct piece of the texts."""
         pieces, piece_ends = [], [0]
-        for text in texts:
-            pieces += self._pattern.findall(text)
+        has_newest = pc.match_substring_regex(texts, _NEWEST_CHARACTERS)
+        for text, needs_mask in zip(texts.to_pylist(), has_newest.to_pylist()):
+            pieces += self._masked_pieces(text) if needs_mask else self._pattern.findall(text)
             piece_ends.append(len(pieces))
         coded = pa.array(pieces, pa.binary()).dictionary_encode()
 
@@ -143,6 +160,11 @@ class Tokenizer:
         text_ends = offsets_of(encoded.value_lengths().to_numpy())[piece_ends]
         return pa.ListArray.from_arrays(text_ends.astype("int32"), encoded.flatten())
 
+    def _masked_pieces(self, text: str) -> list[str]:
+        """Cut a text where it would be cut if its newest characters were mere symbols."""
+        masked = regex.sub(_NEWEST_CHARACTERS, _REPLACEMENT.decode(), text)
+        return [text[slice(*piece.span())] for piece in self._pattern.finditer(masked)]
+
 
 def _chunks(ids: pa.Array | None) -> Iterator[pa.Array]:
     for start in range(0, 0 if ids is None else len(ids), _IDS_PER_CHUNK):

@@ -1,15 +1,17 @@
 import itertools
 import random
+import sys
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candleflow.llm.bpe import SPLIT_PATTERN, Tokenizer, Utf8Stream, read_ranks
 from candleflow.llm.transducer import Transducer
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import by_id, documents, odd_rows, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -49,6 +51,18 @@ def test_documents_get_the_library_s_ids_and_decode_to_themselves(spark, ranks,
         assert row.n_tokens == len(row.token_ids)
 
 
+def test_every_letter_and_digit_is_split_as_the_library_splits_it(spark):
+    # With these merges alone, a token spans two characters exactly if they share a piece.
+    merges = [first + bytes([byte]) for first in (b"a", b"1", b"!") for byte in range(0xC2, 0xF5)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(merges, len(BYTES))}
+    everything = "".join(map(chr, range(0x80, sys.maxunicode + 1)))
+    characters = regex.findall(r"[\p{L}\p{N}\s]", everything)
+    texts = [first.join(characters) for first in "a1!"]
+    found = by_id(Tokenizer(spark, ranks).encode(documents(spark, enumerate(texts))))
+    encode = library(ranks).encode_ordinary
+    assert all(found[number].token_ids == encode(text) for number, text in enumerate(texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_merge_list_is_compiled_exactly(seed):
     draw, ranks = random.Random(seed), dict(BYTES)
