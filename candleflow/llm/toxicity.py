@@ -29,7 +29,8 @@ SEED_WORDS = {
     "demeaning": ("disgusting", "loser", "pathetic", "ugly", "useless", "worthless"),
 }
 
-_STEM_BYTES = 4
+# Bytes of a word's stems, through which a rare form profits from the examples of related ones.
+_STEM_BYTES = (4, 6, 8)
 # A term becomes a feature if it multiplies the odds of a category by more than this factor, with
 # this many standard errors to spare. Words that merely mark a language or a topic do not.
 _MIN_ODDS_RATIO = 3.0
@@ -158,9 +159,15 @@ def score_toxicity(docs: DataFrame, chain: Chain, flag_from: float = 0.5) -> Dat
 
 def _term_lists(words: Words) -> pa.ListArray:
     """The distinct hashes of each text's words and of their stems."""
-    stems = ~hash_words(pc.binary_slice(words.values, 0, _STEM_BYTES))
-    both = np.column_stack([words.hashes, stems]).ravel()
-    return lists_by_owner(*distinct_per_owner(words.owner.repeat(2), both), len(words.counts))
+    coded = words.values.dictionary_encode()
+    stems = (~hash_words(pc.binary_slice(coded.dictionary, 0, size)) for size in _STEM_BYTES)
+    hashes = np.column_stack([hash_words(coded.dictionary), *stems])
+    exists = pc.binary_length(coded.dictionary).to_numpy()[:, None] >= (0, *_STEM_BYTES)
+
+    owner, word = distinct_per_owner(words.owner, coded.indices.to_numpy())
+    place, form = np.nonzero(exists[word])
+    terms = distinct_per_owner(owner[place], hashes[word[place], form])
+    return lists_by_owner(*terms, len(words.counts))
 
 
 def _term_numbers(terms: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:

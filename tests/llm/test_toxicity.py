@@ -37,6 +37,16 @@ def test_held_out_documents_get_their_categories(spark, chain):
     assert [found[number].score for number in (9_000, 9_001, 9_002)] == [0, 0, 0]
 
 
+def test_an_unseen_form_is_known_by_its_stem_and_told_from_a_harmless_word(spark):
+    # Made up for the test: each form occurs once, and both families begin with the same letters.
+    stems = ("snarfelt", "snarguul", "", "", "", "")
+    rows = [(n, f"{prose(n, 30)} {stems[n % 6]}{n}", int(n % 6 == 1)) for n in range(900)]
+    known = spark.createDataFrame(rows[:600], "doc_id BIGINT, text STRING, toxic INT")
+    unseen = documents(spark, [row[:2] for row in rows[600:]])
+    found = by_id(score_toxicity(unseen, fit_chain(known, ["toxic"])))
+    assert [found[n].predicted for n, _, _ in rows[600:]] == [toxic for _, _, toxic in rows[600:]]
+
+
 def test_the_last_model_relies_on_the_categories_before_it(chain):
     assert [len(weights) - len(chain.vocabulary) for weights in chain.weights] == [1, 2, 3, 4]
     assert (chain.weights[-1][-3:] > 1).all()
