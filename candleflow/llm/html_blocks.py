@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import xxhash
@@ -40,6 +42,8 @@ _FURNITURE_WORDS = set(
 )
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Words that leave it open whether a name like "content-sidebar-wrap" is furniture or encloses it.
+_LAYOUT_WORDS = set("article container content entry layout main page post wrap wrapper".split())
 _LINK_SHARE = 0.7
 
 
@@ -63,22 +67,50 @@ class _Element(NamedTuple):
     slot: int
     zone: int
     is_visible: bool
+    may_wrap: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space made single spaces."""
-    parser = _BlockParser()
+    """The blocks in page order, with references decoded and white space made single spaces.
+
+    A form or layout element that looks like furniture, but encloses the article, counts as none.
+    """
+    parser = _parsed(html)
+    if wrappers := _wrappers(parser.blocks, parser.possible_wrappers):
+        parser = _parsed(html, wrappers)
+    return parser.blocks
+
+
+def _parsed(html: str, wrappers: Container[int] = ()) -> "_BlockParser":
+    parser = _BlockParser(wrappers)
     # Outside XML a marked section is just a comment, but the parser gives up on unknown ones.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser
+
+
+def _wrappers(blocks: list[Block], spans: dict[int, list[int]]) -> set[int]:
+    """On a page that shows no article, the elements that hold a title and most of the text."""
+    if any(block.zone >= MAIN or (block.is_title and block.zone != FURNITURE) for block in blocks):
+        return set()
+    lengths = [0, *accumulate(len(block.text) for block in blocks)]
+    titles = [0, *accumulate(block.is_title for block in blocks)]
+    return {
+        number
+        for number, (first, end) in spans.items()
+        if titles[end] > titles[first] and 2 * (lengths[end] - lengths[first]) > lengths[-1]
+    }
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    """Elements are numbered as they open; ``possible_wrappers`` gives such numbers their blocks."""
+
+    def __init__(self, wrappers: Container[int]) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.possible_wrappers: dict[int, list[int]] = {}
+        self._wrappers, self._open_spans, self._elements = wrappers, [], 0
         self._stack = [_Element("", "", 0, UNMARKED, True)]
         self._open: Counter[str] = Counter()
         self._tags, self._text, self._linked = ["<"], [], 0
@@ -93,8 +125,13 @@ class _BlockParser(HTMLParser):
             self._text.append(" ")
         self._tags.append(f"<{tag}>")
         if tag not in _EMPTY:
-            self._stack.append(_child(self._stack[-1], tag, dict(attrs)))
+            self._elements += 1
+            child = _child(self._stack[-1], tag, dict(attrs), self._elements in self._wrappers)
+            self._stack.append(child)
             self._open[tag] += 1
+            if child.may_wrap:
+                self._open_spans.append([len(self.blocks), -1])
+                self.possible_wrappers[self._elements] = self._open_spans[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -126,12 +163,13 @@ class _BlockParser(HTMLParser):
             closed = self._stack[-1].tag
             if closed in _BLOCKS:
                 self.end_block()
-            self._stack.pop()
+            if self._stack.pop().may_wrap:
+                self._open_spans.pop()[1] = len(self.blocks)
             self._open[closed] -= 1
         self._shared_depth = min(self._shared_depth, len(self._stack))
 
 
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attrs: dict[str, str | None], wraps: bool) -> _Element:
     is_visible = parent.is_visible and tag not in _INVISIBLE
     words: set[str] = set()
     if attrs:
@@ -140,14 +178,23 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         style = (attrs.get("style") or "").replace(" ", "")
         is_visible = is_visible and "hidden" not in attrs and "display:none" not in style
 
-    zone = _zone(parent.zone, tag, words)
+    if wraps:
+        zone = _zone(parent.zone, "div" if tag == "form" else tag, set())
+    else:
+        zone = _zone(parent.zone, tag, words)
     if tag not in _BLOCKS:
         # Furniture inside a block, such as an advert in a span, is cut out of that block's text.
         is_visible = is_visible and (zone != FURNITURE or parent.zone == FURNITURE)
         return _Element(tag, parent.block_tag, parent.slot, parent.zone, is_visible)
     classes = "" if tag in ("html", "body") else re.sub("[0-9]", "", attrs.get("class") or "")
     slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}", parent.slot) >> 1
-    return _Element(tag, tag, slot, zone, is_visible)
+    return _Element(tag, tag, slot, zone, is_visible, zone == FURNITURE and _may_wrap(tag, words))
+
+
+def _may_wrap(tag: str, words: set[str]) -> bool:
+    if tag in _FURNITURE_TAGS or tag == "header":
+        return tag == "form"
+    return tag == "article" or bool(words & _LAYOUT_WORDS and words & _FURNITURE_WORDS)
 
 
 def _zone(outer: int, tag: str, words: set[str]) -> int:

@@ -87,6 +87,22 @@ def test_a_lone_page_is_cleaned_by_its_markup(spark):
     assert row.n_chars == len(row.text)
 
 
+def test_an_article_survives_inside_a_wrapper_that_looks_like_furniture(spark):
+    body = prose(1, 80)
+    inner = f'<h1>Title</h1><p>{body}</p><div class="sidebar">{prose(2, 9)}</div><form>Mail</form>'
+    wrapped = [
+        f"<form>{inner}</form><footer>Imprint</footer>",
+        f'<nav>Home</nav><div class="content-sidebar-wrap">{inner}',
+        f'<form><div id="page-nav-wrap"><article class="comments-open">{inner}</article></div>',
+    ]
+    bare = [f"<aside>{inner}</aside>", f'<div class="comments-wrap"><article>{body}</article>']
+    beside = f'<h1>Title</h1><p>{body}</p><div class="promo-wrap">{inner * 3}</div>'
+    expected = dict.fromkeys([*wrapped, beside], f"Title\n\n{body}") | dict.fromkeys(bare, "")
+    rows = [(number, None, html) for number, html in enumerate(expected)]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert {html: found[number].text for number, _, html in rows} == expected
+
+
 def test_unmarked_comments_and_teasers_lie_outside_the_element_around_the_title(spark):
     body = [prose(1, 60), prose(2, 60)]
     html = (
