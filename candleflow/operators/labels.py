@@ -73,8 +73,9 @@ def with_paths(overlapped: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def row_paths(hours: DataFrame, horizon: int = HORIZON, has_holes: bool = True) -> DataFrame:
     """Paths along each series' rows, skipping holes. Gap-free series take a cheaper plan."""
-    overlap = HOURS.overlap_rows if has_holes else HOURS.overlap
-    return with_paths(HOURS.spread(overlap(hours, after=horizon)), horizon)
+    if has_holes:
+        return with_paths(HOURS.overlap_rows(hours, after=horizon), horizon)
+    return with_paths(HOURS.spread(HOURS.overlap(hours, after=horizon)), horizon)
 
 
 def settled_paths(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -246,7 +247,7 @@ def horizon_sweep(
             for horizon in horizons
         )
     )
-    overlapped = HOURS.spread(HOURS.overlap_rows(hours, after=longest))
+    overlapped = HOURS.overlap_rows(hours, after=longest)
     paths = with_paths(overlapped.withColumn("limits", limits), longest)
     horizon, price = F.col("horizon"), F.col("limit_price")
 

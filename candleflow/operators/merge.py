@@ -5,7 +5,9 @@ first hour, even beyond its last. Stored rows remember their batch's ``staged_at
 so batches can be merged in any order, in pieces and repeatedly with the same result.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock
@@ -13,8 +15,9 @@ from candleflow.functions.barriers import HORIZON
 from candleflow.functions.bars import flat_bar
 from candleflow.functions.numbers import finite
 from candleflow.operators.backfill import restart_day
+from candleflow.operators.minutes import CROWDED_DAY_LINES, keep_best
 from candleflow.operators.skew import join_lookup
-from candleflow.operators.timeline import last_known, preceding
+from candleflow.operators.timeline import MINUTES, last_known
 from candleflow.runtime import checkpoint
 from candleflow.schema import BAR_KEY, HOURLY_VALUES, SERIES, TIME
 
@@ -34,14 +37,15 @@ def _with_fate(history: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy(*batch)
         .agg(F.min(TIME).alias("first_hour"))
     )
-    newer = preceding(Window.partitionBy(*SERIES).orderBy(F.desc("version")))
-    cutoffs = starts.select(*batch, F.min("first_hour").over(newer).alias("cutoff")).unionByName(
-        starts.groupBy(*SERIES).agg(
-            F.lit(_OLDEST_VERSION).alias("version"), F.min("first_hour").alias("cutoff")
-        )
+    # Each batch, together with all newer ones, sets the cutoff of the version just before it.
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("version"))
+    cutoffs = starts.select(
+        *SERIES,
+        F.min("first_hour").over(newest_first).alias("cutoff"),
+        F.lead("version", 1, _OLDEST_VERSION).over(newest_first).alias("version"),
     )
     return (
-        join_lookup(rows, cutoffs.dropna(), batch, "left", spread_by=[TIME])
+        join_lookup(rows, cutoffs, batch, "left", spread_by=[TIME])
         .withColumn("is_cut", F.coalesce(F.col(TIME) >= F.col("cutoff"), F.lit(False)))
         .drop("version", "cutoff")
     )
@@ -117,22 +121,32 @@ def planned_points(planned: DataFrame) -> DataFrame:
     )
 
 
-def seeded_batch(bars: DataFrame, points: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each series' minute bars from its restart point on, seeded if that point has a close.
+def seeded_minutes(
+    bars: DataFrame, rank: Sequence[Column], points: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """Each series' best bar per minute from its restart point on, seeded if that has a close.
 
     A batch that begins inside a gap would replace a whole stored hour with a partial one, or leave
     a hole. The seed prevents that: a flat bar at the restart minute, at the last stored close.
     Series without new bars get none, as a seed alone would wipe out their tail.
+
+    One pass over the keys finds both the series that need a seed and any day crowded by copies.
     """
     cold_start = clock.midnight(restart_day(F.lit(None).cast("timestamp"), horizon))
     batch = join_lookup(bars, points, SERIES, "left", spread_by=[TIME]).filter(
         F.col(TIME) >= F.coalesce("start", cold_start)
     )
-    seeds = checkpoint(
-        batch.filter(F.col("seed_close").isNotNull())
+    series = checkpoint(
+        MINUTES.index(batch)
+        .groupBy(*MINUTES.partition, "start", "seed_close")
+        .agg(F.min(TIME).alias("first_minute"), F.count("*").alias("lines"))
         .groupBy(*SERIES, "start", "seed_close")
-        .agg(F.min(TIME).alias("first_minute"))
-        .filter(F.col("first_minute") > F.col("start"))
-        .select(*SERIES, F.col("start").alias(TIME), *flat_bar(F.col("seed_close")))
+        .agg(F.min("first_minute").alias("first_minute"), F.max("lines").alias("most_lines"))
+    )
+    begins_late = F.col("seed_close").isNotNull() & (F.col("first_minute") > F.col("start"))
+    seeds = series.filter(begins_late).select(
+        *SERIES, F.col("start").alias(TIME), *flat_bar(F.col("seed_close"))
     )
-    return batch.select(*bars.columns).unionByName(seeds, allowMissingColumns=True)
+    seeded = batch.select(*bars.columns).unionByName(seeds, allowMissingColumns=True)
+    crowded = series.filter(F.col("most_lines") > CROWDED_DAY_LINES)
+    return keep_best(seeded, rank, is_crowded=not crowded.isEmpty())

@@ -63,17 +63,23 @@ def delivery_rank(
 
 
 def keep_best(
-    bars: DataFrame, rank: Sequence[Column], crowded_lines: int = CROWDED_DAY_LINES
+    bars: DataFrame,
+    rank: Sequence[Column],
+    crowded_lines: int = CROWDED_DAY_LINES,
+    is_crowded: bool | None = None,
 ) -> DataFrame:
     """One bar per series and minute: the one with the greatest ``rank``, whole.
 
     Normally this shuffles by series and day, and all later minute work reuses that shuffle and
     its sort. If copies crowd some day, every map task first keeps only its own best row per
     minute instead, at the price of a second shuffle later. Both plans give the same rows.
+    Choosing takes a pass over the keys, unless the caller knows whether a day ``is_crowded``.
     """
     bars = MINUTES.index(bars)
     best_first = [column.desc() for column in rank]
-    if _has_crowded_day(bars, crowded_lines):
+    if is_crowded is None:
+        is_crowded = _has_crowded_day(bars, crowded_lines)
+    if is_crowded:
         return top_places(bars, [MINUTES.slot, *SERIES], best_first, 1).drop("place")
     day = Window.partitionBy(*MINUTES.partition).orderBy(MINUTES.slot, *best_first)
     is_repeat = F.lag(MINUTES.slot).over(day).eqNullSafe(F.col(MINUTES.slot))

@@ -157,8 +157,12 @@ class Timeline:
 
         Only the first or last few rows of a block can be seen from outside it. Counting back among
         these edge rows alone finds the farthest block that sees each of them.
+
+        The rows are scanned and spread once. The edge rows come from that shuffle and are spread
+        alike, so the union is still partitioned by block and its windows need no further shuffle.
         """
-        rows = self.index(rows)
+        # Spark would infer this filter for one branch only, which could then share no shuffle.
+        rows = self.spread(self.index(rows).filter(F.col(self.block).isNotNull()))
         result = rows
         for reach, order in ((after, F.asc(self.slot)), (before, F.desc(self.slot))):
             if not reach:
@@ -175,7 +179,7 @@ class Timeline:
                 .withColumn(self.block, F.explode(F.sequence("farthest_reader", self.block)))
                 .filter(~self.is_home())
             )
-            result = result.unionByName(copies.drop("edge_place", "farthest_reader"))
+            result = result.unionByName(self.spread(copies.drop("edge_place", "farthest_reader")))
         return result
 
     def carry(self, rows: DataFrame, **carries: Carry) -> DataFrame:

@@ -15,8 +15,8 @@ from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.backfill import archive_manifest, is_sentinel, restart_day, without_series
 from candleflow.operators.hours import without_leveraged
-from candleflow.operators.merge import planned_points, restart_points, seeded_batch
-from candleflow.operators.minutes import delivery_rank, keep_best, usable_bars
+from candleflow.operators.merge import planned_points, restart_points, seeded_minutes
+from candleflow.operators.minutes import delivery_rank, usable_bars
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import EVERYTHING, Selection, acquire, plan_series
 from candleflow.plans.merge import merge_into_files, merge_into_store
@@ -50,7 +50,7 @@ class Recipe:
 
     def tails(self, bars: DataFrame, rank: Sequence[Column], points: DataFrame) -> DataFrame:
         """Each series' hours from its restart point on."""
-        minutes = keep_best(seeded_batch(bars, points, self.grid.horizon), rank)
+        minutes = seeded_minutes(bars, rank, points, self.grid.horizon)
         return labelled_hours(minutes, self.grid, self.labels)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from candleflow import runtime
-from candleflow.operators import labels, minutes, resample
+from candleflow.operators import labels, merge, minutes, resample
 from candleflow.queries import inputs
 from candleflow.queries import labels as label_queries
 from candleflow.queries import minutes as minute_queries
@@ -47,7 +47,7 @@ def test_minutes_are_shuffled_and_sorted_once_on_the_way_to_hours(
 
 
 @pytest.mark.parametrize(
-    "name", ["dense_minutes", "minute_vwap", "gap_report", "realized_volatility"]
+    "name", ["dense_minutes", "minute_vwap", "gap_report", "realized_volatility", "turnover_bars"]
 )
 def test_block_summaries_reuse_the_one_scan_and_shuffle_of_the_minutes(
     spark, awkward_dir, plan_of, name
@@ -58,15 +58,48 @@ def test_block_summaries_reuse_the_one_scan_and_shuffle_of_the_minutes(
     assert [executed.count(step) for step in ("Scan parquet", "ReusedExchange")] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    ("query", "sides"),
+    [
+        (label_queries.first_touch, 1),
+        (label_queries.forward_excursions, 1),
+        (minute_queries.price_spikes, 2),
+    ],
+)
+def test_edge_rows_come_from_the_one_scan_and_shuffle_of_their_blocks(
+    spark, awkward_dir, plan_of, query, sides
+):
+    rows = query(spark, awkward_dir)
+    rows.toArrow()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert [executed.count(step) for step in ("Scan parquet", "ReusedExchange")] == [1, sides]
+    assert "Exchange" not in executed.partition("Union")[0]
+
+
+def flooded(raw):
+    one = raw.filter("symbol = 'FARUSDT' AND line_no < 5000").limit(1)
+    return raw.union(one.selectExpr("*", "explode(sequence(1, 60000)) AS copy").drop("copy"))
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, awkward_dir, plan_of):
     raw = read_table(spark, awkward_dir, "minute_rows")
-    one = raw.filter("symbol = 'FARUSDT' AND line_no < 5000").limit(1)
-    flood = one.selectExpr("*", "explode(sequence(1, 60000)) AS copy").drop("copy")
-    cleaned = minutes.clean_minutes(raw.union(flood))
+    cleaned = minutes.clean_minutes(flooded(raw))
     assert re.search(r"row_number\(\), 1, Partial", plan_of(cleaned))
     assert cleaned.count() == minutes.clean_minutes(raw).count()
 
 
+def test_seeding_notices_a_flood_without_a_further_pass(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.delattr(minutes, "_has_crowded_day")
+    raw = read_table(spark, awkward_dir, "minute_rows")
+    points = merge.restart_points(inputs.history(spark, awkward_dir).limit(0))
+    plain, thinned = (
+        merge.seeded_minutes(minutes.usable_bars(rows), minutes.delivery_rank(), points)
+        for rows in (raw, flooded(raw))
+    )
+    assert ["1, Partial" in plan_of(rows) for rows in (plain, thinned)] == [False, True]
+    assert thinned.count() == plain.count()
+
+
 @pytest.mark.parametrize(
     "query",
     [
