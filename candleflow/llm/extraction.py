@@ -1,15 +1,19 @@
-"""Extracting the main text of web pages with a suffix array per host.
+"""Extracting the main text of web pages with suffix arrays.
 
-The token streams of a host's pages, tags and words alike, are concatenated, and a suffix array
-finds the long substrings that distinct pages share. Not every repeat is boilerplate: articles quote
+The token streams of pages, tags and words alike, are concatenated, and a suffix array finds the
+long substrings that distinct pages of a host share. Not every repeat is boilerplate: articles quote
 each other, and one article may appear under several addresses. So covered text is removed if most
 of the host's pages have it, or if it fills a slot of the layout that is covered nearly everywhere.
 
+A suffix array holds one shard of pages. The counts per substring, and then those per slot, are
+summed over all shards before they are used, so every page is judged by its whole host.
+
 Repetition cannot expose the menu of a host's only page, or a reader's comment. Of the unique runs
 that remain, those that the markup declares to lie outside the article are removed as well.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,13 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from candleflow.llm.batches import lists_by_owner, map_texts
 from candleflow.llm.html_blocks import ARTICLE, FURNITURE, MAIN, page_blocks
-from candleflow.llm.suffix_array import sharing_documents
-from candleflow.llm.words import SPLIT_AT_SPACES, Words
-from candleflow.operators.skew import join_lookup
+from candleflow.llm.shards import map_shards, pack, totals_of, unpack, with_totals
+from candleflow.llm.suffix_array import highest_covering, substring_documents
+from candleflow.llm.words import SPLIT_AT_SPACES, Words, mix_hashes
+from candleflow.runtime import scratch_table
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK = pa.struct(
@@ -36,14 +40,15 @@ _BLOCK = pa.struct(
         "is_title": pa.bool_(),
     }
 )
-_PARSED = f"""page_id BIGINT, url STRING, host STRING, shard BIGINT,
-    blocks ARRAY<{from_arrow_type(_BLOCK).simpleString()}>"""
+_PARSED = "pages BINARY, substrings BINARY, tokens BIGINT, blocks BIGINT"
 _EXTRACTED = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated BIGINT"
 
 # "Nearly all" of a block's words, or of a slot's blocks.
 _NEARLY_ALL = 0.8
 # A zone that holds less of what is left of a page, such as a lone teaser, is not its article.
 _ARTICLE_SHARE = 0.2
+# The hashes of all substrings outweigh the pages, so they are shuffled a part at a time.
+_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,8 @@ class Repeats:
 
     They have ``length`` tokens or more, and stand on ``min_pages`` pages; within a marked article,
     on ``min_article_pages``. Outside the slots of the layout they must also stand on ``page_share``
-    of the pages. A host with more than ``shard_pages``, or ``shard_bytes`` of HTML, is dealt into
-    random shards of about that size, each with a suffix array of its own.
+    of the pages. A suffix array holds up to ``shard_pages``, or about ``shard_bytes`` of HTML;
+    these two bound the memory and have no effect on the result.
     """
 
     length: int = 8
@@ -74,101 +79,184 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     """
 
     def parse(batch: pa.RecordBatch) -> dict:
-        blocks = [page_blocks(html) for html in batch["text"].to_pylist()]
-        carried = {name: batch[name] for name in ("page_id", "url", "host", "shard")}
-        return carried | {"blocks": pa.array(blocks, pa.list_(_BLOCK))}
+        shards = [_parse_shard(batch[part], repeats) for part in _shards(batch["text"], repeats)]
+        return {name: [shard[name] for shard in shards] for name in shards[0]}
+
+    def tally_substrings(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        counts = unpack(shard["substrings"])["pages"].to_numpy()
+        keys = _Stream(unpack(shard["pages"]), repeats.length).keys()
+        return keys[counts > 0], counts[counts > 0]
+
+    def cover(shard: dict) -> dict:
+        return {"shard": [shard["shard"]], "coverage": [pack(_coverage(shard, repeats))]}
 
-    def extract(shard: pa.Table) -> pa.Table:
+    def tally_slots(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        keys, is_counted = _slot_votes(unpack(shard["coverage"]).to_pandas())
+        distinct, place = np.unique(keys.ravel(), return_inverse=True)
+        return distinct, np.bincount(place[is_counted.ravel()], minlength=len(distinct))
+
+    def extract(shard: dict) -> dict:
         return _extract_shard(shard, repeats)
 
+    parsed = map_texts(_with_hosts(pages), parse, _PARSED)
+    shards = scratch_table(parsed.withColumn("shard", F.monotonically_increasing_id()), "pages")
+    tokens, blocks = shards.agg(*(F.zeroifnull(F.sum(n)) for n in ("tokens", "blocks"))).first()
+    counted = with_totals(shards, tally_substrings, tokens, _PASSES)
+    covered = scratch_table(map_shards(counted, cover, "shard BIGINT, coverage BINARY"), "coverage")
+    judged = with_totals(covered, tally_slots, blocks)
     return (
-        map_texts(_with_shards(pages, repeats), parse, _PARSED)
-        .groupBy("host", "shard")
-        .applyInArrow(extract, _EXTRACTED)
+        map_shards(shards.select("shard", "pages").join(judged, "shard"), extract, _EXTRACTED)
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select("page_id", "url", "text", "n_chars", "n_blocks", "n_repeated")
     )
 
 
-def _with_shards(pages: DataFrame, repeats: Repeats) -> DataFrame:
-    pages = pages.select(
-        F.col("page_id").cast("bigint"),
-        "url",
-        F.col("html").alias("text"),
-        F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host"),
-    )
-    load = F.greatest(
-        F.count("*") / repeats.shard_pages, F.sum(F.octet_length("text")) / repeats.shard_bytes
-    )
-    large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards")).filter("shards > 1")
-    draw = F.xxhash64("page_id", "url")
-    shard = F.when(F.col("host").isNull(), draw).otherwise(F.zeroifnull(F.pmod(draw, "shards")))
-    return join_lookup(pages, large_hosts, ["host"], "left", spread_by=["page_id"]).select(
-        *pages.columns, shard.alias("shard")
-    )
+def _with_hosts(pages: DataFrame) -> DataFrame:
+    """``host`` is a hash. A page that has none gets one of its own."""
+    page_id = F.col("page_id").cast("bigint")
+    name = F.lower(F.regexp_extract("url", _HOST, 1))
+    host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64(F.lit("/"), page_id, "url"))
+    return pages.select(page_id, "url", F.col("html").alias("text"), host.alias("host"))
+
+
+def _shards(html: pa.Array, repeats: Repeats) -> list[slice]:
+    ends = np.cumsum(pc.binary_length(html).to_numpy(), dtype=np.int64)
+    shard = np.arange(len(html)) // repeats.shard_pages + ends // repeats.shard_bytes
+    cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(html)]
+    return [slice(start, end) for start, end in pairwise(cuts)]
+
+
+class _Stream:
+    """The tags and words of a shard's pages. A substring of ``length`` tokens starts at each."""
+
+    def __init__(self, pages: pa.RecordBatch, length: int):
+        self.length, self.fields = length, pages["blocks"].flatten()
+        self.hosts = pages["host"].to_numpy().view(np.uint64)
+        self.block_page = pc.list_parent_indices(pages["blocks"]).to_numpy()
+        tags, text = self.fields.field("tags"), self.fields.field("text")
+        self.tokens = Words(pc.binary_join_element_wise(tags, text, " "), SPLIT_AT_SPACES)
+        self.page = np.repeat(self.block_page, self.tokens.counts)
+        self.openings = self.tokens.offsets[np.flatnonzero(np.diff(self.block_page, prepend=-1))]
+
+    def can_repeat(self) -> np.ndarray:
+        """Whether a substring lies within one page, after its opening."""
+        following = np.append(self.page, np.full(self.length - 1, -1))
+        is_inside = following[self.length - 1 :] == self.page
+        is_inside[self.openings] = False
+        return is_inside
+
+    def counts(self) -> np.ndarray:
+        """How many of the host's pages here have a substring, at its first start; 1 at openings."""
+        coded = self.tokens.values.dictionary_encode()
+        hosts, host = np.unique(self.hosts, return_inverse=True)
+        codes = host[self.page] * len(coded.dictionary) + coded.indices.to_numpy()
+        codes[self.openings] = len(hosts) * len(coded.dictionary) + np.arange(len(self.openings))
+        counts, is_new = substring_documents(codes, self.page, self.length)
+        counts *= is_new & self.can_repeat()
+        counts[self.openings] = 1
+        return counts
+
+    def keys(self) -> np.ndarray:
+        """A hash of host and substring. An opening has the host's own, so it counts its pages."""
+        hosts = self.hosts[self.page]
+        hashes = np.append(self.tokens.hashes.view(np.uint64), np.zeros(self.length, np.uint64))
+        keys = mix_hashes(hosts, *(hashes[n : n + len(hosts)] for n in range(self.length)))
+        keys[self.openings] = hosts[self.openings]
+        return keys
+
+
+def _parse_shard(batch: pa.RecordBatch, repeats: Repeats) -> dict:
+    blocks = [page_blocks(html) for html in batch["text"].to_pylist()]
+    pages = {name: batch[name] for name in ("page_id", "url", "host")}
+    pages["blocks"] = pa.array(blocks, pa.list_(_BLOCK))
+    counts = _Stream(pa.record_batch(pages), repeats.length).counts()
+    return {
+        "pages": pack(pages),
+        "substrings": pack({"pages": counts}),
+        "tokens": len(counts),
+        "blocks": sum(map(len, blocks)),
+    }
 
 
-def _extract_shard(shard: pa.Table, repeats: Repeats) -> pa.Table:
-    lists = shard["blocks"].combine_chunks()
-    page, fields = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-    blocks = _coverage(fields, page, repeats)
-    is_repeated = _is_boilerplate(blocks, repeats).to_numpy()
-    is_kept = _in_article(blocks, ~is_repeated & (blocks["zone"] != FURNITURE)).to_numpy()
-    is_kept = _around_titles(fields, page, is_kept)
-    texts = lists_by_owner(page[is_kept], fields.field("text").filter(is_kept), len(shard))
-    return pa.table(
-        {
-            "page_id": shard["page_id"],
-            "url": shard["url"],
-            "text": pc.binary_join(texts, "\n\n"),
-            "n_blocks": np.bincount(page, minlength=len(shard)),
-            "n_repeated": np.bincount(page[is_repeated], minlength=len(shard)),
-        }
-    )
+def _coverage(shard: dict, repeats: Repeats) -> dict:
+    """Each block's ``words``, and whether nearly all are on another page, and on most pages.
 
+    A block ``is_original`` if its page has a unique run; the others are copies and show no layout.
+    """
+    stream = _Stream(unpack(shard["pages"]), repeats.length)
+    page, owner = stream.block_page, stream.tokens.owner
+    keys, can_repeat = stream.keys(), stream.can_repeat()
+    tallied = keys[unpack(shard["substrings"])["pages"].to_numpy() > 0]
+    starts = np.append(stream.openings, np.flatnonzero(can_repeat))
+    totals, host_pages = np.ones(len(keys), np.int64), np.zeros(len(stream.hosts), np.int64)
+    totals[starts] = totals_of(shard, tallied, keys[starts])
+    host_pages[stream.page[stream.openings]] = totals[stream.openings]
+    sharing = highest_covering(np.where(can_repeat, totals, 1), repeats.length)
+
+    zone = stream.fields.field("zone").to_numpy()
+    words = pc.count_substring(stream.fields.field("text"), " ").to_numpy() + 1
+    is_word = np.arange(len(keys)) >= (stream.tokens.offsets[1:] - words)[owner]
+    most_pages = np.maximum(_min_pages(zone, repeats), repeats.page_share * host_pages[page])
+
+    def share(is_covered: np.ndarray) -> np.ndarray:
+        return np.bincount(owner[is_word & is_covered], minlength=len(words)) / words
+
+    elsewhere = share(sharing > 1)
+    unique_words = np.bincount(page, words * ((elsewhere < 0.5) & (zone != FURNITURE)))
+    return {
+        "page": page,
+        "host": stream.hosts[page],
+        "slot": stream.fields.field("slot").to_numpy().view(np.uint64),
+        "zone": zone,
+        "words": words,
+        "is_original": unique_words[page] >= repeats.length,
+        "is_elsewhere": elsewhere >= _NEARLY_ALL,
+        "is_everywhere": share(sharing >= most_pages[owner]) >= _NEARLY_ALL,
+    }
 
-def _coverage(fields: pa.StructArray, page: np.ndarray, repeats: Repeats) -> pd.DataFrame:
-    """Each block's ``words``, and the shares of them on another page and on most pages."""
-    text, zone = fields.field("text"), fields.field("zone").to_numpy()
-    stream = Words(pc.binary_join_element_wise(fields.field("tags"), text, " "), SPLIT_AT_SPACES)
-    coded = stream.values.dictionary_encode()
-    tokens = coded.indices.to_numpy().copy()
-    openings = stream.offsets[np.flatnonzero(np.diff(page, prepend=-1))]
-    tokens[openings] = len(coded.dictionary) + np.arange(len(openings))
-    sharing = sharing_documents(tokens, page[stream.owner], repeats.length)
 
-    words = pc.count_substring(text, " ").to_numpy() + 1
-    is_word = np.arange(len(tokens)) >= (stream.offsets[1:] - words)[stream.owner]
-    min_pages = np.where(zone >= MAIN, repeats.min_article_pages, repeats.min_pages)
-    most_pages = np.maximum(min_pages, repeats.page_share * len(openings))
+def _min_pages(zone: np.ndarray, repeats: Repeats) -> np.ndarray:
+    return np.where(zone >= MAIN, repeats.min_article_pages, repeats.min_pages)
 
-    def share(is_covered: np.ndarray) -> np.ndarray:
-        return np.bincount(stream.owner[is_word & is_covered], minlength=len(words)) / words
-
-    return pd.DataFrame(
-        {
-            "page": page,
-            "slot": fields.field("slot").to_numpy(),
-            "zone": zone,
-            "words": words,
-            "min_pages": min_pages,
-            "elsewhere": share(sharing > 1),
-            "everywhere": share(sharing >= most_pages[stream.owner]),
-        }
-    )
 
+def _slot_votes(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each sum that :func:`_is_boilerplate` needs, every block's key and whether it counts."""
+    host, is_original = blocks["host"].to_numpy(), blocks["is_original"]
+    slot, opens_page = mix_hashes(host, blocks["slot"].to_numpy()), ~blocks.duplicated("page")
+    votes = [
+        (host, opens_page),
+        (host, is_original & opens_page),
+        (slot, is_original & ~blocks.duplicated(["page", "slot"])),
+        (slot, is_original),
+        (slot, is_original & blocks["is_elsewhere"]),
+    ]
+    keys = [mix_hashes(key, np.uint64(number)) for number, (key, _) in enumerate(votes)]
+    return np.array(keys), np.array([is_counted for _, is_counted in votes], bool)
 
-def _is_boilerplate(blocks: pd.DataFrame, repeats: Repeats) -> pd.Series:
-    """Judge by the pages that have a unique run; the others are copies and show no layout."""
-    is_unique = (blocks["elsewhere"] < 0.5) & (blocks["zone"] != FURNITURE)
-    unique_words = (blocks["words"] * is_unique).groupby(blocks["page"]).transform("sum")
-    originals = blocks[unique_words >= repeats.length]
-    shows_layout = 2 * originals["page"].nunique() >= blocks["page"].nunique()
 
-    slots = originals.assign(is_covered=originals["elsewhere"] >= _NEARLY_ALL).groupby("slot")
-    is_covered = blocks["slot"].map(slots["is_covered"].mean()) >= _NEARLY_ALL
-    is_common = blocks["slot"].map(slots["page"].nunique()) >= blocks["min_pages"]
-    return ((is_covered & is_common) | (blocks["everywhere"] >= _NEARLY_ALL)) & shows_layout
+def _is_boilerplate(shard: dict, blocks: pd.DataFrame, repeats: Repeats) -> np.ndarray:
+    keys, _ = _slot_votes(blocks)
+    pages, originals, slot_pages, slot_blocks, covered = totals_of(shard, np.unique(keys), keys)
+    is_covered = covered / np.maximum(slot_blocks, 1) >= _NEARLY_ALL
+    is_common = slot_pages >= _min_pages(blocks["zone"].to_numpy(), repeats)
+    shows_layout = 2 * originals >= pages
+    return ((is_covered & is_common) | blocks["is_everywhere"].to_numpy()) & shows_layout
+
+
+def _extract_shard(shard: dict, repeats: Repeats) -> dict:
+    pages, blocks = unpack(shard["pages"]), unpack(shard["coverage"]).to_pandas()
+    page, fields = blocks["page"].to_numpy(), pages["blocks"].flatten()
+    is_repeated = _is_boilerplate(shard, blocks, repeats)
+    is_kept = _in_article(blocks, ~is_repeated & (blocks["zone"] != FURNITURE)).to_numpy()
+    is_kept = _around_titles(fields, page, is_kept)
+    texts = lists_by_owner(page[is_kept], fields.field("text").filter(is_kept), len(pages))
+    return {
+        "page_id": pages["page_id"],
+        "url": pages["url"],
+        "text": pc.binary_join(texts, "\n\n"),
+        "n_blocks": np.bincount(page, minlength=len(pages)),
+        "n_repeated": np.bincount(page[is_repeated], minlength=len(pages)),
+    }
 
 
 def _in_article(blocks: pd.DataFrame, is_kept: pd.Series) -> pd.Series:

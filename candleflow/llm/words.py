@@ -36,6 +36,15 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes.view(np.int64)[coded.indices.to_numpy()]
 
 
+def mix_hashes(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """One unsigned hash for each sequence of unsigned hashes, which are given place by place."""
+    mixed = first * _MULTIPLIER
+    for other in others:
+        mixed += other
+        mixed *= _MULTIPLIER
+    return mixed
+
+
 def distinct_per_owner(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each owner's distinct values, ascending. ``owner`` must be in order."""
     values = values.copy()

@@ -72,6 +72,26 @@ def test_a_notice_inside_all_articles_goes_but_copies_and_other_hosts_keep_their
         assert row.text.split("\n\n") == blocks[url][: 1 if "//a." in url else 2]
 
 
+@pytest.mark.parametrize("shard_pages", [7, 128, 10_000])
+def test_rare_and_rotating_notices_go_at_every_shard_size(spark, shard_pages):
+    def page(host, n, *boxes):
+        inner = "".join(f"<div class={name}>{text}</div>" for name, text in boxes)
+        return n, f"http://{host}.example/{n}", f"<article><p>{prose(n, 30)}</p>{inner}</article>"
+
+    notice = ("rare", prose(5_000, 15))
+    rows = [
+        *(
+            page("a", n, ("tip", prose(6_000 + n % 400, 15)), *[notice] * (n % 100 == 0))
+            for n in range(1_000)
+        ),
+        *(page("b", n, notice) for n in range(1_000, 1_004)),
+    ]
+    found = extract_main_text(pages(spark, rows), Repeats(shard_pages=shard_pages))
+    assert {row.page_id: row.text.split("\n\n") for row in found.collect()} == {
+        n: [prose(n, 30), *[notice[1]] * (n >= 1_000)] for n, _, _ in rows
+    }
+
+
 def test_a_lone_page_is_cleaned_by_its_markup(spark):
     html = """<html><head><title>Tab</title><style>p{}</style><script>x = "</p>"</script></head>
     <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
