@@ -5,6 +5,10 @@ holds only the words within a band of inverse document frequency. A document's s
 hash of its sorted distinct lexicon words. One such hash breaks with the first changed word, so the
 same is done for randomly chosen subsets of the lexicon. They range from large to tiny, which lets
 the share of equal signatures tell a small edit from a large one in texts of any length.
+
+The words of a large group of near copies are all too common for the band. So a text with too few
+lexicon words is topped up with its other words, in an order that is the same for all texts. It gets
+only as many as it lacks, so there is no threshold at which a small edit changes every signature.
 """
 
 import math
@@ -16,9 +20,12 @@ from pyspark.sql import functions as F
 
 from candleflow.llm.rows import whole_text
 from candleflow.operators.skew import join_lookup
-from candleflow.runtime import checkpoint
+from candleflow.runtime import scratch_table
 
 _SEPARATOR = "-"
+# A text is signed with at least this share of its distinct words, and this many if it has them.
+_MIN_SHARE = 0.25
+_MIN_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -42,19 +49,22 @@ class Subsets:
 def build_lexicon(
     docs: DataFrame, lowest_idf: float = math.log(10), highest_idf: float = math.log(2_000)
 ) -> DataFrame:
-    """The ``term`` hash of every word whose ``ln(rows / rows with the word)`` lies in the band.
+    """The ``term`` hash of every word whose ``ln(rows / distinct texts with it)`` is in the band.
 
-    A word of a single document can match nothing and is left out. Null and empty texts and repeated
-    rows all count as rows. The lexicon is no larger than the mean number of distinct words in a
-    document times ``exp(highest_idf)``, however large the corpus.
+    Copies make no word more common. A word of a single text is left out. Null and empty texts and
+    repeated rows all count as rows. The lexicon is no larger than the mean number of distinct words
+    in a document times ``exp(highest_idf)``, however large the corpus.
     """
     idf = F.log(docs.count() / F.col("count"))
-    return checkpoint(
-        docs.select(F.explode(_terms()).alias("term"))
+    return scratch_table(
+        docs.select(F.xxhash64("text").alias("version"), _terms().alias("terms"))
+        .dropDuplicates(["version"])
+        .select(F.explode_outer("terms").alias("term"))
         .groupBy("term")
-        .count()
-        .filter((F.col("count") > 1) & idf.between(lowest_idf, highest_idf))
-        .select("term")
+        .agg(F.count("term").alias("count"))
+        .filter(F.when(F.col("count") > 1, idf).between(lowest_idf, highest_idf))
+        .select("term"),
+        "lexicon",
     )
 
 
@@ -62,33 +72,30 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, subsets: Subsets = Subsets
     """For every row: ``doc_id`` and its ``fingerprint``, which depends on the text alone.
 
     It lists the signatures in hex: that of the whole lexicon, then one per subset, left blank if
-    the text has no word of it. A text without any lexicon word is signed with all its words, so it
-    matches only texts with the same words; null and empty texts match each other.
+    the text has no word of it. Words that top a text up count as lexicon words in all of them. Null
+    and empty texts match each other.
     """
-    # Before a row's terms stands one marker, which keeps the row even if no term is in the lexicon.
     terms = docs.select("doc_id", F.xxhash64("text").alias("version"), _terms().alias("terms"))
-    marked = F.array_prepend("terms", F.hash(F.sort_array("terms")))
-    occurrences = terms.select("doc_id", "version", F.posexplode(marked).alias("place", "term"))
-    is_marker = F.col("place") == 0
-
+    occurrences = terms.select(
+        "doc_id", "version", F.posexplode_outer("terms").alias("place", "term")
+    )
     listed = lexicon.select("term", F.lit(True).alias("is_listed"))
     kept = (
         join_lookup(occurrences, listed, ["term"], "left", spread_by=["doc_id"])
-        .filter(is_marker | F.col("is_listed"))
         .groupBy("doc_id", "version")
         .agg(
-            F.sort_array(F.collect_set(F.when(~is_marker, F.col("term")))).alias("terms"),
-            F.max(F.when(is_marker, F.col("term"))).alias("all_words"),
-            F.count_if(is_marker).cast("int").alias("rows"),
+            F.collect_set(F.when(F.col("is_listed"), F.col("term"))).alias("listed"),
+            F.collect_set(F.when(F.isnull("is_listed"), F.col("term"))).alias("others"),
+            F.count_if(F.zeroifnull("place") == 0).cast("int").alias("rows"),
         )
+        .select("doc_id", "rows", _topped_up(F.col("listed"), F.col("others")).alias("terms"))
     )
 
     def within(low: int, high: int) -> Column:
         return F.filter("terms", lambda term: term.between(low, high))
 
-    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.xxhash64("all_words"))
     signatures = F.transform(F.array(*(within(*ends) for ends in subsets.ranges())), _signature)
-    fingerprint = F.lower(F.concat_ws(_SEPARATOR, F.hex(whole), signatures))
+    fingerprint = F.lower(F.concat_ws(_SEPARATOR, F.hex(F.xxhash64("terms")), signatures))
     return kept.select(
         "doc_id", F.explode(F.array_repeat(fingerprint, "rows")).alias("fingerprint")
     )
@@ -110,6 +117,16 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.hash(word)))
 
 
+def _topped_up(listed: Column, others: Column) -> Column:
+    """The listed terms and as many of the others as a text lacks, sorted."""
+    enough = F.greatest(F.ceil(_MIN_SHARE * (F.size(listed) + F.size(others))), F.lit(_MIN_WORDS))
+    lacking = (enough - F.size(listed)).cast("int")
+    # Subsets are ranges of terms, so the order comes from another hash, which favours none of them.
+    drawn = F.sort_array(F.transform(others, lambda t: F.struct(F.hash(t), t.alias("term"))))
+    topped_up = F.concat(listed, F.slice(drawn["term"], 1, lacking))
+    return F.sort_array(F.when(lacking > 0, topped_up).otherwise(listed))
+
+
 def _signature(terms: Column) -> Column:
     unsigned = F.hash(terms).cast("bigint") + 2**31
     return F.when(F.size(terms) > 0, F.hex(unsigned)).otherwise("")

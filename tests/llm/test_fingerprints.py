@@ -46,6 +46,22 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert 1 == same > slight > 0.7 > some > third > 0.05 > rewritten
 
 
+def test_copies_do_not_push_their_words_out_of_the_lexicon(spark, lexicon):
+    copies = [(1_000 + n, ROWS[0][1]) for n in range(150)]
+    assert lexicon.subtract(build_lexicon(documents(spark, ROWS + copies))).isEmpty()
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    text = prose(777, 300)
+    docs = documents(spark, ROWS + [(1_000 + n, edited(text, 3 * (n > 0), n)) for n in range(150)])
+    prints = fingerprints(docs, build_lexicon(docs))
+    original = prints.filter("doc_id = 1000").first().fingerprint
+    found = dict(prints.select("doc_id", likeness("fingerprint", F.lit(original))).collect())
+    near = [found[1_000 + n] for n in range(1, 150)]
+    assert sum(near) / len(near) > 0.6
+    assert min(near) > max(found[doc_id] for doc_id, _ in ROWS)
+
+
 def test_odd_rows_each_get_a_fingerprint_without_python(spark, lexicon):
     prints = fingerprints(documents(spark, odd_rows()), lexicon)
     plan = prints._jdf.queryExecution().executedPlan().toString()
