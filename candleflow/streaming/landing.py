@@ -11,7 +11,7 @@ from candleflow.schema import FILE, MINUTE_VALUES, TIME, value_type
 from candleflow.sources import files
 from candleflow.sources.archives import ArchiveScan
 from candleflow.sources.store import Store
-from candleflow.streaming.listings import changing_listing
+from candleflow.streaming.listings import repeated_listing
 from candleflow.streaming.runner import Schedule, append_batch, read_batches
 
 INGESTED_SCHEMA = ", ".join(
@@ -37,13 +37,15 @@ def ingest_archives(
     def ingest(listing: DataFrame, batch_id: int) -> None:
         handled = read_batches(spark, handled_table, "market STRING, file_name STRING", batch_id)
         arrived = checkpoint(listing.join(handled, list(FILE), "left_anti"))
+        if arrived.isEmpty():
+            return
         with files.temporary_folder(shared_folder(spark), "ingest-") as scratch:
             scan = ArchiveScan(arrived, verify=True, scratch=scratch)
             append_batch(scan.faults.drop("symbol"), rejects_table, batch_id)
             append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
         append_batch(arrived.select(*FILE), handled_table, batch_id)
 
-    listings = changing_listing(spark, folder, f"*{names.ARCHIVE_SUFFIX}")
+    listings = repeated_listing(spark, folder, f"*{names.ARCHIVE_SUFFIX}")
     return schedule.for_each_batch(listings, ingest)
 
 

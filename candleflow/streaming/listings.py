@@ -4,7 +4,7 @@ Spark's own file stream passes over empty files and over names that begin with `
 they would vanish without a trace. This source shows the same files as a batch listing.
 """
 
-import hashlib
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,8 +16,11 @@ from candleflow.runtime import task_count
 from candleflow.sources import files
 
 
-def changing_listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A micro-batch with the whole listing whenever the set of matching files has changed."""
+def repeated_listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A micro-batch with the whole listing on every trigger. Only tasks see the files' names.
+
+    There is always a next batch, so ``processAllAvailable`` does not return while the stream runs.
+    """
     spark.dataSource.register(_ListingSource)
     options = {"folder": folder, "pattern": pattern, "tasks": task_count(spark)}
     return spark.readStream.format(_ListingSource.name()).options(**options).load()
@@ -41,16 +44,11 @@ class _ListingReader(DataSourceStreamReader):
         self.folder, self.pattern, self.tasks = folder, pattern, tasks
 
     def initialOffset(self) -> dict:
-        return {"names": hex(0)}
+        return {"triggered_at": 0}
 
     def latestOffset(self) -> dict:
-        """A digest of all names that does not depend on their order."""
-        digests = (
-            int.from_bytes(hashlib.sha256(f"{market}/{name}".encode()).digest())
-            for market in files.subfolders(self.folder)
-            for name, _ in files.ListingShard(market).names(self.folder, self.pattern)
-        )
-        return {"names": hex(sum(digests))}
+        """The time. It only has to differ from the last offset, so the clock may be set back."""
+        return {"triggered_at": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         markets = files.subfolders(self.folder)

@@ -12,7 +12,7 @@ from candleflow.schema import MINUTE_COLUMNS, TIME
 from candleflow.sources import files
 from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table, stream_table
-from candleflow.streaming import hours, landing, minutes
+from candleflow.streaming import hours, landing, listings, minutes
 from candleflow.streaming.runner import Schedule, read_batches
 from tests.builders import archive_of, arrow_table, at, minute_row, put_archive, spoil, written_to
 from tests.compare import assert_same, connect, records, run_sql
@@ -192,6 +192,19 @@ def test_a_running_stream_with_a_watermark_ignores_late_tries(spark, feed):
     assert [(row["window_start"], row["tries"]) for row in windows] == [(at(8), 1), (at(9), 1)]
 
 
+def test_planning_a_batch_lists_no_files(tmp_path, monkeypatch):
+    name = "AAAUSDT-1m-2024-01-01.zip"
+    put_archive(str(tmp_path), name, archive_of([minute_row(at())]))
+    reader = listings._ListingReader(str(tmp_path), "*.zip", tasks=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(listings.files.ListingShard, "names", lambda *_: pytest.fail("files listed"))
+        first, second = reader.latestOffset(), reader.latestOffset()
+        parts = reader.partitions(first, second)
+    assert reader.initialOffset() != first != second
+    found = [row for part in parts for batch in reader.read(part) for row in batch.to_pylist()]
+    assert [row["file_name"] for row in found] == [name]
+
+
 def test_each_archive_is_ingested_once(spark, feed):
     folder, bars, rejects = map(feed.path, ("landing", "bars", "rejects"))
 
