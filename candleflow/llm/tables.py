@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
@@ -15,6 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, steps: int = 4) -> DataFrame:
+    """One table as a stream of its files. Those there now arrive in about ``steps`` batches."""
+    file = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    sizes = read_table(spark, data_dir, name).select(*file).distinct()
+    total, largest = sizes.agg(*(F.zeroifnull(f("file_size")) for f in (F.sum, F.max))).first()
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.option("maxBytesPerTrigger", total // steps + max(largest, 1))
+    # A file stream accepts a single file only when it is named by a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
 def is_held_out() -> Column:
     """Whether a document is among the fifth whose labels no model may learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

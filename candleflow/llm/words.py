@@ -10,7 +10,8 @@ from candleflow.llm.batches import offsets_of
 
 _SPACE = 0x20
 _BYTES = [bytes([value]) for value in range(256)]
-# Byte translations that lower-case A-Z and turn every separator into a space.
+# Byte translations that turn every separator into a space. All but the first lower-case A-Z.
+SPLIT_KEEPING_CASE = b"".join(b" " if byte.isspace() else byte for byte in _BYTES)
 SPLIT_AT_SPACES = b"".join(b" " if byte.isspace() else byte.lower() for byte in _BYTES)
 SPLIT_AT_PUNCTUATION = b"".join(
     b" " if byte.isascii() and not byte.isalnum() else byte.lower() for byte in _BYTES
