@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from candleflow.llm.bpe import Tokenizer, read_ranks
 from candleflow.llm.exact_dedup import copy_groups
 from candleflow.llm.extraction import extract_main_text
+from candleflow.llm.filter_audit import FilterAudit
 from candleflow.llm.identifiers import KINDS
+from candleflow.llm.infilling import fill_in_middle, restored_text
 from candleflow.llm.jaccard import similarity_groups
 from candleflow.llm.licence_notices import SHORT_NOTICES
 from candleflow.llm.licences import scan_licences
 from candleflow.llm.mixing import cyclic_weights, plan_mix
+from candleflow.llm.neighbours import build_index, nearest_neighbours
 from candleflow.llm.quality import fit_quality_model, score_quality
 from candleflow.llm.sanitise import sanitise
-from candleflow.llm.tables import is_held_out, read_table, training_labels
+from candleflow.llm.tables import is_held_out, read_table, stream_table, training_labels
 from candleflow.llm.toxicity import categorised_examples, fit_chain, score_toxicity
+from candleflow.runtime import scratch_table, work_folder
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +111,34 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(of_kinds(*KINDS)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, and digests of the result and of its inverse."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of applying them."""
+    audit = FilterAudit(spark, work_folder(spark, "filter-audit"))
+    audit.update(
+        stream_table(spark, data_dir, "documents"),
+        read_table(spark, data_dir, "labels"),
+        expected_docs=read_table(spark, data_dir, "documents").count(),
+    )
+    return audit.report()
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = scratch_table(build_index(vectors), "vector-index")
+    return nearest_neighbours(index, vectors.filter(F.col("vec_id") % 100 == 0))

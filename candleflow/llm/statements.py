@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what two of the queries return, over a view named ``documents``."""
+"""Plain DuckDB statements of what some queries return, over views named like the tables."""
 
 EXACT_COPIES = r"""
 WITH hashed AS (
@@ -50,3 +50,69 @@ SELECT doc_id, n_shingles, min(origin) AS component_id, count(*) AS component_si
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
+
+INFILLED_TEXTS = r"""
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS whole,
+    regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+    [('0x' || substr(sha256('1:' || doc_id), 8 * k + 1, 8))::BIGINT FOR k IN range(4)] AS draws
+  FROM documents
+),
+cut AS (
+  SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+    coalesce(array_to_string(units[:cuts[1]], ''), '') AS front,
+    coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+    coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS back,
+    CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+      WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn
+)
+SELECT doc_id, n, form,
+  if(form = 'plain', NULL, length(front)) AS prefix_chars,
+  if(form = 'plain', NULL, length(middle)) AS middle_chars,
+  sha256(CASE form WHEN 'psm' THEN '<P>' || front || '<S>' || back || '<M>' || middle
+    WHEN 'spm' THEN '<S>' || back || '<P>' || front || '<M>' || middle
+    ELSE whole END) AS output_sha256,
+  sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+    regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+),
+judged AS MATERIALIZED (
+  SELECT part, quality, toxic, list_distinct([
+    if(len(words) < 200, 'A', NULL),
+    if(100 * list_unique(words) < 50 * len(words), 'B', NULL),
+    if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', NULL),
+    if(regexp_matches(whole, '[#$%&*|]'), 'D', NULL),
+    if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', NULL)
+  ]) AS failed
+  FROM worded LEFT JOIN labels USING (doc_id)
+),
+orders(filter_order) AS (
+  SELECT ''
+  UNION ALL
+  SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS names(letter)
+  WHERE NOT contains(filter_order, letter)
+),
+steps AS (
+  SELECT *, filter_order[step] AS letter, list_contains(failed, letter) AS fails,
+    list_has_any(failed, split(filter_order, '')[:step - 1]) AS is_gone
+  FROM judged, orders, range(1, 6) AS numbers(step)
+  WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+  count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+  count(*) FILTER (fails AND NOT is_gone) AS removed,
+  count(*) FILTER (fails AND is_gone) AS redundant,
+  count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+  count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+  count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost,
+  (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""
