@@ -7,7 +7,7 @@ from candleflow.functions import clock, names
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.skew import top_places
 from candleflow.operators.timeline import HOURS, Timeline, latest
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, gathered_checkpoint
 from candleflow.schema import BAR_KEY, SERIES, TIME
 
 TRADING = "TRADING"
@@ -81,7 +81,7 @@ def snapshot_listings(entries: DataFrame) -> DataFrame:
 
 def current_listings(entries: DataFrame) -> DataFrame:
     """The listings of each market's newest snapshot that has any."""
-    entries = checkpoint(entries)
+    entries = gathered_checkpoint(entries)
     # One row per market, however large the catalogs are.
     newest = entries.groupBy("market").agg(F.max("fetched_at").alias("fetched_at"))
     return snapshot_listings(entries.join(F.broadcast(newest), list(SNAPSHOT), "left_semi"))

@@ -18,7 +18,7 @@ from candleflow.operators.backfill import restart_day
 from candleflow.operators.minutes import CROWDED_DAY_LINES, keep_best
 from candleflow.operators.skew import join_lookup
 from candleflow.operators.timeline import MINUTES, last_known
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, measured
 from candleflow.schema import BAR_KEY, HOURLY_VALUES, SERIES, TIME
 
 _OLDEST_VERSION = -(2**63)
@@ -136,17 +136,17 @@ def seeded_minutes(
     batch = join_lookup(bars, points, SERIES, "left", spread_by=[TIME]).filter(
         F.col(TIME) >= F.coalesce("start", cold_start)
     )
-    series = checkpoint(
+    series = (
         MINUTES.index(batch)
         .groupBy(*MINUTES.partition, "start", "seed_close")
         .agg(F.min(TIME).alias("first_minute"), F.count("*").alias("lines"))
         .groupBy(*SERIES, "start", "seed_close")
         .agg(F.min("first_minute").alias("first_minute"), F.max("lines").alias("most_lines"))
     )
+    series, found = measured(series, checkpoint, most_lines=F.zeroifnull(F.max("most_lines")))
     begins_late = F.col("seed_close").isNotNull() & (F.col("first_minute") > F.col("start"))
     seeds = series.filter(begins_late).select(
         *SERIES, F.col("start").alias(TIME), *flat_bar(F.col("seed_close"))
     )
     seeded = batch.select(*bars.columns).unionByName(seeds, allowMissingColumns=True)
-    crowded = series.filter(F.col("most_lines") > CROWDED_DAY_LINES)
-    return keep_best(seeded, rank, is_crowded=not crowded.isEmpty())
+    return keep_best(seeded, rank, is_crowded=found["most_lines"] > CROWDED_DAY_LINES)

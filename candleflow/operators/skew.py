@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.operators.timeline import preceding, whole
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, measured
 
 # Largest lookup that is broadcast, measured as text.
 BROADCAST_BYTES = 32 << 20
@@ -32,9 +32,9 @@ def join_lookup(
     proportion to their size. Any other key holds less than 1/``SALTED_KEYS`` of the rows.
     """
     keys = list(keys)
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
-    if size <= broadcast_bytes:
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    lookup, found = measured(lookup, checkpoint, size=size)
+    if found["size"] <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     heaviest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(SALTED_KEYS)

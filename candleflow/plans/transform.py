@@ -18,7 +18,7 @@ from candleflow.operators.resample import hourly_bars
 from candleflow.operators.skew import top_places
 from candleflow.plans.acquire import given_up
 from candleflow.plans.workspace import Workspace
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, measured
 from candleflow.schema import SERIES, TIME
 from candleflow.sources.archives import ArchiveScan, archive_rank, list_archives
 from candleflow.sources.audit import AuditLog
@@ -69,9 +69,8 @@ def stage_archives(
     A large backfill is split by series into waves of about ``WAVE_BYTES`` that are staged one
     after the other, so that a stop costs one wave and not the whole run.
     """
-    archives = checkpoint(archives)
-    size = archives.agg(F.sum("size_bytes")).first()[0] or 0
-    waves = max(1, math.ceil(size / WAVE_BYTES))
+    archives, found = measured(archives, checkpoint, size=F.zeroifnull(F.sum("size_bytes")))
+    waves = max(1, math.ceil(found["size"] / WAVE_BYTES))
     faults = []
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64(*SERIES), F.lit(waves)) == wave

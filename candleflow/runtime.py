@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any, TypeVar
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task groups or sorts this many narrow rows in less time than a shuffle takes to set up.
+FEW_ROWS = 100_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _accepted_folders: set[str] = set()
+_Result = TypeVar("_Result")
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -79,6 +84,35 @@ def scratch_table(rows: DataFrame, name: str, parent: str | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measured(
+    rows: DataFrame, save: Callable[[DataFrame], _Result], /, **metrics: Column
+) -> tuple[_Result, dict[str, Any]]:
+    """What ``save`` returns for the rows, and aggregates that are taken as they pass into it.
+
+    This spares a job for each size or emptiness that a plan depends on. ``save`` must consume all
+    rows as they are: behind a further sort or shuffle, some might be counted twice.
+    """
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return save(rows.observe(observation, *named)), observation.get
+
+
+def gathered(rows: DataFrame, count: int) -> DataFrame:
+    """Rows known to number at most ``count``. If few, they take one task and need no shuffles."""
+    return rows.coalesce(1) if count <= FEW_ROWS else rows
+
+
+def gathered_checkpoint(rows: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` of bookkeeping rows, which are counted and :func:`gathered`."""
+    saved, found = measured(rows, checkpoint, count=F.count("*"))
+    return gathered(saved, found["count"])
+
+
+def discard(rows: DataFrame) -> None:
+    """Compute rows only for their side effects, or to have them :func:`measured`."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     """Give a setting a value for a while, unless the session has one of its own."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import label_pairs
-from candleflow.runtime import checkpoint, task_count
+from candleflow.runtime import FEW_ROWS, checkpoint, gathered, measured, task_count
 from candleflow.schema import CSV_COLUMNS, HOURLY_VALUES, SERIES, TIME, value_type
 from candleflow.sources import files
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table, in_markets
@@ -47,12 +47,16 @@ class Staging:
             *CSV_COLUMNS,
             *(f"`{name}` AS `{header}`" for name, header in headers.items()),
         )
-        rows = checkpoint(rows)
+        rows, found = measured(rows, checkpoint, rows=F.count("*"))
         # A short batch gets one file and a long one several, in order.
-        ranged = rows.repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
-        writer = ranged.sortWithinPartitions(*_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
+        if found["rows"] <= FEW_ROWS:
+            dealt = rows.repartition(task_count(self.spark), *_FOLDERS)
+        else:
+            dealt = rows.repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
+        writer = dealt.sortWithinPartitions(*_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
         writer.options(**_CSV_OPTIONS).csv(target)
-        rows.select(*SERIES).distinct().write.parquet(f"{target}/{_SERIES_TABLE}")
+        series = gathered(rows.select(*SERIES), found["rows"]).distinct()
+        series.write.parquet(f"{target}/{_SERIES_TABLE}")
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 
     def read(self, markets: Sequence[str] | None = None) -> DataFrame:
