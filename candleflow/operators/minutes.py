@@ -62,25 +62,34 @@ def delivery_rank(
     return [names.is_daily_file(F.col("file_name"), suffix), *map(F.col, position)]
 
 
+def best_per_minute(bars: DataFrame, rank: Sequence[Column]) -> DataFrame:
+    """One bar per series and minute: the one with the greatest ``rank``, whole.
+
+    This is one scan and one shuffle, before which every task keeps only its own best row per
+    minute. No flood of copies can crowd a task, so none has to be looked for.
+    """
+    best_first = [column.desc() for column in rank]
+    return top_places(MINUTES.index(bars), [MINUTES.slot, *SERIES], best_first, 1).drop("place")
+
+
 def keep_best(
     bars: DataFrame,
     rank: Sequence[Column],
     crowded_lines: int = CROWDED_DAY_LINES,
     is_crowded: bool | None = None,
 ) -> DataFrame:
-    """One bar per series and minute: the one with the greatest ``rank``, whole.
+    """The rows of :func:`best_per_minute`, for jobs that go on to work on whole days.
 
     Normally this shuffles by series and day, and all later minute work reuses that shuffle and
-    its sort. If copies crowd some day, every map task first keeps only its own best row per
-    minute instead, at the price of a second shuffle later. Both plans give the same rows.
+    its sort. If copies crowd some day, they are thinned first, at the price of a second shuffle.
     Choosing takes a pass over the keys, unless the caller knows whether a day ``is_crowded``.
     """
     bars = MINUTES.index(bars)
-    best_first = [column.desc() for column in rank]
     if is_crowded is None:
         is_crowded = _has_crowded_day(bars, crowded_lines)
     if is_crowded:
-        return top_places(bars, [MINUTES.slot, *SERIES], best_first, 1).drop("place")
+        return best_per_minute(bars, rank)
+    best_first = [column.desc() for column in rank]
     day = Window.partitionBy(*MINUTES.partition).orderBy(MINUTES.slot, *best_first)
     is_repeat = F.lag(MINUTES.slot).over(day).eqNullSafe(F.col(MINUTES.slot))
     return bars.withColumn("is_repeat", is_repeat).filter(~F.col("is_repeat")).drop("is_repeat")

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.operators import gaps, indicators, quality, resample, rollups
-from candleflow.operators.minutes import fill_minutes, usable_bars, with_average_prices
-from candleflow.plans.transform import accept_minutes
+from candleflow.operators.minutes import (
+    best_per_minute,
+    delivery_rank,
+    fill_minutes,
+    usable_bars,
+    with_average_prices,
+)
+from candleflow.plans.transform import accept_minutes, set_aside_unusable
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import AVERAGES, BAR_KEY, MINUTE_COLUMNS, MINUTE_VALUES
@@ -17,7 +23,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning delivery of every minute; rows with unusable times are set aside."""
-    minutes = accept_minutes(_raw(spark, data_dir), Workspace.create(spark, "dedup").audit)
+    raw = _raw(spark, data_dir)
+    set_aside_unusable(raw, Workspace.create(spark, "dedup").audit)
+    minutes = best_per_minute(usable_bars(raw), delivery_rank())
     return minutes.select(*MINUTE_COLUMNS, "file_name", "line_no")
 
 
