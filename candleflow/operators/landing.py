@@ -95,12 +95,11 @@ def checksum_verdict(digest: Column, listed: Column) -> Column:
     )
 
 
-def verify_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
+def verify_checksums(digests: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Each archive's digest, the digest that its own market's sidecar lists, and the verdict."""
     listed = listed_digests(sidecars).select(*FILE, "listed_digest")
     return (
-        archive_digests(archives)
-        .select(*FILE, "size_bytes", "digest")
+        digests.select(*FILE, "size_bytes", "digest")
         .join(listed, list(FILE), "left")
         .withColumn("verdict", checksum_verdict(F.col("digest"), F.col("listed_digest")))
     )
@@ -116,6 +115,12 @@ def is_not_found() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_NOT_FOUND)
 
 
+def completed_downloads(tries: DataFrame) -> DataFrame:
+    """When each file last ``landed_at`` by a log of tries, which does not know ``size_bytes``."""
+    latest = tries.filter(is_success()).groupBy(*FILE).agg(F.max("tried_at").alias("landed_at"))
+    return latest.withColumn("size_bytes", F.lit(None).cast("bigint"))
+
+
 def fetch_outcomes(tries: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
     """One outcome per download: ``success``, ``failed``, or ``stopped`` before its last try.
 

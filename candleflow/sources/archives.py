@@ -1,13 +1,12 @@
 """Zipped minute files: unpacking, parsing, and finding the archives that are faulty."""
 
-import hashlib
-import io
 import zipfile
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from functools import cached_property, partial, reduce
 from operator import or_
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +18,14 @@ from candleflow.functions.numbers import DECIMAL, INTEGER, finite
 from candleflow.operators.landing import with_symbol
 from candleflow.operators.minutes import canonical_bars, delivery_rank
 from candleflow.operators.skew import join_lookup
-from candleflow.runtime import checkpoint, scratch_table
+from candleflow.runtime import gathered_checkpoint, measured, scratch_table
 from candleflow.schema import FILE, MINUTE_VALUES, RAW_FIELDS, SERIES, TIME
 from candleflow.sources import files
+from candleflow.sources.listing import in_folder, list_files
 
 # A member's first line is a header if it contains one of these words.
 HEADER_WORDS = ("open", "high", "low", "close")
-UNVERIFIED = ("no_sidecar", "mismatch")
+UNVERIFIED = ("no_file", "no_sidecar", "mismatch")
 # An archive is reported under the first of these faults that occurs anywhere in it.
 FAULTS = (*UNVERIFIED, "unreadable", "empty", "bad_header", "field_count", "bad_number", "bad_time")
 # Archives that unpack to more than this are checked in a first pass instead of being held.
@@ -38,14 +38,14 @@ def list_archives(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
     """The listing of a landing folder's archives."""
-    return files.list_files(spark, folder, f"*{names.ARCHIVE_SUFFIX}", markets)
+    return list_files(spark, folder, f"*{names.ARCHIVE_SUFFIX}", markets)
 
 
 def list_sidecars(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
     """The listing of a landing folder's checksum sidecars."""
-    return files.list_files(spark, folder, f"*{names.SIDECAR_SUFFIX}", markets)
+    return list_files(spark, folder, f"*{names.SIDECAR_SUFFIX}", markets)
 
 
 def read_sidecars(listing: DataFrame) -> DataFrame:
@@ -59,11 +59,11 @@ def listed_digest(sidecar: bytes | None) -> str | None:
     return words[0].decode(errors="replace") if words else None
 
 
-def _verdict(path: str, content: bytes) -> str:
+def _verdict(path: str, digest: str) -> str:
     """How an archive compares with the sidecar that lies next to it."""
     with suppress(FileNotFoundError):
         if listed := listed_digest(files.read_bytes(path + names.SIDECAR_SUFFIX)):
-            return "match" if listed == hashlib.sha256(content).hexdigest() else "mismatch"
+            return "match" if listed == digest else "mismatch"
     return "no_sidecar"
 
 
@@ -74,9 +74,9 @@ def verify_named(archives: DataFrame, folder: str) -> DataFrame:
     """
 
     def verify(file: files.File) -> Iterator[dict]:
-        with suppress(FileNotFoundError):
-            content = file.read()
-            yield {"size_bytes": len(content), "verdict": _verdict(file.path, content)}
+        with suppress(FileNotFoundError), file.open() as stream:
+            found = files.size_and_digest(stream)
+            yield found | {"verdict": _verdict(file.path, found["digest"])}
 
     sidecar_name = F.concat("file_name", F.lit(names.SIDECAR_SUFFIX))
     located = archives.filter(files.is_usable_name(sidecar_name)).transform(in_folder, folder)
@@ -85,11 +85,6 @@ def verify_named(archives: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def in_folder(archives: DataFrame, folder: str) -> DataFrame:
-    """Add the ``path`` that each named archive has in a landing folder."""
-    return archives.withColumn("path", F.concat_ws("/", F.lit(folder), *FILE))
-
-
 def archive_rank() -> list[Column]:
     """What decides between versions of a minute that come from archives."""
     return delivery_rank(names.ARCHIVE_SUFFIX, ("file_name", "member", "line_no"))
@@ -109,17 +104,27 @@ def _member_pieces(archive: zipfile.ZipFile) -> Iterator[dict]:
             yield {"member": name, "reason": "empty"}
 
 
-def _archive_pieces(file: files.File, verify: bool) -> Iterable[dict]:
+def _archive_pieces(file: files.File, verify: bool) -> Iterator[dict]:
+    with ExitStack() as opened:
+        try:
+            stream = opened.enter_context(file.open())
+        except FileNotFoundError:
+            if not verify:
+                raise
+            yield {"reason": "no_file"}
+            return
+        verdict = verify and _verdict(file.path, files.size_and_digest(stream)["digest"])
+        yield from [{"reason": verdict}] if verdict in UNVERIFIED else _unpacked(stream)
+
+
+def _unpacked(stream: BinaryIO) -> Iterable[dict]:
     """All of an archive's text or none of it: nothing is handed on before the end has been read."""
-    content = file.read()
-    if verify and (verdict := _verdict(file.path, content)) != "match":
-        return [{"reason": verdict}]
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(stream)
         if sum(info.file_size for info in archive.infolist()) <= HELD_BYTES:
             return list(_member_pieces(archive))
         deque(_member_pieces(archive), maxlen=0)
-    except MemoryError:
+    except (MemoryError, files.StorageError):
         raise
     except Exception:
         # Damaged bytes surface as almost any error type, depending on the decompressor.
@@ -131,7 +136,7 @@ def archive_lines(archives: DataFrame, verify: bool = False) -> DataFrame:
     """The numbered lines of all members of archives that are given by ``path`` or ``content``.
 
     An unreadable archive, and an empty archive or member, gives a row with only a ``reason``. With
-    ``verify``, so does an archive that does not match its sidecar; it is hashed in the same read.
+    ``verify``, so does an archive that is gone or does not match its sidecar.
     """
     read = partial(_archive_pieces, verify=verify)
     pieces = files.map_text_files(archives, read, "member", "reason")
@@ -189,7 +194,8 @@ class ArchiveScan:
     ):
         self._unit = unit
         parsed = parse_lines(archive_lines(archives, verify), unit).drop("close_time", "ignore")
-        self._parsed = scratch_table(parsed, "parsed-lines", scratch)
+        save = partial(scratch_table, name="parsed-lines", parent=scratch)
+        self._parsed, self._found = measured(parsed, save, rejects=F.count("reason"))
 
     @property
     def rejects(self) -> DataFrame:
@@ -201,12 +207,14 @@ class ArchiveScan:
     def faults(self) -> DataFrame:
         """One row per faulty archive, with its ``symbol`` and foremost ``reason``."""
         severity = F.array_position(F.lit(list(FAULTS)), F.col("reason"))
-        return checkpoint(
-            self.rejects.groupBy(*FILE, "symbol").agg(F.min_by("reason", severity).alias("reason"))
-        )
+        faults = self.rejects.groupBy(*FILE, "symbol")
+        faults = faults.agg(F.min_by("reason", severity).alias("reason"))
+        return gathered_checkpoint(faults) if self._found["rejects"] else faults.limit(0)
 
     def _rows_without(self, keys: Sequence[str]) -> DataFrame:
         rows = self._parsed.drop("reason", "line")
+        if not self._found["rejects"]:
+            return rows
         faulty = self.faults.select(*keys).distinct()
         return join_lookup(rows, faulty, keys, "left_anti", spread_by=ARCHIVE_LINE)
 

@@ -4,7 +4,6 @@ Columns differ from file to file. So a row holds its ``labels`` as a map from na
 non-empty text of any columns that users have added as the map ``other_fields``.
 """
 
-import io
 from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -29,6 +28,7 @@ from candleflow.schema import (
     value_type,
 )
 from candleflow.sources import files
+from candleflow.sources.listing import list_files
 
 ENCODING = "gbk"
 # "Hourly quotes".
@@ -48,7 +48,7 @@ def list_history_files(
     spark: SparkSession, folder: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
     """The listing of a history folder, with each file's dashed ``symbol``."""
-    return _with_symbol(files.list_files(spark, folder, f"*{names.CSV_SUFFIX}", markets))
+    return _with_symbol(list_files(spark, folder, f"*{names.CSV_SUFFIX}", markets))
 
 
 def _with_symbol(rows: DataFrame) -> DataFrame:
@@ -57,21 +57,21 @@ def _with_symbol(rows: DataFrame) -> DataFrame:
 
 def _file_pieces(file: files.File) -> Iterator[dict]:
     """One record for the file itself and, if it is usable, its data lines in pieces."""
-    content = file.read()
-    try:
-        deque(files.text_pieces(io.BytesIO(content), ENCODING), maxlen=0)
-    except UnicodeDecodeError:
-        yield {"reason": "undecodable"}
-        return
-    stream = io.BytesIO(content)
-    stream.readline()
-    header = stream.readline().decode(ENCODING).removesuffix("\r\n").removesuffix("\n")
-    if TIME not in header.split(","):
-        yield {"reason": "no_header"}
-        return
-    yield {"header": header}
-    for piece in files.text_pieces(stream, ENCODING, _FIRST_DATA_LINE):
-        yield {"header": header, **piece}
+    with file.open() as stream:
+        try:
+            deque(files.text_pieces(stream, ENCODING), maxlen=0)
+        except UnicodeDecodeError:
+            yield {"reason": "undecodable"}
+            return
+        stream.seek(0)
+        stream.readline()
+        header = stream.readline().decode(ENCODING).removesuffix("\r\n").removesuffix("\n")
+        if TIME not in header.split(","):
+            yield {"reason": "no_header"}
+            return
+        yield {"header": header}
+        for piece in files.text_pieces(stream, ENCODING, _FIRST_DATA_LINE):
+            yield {"header": header, **piece}
 
 
 def _parse_label(text: Column) -> Column:

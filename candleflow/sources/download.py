@@ -1,24 +1,25 @@
 """Fetching the archives of a manifest, with their checksum sidecars, on the executors."""
 
-import hashlib
 import http.client
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candleflow.functions.names import SIDECAR_SUFFIX
 from candleflow.operators.landing import HTTP_NOT_FOUND, MAX_CHECKS, MAX_TRIES, checksum_verdict
-from candleflow.runtime import checkpoint, task_count
+from candleflow.runtime import gathered_checkpoint, task_count
 from candleflow.schema import FILE
 from candleflow.sources import files
 from candleflow.sources.archives import listed_digest
@@ -60,7 +61,7 @@ _OUTCOMES = pa.schema(
 class Source(Protocol):
     """Where archives come from."""
 
-    def read(self, market: str, file_name: str, url: str) -> bytes:
+    def pieces(self, market: str, file_name: str, url: str) -> Iterable[bytes]:
         """The file's bytes. ``FileNotFoundError`` is final; any other ``OSError`` is retried."""
 
 
@@ -79,11 +80,15 @@ class HttpSource:
     def __reduce__(self) -> tuple:
         return HttpSource, (self.proxies, self.timeout_seconds)
 
-    def read(self, market: str, file_name: str, url: str) -> bytes:
+    def pieces(self, market: str, file_name: str, url: str) -> Iterable[bytes]:
         address = urllib.parse.quote(url, safe=_URL_SYNTAX)
         try:
             with self._opener.open(address, timeout=self.timeout_seconds) as answer:
-                return answer.read()
+                while piece := answer.read(files.PIECE_BYTES):
+                    yield piece
+                # Read in pieces, an answer that is cut off just ends, with some length still due.
+                if getattr(answer, "length", None):
+                    raise http.client.IncompleteRead(b"", answer.length)
         except urllib.error.URLError as error:
             is_absent = getattr(error, "code", None) == HTTP_NOT_FOUND
             if is_absent or isinstance(error.reason, FileNotFoundError):
@@ -99,16 +104,16 @@ class MirrorSource:
 
     folder: str
 
-    def read(self, market: str, file_name: str, url: str) -> bytes:
-        return files.read_bytes(files.file_uri(self.folder, market, file_name))
+    def pieces(self, market: str, file_name: str, url: str) -> Iterable[bytes]:
+        return files.read_pieces(files.file_uri(self.folder, market, file_name))
 
 
 class Download(NamedTuple):
-    """How one download ended, and its bytes if it succeeded."""
+    """How one download ended, and what it brought if it succeeded."""
 
     status: str
     attempts: int
-    content: bytes | None = None
+    content: bytes | files.Draft | None = None
 
 
 @dataclass(frozen=True)
@@ -127,7 +132,8 @@ class Fetcher:
 
         An archive enters ``landing`` only once it matches its sidecar, so whatever reads that
         folder can trust it; one that never matches is put in ``held``. Files appear whole or not
-        at all, which makes a repeated task harmless.
+        at all, which makes a repeated task harmless. An archive is hashed as it streams to storage
+        under a temporary name, and is never held in memory.
         """
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,18 +146,24 @@ class Fetcher:
                     yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOMES)
 
         verdict = checksum_verdict(F.col("digest"), F.col("listed_digest"))
-        return checkpoint(
+        return gathered_checkpoint(
             manifest.select(*FILE, "symbol", "url", "checksum_url")
             .repartition(self.tasks or task_count(manifest.sparkSession), *FILE)
-            .mapInArrow(fetch, files.spark_schema(_OUTCOMES))
+            .mapInArrow(fetch, from_arrow_schema(_OUTCOMES))
             .withColumn("verdict", F.when(F.col("status") == SUCCESS, verdict))
         )
 
-    def download(self, market: str, file_name: str, url: str) -> Download:
-        """Read one file, pausing longer after each failed try."""
+    def download(
+        self,
+        market: str,
+        file_name: str,
+        url: str,
+        keep: Callable[[Iterable[bytes]], bytes | files.Draft] = b"".join,
+    ) -> Download:
+        """Read one file, by default into memory, pausing longer after each failed try."""
         for attempt in range(1, self.max_tries + 1):
             try:
-                return Download(SUCCESS, attempt, self.source.read(market, file_name, url))
+                return Download(SUCCESS, attempt, keep(self.source.pieces(market, file_name, url)))
             except (FileNotFoundError, files.UnusableName):
                 return Download(NOT_FOUND, -1)
             except OSError:
@@ -167,28 +179,41 @@ class Fetcher:
             return {
                 **row, "status": NOT_FOUND, "attempts": -1, "checks": 0, "refusal": files.BAD_NAME
             }
-        archive = self.download(market, name, row["url"])
-        outcome = {**row, "status": archive.status, "attempts": archive.attempts, "checks": 0}
+        with ExitStack() as drafts:
+
+            def to_draft(pieces: Iterable[bytes]) -> files.Draft:
+                draft = drafts.enter_context(files.Draft(f"{landing}/{market}"))
+                for piece in pieces:
+                    draft.write(piece)
+                return draft
+
+            fetch = partial(self.download, market, name, row["url"], to_draft)
+            return row | self._check_and_place(fetch, row, landing, held)
+
+    def _check_and_place(
+        self, fetch: Callable[[], Download], row: dict, landing: str, held: str
+    ) -> dict:
+        market, name, archive = row["market"], row["file_name"], fetch()
+        outcome = {"status": archive.status, "attempts": archive.attempts, "checks": 0}
         if archive.status != SUCCESS:
             return outcome
 
+        draft = archive.content
         for checks in range(1, self.max_checks + 1):
-            if checks > 1 and (again := self.download(market, name, row["url"])).status == SUCCESS:
-                archive = again
+            if checks > 1:
+                draft = fetch().content or draft
             sidecar = self.download(market, name + SIDECAR_SUFFIX, row["checksum_url"])
-            listed = listed_digest(sidecar.content)
-            digest = hashlib.sha256(archive.content).hexdigest()
-            if digest == listed:
+            if (listed := listed_digest(sidecar.content)) == draft.digest:
                 break
 
-        target = files.file_uri(landing if digest == listed else held, market, name)
+        target = files.file_uri(landing if listed == draft.digest else held, market, name)
         if sidecar.status == SUCCESS:
             files.write_bytes(target + SIDECAR_SUFFIX, sidecar.content)
-        files.write_bytes(target, archive.content)
+        draft.publish(target)
         return outcome | {
-            "size_bytes": len(archive.content),
+            "size_bytes": draft.size_bytes,
             "checks": checks,
-            "digest": digest,
+            "digest": draft.digest,
             "listed_digest": listed,
             "sidecar_status": sidecar.status,
             "sidecar_attempts": sidecar.attempts,

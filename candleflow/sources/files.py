@@ -1,28 +1,29 @@
-"""Whole files in a folder per market, ``<folder>/<market>/<file_name>``, as tables.
+"""Single files on shared storage, and tables of files that lie in a folder per market.
 
-The listing is a table of its own, so joins can narrow it before a byte is read. Unlike Spark's
-``binaryFile`` source it also shows empty files, which must be reported rather than overlooked.
-Folders are local paths or URIs of shared storage (``hdfs://``, ``s3a://``, ``gs://``).
+Folders are local paths or URIs of shared storage (``hdfs://``, ``s3a://``, ``gs://``). Files are
+read and written as streams, so a task's memory does not depend on their size. Nothing is ever
+removed that this process did not make itself.
 """
 
+import hashlib
+import io
 import os
 import posixpath
 import re
 import uuid
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
-from fnmatch import fnmatchcase
+from datetime import timedelta
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from candleflow.runtime import default_setting, scratch_table, task_count
+from candleflow.runtime import default_setting, discard, measured, task_count
 from candleflow.schema import FILE
-from candleflow.sources.tables import empty_table
 
 # Tasks hand text and bytes to Spark in pieces and batches of about these sizes.
 PIECE_BYTES = 1 << 20
@@ -35,10 +36,8 @@ BAD_NAME = "bad_name"
 _NAME_BYTES = 255
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?/?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
-LISTING = pa.schema(
-    {"market": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "path": pa.string()}
-)
-_SHARDS_PER_MARKET = 32
+# A claim to a name that is this much older than one's own was left by a writer that died.
+_CLAIM_LIFE = timedelta(minutes=10)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,33 +45,87 @@ class UnusableName(ValueError):
     """A name from the data that no file can have."""
 
 
+class StorageError(RuntimeError):
+    """The storage failed. This is no ``OSError``, so that it cannot pass for a damaged file."""
+
+
 class File(NamedTuple):
     """A file that is given by its ``path``, or by its ``content`` alone."""
 
     path: str | None
-    content: bytes | None
+    content: bytes | None = None
+
+    @contextmanager
+    def open(self) -> Iterator[BinaryIO]:
+        """A seekable stream; raises ``FileNotFoundError`` if there is no such file."""
+        if self.content is not None:
+            yield io.BytesIO(self.content)
+            return
+        system, path = _resolve(self.path)
+        with system.open_input_file(path) as stream:
+            # A small file takes one request, however often its reader then seeks.
+            if stream.size() <= PIECE_BYTES:
+                yield io.BytesIO(stream.read())
+            else:
+                yield io.BufferedReader(_RawReader(stream), PIECE_BYTES)
+
+
+class _RawReader(io.RawIOBase):
+    def __init__(self, stream: pa.NativeFile):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._stream.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _storage_errors():
+            return self._stream.readinto(buffer)
 
-    def read(self) -> bytes:
-        """The content; raises ``FileNotFoundError`` if there is no such file."""
-        return read_bytes(self.path) if self.content is None else self.content
+
+@contextmanager
+def _storage_errors() -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise StorageError(str(error)) from error
 
 
-class _Connections(dict[tuple[str, str], fs.FileSystem]):
-    """Open file systems. They stay behind when task code is shipped; each task opens its own."""
+class _PerProcess(dict):
+    """State that stays behind when task code is shipped; each task starts with its own."""
 
     def __reduce__(self) -> tuple:
         return dict, ()
 
 
-_connections = _Connections()
+_connections: dict[tuple[str, str], fs.FileSystem] = _PerProcess()
+_made_here: dict[str, bool] = _PerProcess()
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def split_uri(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and path. A local path has the scheme ``file``, and is made absolute."""
     match = _URI.fullmatch(uri)
     if not match or match["scheme"] == "file":
-        return fs.LocalFileSystem(), os.path.abspath(f"/{match['path']}" if match else uri)
+        return "file", "", os.path.abspath(f"/{match['path']}" if match else uri)
     scheme, authority, path = match.groups(default="")
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return _ARROW_SCHEMES.get(scheme, scheme), authority, path
+
+
+def mounted_path(uri: str) -> str | None:
+    """The path under which the operating system knows a file, if it does."""
+    scheme, _, path = split_uri(uri)
+    return path if scheme == "file" else None
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, authority, path = split_uri(uri)
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
     if (scheme, authority) not in _connections:
         system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         _connections[scheme, authority] = fs.SubTreeFileSystem(root, system)
@@ -93,11 +146,25 @@ def is_usable_name(name: Column) -> Column:
     return ~is_special & (F.octet_length(name) <= _NAME_BYTES)
 
 
-def read_bytes(uri: str) -> bytes:
-    """A file's content; raises ``FileNotFoundError`` if there is none."""
+def read_pieces(uri: str) -> Iterator[bytes]:
+    """A file's content, a piece at a time; raises ``FileNotFoundError`` if there is none."""
     system, path = _resolve(uri)
     with system.open_input_file(path) as stream:
-        return stream.read()
+        size = stream.size()
+        for start in range(0, size, PIECE_BYTES):
+            yield stream.read(min(PIECE_BYTES, size - start))
+
+
+def read_bytes(uri: str) -> bytes:
+    """A small file's whole content; raises ``FileNotFoundError`` if there is none."""
+    return b"".join(read_pieces(uri))
+
+
+def size_and_digest(stream: BinaryIO) -> dict:
+    """``size_bytes`` and SHA-256 ``digest`` of a seekable stream."""
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(0)
+    return {"size_bytes": size, "digest": hashlib.file_digest(stream, "sha256").hexdigest()}
 
 
 def read_note(uri: str) -> str | None:
@@ -107,16 +174,55 @@ def read_note(uri: str) -> str | None:
     return None
 
 
+class Draft(AbstractContextManager):
+    """A new file in ``folder`` under a temporary name. It is removed unless it gets a final one."""
+
+    def __init__(self, folder: str):
+        self.uri = f"{folder}/.{uuid.uuid4().hex}.part"
+        self.size_bytes, self._digest, self._stream = 0, hashlib.sha256(), None
+        self._system, self._path = _resolve(self.uri)
+
+    @property
+    def digest(self) -> str:
+        """The SHA-256 of what was written."""
+        return self._digest.hexdigest()
+
+    def stream(self) -> BinaryIO:
+        """The open file. It is created only now."""
+        if self._stream is None:
+            self._system.create_dir(posixpath.dirname(self._path))
+            self._stream = self._system.open_output_stream(self._path, compression=None)
+        return self._stream
+
+    def write(self, piece: bytes) -> None:
+        """Append to the file, its size and its digest."""
+        with _storage_errors():
+            self.stream().write(piece)
+        self.size_bytes += len(piece)
+        self._digest.update(piece)
+
+    def publish(self, uri: str) -> None:
+        """Give the file its final name on the same storage, in place of any that has it."""
+        _, path = _resolve(uri)
+        self.stream().close()
+        if posixpath.dirname(path) != posixpath.dirname(self._path):
+            self._system.create_dir(posixpath.dirname(path))
+        self._system.move(self._path, path)
+        self._stream = None
+
+    def __exit__(self, *_error: object) -> None:
+        if self._stream is not None:
+            self._stream.close()
+            self._system.delete_file(self._path)
+            self._stream = None
+
+
 @contextmanager
 def replacing(uri: str) -> Iterator[BinaryIO]:
     """Write a file under a temporary name, and give it its final name only once it is whole."""
-    system, path = _resolve(uri)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    system.move(draft, path)
+    with Draft(posixpath.dirname(uri)) as draft:
+        yield draft.stream()
+        draft.publish(uri)
 
 
 def write_bytes(uri: str, content: bytes) -> None:
@@ -125,25 +231,87 @@ def write_bytes(uri: str, content: bytes) -> None:
         stream.write(content)
 
 
+def create_new(uri: str, content: bytes) -> None:
+    """Create a file in one step, or raise ``FileExistsError``. Of rivals, at most one succeeds."""
+    if path := mounted_path(uri):
+        with Draft(posixpath.dirname(uri)) as draft:
+            draft.write(content)
+            draft.stream().close()
+            os.link(mounted_path(draft.uri), path)
+    else:
+        with _claiming(uri):
+            write_bytes(uri, content)
+    _made_here[uri] = True
+
+
+@contextmanager
+def _claiming(uri: str) -> Iterator[None]:
+    """Hold an unused name on storage that cannot refuse to replace a file.
+
+    Each writer posts a claim before it looks for others, so of any two at least one sees the other.
+    """
+    folder, name = posixpath.split(uri)
+    claim = new_name(f"{folder}/_claims", f"{name}-")
+    write_bytes(claim, b"")
+    try:
+        since = file_info(claim).mtime - _CLAIM_LIFE
+        claims = (entry for entry in entries(f"{folder}/_claims") if entry.mtime >= since)
+        if sum(entry.base_name.startswith(f"{name}-") for entry in claims) > 1 or file_info(uri):
+            raise FileExistsError(uri)
+        yield
+    finally:
+        remove_own(claim)
+
+
+def new_name(parent: str, prefix: str = "") -> str:
+    """A random name for a file or folder that this process is about to make."""
+    uri = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    _made_here[uri] = True
+    return uri
+
+
+def remove_own(uri: str, *inside: str) -> bool:
+    """Remove what this process made at ``uri``, or one path ``inside`` it; say whether it may.
+
+    Only names from :func:`new_name` and :func:`create_new` qualify. Anything else stays.
+    """
+    if uri not in _made_here or any(name in ("", "..") or "/" in name for name in inside):
+        return False
+    system, path = _resolve("/".join([uri, *inside]))
+    kind = system.get_file_info(path).type
+    if kind == fs.FileType.Directory:
+        system.delete_dir(path)
+    elif kind == fs.FileType.File:
+        system.delete_file(path)
+    if not inside:
+        _made_here.pop(uri, None)
+    return True
+
+
 @contextmanager
 def temporary_folder(parent: str, prefix: str) -> Iterator[str]:
     """A new folder of a random name. It is removed after use, but kept if the work fails."""
-    uri = f"{parent}/{prefix}{uuid.uuid4().hex}"
-    system, path = _resolve(uri)
-    system.create_dir(path)
+    uri = new_name(parent, prefix)
     yield uri
-    system.delete_dir(path)
+    remove_own(uri)
+
+
+def file_info(uri: str) -> fs.FileInfo | None:
+    """A file's size and time of change, or None if there is no such file."""
+    system, path = _resolve(uri)
+    info = system.get_file_info(path)
+    return info if info.is_file else None
 
 
-def _entries(folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
+def entries(folder: str) -> list[fs.FileInfo]:
+    """All that lies directly in a folder, at once; nothing if it does not exist."""
     system, path = _resolve(folder)
-    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry for entry in found if entry.type == kind]
+    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
 def subfolders(folder: str) -> list[str]:
     """Names of a folder's direct subfolders, sorted; none if it does not exist."""
-    return sorted(entry.base_name for entry in _entries(folder, fs.FileType.Directory))
+    return sorted(info.base_name for info in entries(folder) if info.type == fs.FileType.Directory)
 
 
 def batched_discovery(spark: SparkSession) -> AbstractContextManager:
@@ -151,12 +319,6 @@ def batched_discovery(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _LISTING_TASKS, task_count(spark))
 
 
-def spark_schema(schema: pa.Schema) -> str:
-    """The SQL declaration of a flat Arrow schema."""
-    types = {pa.string(): "string", pa.binary(): "binary", pa.int32(): "int", pa.int64(): "bigint"}
-    return ", ".join(f"{field.name} {types[field.type]}" for field in schema)
-
-
 def in_batches(records: Iterator[dict], schema: pa.Schema, weigh: str) -> Iterator[pa.RecordBatch]:
     """Gather records into Arrow batches, bounded by the length of their field ``weigh``."""
     pending, size = [], 0
@@ -170,63 +332,6 @@ def in_batches(records: Iterator[dict], schema: pa.Schema, weigh: str) -> Iterat
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-class ListingShard(NamedTuple):
-    """The files of one market whose names hash to ``number`` of ``count``."""
-
-    market: str
-    number: int = 0
-    count: int = 1
-
-    def names(self, folder: str, pattern: str) -> Iterator[tuple[str, Callable[[], int]]]:
-        """Each matching file's name, and a way to get its size. A mounted folder is streamed."""
-        system, path = _resolve(f"{folder}/{self.market}")
-        if isinstance(system, fs.LocalFileSystem):
-            entries = (entry for entry in os.scandir(path) if entry.is_file())
-            found = ((entry.name, lambda entry=entry: entry.stat().st_size) for entry in entries)
-        else:
-            infos = _entries(f"{folder}/{self.market}", fs.FileType.File)
-            found = ((info.base_name, lambda info=info: info.size) for info in infos)
-        for name, size in found:
-            if zlib.crc32(name.encode()) % self.count == self.number and fnmatchcase(name, pattern):
-                yield name, size
-
-    def records(self, folder: str, pattern: str) -> Iterator[dict]:
-        """The shard's rows of a listing."""
-        for name, size in self.names(folder, pattern):
-            path = f"{folder}/{self.market}/{name}"
-            yield {"market": self.market, "file_name": name, "size_bytes": size(), "path": path}
-
-
-def listing_shards(folder: str, markets: Sequence[str], tasks: int) -> list[ListingShard]:
-    """Split the work of a listing. Only on a mount does each file's size cost a call to share."""
-    is_mounted = isinstance(_resolve(folder)[0], fs.LocalFileSystem)
-    count = min(max(tasks // max(len(markets), 1), 1), _SHARDS_PER_MARKET) if is_mounted else 1
-    return [ListingShard(market, number, count) for market in markets for number in range(count)]
-
-
-def list_files(
-    spark: SparkSession, folder: str, pattern: str, markets: Sequence[str] | None = None
-) -> DataFrame:
-    """``market``, ``file_name``, ``size_bytes`` and ``path`` of the files that match a pattern.
-
-    The listing is taken now and saved, so later changes to the folder do not alter it and joins
-    are planned on its true size.
-    """
-    chosen = [name for name in subfolders(folder) if markets is None or name in markets]
-    if not chosen:
-        return empty_table(spark, spark_schema(LISTING))
-
-    shards = listing_shards(folder, chosen, task_count(spark))
-
-    def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from in_batches(shards[number].records(folder, pattern), LISTING, "path")
-
-    numbers = spark.range(len(shards), numPartitions=len(shards))
-    return scratch_table(numbers.mapInArrow(list_shards, spark_schema(LISTING)), "listing")
-
-
 def map_files(
     files: DataFrame,
     read: Callable[[File], Iterable[dict]],
@@ -252,14 +357,23 @@ def map_files(
         files = files.select(*FILE, "content")
     else:
         files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), "path")
-    return files.mapInArrow(convert, spark_schema(schema))
+    return files.mapInArrow(convert, from_arrow_schema(schema))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
     """``market``, ``file_name`` and ``content`` of the listed files."""
-    return map_files(
-        listing, lambda file: [{"content": file.read()}], {"content": pa.binary()}, "content"
-    )
+    fields = {"content": pa.binary()}
+    return map_files(listing, lambda file: [{"content": read_bytes(file.path)}], fields, "content")
+
+
+def with_digests(listing: DataFrame) -> DataFrame:
+    """``market``, ``file_name``, ``size_bytes`` and SHA-256 ``digest`` of the listed files."""
+
+    def measure(file: File) -> Iterator[dict]:
+        with file.open() as stream:
+            yield size_and_digest(stream)
+
+    return map_files(listing, measure, {"size_bytes": pa.int64(), "digest": pa.string()}, "digest")
 
 
 def map_text_files(
@@ -278,9 +392,9 @@ def map_text_files(
     if "size_bytes" not in files.columns:
         return pieces(files)
     size, tasks = F.col("size_bytes"), task_count(files.sparkSession)
-    largest, total = files.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
-    share = max(PIECE_BYTES, total // tasks)
-    if largest <= share:
+    _, sizes = measured(files, discard, largest=F.max(size), total=F.sum(size))
+    share = max(PIECE_BYTES, (sizes["total"] or 0) // tasks)
+    if (sizes["largest"] or 0) <= share:
         return pieces(files)
     dealt_out = pieces(files.filter(size > share)).repartition(tasks, *FILE, *labels, "first_line")
     return pieces(files.filter(size <= share)).unionByName(dealt_out)
@@ -304,13 +418,23 @@ def explode_lines(pieces: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as a file in its market's folder."""
+    """Write each row's ``content``, or copy the file at its ``path``, into its market's folder.
+
+    On a mount, files keep the ``landed_at`` time that rows have. Other storage dates them itself.
+    """
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                write_bytes(file_uri(folder, file["market"], file["file_name"]), file["content"])
+                uri = file_uri(folder, file["market"], file["file_name"])
+                with replacing(uri) as stream:
+                    for piece in read_pieces(file["path"]) if "path" in file else [file["content"]]:
+                        stream.write(piece)
+                if file.get("micros") is not None and (path := mounted_path(uri)):
+                    os.utime(path, ns=(1_000 * file["micros"],) * 2)
             yield batch.select(list(FILE))
 
-    written = files.select(*FILE, "content").mapInArrow(save, "market string, file_name string")
-    written.write.format("noop").mode("append").save()
+    columns = [*FILE, "content" if "content" in files.columns else "path"]
+    if "landed_at" in files.columns:
+        columns.append(F.unix_micros("landed_at").alias("micros"))
+    discard(files.select(*columns).mapInArrow(save, "market string, file_name string"))

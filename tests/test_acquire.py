@@ -28,18 +28,20 @@ class TroubledSource:
     def __init__(self):
         self.tries = Counter()
 
-    def read(self, market, file_name, url):
+    def pieces(self, market, file_name, url):
         assert url == f"{BASE_URL}/{file_name}"
         self.tries[file_name] += 1
         tries = self.tries[file_name]
         if file_name in ("absent.zip", "lonely.zip.CHECKSUM"):
             raise FileNotFoundError(url)
         if file_name == "down.zip" or (file_name.startswith("flaky") and tries < 3):
+            yield CONTENT[:5]
             raise ConnectionError(url)
         if file_name.endswith(".CHECKSUM"):
-            return sidecar_of(file_name, CONTENT).encode()
+            yield sidecar_of(file_name, CONTENT).encode()
+            return
         is_damaged = file_name == "damaged.zip" or (file_name == "healing.zip" and tries < 4)
-        return b"damaged" if is_damaged else CONTENT
+        yield from (CONTENT[:5], b"damaged" if is_damaged else CONTENT[5:])
 
 
 def manifest(spark, *names, market="spot"):
@@ -78,6 +80,7 @@ def test_every_kind_of_trouble_ends_in_its_outcome_and_is_logged(spark, workspac
 
     assert names_in(workspace.landing) == ["fine", "flaky", "healing"]
     assert names_in(workspace.held) == ["damaged", "lonely"]
+    assert names_in(workspace.root, "*.part") == []
     assert Path(workspace.landing, "spot", "healing.zip").read_bytes() == CONTENT
     events = workspace.audit.read("download_events").collect()
     assert {(row.symbol, row.event) for row in events} == {
@@ -141,13 +144,13 @@ def test_a_restart_opens_no_archive_that_is_staged_or_unplanned(spark, workspace
         put_archive(workspace.landing, f"{name}.zip", CONTENT)
     staged = [hourly_row(at(), symbol="staged", staged_at=at())]
     workspace.staging.write(table(spark, "staged_bars", staged))
-    read_bytes = files.read_bytes
+    open_file = files.File.open
 
-    def guarded(uri):
-        assert "staged.zip" not in uri and "unplanned.zip" not in uri
-        return read_bytes(uri)
+    def guarded(file):
+        assert "staged.zip" not in file.path and "unplanned.zip" not in file.path
+        return open_file(file)
 
-    monkeypatch.setattr(files, "read_bytes", guarded)
+    monkeypatch.setattr(files.File, "open", guarded)
     remaining = remaining_archives(manifest(spark, "staged", "landed", "missing"), workspace)
     assert [(row.symbol, row.reason) for row in remaining.collect()] == [("missing", "absent")]
     with pytest.raises(Exception, match="AssertionError"):

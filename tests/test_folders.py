@@ -1,6 +1,8 @@
 """Where work is written, and how single files are."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -56,3 +58,27 @@ def test_an_interrupted_write_leaves_the_old_file_whole(tmp_path, prefix):
         raise InterruptedError
     assert files.read_bytes(target) == b"old"
     assert files.subfolders(folder) == ["spot"]
+
+
+@pytest.mark.parametrize("prefix", ["", "mock://"])
+def test_of_rivals_for_a_name_at_most_one_succeeds(tmp_path, prefix):
+    def create(name, content):
+        with suppress(FileExistsError):
+            files.create_new(f"{prefix}{tmp_path}/{name}", content)
+            return content
+
+    assert [create("alone", content) for content in (b"a", b"b")] == [b"a", None]
+    with ThreadPoolExecutor(4) as pool:
+        for name in range(30):
+            winners = list(filter(None, pool.map(create, [name] * 4, (b"a", b"b", b"c", b"d"))))
+            text = files.read_note(f"{prefix}{tmp_path}/{name}")
+            assert winners == ([text.encode()] if text else [])
+
+
+def test_only_what_this_process_made_is_removed(tmp_path):
+    own, foreign = files.new_name(str(tmp_path)), str(tmp_path / "foreign")
+    for folder in (own, foreign):
+        files.write_bytes(f"{folder}/note", b"text")
+    assert not files.remove_own(foreign) and not files.remove_own(own, "..", "foreign")
+    assert files.remove_own(own)
+    assert files.subfolders(str(tmp_path)) == ["foreign"]
