@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import DEFAULT_GRID, BarrierGrid, label_pairs
@@ -10,8 +10,9 @@ from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.labels import with_grid_labels
 from candleflow.operators.merge import replace_tail
+from candleflow.operators.skew import join_lookup
 from candleflow.plans.workspace import Workspace
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, gathered, measured
 from candleflow.schema import CSV_COLUMNS, FILE, HOURLY_COLUMNS, SERIES, TIME
 from candleflow.sources import banner_csv, files
 from candleflow.sources.audit import AuditLog
@@ -28,16 +29,32 @@ def merge_tails(
     """Merge batches into a store and return their series. Leveraged tokens are skipped.
 
     Only the stored parts from each series' first new hour on are read and written again, so the
-    cost follows the batches and not the length of the history.
+    cost follows the batches and not the length of the history. If another writer commits in
+    between, this raises ``ConcurrentWrite`` and can simply be run again.
     """
-    batches = checkpoint(without_leveraged(batches, symbols))
-    starts = batches.groupBy(*SERIES).agg(F.min(TIME).alias("start"))
+    batches, found = measured(without_leveraged(batches, symbols), checkpoint, rows=F.count("*"))
+    starts = gathered(batches, found["rows"]).groupBy(*SERIES).agg(F.min(TIME).alias("start"))
+    store = store.snapshot()
     tails = store.tails(starts) if store.exists() else None
     stored = batches.limit(0) if tails is None else store.read(tails)
-    store.replace_parts(replace_tail(stored, batches), emptied=tails)
+    store.replace_parts(replace_tail(stored, batches), emptied=tails, new_rows=found["rows"])
     return starts.select(*SERIES)
 
 
+def merge_in_turns(
+    batches: DataFrame, store: Store, symbols: SymbolFilter = DEFAULT_FILTER
+) -> None:
+    """Merge a backlog as successive updates would have: the n-th holds each series' n-th batch."""
+    batches, batch = without_leveraged(batches, symbols), [*SERIES, "staged_at"]
+    turn = F.row_number().over(Window.partitionBy(*SERIES).orderBy("staged_at"))
+    turns = batches.select(*batch).distinct().withColumn("turn", turn)
+    turns, found = measured(turns, checkpoint, last=F.zeroifnull(F.max("turn")))
+    for number in range(1, found["last"] + 1):
+        due = turns.filter(F.col("turn") == number)
+        rows = join_lookup(batches, due, batch, "left_semi", spread_by=[TIME])
+        merge_tails(rows.select(*batches.columns), store, symbols)
+
+
 def merge_into_store(
     batches: DataFrame, store: Store, audit: AuditLog, symbols: SymbolFilter = DEFAULT_FILTER
 ) -> DataFrame:
@@ -52,7 +69,7 @@ def merge_into_store(
         F.max("last_time").alias("last_hour"),
         F.sum("rows").alias("stored_hours"),
     )
-    report = checkpoint(spans.join(merged, list(SERIES), "left_semi"))
+    report = checkpoint(spans.join(merged.hint("merge"), list(SERIES), "left_semi"))
     audit.append("merged_series", report)
     return report
 
@@ -128,7 +145,7 @@ def merge_into_files(
     scan = scan_history_files(listing, workspace.audit, ["line"])
     unreadable = scan.rejects.filter(F.col("line_no").isNull())
     if not unreadable.isEmpty():
-        originals = files.with_content(listing.join(unreadable, list(FILE), "left_semi"))
+        originals = listing.join(unreadable, list(FILE), "left_semi")
         files.write_files(originals, workspace.path("unreadable_history"))
 
     layouts = series.join(scan.headers, list(SERIES), "left")
@@ -138,7 +155,7 @@ def merge_into_files(
 
 
 def relabel(history: DataFrame, store: Store, grid: BarrierGrid = DEFAULT_GRID) -> None:
-    """Write ``history``, usually the store's own rows, back with the labels of a new grid.
+    """Write ``history``, usually read from a snapshot, back with the labels of a new grid.
 
     Bar values and the labels of other grids stay.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candleflow.functions import clock, names
 from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
-from candleflow.operators.backfill import archive_manifest, is_sentinel, restart_day, without_series
+from candleflow.operators.backfill import archive_manifest, is_sentinel, restart_day
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.merge import planned_points, restart_points, seeded_minutes
 from candleflow.operators.minutes import delivery_rank, usable_bars
@@ -22,11 +22,12 @@ from candleflow.plans.acquire import EVERYTHING, Selection, acquire, plan_series
 from candleflow.plans.merge import merge_into_files, merge_into_store
 from candleflow.plans.transform import labelled_hours, set_aside_unusable, stage, stage_archives
 from candleflow.plans.workspace import Workspace
-from candleflow.runtime import checkpoint
+from candleflow.runtime import checkpoint, gathered_checkpoint
 from candleflow.schema import BAR_KEY, SERIES, TIME
-from candleflow.sources.archives import archive_rank, in_folder
+from candleflow.sources.archives import archive_rank
 from candleflow.sources.banner_csv import DEFAULT_BANNER, history_rows, list_history_files
 from candleflow.sources.download import FAILED, SUCCESS, Fetcher
+from candleflow.sources.listing import in_folder
 from candleflow.sources.store import Store
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table
 
@@ -69,8 +70,9 @@ def refresh_from_source(
     A series with a failed, unverified or faulty archive is left out whole, because filling that
     gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
     """
-    closes = recent_closes(store, recipe.grid.horizon)
-    _stage_from_source(upstream, closes, workspace, selection, recipe)
+    before = store.snapshot()
+    closes = recent_closes(before, recipe.grid.horizon)
+    _stage_from_source(upstream, part_ends(before), closes, workspace, selection, recipe)
     batches = workspace.staging.read(selection.markets)
     return merge_into_store(batches, store, workspace.audit, selection.symbols)
 
@@ -85,7 +87,7 @@ def refresh_files_from_source(
 ) -> DataFrame:
     """Like :func:`refresh_from_source`, for a history kept as legacy files; return receipts."""
     closes = file_closes(workspace.spark, folder, selection)
-    _stage_from_source(upstream, closes, workspace, selection, recipe)
+    _stage_from_source(upstream, closes, closes, workspace, selection, recipe)
     return merge_into_files(workspace, folder, selection.markets, selection.symbols, banner)
 
 
@@ -107,17 +109,24 @@ def refresh_from_minutes(
     return merge_into_store(workspace.staging.read(), store, workspace.audit, symbols)
 
 
+def part_ends(store: Store) -> DataFrame:
+    """All that planning needs of a store: from the manifest, each part's last hour and close."""
+    if not store.exists():
+        return empty_table(store.spark, HOURLY_SCHEMA).select(*BAR_KEY, "close")
+    return store.parts().select(*SERIES, "last_time", "last_close").toDF(*BAR_KEY, "close")
+
+
 def recent_closes(store: Store, horizon: int = HORIZON) -> DataFrame:
-    """All that planning and seeding need of a store; nothing before its first run.
+    """All that seeding needs of a store; nothing before its first run.
 
     Only the parts that an update would redo are read. An earlier part is represented by one row
     from the manifest, with its last finite close.
     """
     if not store.exists():
-        return empty_table(store.spark, HOURLY_SCHEMA).select(*BAR_KEY, "close")
+        return part_ends(store)
     last_hour = F.max("last_time").over(Window.partitionBy(*SERIES))
     start = clock.midnight(restart_day(last_hour, horizon))
-    parts = checkpoint(store.parts().withColumn("is_recent", F.col("last_time") >= start))
+    parts = gathered_checkpoint(store.parts().withColumn("is_recent", F.col("last_time") >= start))
     earlier = parts.filter("NOT is_recent").select(*SERIES, "last_time", "last_close")
     return store.read(parts.filter("is_recent")).select(*BAR_KEY, "close").union(earlier)
 
@@ -132,6 +141,7 @@ def file_closes(spark: SparkSession, folder: str, selection: Selection = EVERYTH
 
 def _stage_from_source(
     upstream: Upstream,
+    ends: DataFrame,
     closes: DataFrame,
     workspace: Workspace,
     selection: Selection,
@@ -139,37 +149,38 @@ def _stage_from_source(
 ) -> None:
     horizon = recipe.grid.horizon
     planned = plan_series(
-        upstream.responses, closes, upstream.settings, selection, horizon, workspace
+        upstream.responses, ends, upstream.settings, selection, horizon, workspace
     )
     has_sentinels = selection.sentinels is not None
     points = planned_points(planned) if has_sentinels else restart_points(closes, horizon)
     outcomes = acquire(archive_manifest(planned), upstream.fetcher, workspace, selection.markets)
-    series = _download_faults(outcomes)
-    complete = (
-        outcomes.filter(F.col("status") == SUCCESS)
-        .join(series.filter(F.isnull("download_fault")), list(SERIES), "left_semi")
-        .transform(in_folder, workspace.landing)
-    )
+    outcomes = outcomes.withColumn("download_fault", _download_fault())
+    is_usable = (F.col("status") == SUCCESS) & F.isnull("download_fault")
+    complete = in_folder(outcomes.filter(is_usable), workspace.landing)
     faults = stage_archives(
         complete, workspace, lambda bars: recipe.tails(bars, archive_rank(), points), recipe.unit
     )
-    unstaged = without_series(series, workspace.staging.finished_series())
-    workspace.audit.append("skipped_series", _skip_reasons(unstaged, faults))
+    skipped = _skip_reasons(outcomes, faults, workspace.staging.finished_series())
+    workspace.audit.append("skipped_series", skipped)
 
 
-def _download_faults(outcomes: DataFrame) -> DataFrame:
-    """Each planned series with what keeps its download from being complete, if anything."""
-    status = F.col("status")
+def _download_fault() -> Column:
+    """What keeps the download of a row's series from being complete. It has few archives."""
+    status, series = F.col("status"), Window.partitionBy(*SERIES)
     unverified = F.nullif("verdict", F.lit("match"))
     fault = F.when(status == FAILED, "download_failed").otherwise(unverified)
-    nothing = F.when(~F.bool_or(status == SUCCESS), "no_archives")
-    return outcomes.groupBy(*SERIES).agg(F.coalesce(F.min(fault), nothing).alias("download_fault"))
-
-
-def _skip_reasons(unstaged: DataFrame, archive_faults: DataFrame) -> DataFrame:
-    quarantined = archive_faults.groupBy(*SERIES).agg(F.min("reason").alias("archive_fault"))
-    return unstaged.join(quarantined, list(SERIES), "left").select(
-        "market",
-        names.dashed(F.col("symbol")).alias("symbol"),
-        F.coalesce("download_fault", "archive_fault", F.lit("no_minutes")).alias("reason"),
+    nothing = F.when(~F.bool_or(status == SUCCESS).over(series), "no_archives")
+    return F.coalesce(F.min(fault).over(series), nothing)
+
+
+def _skip_reasons(outcomes: DataFrame, archive_faults: DataFrame, staged: DataFrame) -> DataFrame:
+    """Why each planned series that is not ``staged`` was left out."""
+    reason = F.coalesce(F.min("download_fault"), F.min("reason"), F.lit("no_minutes"))
+    return (
+        outcomes.unionByName(archive_faults, allowMissingColumns=True)
+        .withColumn("symbol", names.dashed(F.col("symbol")))
+        .unionByName(staged.withColumn("is_staged", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(F.when(F.count("is_staged") == 0, reason).alias("reason"))
+        .dropna(subset="reason")
     )

@@ -10,6 +10,7 @@ from candleflow.operators.merge import restatements
 from candleflow.plans.acquire import EVERYTHING, Selection
 from candleflow.plans.merge import (
     export_files,
+    merge_in_turns,
     merge_into_files,
     merge_into_store,
     scan_history_files,
@@ -24,6 +25,7 @@ from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import HOURLY_COLUMNS, SERIES, TIME
 from candleflow.sources import banner_csv
+from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table
 
 
@@ -69,7 +71,33 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a store that reads and replaces each series alone, and summarise it."""
-    store = inputs.loaded_store(Workspace.create(spark, "store"), data_dir)
+    return _contents(inputs.loaded_store(Workspace.create(spark, "store"), data_dir))
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged batches update by update, compact the store, and count what is on disk.
+
+    ``freed_rows`` are those of a series' loaded and merged rows that no file holds any more.
+    """
+    store = inputs.loaded_store(Workspace.create(spark, "compact"), data_dir)
+    batches = without_leveraged(read_table(spark, data_dir, "staged_bars"))
+    merge_in_turns(batches, store)
+    store.compact()
+    given = inputs.history(spark, data_dir).select(*SERIES).union(batches.select(*SERIES))
+    return (
+        _contents(store)
+        .join(store.disk_usage(), list(SERIES))
+        .join(given.groupBy(*SERIES).count(), list(SERIES))
+        .select(
+            *SERIES,
+            *("stored_hours", "first_hour", "last_hour", "last_close"),
+            (F.col("count") - F.col("disk_rows")).alias("freed_rows"),
+            *("disk_rows", "data_files"),
+        )
+    )
+
+
+def _contents(store: Store) -> DataFrame:
     return (
         store.read()
         .groupBy(*SERIES)

@@ -1,11 +1,22 @@
-"""A Parquet table in which each series, and each stretch of its time, is replaced on its own."""
+"""A Parquet table in which each series, and each stretch of its time, is replaced on its own.
 
-import json
-import uuid
+    versions/<n>.json          the schema, and which write holds each chunk's manifest segment
+    writes/<n>-<id>/rows/      data files, sorted by chunk, key and time
+    writes/<n>-<id>/parts/     the manifest segments of the chunks that this write touched
+
+Files never change. A write takes effect when it publishes the version after the one that it read,
+so a stop at any moment leaves the table as it was, and of two overlapping writers one fails.
+"""
+
+import dataclasses
+import math
+from collections.abc import Collection, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,28 +24,70 @@ from candleflow.functions import clock
 from candleflow.functions.numbers import finite
 from candleflow.operators.skew import BROADCAST_BYTES
 from candleflow.operators.timeline import last_known
-from candleflow.runtime import checkpoint, require_shared
+from candleflow.runtime import (
+    FEW_ROWS,
+    checkpoint,
+    discard,
+    gathered,
+    gathered_checkpoint,
+    measured,
+    require_shared,
+)
 from candleflow.schema import SERIES, TIME
 from candleflow.sources import files
+from candleflow.sources.tables import empty_table
+from candleflow.sources.versions import ConcurrentWrite, Versions
+
+# Compaction aims at files of this many rows. It also gathers those with under a tenth of that,
+# once they stem from more than the given number of writes.
+FILE_ROWS = 2_000_000
+SMALL_WRITES = 16
 
 _PART_COLUMNS = """chunk BIGINT, write_id STRING, file STRING, file_rows BIGINT, rows BIGINT,
     first_time TIMESTAMP, last_time TIMESTAMP, last_close DOUBLE"""
 _HIDDEN = ("chunk", "write_id")
 
 
-class _State(NamedTuple):
+class _Version(NamedTuple):
+    """``dead_rows`` were replaced since the last compaction, or were left in place by it."""
+
+    number: int
     schema: StructType
+    segments: dict[int, str]
+    parts: int
+    live_rows: int
+    dead_rows: int
+
+
+class _Write(NamedTuple):
     write_id: str
+    schema: StructType
+    rows: int
+    chunks: set[int]
+
+
+class _Emptied(NamedTuple):
+    parts: DataFrame | None = None
+    rows: int = 0
+    chunks: Collection[int] = ()
+
+
+class Compaction(NamedTuple):
+    """What a compaction rewrote, and the unused paths of other runs that it may not remove."""
+
+    rewritten_files: int
+    rewritten_rows: int
+    expired: list[str]
 
 
 @dataclass(frozen=True)
 class Store:
-    """Parquet files that never change, and a manifest of what is current. One writer at a time.
+    """A table of *parts*: the rows of one ``key``, given as text columns, within one *chunk*.
 
-    A *part* is the rows of one ``key``, given as text columns, within ``chunk_days`` of ``time``;
-    without a time, all rows of the key. A write saves only the parts that it replaces, sorted by
-    chunk, key and time, and a new manifest. It takes effect when ``_current.json`` is swapped, so a
-    stop at any moment leaves the table as it was, and readers never see half a write.
+    A chunk is ``chunk_days`` of ``time``; without a time, there is only one. A write saves only the
+    parts that it replaces, and manifest rows only for their chunks. When replaced rows outnumber
+    the live ones, the write goes on to :meth:`compact` the table. Replaced files outlast their
+    version by ``retention``; make that longer than any read that runs beside a writer.
 
     The schema only ever gains columns. Rows written before a column was added read it as null.
     """
@@ -44,63 +97,96 @@ class Store:
     key: tuple[str, ...] = SERIES
     time: str | None = TIME
     chunk_days: int = 16
+    retention: timedelta = timedelta(0)
+    _pinned: _Version | None = dataclasses.field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         require_shared(self.spark, self.folder)
 
+    def snapshot(self) -> "Store":
+        """The table as it is now. Read and write through it whatever derives from stored rows.
+
+        Its write raises :class:`ConcurrentWrite` if anything else was committed in between.
+        """
+        return dataclasses.replace(self, _pinned=self._version())
+
     def exists(self) -> bool:
         """Whether a first write has been completed."""
-        return bool(files.read_note(self._state_file))
+        return self._version().number > 0
 
-    def parts(self) -> DataFrame:
-        """The manifest: a row for each part and file, with its ``rows``, times and last close."""
+    def chunk(self) -> Column:
+        """The number of a row's stretch of time."""
+        if self.time is None:
+            return F.lit(0).cast("bigint").alias("chunk")
+        return clock.slot_of(self.time, self.chunk_days * clock.DAY).alias("chunk")
+
+    def parts(self, chunks: Collection[int] | None = None) -> DataFrame:
+        """The manifest of some or all ``chunks``: each part's file, ``rows``, times and close."""
         schema = ", ".join([*(f"{name} STRING" for name in self.key), _PART_COLUMNS])
-        return self.spark.read.schema(schema).parquet(self._path(self._state().write_id, "parts"))
+        version = self._existing()
+        segments = version.segments
+        if chunks is not None:
+            segments = {chunk: segments[chunk] for chunk in chunks if chunk in segments}
+        if not segments:
+            return empty_table(self.spark, schema)
+        folders = [self._path(write_id, "parts") for write_id in set(segments.values())]
+        current = ", ".join(f"'{write_id}/{chunk}'" for chunk, write_id in segments.items())
+        with files.batched_discovery(self.spark):
+            saved = self.spark.read.schema(f"{schema}, segment STRING").parquet(*folders)
+        return gathered(saved.filter(f"segment IN ({current})").drop("segment"), version.parts)
 
     def parts_of(self, rows: DataFrame) -> DataFrame:
-        """The stored parts that ``rows`` would fall into."""
+        """The stored parts that ``rows`` would fall into. Only their chunks' segments are read."""
         touched = rows.select(*self.key, self.chunk()).distinct()
-        return checkpoint(self.parts().join(touched, touched.columns, "left_semi"))
+        touched, found = measured(touched, checkpoint, chunks=F.collect_set("chunk"))
+        parts = self.parts(found["chunks"])
+        return gathered_checkpoint(parts.join(touched, touched.columns, "left_semi"))
 
     def tails(self, starts: DataFrame) -> DataFrame:
-        """For each key and ``start``: the part with its last row up to then, and all later ones."""
+        """For each key and ``start``: the part with its last row up to then, and all later ones.
+
+        Where ``starts`` also give an ``end``, the parts that begin after it are left out.
+        """
+        end = F.col("end") if "end" in starts.columns else F.lit(None).cast("timestamp")
         reaching = F.when(F.col("first_time") <= F.col("start"), F.col("chunk"))
-        return checkpoint(
+        # The window needs the parts sorted by key anyway, so a broadcast would save nothing.
+        spans = starts.select(*self.key, "start", end.alias("until")).hint("merge")
+        return gathered_checkpoint(
             self.parts()
-            .join(starts.select(*self.key, "start"), list(self.key))
+            .join(spans, list(self.key))
+            .filter(F.col("first_time") <= F.coalesce("until", "first_time"))
             .withColumn("first_chunk", F.max(reaching).over(Window.partitionBy(*self.key)))
             .filter(F.col("chunk") >= F.coalesce("first_chunk", "chunk"))
-            .drop("start", "first_chunk")
+            .drop("start", "until", "first_chunk")
         )
 
-    def chunk(self) -> Column:
-        """The number of a row's stretch of time."""
-        if self.time is None:
-            return F.lit(0).cast("bigint").alias("chunk")
-        return clock.slot_of(self.time, self.chunk_days * clock.DAY).alias("chunk")
+    def surroundings(self, rows: DataFrame, reach: int) -> DataFrame:
+        """The parts that ``rows`` would fall into, and those within ``reach`` rows of them."""
+        touched = rows.select(*self.key, self.chunk(), F.lit(True).alias("is_touched")).distinct()
+        parts = self.parts().join(touched, list(self.key), "left_semi")
+        marked = parts.join(touched, [*self.key, "chunk"], "full")
+        for side, order in (("before", F.asc("chunk")), ("after", F.desc("chunk"))):
+            walk, own = Window.partitionBy(*self.key).orderBy(order), F.zeroifnull("rows")
+            mark = F.max(F.when(F.col("is_touched"), F.col("passed"))).over(walk)
+            marked = marked.withColumn("passed", F.sum(own).over(walk))
+            marked = marked.withColumn(side, F.col("passed") - own - mark < reach)
+        near = marked.filter("rows IS NOT NULL AND (before OR after)")
+        return gathered_checkpoint(near.select(*parts.columns))
 
     def read(self, parts: DataFrame | None = None) -> DataFrame:
         """The rows of some ``parts`` of the manifest, or all rows. No other file is opened.
 
-        No folder is listed. The names of the chosen files are collected, as in any Spark scan.
+        No data folder is listed. The names of the chosen files are collected, as in any Spark scan.
         """
-        parts = self.parts() if parts is None else parts
-        part = [*self.key, *_HIDDEN]
-        chosen = (
-            parts.groupBy("write_id", "file")
-            .agg(
-                (F.sum("rows") == F.max("file_rows")).alias("is_whole"),
-                F.sum(F.octet_length(F.concat_ws(",", *part))).alias("key_bytes"),
-            )
-            .collect()
-        )
-        schema = self._state().schema.add("chunk", "long").add("write_id", "string")
+        store = self.snapshot()
+        parts = store.parts() if parts is None else parts
+        chosen, schema = store._files_of(parts), _with_hidden(store._existing().schema)
 
         def scan(whole: bool) -> DataFrame:
             paths = [
                 self._path(row.write_id, "rows", row.file)
                 for row in chosen
-                if row.is_whole == whole
+                if (row.rows == row.file_rows) == whole
             ]
             if not paths:
                 return self.spark.createDataFrame([], schema).limit(0)
@@ -108,84 +194,162 @@ class Store:
                 return self.spark.read.schema(schema).parquet(*paths)
 
         rows = scan(whole=True)
-        if not all(row.is_whole for row in chosen):
+        if any(row.rows != row.file_rows for row in chosen):
             # A part's rows are bounded, so a shuffle join would need no salt.
             is_small = sum(row.key_bytes for row in chosen) <= BROADCAST_BYTES
             wanted = F.broadcast(parts) if is_small else parts
-            rows = rows.unionByName(scan(whole=False).join(wanted, part, "left_semi"))
+            partly = scan(whole=False).join(wanted, [*self.key, *_HIDDEN], "left_semi")
+            rows = rows.unionByName(partly)
         return rows.drop(*_HIDDEN)
 
     def read_series(self, keys: DataFrame) -> DataFrame:
         """All stored rows of the keys that occur in ``keys``."""
-        wanted = keys.select(*self.key).distinct()
-        return self.read(checkpoint(self.parts().join(wanted, wanted.columns, "left_semi")))
+        return self.read(self._parts_of_keys(keys))
+
+    def disk_usage(self) -> DataFrame:
+        """Per key, the ``disk_rows`` and ``data_files`` in the folder itself, in use or not."""
+        reader = self.spark.read.schema(", ".join(f"{name} STRING" for name in self.key))
+        writes = (self._path(write_id) for write_id in files.subfolders(self._path()))
+        folders = [f"{write}/rows" for write in writes if "rows" in files.subfolders(write)]
+        with files.batched_discovery(self.spark):
+            rows = reader.parquet(*folders).select(*self.key, "_metadata.file_path")
+        return rows.groupBy(*self.key).agg(
+            F.count("*").alias("disk_rows"), F.count_distinct("file_path").alias("data_files")
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``, which may derive from this table.
 
         Sorting samples the rows first, so checkpoint them if their last stage is costly.
         """
-        self._commit(rows, list(self.key))
+        store = self.snapshot()
+        write = store._write_rows(rows)
+        emptied = store._parts_of_keys(store._saved(write)) if store.exists() else None
+        store._tidy(store._commit(write, _describe(emptied)))
+
+    def replace_parts(
+        self, rows: DataFrame, emptied: DataFrame | None = None, new_rows: int | None = None
+    ) -> None:
+        """Replace the parts that ``rows`` fall into, and drop any others that ``emptied`` lists.
+
+        If it is known that at most ``new_rows`` do not stem from those, a small write is made as
+        one file, and its rows are not sampled.
+        """
+        store, dropped = self.snapshot(), _describe(emptied)
+        is_small = new_rows is not None and new_rows + dropped.rows <= FEW_ROWS
+        store._tidy(store._commit(store._write_rows(rows, 1 if is_small else None), dropped))
 
-    def replace_parts(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Replace the parts that ``rows`` fall into, and drop any others that ``emptied`` lists."""
-        self._commit(rows, [*self.key, "chunk"], emptied)
+    def compact(self, dead_share: float = 0) -> Compaction:
+        """Rewrite the files in which more than ``dead_share`` is replaced, then :meth:`expire`.
 
-    def superseded_writes(self) -> list[str]:
-        """The folders that the table no longer uses, to be expired once no job is reading them."""
-        used = {row.write_id for row in self.parts().select("write_id").distinct().collect()}
-        unused = set(files.subfolders(self._path())) - used - {self._state().write_id}
-        return [self._path(write_id) for write_id in sorted(unused)]
+        Rewriting is a write like any other, so the table reads the same throughout, a stop loses
+        nothing and a restart finishes the work. Unfinished writes can never commit afterwards: an
+        overlapping writer either comes first, and the compaction fails, or fails itself.
+        """
+        store = self.snapshot()
+        base, chosen = store._existing(), store._rewrite(dead_share)
+        begun = map(_version_of, files.subfolders(self._path()))
+        if not chosen and max(begun, default=0) > base.number:
+            store._publish(base._replace(number=base.number + 1))
+        return Compaction(len(chosen), sum(row.rows for row in chosen), self.expire())
+
+    def expire(self) -> list[str]:
+        """Remove the unused files that this process wrote, and return the paths of all others.
+
+        Unused are the versions, data and manifests that were replaced longer than ``retention``
+        ago, and what failed writes have left. No version can come to need the returned paths, so
+        they can be deleted at any time, by whatever is trusted to clean the storage.
+        """
+        times, limit = self._versions.times(), datetime.now(timezone.utc) - self.retention
+        due = [number for number, time in times.items() if time <= limit or not self.retention]
+        if not due:
+            return []
+        # Later versions use only what the oldest one still needed does, and what came after it.
+        oldest = dataclasses.replace(self, _pinned=self._read_version(max(due)))
+        versions = [[self._versions.uri(number)] for number in sorted(times) if number < max(due)]
+        unused = [*versions, *oldest._unused_paths()]
+        return ["/".join(path) for path in unused if not files.remove_own(*path)]
 
     @property
-    def _state_file(self) -> str:
-        return f"{self.folder}/_current.json"
+    def _versions(self) -> Versions:
+        return Versions(f"{self.folder}/versions")
 
     def _path(self, *names: str) -> str:
         return "/".join([self.folder, "writes", *names])
 
-    def _state(self) -> _State:
-        if not (text := files.read_note(self._state_file)):
+    def _version(self) -> _Version:
+        return self._pinned or self._read_version(max(self._versions.times(), default=0))
+
+    def _existing(self) -> _Version:
+        if not (version := self._version()).number:
             raise FileNotFoundError(f"There is no table at {self.folder}")
-        state = json.loads(text)
-        return _State(StructType.fromJson(state["schema"]), state["write_id"])
-
-    def _commit(self, rows: DataFrame, scope: list[str], emptied: DataFrame | None = None) -> None:
-        schema, write_id, is_update = rows.schema.toNullable(), uuid.uuid4().hex, self.exists()
-        if is_update:
-            schema = _widened(self._state().schema, schema)
-        else:
-            self._claim_folder()
-
-        parts = self._write_rows(rows, write_id)
-        if is_update:
-            parts = checkpoint(parts)
-            replaced = parts.select(*scope)
-            replaced = replaced if emptied is None else replaced.union(emptied.select(*scope))
-            parts = self.parts().join(replaced, scope, "left_anti").unionByName(parts)
-            parts = parts.hint("rebalance")
-        parts.write.parquet(self._path(write_id, "parts"))
-        state = {"schema": schema.jsonValue(), "write_id": write_id}
-        files.write_bytes(self._state_file, json.dumps(state).encode())
-
-    def _claim_folder(self) -> None:
-        """An empty state file marks the folder as a table's until its first write is complete."""
-        if files.read_note(self._state_file) is None and files.subfolders(self.folder):
+        return version
+
+    def _read_version(self, number: int) -> _Version:
+        if not number:
+            return _Version(0, StructType(), {}, 0, 0, 0)
+        saved = self._versions.read(number)
+        segments = {int(chunk): write_id for chunk, write_id in saved["segments"].items()}
+        decoded = {"schema": StructType.fromJson(saved["schema"]), "segments": segments}
+        return _Version(**saved | decoded)
+
+    def _publish(self, version: _Version) -> None:
+        def require_last(number: int) -> None:
+            if max(self._versions.times(), default=0) != number:
+                raise ConcurrentWrite(f"Another writer has changed {self.folder}")
+
+        # A number that has expired could be taken a second time, and would then be overlooked.
+        require_last(version.number - 1)
+        content = version._asdict() | {"schema": version.schema.jsonValue()}
+        self._versions.publish(version.number, content)
+        require_last(version.number)
+
+    def _parts_of_keys(self, keys: DataFrame) -> DataFrame:
+        wanted = keys.select(*self.key).distinct()
+        return gathered_checkpoint(self.parts().join(wanted, wanted.columns, "left_semi"))
+
+    def _files_of(self, parts: DataFrame) -> list[Row]:
+        key_bytes = F.octet_length(F.concat_ws(",", *self.key, *_HIDDEN))
+        per_file = parts.groupBy("write_id", "file", "file_rows")
+        sums = F.sum("rows").alias("rows"), F.sum(key_bytes).alias("key_bytes")
+        return per_file.agg(*sums).collect()
+
+    def _write_rows(self, rows: DataFrame, file_count: int | None = None) -> _Write:
+        """Save rows where no version refers to them yet. No part is split between files."""
+        base = self._version()
+        if not base.number:
+            self._require_vacant()
+        schema = _widened(base.schema, rows.schema.toNullable())
+        folder = files.new_name(self._path(), f"{base.number + 1:010}-")
+        write_id, part = folder.rpartition("/")[2], ["chunk", *self.key]
+        ordered = (
+            rows.select("*", self.chunk(), F.lit(write_id).alias("write_id"))
+            .repartitionByRange(*filter(None, [file_count]), *part)
+            .sortWithinPartitions(*part, *filter(None, [self.time]))
+        )
+        _, found = measured(
+            ordered,
+            lambda rows: rows.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/rows"),
+            rows=F.count("*"),
+            chunks=F.collect_set("chunk"),
+        )
+        return _Write(write_id, schema, found["rows"], set(found["chunks"]))
+
+    def _require_vacant(self) -> None:
+        foreign = set(files.subfolders(self.folder)) - {"versions", "writes"}
+        if foreign or not all(map(_version_of, files.subfolders(self._path()))):
             raise FileExistsError(f"{self.folder} holds other data than a store")
-        files.write_bytes(self._state_file, b"")
 
-    def _write_rows(self, rows: DataFrame, write_id: str) -> DataFrame:
-        """Save the rows and describe their parts, reading back only the columns that this takes."""
-        rows = rows.select("*", self.chunk(), F.lit(write_id).alias("write_id"))
-        order = ["chunk", *self.key, *filter(None, [self.time])]
-        folder = self._path(write_id, "rows")
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
+    def _saved(self, write: _Write) -> DataFrame:
+        reader = self.spark.read.schema(_with_hidden(write.schema))
+        return gathered(reader.parquet(self._path(write.write_id, "rows")), write.rows)
 
+    def _parts_in(self, write: _Write) -> DataFrame:
+        """The manifest rows of a write, for which only a few of its columns are read back."""
         time = F.col(self.time) if self.time else F.lit(None).cast("timestamp")
-        close = finite("close") if "close" in rows.columns else F.lit(None).cast("double")
+        close = finite("close") if "close" in write.schema.names else F.lit(None).cast("double")
         return (
-            self.spark.read.schema(rows.schema)
-            .parquet(folder)
+            self._saved(write)
             .groupBy(*self.key, *_HIDDEN, F.col("_metadata.file_name").alias("file"))
             .agg(
                 F.count("*").alias("rows"),
@@ -196,6 +360,106 @@ class Store:
             .withColumn("file_rows", F.sum("rows").over(Window.partitionBy("file")))
         )
 
+    def _commit(self, write: _Write, emptied: _Emptied, dead_rows: int | None = None) -> _Version:
+        """Save the segments of the chunks that a write touches, and publish them."""
+        base, touched = self._version(), write.chunks.union(emptied.chunks)
+        parts, part, is_replaced = self._parts_in(write), [*self.key, "chunk"], F.lit(False)
+        is_old = F.coalesce(F.col("write_id") != write.write_id, F.lit(False))
+        if emptied.rows:
+            parts = parts.unionByName(emptied.parts.select(*part), allowMissingColumns=True)
+        if touched & base.segments.keys():
+            parts = parts.unionByName(self.parts(touched))
+            is_replaced = is_old & F.bool_or(~is_old).over(Window.partitionBy(*part))
+
+        is_live = ~F.col("is_replaced") & F.col("rows").isNotNull()
+        segment = F.concat_ws("/", F.lit(write.write_id), "chunk")
+
+        def save(rows: DataFrame) -> None:
+            live = rows.filter(is_live).withColumn("segment", segment).drop("is_replaced")
+            live.write.parquet(self._path(write.write_id, "parts"))
+
+        _, found = measured(
+            parts.withColumn("is_replaced", is_replaced),
+            save,
+            replaced=F.zeroifnull(F.sum(F.when(F.col("is_replaced"), F.col("rows")))),
+            more_parts=F.count_if(is_live & ~is_old) - F.count_if("is_replaced"),
+            chunks=F.collect_set(F.when(is_live, F.col("chunk"))),
+        )
+        others = {chunk: holder for chunk, holder in base.segments.items() if chunk not in touched}
+        version = _Version(
+            base.number + 1,
+            write.schema,
+            others | dict.fromkeys(found["chunks"], write.write_id),
+            base.parts + found["more_parts"],
+            base.live_rows + write.rows - found["replaced"],
+            base.dead_rows + found["replaced"] if dead_rows is None else dead_rows,
+        )
+        self._publish(version)
+        return version
+
+    def _tidy(self, version: _Version) -> None:
+        """Compact if most rows are dead. A third as many may stay, so it is not soon due again."""
+        if version.dead_rows > version.live_rows:
+            # The write itself has succeeded, and whoever has overtaken it tidies up instead.
+            with suppress(ConcurrentWrite):
+                dataclasses.replace(self, _pinned=version)._rewrite(dead_share=0.25)
+                self.expire()
+
+    def _rewrite(self, dead_share: float) -> list[Row]:
+        """Move the live parts out of wasteful files, and return those files."""
+        base, in_use = self._version(), self._files_of(self.parts())
+        chosen = {row for row in in_use if row.file_rows - row.rows > dead_share * row.file_rows}
+        small = {row for row in in_use if 10 * row.file_rows < FILE_ROWS}
+        if len({row.write_id for row in small}) + bool(chosen) > SMALL_WRITES:
+            chosen |= small
+        dead_rows = sum(row.file_rows - row.rows for row in in_use if row not in chosen)
+        if chosen:
+            names = ", ".join(f"'{row.write_id}/{row.file}'" for row in chosen)
+            rows = self.read(self.parts().filter(f"concat(write_id, '/', file) IN ({names})"))
+            file_count = math.ceil(sum(row.rows for row in chosen) / FILE_ROWS)
+            self._commit(self._write_rows(rows, file_count), _Emptied(), dead_rows)
+        elif dead_rows != base.dead_rows:
+            self._publish(base._replace(number=base.number + 1, dead_rows=dead_rows))
+        return sorted(chosen)
+
+    def _unused_paths(self) -> Iterator[list[str]]:
+        """What this version does not use of the writes up to it, as folder and names below it."""
+        version, in_use = self._version(), {}
+        for row in self._files_of(self.parts()):
+            in_use.setdefault(row.write_id, set()).add(row.file)
+        holders = set(version.segments.values())
+        for write_id in files.subfolders(self._path()):
+            folder = self._path(write_id)
+            if not 0 < _version_of(write_id) <= version.number:
+                continue
+            if write_id not in in_use and write_id not in holders:
+                yield [folder]
+                continue
+            is_used = {"rows": write_id in in_use, "parts": write_id in holders}
+            yield from ([folder, name] for name in files.subfolders(folder) if not is_used[name])
+            for entry in files.entries(f"{folder}/rows") if write_id in in_use else ():
+                # Hadoop keeps a local file's checksums beside it, as ``.<name>.crc``.
+                name = entry.base_name.removeprefix(".").removesuffix(".crc")
+                if name.endswith(".parquet") and name not in in_use[write_id]:
+                    yield [folder, "rows", entry.base_name]
+
+
+def _describe(emptied: DataFrame | None) -> _Emptied:
+    if emptied is None:
+        return _Emptied()
+    sums = {"rows": F.zeroifnull(F.sum("rows")), "chunks": F.collect_set("chunk")}
+    return _Emptied(emptied, **measured(emptied, discard, **sums)[1])
+
+
+def _version_of(write_id: str) -> int:
+    """The version that a write was meant to become; 0 for a folder that is no write."""
+    number, dash, _ = write_id.partition("-")
+    return int(number) if dash and number.isdecimal() else 0
+
+
+def _with_hidden(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("chunk", "long").add("write_id", "string")
+
 
 def _widened(stored: StructType, written: StructType) -> StructType:
     for field in written:

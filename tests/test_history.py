@@ -63,7 +63,8 @@ def test_a_merge_rewrites_only_its_series_and_can_be_repeated(spark, store, work
         assert {row["symbol"] for row in written} == {"AAA-USDT"}
     assert [row.stop_3_6 for row in store.read().filter("symbol = '007'").collect()] == [None] * 6
     assert restatements(store.read(), batch(spark, [3, 4]), "stop_3_3").isEmpty()
-    assert len(store.superseded_writes()) == 1
+    assert store.expire() == []
+    assert len(files.subfolders(f"{store.folder}/writes")) == 2
 
 
 def test_merging_a_day_into_years_of_history_costs_only_the_tail(spark, tmp_path, workspace):
@@ -113,7 +114,7 @@ def test_a_stop_just_before_the_commit_loses_nothing(spark, store, workspace, mo
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_bytes", stop)
+        patch.setattr(files, "create_new", stop)
         merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit)
     assert_same(store.read(), history(spark, "AAA-USDT", "007"))
     merge.merge_into_store(batch(spark, [3, 4]), store, workspace.audit)

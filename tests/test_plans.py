@@ -6,6 +6,7 @@ import pytest
 
 from candleflow import runtime
 from candleflow.operators import labels, merge, minutes, resample
+from candleflow.queries import history as history_queries
 from candleflow.queries import inputs
 from candleflow.queries import labels as label_queries
 from candleflow.queries import minutes as minute_queries
@@ -88,6 +89,22 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, awkward_dir, pla
     assert cleaned.count() == minutes.clean_minutes(raw).count()
 
 
+def test_deduplication_alone_thins_copies_in_its_one_scan(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.delattr(minutes, "_has_crowded_day")
+    plan = plan_of(minute_queries.dedup_minutes(spark, awkward_dir))
+    assert [operators(plan).count(name) for name in ("Scan", "Exchange")] == [1, 1]
+    assert re.search(r"row_number\(\), 1, Partial", plan)
+
+
+def test_a_whole_refresh_takes_fewer_than_seventy_jobs(spark, data_root):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "whole-refresh")
+    try:
+        runtime.discard(history_queries.refresh_markets(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("whole-refresh")) < 70
+
+
 def test_seeding_notices_a_flood_without_a_further_pass(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.delattr(minutes, "_has_crowded_day")
     raw = read_table(spark, awkward_dir, "minute_rows")
