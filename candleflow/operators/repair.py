@@ -48,8 +48,9 @@ def hours_of_days(bars: DataFrame, rank: Sequence[Column]) -> DataFrame:
 
 
 def splice(stored: DataFrame, repaired: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
-    """Whole series with the ``repaired`` hours put in, and marked ``is_repaired`` for good.
+    """The ``stored`` rows with the ``repaired`` hours put in, and marked ``is_repaired`` for good.
 
+    ``stored`` must reach the grid's horizon, in rows, to both sides of every repaired hour.
     Those hours and the rows whose path leads to them are ``is_restated``: they get the labels of
     ``grid`` and lose those of other grids, which are no longer true. All else stays as stored.
     """

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions import clock, names
@@ -22,10 +22,11 @@ from candleflow.operators.skew import join_lookup
 from candleflow.plans.acquire import acquire
 from candleflow.plans.transform import scan_archives
 from candleflow.plans.workspace import Workspace
-from candleflow.runtime import checkpoint, scratch_table
+from candleflow.runtime import checkpoint, measured
 from candleflow.schema import BAR_KEY, FILE, SERIES, TIME
-from candleflow.sources.archives import archive_rank, in_folder
+from candleflow.sources.archives import archive_rank
 from candleflow.sources.download import Fetcher
+from candleflow.sources.listing import in_folder
 from candleflow.sources.store import Store
 from candleflow.sources.tables import in_markets
 
@@ -47,6 +48,7 @@ def repair_store(
     returned hours are also appended to ``unrepaired_hours``. The store changes in one step at the
     end, and a restart works on the same list of damaged hours, so it ends with the same store.
     """
+    store = store.snapshot()
     history = without_leveraged(store.read(in_markets(store.parts(), markets)), symbols)
     days = workspace.pinned("damaged", markets, damaged_days(history))
     urls = F.create_map(*(F.lit(text) for entry in base_urls.items() for text in entry))
@@ -57,19 +59,27 @@ def repair_store(
     daily_bars, remaining = _fetch_days(wanted, "daily", fetcher, workspace, unit)
     monthly_bars, _ = _fetch_days(remaining, "monthly", fetcher, workspace, unit)
     rebuilt = hours_of_days(daily_bars.unionByName(monthly_bars), archive_rank())
-    repaired = checkpoint(rebuilt.join(damaged_hours(days), [*BAR_KEY], "left_semi"))
+    repaired = rebuilt.join(damaged_hours(days), [*BAR_KEY], "left_semi")
+    repaired, found = measured(repaired, checkpoint, hours=F.count("*"))
     unrepaired = checkpoint(damaged_hours(days).join(repaired, [*BAR_KEY], "left_anti"))
     workspace.audit.append("unrepaired_hours", unrepaired)
-
-    if not repaired.isEmpty():
-        rows = splice(store.read_series(repaired), repaired, grid)
-        rows = scratch_table(rows.withColumn("chunk", store.chunk()), "repaired-series")
-        changed = rows.filter("is_restated").select(*SERIES, "chunk").distinct()
-        rows = join_lookup(rows, changed, changed.columns, "left_semi", spread_by=[TIME])
-        store.replace_parts(rows.drop("chunk", "is_restated"))
+    if found["hours"]:
+        splice_into_store(repaired, store, grid)
     return unrepaired
 
 
+def splice_into_store(repaired: DataFrame, store: Store, grid: BarrierGrid = DEFAULT_GRID) -> None:
+    """Put rebuilt hours into a store, and restate the labels that look ahead to them.
+
+    Only the parts within the labels' horizon of those hours are read, however long the series is.
+    """
+    store = store.snapshot()
+    rows = splice(store.read(store.surroundings(repaired, grid.horizon)), repaired, grid)
+    has_changed = F.bool_or("is_restated").over(Window.partitionBy(*SERIES, "chunk"))
+    parts = rows.withColumn("chunk", store.chunk()).withColumn("is_restated", has_changed)
+    store.replace_parts(checkpoint(parts.filter("is_restated").drop("chunk", "is_restated")))
+
+
 def _fetch_days(
     days: DataFrame, granularity: str, fetcher: Fetcher, workspace: Workspace, unit: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,17 +4,18 @@ Corrections can be weeks late, so no watermark applies. The state lives in store
 and a micro-batch reads and rewrites only the series and days that it can affect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions import clock
 from candleflow.functions.bars import flat_bar
 from candleflow.operators.gaps import silences
+from candleflow.operators.hours import HOURS_PER_DAY
 from candleflow.operators.minutes import (
     VWAP_MINUTES,
+    best_per_minute,
     delivery_rank,
-    keep_best,
     unusable_rows,
     usable_bars,
 )
@@ -41,8 +42,9 @@ def silence_store(spark: SparkSession, folder: str) -> Store:
 
 
 def _upsert(bars: DataFrame, store: Store) -> None:
+    store = store.snapshot()
     versions = bars.unionByName(store.read(store.parts_of(bars))) if store.exists() else bars
-    store.replace_parts(keep_best(versions, delivery_rank()).select(*bars.columns))
+    store.replace_parts(best_per_minute(versions, delivery_rank()).select(*bars.columns))
 
 
 def upsert_minutes(
@@ -65,40 +67,61 @@ def maintain_hourly_bars(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         arrived = usable_bars(batch)
         _upsert(arrived, minutes)
-        if hours.exists():
-            hours.replace_parts(_restated(arrived, minutes, hours))
+        if (stored := hours.snapshot()).exists():
+            stored.replace_parts(_restated(arrived, minutes.snapshot(), stored))
         else:
-            hours.replace(hourly_bars(minutes.read()))
+            stored.replace(hourly_bars(minutes.read()))
 
     return schedule.for_each_batch(raw, apply)
 
 
-def _restated(arrived: DataFrame, minutes: Store, hours: Store) -> DataFrame:
-    """The tails of the series with new minutes, recomputed from the first hour those can affect.
+def _affected_spans(arrived: DataFrame, minutes: Store, hours: Store) -> DataFrame:
+    """Per series with new minutes, the hours from ``start`` to ``end`` that those can affect.
 
-    That is the first hour whose five-minute price can see either the earliest new minute or the
-    series' old end, which may now move. A flat bar in the hour before carries the stored close
-    into the recomputation.
+    They start with the first whose five-minute price can see either the earliest new minute or the
+    series' old end, which may now move. They end with the next day that has a real close, if any.
+    The minutes up to ``seen_until`` complete those hours, or show that the series ends there.
     """
-    time, start, hour = F.col(TIME), F.col("start"), F.expr("INTERVAL 1 HOUR")
-    seen_from = time - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
+    seen_from = F.col(TIME) - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
+    news = arrived.groupBy(*SERIES).agg(
+        HOURS.time(F.min(clock.slot_of(seen_from, clock.HOUR))).alias("first_new"),
+        F.max(TIME).alias("last_new"),
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("chunk")
+    next_close = F.when(F.col("first_time") > F.col("last_new"), F.col("chunk"))
+    part_end = HOURS.time((F.min("closing") + 1) * minutes.chunk_days * HOURS_PER_DAY - 1)
     ends = hours.parts().groupBy(*SERIES).agg(F.max("last_time").alias("last_stored"))
-    starts = checkpoint(
-        arrived.groupBy(*SERIES)
-        .agg(HOURS.time(F.min(clock.slot_of(seen_from, clock.HOUR))).alias("first_new"))
+    return checkpoint(
+        minutes.parts()
+        .join(news, list(SERIES))
+        .withColumn("seen_until", F.lead("last_time", 2).over(in_order))
+        .withColumn("closing", F.when(F.col("last_close").isNotNull(), next_close))
+        .groupBy(*SERIES, "first_new")
+        .agg(part_end.alias("end"), F.min_by("seen_until", "closing").alias("seen_until"))
         .join(ends, list(SERIES), "left")
-        .select(*SERIES, F.least("first_new", F.col("last_stored") - hour).alias("start"))
+        .withColumn("start", F.least("first_new", F.col("last_stored") - F.expr("INTERVAL 1 HOUR")))
+        .select(*SERIES, "start", "end", "seen_until")
     )
 
-    def with_start(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, starts, SERIES, spread_by=[TIME])
 
-    tail = with_start(minutes.read(minutes.tails(starts))).filter(time >= start)
-    stored = hours.read(hours.tails(starts.withColumn("start", start - hour)))
-    kept = with_start(stored).filter(time < start)
+def _restated(arrived: DataFrame, minutes: Store, hours: Store) -> DataFrame:
+    """The stored parts that new minutes affect, with the affected hours recomputed.
+
+    A flat bar in the hour before those carries the stored close into the recomputation.
+    """
+    spans = _affected_spans(arrived, minutes, hours)
+    time, start, hour = F.col(TIME), F.col("start"), F.expr("INTERVAL 1 HOUR")
+    is_affected = time.between(start, F.coalesce("end", time))
+
+    def with_span(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, spans, SERIES, spread_by=[TIME])
+
+    seen = minutes.read(minutes.tails(spans.withColumn("end", F.col("seen_until"))))
+    stored = hours.read(hours.tails(spans.withColumn("start", start - hour)))
+    kept = with_span(stored).filter(~is_affected)
     seeds = kept.filter(time == start - hour).select(*SERIES, TIME, *flat_bar(F.col("close")))
-    recomputed = hourly_bars(tail.select(*MINUTE_COLUMNS).unionByName(seeds))
-    fresh = with_start(recomputed).filter(time >= start)
+    needed = with_span(seen).filter(time >= start).select(*MINUTE_COLUMNS)
+    fresh = with_span(hourly_bars(needed.unionByName(seeds))).filter(is_affected)
     return kept.unionByName(fresh).select(*HOURLY_COLUMNS)
 
 
@@ -112,8 +135,8 @@ def track_silences(
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        bars = usable_bars(batch)
-        known = store.read_series(bars) if store.exists() else None
-        store.replace(silences(bars, min_minutes, known))
+        bars, table = usable_bars(batch), store.snapshot()
+        known = table.read_series(bars) if table.exists() else None
+        table.replace(silences(bars, min_minutes, known))
 
     return schedule.for_each_batch(raw, apply)

@@ -5,13 +5,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleflow.cli import main
 from candleflow.functions.barriers import BarrierGrid
 from candleflow.operators.minutes import clean_minutes
+from candleflow.operators.repair import splice
 from candleflow.plans import refresh
 from candleflow.plans.acquire import Selection
 from candleflow.plans.merge import merge_tails
+from candleflow.plans.repair import splice_into_store
 from candleflow.plans.transform import labelled_hours
 from candleflow.plans.workspace import Workspace
 from candleflow.schema import TIME
@@ -28,10 +31,11 @@ from tests.builders import (
     put_archive,
     settings,
     snapshot,
+    spoil,
     table,
     written_to,
 )
-from tests.compare import assert_same, records
+from tests.compare import as_arrow, assert_same, records
 
 RECIPE = refresh.Recipe(BarrierGrid((0.02, 0.05), (-0.03,)))
 
@@ -159,6 +163,32 @@ def test_a_repair_fetches_and_writes_only_what_it_needs_and_lasts(spark, workspa
     assert [row[TIME] for row in records(store.read().filter("is_repaired"))] == [at(53)]
 
 
+def test_splicing_into_years_of_history_reads_only_the_nearby_parts(spark, tmp_path):
+    chance, store = random.Random(2), Store(spark, str(tmp_path / "store"))
+    # Thin stretches around the holes make the labels' horizon span several parts.
+    near = [*range(9_000, 12_000, 50), *range(12_800, 16_000, 50)]
+    far = [*range(8_000), *range(17_000, 3 * 365 * 24)]
+
+    def bars(hours):
+        rows = [hourly_row(at(hour), chance.randint(385, 415) / 4) for hour in hours]
+        return table(spark, "hourly_history", rows)
+
+    for hours in (far, near):
+        store.replace_parts(bars(hours))
+    repaired = bars([12_400, 12_801]).drop("stop_3_3", "stop_6_3")
+    is_near = F.col(TIME).between(at(8_500), at(16_500))
+    whole = splice(store.read(), repaired, RECIPE.grid).drop("is_restated")
+    whole = as_arrow(whole.filter(is_near))
+
+    is_far = ~F.col("first_time").between(at(8_500), at(16_500))
+    spoil(store, is_far)
+    with written_to(store) as written:
+        splice_into_store(repaired, store, RECIPE.grid)
+    assert len(written) < 50
+    spliced = store.read(store.parts().filter(~is_far)).fillna({"is_repaired": False})
+    assert_same(spliced.select(*whole.column_names), whole)
+
+
 def test_acquiring_alone_looks_back_as_far_as_the_horizon_needs(spark, workspace, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     store.replace(table(spark, "hourly_history", [hourly_row(at(9 * 24))]))
