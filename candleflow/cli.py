@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,8 @@ from candleflow.queries import (
 from candleflow.sources import banner_csv
 from candleflow.sources.download import Fetcher, HttpSource, MirrorSource
 from candleflow.sources.store import Store
+from candleflow.streaming.landing import ingest_archives, open_rejects
+from candleflow.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
 
@@ -54,10 +56,19 @@ def _per_market(value: str) -> dict:
     return {"type": _market_value, "action": "append", "metavar": f"MARKET={value}"}
 
 
+def _workspace_option(parser: argparse.ArgumentParser) -> None:
+    about = "folder of this run; give it again to resume"
+    parser.add_argument("--workspace", required=True, help=about)
+
+
+def _market_options(parser: argparse.ArgumentParser) -> None:
+    _workspace_option(parser)
+    parser.add_argument("--markets", nargs="+", help="markets to work on (default: all)")
+
+
 def _run_options(parser: argparse.ArgumentParser) -> None:
+    _market_options(parser)
     add = parser.add_argument
-    add("--workspace", required=True, help="folder of this run; give it again to resume")
-    add("--markets", nargs="+", help="markets to work on (default: all)")
     add("--allow", nargs="+", default=(), help="symbols that only look like leveraged tokens")
 
 
@@ -65,6 +76,7 @@ def _history_options(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--store", help="Parquet store of the history")
     place.add_argument("--history-files", help="folder of legacy GBK history files")
+    _retention_option(parser)
     parser.add_argument("--banner", default=banner_csv.DEFAULT_BANNER)
 
 
@@ -76,6 +88,22 @@ def _conversion_options(parser: argparse.ArgumentParser) -> None:
 
 def _store_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True)
+    _retention_option(parser)
+
+
+def _retention_option(parser: argparse.ArgumentParser) -> None:
+    about = "hours for which a store's replaced files stay readable for other jobs"
+    parser.add_argument("--retention-hours", type=float, default=0, help=about)
+
+
+def _compact_options(parser: argparse.ArgumentParser) -> None:
+    about = "share of replaced rows that a file may keep (default: none)"
+    parser.add_argument("--dead-share", type=float, default=0, help=about)
+
+
+def _ingest_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--minutes", required=True, help="folder of the minute table")
+    parser.add_argument("--every", help="keep running, with a pause such as '1 minute'")
 
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
@@ -123,6 +151,10 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
 
 
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    return Store(spark, args.store, retention=timedelta(hours=args.retention_hours))
+
+
 def _grid(args: Arguments) -> BarrierGrid:
     return BarrierGrid(tuple(args.profits), tuple(args.losses), args.horizon)
 
@@ -158,7 +190,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     recipe = refresh.Recipe(_grid(args), args.labels, args.time_unit)
     run = Workspace(spark, args.workspace), _selection(args), recipe
     if args.store:
-        return refresh.refresh_from_source(upstream, Store(spark, args.store), *run)
+        return refresh.refresh_from_source(upstream, _store(spark, args), *run)
     return refresh.refresh_files_from_source(upstream, args.history_files, *run, args.banner)
 
 
@@ -166,7 +198,7 @@ def _acquire(spark: SparkSession, args: Arguments) -> DataFrame:
     """stage one: fetch and verify the archives that the history lacks"""
     upstream, workspace = _upstream(spark, args), Workspace(spark, args.workspace)
     if args.store:
-        stored = refresh.recent_closes(Store(spark, args.store), args.horizon)
+        stored = refresh.part_ends(_store(spark, args))
     else:
         stored = refresh.file_closes(spark, args.history_files, _selection(args))
     planned = plan_series(
@@ -188,13 +220,13 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     workspace, symbols = Workspace(spark, args.workspace), _symbols(args)
     if args.store:
         batches = workspace.staging.read(args.markets)
-        return merge.merge_into_store(batches, Store(spark, args.store), workspace.audit, symbols)
+        return merge.merge_into_store(batches, _store(spark, args), workspace.audit, symbols)
     return merge.merge_into_files(workspace, args.history_files, args.markets, symbols, args.banner)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """rebuild the holes inside a store, and count the hours that stay unrepaired"""
-    store, workspace = Store(spark, args.store), Workspace(spark, args.workspace)
+    store, workspace = _store(spark, args), Workspace(spark, args.workspace)
     choices = args.markets, _symbols(args), _grid(args), args.time_unit
     unrepaired = repair_store(store, _fetcher(args), dict(args.base_url), workspace, *choices)
     return unrepaired.groupBy("market", "symbol").count()
@@ -202,20 +234,41 @@ def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _relabel(spark: SparkSession, args: Arguments) -> None:
     """add the labels of a barrier grid to a whole store"""
-    store = Store(spark, args.store)
+    store = _store(spark, args).snapshot()
     merge.relabel(store.read(), store, _grid(args))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """move a store's live rows out of wasteful files, and print the paths that can be deleted"""
+    for path in _store(spark, args).compact(args.dead_share).expired:
+        print(path)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """enter the files that others have landed, replaced or removed in the arrival log"""
+    states = Workspace(spark, args.workspace).arrivals.reconcile(args.markets)
+    return states.groupBy("market", "state").count()
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """append the bars of newly logged archives to a minute table, and show the rejected ones"""
+    workspace = Workspace(spark, args.workspace)
+    rejects, progress = workspace.path("ingest/rejects"), workspace.path("ingest/progress")
+    schedule = Schedule(progress, args.every)
+    ingest_archives(workspace.arrivals, args.minutes, rejects, schedule).awaitTermination()
+    return open_rejects(spark, rejects)
+
+
 def _import(spark: SparkSession, args: Arguments) -> None:
     """load legacy history files into a store"""
     audit = Workspace(spark, args.workspace).audit
-    merge.import_files(args.history_files, Store(spark, args.store), audit, args.markets)
+    merge.import_files(args.history_files, _store(spark, args), audit, args.markets)
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """write a store as legacy history files"""
     audit = Workspace.create(spark, "export").audit
-    history = Store(spark, args.store).read()
+    history = _store(spark, args).read()
     receipts = merge.export_files(history, args.history_files, audit, args.banner)
     if not (skipped := audit.read("skipped_series")).isEmpty():
         skipped.show()
@@ -235,6 +288,9 @@ _COMMANDS = {
     "merge": (_merge, _run_options, _history_options),
     "repair": (_repair, _run_options, _source_options, _store_option, _grid_options, _unit_option),
     "relabel": (_relabel, _store_option, _grid_options),
+    "compact": (_compact, _store_option, _compact_options),
+    "reconcile": (_reconcile, _market_options),
+    "ingest": (_ingest, _workspace_option, _ingest_options),
     "import": (_import, _run_options, _conversion_options),
     "export": (_export, _conversion_options),
     "query": (_query, _query_options),

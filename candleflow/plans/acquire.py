@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions.barriers import HORIZON
-from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
+from candleflow.functions.names import DEFAULT_FILTER, SIDECAR_SUFFIX, SymbolFilter
 from candleflow.operators import backfill, catalog
 from candleflow.operators.landing import verify_checksums
 from candleflow.plans.workspace import Workspace
@@ -16,6 +16,7 @@ from candleflow.schema import FILE, SERIES
 from candleflow.sources import files
 from candleflow.sources.archives import list_archives, list_sidecars, read_sidecars, verify_named
 from candleflow.sources.download import FAILED, OUTCOME_COLUMNS, SUCCESS, Fetcher
+from candleflow.sources.listing import look_up
 from candleflow.sources.tables import in_markets
 
 _EVENTS = "download_events"
@@ -67,7 +68,7 @@ def verify_landing(workspace: Workspace, markets: Sequence[str] | None = None) -
     """The checksum verdict of every archive in the landing folder."""
     archives = list_archives(workspace.spark, workspace.landing, markets)
     sidecars = list_sidecars(workspace.spark, workspace.landing, markets)
-    return verify_checksums(files.with_content(archives), read_sidecars(sidecars))
+    return verify_checksums(files.with_digests(archives), read_sidecars(sidecars))
 
 
 def unfinished(manifest: DataFrame, workspace: Workspace) -> DataFrame:
@@ -91,11 +92,18 @@ def acquire(
 
     A restart leaves out staged series, and reports verified archives with 0 attempts instead of
     fetching them again. Failed, retried and rechecked files go to the audit table
-    ``download_events``.
+    ``download_events``, and all that has landed is entered in the arrival log.
     """
     planned = unfinished(in_markets(manifest, markets), workspace)
-    if not files.subfolders(workspace.landing):
-        return _fetch(planned, fetcher, workspace)
+    land = _resume if files.subfolders(workspace.landing) else _fetch
+    outcomes = land(planned, fetcher, workspace)
+    pair = F.array("file_name", F.concat("file_name", F.lit(SIDECAR_SUFFIX)))
+    landed = outcomes.filter(F.col("verdict") == "match").withColumn("file_name", F.explode(pair))
+    workspace.arrivals.record(look_up(landed, workspace.landing))
+    return outcomes
+
+
+def _resume(planned: DataFrame, fetcher: Fetcher, workspace: Workspace) -> DataFrame:
     planned = checkpoint(planned)
     verdicts = checkpoint(verify_named(planned, workspace.landing))
     kept = planned.join(verdicts.filter(F.col("verdict") == "match"), list(FILE)).withColumns(

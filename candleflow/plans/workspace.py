@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.runtime import require_shared, work_folder
 from candleflow.sources import files
+from candleflow.sources.arrivals import ArrivalLog
 from candleflow.sources.audit import AuditLog
 from candleflow.sources.staging import Staging
 
@@ -50,6 +51,11 @@ class Workspace:
         """Archives and their sidecars, in a folder per market."""
         return self.path("landing")
 
+    @property
+    def arrivals(self) -> ArrivalLog:
+        """The record of what has entered and left the landing folder."""
+        return ArrivalLog(self.spark, self.path("arrivals"), self.landing)
+
     @property
     def held(self) -> str:
         """Fetched archives that never matched their checksum."""

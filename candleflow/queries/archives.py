@@ -55,6 +55,11 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.archive_inventory(list_archives(spark, workspace.landing))
 
 
+def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the arrival log into line with the landing folder, and say how each file stood."""
+    return inputs.logged_landing(spark, data_dir).reconcile()
+
+
 def archive_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that lack an archive, and would be filled with flat bars, or that have two."""
     return landing.coverage_gaps(read_table(spark, data_dir, "archive_files"))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from candleflow.operators.backfill import archive_manifest
 from candleflow.operators.hours import sound_hours
+from candleflow.operators.landing import completed_downloads
 from candleflow.operators.minutes import clean_minutes
 from candleflow.plans.acquire import EVERYTHING, Selection, plan_series
 from candleflow.plans.refresh import Upstream
 from candleflow.plans.workspace import Workspace
 from candleflow.schema import FILE
 from candleflow.sources import files
+from candleflow.sources.arrivals import ArrivalLog
 from candleflow.sources.download import Fetcher, MirrorSource
 from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table
@@ -50,17 +52,29 @@ def manifest(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHI
     return archive_manifest(planned_series(spark, data_dir, selection))
 
 
+def _sidecar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    bodies = read_table(spark, data_dir, "checksum_files")
+    return bodies.select(*FILE, "landed_at", F.col("body").cast("binary").alias("content"))
+
+
 def restore_archives(
     spark: SparkSession, data_dir: str, folder: str, sidecars: bool = False
 ) -> None:
     """Write the packed archives, and optionally their sidecars, as files into ``folder``."""
-    packed = read_table(spark, data_dir, "archive_files").select(*FILE, "content")
+    packed = read_table(spark, data_dir, "archive_files")
     if sidecars:
-        bodies = read_table(spark, data_dir, "checksum_files")
-        packed = packed.unionByName(
-            bodies.select(*FILE, F.col("body").cast("binary").alias("content"))
-        )
-    files.write_files(packed, folder)
+        packed = packed.unionByName(_sidecar_files(spark, data_dir))
+    files.write_files(packed.drop("landed_at"), folder)
+
+
+def logged_landing(spark: SparkSession, data_dir: str) -> ArrivalLog:
+    """A landing folder of all packed files with their times, and the log of completed downloads."""
+    log = Workspace.create(spark, "reconcile").arrivals
+    # The archives come last, so that they win where a sidecar has the same name.
+    for packed in (_sidecar_files(spark, data_dir), read_table(spark, data_dir, "archive_files")):
+        files.write_files(packed, log.landing)
+    log.record(completed_downloads(read_table(spark, data_dir, "fetch_tries")))
+    return log
 
 
 def landed(spark: SparkSession, data_dir: str, name: str, sidecars: bool = False) -> Workspace:

@@ -6,7 +6,6 @@ from candleflow.operators.gaps import gap_alerts
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import inputs
 from candleflow.schema import MINUTE_COLUMNS
-from candleflow.sources.files import batched_discovery
 from candleflow.sources.tables import stream_table
 from candleflow.streaming import hours, landing, minutes
 from candleflow.streaming.runner import Schedule, read_batches
@@ -26,11 +25,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute table that results from ingesting each verified archive as it lands."""
     workspace = inputs.landed(spark, data_dir, "stream-ingest", sidecars=True)
     table, rejects = workspace.path("minutes"), workspace.path("rejects")
-    with batched_discovery(spark):
-        stream = landing.ingest_archives(
-            spark, workspace.landing, table, rejects, _drain(workspace)
-        )
-        stream.awaitTermination()
+    workspace.arrivals.reconcile()
+    stream = landing.ingest_archives(workspace.arrivals, table, rejects, _drain(workspace))
+    stream.awaitTermination()
     return read_batches(spark, table, landing.INGESTED_SCHEMA)
 
 

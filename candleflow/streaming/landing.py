@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions import names
 from candleflow.operators import landing
-from candleflow.runtime import checkpoint, shared_folder
+from candleflow.runtime import checkpoint, measured, shared_folder
 from candleflow.schema import FILE, MINUTE_VALUES, TIME, value_type
 from candleflow.sources import files
 from candleflow.sources.archives import ArchiveScan
+from candleflow.sources.arrivals import GONE, NEW, ArrivalLog
+from candleflow.sources.listing import in_folder
 from candleflow.sources.store import Store
-from candleflow.streaming.listings import repeated_listing
-from candleflow.streaming.runner import Schedule, append_batch, read_batches
+from candleflow.streaming.arrivals import follow
+from candleflow.streaming.runner import Schedule, append_batch, has_batch, read_batches
 
 INGESTED_SCHEMA = ", ".join(
     [
@@ -21,32 +23,72 @@ INGESTED_SCHEMA = ", ".join(
         *(f"{name} {value_type(name)}" for name in MINUTE_VALUES),
     ]
 )
+# In a table of rejects, the reason with which an archive's earlier rejection is withdrawn.
+CLEARED = "cleared"
+
+_REJECT_SCHEMA = "market STRING, file_name STRING, reason STRING"
 
 
 def ingest_archives(
-    spark: SparkSession, folder: str, minute_table: str, rejects_table: str, schedule: Schedule
+    log: ArrivalLog, minute_table: str, rejects_table: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Append the bars of each archive that lands in ``folder`` and verifies, exactly once.
+    """Append the bars of each archive that the log reports and that verifies, exactly once.
 
-    A sidecar must be there before its archive, as the acquire stage ensures. Unverified and faulty
-    archives are listed in ``rejects_table``. A new archive is read once, for its digest and its
-    lines; the names of those already handled are kept in a table beside the stream's progress.
+    The landing folder is not listed, and no list of handled names is kept: the log calls a name
+    new only once. Unverified and faulty archives go to ``rejects_table``, and are tried again when
+    they or their sidecars land anew; :func:`open_rejects` lists those still waiting. An archive
+    that was ingested is never read again, even if it is replaced.
     """
-    handled_table = f"{schedule.progress_folder}/handled"
 
-    def ingest(listing: DataFrame, batch_id: int) -> None:
-        handled = read_batches(spark, handled_table, "market STRING, file_name STRING", batch_id)
-        arrived = checkpoint(listing.join(handled, list(FILE), "left_anti"))
-        if arrived.isEmpty():
+    def ingest(entries: DataFrame, batch_id: int) -> None:
+        if has_batch(minute_table, batch_id):
+            return
+        verdicts = _last_verdicts(entries.sparkSession, rejects_table)
+        # What a stopped attempt at this very batch has judged must be judged again.
+        waiting = verdicts.filter((F.col("reason") != CLEARED) | (F.col("batch_id") == batch_id))
+        due, found = measured(_due_archives(entries, waiting), checkpoint, archives=F.count("*"))
+        if not found["archives"]:
             return
-        with files.temporary_folder(shared_folder(spark), "ingest-") as scratch:
-            scan = ArchiveScan(arrived, verify=True, scratch=scratch)
-            append_batch(scan.faults.drop("symbol"), rejects_table, batch_id)
+        with files.temporary_folder(shared_folder(log.spark), "ingest-") as scratch:
+            scan = ArchiveScan(in_folder(due, log.landing), verify=True, scratch=scratch)
+            reason = F.coalesce("reason", F.when(F.col("was_rejected"), CLEARED)).alias("reason")
+            judged = due.join(scan.faults, list(FILE), "left").select(*FILE, reason)
+            append_batch(judged.dropna(), rejects_table, batch_id)
             append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
-        append_batch(arrived.select(*FILE), handled_table, batch_id)
 
-    listings = repeated_listing(spark, folder, f"*{names.ARCHIVE_SUFFIX}")
-    return schedule.for_each_batch(listings, ingest)
+    # Spark drains this source in one batch, which after a stop is only the one that is repeated.
+    if not schedule.every and files.subfolders(schedule.progress_folder):
+        schedule.for_each_batch(follow(log), ingest).awaitTermination()
+    return schedule.for_each_batch(follow(log), ingest)
+
+
+def open_rejects(spark: SparkSession, rejects_table: str) -> DataFrame:
+    """The archives that were rejected and have not been ingested since, with the last reason."""
+    return _last_verdicts(spark, rejects_table).filter(F.col("reason") != CLEARED).drop("batch_id")
+
+
+def _last_verdicts(spark: SparkSession, rejects_table: str) -> DataFrame:
+    rejects = read_batches(spark, rejects_table, _REJECT_SCHEMA, numbered=True)
+    return rejects.groupBy(*FILE).agg(
+        F.max_by("reason", "batch_id").alias("reason"), F.max("batch_id").alias("batch_id")
+    )
+
+
+def _due_archives(entries: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The archives that are new, or that are ``waiting`` and have a new version or sidecar."""
+    name = F.col("file_name")
+    is_sidecar = name.endswith(names.SIDECAR_SUFFIX)
+    archive = F.when(is_sidecar, names.without_suffix(name, names.SIDECAR_SUFFIX)).otherwise(name)
+    return (
+        entries.filter((F.col("event") != GONE) & archive.endswith(names.ARCHIVE_SUFFIX))
+        .groupBy("market", archive.alias("file_name"))
+        .agg(
+            F.bool_or(~is_sidecar & (F.col("event") == NEW)).alias("is_new"),
+            F.zeroifnull(F.max("size_bytes")).alias("size_bytes"),
+        )
+        .join(waiting.select(*FILE, F.lit(True).alias("was_rejected")), list(FILE), "left")
+        .filter("is_new OR was_rejected")
+    )
 
 
 def paired_checksums(archives: DataFrame, sidecars: DataFrame) -> DataFrame:
@@ -79,11 +121,11 @@ def track_fetch_health(tries: DataFrame, store: Store, schedule: Schedule) -> St
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        windows = checkpoint(changed)
-        if store.exists():
-            stored = store.read(store.parts_of(windows))
+        windows, table = checkpoint(changed), store.snapshot()
+        if table.exists():
+            stored = table.read(table.parts_of(windows))
             unchanged = stored.join(windows, ["market", "window_start"], "left_anti")
             windows = windows.unionByName(unchanged)
-        store.replace_parts(windows)
+        table.replace_parts(windows)
 
     return schedule.for_each_batch(landing.fetch_health(tries), upsert, mode="update")

@@ -49,11 +49,18 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     )
 
 
+def has_batch(folder: str, batch_id: int) -> bool:
+    """Whether a micro-batch has appended any rows to ``folder``."""
+    return bool(files.entries(f"{folder}/batch_id={batch_id}"))
+
+
 def read_batches(
-    spark: SparkSession, folder: str, schema: str, before: int | None = None
+    spark: SparkSession, folder: str, schema: str, numbered: bool = False
 ) -> DataFrame:
-    """The rows appended to ``folder``, if any: all, or those of the batches ``before`` one."""
-    if not files.subfolders(folder):
-        return empty_table(spark, schema)
-    rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(folder)
-    return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
+    """The rows appended to ``folder``, if any; ``numbered`` ones come with their ``batch_id``."""
+    schema = f"{schema}, batch_id BIGINT"
+    if any(name.startswith("batch_id=") for name in files.subfolders(folder)):
+        rows = spark.read.schema(schema).parquet(folder)
+    else:
+        rows = empty_table(spark, schema)
+    return rows if numbered else rows.drop("batch_id")

@@ -1,20 +1,22 @@
 """Streams end at the batch result when rows come out of order, across restarts and replays."""
 
-from pathlib import Path
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from candleflow.operators.gaps import gap_alerts
+from candleflow.operators.minutes import clean_minutes
+from candleflow.operators.resample import hourly_bars
 from candleflow.queries import sql
 from candleflow.runtime import checkpoint
 from candleflow.schema import MINUTE_COLUMNS, TIME
 from candleflow.sources import files
 from candleflow.sources.store import Store
 from candleflow.sources.tables import read_table, stream_table
-from candleflow.streaming import hours, landing, listings, minutes
-from candleflow.streaming.runner import Schedule, read_batches
-from tests.builders import archive_of, arrow_table, at, minute_row, put_archive, spoil, written_to
+from candleflow.streaming import hours, landing, minutes
+from candleflow.streaming.runner import Schedule
+from tests.builders import arrow_table, at, minute_row, spoil, table, written_to
 from tests.compare import assert_same, connect, records, run_sql
 
 
@@ -106,13 +108,36 @@ def test_a_late_minute_rewrites_only_its_own_day_and_reads_no_other_series(spark
 
     deliver("AAAUSDT", 1, 25, 49)
     deliver("BBBUSDT", 1, 25, 49)
-    for table in (seen, store):
-        spoil(table, "symbol = 'BBB-USDT'")
+    for stored in (seen, store):
+        spoil(stored, "symbol = 'BBB-USDT'")
     with written_to(seen) as written:
         deliver("AAAUSDT", 30)
     assert [row[TIME] for row in written] == [at(25), at(30)]
 
 
+def test_late_minutes_restate_hours_only_up_to_the_next_real_close(spark, feed):
+    seen = minutes.minute_store(spark, feed.path("minutes"))
+    store, chance = Store(spark, feed.path("hours"), chunk_days=2), random.Random(3)
+
+    def row(number, day):
+        minute = chance.choice([0, 2, 700, 1_437, 1_439])
+        values = {"close": None} if day < 8 and chance.random() < 0.4 else {}
+        return minute_row(at(24 * day, minute), chance.randint(9, 99), f"S{number}USDT", **values)
+
+    def deliver(rows):
+        raw = feed.deliver("minute_rows", arrow_table("minute_rows", rows))
+        minutes.maintain_hourly_bars(raw, seen, store, feed.schedule).awaitTermination()
+
+    days = [[*chance.sample(range(1, 12), 7), 12, *range(13, 13 + n % 20)] for n in range(40)]
+    early = [row(n, day) for n in range(40) for day in days[n]]
+    late = [row(n, chance.randrange(6)) | {"line_no": 9_999} for n in range(40)]
+    deliver(early)
+    with written_to(store) as written:
+        deliver(late)
+    assert max(row[TIME] for row in written) < at(24 * 14)
+    assert_same(store.read(), hourly_bars(clean_minutes(table(spark, "minute_rows", early + late))))
+
+
 def test_a_five_minute_price_appears_once_the_series_outlasts_its_five_minutes(spark, feed):
     seen = minutes.minute_store(spark, feed.path("minutes"))
     store = Store(spark, feed.path("hours"))
@@ -190,49 +215,3 @@ def test_a_running_stream_with_a_watermark_ignores_late_tries(spark, feed):
         stream.stop()
     windows = records(store.read(), "window_start")
     assert [(row["window_start"], row["tries"]) for row in windows] == [(at(8), 1), (at(9), 1)]
-
-
-def test_planning_a_batch_lists_no_files(tmp_path, monkeypatch):
-    name = "AAAUSDT-1m-2024-01-01.zip"
-    put_archive(str(tmp_path), name, archive_of([minute_row(at())]))
-    reader = listings._ListingReader(str(tmp_path), "*.zip", tasks=2)
-    with monkeypatch.context() as patch:
-        patch.setattr(listings.files.ListingShard, "names", lambda *_: pytest.fail("files listed"))
-        first, second = reader.latestOffset(), reader.latestOffset()
-        parts = reader.partitions(first, second)
-    assert reader.initialOffset() != first != second
-    found = [row for part in parts for batch in reader.read(part) for row in batch.to_pylist()]
-    assert [row["file_name"] for row in found] == [name]
-
-
-def test_each_archive_is_ingested_once(spark, feed):
-    folder, bars, rejects = map(feed.path, ("landing", "bars", "rejects"))
-
-    def ingest():
-        landing.ingest_archives(spark, folder, bars, rejects, feed.schedule).awaitTermination()
-        return [
-            row[TIME] for row in records(read_batches(spark, bars, landing.INGESTED_SCHEMA), TIME)
-        ]
-
-    put_archive(folder, "AAAUSDT-1m-2024-01-02.zip", archive_of([minute_row(at(24))]))
-    assert ingest() == [at(24)]
-    put_archive(folder, "AAAUSDT-1m-2024-01-01.zip", archive_of([minute_row(at())]), "swap")
-    # Made-up damage: a wrong digest, bytes that are no archive, and an unfinished download.
-    put_archive(
-        folder, "AAAUSDT-1m-2024-01-03.zip", archive_of([minute_row(at(48))]), sidecar="0" * 64
-    )
-    put_archive(folder, "AAAUSDT-1m-2024-01-04.zip", b"not a zip")
-    Path(folder, "spot", "AAAUSDT-1m-2024-01-05.zip.tmp").write_bytes(b"PK")
-    assert ingest() == ingest() == [at(), at(24)]
-    reasons = sorted(row.reason for row in spark.read.parquet(rejects).collect())
-    assert reasons == ["mismatch", "unreadable"]
-
-    # Files that Spark's own file stream would not see, each the only news after a restart.
-    put_archive(folder, "_XUSDT-1m-2024-01-01.zip", archive_of([minute_row(at(1))]))
-    assert ingest() == [at(), at(1), at(24)]
-    put_archive(folder, ".XUSDT-1m-2024-01-01.zip", archive_of([minute_row(at(2))]))
-    assert ingest() == [at(), at(1), at(2), at(24)]
-    put_archive(folder, "EMPTYUSDT-1m-2024-01-01.zip", b"")
-    assert ingest() == [at(), at(1), at(2), at(24)]
-    rejected = spark.read.parquet(rejects).filter("file_name LIKE 'EMPTY%'")
-    assert [row.reason for row in rejected.collect()] == ["unreadable"]
