@@ -1,54 +1,60 @@
 """Extracting the main text of web pages with suffix arrays.
 
 The token streams of pages, tags and words alike, are concatenated, and a suffix array finds the
-long substrings that distinct pages of a host share. Not every repeat is boilerplate: articles quote
-each other, and one article may appear under several addresses. So covered text is removed if most
-of the host's pages have it, or if it fills a slot of the layout that is covered nearly everywhere.
+long substrings that distinct pages of a host share in the same slot of their layout. A suffix array
+holds one shard of pages; its counts are summed over all shards before they are used, so every page
+is judged by its whole host. The parsed pages stay in their shards' files and are never shuffled.
 
-A suffix array holds one shard of pages. The counts per substring, and then those per slot, are
-summed over all shards before they are used, so every page is judged by its whole host.
+Not every repeat is boilerplate: articles quote each other, and one article may appear under many
+addresses. So a covered block is removed if most of the host's pages have it, or if its slot holds
+repeats on nearly all pages. In both counts, the copies of a page share one vote.
 
-Repetition cannot expose the menu of a host's only page, or a reader's comment. Of the unique runs
-that remain, those that the markup declares to lie outside the article are removed as well.
+Unique runs are kept, unless the markup shows that they lie outside the article.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.llm.batches import lists_by_owner, map_texts
-from candleflow.llm.html_blocks import ARTICLE, FURNITURE, MAIN, page_blocks
-from candleflow.llm.shards import map_shards, pack, totals_of, unpack, with_totals
+from candleflow.llm.article import Place, article_places
+from candleflow.llm.batches import lists_by_owner, offsets_of
+from candleflow.llm.html_blocks import page_blocks
+from candleflow.llm.rows import whole_text
+from candleflow.llm.shards import Shards, load_shard, save_shard, with_totals
 from candleflow.llm.suffix_array import highest_covering, substring_documents
 from candleflow.llm.words import SPLIT_AT_SPACES, Words, mix_hashes
-from candleflow.runtime import scratch_table
+from candleflow.operators.skew import join_lookup
+from candleflow.runtime import measured, scratch_table, work_folder
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK = pa.struct(
     {
         "text": pa.string(),
         "tags": pa.string(),
-        "slot": pa.int64(),
-        "zone": pa.int8(),
-        "shared_depth": pa.int32(),
+        "slot": pa.uint64(),
+        "article": pa.int32(),
+        "in_main": pa.bool_(),
         "is_title": pa.bool_(),
+        "is_furniture": pa.bool_(),
+        "shared_depth": pa.int32(),
     }
 )
-_PARSED = "pages BINARY, substrings BINARY, tokens BIGINT, blocks BIGINT"
+_VOTES = """shard STRING, host BIGINT, key BIGINT, is_slot BOOLEAN, in_content BOOLEAN,
+    pages DOUBLE, repeating DOUBLE, covered ARRAY<BIGINT>"""
 _EXTRACTED = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated BIGINT"
 
-# "Nearly all" of a block's words, or of a slot's blocks.
+# "Nearly all" of a block's words, or of the pages that have a slot.
 _NEARLY_ALL = 0.8
-# A zone that holds less of what is left of a page, such as a lone teaser, is not its article.
-_ARTICLE_SHARE = 0.2
 # The hashes of all substrings outweigh the pages, so they are shuffled a part at a time.
-_PASSES = 3
+_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -65,8 +71,8 @@ class Repeats:
     min_pages: int = 2
     min_article_pages: int = 5
     page_share: float = 0.6
-    shard_pages: int = 128
-    shard_bytes: int = 4 << 20
+    shard_pages: int = 10_000
+    shard_bytes: int = 6 << 20
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -74,218 +80,221 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
 
     The text is the kept blocks in page order, joined by blank lines. ``n_blocks`` counts all blocks
     and ``n_repeated`` those removed as repeats. Null or empty HTML gives an empty text, and broken
-    markup is read as far as it goes. A page without a host is judged alone. Where most of a host's
-    pages are copies or repeated rows, repeats prove nothing and only the markup decides.
+    or very long markup is read as far as it goes. A page without a host is judged alone. Copies
+    and repeated rows each get the text that one of them would. Other columns are not read.
     """
 
-    def parse(batch: pa.RecordBatch) -> dict:
-        shards = [_parse_shard(batch[part], repeats) for part in _shards(batch["text"], repeats)]
-        return {name: [shard[name] for shard in shards] for name in shards[0]}
-
-    def tally_substrings(shard: dict) -> tuple[np.ndarray, np.ndarray]:
-        counts = unpack(shard["substrings"])["pages"].to_numpy()
-        keys = _Stream(unpack(shard["pages"]), repeats.length).keys()
-        return keys[counts > 0], counts[counts > 0]
-
-    def cover(shard: dict) -> dict:
-        return {"shard": [shard["shard"]], "coverage": [pack(_coverage(shard, repeats))]}
-
-    def tally_slots(shard: dict) -> tuple[np.ndarray, np.ndarray]:
-        keys, is_counted = _slot_votes(unpack(shard["coverage"]).to_pandas())
-        distinct, place = np.unique(keys.ravel(), return_inverse=True)
-        return distinct, np.bincount(place[is_counted.ravel()], minlength=len(distinct))
+    def vote(path: str, inbox: pa.Array) -> dict:
+        return _votes(path, _shared_blocks(path, inbox, repeats.length), repeats.length)
 
-    def extract(shard: dict) -> dict:
-        return _extract_shard(shard, repeats)
+    def extract(path: str, inbox: pa.Array) -> dict:
+        return _texts(load_shard(path)["pages"], inbox.flatten().to_numpy(), repeats.length)
 
-    parsed = map_texts(_with_hosts(pages), parse, _PARSED)
-    shards = scratch_table(parsed.withColumn("shard", F.monotonically_increasing_id()), "pages")
-    tokens, blocks = shards.agg(*(F.zeroifnull(F.sum(n)) for n in ("tokens", "blocks"))).first()
-    counted = with_totals(shards, tally_substrings, tokens, _PASSES)
-    covered = scratch_table(map_shards(counted, cover, "shard BIGINT, coverage BINARY"), "coverage")
-    judged = with_totals(covered, tally_slots, blocks)
+    shards, totals = _counted_shards(pages, repeats)
+    votes = scratch_table(shards.map(vote, _VOTES, totals), "votes")
+    condemned = join_lookup(votes, _boilerplate(votes, repeats), ["key"], spread_by=["shard"])
     return (
-        map_shards(shards.select("shard", "pages").join(judged, "shard"), extract, _EXTRACTED)
+        shards.map(extract, _EXTRACTED, (condemned, F.col("covered")))
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select("page_id", "url", "text", "n_chars", "n_blocks", "n_repeated")
     )
 
 
+def _counted_shards(pages: DataFrame, repeats: Repeats) -> tuple[Shards, tuple[DataFrame, Column]]:
+    """The pages parsed into shards, and how many of a host's pages have each substring."""
+    folder = work_folder(pages.sparkSession, "pages")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _shard_slices(batch["html"], repeats):
+                parsed = _parsed(batch[part])
+                counts = _Stream(parsed, repeats.length).counts()
+                path = save_shard(folder, {"pages": parsed, "counts": pa.array(counts)})
+                yield pa.record_batch({"shard": [path], "keys": [len(counts)]})
+
+    def tally(path: str) -> tuple[np.ndarray, np.ndarray]:
+        shard = load_shard(path)
+        return _Stream(shard["pages"], repeats.length).distinct_keys(), shard["counts"].to_numpy()
+
+    table, found = measured(
+        _with_hosts(pages).mapInArrow(parse, "shard STRING, keys BIGINT"),
+        partial(scratch_table, name="shards"),
+        shards=F.count("*"),
+        keys=F.zeroifnull(F.sum("keys")),
+    )
+    shards = Shards(table, found["shards"])
+    return shards, shards.totals(tally, found["keys"], _PASSES)
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     """``host`` is a hash. A page that has none gets one of its own."""
-    page_id = F.col("page_id").cast("bigint")
+    page_id, html = F.col("page_id").cast("bigint"), F.make_valid_utf8(whole_text("html"))
     name = F.lower(F.regexp_extract("url", _HOST, 1))
-    host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64(F.lit("/"), page_id, "url"))
-    return pages.select(page_id, "url", F.col("html").alias("text"), host.alias("host"))
+    host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64(F.lit("/"), "html"))
+    return pages.select(page_id, "url", host.alias("host"), html.alias("html"))
 
 
-def _shards(html: pa.Array, repeats: Repeats) -> list[slice]:
+def _shard_slices(html: pa.Array, repeats: Repeats) -> list[slice]:
     ends = np.cumsum(pc.binary_length(html).to_numpy(), dtype=np.int64)
     shard = np.arange(len(html)) // repeats.shard_pages + ends // repeats.shard_bytes
     cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(html)]
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def _parsed(batch: pa.RecordBatch) -> pa.StructArray:
+    blocks = pa.array(map(page_blocks, batch["html"].to_pylist()), pa.list_(_BLOCK))
+    return batch.drop_columns("html").append_column("blocks", blocks).to_struct_array()
+
+
+def _block_table(pages: pa.StructArray) -> pd.DataFrame:
+    """A row per block, with its ``page``, ``host`` and ``words`` instead of its text."""
+    fields, page = pages.field("blocks").flatten(), pc.list_parent_indices(pages.field("blocks"))
+    columns = {name: fields.field(name) for name in _BLOCK.names if name not in ("text", "tags")}
+    columns |= {"page": page, "host": pages.field("host").take(page)}
+    columns["words"] = pc.add(pc.count_substring(fields.field("text"), " "), 1)
+    return pa.table(columns).to_pandas(use_threads=False)
+
+
 class _Stream:
-    """The tags and words of a shard's pages. A substring of ``length`` tokens starts at each."""
-
-    def __init__(self, pages: pa.RecordBatch, length: int):
-        self.length, self.fields = length, pages["blocks"].flatten()
-        self.hosts = pages["host"].to_numpy().view(np.uint64)
-        self.block_page = pc.list_parent_indices(pages["blocks"]).to_numpy()
-        tags, text = self.fields.field("tags"), self.fields.field("text")
-        self.tokens = Words(pc.binary_join_element_wise(tags, text, " "), SPLIT_AT_SPACES)
-        self.page = np.repeat(self.block_page, self.tokens.counts)
-        self.openings = self.tokens.offsets[np.flatnonzero(np.diff(self.block_page, prepend=-1))]
-
-    def can_repeat(self) -> np.ndarray:
-        """Whether a substring lies within one page, after its opening."""
+    """The tags and words of a shard's pages, each marked with its host and slot.
+
+    So a headline that a menu quotes, or a lead that a teaser does, is no repeat of itself.
+    """
+
+    def __init__(self, pages: pa.StructArray, length: int):
+        self.length, self.blocks = length, _block_table(pages)
+        fields = pages.field("blocks").flatten()
+        joined = pc.binary_join_element_wise(fields.field("tags"), fields.field("text"), " ")
+        self.words = Words(joined, SPLIT_AT_SPACES)
+        page, host = self.blocks["page"].to_numpy(), self.blocks["host"].to_numpy()
+        self.slots = mix_hashes(host.view(np.uint64), self.blocks["slot"].to_numpy())
+        self.tokens = self.words.hashes.view(np.uint64) ^ self.slots[self.words.owner]
+        self.page = page[self.words.owner]
+        self.openings = self.words.offsets[np.flatnonzero(np.diff(page, prepend=-1))]
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where the substrings start that lie within one page, after its opening."""
         following = np.append(self.page, np.full(self.length - 1, -1))
         is_inside = following[self.length - 1 :] == self.page
         is_inside[self.openings] = False
-        return is_inside
+        return np.flatnonzero(is_inside)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """For each start, a hash by which other shards know its substring."""
+        padded = np.append(self.tokens, np.zeros(self.length, np.uint64))
+        shifted = (padded[shift : shift + len(self.tokens)] for shift in range(self.length))
+        return mix_hashes(*shifted)[self.starts]
+
+    def distinct_keys(self) -> np.ndarray:
+        """The keys in ascending order, each once."""
+        keys = np.sort(self.keys)
+        return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
 
     def counts(self) -> np.ndarray:
-        """How many of the host's pages here have a substring, at its first start; 1 at openings."""
-        coded = self.tokens.values.dictionary_encode()
-        hosts, host = np.unique(self.hosts, return_inverse=True)
-        codes = host[self.page] * len(coded.dictionary) + coded.indices.to_numpy()
-        codes[self.openings] = len(hosts) * len(coded.dictionary) + np.arange(len(self.openings))
-        counts, is_new = substring_documents(codes, self.page, self.length)
-        counts *= is_new & self.can_repeat()
-        counts[self.openings] = 1
+        """For each distinct key, the number of this shard's pages that have its substring."""
+        coded = pa.array(self.tokens).dictionary_encode()
+        codes = coded.indices.to_numpy().copy()
+        codes[self.openings] = len(coded.dictionary) + np.arange(len(self.openings))
+        at_start = substring_documents(codes, self.page, self.length)[self.starts]
+        distinct, place = np.unique(self.keys, return_inverse=True)
+        counts = np.empty(len(distinct), np.int32)
+        counts[place] = at_start
         return counts
 
-    def keys(self) -> np.ndarray:
-        """A hash of host and substring. An opening has the host's own, so it counts its pages."""
-        hosts = self.hosts[self.page]
-        hashes = np.append(self.tokens.hashes.view(np.uint64), np.zeros(self.length, np.uint64))
-        keys = mix_hashes(hosts, *(hashes[n : n + len(hosts)] for n in range(self.length)))
-        keys[self.openings] = hosts[self.openings]
-        return keys
-
-
-def _parse_shard(batch: pa.RecordBatch, repeats: Repeats) -> dict:
-    blocks = [page_blocks(html) for html in batch["text"].to_pylist()]
-    pages = {name: batch[name] for name in ("page_id", "url", "host")}
-    pages["blocks"] = pa.array(blocks, pa.list_(_BLOCK))
-    counts = _Stream(pa.record_batch(pages), repeats.length).counts()
-    return {
-        "pages": pack(pages),
-        "substrings": pack({"pages": counts}),
-        "tokens": len(counts),
-        "blocks": sum(map(len, blocks)),
-    }
-
 
-def _coverage(shard: dict, repeats: Repeats) -> dict:
-    """Each block's ``words``, and whether nearly all are on another page, and on most pages.
+def _shared_blocks(path: str, inbox: pa.Array, length: int) -> pd.DataFrame:
+    """A shard's blocks, with the number of pages that are ``sharing`` nearly all of their words.
 
-    A block ``is_original`` if its page has a unique run; the others are copies and show no layout.
+    ``slot`` now includes the host, and ``passage`` is a key that a repeated block has in common
+    with its counterparts, even if a date or a name in it differs.
     """
-    stream = _Stream(unpack(shard["pages"]), repeats.length)
-    page, owner = stream.block_page, stream.tokens.owner
-    keys, can_repeat = stream.keys(), stream.can_repeat()
-    tallied = keys[unpack(shard["substrings"])["pages"].to_numpy() > 0]
-    starts = np.append(stream.openings, np.flatnonzero(can_repeat))
-    totals, host_pages = np.ones(len(keys), np.int64), np.zeros(len(stream.hosts), np.int64)
-    totals[starts] = totals_of(shard, tallied, keys[starts])
-    host_pages[stream.page[stream.openings]] = totals[stream.openings]
-    sharing = highest_covering(np.where(can_repeat, totals, 1), repeats.length)
-
-    zone = stream.fields.field("zone").to_numpy()
-    words = pc.count_substring(stream.fields.field("text"), " ").to_numpy() + 1
-    is_word = np.arange(len(keys)) >= (stream.tokens.offsets[1:] - words)[owner]
-    most_pages = np.maximum(_min_pages(zone, repeats), repeats.page_share * host_pages[page])
-
-    def share(is_covered: np.ndarray) -> np.ndarray:
-        return np.bincount(owner[is_word & is_covered], minlength=len(words)) / words
-
-    elsewhere = share(sharing > 1)
-    unique_words = np.bincount(page, words * ((elsewhere < 0.5) & (zone != FURNITURE)))
-    return {
-        "page": page,
-        "host": stream.hosts[page],
-        "slot": stream.fields.field("slot").to_numpy().view(np.uint64),
-        "zone": zone,
-        "words": words,
-        "is_original": unique_words[page] >= repeats.length,
-        "is_elsewhere": elsewhere >= _NEARLY_ALL,
-        "is_everywhere": share(sharing >= most_pages[owner]) >= _NEARLY_ALL,
-    }
+    shard = load_shard(path)
+    stream, totals = _Stream(shard["pages"], length), with_totals(shard["counts"].to_numpy(), inbox)
+    at_start = np.ones(len(stream.tokens), np.int64)
+    at_start[stream.starts] = totals[np.unique(stream.keys, return_inverse=True)[1]]
+
+    block, words = stream.words.owner, stream.blocks["words"].to_numpy()
+    is_word = np.arange(len(block)) >= (stream.words.offsets[1:] - words)[block]
+    span = at_start.max(initial=0) + 1
+    ascending = np.sort((block * span + highest_covering(at_start, length))[is_word]) % span
+    sharing = ascending[offsets_of(words)[1:] - np.ceil(_NEARLY_ALL * words).astype(np.int64)]
+
+    owner, smallest = block[stream.starts], np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
+    is_common = at_start[stream.starts] >= np.maximum(sharing, 2)[owner]
+    np.minimum.at(smallest, owner[is_common], stream.keys[is_common])
+    passage = mix_hashes(stream.slots, smallest, sharing.astype(np.uint64))
+    return stream.blocks.assign(
+        sharing=sharing, slot=stream.slots.view(np.int64), passage=passage.view(np.int64)
+    )
 
 
-def _min_pages(zone: np.ndarray, repeats: Repeats) -> np.ndarray:
-    return np.where(zone >= MAIN, repeats.min_article_pages, repeats.min_pages)
-
-
-def _slot_votes(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each sum that :func:`_is_boilerplate` needs, every block's key and whether it counts."""
-    host, is_original = blocks["host"].to_numpy(), blocks["is_original"]
-    slot, opens_page = mix_hashes(host, blocks["slot"].to_numpy()), ~blocks.duplicated("page")
-    votes = [
-        (host, opens_page),
-        (host, is_original & opens_page),
-        (slot, is_original & ~blocks.duplicated(["page", "slot"])),
-        (slot, is_original),
-        (slot, is_original & blocks["is_elsewhere"]),
-    ]
-    keys = [mix_hashes(key, np.uint64(number)) for number, (key, _) in enumerate(votes)]
-    return np.array(keys), np.array([is_counted for _, is_counted in votes], bool)
-
-
-def _is_boilerplate(shard: dict, blocks: pd.DataFrame, repeats: Repeats) -> np.ndarray:
-    keys, _ = _slot_votes(blocks)
-    pages, originals, slot_pages, slot_blocks, covered = totals_of(shard, np.unique(keys), keys)
-    is_covered = covered / np.maximum(slot_blocks, 1) >= _NEARLY_ALL
-    is_common = slot_pages >= _min_pages(blocks["zone"].to_numpy(), repeats)
-    shows_layout = 2 * originals >= pages
-    return ((is_covered & is_common) | blocks["is_everywhere"].to_numpy()) & shows_layout
-
-
-def _extract_shard(shard: dict, repeats: Repeats) -> dict:
-    pages, blocks = unpack(shard["pages"]), unpack(shard["coverage"]).to_pandas()
-    page, fields = blocks["page"].to_numpy(), pages["blocks"].flatten()
-    is_repeated = _is_boilerplate(shard, blocks, repeats)
-    is_kept = _in_article(blocks, ~is_repeated & (blocks["zone"] != FURNITURE)).to_numpy()
-    is_kept = _around_titles(fields, page, is_kept)
-    texts = lists_by_owner(page[is_kept], fields.field("text").filter(is_kept), len(pages))
+def _votes(path: str, blocks: pd.DataFrame, length: int) -> dict:
+    """What a shard's pages say about each host, slot and repeated passage, under its ``key``.
+
+    A page has as many copies as share its rarest long block, and its vote is divided by them. So
+    many ``pages`` have the key, and ``repeating`` ones fill it with text that is more common than
+    that. The ``covered`` blocks are those to remove if the key stands for boilerplate.
+    """
+    own = blocks["sharing"].mask(blocks["is_furniture"])
+    copies = own.where(blocks["words"] >= length).groupby(blocks["page"]).transform("min")
+    copies = copies.fillna(own.groupby(blocks["page"]).transform("min")).fillna(1)
+    blocks = blocks.assign(
+        pages=1 / copies,
+        repeated=blocks["words"] * (blocks["sharing"] > copies),
+        in_content=blocks["in_main"] | (blocks["article"] > 0),
+        is_covered=blocks["sharing"] > 1,
+        is_slot=False,
+    )
+    ballots = pd.concat(
+        [
+            blocks.assign(key=blocks["host"], in_content=False, is_covered=False),
+            blocks.assign(key=blocks["slot"], is_slot=True),
+            blocks.assign(key=blocks["passage"])[blocks["is_covered"]],
+        ]
+    )
+    subject = ["host", "key", "is_slot", "in_content"]
+    by_page = ballots.groupby([*subject, "page"]).agg(
+        {"pages": "first", "words": "sum", "repeated": "sum"}
+    )
+    repeats = by_page["repeated"] >= _NEARLY_ALL * by_page["words"]
+    by_page = by_page[["pages"]].assign(repeating=by_page["pages"] * repeats)
+    votes = by_page.groupby(subject).sum().reset_index()
+    numbers = ballots.groupby(subject).ngroup()[ballots["is_covered"]].sort_values()
+    covered = lists_by_owner(numbers.to_numpy(), numbers.index.to_numpy(), len(votes))
+    return {"shard": pa.repeat(path, len(votes)), **dict(votes), "covered": covered}
+
+
+def _boilerplate(votes: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``key`` of each slot and passage that is boilerplate by the votes of its whole host."""
+    sums = (F.round(F.sum(name), 6).alias(name) for name in ("pages", "repeating"))
+    totals = votes.groupBy("host", "key", "is_slot", "in_content").agg(*sums)
+    hosts = totals.filter("key = host").select("host", F.col("pages").alias("host_pages"))
+    enough = F.when(F.col("in_content"), repeats.min_article_pages).otherwise(repeats.min_pages)
+    common = join_lookup(
+        totals.filter(F.col("repeating") >= enough), hosts, ["host"], spread_by=["key"]
+    )
+    due = F.when(F.col("is_slot"), _NEARLY_ALL * F.col("pages"))
+    due = due.otherwise(repeats.page_share * F.col("host_pages"))
+    return common.filter(F.col("repeating") >= F.round(due, 6)).select("key").distinct()
+
+
+def _texts(pages: pa.StructArray, repeated: np.ndarray, length: int) -> dict:
+    blocks = _block_table(pages)
+    blocks = blocks.assign(number=blocks.index, is_long=blocks["words"] >= length)
+    page, is_repeated = blocks["page"].to_numpy(), blocks.index.isin(repeated)
+    left, depths = blocks[~is_repeated & ~blocks["is_furniture"]], blocks["shared_depth"].tolist()
+    places = list(map(Place, *(left[name].tolist() for name in Place._fields)))
+    is_kept = np.zeros(len(blocks), bool)
+    for start, end in pairwise(np.searchsorted(left["page"], np.arange(len(pages) + 1))):
+        is_kept[[place.number for place in article_places(places[start:end], depths)]] = True
+
+    kept = pages.field("blocks").flatten().field("text").filter(is_kept)
     return {
-        "page_id": pages["page_id"],
-        "url": pages["url"],
-        "text": pc.binary_join(texts, "\n\n"),
+        "page_id": pages.field("page_id"),
+        "url": pages.field("url"),
+        "text": pc.binary_join(lists_by_owner(page[is_kept], kept, len(pages)), "\n\n"),
         "n_blocks": np.bincount(page, minlength=len(pages)),
         "n_repeated": np.bincount(page[is_repeated], minlength=len(pages)),
     }
-
-
-def _in_article(blocks: pd.DataFrame, is_kept: pd.Series) -> pd.Series:
-    """Narrow each page to its main element and then to its article, where it has them."""
-    for zone in (MAIN, ARTICLE):
-        is_inside = blocks["zone"] >= zone
-        words = blocks["words"] * is_kept
-        total = words.groupby(blocks["page"]).transform("sum")
-        inside = (words * is_inside).groupby(blocks["page"]).transform("sum")
-        is_kept = is_kept & (is_inside | (inside < _ARTICLE_SHARE * total))
-    return is_kept
-
-
-def _around_titles(fields: pa.StructArray, page: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
-    """Narrow a page that has one title but no marked article to the element around that title.
-
-    It is the smallest one that holds most of the other text. Comments and teasers lie outside it.
-    """
-    depth, zone = fields.field("shared_depth").to_numpy(), fields.field("zone").to_numpy()
-    lengths = pc.binary_length(fields.field("text")).to_numpy() * is_kept
-    is_unmarked = ~np.isin(page, page[is_kept & (zone == ARTICLE)])
-    is_title = fields.field("is_title").to_numpy(zero_copy_only=False) & is_kept & is_unmarked
-    titles = np.flatnonzero(is_title)
-    is_kept = is_kept.copy()
-    for title in titles[np.bincount(page[titles])[page[titles]] == 1]:
-        first, end = np.searchsorted(page, [page[title], page[title] + 1])
-        others = np.r_[first:title, title + 1 : end]
-        before = np.minimum.accumulate(depth[title:first:-1])[::-1]
-        shared = np.concatenate([before, np.minimum.accumulate(depth[title + 1 : end])])
-        held = np.bincount(shared, lengths[others])[::-1].cumsum()[::-1]
-        is_kept[others] &= shared >= np.count_nonzero(2 * held > lengths[others].sum()) - 1
-    return is_kept

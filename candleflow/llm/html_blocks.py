@@ -1,16 +1,12 @@
 """Cutting a web page into blocks of visible text, each with its place in the markup."""
 
-import re
 from collections import Counter
-from collections.abc import Container
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
 import xxhash
 
-# What the markup says about a block, from surely not the article to surely part of it.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+from candleflow.llm.markup import Declared, declared, is_advert, template_name
 
 # HTML elements by how they are laid out.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,86 +28,82 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
-)
-# Class names that describe a layout or a topic, such as "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-# Words that leave it open whether a name like "content-sidebar-wrap" is furniture or encloses it.
-_LAYOUT_WORDS = set("article container content entry layout main page post wrap wrapper".split())
 _LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
-    """Text, the tags since the block before, a hash of the path to its element, and its zone.
+    """Text, the tags since the block before, and its ``slot``: a hash of its element's path.
 
-    ``shared_depth`` is the number of elements that enclose both this block and the one before.
+    ``article`` numbers the outermost article around it, or is 0. ``shared_depth`` is the number of
+    elements that enclose both this block and the one before.
     """
 
     text: str
     tags: str
     slot: int
-    zone: int
-    shared_depth: int
+    article: int
+    in_main: bool
     is_title: bool
+    is_furniture: bool
+    shared_depth: int
 
 
 class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    slot: int
-    zone: int
-    is_visible: bool
-    may_wrap: bool = False
-
-
-def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space made single spaces.
+    """An open element. ``suspect`` numbers the innermost suspect one around it, or is 0."""
 
-    A form or layout element that looks like furniture, but encloses the article, counts as none.
-    """
-    parser = _parsed(html)
-    if wrappers := _wrappers(parser.blocks, parser.possible_wrappers):
-        parser = _parsed(html, wrappers)
-    return parser.blocks
+    tag: str = ""
+    block_tag: str = ""
+    is_visible: bool = True
+    slot: int = 0
+    article: int = 0
+    in_main: bool = False
+    is_furniture: bool = False
+    suspect: int = 0
+    in_comments: bool = False
 
 
-def _parsed(html: str, wrappers: Container[int] = ()) -> "_BlockParser":
-    parser = _BlockParser(wrappers)
+def page_blocks(html: str) -> list[Block]:
+    """The blocks in page order, with references decoded and white space made single spaces."""
+    parser = _BlockParser()
     # Outside XML a marked section is just a comment, but the parser gives up on unknown ones.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    return parser
-
-
-def _wrappers(blocks: list[Block], spans: dict[int, list[int]]) -> set[int]:
-    """On a page that shows no article, the elements that hold a title and most of the text."""
-    if any(block.zone >= MAIN or (block.is_title and block.zone != FURNITURE) for block in blocks):
-        return set()
-    lengths = [0, *accumulate(len(block.text) for block in blocks)]
-    titles = [0, *accumulate(block.is_title for block in blocks)]
-    return {
-        number
-        for number, (first, end) in spans.items()
-        if titles[end] > titles[first] and 2 * (lengths[end] - lengths[first]) > lengths[-1]
-    }
+    wrappers, suspect = {0}, _wrapper(parser.blocks, parser.elements)
+    while suspect:
+        wrappers.add(suspect)
+        suspect = parser.outer_suspects[suspect]
+    return [
+        block if element.suspect in wrappers else block._replace(is_furniture=True)
+        for block, element in zip(parser.blocks, parser.elements)
+    ]
+
+
+def _wrapper(blocks: list[Block], elements: list[_Element]) -> int:
+    """The suspect element around the block that most surely belongs to the article, or 0."""
+    surest, wrapper = (False,), 0
+    for block, element, following in zip(blocks, elements, [*elements[1:], None]):
+        in_article, is_clear = block.article > 0, not element.suspect
+        is_headline = in_article and block.is_title
+        if block.is_furniture or (element.in_comments and not is_headline):
+            continue
+        opens_text = block.is_title and bool(following) and following.suspect == element.suspect
+        marks = in_article, block.in_main, opens_text, block.is_title
+        evidence = is_headline, opens_text and is_clear, *marks, is_clear
+        if any(marks) and evidence > surest:
+            surest, wrapper = evidence, element.suspect
+    return wrapper
 
 
 class _BlockParser(HTMLParser):
-    """Elements are numbered as they open; ``possible_wrappers`` gives such numbers their blocks."""
+    """``elements`` has each block's own, and ``outer_suspects`` what encloses each suspect one."""
 
-    def __init__(self, wrappers: Container[int]) -> None:
+    def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.possible_wrappers: dict[int, list[int]] = {}
-        self._wrappers, self._open_spans, self._elements = wrappers, [], 0
-        self._stack = [_Element("", "", 0, UNMARKED, True)]
+        self.elements: list[_Element] = []
+        self.outer_suspects: dict[int, int] = {}
+        self._stack, self._opened = [_Element()], 0
         self._open: Counter[str] = Counter()
         self._tags, self._text, self._linked = ["<"], [], 0
         self._shared_depth = 0
@@ -125,13 +117,8 @@ class _BlockParser(HTMLParser):
             self._text.append(" ")
         self._tags.append(f"<{tag}>")
         if tag not in _EMPTY:
-            self._elements += 1
-            child = _child(self._stack[-1], tag, dict(attrs), self._elements in self._wrappers)
-            self._stack.append(child)
+            self._stack.append(self._child(self._stack[-1], tag, dict(attrs)))
             self._open[tag] += 1
-            if child.may_wrap:
-                self._open_spans.append([len(self.blocks), -1])
-                self.possible_wrappers[self._elements] = self._open_spans[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -148,12 +135,13 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         """Make a block of the text so far, if there is any."""
-        if text := " ".join("".join(self._text).split()):
+        if self._text and (text := " ".join("".join(self._text).split())):
             element = self._stack[-1]
-            is_title, is_links = element.block_tag == "h1", self._linked > _LINK_SHARE * len(text)
-            zone = FURNITURE if is_links and element.zone != ARTICLE else element.zone
-            place = element.slot, zone, self._shared_depth, is_title
-            self.blocks.append(Block(text, " ".join(self._tags), *place))
+            is_links = self._linked > _LINK_SHARE * len(text) and not element.article
+            place = element.slot, element.article, element.in_main
+            kind = element.block_tag == "h1", element.is_furniture or is_links
+            self.blocks.append(Block(text, " ".join(self._tags), *place, *kind, self._shared_depth))
+            self.elements.append(element)
             self._tags, self._shared_depth = [], len(self._stack)
         self._text, self._linked = [], 0
 
@@ -163,46 +151,33 @@ class _BlockParser(HTMLParser):
             closed = self._stack[-1].tag
             if closed in _BLOCKS:
                 self.end_block()
-            if self._stack.pop().may_wrap:
-                self._open_spans.pop()[1] = len(self.blocks)
+            self._stack.pop()
             self._open[closed] -= 1
         self._shared_depth = min(self._shared_depth, len(self._stack))
 
-
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None], wraps: bool) -> _Element:
-    is_visible = parent.is_visible and tag not in _INVISIBLE
-    words: set[str] = set()
-    if attrs:
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names)))
-        style = (attrs.get("style") or "").replace(" ", "")
-        is_visible = is_visible and "hidden" not in attrs and "display:none" not in style
-
-    if wraps:
-        zone = _zone(parent.zone, "div" if tag == "form" else tag, set())
-    else:
-        zone = _zone(parent.zone, tag, words)
-    if tag not in _BLOCKS:
-        # Furniture inside a block, such as an advert in a span, is cut out of that block's text.
-        is_visible = is_visible and (zone != FURNITURE or parent.zone == FURNITURE)
-        return _Element(tag, parent.block_tag, parent.slot, parent.zone, is_visible)
-    classes = "" if tag in ("html", "body") else re.sub("[0-9]", "", attrs.get("class") or "")
-    slot = xxhash.xxh3_64_intdigest(f"{tag}.{classes}", parent.slot) >> 1
-    return _Element(tag, tag, slot, zone, is_visible, zone == FURNITURE and _may_wrap(tag, words))
-
-
-def _may_wrap(tag: str, words: set[str]) -> bool:
-    if tag in _FURNITURE_TAGS or tag == "header":
-        return tag == "form"
-    return tag == "article" or bool(words & _LAYOUT_WORDS and words & _FURNITURE_WORDS)
-
-
-def _zone(outer: int, tag: str, words: set[str]) -> int:
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return max(outer, MAIN)
-    is_page_header = outer < MAIN and (tag == "header" or "header" in words)
-    if outer == FURNITURE or is_page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return FURNITURE
-    return ARTICLE if tag == "article" else outer
+    def _child(self, parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
+        is_visible = parent.is_visible and tag not in _INVISIBLE and not _is_hidden(attrs)
+        if tag not in _BLOCKS:
+            is_visible = is_visible and not ("class" in attrs and is_advert(attrs))
+            return _Element(tag, parent.block_tag, is_visible, *parent[3:])
+
+        self._opened += 1
+        kind = declared(tag, attrs, bool(parent.article or parent.in_main))
+        if is_suspect := kind in (Declared.SUSPECT, Declared.COMMENTS) and not self._open["pre"]:
+            self.outer_suspects[self._opened] = parent.suspect
+        is_main = tag == "main" or attrs.get("role") == "main"
+        return _Element(
+            tag,
+            tag,
+            is_visible,
+            xxhash.xxh3_64_intdigest(template_name(tag, attrs), parent.slot) >> 1,
+            parent.article or self._opened * (tag == "article"),
+            parent.in_main or is_main,
+            (parent.is_furniture or kind == Declared.FURNITURE) and not is_main,
+            self._opened if is_suspect else parent.suspect,
+            parent.in_comments or kind == Declared.COMMENTS,
+        )
+
+
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")

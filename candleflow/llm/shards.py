@@ -1,25 +1,31 @@
-"""Tables with a row per ``shard`` of work, and exact sums of counts over all of them.
+"""Shards of work that stay in files on shared storage, and exact sums of counts over all of them.
 
-A shard holds too many keys to give each a row, so they travel as one array per range of keys. The
-totals come back in the order of the shard's keys, which therefore need not travel again.
+A table names each ``shard`` by its path, so joining something to it never moves its content. A
+shard holds too many keys to give each a row, so they travel as one array per range of keys. Only
+the totals that other shards have added to come back.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.words import text_bytes
 from candleflow.runtime import scratch_table, task_count
+from candleflow.sources.files import read_bytes, write_bytes
 
 # Keys that are summed in memory at once.
 _KEYS_PER_RANGE = 1 << 20
+# A range stands for the high bits of its keys, and among so few the low six bytes tell them apart.
+_KEY_BYTES = 6
+_SHARDS_PER_TASK = 4
 
-# From a shard's row to its keys, which are evenly spread unsigned hashes, and a count for each.
-Tally = Callable[[dict], tuple[np.ndarray, np.ndarray]]
+# From a shard's path to its distinct keys, which are ascending unsigned hashes, and their counts.
+Tally = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 
 def pack(columns: dict) -> bytes:
@@ -37,87 +43,121 @@ def unpack(packed: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed, options=options).read_next_batch()
 
 
-def map_shards(shards: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
-    """Apply ``function`` to one row at a time. It returns the columns of ``schema`` by name."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield pa.record_batch(function(batch[row : row + 1].to_pylist()[0]))
-
-    return shards.mapInArrow(apply, schema)
-
-
-def with_totals(shards: DataFrame, tally: Tally, size: int, passes: int = 1) -> DataFrame:
-    """Add ``totals``: for each of a shard's keys, the sum of its counts in all shards.
-
-    ``size`` is about the number of keys that the shards have together. Each of the ``passes``
-    shuffles its share of the ranges and releases the files before the next one begins.
-    """
-    per_pass = max(task_count(shards.sparkSession), size // (passes * _KEYS_PER_RANGE) + 1)
-    parts = [
-        scratch_table(_sum_pass(shards, tally, number, passes, per_pass), "totals")
-        for number in range(passes)
-    ]
-    in_order = F.sort_array(F.collect_list(F.struct("key_range", "totals")))["totals"]
-    totals = reduce(DataFrame.union, parts).groupBy("shard").agg(in_order.alias("totals"))
-    return shards.join(totals, "shard", "left")
-
-
-def totals_of(shard: dict, keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The totals of the ``wanted`` ones among all ``keys`` that the shard's tally gave."""
-    parts = [unpack(part)["total"].to_numpy() for part in shard["totals"] or []]
-    return np.concatenate([np.empty(0, np.int64), *parts])[np.searchsorted(np.sort(keys), wanted)]
-
-
-def _sum_pass(
-    shards: DataFrame, tally: Tally, number: int, passes: int, per_pass: int
-) -> DataFrame:
-    def deal(shard: dict) -> dict:
-        keys, counts = tally(shard)
-        ranges = ((keys >> 32) * (passes * per_pass) >> 32).astype(np.int64)
-        chosen = np.flatnonzero(ranges // per_pass == number)
-        chosen = chosen[np.argsort(keys[chosen])]
-        starts = np.flatnonzero(np.diff(ranges[chosen], prepend=-1))
-        offsets = 8 * np.append(starts, len(chosen))
-        return {
-            "shard": np.full(len(starts), shard["shard"]),
-            "key_range": ranges[chosen[starts]],
-            "keys": _pieces(keys[chosen], offsets),
-            "counts": _pieces(counts[chosen].astype(np.int64), offsets),
-        }
-
-    return (
-        map_shards(shards, deal, "shard BIGINT, key_range BIGINT, keys BINARY, counts BINARY")
-        .groupBy("key_range")
-        .applyInArrow(_sum_range, "shard BIGINT, key_range BIGINT, totals BINARY")
-        .groupBy("shard")
-        .applyInArrow(_join_ranges, "shard BIGINT, key_range BIGINT, totals BINARY")
-    )
+def save_shard(folder: str, arrays: dict[str, pa.Array]) -> str:
+    """Write named arrays to a new file, and return its path. A retried task writes another."""
+    path = f"{folder}/{uuid.uuid4().hex}.arrow"
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    write_bytes(path, pack(lists))
+    return path
+
+
+def load_shard(path: str) -> dict[str, pa.Array]:
+    """The arrays that were given to :func:`save_shard`."""
+    saved = unpack(read_bytes(path))
+    return {name: saved[name].values for name in saved.schema.names}
+
+
+class Shards:
+    """The ``count`` shards that a table names."""
+
+    def __init__(self, table: DataFrame, count: int):
+        self._paths = table.select("shard")
+        self._tasks = max(2 * task_count(table.sparkSession), count // _SHARDS_PER_TASK)
+        self._tasks = min(self._tasks, 2 * count + 1)
+
+    def map(
+        self,
+        function: Callable[[str, pa.Array], dict],
+        schema: str,
+        messages: tuple[DataFrame, Column] | None = None,
+    ) -> DataFrame:
+        """Apply ``function`` to each shard's path and messages; it returns columns by name.
+
+        ``messages`` are a table with a ``shard`` column, and what each of its rows has to say.
+        """
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, inbox in zip(batch["shard"], batch["inbox"]):
+                    yield pa.record_batch(function(path.as_py(), inbox.values))
+
+        if messages is None:
+            nothing = F.array().cast("ARRAY<INT>")
+            dealt = self._paths.repartition(self._tasks).withColumn("inbox", nothing)
+        else:
+            addressed = messages[0].select("shard", messages[1].alias("message"))
+            dealt = (
+                addressed.unionByName(self._paths, allowMissingColumns=True)
+                .repartition(self._tasks, "shard")
+                .groupBy("shard")
+                .agg(F.collect_list("message").alias("inbox"))
+            )
+        return dealt.mapInArrow(apply, schema)
+
+    def totals(self, tally: Tally, keys: int, passes: int = 1) -> tuple[DataFrame, Column]:
+        """Messages from which :func:`with_totals` gives each key's count in all shards together.
+
+        The shards have about ``keys`` keys between them. Each of the ``passes`` shuffles its share
+        of the ranges and releases the files before the next one begins.
+        """
+        per_pass = max(self._tasks // 2, keys // (passes * _KEYS_PER_RANGE) + 1)
+        shares = (range(n * per_pass, (n + 1) * per_pass) for n in range(passes))
+        sums = (self._sum(tally, share, passes * per_pass) for share in shares)
+        parts = [scratch_table(rows, "totals") for rows in sums]
+        return reduce(DataFrame.union, parts), F.struct("places", "totals")
+
+    def _sum(self, tally: Tally, wanted: range, all_ranges: int) -> DataFrame:
+        def deal(path: str, _inbox: pa.Array) -> dict:
+            keys, counts = tally(path)
+            ranges = ((keys >> 32) * all_ranges >> 32).astype(np.int64)
+            start, end = np.searchsorted(ranges, [wanted.start, wanted.stop])
+            firsts = start + np.flatnonzero(np.diff(ranges[start:end], prepend=-1))
+            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].copy()
+            return {
+                "shard": pa.repeat(path, len(firsts)),
+                "key_range": ranges[firsts],
+                "first_place": firsts,
+                "keys": _pieces(low_bytes, _KEY_BYTES * np.append(firsts, end)),
+                "counts": _pieces(counts.astype("<i4"), 4 * np.append(firsts, end)),
+            }
+
+        dealt = "shard STRING, key_range BIGINT, first_place BIGINT, keys BINARY, counts BINARY"
+        by_range = self.map(deal, dealt).groupBy("key_range")
+        return by_range.applyInArrow(_sum_range, "shard STRING, places BINARY, totals BINARY")
+
+
+def with_totals(counts: np.ndarray, inbox: pa.Array) -> np.ndarray:
+    """A shard's own ``counts``, raised to the totals that :meth:`Shards.totals` has sent it."""
+    totals = counts.astype(np.int64)
+    for message in inbox.to_pylist():
+        places = np.frombuffer(message["places"], "<i4").cumsum()
+        totals[places] = np.frombuffer(message["totals"], "<i8")
+    return totals
 
 
 def _sum_range(pieces: pa.Table) -> pa.Table:
-    keys, offsets = _numbers(pieces["keys"])
-    distinct, place = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, place, _numbers(pieces["counts"])[0])
-    return pieces.select(["shard", "key_range"]).append_column(
-        "totals", _pieces(totals[place], offsets)
-    )
-
-
-def _join_ranges(pieces: pa.Table) -> pa.Table:
-    pieces = pieces.sort_by("key_range")
-    totals = pack({"total": _numbers(pieces["totals"])[0]})
-    return pieces.select(["shard", "key_range"])[:1].append_column("totals", pa.array([totals]))
+    """For each piece, the totals that exceed its counts, and the steps between their places."""
+    data, offsets = text_bytes(pieces["keys"].combine_chunks())
+    keys = np.zeros((len(data) // _KEY_BYTES, 8), np.uint8)
+    keys[:, :_KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _KEY_BYTES)
+    counts = np.frombuffer(text_bytes(pieces["counts"].combine_chunks())[0], "<i4")
+    kinds = np.unique(keys.view("<u8").ravel(), return_inverse=True)[1]
+    totals = np.bincount(kinds, counts).astype("<i8")[kinds]
+
+    raised, starts = np.flatnonzero(totals > counts), offsets // _KEY_BYTES
+    bounds = np.searchsorted(raised, starts)
+    has_any, steps = np.diff(bounds) > 0, np.diff(raised, prepend=0)
+    firsts, skipped = bounds[:-1][has_any], starts[:-1] - pieces["first_place"].to_numpy()
+    steps[firsts] = raised[firsts] - skipped[has_any]
+    answers = {
+        "shard": pieces["shard"],
+        "places": _pieces(steps.astype("<i4"), 4 * bounds),
+        "totals": _pieces(totals[raised], 8 * bounds),
+    }
+    return pa.table(answers).filter(has_any)
 
 
 def _pieces(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The numbers' bytes, cut at the offsets."""
-    buffers = map(pa.py_buffer, (offsets.astype(np.int32), numbers))
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), numbers.ravel()))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
-
-
-def _numbers(pieces: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(pieces.combine_chunks())
-    return np.frombuffer(data, np.int64), offsets

@@ -23,23 +23,20 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[starts] = intervals
 
 
-def substring_documents(
-    tokens: np.ndarray, document: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the ``length`` tokens from each start: how many documents have them, and if they are new.
+def substring_documents(tokens: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
+    """For the ``length`` tokens from each start, how many documents have them.
 
-    They are new at the first start that has them. ``document`` numbers each token's document. Every
-    document must open with a token of its own, so that no repeat runs from one into the next.
+    ``document`` numbers each token's document. Every document must open with a token of its own, so
+    that no repeat runs from one into the next.
     """
     starts, intervals = suffix_array(tokens, length)
     documents = document.max(initial=0) + 1
     pairs = np.sort(intervals * documents + document[starts])
     distinct = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] // documents)
 
-    at_start, is_new = np.empty(len(tokens), np.int32), np.zeros(len(tokens), bool)
+    at_start = np.empty(len(tokens), np.int32)
     at_start[starts] = distinct[intervals]
-    is_new[np.minimum.reduceat(starts, np.flatnonzero(np.diff(intervals, prepend=-1)))] = True
-    return at_start, is_new
+    return at_start
 
 
 def highest_covering(at_start: np.ndarray, length: int) -> np.ndarray:
@@ -55,4 +52,4 @@ def sharing_documents(tokens: np.ndarray, document: np.ndarray, length: int) ->
 
     This is the answer for documents that all fit into one stream.
     """
-    return highest_covering(substring_documents(tokens, document, length)[0], length)
+    return highest_covering(substring_documents(tokens, document, length), length)

@@ -1,5 +1,7 @@
 """All pages and addresses here are made up for the test."""
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candleflow.llm import extraction, queries
 from candleflow.llm.extraction import Repeats, extract_main_text
 from candleflow.llm.html_blocks import page_blocks
 from candleflow.llm.suffix_array import sharing_documents, suffix_array
@@ -92,6 +95,103 @@ def test_rare_and_rotating_notices_go_at_every_shard_size(spark, shard_pages):
     }
 
 
+def plain_sharing(rows, length):
+    """Each block's words, and how many pages of its host have the substrings over most of them."""
+    streams, pages_with = [], Counter()
+    for _, url, html in rows:
+        stream = [
+            ((url, block.slot, token), number if is_word else None)
+            for number, block in enumerate(page_blocks(html))
+            for is_word, text in enumerate((block.tags, block.text))
+            for token in text.split()
+        ][1:]
+        runs = [stream[at : at + length] for at in range(len(stream) - length + 1)]
+        runs = [tuple(token for token, _ in run) for run in runs]
+        pages_with.update(set(runs))
+        streams.append((stream, runs))
+    for stream, runs in streams:
+        blocks = {}
+        for at, (_, number) in enumerate(stream):
+            covering = runs[max(at - length + 1, 0) : at + 1]
+            blocks.setdefault(number, []).append(max(map(pages_with.get, covering), default=1))
+        for counts in (sorted(own) for number, own in blocks.items() if number is not None):
+            yield len(counts), counts[-math.ceil(0.8 * len(counts))]
+
+
+def test_counts_over_many_shards_equal_a_plain_search(spark):
+    draw, repeats = random.Random(1), Repeats(length=5, shard_pages=9)
+
+    def block():
+        words = " ".join(draw.choices("abc", k=draw.randrange(40)))
+        return f"<div class={draw.choice('xy')}>{words}</div>"
+
+    def sharing(path, inbox):
+        return dict(extraction._shared_blocks(path, inbox, 5)[["words", "sharing"]])
+
+    rows = [(n, f"//{n % 3}.example", "".join(block() for _ in range(n % 5))) for n in range(300)]
+    shards, totals = extraction._counted_shards(pages(spark, rows), repeats)
+    found = shards.map(sharing, "words BIGINT, sharing BIGINT", totals).collect()
+    assert Counter(map(tuple, found)) == Counter(plain_sharing(rows, 5))
+
+
+def test_the_query_needs_the_repeats_to_clean_varied_layouts(spark, tmp_path):
+    layouts = [
+        "<table><tr><td class=l>{menu}<td><h1>{title}</h1>{body}<center>{legal}</table>",
+        "<div class=x>{menu}</div><h1>{title}</h1>{body}<div class=y>{tip}</div><p>{legal} {n}",
+        "<nav>{next}</nav><article><h1>{title}</h1><div class=z>{tip}</div>{body}</article>",
+        "<main><h1>{title}</h1>{body}<div class=n><a href=n>{next}</a></div><p>{legal}</main>",
+    ]
+    rows, expected = [], {}
+    for n in range(200):
+        title, body = prose(n, 10), [prose(1_000 + n, 40), prose(2_000 + n, 30)]
+        shared = {"menu": prose(7_000, 9), "legal": prose(7_001, 25), "tip": prose(~n % 7, 12)}
+        own = {"title": title, "body": paragraphs(*body), "next": prose((n + 4) % 200, 10), "n": n}
+        # One page of each host also stands under so many addresses that it outnumbers the rest.
+        for copy in range(100 if n < 4 else 1):
+            url = f"http://{n % 4}.example/{n}/{copy}"
+            rows.append((n, url, layouts[n % 4].format(**own, **shared)))
+            expected[url] = "\n\n".join([title, *body])
+    table = pages(spark, rows).select("page_id", "url", "html")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+
+    found = queries.page_texts(spark, str(tmp_path)).collect()
+    assert {row.url: row.text for row in found} == expected
+    by_markup = extract_main_text(table, Repeats(min_pages=999, min_article_pages=999)).collect()
+    assert all(row.text != expected[row.url] for row in by_markup)
+
+
+def test_names_delete_no_part_of_an_article_and_comments_go_at_any_length(spark):
+    body = prose(1, 30)
+    titled, bare = f"<article><h1>Title</h1><p>{body}</p>", f"<article><p>{body}</p></article>"
+    expected = {
+        f'<div class="site sidebar-right">{bare}<div class=sidebar>More</div></div>': [body],
+        f'<h1>Site</h1><p>Slogan<div class="sidebar-right">{titled}': ["Title", body],
+        f'<main><p>Posted in News</p><article class="post comments-open"><p>{body}': [body],
+        f'<article class="post comments sponsored"><h1>Title</h1><p>{body}': ["Title", body],
+        f"<h1>Title</h1><p>{body}<div class=sidebar><article>Teaser": ["Title", body],
+        f"{titled}</article><article><h2>Teaser</h2></article>": ["Title", body],
+    }
+    own_parts = [
+        '<h2 id="related-work">Kept</h2>',
+        '<section id="market-share">Kept</section>',
+        '<section id="discussion">Kept</section>',
+        '<div class="notice">Kept</div>',
+        '<pre><span class="hljs-comment">Kept</span></pre>',
+        '<pre><div class="comment">Kept</div></pre>',
+    ]
+    expected |= {titled + part: ["Title", body, "Kept"] for part in own_parts}
+    for words in (10, 200, 20_000):
+        thread = paragraphs(prose(2, words), prose(3, words))
+        expected[f'{bare}<div id="discussion">{thread}'] = [body]
+        expected[f"<h1>Title</h1>{bare}<div>{thread}"] = ["Title", body]
+        expected[f'{titled}<div class="commentList">{thread}'] = ["Title", body]
+        unmarked = f"<div class=a><h1>Title</h1>{paragraphs(body, body)}</div><div>{thread}"
+        expected[unmarked] = ["Title", body, body]
+    rows = [(number, None, html) for number, html in enumerate(expected)]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert {html: found[number].text.split("\n\n") for number, _, html in rows} == expected
+
+
 def test_a_lone_page_is_cleaned_by_its_markup(spark):
     html = """<html><head><title>Tab</title><style>p{}</style><script>x = "</p>"</script></head>
     <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
@@ -156,3 +256,8 @@ def test_odd_rows_each_get_a_text(spark):
 
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_a_table_without_any_text(spark):
+    found = extract_main_text(pages(spark, [(1, None, None), (2, "//a.example", "<p>")])).collect()
+    assert [row.text for row in found] == ["", ""]
