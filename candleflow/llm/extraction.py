@@ -54,7 +54,7 @@ _EXTRACTED = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeat
 # "Nearly all" of a block's words, or of the pages that have a slot.
 _NEARLY_ALL = 0.8
 # The hashes of all substrings outweigh the pages, so they are shuffled a part at a time.
-_PASSES = 2
+_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class Repeats:
     min_article_pages: int = 5
     page_share: float = 0.6
     shard_pages: int = 10_000
-    shard_bytes: int = 6 << 20
+    shard_bytes: int = 4 << 20
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -168,14 +168,14 @@ class _Stream:
         self.words = Words(joined, SPLIT_AT_SPACES)
         page, host = self.blocks["page"].to_numpy(), self.blocks["host"].to_numpy()
         self.slots = mix_hashes(host.view(np.uint64), self.blocks["slot"].to_numpy())
-        self.tokens = self.words.hashes.view(np.uint64) ^ self.slots[self.words.owner]
-        self.page = page[self.words.owner]
+        self.tokens = self.words.quick_hashes() ^ np.repeat(self.slots, self.words.counts)
+        self.page = np.repeat(page.astype(np.int32), self.words.counts)
         self.openings = self.words.offsets[np.flatnonzero(np.diff(page, prepend=-1))]
 
     @cached_property
     def starts(self) -> np.ndarray:
         """Where the substrings start that lie within one page, after its opening."""
-        following = np.append(self.page, np.full(self.length - 1, -1))
+        following = np.append(self.page, np.full(self.length - 1, -1, np.int32))
         is_inside = following[self.length - 1 :] == self.page
         is_inside[self.openings] = False
         return np.flatnonzero(is_inside)
@@ -198,11 +198,18 @@ class _Stream:
         codes = coded.indices.to_numpy().copy()
         codes[self.openings] = len(coded.dictionary) + np.arange(len(self.openings))
         at_start = substring_documents(codes, self.page, self.length)[self.starts]
-        distinct, place = np.unique(self.keys, return_inverse=True)
-        counts = np.empty(len(distinct), np.int32)
-        counts[place] = at_start
+        distinct, is_shared = self.distinct_keys(), at_start > 1
+        counts = np.ones(len(distinct), np.int32)
+        counts[np.searchsorted(distinct, self.keys[is_shared])] = at_start[is_shared]
         return counts
 
+    def at_starts(self, counts: np.ndarray) -> np.ndarray:
+        """For every token, the count of the substring that starts there, from those per key."""
+        is_shared, found = counts > 1, np.ones(len(self.tokens), np.int64)
+        place = pc.index_in(self.keys, pa.array(self.distinct_keys()[is_shared]))
+        found[self.starts] = np.append(counts[is_shared], 1)[place.fill_null(-1).to_numpy()]
+        return found
+
 
 def _shared_blocks(path: str, inbox: pa.Array, length: int) -> pd.DataFrame:
     """A shard's blocks, with the number of pages that are ``sharing`` nearly all of their words.
@@ -211,9 +218,8 @@ def _shared_blocks(path: str, inbox: pa.Array, length: int) -> pd.DataFrame:
     with its counterparts, even if a date or a name in it differs.
     """
     shard = load_shard(path)
-    stream, totals = _Stream(shard["pages"], length), with_totals(shard["counts"].to_numpy(), inbox)
-    at_start = np.ones(len(stream.tokens), np.int64)
-    at_start[stream.starts] = totals[np.unique(stream.keys, return_inverse=True)[1]]
+    stream = _Stream(shard["pages"], length)
+    at_start = stream.at_starts(with_totals(shard["counts"].to_numpy(), inbox))
 
     block, words = stream.words.owner, stream.blocks["words"].to_numpy()
     is_word = np.arange(len(block)) >= (stream.words.offsets[1:] - words)[block]

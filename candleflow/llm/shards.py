@@ -19,7 +19,7 @@ from candleflow.runtime import scratch_table, task_count
 from candleflow.sources.files import read_bytes, write_bytes
 
 # Keys that are summed in memory at once.
-_KEYS_PER_RANGE = 1 << 20
+_KEYS_PER_RANGE = 1 << 19
 # A range stands for the high bits of its keys, and among so few the low six bytes tell them apart.
 _KEY_BYTES = 6
 _SHARDS_PER_TASK = 4
@@ -28,10 +28,10 @@ _SHARDS_PER_TASK = 4
 Tally = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 
-def pack(columns: dict) -> bytes:
+def pack(columns: dict, level: int = 1) -> bytes:
     """Columns of equal length as one compressed value."""
     batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level), use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -47,7 +47,7 @@ def save_shard(folder: str, arrays: dict[str, pa.Array]) -> str:
     """Write named arrays to a new file, and return its path. A retried task writes another."""
     path = f"{folder}/{uuid.uuid4().hex}.arrow"
     lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
-    write_bytes(path, pack(lists))
+    write_bytes(path, pack(lists, level=3))
     return path
 
 
@@ -141,7 +141,7 @@ def _sum_range(pieces: pa.Table) -> pa.Table:
     keys = np.zeros((len(data) // _KEY_BYTES, 8), np.uint8)
     keys[:, :_KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _KEY_BYTES)
     counts = np.frombuffer(text_bytes(pieces["counts"].combine_chunks())[0], "<i4")
-    kinds = np.unique(keys.view("<u8").ravel(), return_inverse=True)[1]
+    kinds = pa.array(keys.view("<u8").ravel()).dictionary_encode().indices.to_numpy()
     totals = np.bincount(kinds, counts).astype("<i8")[kinds]
 
     raised, starts = np.flatnonzero(totals > counts), offsets // _KEY_BYTES

@@ -15,14 +15,24 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         step = min(sorted_to, depth - sorted_to)
         following = np.concatenate([ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64)])
         keys = ranks * (ranks.max(initial=0) + 2) + following
-        starts = np.argsort(keys)
-        intervals = np.cumsum(np.diff(keys[starts], prepend=-1) != 0) - 1
+        starts, keys = _sorted_with_places(keys)
+        intervals = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
         sorted_to += step
         if sorted_to == depth:
             return starts, intervals
         ranks[starts] = intervals
 
 
+def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where both fit into one number, sorting those is several times faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        places = np.argsort(keys)
+        return places, keys[places]
+    both = np.sort(keys << bits | np.arange(len(keys)))
+    return both & (2**bits - 1), both >> bits
+
+
 def substring_documents(tokens: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
     """For the ``length`` tokens from each start, how many documents have them.
 

@@ -19,6 +19,7 @@ SPLIT_AT_PUNCTUATION = b"".join(
 
 # The fractional part of the golden ratio, an odd multiplier with well-spread bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -46,6 +47,14 @@ def mix_hashes(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Spread each number's bits over all of it, in place. Different numbers stay different."""
+    for _ in range(2):
+        numbers ^= numbers >> 32
+        numbers *= _MULTIPLIER
+    return numbers
+
+
 def distinct_per_owner(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each owner's distinct values, ascending. ``owner`` must be in order."""
     values = values.copy()
@@ -90,6 +99,20 @@ class Words:
         """Each word's hash, as :func:`hash_words` gives it."""
         return hash_words(self.values)
 
+    def quick_hashes(self) -> np.ndarray:
+        """Other, unsigned hashes, for which most words are simply read as one or two numbers."""
+        # No word holds a space, so with that as zero, padding cannot make two words alike.
+        padded = np.append(self._letters ^ _SPACE, np.zeros(8, np.uint8))
+        eight_bytes = np.ndarray(len(self._letters) + 1, "<u8", padded, strides=(1,))
+        lengths = self.ends - self.starts
+        hashes = _scrambled(eight_bytes[self.starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 7)
+        rest = eight_bytes[self.ends[longer] - 8], lengths[longer].astype(np.uint64)
+        hashes[longer] = _scrambled(mix_hashes(hashes[longer], *rest))
+        for word in longer[lengths[longer] > 16].tolist():
+            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
+        return hashes
+
     @cached_property
     def spans(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each word starts and ends in its own text, in code points."""
