@@ -8,6 +8,7 @@ Nodes are numbered in random order, and each layer holds a leading share of the
 layer is therefore just an array with a row of neighbours per node, and node 0 is the entry point.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,8 +153,11 @@ class Graph:
         distances = self._distances(self.vectors[nodes], candidates)
         order = np.argsort(distances)
         candidates, distances = _take(candidates, order), _take(distances, order)
-        between = _pair_distances(self.vectors[candidates] - self.vectors[nodes, None])
-        hides, is_chosen = between < distances[:, None], candidates != NO_NODE
+        hides = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for part in self._steps(len(nodes), candidates.shape[1]):
+            around = self.vectors[candidates[part]] - self.vectors[nodes[part], None]
+            hides[part] = _pair_distances(around) < distances[part, None]
+        is_chosen = candidates != NO_NODE
         for place in range(candidates.shape[1]):
             is_chosen[:, place + 1 :] &= ~(hides[:, place, place + 1 :] & is_chosen[:, [place]])
         return _take(candidates, np.argsort(~is_chosen, kind="stable")[:, :count])
@@ -163,14 +167,16 @@ class Graph:
         places = np.flatnonzero(nodes != NO_NODE)
         rows, others = places // max(nodes.shape[1], 1), nodes.ravel()[places]
         distances = np.full(nodes.size, np.inf)
-        step = max(_COMPARED_BYTES // self.vectors[0].nbytes, 1)
-        for start in range(0, len(places), step):
-            part = slice(start, start + step)
+        for part in self._steps(len(places), 1):
             gaps = self.vectors.take(others[part], 0)
             gaps -= points.take(rows[part], 0)
             distances[places[part]] = np.einsum("ij,ij->i", gaps, gaps)
         return distances.reshape(nodes.shape)
 
+    def _steps(self, items: int, vectors_each: int) -> Iterator[slice]:
+        step = max(_COMPARED_BYTES // max(vectors_each * self.vectors[0].nbytes, 1), 1)
+        return (slice(start, start + step) for start in range(0, items, step))
+
 
 def _layer_shapes(nodes: int, links: int) -> list[tuple[int, int]]:
     """Nodes and places per node, from the top layer down. The last place is for the ring."""
