@@ -9,6 +9,8 @@ Spark finds to go with a category; the models are small and are fitted on a boun
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,10 @@ class _Features:
         rows = pc.list_parent_indices(term_numbers).to_numpy()
         return cls(rows, term_numbers.flatten().to_numpy(), width, np.ones((len(term_numbers), 1)))
 
+    def only(self, is_feature: np.ndarray) -> "_Features":
+        kept = is_feature[self.terms]
+        return _Features(self.rows[kept], self.terms[kept], self.width, self.dense)
+
     def followed_by(self, probabilities: np.ndarray) -> "_Features":
         dense = np.column_stack([self.dense, probabilities])
         return _Features(self.rows, self.terms, self.width, dense)
@@ -110,19 +116,20 @@ def fit_chain(
     examples: DataFrame,
     categories: Sequence[str] = (*SEED_WORDS, "toxic"),
     max_examples: int = 50_000,
-    max_terms: int = 2_048,
     penalty: float = 1.0,
     folds: int = 3,
 ) -> Chain:
     """Fit a chain on rows of ``doc_id``, ``text`` and a 0/1 column for each of ``categories``.
 
-    At most ``max_examples`` rows are used, chosen by a hash of their id; with ``max_terms``, that
-    bounds what is collected. Copies and most near copies with equal labels count once. A null label
-    leaves its row out of that category's model. Without examples, nothing is toxic. ``penalty`` is
-    the L1 penalty on the weights of terms.
+    At most ``max_examples`` rows are used, chosen by a hash of their id, which bounds what is
+    collected. Every term that passes the significance test is a feature, and the model that
+    predicts a fold gets only those that pass without it. Copies and most near copies with equal
+    labels count once. A null label leaves its row out of that category's model. Without examples,
+    nothing is toxic. ``penalty`` is the L1 penalty on the weights of terms.
     """
-    sample = scratch_table(_sample(examples, categories, max_examples), "toxicity-examples")
-    vocabulary = _vocabulary(sample, len(categories), max_terms)
+    sample = _sample(examples, categories, max_examples).withColumn("fold", F.pmod("family", folds))
+    sample = scratch_table(sample, "toxicity-examples")
+    vocabulary, is_feature = _vocabulary(sample, len(categories), folds)
 
     def numbers(terms: pa.Array) -> pa.Array:
         return _term_numbers(terms, vocabulary)
@@ -131,13 +138,14 @@ def fit_chain(
     table = table.sort_by([("draw", "ascending"), ("family", "ascending")])
     features = _Features.of(table["terms"].combine_chunks(), len(vocabulary))
     labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-    fold = table["family"].to_numpy() % folds
+    fold, (*without_fold, with_all) = table["fold"].to_numpy(), is_feature
 
     fitted = []
     for label in labels.T:
-        fitted.append(_fit_logistic(features, label, penalty))
+        fitted.append(_fit_logistic(features.only(with_all), label, penalty))
         if len(fitted) < len(categories):
-            features = features.followed_by(_out_of_fold(features, label, fold, penalty))
+            unseen = _out_of_fold(features, label, fold, without_fold, penalty)
+            features = features.followed_by(unseen)
     return Chain(tuple(categories), vocabulary, tuple(fitted))
 
 
@@ -201,27 +209,41 @@ def _sample(examples: DataFrame, categories: Sequence[str], size: int) -> DataFr
     )
 
 
-def _vocabulary(sample: DataFrame, categories: int, size: int) -> pa.Array:
-    """The terms that are most clearly over-represented in any one category."""
-    labels = [F.col("labels")[place] for place in range(categories)]
+def _vocabulary(sample: DataFrame, categories: int, folds: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that are clearly over-represented in some category.
+
+    Also returns for which of them that shows without each fold in turn, and then with all rows.
+    """
+    labels = [
+        F.when(F.col("fold") != left_out, F.col("labels")[place])
+        for left_out in range(folds + 1)
+        for place in range(categories)
+    ]
     rates = sample.agg(*(_raised(F.avg(label)) for label in labels)).first()
-    z_scores = (
-        F.when(
-            F.sum(label) > 1,
-            (F.avg(label) - rate) * F.sqrt(F.count(label) / (rate * (1 - rate))),
-        )
-        for label, rate in zip(labels, rates)
-        if rate and rate < 1
-    )
+    tests = [_is_significant(label, rate) for label, rate in zip(labels, rates)]
+    passed = (reduce(or_, tests[at : at + categories]) for at in range(0, len(tests), categories))
+
+    occurrences = sample.select("draw", "fold", "labels", F.explode("terms").alias("term"))
+    in_positives = occurrences.filter(F.array_max("labels") > 0).groupBy("term").count()
+    candidates = in_positives.filter(F.col("count") > 1).select("term")
     chosen = (
-        sample.select("labels", F.explode("terms").alias("term"))
+        join_lookup(occurrences, candidates, ["term"], "left_semi", spread_by=["draw"])
         .groupBy("term")
-        .agg(F.array_max(F.array(F.lit(0.0), *z_scores)).alias("z_score"))
-        .filter(F.col("z_score") >= _MIN_Z_SCORE)
-        .orderBy(F.desc("z_score"), "term")
-        .limit(size)
+        .agg(F.array(*passed).alias("passed"))
+        .filter(F.array_contains("passed", True))
+        .toArrow()
+        .sort_by("term")
     )
-    return pa.array([row.term for row in chosen.collect()], pa.int64())
+    is_feature = pc.list_flatten(chosen["passed"]).to_numpy().reshape(-1, folds + 1).T
+    return chosen["term"].combine_chunks(), is_feature
+
+
+def _is_significant(label: Column, rate: float | None) -> Column:
+    if not rate or rate >= 1:
+        return F.lit(False)
+    positives, rows = F.sum(label), F.count(label)
+    z_score = F.try_divide(positives - rate * rows, F.sqrt(rate * (1 - rate) * rows))
+    return ((positives > 1) & (z_score >= _MIN_Z_SCORE)).eqNullSafe(True)
 
 
 def _raised(rate: Column) -> Column:
@@ -230,14 +252,18 @@ def _raised(rate: Column) -> Column:
 
 
 def _out_of_fold(
-    features: _Features, label: np.ndarray, fold: np.ndarray, penalty: float
+    features: _Features,
+    label: np.ndarray,
+    fold: np.ndarray,
+    terms: Sequence[np.ndarray],
+    penalty: float,
 ) -> np.ndarray:
-    """Each row's probability by a model that was fitted without the labels of its fold."""
+    """Each row's probability by a model whose ``terms`` and weights owe nothing to its fold."""
     predictions = np.zeros(len(label))
     for number in np.unique(fold):
-        own = fold == number
-        weights = _fit_logistic(features, np.where(own, np.nan, label), penalty)
-        predictions[own] = features.probabilities(weights)[own]
+        own, known = fold == number, features.only(terms[number])
+        weights = _fit_logistic(known, np.where(own, np.nan, label), penalty)
+        predictions[own] = known.probabilities(weights)[own]
     return predictions
 
 

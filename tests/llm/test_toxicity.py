@@ -4,6 +4,7 @@ import pytest
 
 from candleflow.llm import toxicity
 from candleflow.llm.toxicity import categorised_examples, fit_chain, score_toxicity
+from candleflow.llm.words import hash_words
 from tests.llm.corpora import by_id, documents, odd_rows, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -57,13 +58,69 @@ def test_out_of_fold_predictions_cannot_know_their_own_label():
     label = np.arange(60) % 2 * 1.0
     memorised = features.probabilities(toxicity._fit_logistic(features, label, 0.01))
     assert np.abs(memorised - label).max() < 0.1
-    unseen = toxicity._out_of_fold(features, label, np.arange(60) % 3, 0.01)
+    unseen = toxicity._out_of_fold(features, label, np.arange(60) % 3, np.ones((3, 60), bool), 0.01)
     assert unseen == pytest.approx(0.5, abs=0.1)
 
 
-def test_the_sample_and_the_vocabulary_keep_to_their_bounds(examples):
+def test_the_sample_keeps_to_its_bound(examples):
     assert 90 <= toxicity._sample(examples, ["toxic"], 100).count() <= 100
-    assert len(fit_chain(examples, ["toxic"], max_terms=3).vocabulary) == 3
+
+
+def dense_logistic(matrix, label, terms):
+    """The same optimum by coordinate descent, with the penalty on the first ``terms`` columns."""
+    weights, scores = np.zeros(matrix.shape[1]), np.zeros(len(label))
+    for _ in range(400):
+        for number, column in enumerate(matrix.T):
+            chance = 1 / (1 + np.exp(-scores))
+            curvature = column**2 @ (chance * (1 - chance)) + 1
+            moved = weights[number] - column @ (chance - label) / curvature
+            moved -= np.clip(moved, -1 / curvature, 1 / curvature) * (number < terms)
+            scores += (moved - weights[number]) * column
+            weights[number] = moved
+    return weights
+
+
+def test_the_chain_equals_a_dense_one_whose_terms_are_chosen_per_fold(spark):
+    draw, names = np.random.default_rng(0), ["rude", "toxic"]
+    has_word = draw.random((3_000, 30)) < np.geomspace(0.002, 0.1, 30)
+    is_rude = draw.random(3_000) < np.where(has_word[:, :16].any(1), 0.7, 0.01)
+    labels = np.column_stack([is_rude, draw.random(3_000) < np.where(is_rude, 0.8, 0.02)])
+    rows = [
+        (n, " ".join(f"{n} w{word}" for word in [99, *np.flatnonzero(own)]), *map(int, labels[n]))
+        for n, own in enumerate(has_word)
+    ]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    sample, chain = toxicity._sample(table, names, len(rows)).collect(), fit_chain(table, names)
+    hashes = hash_words(pa.array([f"w{word}".encode() for word in range(30)]))
+    seen = np.array([np.isin(hashes, row.terms) for row in sample], float)
+    labels = np.array([row.labels for row in sample])
+    fold = np.array([row.family % 3 for row in sample])
+
+    def significant(known):
+        odds = 3 * labels[known].mean(0) / (1 - labels[known].mean(0))
+        rate, rows = odds / (1 + odds), seen[known].sum(0)[:, None]
+        positives = seen[known].T @ labels[known]
+        is_clear = positives - rate * rows >= 3 * np.sqrt(rate * (1 - rate) * rows)
+        return (is_clear & (positives > 1)).any(1)
+
+    def predicted(known, label, earlier, words, their_earlier):
+        terms = significant(known)
+        matrix = np.column_stack([seen[:, terms], earlier])[known]
+        weights = dense_logistic(matrix, label[known], terms.sum())
+        return 1 / (1 + np.exp(-np.column_stack([words[:, terms], their_earlier]) @ weights))
+
+    chosen = np.array([significant(fold != left_out) for left_out in range(4)])
+    assert sorted(hashes[chosen.any(0)]) == chain.vocabulary.to_pylist()
+    assert (chosen.any(0) != chosen.all(0)).any()
+
+    earlier, expected = np.ones((len(seen), 1)), np.ones((len(rows), 1))
+    for label in labels.T:
+        final = predicted(fold < 3, label, earlier, has_word, expected)
+        by_fold = [predicted(fold != number, label, earlier, seen, earlier) for number in range(3)]
+        earlier = np.column_stack([earlier, np.choose(fold, by_fold)])
+        expected = np.column_stack([expected, final])
+    found = chain.probabilities(pa.array([row[1] for row in rows])).to_pylist()
+    assert np.array(found) == pytest.approx(expected[:, 1:], abs=0.02)
 
 
 def test_without_examples_nothing_is_toxic(spark, examples):
