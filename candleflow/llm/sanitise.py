@@ -36,10 +36,13 @@ class Policy:
     Every email address, IP address, card and phone number is protected, and so is each phrase in
     ``protected``. A term co-occurs with an entity if it stands within ``window`` words of it. That
     must happen in ``min_support`` documents that are not copies or near copies of each other.
+
+    A disclosure of d raises the chance of an entity from p to p ** (1 - d). So by default a term is
+    treated if it makes an entity of every thirtieth document more likely than not.
     """
 
     protected: tuple[str, ...] = ()
-    generalise_from: float = 0.95
+    generalise_from: float = 0.8
     remove_from: float = 0.99
     window: int = 10
     min_support: int = 3

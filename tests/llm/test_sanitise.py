@@ -1,16 +1,20 @@
 """All names, addresses and numbers here are made up for the test."""
 
+import math
 import re
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candleflow.llm.identifiers import HINT, find_identifiers
-from candleflow.llm.sanitise import Policy, sanitise
+from candleflow.llm.sanitise import Policy, revealing_terms, sanitise
+from candleflow.llm.words import hash_words
 from tests.llm.corpora import by_id, documents, odd_rows, prose
+from tests.llm.test_licences import words_of
 
 
 def plain_search(text):
@@ -93,6 +97,44 @@ def test_copies_are_no_evidence_and_clean_documents_stay_as_they_are(sanitised):
     assert all(sanitised[n].text == texts[n] and not sanitised[n].spans for n in range(300))
 
 
+def planted_names(cases, fillers):
+    """Texts in which name n stands so often beside its address, and so often alone."""
+    inserts = [""] * fillers
+    for n, (beside, alone) in enumerate(cases):
+        inserts += [f"Name{n} p{n}@mail.example"] * beside + [f"Name{n}"] * alone
+    return [f"{prose(n, 30)} {words} {prose(n + 5_000, 30)}" for n, words in enumerate(inserts)]
+
+
+def test_a_name_that_mostly_stands_beside_one_address_is_treated_everywhere(spark):
+    texts = planted_names([(10, 3)], fillers=300)
+    found = by_id(sanitise(documents(spark, enumerate(texts))))
+    for n, text in enumerate(texts):
+        assert found[n].text == re.sub("p0@[a-z.]+", "[EMAIL]", text.replace("Name0", "[NAME]"))
+
+
+def test_disclosure_equals_a_plain_count_and_tells_revealing_names_from_others(spark):
+    cases = [(beside, alone) for beside in (4, 10, 20) for alone in (0, 1, 3, 80)]
+    texts, nearby, mentions = planted_names(cases, fillers=300), Counter(), Counter()
+    frequency = Counter(word for text in texts for word in set(words_of(text)))
+    for text in texts:
+        for _, start, end in plain_search(text):
+            before, own, after = map(words_of, (text[:start], text[start:end], text[end:]))
+            nearby.update((text[start:end], word) for word in {*before[-10:], *own, *after[:10]})
+            mentions[text[start:end]] += 1
+    expected = {}
+    for (entity, word), together in nearby.items():
+        if together >= 3:
+            share = math.log(together / frequency[word]) / math.log(mentions[entity] / len(texts))
+            expected[word] = max(1 - share, expected.get(word, -math.inf))
+
+    terms = revealing_terms(documents(spark, enumerate(texts)), Policy(generalise_from=-math.inf))
+    hashes = hash_words(pa.array(list(expected))).tolist()
+    assert dict(terms.collect()) == pytest.approx(dict(zip(hashes, expected.values())))
+    treated = {word for word, value in expected.items() if value >= Policy().generalise_from}
+    revealing = {b"name%d" % n for n, (beside, alone) in enumerate(cases) if beside > alone}
+    assert treated == revealing | {b"p%d" % n for n in range(len(cases))}
+
+
 def test_odd_rows_come_back_unchanged(spark):
     found = sanitise(documents(spark, odd_rows())).collect()
     assert Counter(row[:2] for row in found) == Counter((n, text or "") for n, text in odd_rows())
