@@ -1,9 +1,11 @@
 import math
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from candleflow.llm.fingerprints import build_lexicon, fingerprints, likeness
+from candleflow.llm.fingerprints import Subsets, build_lexicon, fingerprints, likeness
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 ROWS = [(number, f"the {prose(number, 300)}") for number in range(300)]
@@ -23,6 +25,29 @@ def test_the_lexicon_is_the_idf_band(spark):
     assert {row.term for row in found.collect()} == set(expected)
 
 
+def test_signatures_agree_exactly_where_the_word_sets_of_a_plain_i_match_do(spark):
+    texts = [edited(prose(n % 40, 6 + n % 40 * 3), n % 5, n) for n in range(200)]
+    sets = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+    frequency = Counter(word for own in dict(zip(texts, sets)).values() for word in own)
+    band = {word for word, count in frequency.items() if 1 < count <= len(texts) / 10}
+    words = spark.createDataFrame(list(frequency), "string")
+    words = words.select("value", F.hash(F.hash("value")), F.hash("value"))
+    hashes = {row[0]: row[1:] for row in words.collect()}
+
+    def signed_sets(own):
+        lacking = max(math.ceil(len(own) / 4), 8) - len(own & band)
+        signed = own & band | set(sorted(own - band, key=hashes.get)[: max(lacking, 0)])
+        ranges = [(-math.inf, math.inf), *Subsets().ranges()]
+        return [frozenset(w for w in signed if low <= hashes[w][1] <= high) for low, high in ranges]
+
+    docs = documents(spark, enumerate(texts))
+    prints = sorted(fingerprints(docs, build_lexicon(docs)).collect())
+    signatures = zip(*(row.fingerprint.split("-") for row in prints))
+    for found, expected in zip(signatures, zip(*map(signed_sets, sets)), strict=True):
+        assert len(set(found)) == len(set(expected)) == len(set(zip(found, expected)))
+    assert 0 < sum(signed_sets(own)[0] <= band for own in sets) < len(sets)
+
+
 def test_order_repetition_and_words_outside_the_band_do_not_matter(spark, lexicon):
     text = ROWS[0][1]
     variants = [text, " ".join(reversed(text.split())), f"{text} {text} unheardof", text[4:]]

@@ -1,5 +1,8 @@
+import math
 import random
 import re
+from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -35,6 +38,49 @@ def test_phrases_are_found_at_exactly_the_places_of_a_plain_search(spark):
         assert row.score == bool(row.matches)
 
 
+def sliding_matches(words, template, idf, slack=4):
+    """Lay the template over the words at every offset, with its rarest key phrase exactly."""
+    own, phrases = words_of(template.text), []
+    for braced in re.finditer("{.*?}", template.text):
+        phrases.append((len(words_of(template.text[: braced.start()])), words_of(braced[0])))
+    rarest = max(phrases, key=lambda phrase: max(map(idf, phrase[1])))
+    for start in range(-len(own), len(words)):
+        ends = []
+        for position, phrase in phrases:
+            leeway = 0 if position == rarest[0] else slack
+            near = range(max(start + position - leeway, 0), start + position + leeway + 1)
+            places = [at for at in near if words[at : at + len(phrase)] == phrase]
+            ends += [places[0], places[0] + len(phrase)] if places else [None]
+        if None not in ends:
+            windows = (words[max(at - slack, 0) : max(at + slack + 1, 0)] for at in count(start))
+            present = sum(idf(word) for word, window in zip(own, windows) if word in window)
+            yield min(ends), max(ends), present / sum(map(idf, own))
+
+
+def test_whole_templates_and_their_scores_equal_a_sliding_search(spark):
+    def garbled(notice):
+        fates = ([], ["extra", "words"])
+        parts = (draw.choices([[word], *fates], (24, 1, 1))[0] for word in notice.text.split())
+        return " ".join(sum(parts, []))
+
+    def idf(word):
+        return math.log((len(texts) + 2) / (frequency[word] + 1))
+
+    draw = random.Random(1)
+    texts = [" ".join(map(garbled, draw.choices(NOTICES, k=3))) for _ in range(80)]
+    frequency = Counter(word for text in texts for word in set(words_of(text)))
+    found = by_id(scan_licences(documents(spark, enumerate(texts))))
+    for number, text in enumerate(texts):
+        expected = sorted(
+            (first, end, template, notice.label, score)
+            for template, notice in enumerate(NOTICES)
+            for first, end, score in sliding_matches(words_of(text), notice, idf)
+            if score >= 0.5
+        )
+        assert list(map(tuple, found[number].matches)) == list(map(pytest.approx, expected))
+    assert sum(match.score < 1 for row in found.values() for match in row.matches) > 5
+
+
 def test_each_notice_gets_its_own_label_and_no_other(spark):
     rows = [
         (n, f"{prose(n, 50)}\n# {notice.text}\n{prose(n, 5)}") for n, notice in enumerate(NOTICES)

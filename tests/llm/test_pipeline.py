@@ -50,6 +50,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     )
 
 
+def test_null_and_empty_texts_reach_the_later_stages_too(spark, folder):
+    docs = documents(spark, [(1, None, None), (2, "", None), (2, "", None), (None, None, "web")])
+    kept = {
+        name: Counter(row.doc_id for row in stage(spark, docs, folder).collect())
+        for name, stage in corpus_pipeline.STAGES[1:]
+    }
+    everything = {1: 1, 2: 2, None: 1}
+    assert list(kept.values()) == [{1: 1}, everything, {}, everything]
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     assert all(
         result.isEmpty() for result in stage_results(spark, documents(spark, []), folder).values()

@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candleflow.llm.quality import (
     FourierFeatures,
+    document_statistics,
     drop_low_quality,
     fit_quality_model,
     isotonic_curve,
@@ -46,6 +48,14 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
     assert drop_low_quality(docs, model).collect() == expected
 
 
+def test_the_summed_equations_give_the_weights_of_a_direct_ridge_solve(model):
+    features = model.features(document_statistics(pa.array(map(text_of, range(250)))))
+    penalty = np.sqrt(0.1) * np.eye(features.shape[1])[:-1]
+    targets = np.append(np.arange(250) % 4 > 0, np.zeros(len(penalty)))
+    direct = np.linalg.lstsq(np.vstack([features, penalty]), targets)[0]
+    assert model.weights == pytest.approx(direct, abs=1e-6)
+
+
 def test_the_features_approximate_a_gaussian_kernel():
     generator = np.random.default_rng(0)
     points = generator.normal(size=(20, 3))
