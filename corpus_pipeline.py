@@ -16,7 +16,10 @@ from candleflow.runtime import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects, and null or empty texts."""
+    """Drop what a model of the folder's labelled documents rejects, and null or empty texts.
+
+    A very long text is scored whole, and repeated rows all stay or all go.
+    """
     labelled = read_table(spark, sf_dir, "documents")
     return drop_low_quality(docs, fit_quality_model(labelled, training_labels(spark, sf_dir)))
 
@@ -32,12 +35,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop rows so that the sources, null last, weigh 1, 2, 3, ... Empty texts go."""
+    """Repeat or drop rows so that the sources, null last, weigh 1, 2, 3, ... Empty texts go.
+
+    Each of repeated rows counts, and a very long text is taken whole or not at all.
+    """
     return take_mix(docs, cyclic_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row. A null text has no tokens."""
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row. A null text has no tokens.
+
+    Repeated rows are each encoded, and very long texts are not cut.
+    """
     return Tokenizer(spark, read_ranks()).encode(docs)
 
 
