@@ -5,8 +5,8 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,17 +94,21 @@ def split_examples(
 
 @dataclass(frozen=True)
 class LabelClassifier:
-    """A multinomial logistic regression, blended with the label frequencies it was trained on."""
+    """A multinomial logistic regression, blended with the label frequencies it was trained on.
+
+    Each label has an intercept and coefficients as its ``weights``. Spark's fitted model is not
+    kept: it refers to the session, which cannot be sent to tasks once it has observed metrics.
+    """
 
     counts: dict[int, int]
-    regression: LogisticRegressionModel | None
+    weights: list[list[float]]
 
     @classmethod
     def fit(cls, examples: DataFrame, max_iterations: int = 30) -> "LabelClassifier":
         """Learn from ``features`` and ``label``. With under two labels, frequencies must do."""
         counts = dict(sorted(examples.groupBy("label").count().collect()))
         if len(counts) < 2:
-            return cls(counts, None)
+            return cls(counts, [])
         training = examples.select(
             array_to_vector("features").alias("vector"),
             (F.array_position(F.lit(list(counts)), F.col("label")) - 1).alias("label"),
@@ -116,15 +120,21 @@ class LabelClassifier:
             maxIter=max_iterations,
             tol=1e-4,
         )
-        return cls(counts, learner.fit(training))
+        fitted = learner.fit(training)
+        rows = zip(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().tolist())
+        return cls(counts, [[float(intercept), *own] for intercept, own in rows])
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Replace ``features`` by the probability of each label."""
         kept = [name for name in featured.columns if name != "features"]
-        if self.regression is not None:
-            vectors = featured.withColumn("vector", array_to_vector("features"))
-            predicted = self.regression.transform(vectors)
-            featured = predicted.withColumn("fitted", vector_to_array("probability"))
+        if self.weights:
+            features = F.col("features")
+            margins = (
+                sum((weight * features[at] for at, weight in enumerate(own)), F.lit(intercept))
+                for intercept, *own in self.weights
+            )
+            odds = F.transform("margins", lambda margin: F.exp(margin - F.array_max("margins")))
+            featured = featured.withColumn("margins", F.array(*margins)).withColumn("odds", odds)
         return featured.select(
             *kept, *(self._probability(label).alias(name) for label, name in PROBABILITIES.items())
         )
@@ -134,21 +144,18 @@ class LabelClassifier:
         if not self.counts:
             return F.lit(prior)
         fitted = F.lit(float(label in self.counts))
-        if self.regression is not None and label in self.counts:
-            fitted = F.col("fitted")[list(self.counts).index(label)]
+        if self.weights and label in self.counts:
+            odds = {known: F.col("odds")[at] for at, known in enumerate(self.counts)}
+            fitted = odds[label] / sum(odds.values())
         return PRIOR_SHARE * prior + (1 - PRIOR_SHARE) * fitted
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        if self.regression is not None:
-            self.regression.save(f"{folder}/regression")
-        files.write_bytes(f"{folder}/counts.json", json.dumps(list(self.counts.items())).encode())
+        content = {"counts": list(self.counts.items()), "weights": self.weights}
+        files.write_bytes(f"{folder}/model.json", json.dumps(content).encode())
 
     @classmethod
     def load(cls, folder: str) -> "LabelClassifier":
         """Read a saved model, to score later hours with it."""
-        counts = dict(json.loads(files.read_bytes(f"{folder}/counts.json")))
-        return cls(
-            counts,
-            LogisticRegressionModel.load(f"{folder}/regression") if len(counts) > 1 else None,
-        )
+        content = json.loads(files.read_bytes(f"{folder}/model.json"))
+        return cls(dict(content["counts"]), content["weights"])
