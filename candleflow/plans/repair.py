@@ -48,7 +48,6 @@ def repair_store(
     returned hours are also appended to ``unrepaired_hours``. The store changes in one step at the
     end, and a restart works on the same list of damaged hours, so it ends with the same store.
     """
-    store = store.snapshot()
     history = without_leveraged(store.read(in_markets(store.parts(), markets)), symbols)
     days = workspace.pinned("damaged", markets, damaged_days(history))
     urls = F.create_map(*(F.lit(text) for entry in base_urls.items() for text in entry))

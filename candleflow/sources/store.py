@@ -436,7 +436,8 @@ class Store:
                 yield [folder]
                 continue
             is_used = {"rows": write_id in in_use, "parts": write_id in holders}
-            yield from ([folder, name] for name in files.subfolders(folder) if not is_used[name])
+            present = is_used.keys() & files.subfolders(folder)
+            yield from ([folder, name] for name in present if not is_used[name])
             for entry in files.entries(f"{folder}/rows") if write_id in in_use else ():
                 # Hadoop keeps a local file's checksums beside it, as ``.<name>.crc``.
                 name = entry.base_name.removeprefix(".").removesuffix(".crc")
