@@ -26,25 +26,28 @@ def article_places(places: list[Place], shared_depths: Sequence[int]) -> list[Pl
     ``shared_depths`` is indexed by the blocks' numbers, and covers the removed blocks too.
     """
     places = [place for place in places if place.in_main] or places
-    titles = [place for place in places if place.is_title]
-    if titled := {title.article for title in titles} - {0}:
-        return [place for place in places if place.article in titled]
-    if not titles:
-        return [place for place in places if place.article] or places
-
-    following = [place for place in places if place.number > titles[0].number]
-    body = next((one for one, other in pairwise(following) if _are_prose(one, other)), None)
-    if any(place and place.article for place in (*following[:1], body)):
-        return [place for place in places if place.article or place == titles[0]]
-    if body is None:
+    marked = [place for place in places if place.article]
+    titles = [place for place in places if place.is_title and not place.article]
+    following = [place for place in places if not titles or place.number > titles[0].number]
+    body = _first_prose(following)
+    opening = next((place for place in following if place.is_long), None) if titles else body
+
+    # Articles without prose that come after the page's text has begun are only teasers.
+    if marked and (_first_prose(marked) or not opening or opening.number >= marked[0].number):
+        if titled := {place.article for place in marked if place.is_title}:
+            return [place for place in marked if place.article in titled]
+        return [*titles[:1], *marked]
+    if not titles or not body:
         return places
-    last = max(place.number for place in places if place.slot == body.slot or place.is_title)
+    last = max(titles[-1].number, *(place.number for place in following if place.slot == body.slot))
     element = _enclosing(titles[0].number, last, shared_depths)
     return [place for place in places if place.number in element]
 
 
-def _are_prose(one: Place, other: Place) -> bool:
-    return one.slot == other.slot and one.is_long and other.is_long
+def _first_prose(places: list[Place]) -> Place | None:
+    """The first of two long blocks in a row that have the same slot."""
+    pairs = ((one, other) for one, other in pairwise(places) if one.is_long and other.is_long)
+    return next((one for one, other in pairs if one.slot == other.slot), None)
 
 
 def _enclosing(first: int, last: int, shared_depths: Sequence[int]) -> range:

@@ -29,6 +29,7 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _LINK_SHARE = 0.7
+_SENTENCE_WORDS = 8
 
 
 class Block(NamedTuple):
@@ -49,7 +50,11 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``suspect`` numbers the innermost suspect one around it, or is 0."""
+    """An open element.
+
+    ``kind`` is the worst that is declared of it or of one around it, and ``suspect`` numbers the
+    innermost of those that is suspect, or is 0.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -57,9 +62,8 @@ class _Element(NamedTuple):
     slot: int = 0
     article: int = 0
     in_main: bool = False
-    is_furniture: bool = False
+    kind: Declared = Declared.CONTENT
     suspect: int = 0
-    in_comments: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -81,15 +85,20 @@ def page_blocks(html: str) -> list[Block]:
 
 def _wrapper(blocks: list[Block], elements: list[_Element]) -> int:
     """The suspect element around the block that most surely belongs to the article, or 0."""
+    has_clear_text = any(
+        not (element.suspect or block.is_furniture) and block.text.count(" ") >= _SENTENCE_WORDS
+        for block, element in zip(blocks, elements)
+    )
+    needs_headline = Declared.NAMED if has_clear_text else Declared.COMMENTS
     surest, wrapper = (False,), 0
     for block, element, following in zip(blocks, elements, [*elements[1:], None]):
-        in_article, is_clear = block.article > 0, not element.suspect
-        is_headline = in_article and block.is_title
-        if block.is_furniture or (element.in_comments and not is_headline):
+        is_headline, is_clear = block.article > 0 and block.is_title, not element.suspect
+        if block.is_furniture or (element.kind >= needs_headline and not is_headline):
             continue
         opens_text = block.is_title and bool(following) and following.suspect == element.suspect
-        marks = in_article, block.in_main, opens_text, block.is_title
-        evidence = is_headline, opens_text and is_clear, *marks, is_clear
+        marks = is_headline, block.article > 0, block.in_main, opens_text, block.is_title
+        is_sure = is_headline and element.kind <= Declared.LAYOUT
+        evidence = is_sure, opens_text and is_clear, *marks, -element.kind, is_clear
         if any(marks) and evidence > surest:
             surest, wrapper = evidence, element.suspect
     return wrapper
@@ -139,7 +148,7 @@ class _BlockParser(HTMLParser):
             element = self._stack[-1]
             is_links = self._linked > _LINK_SHARE * len(text) and not element.article
             place = element.slot, element.article, element.in_main
-            kind = element.block_tag == "h1", element.is_furniture or is_links
+            kind = element.block_tag == "h1", element.kind == Declared.FURNITURE or is_links
             self.blocks.append(Block(text, " ".join(self._tags), *place, *kind, self._shared_depth))
             self.elements.append(element)
             self._tags, self._shared_depth = [], len(self._stack)
@@ -162,8 +171,9 @@ class _BlockParser(HTMLParser):
             return _Element(tag, parent.block_tag, is_visible, *parent[3:])
 
         self._opened += 1
-        kind = declared(tag, attrs, bool(parent.article or parent.in_main))
-        if is_suspect := kind in (Declared.SUSPECT, Declared.COMMENTS) and not self._open["pre"]:
+        in_content = bool(parent.article or parent.in_main)
+        kind = Declared.CONTENT if self._open["pre"] else declared(tag, attrs, in_content)
+        if is_suspect := Declared.CONTENT < kind < Declared.FURNITURE:
             self.outer_suspects[self._opened] = parent.suspect
         is_main = tag == "main" or attrs.get("role") == "main"
         return _Element(
@@ -173,9 +183,8 @@ class _BlockParser(HTMLParser):
             xxhash.xxh3_64_intdigest(template_name(tag, attrs), parent.slot) >> 1,
             parent.article or self._opened * (tag == "article"),
             parent.in_main or is_main,
-            (parent.is_furniture or kind == Declared.FURNITURE) and not is_main,
+            Declared.CONTENT if is_main else max(parent.kind, kind),
             self._opened if is_suspect else parent.suspect,
-            parent.in_comments or kind == Declared.COMMENTS,
         )
 
 

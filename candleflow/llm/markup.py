@@ -9,11 +9,12 @@ class Declared(IntEnum):
     """Whether an element is *furniture*: something that surrounds an article."""
 
     CONTENT = 0
-    # Furniture unless it turns out to enclose the article, as forms and layout wrappers may.
-    SUSPECT = 1
-    # The same, but comments are often marked up as articles themselves, so it takes a title too.
-    COMMENTS = 2
-    FURNITURE = 3
+    # These three are *suspect*: furniture, unless the page shows that they enclose its article.
+    # Each needs better evidence than the one before; comments are often marked up as articles.
+    LAYOUT = 1
+    NAMED = 2
+    COMMENTS = 3
+    FURNITURE = 4
 
 
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav", "search"}
@@ -31,10 +32,11 @@ _SURROUNDINGS = set(
 _OUTSIDE_ONLY = {"alert", "discussion", "header", "notice"}
 # Words that may stand beside those in a name. Any other, as in "market-share", changes the meaning.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_QUALIFIERS = _ARTICLE_WORDS | set(
-    "area articles bar block body bottom box buttons container content form global inline inner "
-    "item left links list main media outer page panel posts primary reader right secondary section "
-    "signup site slot stories thread tools top unit user wrap wrapper".split()
+_LAYOUT_WORDS = set("container content layout left main outer page right site wrap wrapper".split())
+_QUALIFIERS = _ARTICLE_WORDS | _LAYOUT_WORDS | set(
+    "area articles bar block body bottom box buttons form global inline inner item links list "
+    "media panel posts primary reader secondary section signup slot stories thread tools top unit "
+    "user".split()
 )
 # Elements whose names count even inside an article, and those whose names never do.
 _CONTAINERS = {"article", "div", "ol", "p", "section", "ul"}
@@ -55,11 +57,16 @@ def declared(tag: str, attrs: Mapping[str, str | None], in_content: bool) -> Dec
         # A section's id is usually made from its heading.
         by_id = _furniture_words(attrs.get("id"))
         named |= by_id & _COMMENTS if tag == "section" else by_id
+    if tag == "form":
+        return Declared.LAYOUT
+    if not (named - _OUTSIDE_ONLY if in_content else named):
+        return Declared.CONTENT
+    if not _ARTICLE_WORDS.isdisjoint((attrs.get("class") or "").split()):
+        return Declared.LAYOUT
     if named & _COMMENTS:
         return Declared.COMMENTS
-    if tag == "form" or named - _OUTSIDE_ONLY or (named and not in_content):
-        return Declared.SUSPECT
-    return Declared.CONTENT
+    is_layout = _words(f"{attrs.get('class')} {attrs.get('id')}") & _LAYOUT_WORDS
+    return Declared.LAYOUT if is_layout and not named & {"footer", "header"} else Declared.NAMED
 
 
 def is_advert(attrs: Mapping[str, str | None]) -> bool:
@@ -75,11 +82,15 @@ def template_name(tag: str, attrs: Mapping[str, str | None]) -> str:
     return ".".join([tag, *(name for name in names.split() if not _PAGE_NAME.search(name))])
 
 
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(names)}
+
+
 def _furniture_words(names: str | None) -> set[str]:
     """The telling words of those names that mean furniture as a whole."""
     found = set()
     for name in names.split() if names else ():
-        words = {word.lower() for word in _WORD.findall(name)}
+        words = _words(name)
         telling = words - _QUALIFIERS - (_OUTSIDE_ONLY if words & _ARTICLE_WORDS else set())
         if not telling - _ADVERTS - _COMMENTS - _SURROUNDINGS - _OUTSIDE_ONLY:
             found |= telling

@@ -171,6 +171,11 @@ def test_names_delete_no_part_of_an_article_and_comments_go_at_any_length(spark)
         f"<h1>Title</h1><p>{body}<div class=sidebar><article>Teaser": ["Title", body],
         f"{titled}</article><article><h2>Teaser</h2></article>": ["Title", body],
     }
+    unmarked = f"<div class=a><h1>Title</h1>{paragraphs(body, body)}</div>"
+    for teaser in (f"{titled}</article>", f"<div class=related>{titled}"):
+        expected[unmarked + teaser] = ["Title", body, body]
+    for other in (f"<div class=related>{bare}</div>", "<div class=site-header><h1>A</h1>B</div>"):
+        expected[other + paragraphs(body)] = [body]
     own_parts = [
         '<h2 id="related-work">Kept</h2>',
         '<section id="market-share">Kept</section>',
@@ -185,8 +190,7 @@ def test_names_delete_no_part_of_an_article_and_comments_go_at_any_length(spark)
         expected[f'{bare}<div id="discussion">{thread}'] = [body]
         expected[f"<h1>Title</h1>{bare}<div>{thread}"] = ["Title", body]
         expected[f'{titled}<div class="commentList">{thread}'] = ["Title", body]
-        unmarked = f"<div class=a><h1>Title</h1>{paragraphs(body, body)}</div><div>{thread}"
-        expected[unmarked] = ["Title", body, body]
+        expected[f"{unmarked}<div>{thread}"] = ["Title", body, body]
     rows = [(number, None, html) for number, html in enumerate(expected)]
     found = by_id(extract_main_text(pages(spark, rows)), "page_id")
     assert {html: found[number].text.split("\n\n") for number, _, html in rows} == expected
