@@ -23,6 +23,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # Sets on each side of one tile of a long posting list.
 TILE_SETS = 1_024
+# A shorter list is still cut into up to this many rows of tiles, so that few pairs meet twice.
+_BANDS = 8
+_BAND_SETS = 32
 # The first search for further links covers this many tiles of a list, and each next one as many
 # times more.
 _WIDENING = 8
@@ -159,14 +162,20 @@ def _prefix_postings(corpus: ShingledCorpus, percent: int) -> DataFrame:
     """A row for each ``shingle`` that can be the first that ``node`` shares with a partner.
 
     What follows the shingle in the set bounds the overlap, so the partner can be no larger than
-    ``reach``. A list's ``centre`` is the set that has the least of its own before the shingle.
+    ``reach``. A list's ``centre`` is the set that has the least of its own before the shingle. Of
+    shingles that occur in the same sets, only the first can be the first one shared.
     """
     size = F.col("size")
     prefix = size - F.ceil(size * percent / 100) + 1 - F.col("before")
     rest = size - F.col("before") - F.col("pos")
+    leading = F.transform(
+        F.slice("shingles", 1, prefix.cast("int")),
+        lambda x, at: F.when(F.get("kinds", at) == F.get("kinds", at - 1), None).otherwise(x),
+    )
     postings = (
         corpus.segments.filter(prefix > 0)
-        .select("node", "size", "before", F.posexplode(F.slice("shingles", 1, prefix.cast("int"))))
+        .select("node", "size", "before", F.posexplode(leading))
+        .filter(F.col("col").isNotNull())
         .select(
             F.col("col").alias("shingle"),
             "node",
@@ -206,13 +215,15 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _mixed_lists(corpus: ShingledCorpus, postings: DataFrame) -> DataFrame:
     """The postings, with bitmaps, of the lists whose sets have more than one ``root``."""
+    outsiders = F.sum("count") - F.max("count")
+    bands = F.least(F.floor(outsiders / _BAND_SETS), F.lit(_BANDS))
     mixed = (
         postings.groupBy("shingle", "root")
         .count()
         .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_SETS).alias("tile_rows"),
+            F.greatest(F.ceil(outsiders / TILE_SETS), bands).alias("tile_rows"),
             F.ceil(F.sum("count") / TILE_SETS).alias("tile_columns"),
         )
         .filter(F.col("tile_rows") > 0)
@@ -221,33 +232,46 @@ def _mixed_lists(corpus: ShingledCorpus, postings: DataFrame) -> DataFrame:
     return scratch_table(listed.join(corpus.bitmaps, "node"), "mixed-lists")
 
 
-def _pairs_across(lists: DataFrame, percent: int, tiles: int | None = None) -> DataFrame:
-    """The candidates whose ``root`` differs, within each list's first ``tiles`` or all of them.
+def _meetings(lists: DataFrame, tiles: int | None = None) -> DataFrame:
+    """Each set with the ``other`` ones that it meets in its lists' first ``tiles``, or in all.
 
     The sets outside a list's largest component meet the list tile by tile, so pairs within that
-    component are never looked at. Two sets differ in at least as many shingles as their bitmaps do
-    in bits, which refutes most of the others inside the join.
+    component are never looked at. Among themselves they fill only the lower triangle of tiles.
     """
     tile, draw = ["shingle", "tile_row", "tile_column"], F.xxhash64("node")
     columns = F.least("tile_columns", F.lit(tiles))
+    own_row = F.when(F.col("root") != F.col("main_root"), F.pmod(draw, "tile_rows"))
     outsiders = (
-        lists.filter(F.col("root") != F.col("main_root"))
-        .withColumn("tile_row", F.pmod(draw, "tile_rows"))
+        lists.withColumn("tile_row", own_row)
+        .dropna(subset="tile_row")
         .withColumn("tile_column", F.explode(F.sequence(F.lit(0), columns - 1)))
     )
+    other = F.struct("node", "root", "size", "reach", "bitmap", own_row.alias("row"))
+    rows = F.sequence(F.zeroifnull(own_row), F.col("tile_rows") - 1)
     partners = (
-        lists.withColumn("tile_column", F.pmod(draw, "tile_columns"))
+        lists.withColumn("tile_column", F.pmod(F.xxhash64(draw), "tile_columns"))
         .filter(F.col("tile_column") < columns)
-        .withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
-        .select(*tile, F.struct("node", "root", "size", "reach", "bitmap").alias("other"))
+        .withColumn("tile_row", F.explode(rows))
+        .select(*tile, other.alias("other"))
     )
+    return outsiders.join(partners, tile)
+
+
+def _pairs_across(lists: DataFrame, percent: int, tiles: int | None = None) -> DataFrame:
+    """The candidates among the :func:`_meetings` whose ``root`` differs.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits, which refutes most of
+    the others inside the join.
+    """
+    root, meets_twice = F.col("root"), F.col("other.row") == F.col("tile_row")
+    is_due = F.when(meets_twice, F.col("other.root") < root).otherwise(F.col("other.root") != root)
     differing = sum(
         F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word]))
         for word in range(BITMAP_WORDS)
     )
     return (
-        outsiders.join(partners, tile)
-        .filter((F.col("other.root") == F.col("main_root")) | (F.col("other.root") < F.col("root")))
+        _meetings(lists, tiles)
+        .filter(is_due)
         .filter(_within_reach("other.size", "other.reach"))
         .filter(
             differing * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent)

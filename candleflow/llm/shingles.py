@@ -35,7 +35,9 @@ class ShingledCorpus:
     and that text's ``digest``, which is null if it has no words.
     ``members``: ``doc_id``, ``size`` and ``node`` of all other rows.
     ``segments``: for each ``node`` of some ``size`` and each ``fragment`` of the global order, the
-    ``shingles`` that it has there, in order, and how many come ``before`` them.
+    ``shingles`` that it has there, in order, and how many come ``before`` them. Frequent shingles
+    that occur in exactly the same sets, like those of a shared sentence, are adjacent in the order
+    and have the same entry in ``kinds``, which is null for rare ones.
     ``bitmaps``: for each ``node``, the parity of its shingles in each of 1,024 hash buckets.
     """
 
@@ -150,17 +152,26 @@ def _whole_sets(docs: DataFrame, n: int) -> DataFrame:
 def _segments(sets: DataFrame) -> DataFrame:
     """Order all shingles from rare to frequent, and cut every set where the fragments end."""
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
-    tiers = (
+    members = F.shiftrightunsigned(F.bit_xor(F.xxhash64("node")), 64 - _HASH_BITS)
+    tier = F.shiftleft(F.least(F.floor(F.log2("count")), F.lit(_LAST_TIER)), _HASH_BITS)
+    frequent = (
         postings.groupBy("shingle")
-        .count()
+        .agg(F.count("*").alias("count"), members.alias("members"))
         .filter(F.col("count") > _RARE_SETS)
-        .select("shingle", F.least(F.floor(F.log2("count")), F.lit(_LAST_TIER)).alias("tier"))
+        .select("shingle", tier.bitwiseOR(F.col("members")).alias("kind"))
     )
-    place = F.shiftleft(F.zeroifnull("tier"), _HASH_BITS).bitwiseOR(F.col("shingle"))
+    kind, shingle = F.col("kind"), F.col("shingle")
+    place = F.shiftleft(F.shiftright(kind, _HASH_BITS), _HASH_BITS).bitwiseOR(shingle)
+    placed = F.when(kind.isNotNull(), F.struct(kind, place.alias("place")))
+    kinds = F.filter("frequent.kind", lambda x: _fragment(x) == F.col("fragment"))
     return (
-        join_lookup(postings, tiers, ["shingle"], "left", spread_by=["node"])
+        join_lookup(postings, frequent, ["shingle"], "left", spread_by=["node"])
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(place)).alias("ordered"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(kind.isNull(), shingle))).alias("rare"),
+            F.sort_array(F.collect_list(placed)).alias("frequent"),
+        )
+        .withColumn("ordered", F.concat("rare", "frequent.place"))
         .withColumn("fragment", F.explode(F.array_distinct(F.transform("ordered", _fragment))))
         .withColumn("shingles", F.filter("ordered", lambda x: _fragment(x) == F.col("fragment")))
         .select(
@@ -169,6 +180,7 @@ def _segments(sets: DataFrame) -> DataFrame:
             "fragment",
             (F.array_position("ordered", F.col("shingles")[0]) - 1).alias("before"),
             "shingles",
+            F.when(~is_rare(F.col("shingles")[0]), kinds).alias("kinds"),
         )
     )
 

@@ -1,11 +1,14 @@
 import itertools
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from candleflow.llm import jaccard
 from candleflow.llm.components import connected_components
+from candleflow.llm.shingles import shingle_corpus
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 
@@ -71,6 +74,30 @@ def test_pairs_list_every_link_between_different_sets(spark):
     }
 
 
+def test_texts_of_shared_sentences_meet_in_few_lists_and_lose_no_link(spark):
+    draw = random.Random(4)
+    choices = [draw.choices(range(4), k=20) for _ in range(3_900)]
+    choices += [[pick ^ (draw.random() < 0.1) for pick in own] for own in choices[:100]]
+    texts = [" ".join(f"w{at}v{own[at // 10]}" for at in range(200)) for own in choices]
+    corpus = shingle_corpus(documents(spark, enumerate(texts)), 5, 75)
+    postings = jaccard._prefix_postings(corpus, 75).selectExpr("*", "node AS root")
+    lists = jaccard._mixed_lists(corpus, postings)
+    assert jaccard._meetings(lists).count() < 0.6 * math.comb(len(texts), 2)
+
+    # Texts that differ in six of their sentences cannot link, so only the others are compared.
+    table, sets = np.array(choices, np.int8), list(map(shingles, texts))
+    close = ((n, m) for n in range(4_000) for m in np.flatnonzero((table == table[n]).sum(1) > 14))
+    expected = {
+        frozenset((texts[n], texts[m]))
+        for n, m in close
+        if sets[n] != sets[m] and 4 * len(sets[n] & sets[m]) >= 3 * len(sets[n] | sets[m])
+    }
+    text_of = {row.node: texts[row.doc_id] for row in corpus.members.collect()}
+    links = jaccard._links(corpus, jaccard._pairs_across(lists, 75), 75).collect()
+    assert {frozenset((text_of[row.node], text_of[row.partner])) for row in links} == expected
+    assert len(expected) > 20
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = jaccard.drop_near_copies(docs).collect()
