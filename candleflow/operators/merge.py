@@ -24,12 +24,17 @@ from candleflow.schema import BAR_KEY, HOURLY_VALUES, SERIES, TIME
 _OLDEST_VERSION = -(2**63)
 
 
+def batch_version() -> Column:
+    """A row's ``staged_at`` in microseconds, by which batches are ordered."""
+    return F.coalesce(F.unix_micros("staged_at"), F.lit(_OLDEST_VERSION))
+
+
 def _with_fate(history: DataFrame, batches: DataFrame) -> DataFrame:
     """Both sides' rows, marked ``is_incoming`` and, if a newer batch deletes them, ``is_cut``."""
     rows = (
         history.withColumn("is_incoming", F.lit(False))
         .unionByName(batches.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
-        .withColumn("version", F.coalesce(F.unix_micros("staged_at"), F.lit(_OLDEST_VERSION)))
+        .withColumn("version", batch_version())
     )
     batch = [*SERIES, "version"]
     starts = (

@@ -9,7 +9,7 @@ from candleflow.functions.barriers import DEFAULT_GRID, BarrierGrid, label_pairs
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.labels import with_grid_labels
-from candleflow.operators.merge import replace_tail
+from candleflow.operators.merge import batch_version, replace_tail
 from candleflow.operators.skew import join_lookup
 from candleflow.plans.workspace import Workspace
 from candleflow.runtime import checkpoint, gathered, measured
@@ -18,6 +18,7 @@ from candleflow.sources import banner_csv, files
 from candleflow.sources.audit import AuditLog
 from candleflow.sources.banner_csv import DEFAULT_BANNER, LINE_VALUES, HistoryScan
 from candleflow.sources.store import Store
+from candleflow.sources.versions import retried
 
 # An import gives columns to this many of the most widely used labels.
 LABEL_COLUMNS = 500
@@ -29,13 +30,22 @@ def merge_tails(
     """Merge batches into a store and return their series. Leveraged tokens are skipped.
 
     Only the stored parts from each series' first new hour on are read and written again, so the
-    cost follows the batches and not the length of the history. If another writer commits in
-    between, this raises ``ConcurrentWrite`` and can simply be run again.
+    cost follows the batches and not the length of the history. Earlier segments of the manifest
+    are read only if they may hold a newer batch, which would overrule a late one. If another writer
+    commits in between, this raises ``ConcurrentWrite`` and can simply be run again.
     """
-    batches, found = measured(without_leveraged(batches, symbols), checkpoint, rows=F.count("*"))
+    batches, found = measured(
+        without_leveraged(batches, symbols),
+        checkpoint,
+        rows=F.count("*"),
+        first_chunk=F.min(store.chunk()),
+        oldest=F.min(batch_version()),
+    )
     starts = gathered(batches, found["rows"]).groupBy(*SERIES).agg(F.min(TIME).alias("start"))
-    store = store.snapshot()
-    tails = store.tails(starts) if store.exists() else None
+    store, chunks = store.snapshot(), set()
+    if found["rows"]:
+        chunks = store.chunks(found["first_chunk"]) | store.chunks_staged_after(found["oldest"])
+    tails = store.tails(starts, chunks) if store.exists() else None
     stored = batches.limit(0) if tails is None else store.read(tails)
     store.replace_parts(replace_tail(stored, batches), emptied=tails, new_rows=found["rows"])
     return starts.select(*SERIES)
@@ -61,9 +71,10 @@ def merge_into_store(
     """Replace the tails of the series that have a batch; no other rows are written.
 
     Returns each merged series' span, which is also appended to ``merged_series``. Running the
-    same merge again, after a stop or not, ends with the same store.
+    same merge again, after a stop or not, ends with the same store. So it starts over if another
+    writer overtakes it.
     """
-    merged = merge_tails(batches, store, symbols)
+    merged = retried(lambda: merge_tails(batches, store, symbols))
     spans = store.parts().groupBy(*SERIES).agg(
         F.min("first_time").alias("first_hour"),
         F.max("last_time").alias("last_hour"),

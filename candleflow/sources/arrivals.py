@@ -19,7 +19,7 @@ from candleflow.schema import FILE
 from candleflow.sources import files
 from candleflow.sources.listing import ObjectPages, list_files
 from candleflow.sources.tables import empty_table, in_markets
-from candleflow.sources.versions import ConcurrentWrite, Versions
+from candleflow.sources.versions import Versions, retried
 
 # A name is new only once. A file that comes back after it was gone counts as replaced.
 NEW, REPLACED, GONE, KNOWN = "new", "replaced", "gone", "known"
@@ -29,7 +29,6 @@ ENTRY_SCHEMA = (
 )
 # Every so many appends also save each file's last entry, so that writers need not read them all.
 SUMMARY_EVERY = 64
-_TRIES = 5
 
 
 @dataclass(frozen=True)
@@ -90,15 +89,14 @@ class ArrivalLog:
 
     def _append(self, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append the news that ``compare`` finds, and compare again if another writer is faster."""
-        for tries_left in reversed(range(_TRIES)):
+
+        def append() -> DataFrame:
             base = self.position()
             compared = compare(self.last_entries(base))
-            try:
-                self._commit(compared, base)
-                return compared
-            except ConcurrentWrite:
-                if not tries_left:
-                    raise
+            self._commit(compared, base)
+            return compared
+
+        return retried(append)
 
     def _commit(self, compared: DataFrame, base: int) -> None:
         news = compared.filter("is_news").select(

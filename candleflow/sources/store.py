@@ -46,14 +46,21 @@ SMALL_WRITES = 16
 _PART_COLUMNS = """chunk BIGINT, write_id STRING, file STRING, file_rows BIGINT, rows BIGINT,
     first_time TIMESTAMP, last_time TIMESTAMP, last_close DOUBLE"""
 _HIDDEN = ("chunk", "write_id")
+_NO_END = 2**63 - 1
+# A search back in time starts with this many segments, and multiplies them at each further step.
+_NEWEST_CHUNKS, _STEP_GROWTH = 2, 16
 
 
 class _Version(NamedTuple):
-    """``dead_rows`` were replaced since the last compaction, or were left in place by it."""
+    """``dead_rows`` were replaced since the last compaction, or were left in place by it.
+
+    No row of a chunk has a later ``staged_at`` than ``staged`` gives for it, in microseconds.
+    """
 
     number: int
     schema: StructType
     segments: dict[int, str]
+    staged: dict[int, int]
     parts: int
     live_rows: int
     dead_rows: int
@@ -64,6 +71,7 @@ class _Write(NamedTuple):
     schema: StructType
     rows: int
     chunks: set[int]
+    staged: int | None
 
 
 class _Emptied(NamedTuple):
@@ -114,11 +122,19 @@ class Store:
         """Whether a first write has been completed."""
         return self._version().number > 0
 
-    def chunk(self) -> Column:
-        """The number of a row's stretch of time."""
+    def chunk(self, time: str | None = None) -> Column:
+        """The number of a row's stretch of time, or of that of another ``time`` column."""
         if self.time is None:
             return F.lit(0).cast("bigint").alias("chunk")
-        return clock.slot_of(self.time, self.chunk_days * clock.DAY).alias("chunk")
+        return clock.slot_of(time or self.time, self.chunk_days * clock.DAY).alias("chunk")
+
+    def chunks(self, first: float = -math.inf, last: float = math.inf) -> set[int]:
+        """The chunks in a range that hold rows. No manifest is read for this."""
+        return {chunk for chunk in self._version().segments if first <= chunk <= last}
+
+    def chunks_staged_after(self, micros: int) -> set[int]:
+        """The chunks that may hold a row with a later ``staged_at``."""
+        return {chunk for chunk, newest in self._version().staged.items() if newest > micros}
 
     def parts(self, chunks: Collection[int] | None = None) -> DataFrame:
         """The manifest of some or all ``chunks``: each part's file, ``rows``, times and close."""
@@ -142,24 +158,57 @@ class Store:
         parts = self.parts(found["chunks"])
         return gathered_checkpoint(parts.join(touched, touched.columns, "left_semi"))
 
-    def tails(self, starts: DataFrame) -> DataFrame:
+    def tails(self, starts: DataFrame, chunks: Collection[int] | None = None) -> DataFrame:
         """For each key and ``start``: the part with its last row up to then, and all later ones.
 
-        Where ``starts`` also give an ``end``, the parts that begin after it are left out.
+        If ``chunks`` are given, no others are looked at.
         """
-        end = F.col("end") if "end" in starts.columns else F.lit(None).cast("timestamp")
         reaching = F.when(F.col("first_time") <= F.col("start"), F.col("chunk"))
         # The window needs the parts sorted by key anyway, so a broadcast would save nothing.
-        spans = starts.select(*self.key, "start", end.alias("until")).hint("merge")
         return gathered_checkpoint(
-            self.parts()
-            .join(spans, list(self.key))
-            .filter(F.col("first_time") <= F.coalesce("until", "first_time"))
+            self.parts(chunks)
+            .join(starts.select(*self.key, "start").hint("merge"), list(self.key))
             .withColumn("first_chunk", F.max(reaching).over(Window.partitionBy(*self.key)))
             .filter(F.col("chunk") >= F.coalesce("first_chunk", "chunk"))
-            .drop("start", "until", "first_chunk")
+            .drop("start", "first_chunk")
         )
 
+    def between(self, spans: DataFrame) -> DataFrame:
+        """Each key's parts from the chunk of its ``start`` to that of its ``end``, if it has one.
+
+        Segments before the earliest start or after the latest end are not read.
+        """
+        first, last = self.chunk("start"), F.coalesce(self.chunk("end"), F.lit(_NO_END))
+        ranges = spans.select(*self.key, first.alias("first_chunk"), last.alias("last_chunk"))
+        ranges, found = measured(
+            ranges, checkpoint, n=F.count("*"), first=F.min("first_chunk"), last=F.max("last_chunk")
+        )
+        return gathered_checkpoint(
+            self.parts(self.chunks(found["first"], found["last"]) if found["n"] else ())
+            .join(gathered(ranges, found["n"]), list(self.key))
+            .filter("chunk BETWEEN first_chunk AND last_chunk")
+            .drop("first_chunk", "last_chunk")
+        )
+
+    def ends(self, keys: DataFrame) -> DataFrame:
+        """The ``last_time`` of each stored key that occurs in ``keys``.
+
+        Segments are read from the newest back, in growing steps, until every key is found. So the
+        whole manifest is read only for a key that is new, or has been silent from the start.
+        """
+        store, step = self.snapshot(), _NEWEST_CHUNKS
+        unread, last = sorted(store.chunks(), reverse=True), F.max("last_time").alias("last_time")
+        ends = keys.select(*self.key, F.lit(None).cast("timestamp").alias("last_time")).distinct()
+        while unread:
+            seen = store.parts(unread[:step]).join(ends, list(self.key), "left_semi")
+            ends = ends.unionByName(seen.select(*ends.columns)).groupBy(*self.key).agg(last)
+            ends, found = measured(ends, checkpoint, n=F.count("*"), known=F.count("last_time"))
+            ends, unread = gathered(ends, found["n"]), unread[step:]
+            if found["known"] == found["n"]:
+                break
+            step *= _STEP_GROWTH
+        return ends.dropna(subset=["last_time"])
+
     def surroundings(self, rows: DataFrame, reach: int) -> DataFrame:
         """The parts that ``rows`` would fall into, and those within ``reach`` rows of them."""
         touched = rows.select(*self.key, self.chunk(), F.lit(True).alias("is_touched")).distinct()
@@ -287,11 +336,11 @@ class Store:
 
     def _read_version(self, number: int) -> _Version:
         if not number:
-            return _Version(0, StructType(), {}, 0, 0, 0)
+            return _Version(0, StructType(), {}, {}, 0, 0, 0)
         saved = self._versions.read(number)
-        segments = {int(chunk): write_id for chunk, write_id in saved["segments"].items()}
-        decoded = {"schema": StructType.fromJson(saved["schema"]), "segments": segments}
-        return _Version(**saved | decoded)
+        for name in ("segments", "staged"):
+            saved[name] = {int(chunk): value for chunk, value in saved[name].items()}
+        return _Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def _publish(self, version: _Version) -> None:
         def require_last(number: int) -> None:
@@ -327,13 +376,15 @@ class Store:
             .repartitionByRange(*filter(None, [file_count]), *part)
             .sortWithinPartitions(*part, *filter(None, [self.time]))
         )
+        staged = F.unix_micros("staged_at" if "staged_at" in rows.columns else F.lit(None))
         _, found = measured(
             ordered,
             lambda rows: rows.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/rows"),
             rows=F.count("*"),
             chunks=F.collect_set("chunk"),
+            staged=F.max(staged),
         )
-        return _Write(write_id, schema, found["rows"], set(found["chunks"]))
+        return _Write(write_id, schema, found["rows"], set(found["chunks"]), found["staged"])
 
     def _require_vacant(self) -> None:
         foreign = set(files.subfolders(self.folder)) - {"versions", "writes"}
@@ -386,10 +437,15 @@ class Store:
             chunks=F.collect_set(F.when(is_live, F.col("chunk"))),
         )
         others = {chunk: holder for chunk, holder in base.segments.items() if chunk not in touched}
+        segments = others | dict.fromkeys(found["chunks"], write.write_id)
+        staged = {chunk: newest for chunk, newest in base.staged.items() if chunk in segments}
+        for chunk in write.chunks if write.staged is not None else ():
+            staged[chunk] = max(staged.get(chunk, write.staged), write.staged)
         version = _Version(
             base.number + 1,
             write.schema,
-            others | dict.fromkeys(found["chunks"], write.write_id),
+            segments,
+            staged,
             base.parts + found["more_parts"],
             base.live_rows + write.rows - found["replaced"],
             base.dead_rows + found["replaced"] if dead_rows is None else dead_rows,
@@ -417,7 +473,8 @@ class Store:
             names = ", ".join(f"'{row.write_id}/{row.file}'" for row in chosen)
             rows = self.read(self.parts().filter(f"concat(write_id, '/', file) IN ({names})"))
             file_count = math.ceil(sum(row.rows for row in chosen) / FILE_ROWS)
-            self._commit(self._write_rows(rows, file_count), _Emptied(), dead_rows)
+            moved = self._write_rows(rows, file_count)._replace(staged=None)
+            self._commit(moved, _Emptied(), dead_rows)
         elif dead_rows != base.dead_rows:
             self._publish(base._replace(number=base.number + 1, dead_rows=dead_rows))
         return sorted(chosen)

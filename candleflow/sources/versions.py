@@ -1,19 +1,44 @@
 """Numbered commits in a folder. Each number can be taken once, so writers cannot overlap unseen."""
 
 import json
+import logging
+import random
 import re
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypeVar
 
 from candleflow.sources import files
 
+# How often an update is tried, and the longest pause after its first failure.
+TRIES = 5
+PAUSE_SECONDS = 1.0
+
 _NAME = re.compile(r"(\d+)\.json")
+_Result = TypeVar("_Result")
 
 
 class ConcurrentWrite(RuntimeError):
     """Another writer has committed since this one read its base. It is safe to start again."""
 
 
+def retried(update: Callable[[], _Result]) -> _Result:
+    """Run an update that reads its base anew each time, until no other writer overtakes it.
+
+    Pauses are random and double, so that rivals fall out of step. Each conflict is logged, and the
+    one after the last of ``TRIES`` is raised.
+    """
+    for failures in range(TRIES - 1):
+        try:
+            return update()
+        except ConcurrentWrite as conflict:
+            logging.getLogger(__name__).warning("%s; starting over", conflict)
+            time.sleep(random.uniform(0, PAUSE_SECONDS * 2**failures))
+    return update()
+
+
 @dataclass(frozen=True)
 class Versions:
     """Small JSON files, numbered from 1, that never change."""

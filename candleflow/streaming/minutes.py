@@ -83,16 +83,19 @@ def _affected_spans(arrived: DataFrame, minutes: Store, hours: Store) -> DataFra
     The minutes up to ``seen_until`` complete those hours, or show that the series ends there.
     """
     seen_from = F.col(TIME) - F.expr(f"INTERVAL {VWAP_MINUTES - 1} MINUTES")
-    news = arrived.groupBy(*SERIES).agg(
-        HOURS.time(F.min(clock.slot_of(seen_from, clock.HOUR))).alias("first_new"),
-        F.max(TIME).alias("last_new"),
+    news = checkpoint(
+        arrived.groupBy(*SERIES).agg(
+            HOURS.time(F.min(clock.slot_of(seen_from, clock.HOUR))).alias("first_new"),
+            F.max(TIME).alias("last_new"),
+        )
     )
+    onward = news.withColumns({"start": F.col("last_new"), "end": F.lit(None).cast("timestamp")})
     in_order = Window.partitionBy(*SERIES).orderBy("chunk")
     next_close = F.when(F.col("first_time") > F.col("last_new"), F.col("chunk"))
     part_end = HOURS.time((F.min("closing") + 1) * minutes.chunk_days * HOURS_PER_DAY - 1)
-    ends = hours.parts().groupBy(*SERIES).agg(F.max("last_time").alias("last_stored"))
+    ends = hours.ends(news).withColumnRenamed("last_time", "last_stored")
     return checkpoint(
-        minutes.parts()
+        minutes.between(onward)
         .join(news, list(SERIES))
         .withColumn("seen_until", F.lead("last_time", 2).over(in_order))
         .withColumn("closing", F.when(F.col("last_close").isNotNull(), next_close))
@@ -116,8 +119,8 @@ def _restated(arrived: DataFrame, minutes: Store, hours: Store) -> DataFrame:
     def with_span(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, spans, SERIES, spread_by=[TIME])
 
-    seen = minutes.read(minutes.tails(spans.withColumn("end", F.col("seen_until"))))
-    stored = hours.read(hours.tails(spans.withColumn("start", start - hour)))
+    seen = minutes.read(minutes.between(spans.withColumn("end", F.col("seen_until"))))
+    stored = hours.read(hours.between(spans.withColumn("start", start - hour)))
     kept = with_span(stored).filter(~is_affected)
     seeds = kept.filter(time == start - hour).select(*SERIES, TIME, *flat_bar(F.col("close")))
     needed = with_span(seen).filter(time >= start).select(*MINUTE_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candleflow.sources import files
 from candleflow.sources.tables import empty_table
+from candleflow.sources.versions import retried
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,15 @@ class Schedule:
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply`` per micro-batch. A batch can be repeated, so it must be idempotent."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(apply))
+        """Call ``apply`` per micro-batch. A batch can be repeated, so it must be idempotent.
+
+        It is also repeated if it loses a commit, so a repair or compaction does not end the stream.
+        """
+
+        def apply_until_committed(batch: DataFrame, batch_id: int) -> None:
+            retried(lambda: apply(batch, batch_id))
+
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(apply_until_committed))
 
     def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append each row exactly once to a Parquet table."""
