@@ -29,6 +29,7 @@ from candleflow.sources.download import Fetcher
 from candleflow.sources.listing import in_folder
 from candleflow.sources.store import Store
 from candleflow.sources.tables import in_markets
+from candleflow.sources.versions import retried
 
 
 def repair_store(
@@ -63,7 +64,7 @@ def repair_store(
     unrepaired = checkpoint(damaged_hours(days).join(repaired, [*BAR_KEY], "left_anti"))
     workspace.audit.append("unrepaired_hours", unrepaired)
     if found["hours"]:
-        splice_into_store(repaired, store, grid)
+        retried(lambda: splice_into_store(repaired, store, grid))
     return unrepaired
 
 
