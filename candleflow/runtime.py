@@ -114,7 +114,7 @@ def discard(rows: DataFrame) -> None:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+def default_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Give a setting a value for a while, unless the session has one of its own."""
     if spark.conf.get(name, None) is not None:
         yield

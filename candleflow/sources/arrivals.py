@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candleflow.runtime import checkpoint, measured, require_shared
 from candleflow.schema import FILE
 from candleflow.sources import files
-from candleflow.sources.listing import ObjectPages, list_files
+from candleflow.sources.listing import Pages, list_files
 from candleflow.sources.tables import empty_table, in_markets
 from candleflow.sources.versions import Versions, retried
 
@@ -65,7 +65,7 @@ class ArrivalLog:
         self._append(lambda last: _compared(last, arrived, "right"))
 
     def reconcile(
-        self, markets: Sequence[str] | None = None, pages: ObjectPages | None = None
+        self, markets: Sequence[str] | None = None, pages: Pages | None = None
     ) -> DataFrame:
         """List the markets' folders, and log whatever makes the log show exactly those files.
 

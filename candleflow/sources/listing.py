@@ -4,22 +4,28 @@ The listing is a table of its own, so joins can narrow it before a byte is read.
 ``binaryFile`` source it also shows empty files and names that begin with ``_`` or ``.``, which must
 be reported rather than overlooked.
 
-An object store gives its names a page at a time, in order and from any name on. So a market is
-listed as ranges of names: a task that does not finish its range within a few pages cuts the rest
+Object stores and HDFS give their names a page at a time, in order and from any name on. So a market
+is listed as ranges of names: a task that does not finish its range within a few pages cuts the rest
 into smaller ones, which the next round deals out. A mounted folder is streamed instead.
 """
 
+import json
 import os
 import string
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial, reduce
+from http import HTTPStatus
 from importlib import import_module, util
 from itertools import islice, pairwise
 from typing import Any
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode, urlsplit
+from urllib.request import build_opener
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +37,8 @@ from candleflow.sources import files
 from candleflow.sources.tables import empty_table
 
 LISTING = "market STRING, file_name STRING, size_bytes BIGINT, landed_at TIMESTAMP, path STRING"
+# The name node's web address, with any parameters that its requests need, such as ``?user.name=``.
+WEBHDFS_SETTING = "spark.candleflow.webhdfs.address"
 
 _FACTS = {"size_bytes": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
 # A task reports files, and the ranges of names that it leaves to others.
@@ -38,14 +46,15 @@ _FINDINGS = pa.schema(dict.fromkeys(("market", "file_name", "after", "upto"), pa
 # Ranges are cut before these characters. Others may occur in names; they only balance less well.
 _CUTS = string.digits + string.ascii_uppercase
 _TASKS_PER_MOUNTED_MARKET = 32
+_TIMEOUT_SECONDS = 60
 
 
 @dataclass(frozen=True)
-class ObjectPages:
-    """Lists through the S3 protocol, which most object stores speak.
+class Pages(ABC):
+    """Storage that is listed by ranges of names.
 
-    ``connect`` is called in each task and returns a client like that of ``boto3``. A task reads up
-    to ``pages`` pages of ``page_size`` names from a range.
+    ``connect`` is called in each task and returns a client. A task reads up to ``pages`` pages of
+    ``page_size`` names from a range.
     """
 
     connect: Callable[[], Any]
@@ -54,22 +63,43 @@ class ObjectPages:
 
     def findings(self, folder: str, ranges: Iterator[dict]) -> Iterator[dict]:
         """The files ``after`` one name and ``upto`` another, and ranges for any that are left."""
-        client = self.connect()
+        client, order = self.connect(), self._order
         for task in ranges:
             market, upto, first, last = task["market"], task["upto"], None, None
-            objects = self._objects(client, f"{folder}/{market}", task["after"])
-            for file in islice(objects, self.pages * self.page_size):
-                if file is None or (upto is not None and file["file_name"] > upto):
+            entries = self._entries(client, f"{folder}/{market}", task["after"])
+            for entry in islice(entries, self.pages * self.page_size):
+                if entry is None or (upto is not None and order(entry["file_name"]) > order(upto)):
                     break
-                first, last = first or file["file_name"], file["file_name"]
-                if "/" not in last:
-                    yield {"market": market, **file}
+                first, last = first or entry["file_name"], entry["file_name"]
+                if entry["size_bytes"] is not None:
+                    yield {"market": market, **entry}
             else:
-                for low, high in _smaller_ranges(first, last, upto):
+                for low, high in self._smaller_ranges(first, last, upto):
                     yield {"market": market, "after": low, "upto": high}
 
-    def _objects(self, client: Any, folder: str, after: str) -> Iterator[dict | None]:
-        """A folder's objects in order, and then None."""
+    def _smaller_ranges(
+        self, first: str, last: str, upto: str | None
+    ) -> Iterator[tuple[str, str | None]]:
+        """Cut the names after ``last`` as finely as one task's share, ``first`` to ``last``, is."""
+        depth, order = len(os.path.commonprefix([first, last])), self._order
+        cuts = {last[:length] + letter for length in range(depth + 1) for letter in _CUTS}
+        later = (cut for cut in sorted(cuts, key=order) if order(cut) > order(last))
+        inside = (cut for cut in later if upto is None or order(cut) < order(upto))
+        return pairwise([last, *inside, upto])
+
+    def _order(self, name: str) -> bytes:
+        """What the storage sorts names by."""
+        return name.encode()
+
+    @abstractmethod
+    def _entries(self, client: Any, folder: str, after: str) -> Iterator[dict | None]:
+        """A folder's entries in order, and then None. Only its own files have a size."""
+
+
+class ObjectPages(Pages):
+    """Lists through the S3 protocol, which most object stores speak, with a client like boto3's."""
+
+    def _entries(self, client: Any, folder: str, after: str) -> Iterator[dict | None]:
         _, bucket, path = files.split_uri(folder)
         prefix, is_truncated = f"{path}/", True
         while is_truncated:
@@ -78,24 +108,60 @@ class ObjectPages:
             )
             for found in page.get("Contents", ()):
                 after = found["Key"].removeprefix(prefix)
-                yield _record(after, found["Size"], found["LastModified"])
+                yield _record(after, None if "/" in after else found["Size"], found["LastModified"])
             is_truncated = page["IsTruncated"]
         yield None
 
 
-def _smaller_ranges(first: str, last: str, upto: str | None) -> Iterator[tuple[str, str | None]]:
-    """Cut the names after ``last`` as finely as one task's share, ``first`` to ``last``, is."""
-    depth = len(os.path.commonprefix([first, last]))
-    cuts = {last[:length] + letter for length in range(depth + 1) for letter in _CUTS}
-    inside = sorted(cut for cut in cuts if last < cut and (upto is None or cut < upto))
-    return pairwise([last, *inside, upto])
+@dataclass(frozen=True, kw_only=True)
+class HdfsPages(Pages):
+    """Lists through WebHDFS at a name node's ``address``, which sets the size of pages itself.
 
+    The client is a ``urllib`` opener. A secured cluster needs one that authenticates.
+    """
 
-def default_pages(folder: str) -> ObjectPages | None:
-    """Paged access to a folder on S3, if the optional package ``boto3`` is installed."""
-    if files.split_uri(folder)[0] != "s3" or util.find_spec("boto3") is None:
-        return None
-    return ObjectPages(lambda: import_module("boto3").client("s3"))
+    address: str
+
+    def _order(self, name: str) -> bytes:
+        """HDFS compares signed bytes, so characters outside ASCII come first."""
+        return bytes(byte ^ 0x80 for byte in name.encode())
+
+    def _entries(self, client: Any, folder: str, after: str) -> Iterator[dict | None]:
+        while page := self._page(client, folder, after):
+            for status in page["partialListing"]["FileStatuses"]["FileStatus"]:
+                after = status["pathSuffix"]
+                size = status["length"] if status["type"] == "FILE" else None
+                yield _record(after, size, status["modificationTime"] * 1_000)
+            if not page["remainingEntries"]:
+                break
+        yield None
+
+    def _page(self, client: Any, folder: str, after: str) -> dict | None:
+        """The next entries, or None if there is no such folder."""
+        address, path = urlsplit(self.address), files.split_uri(folder)[2].lstrip("/")
+        asked = {"op": "LISTSTATUS_BATCH"} | ({"startAfter": after} if after else {})
+        request = address._replace(
+            path=f"{address.path.rstrip('/')}/webhdfs/v1/{quote(path)}",
+            query="&".join(filter(None, [address.query, urlencode(asked, quote_via=quote)])),
+        )
+        try:
+            with client.open(request.geturl(), timeout=_TIMEOUT_SECONDS) as response:
+                return json.load(response)["DirectoryListing"]
+        except HTTPError as error:
+            # A wrong address gives this status too, and must not pass for an empty folder.
+            if error.code == HTTPStatus.NOT_FOUND and b"FileNotFoundException" in error.read():
+                return None
+            raise
+
+
+def default_pages(spark: SparkSession, folder: str) -> Pages | None:
+    """Paged access to S3 if ``boto3`` is installed, and to HDFS if its web address is set."""
+    scheme = files.split_uri(folder)[0]
+    if scheme == "s3" and util.find_spec("boto3"):
+        return ObjectPages(lambda: import_module("boto3").client("s3"))
+    if scheme == "hdfs" and (address := spark.conf.get(WEBHDFS_SETTING, None)):
+        return HdfsPages(build_opener, address=address)
+    return None
 
 
 def list_files(
@@ -103,7 +169,7 @@ def list_files(
     folder: str,
     pattern: str = "*",
     markets: Sequence[str] | None = None,
-    pages: ObjectPages | None = None,
+    pages: Pages | None = None,
 ) -> DataFrame:
     """A row of :data:`LISTING` for each file that matches a pattern.
 
@@ -114,7 +180,7 @@ def list_files(
     chosen = files.subfolders(folder) if markets is None else sorted(set(markets))
     if not chosen:
         return empty_table(spark, LISTING)
-    if pages := pages or default_pages(folder):
+    if pages := pages or default_pages(spark, folder):
         find = partial(pages.findings, folder)
         shares = 1
     else:

@@ -1,20 +1,26 @@
-"""Listing folders, on a mount and on a made-up object store."""
+"""Listing folders, on a mount and on a made-up object store and name node."""
 
+import io
+import json
 import sys
 from bisect import bisect_right
 from datetime import datetime, timezone
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
+from candleflow.runtime import default_setting
 from candleflow.sources import files, listing
-from candleflow.sources.listing import ObjectPages, list_files
+from candleflow.sources.listing import WEBHDFS_SETTING, HdfsPages, ObjectPages, list_files
 from tests.compare import records
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 FOLDER = "s3a://bucket/landing"
+HDFS_FOLDER, ADDRESS = "hdfs://names:8020/new files", "http://names.invalid:9870?user.name=tester"
 LANDED = datetime(2024, 1, 1, 12, 30)
 
 
@@ -35,6 +41,38 @@ class ObjectStore:
         return {"IsTruncated": len(found) > MaxKeys, **contents}
 
 
+class NameNode:
+    """Answers WebHDFS requests for one market's names, of which ``Q`` is a folder."""
+
+    def __init__(self, names, page_size):
+        self.names, self.page_size = sorted(names, key=signed_bytes), page_size
+
+    def open(self, url, timeout):
+        request = urlsplit(url)
+        asked = dict(parse_qsl(request.query))
+        assert (asked["op"], asked["user.name"]) == ("LISTSTATUS_BATCH", "tester") and timeout
+        if unquote(request.path) != "/webhdfs/v1/new files/spot":
+            body = b"FileNotFoundException" if request.path.startswith("/webhdfs/") else b"Nothing"
+            raise HTTPError(url, 404, "Not Found", {}, io.BytesIO(body))
+        after = signed_bytes(asked.get("startAfter", ""))
+        left = self.names[bisect_right(self.names, after, key=signed_bytes) :]
+        millis = int(LANDED.replace(tzinfo=timezone.utc).timestamp() * 1_000)
+        found = [
+            {"pathSuffix": name, "length": name.count("-"), "modificationTime": millis}
+            | {"type": "DIRECTORY" if name == "Q" else "FILE"}
+            for name in left[: self.page_size]
+        ]
+        page = {
+            "partialListing": {"FileStatuses": {"FileStatus": found}},
+            "remainingEntries": len(left) - len(found),
+        }
+        return io.BytesIO(json.dumps({"DirectoryListing": page}).encode())
+
+
+def signed_bytes(name):
+    return memoryview(name.encode()).cast("b").tolist()
+
+
 def market_names():
     """A third of them belong to one symbol."""
     days = [f"{2_000 + n // 300}-{n // 25 % 12 + 1:02}-{n % 25 + 1:02}" for n in range(6_000)]
@@ -45,10 +83,12 @@ def market_names():
 
 def rounds_of(store, **options):
     """The names that each range gave, round by round."""
-    pages = ObjectPages(lambda: store, **options)
+    pages, folder = ObjectPages(lambda: store, **options), FOLDER
+    if isinstance(store, NameNode):
+        pages, folder = HdfsPages(lambda: store, address=ADDRESS, **options), HDFS_FOLDER
     ranges = [{"market": "spot", "after": "", "upto": None}]
     while ranges:
-        found = [list(pages.findings(FOLDER, [task])) for task in ranges]
+        found = [list(pages.findings(folder, [task])) for task in ranges]
         ranges = [row for rows in found for row in rows if "after" in row]
         yield [[row["file_name"] for row in rows if "after" not in row] for rows in found]
 
@@ -79,6 +119,37 @@ def test_an_object_store_is_listed_by_tasks(spark):
     assert store.requests == 0
 
 
+@settings(deadline=None)
+@given(st.sets(st.text("0AZaz-+ &é😀", min_size=1, max_size=4)), st.integers(1, 3))
+def test_ranges_follow_the_order_of_hdfs(names, pages):
+    rounds = rounds_of(NameNode([*names, "Q"], page_size=2), page_size=1, pages=pages)
+    assert sorted(sum((share for shares in rounds for share in shares), [])) == sorted(names)
+
+
+def test_the_order_of_hdfs_is_that_of_its_own_client(spark):
+    compare = spark._jvm.org.apache.hadoop.hdfs.DFSUtilClient.compareBytes
+    names = sorted(["A", "AB", "Aé", "a", "0", "_", "é", "币", "😀"], key=signed_bytes)
+    assert all(compare(one.encode(), other.encode()) < 0 for one, other in zip(names, names[1:]))
+
+
+def test_hdfs_is_listed_by_tasks_once_its_address_is_set(spark, monkeypatch):
+    node = NameNode(market_names(), page_size=1_000)
+    shares = [share for found in rounds_of(node, pages=1) for share in found]
+    assert max(map(len, shares)) == 1_000
+
+    monkeypatch.setattr(listing, "build_opener", lambda: node)
+    with default_setting(spark, WEBHDFS_SETTING, ADDRESS):
+        found = records(list_files(spark, HDFS_FOLDER, markets=["spot", "none"]), "path")
+    assert [row["file_name"] for row in found] == sorted(market_names())
+    assert list(found[0].values()) == ["spot", ".b.zip", 0, LANDED, f"{HDFS_FOLDER}/spot/.b.zip"]
+
+
+def test_a_wrong_address_is_no_empty_folder():
+    pages = HdfsPages(lambda: NameNode(["a"], 1), address=ADDRESS.replace("?", "/wrong?"))
+    with pytest.raises(HTTPError):
+        list(pages.findings(HDFS_FOLDER, [{"market": "spot", "after": "", "upto": None}]))
+
+
 @pytest.mark.parametrize("prefix", ["", "mock://"])
 def test_storage_without_pages_shows_empty_and_hidden_files(tmp_path, prefix):
     for name in ("_a", ".b", "inner/c"):
