@@ -57,7 +57,7 @@ def build_index(vectors: DataFrame, layout: IndexLayout = IndexLayout()) -> Data
         distinct, node = np.unique(points, axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(distinct))
         distinct, node = distinct[order], np.argsort(order)[node]
-        graph = Graph.build(distinct.astype(np.float64), layout.links, layout.beam)
+        graph = Graph.build(distinct, layout.links, layout.beam)
         arrays = {
             "vectors": distinct.ravel(),
             "neighbours": graph.flat(),
@@ -149,13 +149,13 @@ def _answers(
     shard: pa.Table, block: pa.Table, count: int, nodes: int, find: _Finder
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``count`` best rows among the ``nodes`` that ``find`` gives for it."""
-    vectors = _values(shard, "vectors").astype(np.float64).reshape(-1, shard["dims"][0].as_py())
+    vectors = _values(shard, "vectors").reshape(-1, shard["dims"][0].as_py())
     graph = Graph.from_flat(vectors, _values(shard, "neighbours"), shard["links"][0].as_py())
     ids, id_offsets = _values(shard, "ids"), _values(shard, "id_offsets")
     query_ids, points = _distinct_rows(block)
 
     for start in range(0, len(points), _STEP_ROWS):
-        found, squares = find(graph, points[start : start + _STEP_ROWS].astype(np.float64), nodes)
+        found, squares = find(graph, points[start : start + _STEP_ROWS], nodes)
         # A node's ids ascend, so only its first few can rank, and one may be the query's own.
         members = np.where(found == NO_NODE, 0, np.minimum(np.diff(id_offsets)[found], count + 1))
         hit = np.repeat(np.arange(found.size), members.ravel())

@@ -6,6 +6,9 @@ that each move is one array operation for all of them.
 
 Nodes are numbered in random order, and each layer holds a leading share of the layer below it. A
 layer is therefore just an array with a row of neighbours per node, and node 0 is the entry point.
+
+Walks only have to find the way, so they compare vectors in the precision in which those are stored.
+The distances that a search returns are computed anew in double precision.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,10 @@ _WALKERS = 256
 _STRIDE = 4
 # Bytes of vectors that are compared at once: few enough to stay in the processor's cache.
 _COMPARED_BYTES = 1 << 18
+# The share of a row that pruning leaves in use, so that the next link does not overflow it again.
+_PRUNED_FILL = 0.875
+# While a vector's largest component is in this range, its squared distances suit single precision.
+_SINGLE_RANGE = (1e-9, 1e12)
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class Graph:
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
         """Link each vector to ``links`` of the ``beam`` nearest that a search finds for it."""
-        graph = cls(vectors, [])
+        graph = cls(_comparable(vectors), [])
         for nodes, width in _layer_shapes(len(vectors), links):
             layer = np.full((nodes, width), NO_NODE, np.int32)
             for start in range(0, nodes, _WALKERS):
@@ -50,7 +57,8 @@ class Graph:
         """The graph whose :meth:`flat` array is ``neighbours``."""
         shapes = _layer_shapes(len(vectors), links)
         pieces = np.split(neighbours, np.cumsum([nodes * width for nodes, width in shapes]))
-        return cls(vectors, [piece.reshape(shape) for piece, shape in zip(pieces, shapes)])
+        layers = [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+        return cls(_comparable(vectors), layers)
 
     def flat(self) -> np.ndarray:
         """The neighbours of all nodes in all layers, in one array."""
@@ -58,17 +66,22 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``beam`` nearest nodes found and their squared distances, in order."""
-        above, found = Graph(self.vectors, self.layers[:-1]), []
+        queries = _comparable(queries)
+        vectors = self.vectors.astype(np.result_type(self.vectors, queries), copy=False)
+        above, found = Graph(vectors, self.layers[:-1]), []
         for start in range(0, len(queries), _WALKERS):
-            walkers = queries[start : start + _WALKERS]
-            found.append(self._walk(self.layers[-1], walkers, above._descend(walkers), beam))
+            walkers = queries[start : start + _WALKERS].astype(vectors.dtype)
+            nodes = above._walk(self.layers[-1], walkers, above._descend(walkers), beam)
+            distances = self._distances(walkers.astype(np.float64), nodes)
+            order = np.argsort(distances)
+            found.append((_take(nodes, order), _take(distances, order)))
         nodes, distances = map(np.concatenate, zip(*found))
         return nodes, distances
 
     def scan(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`search`, but exact: each query is compared with every node."""
         everyone, found = np.arange(len(self.vectors))[None], []
-        for query in queries:
+        for query in queries.astype(np.float64):
             distances = self._distances(query[None], everyone)
             nearest = np.argsort(distances, kind="stable")[:, :count]
             found.append((nearest.copy(), _take(distances, nearest)))
@@ -79,37 +92,50 @@ class Graph:
         """The node at which a greedy walk through all layers ends, for each point."""
         entries = np.zeros(len(points), np.int32)
         for layer in self.layers:
-            entries = self._walk(layer, points, entries, 1)[0][:, 0]
+            entries = self._walk(layer, points, entries, 1)[:, 0]
         return entries
 
     def _walk(
         self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Keep each point's ``beam`` nearest nodes, until all their neighbours have been seen."""
+    ) -> np.ndarray:
+        """Keep each point's ``beam`` nearest nodes, until all their neighbours have been seen.
+
+        A kept node is one integer: the leading bits of its distance, its number plus 1, and a bit
+        that says whether it is yet to be left. So a plain sort merges newly reached nodes in.
+        """
+        low_bits = (2 << len(layer).bit_length()) - 1
+
+        def packed(walkers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            distances = self._distances(walkers, nodes).view(np.int64)
+            return distances & ~low_bits | (2 * nodes + 2 + (nodes != NO_NODE))
+
+        def numbers(kept: np.ndarray) -> np.ndarray:
+            return ((kept & low_bits) // 2 - 1).astype(np.int32)
+
         nodes = np.full((len(points), beam), NO_NODE, np.int32)
         nodes[:, 0] = entries
-        distances, is_open = self._distances(points, nodes), nodes != NO_NODE
-        # The last flag is that of NO_NODE.
-        is_seen = np.zeros((len(points), len(layer) + 1), bool)
-        is_seen[:, NO_NODE] = is_seen[np.arange(len(points)), entries] = True
-
-        while len(active := np.flatnonzero(is_open.any(1))):
-            rows = active[:, None]
-            places = np.argsort(~is_open[active], kind="stable")[:, :_STRIDE]
-            reached = np.where(is_open[rows, places, None], layer[nodes[rows, places]], NO_NODE)
-            reached = reached.reshape(len(active), -1)
-            # Two of the nodes that are left may have a neighbour in common.
-            reached.sort()
-            reached[:, 1:][reached[:, 1:] == reached[:, :-1]] = NO_NODE
-            reached[is_seen[rows, reached]] = NO_NODE
-            is_seen[rows, reached], is_open[rows, places] = True, False
-
-            merged = np.hstack([distances[active], self._distances(points[active], reached)])
-            best = np.argsort(merged)[:, :beam]
-            distances[active] = _take(merged, best)
-            nodes[active] = _take(np.hstack([nodes[active], reached]), best)
-            is_open[active] = _take(np.hstack([is_open[active], reached != NO_NODE]), best)
-        return nodes, distances
+        active, kept, flags = np.arange(len(points)), packed(points, nodes), len(layer) + 1
+        # Each point has a flag for NO_NODE, and then one for every node.
+        is_seen, zero = np.zeros(len(points) * flags, bool), active[:, None] * flags + 1
+        is_seen[zero + NO_NODE] = is_seen[zero + entries[:, None]] = True
+
+        while len(active):
+            is_open = (kept & 1).astype(bool)
+            rows, places = np.arange(len(active))[:, None], np.argsort(~is_open, kind="stable")
+            left = kept[rows, places[:, :_STRIDE]]
+            kept[rows, places[:, :_STRIDE]] = left & ~1
+            reached = np.where(left[..., None] & 1, layer[numbers(left)], NO_NODE)
+            # One after the other, as two of the nodes that are left may have a neighbour in common.
+            for neighbours in reached.swapaxes(0, 1):
+                flag = zero[active] + neighbours
+                neighbours[is_seen[flag]], is_seen[flag] = NO_NODE, True
+
+            kept = np.hstack([kept, packed(points[active], reached.reshape(len(active), -1))])
+            kept = np.sort(kept)[:, :beam]
+            goes_on = (kept & 1).any(1)
+            nodes[active[~goes_on]] = numbers(kept[~goes_on])
+            active, kept = active[goes_on], kept[goes_on]
+        return nodes
 
     def _insert(self, layer: np.ndarray, new: np.ndarray, links: int, beam: int) -> None:
         """Link the ``new`` nodes to each other and to those before them."""
@@ -119,7 +145,7 @@ class Graph:
         candidates = new[np.argsort(among_new)[:, 1 : links + 1]]
         if new[0]:
             entries = self._descend(points)
-            found, _ = self._walk(layer, points, np.where(entries < new[0], entries, 0), beam)
+            found = self._walk(layer, points, np.where(entries < new[0], entries, 0), beam)
             candidates = np.hstack([found, candidates])
         chosen = self._diverse(new, candidates, links)
         layer[new, : chosen.shape[1]] = chosen
@@ -143,7 +169,9 @@ class Graph:
             layer[nodes] = linked[:, :width]
             if (is_full := linked[:, width] != NO_NODE).any():
                 in_use = linked[is_full, : width + places[is_due].max() + 1]
-                layer[nodes[is_full]] = self._diverse(nodes[is_full], in_use, width)
+                kept = self._diverse(nodes[is_full], in_use, round(_PRUNED_FILL * width))
+                layer[nodes[is_full]] = NO_NODE
+                layer[nodes[is_full], : kept.shape[1]] = kept
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """``count`` candidates per node, first those nearer to it than to any chosen before them.
@@ -153,10 +181,13 @@ class Graph:
         distances = self._distances(self.vectors[nodes], candidates)
         order = np.argsort(distances)
         candidates, distances = _take(candidates, order), _take(distances, order)
+        halves = (distances / 2).astype(self.vectors.dtype)
         hides = np.empty((*candidates.shape, candidates.shape[1]), bool)
         for part in self._steps(len(nodes), candidates.shape[1]):
-            around = self.vectors[candidates[part]] - self.vectors[nodes[part], None]
-            hides[part] = _pair_distances(around) < distances[part, None]
+            around = self.vectors.take(candidates[part], 0)
+            around -= self.vectors[nodes[part], None]
+            # Seen from the node, b is nearer to a than to the node if a . b exceeds half of a . a.
+            hides[part] = around @ around.swapaxes(1, 2).copy() > halves[part, :, None]
         is_chosen = candidates != NO_NODE
         for place in range(candidates.shape[1]):
             is_chosen[:, place + 1 :] &= ~(hides[:, place, place + 1 :] & is_chosen[:, [place]])
@@ -168,7 +199,7 @@ class Graph:
         rows, others = places // max(nodes.shape[1], 1), nodes.ravel()[places]
         distances = np.full(nodes.size, np.inf)
         for part in self._steps(len(places), 1):
-            gaps = self.vectors.take(others[part], 0)
+            gaps = self.vectors.take(others[part], 0).astype(points.dtype, copy=False)
             gaps -= points.take(rows[part], 0)
             distances[places[part]] = np.einsum("ij,ij->i", gaps, gaps)
         return distances.reshape(nodes.shape)
@@ -178,6 +209,13 @@ class Graph:
         return (slice(start, start + step) for start in range(0, items, step))
 
 
+def _comparable(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, in double precision if their squares would leave the range of single."""
+    largest = np.abs(vectors).max(1)
+    is_safe = _SINGLE_RANGE[0] <= largest.min() and largest.max() <= _SINGLE_RANGE[1]
+    return vectors if is_safe else vectors.astype(np.float64)
+
+
 def _layer_shapes(nodes: int, links: int) -> list[tuple[int, int]]:
     """Nodes and places per node, from the top layer down. The last place is for the ring."""
     shapes = [(nodes, 2 * links + 1)]

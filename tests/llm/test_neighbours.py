@@ -18,8 +18,8 @@ from candleflow.runtime import scratch_table
 from tests.llm.corpora import with_clashes
 
 
-def vectors(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
+def vectors(spark, rows, kind="DOUBLE"):
+    return with_clashes(spark.createDataFrame(rows, f"vec_id BIGINT, embedding ARRAY<{kind}>"))
 
 
 def index_of(table, **layout):
@@ -72,6 +72,28 @@ def test_a_graph_finds_most_neighbours_by_looking_at_few_nodes(spread, monkeypat
     assert sum(compared) < 0.1 * len(queries) * len(points)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1e-30, 0), (1e30, 0), (1e-8, 0), (1, 1e5)])
+def test_single_precision_of_any_magnitude_gives_exact_distances(scale, offset):
+    drawn = (offset + scale * clustered(3_100, 12, 0.5)).astype(np.float32)
+    points, queries = np.split(drawn, [3_000])
+    graph = Graph.from_flat(points, Graph.build(points, links=8, beam=32).flat(), links=8)
+    found, squares = graph.search(queries, 40)
+
+    exact = np.square(queries.astype(np.float64)[:, None] - points).sum(2)
+    np.testing.assert_allclose(squares, np.take_along_axis(exact, found, 1), rtol=1e-12)
+    assert (np.diff(squares) >= 0).all()
+    truth = np.argsort(exact)[:, :10]
+    assert np.mean([np.isin(true, own[:10]) for true, own in zip(truth, found)]) > 0.95
+
+
+def test_queries_may_be_more_precise_or_far_larger_than_the_index(spark):
+    rows = list(enumerate(clustered(200, 6, 1).astype(np.float32).tolist()))
+    queries = [(-1, [value + 1e-12 for value in rows[0][1]]), (-2, [1e100] * 6)]
+    found = nearest_neighbours(index_of(vectors(spark, rows, "FLOAT")), vectors(spark, queries))
+    assert listed(found) == brute_force(rows, queries)
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 300, 700])
 def test_every_node_can_be_reached(count):
     points = clustered(count, 30, 0.01)
