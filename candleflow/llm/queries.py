@@ -20,7 +20,7 @@ from candleflow.llm.neighbours import build_index, nearest_neighbours
 from candleflow.llm.quality import fit_quality_model, score_quality
 from candleflow.llm.sanitise import sanitise
 from candleflow.llm.tables import is_held_out, read_table, stream_table, training_labels
-from candleflow.llm.toxicity import categorised_examples, fit_chain, score_toxicity
+from candleflow.llm.toxicity import fit_chain, labelled_examples, score_toxicity
 from candleflow.runtime import scratch_table, work_folder
 
 
@@ -87,9 +87,9 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity by category, by a chain that has not seen the held-out labels."""
+    """Each document's toxicity by kind, by a chain that has not seen the held-out labels."""
     docs = read_table(spark, data_dir, "documents")
-    chain = fit_chain(categorised_examples(docs, training_labels(spark, data_dir)))
+    chain = fit_chain(labelled_examples(docs, training_labels(spark, data_dir)), kinds=4)
     return score_toxicity(docs, chain).withColumn("held_out", is_held_out())
 
 

@@ -4,10 +4,12 @@ There is one logistic model per category, and each also sees the probabilities o
 before it. In training those are out-of-fold predictions, so a later model learns how far to trust
 an earlier one on documents that it has not seen. The features are the words and word stems that
 Spark finds to go with a category; the models are small and are fitted on a bounded sample.
+
+Labels often say only whether a document is toxic. The earlier categories are then learnt: toxic
+examples that share their telling terms form one *kind* of abuse, in whatever language.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -19,18 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.batches import lists_by_owner, map_texts, text_column
-from candleflow.llm.rows import whole_text
 from candleflow.llm.words import SPLIT_AT_PUNCTUATION, Words, distinct_per_owner, hash_words
 from candleflow.operators.skew import join_lookup
 from candleflow.runtime import scratch_table
 
-# Words that are typical of each kind of abuse. They only sort documents already labelled toxic.
-SEED_WORDS = {
-    "insulting": ("clown", "dumb", "fool", "idiot", "moron", "stupid"),
-    "dehumanising": ("filth", "garbage", "parasite", "scum", "trash", "vermin"),
-    "demeaning": ("disgusting", "loser", "pathetic", "ugly", "useless", "worthless"),
-}
-
 # Bytes of a word's stems, through which a rare form profits from the examples of related ones.
 _STEM_BYTES = (4, 6, 8)
 # A term becomes a feature if it multiplies the odds of a category by more than this factor, with
@@ -38,6 +32,7 @@ _STEM_BYTES = (4, 6, 8)
 _MIN_ODDS_RATIO = 3.0
 _MIN_Z_SCORE = 3.0
 _STEPS = 300
+_CLUSTERING_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -62,9 +57,11 @@ class _Features:
         dense = np.column_stack([self.dense, probabilities])
         return _Features(self.rows, self.terms, self.width, dense)
 
+    def terms_times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.terms], len(self.dense))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        sparse = np.bincount(self.rows, weights[self.terms], len(self.dense))
-        return sparse + self.dense @ weights[self.width :]
+        return self.terms_times(weights) + self.dense @ weights[self.width :]
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         return np.append(
@@ -93,34 +90,28 @@ class Chain:
         return pa.array(list(features.dense[:, 1:] * has_words[:, None]))
 
 
-def categorised_examples(
-    docs: DataFrame, labels: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Examples for :func:`fit_chain` from labels that say only whether a document is ``toxic``.
 
-    A toxic document also belongs to each category of which it has a seed word. Null labels are
-    left out, and an id with several labels is toxic if any says so.
+    Null labels are left out, and an id with several labels is toxic if any says so.
     """
     known = labels.dropna(subset=["toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    is_toxic = F.col("toxic") == 1
-    patterns = {name: "|".join(map(re.escape, words)) for name, words in seed_words.items()}
-    categories = (
-        (is_toxic & whole_text().rlike(rf"(?i)\b({pattern})\b")).cast("int").alias(name)
-        for name, pattern in patterns.items()
-    )
-    labelled = join_lookup(docs.select("doc_id", "text"), known, ["doc_id"], spread_by=["text"])
-    return labelled.select("doc_id", "text", *categories, "toxic")
+    return join_lookup(docs.select("doc_id", "text"), known, ["doc_id"], spread_by=["text"])
 
 
 def fit_chain(
     examples: DataFrame,
-    categories: Sequence[str] = (*SEED_WORDS, "toxic"),
+    categories: Sequence[str] = ("toxic",),
+    kinds: int = 0,
     max_examples: int = 50_000,
     penalty: float = 1.0,
     folds: int = 3,
 ) -> Chain:
     """Fit a chain on rows of ``doc_id``, ``text`` and a 0/1 column for each of ``categories``.
 
+    The chain opens with so many learnt ``kinds`` of the last category, from the most common one,
+    ``kind_1``, down. Like given labels, they are settled before the folds are taken apart.
+
     At most ``max_examples`` rows are used, chosen by a hash of their id, which bounds what is
     collected. Every term that passes the significance test is a feature, and the model that
     predicts a fold gets only those that pass without it. Copies and most near copies with equal
@@ -140,8 +131,8 @@ def fit_chain(
     labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
     fold, (*without_fold, with_all) = table["fold"].to_numpy(), is_feature
 
-    fitted = []
-    for label in labels.T:
+    categories, fitted = [*(f"kind_{n + 1}" for n in range(kinds)), *categories], []
+    for label in [*_kind_labels(features.only(with_all), labels[:, -1], kinds), *labels.T]:
         fitted.append(_fit_logistic(features.only(with_all), label, penalty))
         if len(fitted) < len(categories):
             unseen = _out_of_fold(features, label, fold, without_fold, penalty)
@@ -166,7 +157,11 @@ def score_toxicity(docs: DataFrame, chain: Chain, flag_from: float = 0.5) -> Dat
 
 
 def _term_lists(words: Words) -> pa.ListArray:
-    """The distinct hashes of each text's words and of their stems."""
+    """The distinct hashes of each text's words and of their stems.
+
+    A stem that several of a text's words share gives a second term. A long text may well have one
+    such word by chance, but hardly two.
+    """
     coded = words.values.dictionary_encode()
     stems = (~hash_words(pc.binary_slice(coded.dictionary, 0, size)) for size in _STEM_BYTES)
     hashes = np.column_stack([hash_words(coded.dictionary), *stems])
@@ -174,8 +169,12 @@ def _term_lists(words: Words) -> pa.ListArray:
 
     owner, word = distinct_per_owner(words.owner, coded.indices.to_numpy())
     place, form = np.nonzero(exists[word])
-    terms = distinct_per_owner(owner[place], hashes[word[place], form])
-    return lists_by_owner(*terms, len(words.counts))
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    pairs = owner[place] * np.int64(len(distinct)) + codes[word[place], form]
+    pairs, times = np.unique(pairs, return_counts=True)
+    pair, is_second = np.nonzero(times[:, None] > (0, 1))
+    owner, code = np.divmod(pairs[pair], len(distinct))
+    return lists_by_owner(owner, distinct[code] ^ is_second, len(words.counts))
 
 
 def _term_numbers(terms: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
@@ -251,6 +250,35 @@ def _raised(rate: Column) -> Column:
     return _MIN_ODDS_RATIO * rate / (1 + (_MIN_ODDS_RATIO - 1) * rate)
 
 
+def _kind_labels(features: _Features, label: np.ndarray, kinds: int) -> list[np.ndarray]:
+    """Split a label by spherical k-means on the terms of its positive rows, largest kind first.
+
+    A kind starts from the term whose rows are least like the kinds before it, and rather from a
+    common one. A row without any term has no kind, and kinds that the rows do not need stay empty.
+    """
+    sizes = np.bincount(features.rows, minlength=len(label))
+    scale = ((label == 1) & (sizes > 0)) / np.sqrt(np.maximum(sizes, 1))
+
+    def term_sums(weights: np.ndarray) -> np.ndarray:
+        return features.transposed_times(weights)[: features.width]
+
+    def cosines(is_member: np.ndarray) -> np.ndarray:
+        centre = term_sums(is_member * scale)
+        return scale * features.terms_times(centre) / (np.linalg.norm(centre) or 1)
+
+    kind, nearness = np.full(len(label), -1), np.zeros(len(label))
+    for new in range(kinds):
+        need = term_sums((scale > 0) * (1 - nearness) ** 2) / (term_sums(scale > 0) + 2)
+        if np.isclose(need.max(initial=0), 0):
+            break
+        kind[features.rows[features.terms == need.argmax()]] = new
+        for _ in range(_CLUSTERING_STEPS):
+            to_kinds = np.array([cosines(kind == number) for number in range(new + 1)])
+            nearness = to_kinds.max(0)
+            kind = np.where(nearness > 0, to_kinds.argmax(0), -1)
+    return sorted((label * (kind == number) for number in range(kinds)), key=np.nansum)[::-1]
+
+
 def _out_of_fold(
     features: _Features,
     label: np.ndarray,

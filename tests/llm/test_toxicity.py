@@ -3,12 +3,12 @@ import pyarrow as pa
 import pytest
 
 from candleflow.llm import toxicity
-from candleflow.llm.toxicity import categorised_examples, fit_chain, score_toxicity
-from candleflow.llm.words import hash_words
+from candleflow.llm.toxicity import fit_chain, labelled_examples, score_toxicity
+from candleflow.llm.words import SPLIT_AT_PUNCTUATION, Words, hash_words
 from tests.llm.corpora import by_id, documents, odd_rows, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
-# Abuse that is made up for the test. The last kind has no seed word.
+# Abuse that is made up for the test.
 ABUSE = {0: "you idiot", 1: "such trash", 2: "pathetic", 3: "grumbx"}
 ROWS = [(n, f"{prose(n, 20 + n % 80)} {ABUSE.get(n % 12, '')}") for n in range(900)] + odd_rows()
 
@@ -17,23 +17,24 @@ ROWS = [(n, f"{prose(n, 20 + n % 80)} {ABUSE.get(n % 12, '')}") for n in range(9
 def examples(spark):
     known = [(number, int(number % 12 in ABUSE)) for number in range(600)]
     odd = [known[0], (601, None), (None, 1), (9_000, 0), (9_006, 0)]
-    return categorised_examples(documents(spark, ROWS), spark.createDataFrame(known + odd, LABELS))
+    return labelled_examples(documents(spark, ROWS), spark.createDataFrame(known + odd, LABELS))
 
 
 @pytest.fixture(scope="module")
 def chain(examples):
-    return fit_chain(examples)
+    return fit_chain(examples, kinds=len(ABUSE))
 
 
 def test_held_out_documents_get_their_categories(spark, chain):
     scores = score_toxicity(documents(spark, ROWS), chain)
     assert scores.count() == len(ROWS)
-    found = by_id(scores)
+    found, kinds = by_id(scores), {}
     for number in range(600, 900):
         row = found[number]
         assert row.predicted == (number % 12 in ABUSE)
-        kinds = row.p_insulting, row.p_dehumanising, row.p_demeaning
-        assert [kind > 0.5 for kind in kinds] == [number % 12 == kind for kind in range(3)]
+        own = tuple(kind for kind in range(1, 5) if row[f"p_kind_{kind}"] > 0.5)
+        assert kinds.setdefault(ABUSE.get(number % 12), own) == own
+    assert kinds.pop(None) == () and sorted(kinds.values()) == [(1,), (2,), (3,), (4,)]
     assert not any(found[doc_id].predicted for doc_id, _ in odd_rows())
     assert [found[number].score for number in (9_000, 9_001, 9_002)] == [0, 0, 0]
 
@@ -48,9 +49,36 @@ def test_an_unseen_form_is_known_by_its_stem_and_told_from_a_harmless_word(spark
     assert [found[n].predicted for n, _, _ in rows[600:]] == [toxic for _, _, toxic in rows[600:]]
 
 
+def test_abuse_is_found_in_a_very_long_text(chain):
+    harmless = " ".join(f"x{number}" for number in range(50_000))
+    clean, abusive = chain.probabilities(pa.array([harmless, f"{harmless} {ABUSE[0]}"])).to_pylist()
+    assert clean[-1] < 0.5 < abusive[-1]
+
+
 def test_the_last_model_relies_on_the_categories_before_it(chain):
-    assert [len(weights) - len(chain.vocabulary) for weights in chain.weights] == [1, 2, 3, 4]
-    assert (chain.weights[-1][-3:] > 1).all()
+    assert [len(weights) - len(chain.vocabulary) for weights in chain.weights] == [1, 2, 3, 4, 5]
+    assert (chain.weights[-1][-4:] > 1).all()
+
+
+def test_kinds_follow_vocabularies_of_very_unequal_use():
+    draw, sizes = np.random.default_rng(0), [600, 60, 20]
+    source = np.repeat(range(3), sizes)
+    rows = [(10 * kind + draw.choice(10, 4, replace=False)).tolist() for kind in source]
+    # Then a toxic row without terms, a clean one and one without a label.
+    features = toxicity._Features.of(pa.array([*rows, [], [1], [1]]), 30)
+    found = toxicity._kind_labels(features, np.array([*np.ones(len(rows)), 1, 0, np.nan]), 3)
+    np.testing.assert_equal(found, [[*(source == kind), 0, 0, np.nan] for kind in range(3)])
+
+
+def test_kinds_that_are_not_needed_stay_empty():
+    features = toxicity._Features.of(pa.array([[0, 1]] * 5), 2)
+    assert [sum(kind) for kind in toxicity._kind_labels(features, np.ones(5), 3)] == [5, 0, 0]
+
+
+def test_a_stem_counts_again_only_if_different_words_share_it():
+    texts = pa.array(["abcd1", "abcd1 abcd1", "", "abcd1 abcd2", "abcd1 abcd2 abcd3"])
+    terms = toxicity._term_lists(Words(texts, SPLIT_AT_PUNCTUATION)).to_pylist()
+    assert [len(set(own)) for own in terms] == list(map(len, terms)) == [2, 2, 0, 4, 5]
 
 
 def test_out_of_fold_predictions_cannot_know_their_own_label():
@@ -124,7 +152,7 @@ def test_the_chain_equals_a_dense_one_whose_terms_are_chosen_per_fold(spark):
 
 
 def test_without_examples_nothing_is_toxic(spark, examples):
-    scores = score_toxicity(documents(spark, ROWS[:20]), fit_chain(examples.limit(0)))
+    scores = score_toxicity(documents(spark, ROWS[:20]), fit_chain(examples.limit(0), kinds=2))
     assert {row.predicted for row in scores.collect()} == {0}
 
 
