@@ -42,6 +42,9 @@ from candleflow.sources.versions import ConcurrentWrite, Versions
 # once they stem from more than the given number of writes.
 FILE_ROWS = 2_000_000
 SMALL_WRITES = 16
+# Compaction commits whenever it has moved this many rows, or has emptied this many files.
+STEP_ROWS = 1_000 * FILE_ROWS
+STEP_FILES = 10_000
 
 _PART_COLUMNS = """chunk BIGINT, write_id STRING, file STRING, file_rows BIGINT, rows BIGINT,
     first_time TIMESTAMP, last_time TIMESTAMP, last_close DOUBLE"""
@@ -288,15 +291,18 @@ class Store:
         is_small = new_rows is not None and new_rows + dropped.rows <= FEW_ROWS
         store._tidy(store._commit(store._write_rows(rows, 1 if is_small else None), dropped))
 
-    def compact(self, dead_share: float = 0) -> Compaction:
+    def compact(self, dead_share: float = 0, step_rows: int = STEP_ROWS) -> Compaction:
         """Rewrite the files in which more than ``dead_share`` is replaced, then :meth:`expire`.
 
         Rewriting is a write like any other, so the table reads the same throughout, a stop loses
         nothing and a restart finishes the work. Unfinished writes can never commit afterwards: an
         overlapping writer either comes first, and the compaction fails, or fails itself.
+
+        Files are taken in order of time, and committed in steps of about ``step_rows``. A stop or a
+        rival writer costs only the step under way, and each touches few segments of the manifest.
         """
         store = self.snapshot()
-        base, chosen = store._existing(), store._rewrite(dead_share)
+        base, chosen = store._existing(), store._rewrite(dead_share, step_rows)
         begun = map(_version_of, files.subfolders(self._path()))
         if not chosen and max(begun, default=0) > base.number:
             store._publish(base._replace(number=base.number + 1))
@@ -361,7 +367,8 @@ class Store:
         key_bytes = F.octet_length(F.concat_ws(",", *self.key, *_HIDDEN))
         per_file = parts.groupBy("write_id", "file", "file_rows")
         sums = F.sum("rows").alias("rows"), F.sum(key_bytes).alias("key_bytes")
-        return per_file.agg(*sums).collect()
+        span = F.min("chunk").alias("first_chunk"), F.max("chunk").alias("last_chunk")
+        return per_file.agg(*sums, *span).collect()
 
     def _write_rows(self, rows: DataFrame, file_count: int | None = None) -> _Write:
         """Save rows where no version refers to them yet. No part is split between files."""
@@ -461,24 +468,31 @@ class Store:
                 dataclasses.replace(self, _pinned=version)._rewrite(dead_share=0.25)
                 self.expire()
 
-    def _rewrite(self, dead_share: float) -> list[Row]:
+    def _rewrite(self, dead_share: float, step_rows: int = STEP_ROWS) -> list[Row]:
         """Move the live parts out of wasteful files, and return those files."""
         base, in_use = self._version(), self._files_of(self.parts())
         chosen = {row for row in in_use if row.file_rows - row.rows > dead_share * row.file_rows}
         small = {row for row in in_use if 10 * row.file_rows < FILE_ROWS}
         if len({row.write_id for row in small}) + bool(chosen) > SMALL_WRITES:
             chosen |= small
-        dead_rows = sum(row.file_rows - row.rows for row in in_use if row not in chosen)
-        if chosen:
-            names = ", ".join(f"'{row.write_id}/{row.file}'" for row in chosen)
-            rows = self.read(self.parts().filter(f"concat(write_id, '/', file) IN ({names})"))
-            file_count = math.ceil(sum(row.rows for row in chosen) / FILE_ROWS)
-            moved = self._write_rows(rows, file_count)._replace(staged=None)
-            self._commit(moved, _Emptied(), dead_rows)
-        elif dead_rows != base.dead_rows:
+        store, dead_rows = self, _dead_rows(in_use)
+        for step in _steps(chosen, step_rows):
+            dead_rows -= _dead_rows(step)
+            store = dataclasses.replace(store, _pinned=store._move_out(step, dead_rows))
+        if not chosen and dead_rows != base.dead_rows:
             self._publish(base._replace(number=base.number + 1, dead_rows=dead_rows))
         return sorted(chosen)
 
+    def _move_out(self, step: list[Row], dead_rows: int) -> _Version:
+        """Commit new files with the live parts of some old ones, which leaves ``dead_rows``."""
+        first, last = min(row.first_chunk for row in step), max(row.last_chunk for row in step)
+        names = ", ".join(f"'{row.write_id}/{row.file}'" for row in step)
+        parts = self.parts(self.chunks(first, last))
+        rows = self.read(parts.filter(f"concat(write_id, '/', file) IN ({names})"))
+        file_count = math.ceil(sum(row.rows for row in step) / FILE_ROWS)
+        moved = self._write_rows(rows, file_count)._replace(staged=None)
+        return self._commit(moved, _Emptied(), dead_rows)
+
     def _unused_paths(self) -> Iterator[list[str]]:
         """What this version does not use of the writes up to it, as folder and names below it."""
         version, in_use = self._version(), {}
@@ -509,6 +523,23 @@ def _describe(emptied: DataFrame | None) -> _Emptied:
     return _Emptied(emptied, **measured(emptied, discard, **sums)[1])
 
 
+def _dead_rows(in_use: Collection[Row]) -> int:
+    return sum(row.file_rows - row.rows for row in in_use)
+
+
+def _steps(chosen: Collection[Row], step_rows: int) -> Iterator[list[Row]]:
+    """Files in order of time, cut after ``step_rows`` live rows or ``STEP_FILES`` files."""
+    step, rows = [], 0
+    for row in sorted(chosen, key=lambda row: (row.first_chunk, row)):
+        step.append(row)
+        rows += row.rows
+        if rows >= step_rows or len(step) == STEP_FILES:
+            yield step
+            step, rows = [], 0
+    if step:
+        yield step
+
+
 def _version_of(write_id: str) -> int:
     """The version that a write was meant to become; 0 for a folder that is no write."""
     number, dash, _ = write_id.partition("-")

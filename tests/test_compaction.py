@@ -104,6 +104,29 @@ def test_a_stopped_compaction_loses_nothing_and_is_finished(store, monkeypatch,
     assert_same(store.read(), before)
 
 
+def test_an_overtaken_compaction_keeps_its_finished_steps(spark, tmp_path, monkeypatch):
+    store, move_out = Store(spark, str(tmp_path / "store"), chunk_days=1), Store._move_out
+    for day in range(3):
+        store.replace_parts(bars(spark, "AB", [24 * day, 24 * day + 1]), new_rows=4)
+    store.replace_parts(bars(spark, "A", [0, 24, 48], price=2.0), new_rows=3)
+    before, manifest_rows = as_arrow(store.read()), rows_on_disk(store, "parts")
+
+    def overtaken_afterwards(writer, step, dead_rows):
+        monkeypatch.undo()
+        version = move_out(writer, step, dead_rows)
+        assert (version.live_rows, version.dead_rows) == (9, 4)
+        assert rows_on_disk(store, "parts") == manifest_rows + 2
+        store.replace_parts(bars(spark, "C", [0]), new_rows=1)
+        return version
+
+    monkeypatch.setattr(Store, "_move_out", overtaken_afterwards)
+    with pytest.raises(ConcurrentWrite):
+        store.compact(step_rows=2)
+    assert store.compact(step_rows=2) == (2, 4, [])
+    assert rows_on_disk(store) == store.read().count() == 10
+    assert_same(store.read().filter("symbol != 'C'"), before)
+
+
 def test_of_two_overlapping_writers_the_second_fails(spark, store):
     first, second = store.snapshot(), store.snapshot()
     first.replace(bars(spark, "D", price=2.0))
