@@ -14,7 +14,7 @@ from candleflow.operators.backfill import archive_manifest
 from candleflow.plans import markets, merge, refresh
 from candleflow.plans.acquire import Selection, acquire, plan_series
 from candleflow.plans.repair import repair_store
-from candleflow.plans.transform import transform
+from candleflow.plans.transform import WAVE_BYTES, transform
 from candleflow.plans.workspace import Workspace
 from candleflow.queries import (
     archives,
@@ -28,7 +28,7 @@ from candleflow.queries import (
 )
 from candleflow.sources import banner_csv
 from candleflow.sources.download import Fetcher, HttpSource, MirrorSource
-from candleflow.sources.store import Store
+from candleflow.sources.store import STEP_ROWS, Store
 from candleflow.streaming.landing import ingest_archives, open_rejects
 from candleflow.streaming.runner import Schedule
 
@@ -99,11 +99,15 @@ def _retention_option(parser: argparse.ArgumentParser) -> None:
 def _compact_options(parser: argparse.ArgumentParser) -> None:
     about = "share of replaced rows that a file may keep (default: none)"
     parser.add_argument("--dead-share", type=float, default=0, help=about)
+    about = "rows to move between commits; fewer lose less to a stop or another writer"
+    parser.add_argument("--step-rows", type=int, default=STEP_ROWS, help=about)
 
 
 def _ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--minutes", required=True, help="folder of the minute table")
     parser.add_argument("--every", help="keep running, with a pause such as '1 minute'")
+    about = "bytes of archives to ingest at once; a stop costs one such wave"
+    parser.add_argument("--wave-bytes", type=int, default=WAVE_BYTES, help=about)
 
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
@@ -240,7 +244,7 @@ def _relabel(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """move a store's live rows out of wasteful files, and print the paths that can be deleted"""
-    for path in _store(spark, args).compact(args.dead_share).expired:
+    for path in _store(spark, args).compact(args.dead_share, args.step_rows).expired:
         print(path)
 
 
@@ -254,8 +258,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """append the bars of newly logged archives to a minute table, and show the rejected ones"""
     workspace = Workspace(spark, args.workspace)
     rejects, progress = workspace.path("ingest/rejects"), workspace.path("ingest/progress")
-    schedule = Schedule(progress, args.every)
-    ingest_archives(workspace.arrivals, args.minutes, rejects, schedule).awaitTermination()
+    log, schedule = workspace.arrivals, Schedule(progress, args.every)
+    ingest_archives(log, args.minutes, rejects, schedule, args.wave_bytes).awaitTermination()
     return open_rejects(spark, rejects)
 
 

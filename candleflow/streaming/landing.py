@@ -1,11 +1,15 @@
 """Streams over the landing side: verifying and ingesting archives, and watching downloads."""
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions import names
 from candleflow.operators import landing
+from candleflow.plans.transform import WAVE_BYTES
 from candleflow.runtime import checkpoint, measured, shared_folder
 from candleflow.schema import FILE, MINUTE_VALUES, TIME, value_type
 from candleflow.sources import files
@@ -14,7 +18,8 @@ from candleflow.sources.arrivals import GONE, NEW, ArrivalLog
 from candleflow.sources.listing import in_folder
 from candleflow.sources.store import Store
 from candleflow.streaming.arrivals import follow
-from candleflow.streaming.runner import Schedule, append_batch, has_batch, read_batches
+from candleflow.streaming.rejects import CLEARED, Rejects
+from candleflow.streaming.runner import Schedule, append_batch, has_batch
 
 INGESTED_SCHEMA = ", ".join(
     [
@@ -23,14 +28,14 @@ INGESTED_SCHEMA = ", ".join(
         *(f"{name} {value_type(name)}" for name in MINUTE_VALUES),
     ]
 )
-# In a table of rejects, the reason with which an archive's earlier rejection is withdrawn.
-CLEARED = "cleared"
-
-_REJECT_SCHEMA = "market STRING, file_name STRING, reason STRING"
 
 
 def ingest_archives(
-    log: ArrivalLog, minute_table: str, rejects_table: str, schedule: Schedule
+    log: ArrivalLog,
+    minute_table: str,
+    rejects_table: str,
+    schedule: Schedule,
+    wave_bytes: int = WAVE_BYTES,
 ) -> StreamingQuery:
     """Append the bars of each archive that the log reports and that verifies, exactly once.
 
@@ -38,23 +43,30 @@ def ingest_archives(
     new only once. Unverified and faulty archives go to ``rejects_table``, and are tried again when
     they or their sidecars land anew; :func:`open_rejects` lists those still waiting. An archive
     that was ingested is never read again, even if it is replaced.
+
+    A backfill can reach the log in one append. A micro-batch is therefore worked off in waves of
+    about ``wave_bytes`` of archives: a stop costs one wave, and only one needs scratch space.
     """
 
-    def ingest(entries: DataFrame, batch_id: int) -> None:
-        if has_batch(minute_table, batch_id):
-            return
-        verdicts = _last_verdicts(entries.sparkSession, rejects_table)
-        # What a stopped attempt at this very batch has judged must be judged again.
-        waiting = verdicts.filter((F.col("reason") != CLEARED) | (F.col("batch_id") == batch_id))
-        due, found = measured(_due_archives(entries, waiting), checkpoint, archives=F.count("*"))
-        if not found["archives"]:
-            return
+    def ingest_wave(due: DataFrame, batch_id: int, wave: int) -> None:
         with files.temporary_folder(shared_folder(log.spark), "ingest-") as scratch:
             scan = ArchiveScan(in_folder(due, log.landing), verify=True, scratch=scratch)
             reason = F.coalesce("reason", F.when(F.col("was_rejected"), CLEARED)).alias("reason")
             judged = due.join(scan.faults, list(FILE), "left").select(*FILE, reason)
-            append_batch(judged.dropna(), rejects_table, batch_id)
-            append_batch(scan.bars_of_sound_archives(), minute_table, batch_id)
+            append_batch(judged.dropna(), rejects_table, batch_id, wave=wave)
+            append_batch(scan.bars_of_sound_archives(), minute_table, batch_id, wave=wave)
+
+    def ingest(entries: DataFrame, batch_id: int) -> None:
+        waiting = Rejects(entries.sparkSession, rejects_table).waiting_for(batch_id)
+        sums = {"archives": F.count("*"), "size": F.sum("size_bytes")}
+        due, found = measured(_due_archives(entries, waiting), checkpoint, **sums)
+        if not found["archives"]:
+            return
+        waves = _pinned_waves(schedule, batch_id, max(1, math.ceil(found["size"] / wave_bytes)))
+        for wave in range(waves):
+            if not has_batch(minute_table, batch_id, wave=wave):
+                in_wave = F.pmod(F.xxhash64(*FILE), F.lit(waves)) == wave
+                ingest_wave(due.filter(in_wave), batch_id, wave)
 
     # Spark drains this source in one batch, which after a stop is only the one that is repeated.
     if not schedule.every and files.subfolders(schedule.progress_folder):
@@ -64,14 +76,17 @@ def ingest_archives(
 
 def open_rejects(spark: SparkSession, rejects_table: str) -> DataFrame:
     """The archives that were rejected and have not been ingested since, with the last reason."""
-    return _last_verdicts(spark, rejects_table).filter(F.col("reason") != CLEARED).drop("batch_id")
+    return Rejects(spark, rejects_table).open()
 
 
-def _last_verdicts(spark: SparkSession, rejects_table: str) -> DataFrame:
-    rejects = read_batches(spark, rejects_table, _REJECT_SCHEMA, numbered=True)
-    return rejects.groupBy(*FILE).agg(
-        F.max_by("reason", "batch_id").alias("reason"), F.max("batch_id").alias("batch_id")
-    )
+def _pinned_waves(schedule: Schedule, batch_id: int, wanted: int) -> int:
+    """A batch's number of waves. A replay keeps the first attempt's, or it would double rows."""
+    note = f"{schedule.progress_folder}/waves.json"
+    pinned = json.loads(files.read_note(note) or "{}")
+    if pinned.get("batch_id") != batch_id:
+        pinned = {"batch_id": batch_id, "waves": wanted}
+        files.write_bytes(note, json.dumps(pinned).encode())
+    return pinned["waves"]
 
 
 def _due_archives(entries: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -86,7 +101,7 @@ def _due_archives(entries: DataFrame, waiting: DataFrame) -> DataFrame:
             F.bool_or(~is_sidecar & (F.col("event") == NEW)).alias("is_new"),
             F.zeroifnull(F.max("size_bytes")).alias("size_bytes"),
         )
-        .join(waiting.select(*FILE, F.lit(True).alias("was_rejected")), list(FILE), "left")
+        .join(waiting.withColumn("was_rejected", F.lit(True)), list(FILE), "left")
         .filter("is_new OR was_rejected")
     )
 

@@ -46,29 +46,41 @@ class Schedule:
         return self.start(stream.writeStream.format("parquet").option("path", folder))
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a micro-batch's rows as a partition, which a repeat of that batch replaces."""
+def append_batch(rows: DataFrame, folder: str, batch_id: int, **piece: int) -> None:
+    """Append a micro-batch's rows as a partition, which a repeat of that batch replaces.
+
+    A batch that is written in pieces names each by further partition columns, such as ``wave=2``.
+    """
+    place = {"batch_id": batch_id, **piece}
     (
-        rows.withColumn("batch_id", F.lit(batch_id))
-        .write.partitionBy("batch_id")
+        rows.withColumns({name: F.lit(number) for name, number in place.items()})
+        .write.partitionBy(*place)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(folder)
     )
 
 
-def has_batch(folder: str, batch_id: int) -> bool:
-    """Whether a micro-batch has appended any rows to ``folder``."""
-    return bool(files.entries(f"{folder}/batch_id={batch_id}"))
+def batch_folder(folder: str, batch_id: int, **piece: int) -> str:
+    """Where :func:`append_batch` puts a micro-batch, or one piece of it."""
+    place = {"batch_id": batch_id, **piece}
+    return "/".join([folder, *(f"{name}={number}" for name, number in place.items())])
+
+
+def has_batch(folder: str, batch_id: int, **piece: int) -> bool:
+    """Whether a micro-batch, or one piece of it, has appended any rows to ``folder``."""
+    return bool(files.entries(batch_folder(folder, batch_id, **piece)))
+
+
+def last_batch(folder: str) -> int | None:
+    """The last micro-batch that has appended any rows to ``folder``."""
+    named = (name.partition("=") for name in files.subfolders(folder))
+    return max((int(number) for column, _, number in named if column == "batch_id"), default=None)
 
 
-def read_batches(
-    spark: SparkSession, folder: str, schema: str, numbered: bool = False
-) -> DataFrame:
-    """The rows appended to ``folder``, if any; ``numbered`` ones come with their ``batch_id``."""
-    schema = f"{schema}, batch_id BIGINT"
-    if any(name.startswith("batch_id=") for name in files.subfolders(folder)):
-        rows = spark.read.schema(schema).parquet(folder)
-    else:
-        rows = empty_table(spark, schema)
-    return rows if numbered else rows.drop("batch_id")
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows appended to ``folder``, if any."""
+    nothing = empty_table(spark, schema)
+    if last_batch(folder) is None:
+        return nothing
+    return spark.read.schema(schema).parquet(folder).select(*nothing.columns)

@@ -12,9 +12,9 @@ from candleflow.schema import TIME
 from candleflow.sources import arrivals, files
 from candleflow.sources.download import Fetcher, MirrorSource
 from candleflow.sources.versions import Versions
-from candleflow.streaming import landing
+from candleflow.streaming import landing, rejects
 from candleflow.streaming.arrivals import LogReader
-from candleflow.streaming.runner import Schedule, read_batches
+from candleflow.streaming.runner import Schedule, append_batch, batch_folder, read_batches
 from tests.builders import archive_of, at, minute_row, put_archive, sidecar_of, snapshot
 from tests.compare import records
 from tests.test_acquire import manifest
@@ -44,11 +44,12 @@ class Ingest:
         self.bars, self.rejects, progress = map(workspace.path, ("bars", "rejects", "progress"))
         self.schedule = Schedule(progress)
 
-    def hours(self, reconcile=True):
+    def hours(self, reconcile=True, **options):
         """The hours in the minute table, after the stream has worked off the log."""
         if reconcile:
             self.log.reconcile()
-        landing.ingest_archives(self.log, self.bars, self.rejects, self.schedule).awaitTermination()
+        tables = self.bars, self.rejects
+        landing.ingest_archives(self.log, *tables, self.schedule, **options).awaitTermination()
         bars = records(read_batches(self.spark, self.bars, landing.INGESTED_SCHEMA), TIME)
         return [(row[TIME] - at()).total_seconds() / 3_600 for row in bars]
 
@@ -164,8 +165,8 @@ def test_each_archive_is_ingested_once(workspace):
 def test_a_replay_doubles_no_bar_and_leaves_no_stale_reject(workspace, monkeypatch, last_written):
     ingest, append = Ingest(workspace), landing.append_batch
 
-    def append_and_stop(rows, folder, batch_id):
-        append(rows, folder, batch_id)
+    def append_and_stop(rows, folder, batch_id, wave):
+        append(rows, folder, batch_id, wave=wave)
         assert not folder.endswith(last_written), "made-up stop"
 
     put_archive(workspace.landing, "A.zip", archive(1))
@@ -178,6 +179,51 @@ def test_a_replay_doubles_no_bar_and_leaves_no_stale_reject(workspace, monkeypat
     assert (ingest.hours(), ingest.waiting()) == ([1, 2], {})
 
 
+def test_a_stopped_backlog_keeps_its_finished_waves_whatever_their_new_size(workspace, monkeypatch):
+    def append_and_stop(rows, folder, batch_id, wave):
+        append_batch(rows, folder, batch_id, wave=wave)
+        assert wave == 0, "made-up stop"
+
+    ingest = Ingest(workspace)
+    for hour in range(8):
+        put_archive(workspace.landing, f"A{hour}.zip", archive(hour))
+    put(workspace.arrivals, "B.zip", archive(8))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(landing, "append_batch", append_and_stop)
+        ingest.hours(wave_bytes=5 * len(archive(1)))
+    finished = snapshot(batch_folder(ingest.bars, 0))
+    assert 0 < workspace.spark.read.parquet(ingest.bars).count() < 8
+
+    assert ingest.hours(reconcile=False) == list(range(8))
+    assert ingest.waiting() == {"B.zip": "no_sidecar"}
+    assert snapshot(batch_folder(ingest.bars, 0, wave=0)) == finished
+
+
+def test_a_batch_reads_no_verdicts_from_before_the_last_summary(spark, tmp_path, monkeypatch):
+    def waiting_for(batch_id):
+        return "".join(sorted(row.file_name for row in table.waiting_for(batch_id).collect()))
+
+    monkeypatch.setattr(rejects, "SUMMARY_EVERY", 2)
+    table, cleared = rejects.Rejects(spark, str(tmp_path)), rejects.CLEARED
+    assert table.open().collect() == []
+    steps = [
+        (0, "", {"A": "no_sidecar", "B": "no_sidecar", "C": "unreadable"}),
+        (1, "ABC", {"A": cleared, "B": "mismatch"}),
+        (5, "BC", {"C": cleared, "D": "no_sidecar"}),
+    ]
+    for batch_id, waiting, verdicts in steps:
+        assert waiting_for(batch_id) == waiting
+        values = ", ".join(f"('spot', '{name}', '{reason}')" for name, reason in verdicts.items())
+        rows = spark.sql(f"SELECT * FROM VALUES {values} AS judged(market, file_name, reason)")
+        append_batch(rows, table.folder, batch_id, wave=0)
+
+    # Made-up damage, which any read of the early batches would trip over.
+    for path in tmp_path.glob("batch_id=[01]/*/*.parquet"):
+        path.write_bytes(b"not parquet")
+    assert (waiting_for(5), waiting_for(6)) == ("BCD", "BD")
+    assert dict(table.open().drop("market").collect()) == {"B": "mismatch", "D": "no_sidecar"}
+
+
 def test_what_is_fetched_is_logged_and_can_be_ingested_without_a_listing(
     spark, workspace, tmp_path
 ):
