@@ -4,6 +4,9 @@ Rows are dealt to shards by a hash, so dense regions and floods of one vector sp
 index is an ordinary table with a row of flat arrays per shard. Each block of queries searches every
 shard's graph, and the shards' answers are merged. Nothing but the shard counts is broadcast.
 
+Graphs are never shuffled. A search puts each in a file on shared storage, and a task takes its
+block through a *lane* of those, one at a time, keeping only the best answers so far.
+
 Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
 vector is null, empty or zero or has a null or non-finite component. Repeated rows count once.
 Vectors are compared only with those of their own length. Other columns are not read.
@@ -11,27 +14,49 @@ Vectors are compared only with those of their own length. Other columns are not
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import FloatType
 
 from candleflow.llm.batches import offsets_of
+from candleflow.llm.shards import load_shard, save_shard
 from candleflow.llm.small_world import NO_NODE, Graph
 from candleflow.operators.skew import join_lookup, top_places
+from candleflow.runtime import checkpoint, measured, scratch_table, task_count, work_folder
 
 # A shard or a block of queries holds fewer rows where their vectors would exceed this.
 GROUP_BYTES = 64 << 20
 # Queries that visit a shard together, and how many of them are answered at once.
 BLOCK_ROWS = 16_384
 _STEP_ROWS = 1_024
+# The most shards in a lane, which bounds the work that is lost with a task.
+LANE_SHARDS = 256
 
+_ARRAYS = ("vectors", "neighbours", "ids", "id_offsets")
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _Finder = Callable[[Graph, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
 
+class _Hits(NamedTuple):
+    """Rows that were found, each for the ``query`` at that place of its block."""
+
+    query: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Hits":
+        return _Hits(*(column[chosen] for column in self))
+
+    def best(self, count: int) -> "_Hits":
+        order = np.lexsort((self.vec_id, self.score, self.query))
+        return self.take(order[_places(self.query[order]) < count])
+
+
 @dataclass(frozen=True)
 class IndexLayout:
     """About ``shard_rows`` to a shard; each gets ``links`` of the ``beam`` nearest found for it."""
@@ -46,7 +71,7 @@ class IndexLayout:
 
 
 def build_index(vectors: DataFrame, layout: IndexLayout = IndexLayout()) -> DataFrame:
-    """A row per shard, with every usable vector in it. Save the table before searching it.
+    """A row per shard, with every usable vector in it. Save it if it is searched repeatedly.
 
     Equal vectors of a shard are one node, whose ``ids`` start at its ``id_offsets``. A graph
     depends only on its shard's rows and not on their order, so a retried task builds the same.
@@ -126,33 +151,77 @@ def _dealt(vectors: DataFrame, name: str, group_rows: int) -> DataFrame:
 def _merged(
     index: DataFrame, queries: DataFrame, count: int, nodes: int, find: _Finder
 ) -> DataFrame:
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        answers = _answers(shard, block, count, nodes, find) if len(shard) and len(block) else []
-        return pa.Table.from_batches(answers, _FOUND)
-
-    def for_each(rows: DataFrame, name: str, groups: DataFrame, spread_by: str) -> DataFrame:
-        counts = groups.groupBy("dims").agg((F.max(f"{name}s") - 1).alias("last"))
-        counted = join_lookup(rows, counts, ["dims"], spread_by=[spread_by])
-        return counted.withColumn(name, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
-
-    blocks, tile = _dealt(_usable(queries), "block", BLOCK_ROWS), ["dims", "shard", "block"]
-    shard_tiles = for_each(index, "block", blocks, "shard").groupBy(*tile)
-    query_tiles = for_each(blocks, "shard", index, "vec_id").groupBy(*tile)
-    found = shard_tiles.cogroup(query_tiles).applyInArrow(
-        search, "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-    )
+    def search(lane: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(lane) or not len(block):
+            return _FOUND.empty_table()
+        (query_ids, points), kept = _distinct_rows(block), []
+        for shard in lane.to_pylist():
+            kept += _answers(shard, query_ids, points, count, nodes, find)
+            kept = [_Hits(*map(np.concatenate, zip(*kept))).best(count)]
+        [hits] = kept
+        return pa.table([query_ids[hits.query], hits.vec_id, hits.score], schema=_FOUND)
+
+    def each_of(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    shards, blocks = _in_files(index), _dealt(_usable(queries), "block", BLOCK_ROWS)
+    plan, tasks = _lane_plan(shards, blocks)
+    lanes = join_lookup(shards, plan, ["dims"], spread_by=["shard"])
+    lanes = lanes.withColumn("lane", F.col("shard") % F.col("lanes"))
+    blocks = join_lookup(blocks, plan.drop("blocks"), ["dims"], spread_by=["vec_id"])
+    # Spark would pack tiles into tasks by their bytes, which say nothing of a lane's length.
+    tile = ["dims", "lane", "block"]
+    lanes = lanes.withColumn("block", each_of("blocks")).repartition(tasks, *tile).groupBy(*tile)
+    blocks = blocks.withColumn("lane", each_of("lanes")).repartition(tasks, *tile).groupBy(*tile)
+    found = lanes.cogroup(blocks).applyInArrow(search, from_arrow_schema(_FOUND))
     nearest = top_places(found, ["query_id"], ["score", "vec_id"], count)
     return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def _in_files(index: DataFrame) -> DataFrame:
+    """The index, with the ``path`` of a file in place of each shard's arrays."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[name] for name in _ARRAYS))
+            arrays = ({name: own.values for name, own in zip(_ARRAYS, row)} for row in rows)
+            paths = pa.array([save_shard(folder, shard) for shard in arrays], pa.string())
+            yield batch.drop_columns(list(_ARRAYS)).append_column("path", paths)
+
+    folder = work_folder(index.sparkSession, "graphs")
+    schema = "dims INT, shard BIGINT, shards BIGINT, links INT, path STRING"
+    shards = index.select("dims", "shard", "shards", "links", *_ARRAYS)
+    return scratch_table(shards.mapInArrow(save, schema), "graph-paths")
+
+
+def _lane_plan(shards: DataFrame, blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The ``blocks`` and ``lanes`` per length, and partitions among which few tiles collide.
+
+    Each lane needs a copy of the queries, so there are no more than it takes to fill the cluster.
+    """
+    counts = shards.select("dims", "shards").unionByName(
+        blocks.select("dims", "blocks"), allowMissingColumns=True
+    )
+    busy = F.least("shards", F.ceil(task_count(shards.sparkSession) / F.col("blocks")))
+    lanes = F.greatest(busy, F.ceil(F.col("shards") / LANE_SHARDS))
+    plan = (
+        counts.groupBy("dims")
+        .agg(F.max("shards").alias("shards"), F.max("blocks").alias("blocks"))
+        .dropna()
+        .select("dims", "blocks", lanes.alias("lanes"))
+    )
+    tiles = F.zeroifnull(F.sum(F.col("blocks") * F.col("lanes")))
+    plan, found = measured(plan, checkpoint, tiles=tiles)
+    return plan, 2 * found["tiles"] + 1
+
+
 def _answers(
-    shard: pa.Table, block: pa.Table, count: int, nodes: int, find: _Finder
-) -> Iterator[pa.RecordBatch]:
+    shard: dict, query_ids: np.ndarray, points: np.ndarray, count: int, nodes: int, find: _Finder
+) -> Iterator[_Hits]:
     """Each query's ``count`` best rows among the ``nodes`` that ``find`` gives for it."""
-    vectors = _values(shard, "vectors").reshape(-1, shard["dims"][0].as_py())
-    graph = Graph.from_flat(vectors, _values(shard, "neighbours"), shard["links"][0].as_py())
-    ids, id_offsets = _values(shard, "ids"), _values(shard, "id_offsets")
-    query_ids, points = _distinct_rows(block)
+    saved = load_shard(shard["path"])
+    vectors, neighbours, ids, id_offsets = (saved[name].to_numpy() for name in _ARRAYS)
+    graph = Graph.from_flat(vectors.reshape(-1, shard["dims"]), neighbours, shard["links"])
 
     for start in range(0, len(points), _STEP_ROWS):
         found, squares = find(graph, points[start : start + _STEP_ROWS], nodes)
@@ -160,12 +229,8 @@ def _answers(
         members = np.where(found == NO_NODE, 0, np.minimum(np.diff(id_offsets)[found], count + 1))
         hit = np.repeat(np.arange(found.size), members.ravel())
         vec_id = ids[id_offsets[found.ravel()[hit]] + _places(hit)]
-        query, score = start + hit // found.shape[1], np.sqrt(squares.ravel()[hit])
-
-        order = np.lexsort((vec_id, score, query))
-        order = order[vec_id[order] != query_ids[query[order]]]
-        best = order[_places(query[order]) < count]
-        yield pa.record_batch([query_ids[query[best]], vec_id[best], score[best]], _FOUND)
+        hits = _Hits(start + hit // found.shape[1], vec_id, np.sqrt(squares.ravel()[hit]))
+        yield hits.take(hits.vec_id != query_ids[hits.query]).best(count)
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from candleflow.llm.quality import fit_quality_model, score_quality
 from candleflow.llm.sanitise import sanitise
 from candleflow.llm.tables import is_held_out, read_table, stream_table, training_labels
 from candleflow.llm.toxicity import fit_chain, labelled_examples, score_toxicity
-from candleflow.runtime import scratch_table, work_folder
+from candleflow.runtime import work_folder
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +140,4 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    index = scratch_table(build_index(vectors), "vector-index")
-    return nearest_neighbours(index, vectors.filter(F.col("vec_id") % 100 == 0))
+    return nearest_neighbours(build_index(vectors), vectors.filter(F.col("vec_id") % 100 == 0))

@@ -116,6 +116,21 @@ def test_shards_and_query_blocks_are_merged_to_a_high_recall(spark, monkeypatch)
         assert score == pytest.approx(math.dist(rows[query_id][1], rows[vec_id][1]), rel=1e-12)
 
 
+@pytest.mark.parametrize("lane_shards", [3, 256])
+def test_a_task_merges_a_whole_lane_of_shards_without_shuffling_their_graphs(
+    spark, monkeypatch, capsys, lane_shards
+):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(neighbours, "LANE_SHARDS", lane_shards)
+    points = np.random.default_rng(4).integers(1, 4, size=(700, 5)).astype(float)
+    rows = list(enumerate(points.tolist()))
+    index = build_index(vectors(spark, rows), IndexLayout(shard_rows=100))
+    found = nearest_neighbours(index, vectors(spark, rows[::25]))
+    assert listed(found) == brute_force(rows, rows[::25])
+    found.explain()
+    assert "id_offsets" not in capsys.readouterr().out
+
+
 def test_a_flood_of_one_vector_spreads_over_the_shards_and_ties_go_to_small_ids(spark):
     points = np.random.default_rng(3).integers(1, 5, size=(1_500, 4)).astype(float)
     points[::3] = points[0]
