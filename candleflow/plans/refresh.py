@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candleflow.functions import clock, names
 from candleflow.functions.barriers import DEFAULT_GRID, HORIZON, BarrierGrid
 from candleflow.functions.names import DEFAULT_FILTER, SymbolFilter
-from candleflow.operators.backfill import archive_manifest, is_sentinel, restart_day
+from candleflow.operators.backfill import archive_manifest, is_sentinel, lookback_days, restart_day
 from candleflow.operators.hours import without_leveraged
 from candleflow.operators.merge import planned_points, restart_points, seeded_minutes
 from candleflow.operators.minutes import delivery_rank, usable_bars
@@ -70,9 +70,8 @@ def refresh_from_source(
     A series with a failed, unverified or faulty archive is left out whole, because filling that
     gap would replace good history with flat bars. The audit table ``skipped_series`` says why.
     """
-    before = store.snapshot()
-    closes = recent_closes(before, recipe.grid.horizon)
-    _stage_from_source(upstream, part_ends(before), closes, workspace, selection, recipe)
+    ends, closes = ends_and_closes(store, recipe.grid.horizon)
+    _stage_from_source(upstream, ends, closes, workspace, selection, recipe)
     batches = workspace.staging.read(selection.markets)
     return merge_into_store(batches, store, workspace.audit, selection.symbols)
 
@@ -100,7 +99,8 @@ def refresh_from_minutes(
 ) -> DataFrame:
     """Recompute each series' tail from a table of delivered minutes; return the merged series."""
     horizon = recipe.grid.horizon
-    points = restart_points(recent_closes(store, horizon), horizon)
+    _, closes = ends_and_closes(store, horizon)
+    points = restart_points(closes, horizon)
     set_aside_unusable(raw, workspace.audit, recipe.unit)
     bars = without_leveraged(usable_bars(raw, recipe.unit), symbols)
     finished = workspace.staging.finished_series()
@@ -113,26 +113,31 @@ def part_ends(store: Store) -> DataFrame:
     """All that planning needs of a store: from the manifest, each part's last hour and close."""
     if not store.exists():
         return empty_table(store.spark, HOURLY_SCHEMA).select(*BAR_KEY, "close")
-    return store.parts().select(*SERIES, "last_time", "last_close").toDF(*BAR_KEY, "close")
+    return _last_bars(store.parts())
 
 
-def recent_closes(store: Store, horizon: int = HORIZON) -> DataFrame:
-    """All that seeding needs of a store; nothing before its first run.
+def ends_and_closes(store: Store, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """What planning and what seeding need of a store, from one pass over its manifest.
 
-    Only the parts that an update would redo are read. An earlier part is represented by one row
-    from the manifest, with its last finite close.
+    Neither grows with the length of the history. Only the parts that an update would redo are read.
+    An earlier part is represented by one row from the manifest, with its last finite close.
     """
-    if not store.exists():
-        return part_ends(store)
+    if not (store := store.snapshot()).exists():
+        return part_ends(store), part_ends(store)
     last_hour = F.max("last_time").over(Window.partitionBy(*SERIES))
-    start = clock.midnight(restart_day(last_hour, horizon))
-    parts = gathered_checkpoint(store.parts().withColumn("is_recent", F.col("last_time") >= start))
-    earlier = parts.filter("NOT is_recent").select(*SERIES, "last_time", "last_close")
-    return store.read(parts.filter("is_recent")).select(*BAR_KEY, "close").union(earlier)
+    is_recent = F.col("last_time") >= clock.midnight(restart_day(last_hour, horizon))
+    parts = store.last_parts(lookback_days(horizon)).withColumn("is_recent", is_recent)
+    parts = gathered_checkpoint(parts)
+    recent = store.read(parts.filter("is_recent")).select(*BAR_KEY, "close")
+    return _last_bars(parts), recent.union(_last_bars(parts.filter("NOT is_recent")))
+
+
+def _last_bars(parts: DataFrame) -> DataFrame:
+    return parts.select(*SERIES, "last_time", "last_close").toDF(*BAR_KEY, "close")
 
 
 def file_closes(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """The same for legacy files. If sentinels set the watermarks, only their files are opened."""
+    """The closes in legacy files. If sentinels set the watermarks, only their files are opened."""
     listing = list_history_files(spark, folder, selection.markets)
     if selection.sentinels is not None:
         listing = listing.filter(is_sentinel(selection.sentinels))

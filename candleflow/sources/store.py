@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from candleflow.functions import clock
 from candleflow.functions.numbers import finite
-from candleflow.operators.skew import BROADCAST_BYTES
+from candleflow.operators.skew import BROADCAST_BYTES, top_places
 from candleflow.operators.timeline import last_known
 from candleflow.runtime import (
     FEW_ROWS,
@@ -212,6 +212,17 @@ class Store:
             step *= _STEP_GROWTH
         return ends.dropna(subset=["last_time"])
 
+    def last_parts(self, days: int) -> DataFrame:
+        """A few parts per key, however long its history is.
+
+        Among them are all that reach into its last day or the ``days`` before, and the last earlier
+        one that has a finite close.
+        """
+        count = math.ceil(days / self.chunk_days) + 2
+        parts = self.parts().withColumn("has_close", F.col("last_close").isNotNull())
+        newest = top_places(parts, [*self.key, "has_close"], [F.desc("chunk")], count)
+        return newest.drop("has_close", "place")
+
     def surroundings(self, rows: DataFrame, reach: int) -> DataFrame:
         """The parts that ``rows`` would fall into, and those within ``reach`` rows of them."""
         touched = rows.select(*self.key, self.chunk(), F.lit(True).alias("is_touched")).distinct()

@@ -4,11 +4,13 @@ import random
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
-from candleflow.operators.merge import replace_tail
+from candleflow.operators.merge import replace_tail, restart_points
 from candleflow.operators.minutes import clean_minutes
 from candleflow.operators.resample import hourly_bars
 from candleflow.plans.merge import merge_into_store, merge_tails
+from candleflow.plans.refresh import ends_and_closes
 from candleflow.schema import TIME
 from candleflow.sources import versions
 from candleflow.sources.store import Store
@@ -115,6 +117,25 @@ def test_ends_are_searched_from_the_newest_segment(spark, store, monkeypatch, sy
     assert len(seen) == segments
 
 
+@pytest.mark.parametrize("chunk_days, horizon", [(1, 24), (3, 100)])
+def test_planning_keeps_a_few_parts_per_series_and_finds_every_seed(
+    spark, tmp_path, chunk_days, horizon
+):
+    rows = [
+        hourly_row(at(24 * day + 7), 1.0, f"{end}-{blank}", close=None if is_blank else 1.0 + day)
+        for end in (1, DAYS - 2, DAYS - 1, DAYS)
+        for blank in (0, 2, 4, 7, 60, DAYS)
+        for day, is_blank in enumerate(day >= end - blank for day in range(end))
+    ]
+    history = table(spark, "hourly_history", rows)
+    store = Store(spark, str(tmp_path / "store"), chunk_days=chunk_days)
+    store.replace(history)
+    ends, closes = ends_and_closes(store, horizon)
+    assert_same(restart_points(closes, horizon), restart_points(history, horizon))
+    assert_same(*(bars.groupBy("symbol").agg(F.max(TIME).alias(TIME)) for bars in (ends, history)))
+    assert max(count for _, count in ends.groupBy("symbol").count().collect()) <= 10
+
+
 def test_new_minutes_need_only_the_newest_segments(spark, tmp_path, monkeypatch):
     feed = Feed(spark, None, tmp_path)
     seen_minutes = minutes.minute_store(spark, feed.path("minutes"))
