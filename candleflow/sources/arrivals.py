@@ -2,13 +2,14 @@
 
     commits/<n>.json      names the folder of the n-th append
     entries/<id>/         its entries, as Parquet
+    summaries/<id>/       now and then each file's last entry, by the month in its name
 
 A *position* is the number of appends so far. What lies between two positions never changes, so a
 reader can resume or replay from a saved one, and never has to list the landing folder. The acquire
 stage logs what it lands; :meth:`ArrivalLog.reconcile` finds what others have done.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ ENTRY_SCHEMA = (
 # Every so many appends also save each file's last entry, so that writers need not read them all.
 SUMMARY_EVERY = 64
 
+_MONTH = r"20\d\d-(?:0[1-9]|1[0-2])"
+
 
 @dataclass(frozen=True)
 class ArrivalLog:
@@ -51,18 +54,36 @@ class ArrivalLog:
         upto = self.position() if upto is None else upto
         return self._read(entry_folders(self.folder, after, upto))
 
-    def last_entries(self, upto: int | None = None) -> DataFrame:
-        """Each logged file's last entry. The file is present unless its ``event`` is ``gone``."""
+    def last_entries(
+        self, upto: int | None = None, months: Collection[str] | None = None
+    ) -> DataFrame:
+        """Each logged file's last entry. The file is present unless its ``event`` is ``gone``.
+
+        ``months`` such as ``2024-01``, or ``undated``, limit this to the files that are named for
+        them. The rest of the summary is then not read.
+        """
         upto = self.position() if upto is None else upto
         summarised = upto - upto % SUMMARY_EVERY
-        folders = entry_folders(self.folder, summarised, upto)
+        entries = _with_month(self._read(entry_folders(self.folder, summarised, upto)))
         if summarised:
-            folders.append(f"{self.folder}/{commits_of(self.folder).read(summarised)['summary']}")
-        return _last_per_file(self._read(folders))
+            summary = f"{self.folder}/{commits_of(self.folder).read(summarised)['summary']}"
+            with files.batched_discovery(self.spark):
+                entries = entries.union(self.spark.read.schema(entries.schema).parquet(summary))
+        if months is not None:
+            entries = entries.filter(F.col("month").isin(*months))
+        return _last_per_file(entries.drop("month"))
 
     def record(self, arrived: DataFrame) -> None:
-        """Log files with their ``landed_at`` and ``size_bytes``, unless the log has them so."""
-        self._append(lambda last: _compared(last, arrived, "right"))
+        """Log files with their ``landed_at`` and ``size_bytes``, unless the log has them so.
+
+        They are compared only with the logged files of their own months, not with all history.
+        """
+        months = None
+        if self.position():
+            dated = _with_month(arrived)
+            arrived, found = measured(dated, checkpoint, months=F.collect_set("month"))
+            months = found["months"]
+        self._append(lambda last: _compared(last, arrived, "right"), months)
 
     def reconcile(
         self, markets: Sequence[str] | None = None, pages: Pages | None = None
@@ -87,12 +108,14 @@ class ArrivalLog:
         with files.batched_discovery(self.spark):
             return self.spark.read.schema(ENTRY_SCHEMA).parquet(*folders)
 
-    def _append(self, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _append(
+        self, compare: Callable[[DataFrame], DataFrame], months: Collection[str] | None = None
+    ) -> DataFrame:
         """Append the news that ``compare`` finds, and compare again if another writer is faster."""
 
         def append() -> DataFrame:
             base = self.position()
-            compared = compare(self.last_entries(base))
+            compared = compare(self.last_entries(base, months))
             self._commit(compared, base)
             return compared
 
@@ -114,7 +137,8 @@ class ArrivalLog:
         if (base + 1) % SUMMARY_EVERY == 0:
             saved["summary"] = files.new_name(f"{self.folder}/summaries")
             everything = self.last_entries(base).unionByName(self._read([saved["entries"]]))
-            _last_per_file(everything).write.parquet(saved["summary"])
+            summary = _with_month(_last_per_file(everything)).hint("rebalance", "month")
+            summary.write.partitionBy("month").parquet(saved["summary"])
         names = {kind: uri.removeprefix(f"{self.folder}/") for kind, uri in saved.items()}
         commits_of(self.folder).publish(base + 1, names)
 
@@ -130,6 +154,11 @@ def entry_folders(folder: str, after: int, upto: int) -> list[str]:
     return [f"{folder}/{commit['entries']}" for commit in commits]
 
 
+def _with_month(named: DataFrame) -> DataFrame:
+    month = F.regexp_substr("file_name", F.lit(_MONTH))
+    return named.withColumn("month", F.coalesce(month, F.lit("undated")))
+
+
 def _last_per_file(entries: DataFrame) -> DataFrame:
     rest = [name for name in entries.columns if name not in FILE]
     last = F.max_by(F.struct(*rest), "position").alias("last")

@@ -15,7 +15,7 @@ from candleflow.sources.versions import Versions
 from candleflow.streaming import landing, rejects
 from candleflow.streaming.arrivals import LogReader
 from candleflow.streaming.runner import Schedule, append_batch, batch_folder, read_batches
-from tests.builders import archive_of, at, minute_row, put_archive, sidecar_of, snapshot
+from tests.builders import archive_of, at, minute_row, put_archive, sidecar_of, snapshot, table
 from tests.compare import records
 from tests.test_acquire import manifest
 
@@ -85,6 +85,28 @@ def test_reconciling_logs_each_change_once_and_only_in_the_chosen_markets(log, m
     assert {row.file_name for row in present} == {path.name for path in snapshot(log.landing)}
 
 
+def test_recording_reads_only_the_months_of_its_own_files(spark, log, monkeypatch):
+    def record(*names, size=1):
+        rows = [
+            {"market": "spot", "file_name": name, "landed_at": at(), "size_bytes": size}
+            for name in names
+        ]
+        schema = "market STRING, file_name STRING, landed_at TIMESTAMP, size_bytes BIGINT"
+        log.record(table(spark, schema, rows))
+
+    monkeypatch.setattr(arrivals, "SUMMARY_EVERY", 2)
+    first, second, third = (f"A-1m-2024-01-0{day}.zip" for day in (1, 2, 3))
+    record("A-1m-2023-12.zip", first)
+    record(second, "notes")
+    # Made-up damage, which any read of that month would trip over.
+    [old] = Path(log.folder).glob("summaries/*/month=2023-12/*.parquet")
+    old.write_bytes(b"not parquet")
+    record()
+    record(first, "notes")
+    record(second, third, size=2)
+    assert (log.position(), events(log, 2)) == (3, [(second, "replaced"), (third, "new")])
+
+
 def test_stopped_and_overlapping_appends_lose_and_double_nothing(log, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError
@@ -201,27 +223,27 @@ def test_a_stopped_backlog_keeps_its_finished_waves_whatever_their_new_size(work
 
 def test_a_batch_reads_no_verdicts_from_before_the_last_summary(spark, tmp_path, monkeypatch):
     def waiting_for(batch_id):
-        return "".join(sorted(row.file_name for row in table.waiting_for(batch_id).collect()))
+        return "".join(sorted(row.file_name for row in judged.waiting_for(batch_id).collect()))
 
     monkeypatch.setattr(rejects, "SUMMARY_EVERY", 2)
-    table, cleared = rejects.Rejects(spark, str(tmp_path)), rejects.CLEARED
-    assert table.open().collect() == []
+    judged, cleared = rejects.Rejects(spark, str(tmp_path)), rejects.CLEARED
+    assert judged.open().collect() == []
     steps = [
         (0, "", {"A": "no_sidecar", "B": "no_sidecar", "C": "unreadable"}),
         (1, "ABC", {"A": cleared, "B": "mismatch"}),
         (5, "BC", {"C": cleared, "D": "no_sidecar"}),
     ]
-    for batch_id, waiting, verdicts in steps:
+    for batch_id, waiting, reasons in steps:
         assert waiting_for(batch_id) == waiting
-        values = ", ".join(f"('spot', '{name}', '{reason}')" for name, reason in verdicts.items())
-        rows = spark.sql(f"SELECT * FROM VALUES {values} AS judged(market, file_name, reason)")
-        append_batch(rows, table.folder, batch_id, wave=0)
+        rows = [{"market": "spot", "file_name": name, "reason": reasons[name]} for name in reasons]
+        verdicts = table(spark, "market STRING, file_name STRING, reason STRING", rows)
+        append_batch(verdicts, judged.folder, batch_id, wave=0)
 
     # Made-up damage, which any read of the early batches would trip over.
     for path in tmp_path.glob("batch_id=[01]/*/*.parquet"):
         path.write_bytes(b"not parquet")
     assert (waiting_for(5), waiting_for(6)) == ("BCD", "BD")
-    assert dict(table.open().drop("market").collect()) == {"B": "mismatch", "D": "no_sidecar"}
+    assert dict(judged.open().drop("market").collect()) == {"B": "mismatch", "D": "no_sidecar"}
 
 
 def test_what_is_fetched_is_logged_and_can_be_ingested_without_a_listing(
