@@ -7,10 +7,12 @@ file. So a stream keeps each text's smallest id, with the masks of the rows that
 smaller one comes, those masks are retracted from their part's counters and added back as copies.
 
 Texts are measured and hashed where they are read. Only digests are shuffled and kept as state.
+That state grows with the corpus, so it is kept in RocksDB and not on the executors' heaps.
 """
 
 import hashlib
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from itertools import permutations
 
@@ -25,7 +27,7 @@ from candleflow.llm.batches import slices
 from candleflow.llm.rows import whole_text
 from candleflow.llm.shards import pack, unpack
 from candleflow.llm.words import SPLIT_KEEPING_CASE, Words, distinct_per_owner
-from candleflow.runtime import require_shared, shuffle_partitions
+from candleflow.runtime import default_setting, require_shared, shuffle_partitions
 from candleflow.sources import files
 from candleflow.streaming.runner import Schedule, append_batch, read_batches
 
@@ -40,6 +42,14 @@ DEFAULT_FILTERS = {
 SYMBOLS = b"#$%&*|"
 # Texts whose state is kept under one key. Visiting a key costs far more than visiting a text.
 TEXTS_PER_BUCKET = 1_024
+# Settings of Spark's state store, unless the session has its own: all of an executor's partitions
+# share one limit on memory, and a micro-batch saves only what it has changed.
+STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.boundedMemoryUsage": True,
+    "rocksdb.maxMemoryUsageMB": 256,
+    "rocksdb.changelogCheckpointing.enabled": True,
+}
 
 _DIGEST = ["digest_high", "digest_low"]
 _COUNTS = ("n_words", "n_distinct", "n_chars", "n_capitals", "n_symbols")
@@ -103,7 +113,12 @@ class FilterAudit:
                 GroupStateTimeout.NoTimeout,
             )
         )
-        Schedule(f"{self.folder}/progress").for_each_batch(changes, count).awaitTermination()
+        with ExitStack() as settings:
+            for name, value in STATE_STORE.items():
+                setting = f"spark.sql.streaming.stateStore.{name}"
+                settings.enter_context(default_setting(self.spark, setting, value))
+            stream = Schedule(f"{self.folder}/progress").for_each_batch(changes, count)
+        stream.awaitTermination()
 
     def changes(self) -> DataFrame:
         """What each micro-batch has ``added`` to and ``retracted`` from each counter."""

@@ -135,3 +135,11 @@ def test_an_empty_table(spark, tmp_path):
     corpus.add([])
     assert stream_table(spark, str(tmp_path), "documents").isStreaming
     assert corpus.report() == []
+
+
+def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path):
+    corpus = Corpus(spark, tmp_path)
+    corpus.add([(2, "same", "en"), (1, "same", "de")])
+    assert corpus.report() == plain_report(corpus.rows)
+    assert list(tmp_path.glob("audit/progress/state/0/*/1.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
