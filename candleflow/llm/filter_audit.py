@@ -43,11 +43,12 @@ SYMBOLS = b"#$%&*|"
 # Texts whose state is kept under one key. Visiting a key costs far more than visiting a text.
 TEXTS_PER_BUCKET = 1_024
 # Settings of Spark's state store, unless the session has its own: all of an executor's partitions
-# share one limit on memory, and a micro-batch saves only what it has changed.
+# share one limit on memory, none reserves disk in advance, and a batch saves only its changes.
 STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.boundedMemoryUsage": True,
     "rocksdb.maxMemoryUsageMB": 256,
+    "rocksdb.allowFAllocate": False,
     "rocksdb.changelogCheckpointing.enabled": True,
 }
 
