@@ -103,8 +103,14 @@ def gathered(rows: DataFrame, count: int) -> DataFrame:
 
 
 def gathered_checkpoint(rows: DataFrame) -> DataFrame:
-    """A :func:`checkpoint` of bookkeeping rows, which are counted and :func:`gathered`."""
+    """A :func:`checkpoint` of bookkeeping rows, which are counted and :func:`gathered`.
+
+    Few rows are saved as one partition. Spark moves semi and anti joins below a mere ``coalesce``,
+    where the one task would set up the join, and be charged its memory, once per partition.
+    """
     saved, found = measured(rows, checkpoint, count=F.count("*"))
+    if found["count"] <= FEW_ROWS and saved.rdd.getNumPartitions() > 1:
+        saved = checkpoint(saved.coalesce(1))
     return gathered(saved, found["count"])
 
 

@@ -105,6 +105,19 @@ def test_a_whole_refresh_takes_fewer_than_seventy_jobs(spark, data_root):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("whole-refresh")) < 70
 
 
+def test_few_rows_from_many_tasks_are_joined_as_one_partition(spark, monkeypatch):
+    saved, checkpoint = [], runtime.checkpoint
+
+    def record(rows):
+        saved.append(checkpoint(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(runtime, "checkpoint", record)
+    rows = runtime.gathered_checkpoint(spark.range(50, numPartitions=20))
+    assert saved[-1].rdd.getNumPartitions() == 1
+    assert rows.join(spark.range(10).hint("broadcast"), "id", "left_anti").count() == 40
+
+
 def test_seeding_notices_a_flood_without_a_further_pass(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.delattr(minutes, "_has_crowded_day")
     raw = read_table(spark, awkward_dir, "minute_rows")
