@@ -35,8 +35,8 @@ def _after_refresh(stored: DataFrame) -> DataFrame:
 
 
 def _file_contents(spark: SparkSession, folder: str, *maps: str) -> DataFrame:
-    rows = banner_csv.read_history_files(spark, folder)
-    return rows.select(*HOURLY_COLUMNS, *map(banner_csv.joined_fields, maps))
+    rows = banner_csv.read_history_files(spark, folder, joined=True)
+    return rows.select(*HOURLY_COLUMNS, *maps)
 
 
 def refresh_markets(spark: SparkSession, data_dir: str) -> DataFrame:

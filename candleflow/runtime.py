@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # One task groups or sorts this many narrow rows in less time than a shuffle takes to set up.
 FEW_ROWS = 100_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The JVM never compiles a method with more bytecode than this.
+_COMPILED_METHOD_BYTES = 8_000
 
 _accepted_folders: set[str] = set()
 _Result = TypeVar("_Result")
@@ -132,6 +134,11 @@ def default_setting(spark: SparkSession, name: str, value: str | int | bool) ->
         spark.conf.unset(name)
 
 
+def wide_rows(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark split the code for a hundred columns, which in one method would run uncompiled."""
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", _COMPILED_METHOD_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

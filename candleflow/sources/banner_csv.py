@@ -5,9 +5,9 @@ non-empty text of any columns that users have added as the map ``other_fields``.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise, starmap
+from operator import getitem, itemgetter, lt
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from candleflow.functions import clock, names
 from candleflow.functions.barriers import OUTCOMES, label_pairs
 from candleflow.functions.numbers import format_double, parse_double, parse_whole
 from candleflow.operators.skew import join_lookup, top_places
-from candleflow.runtime import checkpoint, require_shared, scratch_table, task_count
+from candleflow.runtime import checkpoint, require_shared, scratch_table, task_count, wide_rows
 from candleflow.schema import (
     BAR_KEY,
     CSV_COLUMNS,
@@ -38,6 +38,7 @@ DEFAULT_BANNER = "小时行情"
 LINE_VALUES = (*HOURLY_VALUES, "labels", "other_fields")
 
 _FIRST_DATA_LINE = 3
+_IS_ACCEPTED = "line_no IS NOT NULL AND reason IS NULL"
 _RECEIPT = (
     "market string, file_name string, banner string, header string, data_rows bigint, "
     "first_time string, last_time string, size_bytes bigint"
@@ -55,8 +56,11 @@ def _with_symbol(rows: DataFrame) -> DataFrame:
     return rows.withColumn("symbol", names.without_suffix(F.col("file_name"), names.CSV_SUFFIX))
 
 
-def _file_pieces(file: files.File) -> Iterator[dict]:
-    """One record for the file itself and, if it is usable, its data lines in pieces."""
+def _file_pieces(file: files.File, rising: bool | None = None) -> Iterator[dict]:
+    """One record for the file itself and, if it is usable, its data lines in pieces.
+
+    ``rising`` asks for the lines only if the file's times rise, or only if they do not.
+    """
     with file.open() as stream:
         try:
             deque(files.text_pieces(stream, ENCODING), maxlen=0)
@@ -70,19 +74,63 @@ def _file_pieces(file: files.File) -> Iterator[dict]:
             yield {"reason": "no_header"}
             return
         yield {"header": header}
-        for piece in files.text_pieces(stream, ENCODING, _FIRST_DATA_LINE):
-            yield {"header": header, **piece}
+        start, place = stream.tell(), header.split(",").index(TIME)
+        if rising is None or rising == _is_rising(files.text_pieces(stream, ENCODING), place):
+            stream.seek(start)
+            for piece in files.text_pieces(stream, ENCODING, _FIRST_DATA_LINE):
+                yield {"header": header, **piece}
+
+
+def _is_rising(pieces: Iterable[dict], place: int) -> bool:
+    """Whether a field's text rises from line to line, so that none of its values can repeat."""
+    lines = (line.split(",", place + 1) for piece in pieces for line in piece["text"].split("\n"))
+    texts = (fields[place] for fields in lines if len(fields) > place and fields[place])
+    return all(starmap(lt, pairwise(texts)))
+
+
+def _label_joiner(header: list[str]) -> Callable[[str], str | None]:
+    """Gives a line's labels as :func:`joined_fields` would, or None unless all are plain."""
+    labels = sorted({name for name in header if name.startswith("stop[") and name.endswith("]")})
+    if not labels:
+        return lambda _: ""
+    plain = {f"{value}{end}": value for value in OUTCOMES.values() for end in ("", ".0")}
+    entries = [{"": ""} | {text: f"{name}={plain[text]};" for text in plain} for name in labels]
+    # The surplus place makes a tuple even of a single label.
+    pick = itemgetter(*map(header.index, labels), 0)
+
+    def join(line: str) -> str | None:
+        try:
+            return "".join(map(getitem, entries, pick(line.split(","))))[:-1]
+        except LookupError:
+            return None
+
+    return join
+
+
+def _pieces(history_files: DataFrame, rising: bool | None, joined: bool) -> DataFrame:
+    """The files' text. If ``joined``, each piece also lists the ``label_text`` of its lines."""
+
+    def read(file: files.File) -> Iterator[dict]:
+        for piece in _file_pieces(file, rising):
+            if joined and "text" in piece:
+                join = _label_joiner(piece["header"].split(","))
+                piece["label_text"] = list(map(join, piece["text"].split("\n")))
+                piece[files.MORE_BYTES] = sum(map(len, filter(None, piece["label_text"])))
+            yield piece
+
+    per_line = ["label_text"] if joined else []
+    return files.map_text_files(history_files, read, "header", "reason", per_line=per_line)
 
 
 def _parse_label(text: Column) -> Column:
-    """A label's value. Nearly all are plain outcomes, which need no pattern matching."""
+    """A label's value. Nearly all are plain outcomes or empty, which need no pattern matching."""
     is_plain = text.isin(*map(str, OUTCOMES.values()))
-    return F.when(is_plain, text.cast("int")).otherwise(parse_whole(text).try_cast("int"))
+    return F.when(is_plain, text.cast("int")).when(text != "", parse_whole(text).try_cast("int"))
 
 
-def _parse(history_files: DataFrame) -> DataFrame:
+def _parse(history_files: DataFrame, rising: bool | None = None, joined: bool = False) -> DataFrame:
     """Typed lines. Columns are located once per piece of text, before it is cut into lines."""
-    pieces = files.map_text_files(history_files, _file_pieces, "header", "reason")
+    pieces = _pieces(history_files, rising, joined)
     header, fields, line = F.col("header"), F.col("fields"), F.col("line")
     wanted = [TIME, *HOURLY_VALUES]
 
@@ -107,18 +155,26 @@ def _parse(history_files: DataFrame) -> DataFrame:
         }
     )
     parsers = {"double": parse_double, "bigint": parse_whole}
-    labels = F.transform("label_places", lambda at: _parse_label(F.get(fields, at)))
+    labels = F.map_from_arrays(
+        "label_names", F.transform("label_places", lambda at: _parse_label(F.get(fields, at)))
+    )
     others = F.map_from_arrays(
         "other_names", F.transform("other_places", lambda at: F.get(fields, at))
     )
+    others = F.map_filter(others, lambda _, value: value != "")
+    if joined:
+        labels = F.coalesce("label_text", _joined(labels))
+        others = F.when(F.size("other_names") == 0, "").otherwise(_joined(others))
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(F.size(fields) != F.col("width"), "field_count")
         .when(F.col(TIME).isNull(), "bad_time")
     )
+    located = located.withColumn("header", F.when(F.col("text").isNull(), header))
     return (
-        files.explode_lines(located.withColumn("header", F.when(F.col("text").isNull(), header)))
-        .withColumn("fields", F.split(line, ","))
+        files.explode_lines(located, per_line=["label_text"] if joined else [])
+        # As a plain column, the split would be repeated for each use in a filter on ``reason``.
+        .withColumn("fields", F.explode_outer(F.array(F.split(line, ","))))
         .withColumn(TIME, clock.parse_time(text(TIME)))
         .withColumn("reason", reason)
         .select(
@@ -130,15 +186,15 @@ def _parse(history_files: DataFrame) -> DataFrame:
             "header",
             TIME,
             *(parsers[value_type(name)](text(name)).alias(name) for name in HOURLY_VALUES),
-            F.map_from_arrays("label_names", labels).alias("labels"),
-            F.map_filter(others, lambda _, value: value != "").alias("other_fields"),
+            labels.alias("labels"),
+            others.alias("other_fields"),
         )
         .transform(_with_symbol)
     )
 
 
 def _accepted(parsed: DataFrame, values: Sequence[str]) -> DataFrame:
-    lines = parsed.filter("line_no IS NOT NULL AND reason IS NULL")
+    lines = parsed.filter(_IS_ACCEPTED)
     return top_places(lines, [TIME, *SERIES], [F.desc("line_no")], 1).select(*BAR_KEY, *values)
 
 
@@ -170,25 +226,37 @@ class HistoryScan:
         return _accepted(self._parsed, self._values)
 
 
-def history_rows(listing: DataFrame) -> DataFrame:
-    """The accepted rows of the listed history files. Only the columns in use are parsed."""
-    return _accepted(_parse(listing), LINE_VALUES)
+def history_rows(listing: DataFrame, joined: bool = False) -> DataFrame:
+    """The accepted rows of the listed history files. Only the columns in use are parsed.
+
+    If ``joined``, ``labels`` and ``other_fields`` come as the text of :func:`joined_fields`. Such
+    rows are wide, so they are shuffled only for files whose times do not rise and may thus repeat.
+    """
+    if not joined:
+        return _accepted(_parse(listing), LINE_VALUES)
+    unique = _parse(listing, rising=True, joined=True).filter(_IS_ACCEPTED)
+    others = _accepted(_parse(listing, rising=False, joined=True), LINE_VALUES)
+    return unique.select(*others.columns).union(others)
 
 
 def read_history_files(
-    spark: SparkSession, folder: str, markets: Sequence[str] | None = None
+    spark: SparkSession, folder: str, markets: Sequence[str] | None = None, joined: bool = False
 ) -> DataFrame:
-    """The accepted rows of a folder of history files."""
-    return history_rows(list_history_files(spark, folder, markets))
+    """The accepted rows of a folder of history files, as in :func:`history_rows`."""
+    return history_rows(list_history_files(spark, folder, markets), joined)
 
 
 def joined_fields(name: str) -> Column:
     """A map's non-null entries as ``name=value``, sorted by name and joined with semicolons."""
-    present = F.filter(F.map_entries(name), lambda entry: entry["value"].isNotNull())
+    return _joined(F.col(name)).alias(name)
+
+
+def _joined(fields: Column) -> Column:
+    present = F.filter(F.map_entries(fields), lambda entry: entry["value"].isNotNull())
     pairs = F.transform(
         F.sort_array(present), lambda entry: F.concat_ws("=", entry["key"], entry["value"])
     )
-    return F.array_join(pairs, ";").alias(name)
+    return F.array_join(pairs, ";")
 
 
 def has_usable_name() -> Column:
@@ -251,29 +319,21 @@ def rewrite_history(
     own_names, fields = _rendered(rows)
     old = F.coalesce("header", F.array())
     added = F.array_except(F.concat(F.lit(list(CSV_COLUMNS)), "label_names"), old)
-    layouts = layouts.select(
-        *SERIES, F.concat(old, added).alias("header"), F.size(added).alias("added")
-    )
-    places = F.transform(
-        "header", lambda name: F.array_position(F.lit(own_names), name).cast("int")
-    )
-    arrangements = layouts.select(*SERIES, "added", places.alias("places"))
-
-    def arranged(texts: Column) -> Column:
-        return F.array_join(F.transform("places", lambda place: F.get(texts, place - 1)), ",", "")
-
-    # The outer lambda only makes sure that a row's fields are rendered once.
-    new_line = F.transform(F.array(F.array(*fields)), arranged)[0]
-    line = F.coalesce(F.concat("line", F.repeat(F.lit(","), F.col("added"))), new_line)
-    lines = join_lookup(rows, arrangements, SERIES, spread_by=[TIME])
-    return _write_lines(layouts, lines.select(*BAR_KEY, line.alias("line")), folder, banner)
+    headers = layouts.select(*SERIES, F.concat(old, added).alias("header"))
+    line = F.coalesce("line", F.concat_ws(",", *fields))
+    lines = rows.select(*BAR_KEY, F.isnull("line").alias("is_new"), line.alias("line"))
+    lines = join_lookup(lines, layouts.select(*SERIES), SERIES, spread_by=[TIME])
+    return _write_lines(headers, lines, folder, banner, own_names)
 
 
-def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str) -> DataFrame:
-    """Stream finished lines into one file per series.
+def _write_lines(
+    headers: DataFrame, lines: DataFrame, folder: str, banner: str, new_names: Sequence[str] = ()
+) -> DataFrame:
+    """Stream lines into one file per series.
 
     The format forces a series through one writer. Lines are rendered before the shuffle and sorted
-    by Spark, which can spill, so the writer only appends one batch at a time.
+    by Spark, which can spill, so the writer only appends one batch at a time. With ``new_names``,
+    the columns of the lines marked ``is_new``, it also fits the lines to the file's header.
     """
     require_shared(lines.sparkSession, folder)
     if "\n" in banner:
@@ -282,24 +342,41 @@ def _write_lines(headers: DataFrame, lines: DataFrame, folder: str, banner: str)
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = (piece for frame in frames for piece in frame.groupby(list(SERIES), sort=False))
         receipts = [
-            _write_file(folder, *series, banner, map(itemgetter(1), parts))
+            _write_file(folder, *series, banner, map(itemgetter(1), parts), new_names)
             for series, parts in groupby(pieces, key=itemgetter(0))
         ]
         if receipts:
             yield pd.DataFrame(receipts)
 
     headers = headers.select(*SERIES, F.array_join("header", ",").alias("line"))
-    return checkpoint(
-        lines.unionByName(headers, allowMissingColumns=True)
-        .repartition(task_count(lines.sparkSession), *SERIES)
-        .sortWithinPartitions("symbol", "market", F.asc_nulls_first(TIME))
-        .withColumn(TIME, clock.format_time(TIME))
-        .mapInPandas(write, _RECEIPT)
-    )
+    with wide_rows(lines.sparkSession):
+        return checkpoint(
+            lines.unionByName(headers.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+            .repartition(task_count(lines.sparkSession), *SERIES)
+            .sortWithinPartitions("symbol", "market", F.asc_nulls_first(TIME))
+            .withColumn(TIME, clock.format_time(TIME))
+            .mapInPandas(write, _RECEIPT)
+        )
+
+
+def _fitted(piece: pd.DataFrame, header: list[str], new_names: Sequence[str]) -> Iterator[str]:
+    """New lines with their fields in the header's order, and old ones padded to its width."""
+    places = {name: place for place, name in reversed(list(enumerate(new_names)))}
+    pick = itemgetter(*(places.get(name, -1) for name in header))
+    for line, is_new in zip(piece["line"].to_list(), piece["is_new"].to_list()):
+        if is_new:
+            yield ",".join(pick(f"{line},".split(",")))
+        else:
+            yield line + "," * (len(header) - 1 - line.count(","))
 
 
 def _write_file(
-    folder: str, market: str, symbol: str, banner: str, pieces: Iterator[pd.DataFrame]
+    folder: str,
+    market: str,
+    symbol: str,
+    banner: str,
+    pieces: Iterator[pd.DataFrame],
+    new_names: Sequence[str] = (),
 ) -> dict:
     """Replace one file with the banner and the given lines, of which the first is the header."""
     file_name = symbol + names.CSV_SUFFIX
@@ -308,9 +385,10 @@ def _write_file(
     with files.replacing(files.file_uri(folder, market, file_name)) as stream:
         size = stream.write(top + b"\n")
         for piece in pieces:
-            text = "\n".join(piece["line"]) + "\n"
-            size += stream.write(text.encode(ENCODING, errors="replace"))
             header, count = header or piece["line"].iloc[0], count + len(piece)
+            lines = _fitted(piece, header.split(","), new_names) if new_names else piece["line"]
+            text = "\n".join(lines) + "\n"
+            size += stream.write(text.encode("ascii" if text.isascii() else ENCODING, "replace"))
             times = times[:2] + piece[TIME].to_list()
     return {
         "market": market,

@@ -11,7 +11,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import timedelta
 from typing import BinaryIO, NamedTuple
@@ -28,6 +28,8 @@ from candleflow.schema import FILE
 # Tasks hand text and bytes to Spark in pieces and batches of about these sizes.
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
+# Under this key, a record may state what it adds to a batch besides its main field.
+MORE_BYTES = "more_bytes"
 
 # Why something is set aside whose name no file can have.
 BAD_NAME = "bad_name"
@@ -324,7 +326,7 @@ def in_batches(records: Iterator[dict], schema: pa.Schema, weigh: str) -> Iterat
     pending, size = [], 0
     for record in records:
         pending.append(record)
-        size += len(record.get(weigh) or "")
+        size += len(record.get(weigh) or "") + record.get(MORE_BYTES, 0)
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
@@ -377,14 +379,19 @@ def with_digests(listing: DataFrame) -> DataFrame:
 
 
 def map_text_files(
-    files: DataFrame, read: Callable[[File], Iterable[dict]], *labels: str
+    files: DataFrame,
+    read: Callable[[File], Iterable[dict]],
+    *labels: str,
+    per_line: Sequence[str] = (),
 ) -> DataFrame:
     """Files as the :func:`text_pieces` that ``read`` makes of them, with further text ``labels``.
 
     Parsing costs far more than reading. So the pieces of a listed file that exceeds one task's
-    share of all bytes are dealt out again; other text stays in the task that read it.
+    share of all bytes are dealt out again; other text stays in the task that read it. The fields
+    named by ``per_line`` hold a text for each line of a piece.
     """
     fields = {**dict.fromkeys((*labels, "text"), pa.string()), "first_line": pa.int64()}
+    fields |= dict.fromkeys(per_line, pa.list_(pa.string()))
 
     def pieces(chosen: DataFrame) -> DataFrame:
         return map_files(chosen, read, fields, "text")
@@ -401,17 +408,28 @@ def map_text_files(
 
 
 def text_pieces(stream: BinaryIO, encoding: str, first_line: int = 1) -> Iterator[dict]:
-    """Decode a stream in pieces of whole lines: ``text`` with LF endings and its ``first_line``."""
+    """Decode a stream in pieces of whole lines: ``text`` with LF endings and its ``first_line``.
+
+    The encoding must extend ASCII, whose own decoder is much faster where it suffices.
+    """
     while piece := stream.read(PIECE_BYTES) + stream.readline():
-        yield {"first_line": first_line, "text": piece.decode(encoding).replace("\r\n", "\n")}
+        text = piece.decode("ascii" if piece.isascii() else encoding)
+        yield {"first_line": first_line, "text": text.replace("\r\n", "\n")}
         first_line += piece.count(b"\n")
 
 
-def explode_lines(pieces: DataFrame) -> DataFrame:
-    """``line_no`` and ``line`` for each non-empty line. Rows without text pass with nulls."""
+def explode_lines(pieces: DataFrame, per_line: Sequence[str] = ()) -> DataFrame:
+    """``line_no`` and ``line`` for each non-empty line. Rows without text pass with nulls.
+
+    Of the arrays named by ``per_line``, each line keeps its own element.
+    """
+    texts = F.split("text", "\n")
+    items = F.arrays_zip(texts.alias("line"), *per_line) if per_line else texts
+    lines = pieces.select("*", F.posexplode_outer(items).alias("line_no", "line"))
+    if per_line:
+        lines = lines.withColumns({name: F.col("line")[name] for name in ("line", *per_line)})
     return (
-        pieces.select("*", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-        .filter(~F.col("line").eqNullSafe(""))
+        lines.filter(~F.col("line").eqNullSafe(""))
         .withColumn("line_no", F.col("first_line") + F.col("line_no"))
         .drop("first_line", "text")
     )
