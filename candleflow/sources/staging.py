@@ -1,36 +1,54 @@
 """The staging folder: finished hourly batches as headed CSV, waiting to be merged."""
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candleflow.functions import clock
 from candleflow.functions.barriers import label_pairs
-from candleflow.runtime import FEW_ROWS, checkpoint, gathered, measured, task_count
+from candleflow.runtime import task_count, wide_rows
 from candleflow.schema import CSV_COLUMNS, HOURLY_VALUES, SERIES, TIME, value_type
 from candleflow.sources import files
 from candleflow.sources.tables import HOURLY_SCHEMA, empty_table, in_markets
 
-_CSV_OPTIONS = {"header": True, "timestampFormat": clock.TEXT_FORMAT, "timeZone": "UTC"}
+# A batch gets a file for each stretch of this many days, so a long one is shared by many tasks.
+FILE_DAYS = 256
+
 _FOLDERS = ("market", "batch", "series")
-_FOLDER_TYPES = "market STRING, batch BIGINT, series STRING"
-_KEYS = ("market", "coalesce(series, '') AS symbol", "timestamp_micros(batch) AS staged_at")
+# How Spark spells partition values in the names of folders.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_BATCH = ("market", "batch", "symbol")
+_KEYS = ("market", "coalesce(symbol, '') AS symbol", "timestamp_micros(bigint(batch)) AS staged_at")
+_INDEX = pa.schema(dict.fromkeys((*_BATCH, "file"), pa.string()))
 _FINISHED = "_labels.json"
 _SERIES_TABLE = "_index/series"
+_FILE_TABLE = "_index/files"
+_LINES_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
 class Staging:
     """Batches under ``<folder>/<write>/market=…/batch=…/series=…/``, each in time order.
 
-    Every write goes to a new subfolder with a table of its series, and ends with a marker that
+    Every write goes to a new subfolder with a table of its files, and ends with a marker that
     lists its label columns. Output without the marker is half-written and ignored; finished output
     is never changed.
+
+    Tasks write the files in place and find them again through that table. With a folder per
+    series, committing and listing them as a Spark table would take longer than all other work.
     """
 
     spark: SparkSession
@@ -40,36 +58,40 @@ class Staging:
         """Stage hourly rows that have ``staged_at`` and any label columns."""
         target = f"{self.folder}/{uuid.uuid4().hex}"
         headers = {name: pair.header for name, pair in label_pairs(batches.columns).items()}
-        rows = batches.selectExpr(
-            "market",
-            "unix_micros(staged_at) AS batch",
-            "symbol AS series",
-            *CSV_COLUMNS,
-            *(f"`{name}` AS `{header}`" for name, header in headers.items()),
+        columns = (*CSV_COLUMNS, *headers)
+        texts = {name: F.expr(f"coalesce(string(`{name}`), '')") for name in columns}
+        texts[TIME] = F.coalesce(clock.format_time(TIME), F.lit(""))
+        # The exact symbol is kept by the folder's name and the table of files.
+        texts["symbol"] = F.translate(texts["symbol"], ',"\r\n', "????")
+        lines = batches.select(
+            *SERIES,
+            TIME,
+            F.unix_micros("staged_at").cast("string").alias("batch"),
+            F.zeroifnull(clock.slot_of(TIME, FILE_DAYS * clock.DAY)).alias("stretch"),
+            F.concat_ws(",", *texts.values()).alias("line"),
+        )
+        save = partial(_write_files, target, ",".join([*CSV_COLUMNS, *headers.values()]))
+        index = (
+            lines.repartition(task_count(self.spark), *_BATCH, "stretch")
+            .sortWithinPartitions(*reversed(_BATCH), "stretch", TIME)
+            .select("line", *_BATCH, "stretch")
+            .mapInArrow(save, from_arrow_schema(_INDEX))
         )
-        rows, found = measured(rows, checkpoint, rows=F.count("*"))
-        # A short batch gets one file and a long one several, in order.
-        if found["rows"] <= FEW_ROWS:
-            dealt = rows.repartition(task_count(self.spark), *_FOLDERS)
-        else:
-            dealt = rows.repartitionByRange(task_count(self.spark), *_FOLDERS, TIME)
-        writer = dealt.sortWithinPartitions(*_FOLDERS, TIME).write.partitionBy(*_FOLDERS)
-        writer.options(**_CSV_OPTIONS).csv(target)
-        series = gathered(rows.select(*SERIES), found["rows"]).distinct()
-        series.write.parquet(f"{target}/{_SERIES_TABLE}")
+        with wide_rows(self.spark):
+            index.write.parquet(f"{target}/{_FILE_TABLE}")
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 
     def read(self, markets: Sequence[str] | None = None) -> DataFrame:
         """All finished batches, with label columns under their table names."""
-        types = {TIME: "TIMESTAMP", "symbol": "STRING"}
-        fields = [f"{name} {types.get(name) or value_type(name)}" for name in CSV_COLUMNS]
         parts = []
         for target, headers in self._finished_writes().items():
-            schema = ", ".join([*fields, *(f"`{header}` INT" for header in headers), _FOLDER_TYPES])
+            if _has_file_table(target):
+                rows = self._indexed_rows(target, headers, markets)
+            else:
+                rows = self._listed_rows(target, headers)
             labels = (f"`{name}` AS {pair.column}" for name, pair in label_pairs(headers).items())
-            with files.batched_discovery(self.spark):
-                rows = self.spark.read.options(mode="FAILFAST", **_CSV_OPTIONS).csv(target, schema)
-            parts.append(rows.selectExpr(*_KEYS, TIME, *HOURLY_VALUES, *labels))
+            time = f"timestamp({TIME} || 'Z') AS {TIME}"
+            parts.append(rows.selectExpr(*_KEYS, time, *HOURLY_VALUES, *labels))
         return in_markets(self._union(parts, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP"), markets)
 
     def layouts(self, markets: Sequence[str] | None = None) -> DataFrame:
@@ -77,16 +99,37 @@ class Staging:
         parts = []
         for target, headers in self._finished_writes().items():
             reader = self.spark.read.schema("market STRING, symbol STRING")
+            table = _FILE_TABLE if _has_file_table(target) else _SERIES_TABLE
             names = F.from_json(F.lit(json.dumps(headers)), "ARRAY<STRING>")
-            parts.append(reader.parquet(f"{target}/{_SERIES_TABLE}").withColumn("names", names))
+            parts.append(reader.parquet(f"{target}/{table}").withColumn("names", names))
         batches = self._union(parts, "market STRING, symbol STRING, names ARRAY<STRING>")
-        merged = F.array_distinct(F.flatten(F.sort_array(F.collect_list("names"))))
+        merged = F.array_distinct(F.flatten(F.sort_array(F.collect_set("names"))))
         return in_markets(batches, markets).groupBy(*SERIES).agg(merged.alias("label_names"))
 
     def finished_series(self, markets: Sequence[str] | None = None) -> DataFrame:
         """The series that have a finished batch."""
         return self.layouts(markets).select(*SERIES)
 
+    def _indexed_rows(
+        self, target: str, headers: list[str], markets: Sequence[str] | None
+    ) -> DataFrame:
+        index = self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{target}/{_FILE_TABLE}")
+        fields = _fields(headers)
+        schema = pa.schema(fields | dict.fromkeys(_BATCH, pa.string()))
+        return (
+            in_markets(index, markets)
+            .repartition(task_count(self.spark), "file")
+            .mapInArrow(partial(_read_files, target, fields), from_arrow_schema(schema))
+        )
+
+    def _listed_rows(self, target: str, headers: list[str]) -> DataFrame:
+        """The rows of a write by an earlier version, which kept no table of its files."""
+        schema = pa.schema(_fields(headers) | dict.fromkeys(_FOLDERS, pa.string()))
+        reader = self.spark.read.options(mode="FAILFAST", header=True)
+        with files.batched_discovery(self.spark):
+            rows = reader.csv(target, from_arrow_schema(schema))
+        return rows.withColumn("symbol", F.col("series"))
+
     def _finished_writes(self) -> dict[str, list[str]]:
         targets = (f"{self.folder}/{name}" for name in files.subfolders(self.folder))
         markers = {target: files.read_note(f"{target}/{_FINISHED}") for target in targets}
@@ -95,3 +138,69 @@ class Staging:
     def _union(self, parts: list[DataFrame], schema_if_none: str) -> DataFrame:
         parts = parts or [empty_table(self.spark, schema_if_none)]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _has_file_table(target: str) -> bool:
+    return bool(files.entries(f"{target}/{_FILE_TABLE}"))
+
+
+def _fields(headers: list[str]) -> dict[str, pa.DataType]:
+    """The columns of a staged file, in order."""
+    numbers = {"double": pa.float64(), "bigint": pa.int64()}
+    values = {name: numbers[value_type(name)] for name in HOURLY_VALUES}
+    return dict.fromkeys(CSV_COLUMNS, pa.string()) | values | dict.fromkeys(headers, pa.int32())
+
+
+def _folder_name(name: str, value: str | None) -> str:
+    if value is None:
+        return f"{name}={_NULL_FOLDER}"
+    return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
+
+
+def _write_files(
+    target: str, header: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream sorted lines into their files, and list those. A repeated task writes them alike."""
+
+    def write(key: tuple, rows: Iterator[tuple]) -> dict:
+        *batch, stretch = key
+        file = "/".join([*map(_folder_name, _FOLDERS, batch), f"part-{stretch:05}.csv"])
+        with files.replacing(f"{target}/{file}") as stream:
+            stream.write(f"{header}\n".encode())
+            while lines := [row[0] for row in islice(rows, _LINES_AT_ONCE)]:
+                stream.write("\n".join([*lines, ""]).encode())
+        return dict(zip(_BATCH, batch), file=file)
+
+    rows = (
+        row
+        for batch in batches
+        for row in zip(*(array.to_numpy(zero_copy_only=False).tolist() for array in batch.columns))
+    )
+    written = (write(*group) for group in groupby(rows, itemgetter(slice(1, None))))
+    return files.in_batches(written, _INDEX, "file")
+
+
+def _read_files(
+    target: str, fields: dict[str, pa.DataType], index: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Typed rows of the listed files. Small files are parsed together; any bad line is an error."""
+
+    def pieces(entry: dict) -> Iterator[dict]:
+        with files.File(f"{target}/{entry['file']}").open() as stream:
+            stream.readline()
+            while piece := stream.read(files.PIECE_BYTES) + stream.readline():
+                text = piece if piece.endswith(b"\n") else piece + b"\n"
+                yield entry | {"text": text, "lines": text.count(b"\n")}
+
+    schema = pa.schema([*_INDEX, ("text", pa.binary()), ("lines", pa.int64())])
+    records = (piece for batch in index for entry in batch.to_pylist() for piece in pieces(entry))
+    for batch in files.in_batches(records, schema, "text"):
+        parsed = csv.read_csv(
+            pa.BufferReader(b"".join(batch["text"].to_pylist())),
+            csv.ReadOptions(column_names=list(fields), use_threads=False),
+            csv.ParseOptions(quote_char=False, ignore_empty_lines=False),
+            csv.ConvertOptions(column_types=fields, null_values=[""], strings_can_be_null=True),
+        )
+        owners = np.repeat(np.arange(len(batch)), batch["lines"].to_numpy())
+        keys = {name: batch[name].take(owners) for name in _BATCH}
+        yield from pa.table(dict(zip(fields, parsed.columns)) | keys).to_batches()
