@@ -147,7 +147,7 @@ def merge_into_files(
     A rewritten file keeps all its columns and gains the batches'. Files without a batch are not
     opened. A file that cannot be read at all is copied to the workspace before it is replaced.
     """
-    batches = checkpoint(without_leveraged(workspace.staging.read(markets), symbols))
+    batches = without_leveraged(workspace.staging.read(markets), symbols)
     series = checkpoint(without_leveraged(workspace.staging.layouts(markets), symbols))
     series = _writable(series, workspace.audit)
 

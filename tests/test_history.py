@@ -244,3 +244,18 @@ def test_a_store_refuses_foreign_folders_and_changed_types(spark, store, tmp_pat
         Store(spark, str(foreign)).replace(history(spark, "AAA-USDT"))
     with pytest.raises(TypeError, match="close"):
         store.replace(store.read().withColumn("close", F.lit("text")))
+
+
+def test_merging_into_files_makes_no_second_copy_of_the_staged_hours(
+    spark, workspace, tmp_path, monkeypatch
+):
+    saved, checkpoint = [], merge.checkpoint
+
+    def record(rows):
+        saved.extend(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(merge, "checkpoint", record)
+    workspace.staging.write(batch(spark, [3, 4]))
+    [receipt] = merge.merge_into_files(workspace, str(tmp_path / "files")).collect()
+    assert receipt.data_rows == 2 and TIME not in saved
