@@ -160,3 +160,12 @@ def test_archives_timed_in_microseconds_pass_once_the_unit_is_given(workspace):
     assert states_of(transform(workspace, labels=False)) == {"AAA-USDT": "quarantined"}
     assert states_of(transform(workspace, labels=False, unit="us")) == {"AAA-USDT": "made"}
     assert [row[TIME] for row in records(workspace.staging.read())] == [at(5)]
+
+
+def test_a_restart_finds_kept_batches_without_listing_their_folders(spark, workspace):
+    workspace.staging.write(table(spark, "staged_bars", [hourly_row(at(), staged_at=at())]))
+    [path] = Path(workspace.staging.folder).rglob("*.csv")
+    path.with_name("stray.csv").write_bytes(path.read_bytes())
+    land(workspace, "AAA")
+    [row] = transform_plan.describe_staged(transform(workspace, labels=False), workspace).collect()
+    assert (row.state, row.hours) == ("kept", 1)
