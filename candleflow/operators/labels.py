@@ -92,16 +92,15 @@ def barrier_price(fraction: Column | float) -> Column:
 
 def with_touches(paths: DataFrame, grid: BarrierGrid = DEFAULT_GRID) -> DataFrame:
     """Add ``profit_touches`` and ``loss_touches``: the first crossing of each barrier of a grid."""
+
+    # Spark interprets a lambda over the barriers, but compiles an expression for each.
+    def touches(search: Callable, barriers: Sequence[float]) -> Column:
+        return F.array(*(search(barrier_price(float(part)), grid.horizon) for part in barriers))
+
     return paths.withColumns(
         {
-            "profit_touches": F.transform(
-                F.transform(fractions(grid.profits), barrier_price),
-                lambda barrier: first_above(barrier, grid.horizon),
-            ),
-            "loss_touches": F.transform(
-                F.transform(fractions(grid.losses), barrier_price),
-                lambda barrier: first_below(barrier, grid.horizon),
-            ),
+            "profit_touches": touches(first_above, grid.profits),
+            "loss_touches": touches(first_below, grid.losses),
         }
     )
 

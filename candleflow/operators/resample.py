@@ -137,4 +137,7 @@ def _opening_vwap(width: int) -> str:
 
     ratio = f"try_divide({summed('quote_volume')}, {summed('volume')})"
     price = f"IF(m + {reach} > {series_end}, NULL, {ratio})"
-    return f"get(array_compact(transform(sequence({first}, {last}), m -> {price})), 0)"
+    searched = f"get(array_compact(transform(sequence({first}, {last}), m -> {price})), 0)"
+    # The search is interpreted and slow, and five missing minutes have no volume to weigh by.
+    opens_flat = f"previous_close IS NOT NULL AND (is_filled OR first_minute > {start} + {reach})"
+    return f"IF({opens_flat}, NULL, {searched})"

@@ -119,7 +119,7 @@ def transform(
 def describe_staged(states: DataFrame, workspace: Workspace) -> DataFrame:
     """Add the size, span and turnover of each series' newest staged batch to its state."""
     batches = (
-        workspace.staging.read()
+        workspace.staging.read(values=["quote_volume"])
         .groupBy(*SERIES, "staged_at")
         .agg(
             F.count("*").alias("hours"),

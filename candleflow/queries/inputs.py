@@ -60,11 +60,11 @@ def _sidecar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_archives(
     spark: SparkSession, data_dir: str, folder: str, sidecars: bool = False
 ) -> None:
-    """Write the packed archives, and optionally their sidecars, as files into ``folder``."""
+    """Write the packed archives, and optionally their sidecars, as files into a new ``folder``."""
     packed = read_table(spark, data_dir, "archive_files")
     if sidecars:
         packed = packed.unionByName(_sidecar_files(spark, data_dir))
-    files.write_files(packed.drop("landed_at"), folder)
+    files.write_files(packed.drop("landed_at"), folder, in_place=True)
 
 
 def logged_landing(spark: SparkSession, data_dir: str) -> ArrivalLog:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
@@ -75,14 +75,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, name: str, parent: str | None = None) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, name: str, parent: str | None = None, varied: Sequence[str] = ()
+) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: better for large rows that are read in parts.
 
     Nothing will read the shuffle files behind the table again, so they are released at once.
+    No time is spent on dictionaries for the ``varied`` columns, whose values seldom repeat.
     """
     folder = f"{parent}/{name}" if parent else work_folder(rows.sparkSession, name)
+    options = {f"parquet.enable.dictionary#{column}": False for column in varied}
     with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
-        rows.write.parquet(folder)
+        rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -153,13 +153,22 @@ def parse_lines(lines: DataFrame, unit: str = "ms") -> DataFrame:
     is_good_header = (F.col("line_no") == 1) & line.eqNullSafe(",".join(RAW_FIELDS.names))
 
     shapes = {LongType(): f"(?:{INTEGER})?+", DoubleType(): f"(?:{DECIMAL})?+"}
-    line_shape = ",".join(shapes.get(field.dataType, "[^,]*+") for field in RAW_FIELDS)
+    # Most lines fit this cheaper pattern. Where its dots make no number, the cast finds the fault.
+    unsigned = {LongType(): "[0-9]*", DoubleType(): "[.0123456789]*"}
+    line_shape = "|".join(
+        ",".join(by_type.get(field.dataType, "[^,]*+") for field in RAW_FIELDS)
+        for by_type in (unsigned, shapes)
+    )
+    # All of this becomes one generated method, which the JVM compiles only while it is short.
     typed, overflows = {}, []
     for place, field in enumerate(RAW_FIELDS):
-        text = F.nullif(fields[place], F.lit(""))
+        text = F.get(fields, place)
+        if field.dataType not in shapes:
+            typed[field.name] = F.nullif(text, F.lit(""))
+            continue
         typed[field.name] = text.try_cast(field.dataType)
         value = finite(field.name) if field.dataType == DoubleType() else F.col(field.name)
-        overflows.append(value.isNull() & text.isNotNull())
+        overflows.append(value.isNull() & (text != ""))
     reason = (
         F.when(line.isNull(), F.col("reason"))
         .when(is_header, "bad_header")
@@ -169,7 +178,7 @@ def parse_lines(lines: DataFrame, unit: str = "ms") -> DataFrame:
     )
     return (
         lines.filter(~is_good_header)
-        .withColumn("fields", F.when(line.rlike(rf"\A{line_shape}\z"), F.split(line, ",")))
+        .withColumn("fields", F.when(line.rlike(rf"\A(?:{line_shape})\z"), F.split(line, ",")))
         .withColumns(typed)
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), line))
@@ -194,7 +203,8 @@ class ArchiveScan:
     ):
         self._unit = unit
         parsed = parse_lines(archive_lines(archives, verify), unit).drop("close_time", "ignore")
-        save = partial(scratch_table, name="parsed-lines", parent=scratch)
+        varied = [field.name for field in RAW_FIELDS if field.dataType == DoubleType()]
+        save = partial(scratch_table, name="parsed-lines", parent=scratch, varied=varied)
         self._parsed, self._found = measured(parsed, save, rejects=F.count("reason"))
 
     @property

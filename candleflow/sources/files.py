@@ -7,6 +7,7 @@ removed that this process did not make itself.
 
 import hashlib
 import io
+import math
 import os
 import posixpath
 import re
@@ -227,6 +228,17 @@ def replacing(uri: str) -> Iterator[BinaryIO]:
         draft.publish(uri)
 
 
+def _in_place(uri: str) -> AbstractContextManager[BinaryIO]:
+    """Write a new file on a mount under its final name. Anything else takes :func:`replacing`.
+
+    No file is ever truncated, so a repeated task cannot spoil one that is whole.
+    """
+    if path := mounted_path(uri):
+        with suppress(FileExistsError, FileNotFoundError):
+            return open(path, "xb")
+    return replacing(uri)
+
+
 def write_bytes(uri: str, content: bytes) -> None:
     """Create or replace a file in one step."""
     with replacing(uri) as stream:
@@ -339,10 +351,12 @@ def map_files(
     read: Callable[[File], Iterable[dict]],
     fields: dict[str, pa.DataType],
     weigh: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn each file, given by ``path`` or ``content``, into records under its market and name.
 
-    Listed paths are dealt out over all tasks and opened one at a time. Content is never shuffled.
+    Listed paths are dealt out over so many ``tasks``, by default all, and opened one at a time.
+    Content is never shuffled.
     """
     schema = pa.schema({**dict.fromkeys(FILE, pa.string()), **fields})
 
@@ -358,7 +372,8 @@ def map_files(
     if "content" in files.columns:
         files = files.select(*FILE, "content")
     else:
-        files = files.select(*FILE, "path").repartition(task_count(files.sparkSession), "path")
+        tasks = tasks or task_count(files.sparkSession)
+        files = files.select(*FILE, "path").repartition(tasks, "path")
     return files.mapInArrow(convert, from_arrow_schema(schema))
 
 
@@ -393,8 +408,8 @@ def map_text_files(
     fields = {**dict.fromkeys((*labels, "text"), pa.string()), "first_line": pa.int64()}
     fields |= dict.fromkeys(per_line, pa.list_(pa.string()))
 
-    def pieces(chosen: DataFrame) -> DataFrame:
-        return map_files(chosen, read, fields, "text")
+    def pieces(chosen: DataFrame, tasks: int | None = None) -> DataFrame:
+        return map_files(chosen, read, fields, "text", tasks)
 
     if "size_bytes" not in files.columns:
         return pieces(files)
@@ -403,7 +418,11 @@ def map_text_files(
     share = max(PIECE_BYTES, (sizes["total"] or 0) // tasks)
     if (sizes["largest"] or 0) <= share:
         return pieces(files)
-    dealt_out = pieces(files.filter(size > share)).repartition(tasks, *FILE, *labels, "first_line")
+    # Starting a task is costly, so the large files get only as many as their bytes call for.
+    large, cores = files.filter(size > share), files.sparkSession.sparkContext.defaultParallelism
+    _, found = measured(large, discard, total=F.sum(size))
+    tasks = min(tasks, max(cores, math.ceil(found["total"] / share)))
+    dealt_out = pieces(large, tasks).repartition(tasks, *FILE, *labels, "first_line")
     return pieces(files.filter(size <= share)).unionByName(dealt_out)
 
 
@@ -435,17 +454,20 @@ def explode_lines(pieces: DataFrame, per_line: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, folder: str, in_place: bool = False) -> None:
     """Write each row's ``content``, or copy the file at its ``path``, into its market's folder.
 
     On a mount, files keep the ``landed_at`` time that rows have. Other storage dates them itself.
+    If nobody reads the folder before this call has succeeded, new files may be written
+    ``in_place``. That spares the renames, for which all tasks have to take turns in a folder.
     """
+    opened = _in_place if in_place else replacing
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
                 uri = file_uri(folder, file["market"], file["file_name"])
-                with replacing(uri) as stream:
+                with opened(uri) as stream:
                     for piece in read_pieces(file["path"]) if "path" in file else [file["content"]]:
                         stream.write(piece)
                 if file.get("micros") is not None and (path := mounted_path(uri)):

@@ -184,9 +184,10 @@ def list_files(
         find = partial(pages.findings, folder)
         shares = 1
     else:
-        # Only on a mount does each file's size cost a call, which tasks can share.
+        # Only on a mount does each file's size cost a call, which tasks can share. Each of them
+        # reads all names, so tasks beyond the cores would only repeat that.
         most = _TASKS_PER_MOUNTED_MARKET if files.mounted_path(folder) else 1
-        shares = min(max(task_count(spark) // len(chosen), 1), most)
+        shares = min(max(spark.sparkContext.defaultParallelism // len(chosen), 1), most)
         find = partial(_folder_findings, folder, shares)
 
     def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

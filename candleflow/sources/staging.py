@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ _INDEX = pa.schema(dict.fromkeys((*_BATCH, "file"), pa.string()))
 _FINISHED = "_labels.json"
 _SERIES_TABLE = "_index/series"
 _FILE_TABLE = "_index/files"
-_LINES_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -81,18 +81,26 @@ class Staging:
             index.write.parquet(f"{target}/{_FILE_TABLE}")
         files.write_bytes(f"{target}/{_FINISHED}", json.dumps(list(headers.values())).encode())
 
-    def read(self, markets: Sequence[str] | None = None) -> DataFrame:
-        """All finished batches, with label columns under their table names."""
-        parts = []
+    def read(
+        self, markets: Sequence[str] | None = None, values: Sequence[str] | None = None
+    ) -> DataFrame:
+        """All finished batches, with label columns under their table names.
+
+        Spark cannot prune the columns of these files. If only some hourly ``values`` are needed,
+        name them: no other value and no label is then converted.
+        """
+        parts, chosen = [], HOURLY_VALUES if values is None else values
         for target, headers in self._finished_writes().items():
+            pairs = label_pairs(headers) if values is None else {}
             if _has_file_table(target):
-                rows = self._indexed_rows(target, headers, markets)
+                rows = self._indexed_rows(target, headers, markets, [TIME, *chosen, *pairs])
             else:
                 rows = self._listed_rows(target, headers)
-            labels = (f"`{name}` AS {pair.column}" for name, pair in label_pairs(headers).items())
+            labels = (f"`{name}` AS {pair.column}" for name, pair in pairs.items())
             time = f"timestamp({TIME} || 'Z') AS {TIME}"
-            parts.append(rows.selectExpr(*_KEYS, time, *HOURLY_VALUES, *labels))
-        return in_markets(self._union(parts, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP"), markets)
+            parts.append(rows.selectExpr(*_KEYS, time, *chosen, *labels))
+        batches = self._union(parts, f"{HOURLY_SCHEMA}, staged_at TIMESTAMP")
+        return in_markets(batches, markets).drop(*set(HOURLY_VALUES).difference(chosen))
 
     def layouts(self, markets: Sequence[str] | None = None) -> DataFrame:
         """Each finished series with the ``label_names`` of its batches. No folder is listed."""
@@ -111,15 +119,16 @@ class Staging:
         return self.layouts(markets).select(*SERIES)
 
     def _indexed_rows(
-        self, target: str, headers: list[str], markets: Sequence[str] | None
+        self, target: str, headers: list[str], markets: Sequence[str] | None, wanted: list[str]
     ) -> DataFrame:
         index = self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{target}/{_FILE_TABLE}")
         fields = _fields(headers)
-        schema = pa.schema(fields | dict.fromkeys(_BATCH, pa.string()))
+        types = {name: fields[name] for name in wanted}
+        schema = pa.schema(types | dict.fromkeys(_BATCH, pa.string()))
         return (
             in_markets(index, markets)
             .repartition(task_count(self.spark), "file")
-            .mapInArrow(partial(_read_files, target, fields), from_arrow_schema(schema))
+            .mapInArrow(partial(_read_files, target, fields, wanted), from_arrow_schema(schema))
         )
 
     def _listed_rows(self, target: str, headers: list[str]) -> DataFrame:
@@ -162,28 +171,37 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     """Stream sorted lines into their files, and list those. A repeated task writes them alike."""
 
-    def write(key: tuple, rows: Iterator[tuple]) -> dict:
+    def write(key: tuple, runs: Iterator[tuple]) -> dict:
         *batch, stretch = key
         file = "/".join([*map(_folder_name, _FOLDERS, batch), f"part-{stretch:05}.csv"])
         with files.replacing(f"{target}/{file}") as stream:
             stream.write(f"{header}\n".encode())
-            while lines := [row[0] for row in islice(rows, _LINES_AT_ONCE)]:
-                stream.write("\n".join([*lines, ""]).encode())
+            for _, text in runs:
+                stream.write(text + b"\n")
         return dict(zip(_BATCH, batch), file=file)
 
-    rows = (
-        row
-        for batch in batches
-        for row in zip(*(array.to_numpy(zero_copy_only=False).tolist() for array in batch.columns))
-    )
-    written = (write(*group) for group in groupby(rows, itemgetter(slice(1, None))))
+    runs = (run for batch in batches for run in _runs(batch))
+    written = (write(*group) for group in groupby(runs, itemgetter(0)))
     return files.in_batches(written, _INDEX, "file")
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, bytes]]:
+    """The key and the joined text of each run of lines that agree in all further columns."""
+    lines, *keys = batch.columns
+    codes = [key.dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), lines.cast(pa.binary()))
+    firsts = zip(*(key.take(starts).to_pylist() for key in keys))
+    return zip(firsts, pc.binary_join(runs, b"\n").to_pylist())
+
+
 def _read_files(
-    target: str, fields: dict[str, pa.DataType], index: Iterator[pa.RecordBatch]
+    target: str, fields: dict[str, pa.DataType], wanted: list[str], index: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Typed rows of the listed files. Small files are parsed together; any bad line is an error."""
+    """The ``wanted`` fields of the listed files. Small files are parsed together.
+
+    A line with a wrong number of fields, or with a bad value in a wanted one, is an error.
+    """
 
     def pieces(entry: dict) -> Iterator[dict]:
         with files.File(f"{target}/{entry['file']}").open() as stream:
@@ -199,8 +217,13 @@ def _read_files(
             pa.BufferReader(b"".join(batch["text"].to_pylist())),
             csv.ReadOptions(column_names=list(fields), use_threads=False),
             csv.ParseOptions(quote_char=False, ignore_empty_lines=False),
-            csv.ConvertOptions(column_types=fields, null_values=[""], strings_can_be_null=True),
+            csv.ConvertOptions(
+                column_types=fields,
+                include_columns=wanted,
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
         )
         owners = np.repeat(np.arange(len(batch)), batch["lines"].to_numpy())
         keys = {name: batch[name].take(owners) for name in _BATCH}
-        yield from pa.table(dict(zip(fields, parsed.columns)) | keys).to_batches()
+        yield from pa.table(dict(zip(wanted, parsed.columns)) | keys).to_batches()

@@ -82,3 +82,16 @@ def test_only_what_this_process_made_is_removed(tmp_path):
     assert not files.remove_own(foreign) and not files.remove_own(own, "..", "foreign")
     assert files.remove_own(own)
     assert files.subfolders(str(tmp_path)) == ["foreign"]
+
+
+def test_files_written_in_place_replace_older_ones_without_truncating_them(spark, tmp_path):
+    def write(content):
+        rows = [("spot", f"{number}.zip", content) for number in range(20)]
+        packed = spark.createDataFrame(rows, "market STRING, file_name STRING, content BINARY")
+        files.write_files(packed, str(tmp_path), in_place=True)
+        return [path.read_bytes() for path in (tmp_path / "spot").iterdir()]
+
+    assert write(b"first") == [b"first"] * 20
+    with (tmp_path / "spot" / "7.zip").open("rb") as reader:
+        assert write(b"new") == [b"new"] * 20
+        assert reader.read() == b"first"

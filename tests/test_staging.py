@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from candleflow.schema import CSV_COLUMNS, TIME
+from candleflow.runtime import default_setting
+from candleflow.schema import CSV_COLUMNS, SERIES, TIME
 from candleflow.sources import files
 from tests.builders import at, hourly_row, table
 from tests.compare import assert_same, records
@@ -53,3 +54,21 @@ def test_a_write_without_a_table_of_files_stays_readable(spark, workspace):
     [row] = records(workspace.staging.read())
     assert (row["market"], row["symbol"], row[TIME], row["stop_3_3"]) == ("spot", "007", at(1), -1)
     assert [row.symbol for row in workspace.staging.finished_series().collect()] == ["007"]
+
+
+def test_a_read_of_some_values_converts_no_others(spark, workspace, capsys):
+    staged = batches(spark, hourly_row(at()), hourly_row(at(1), 7.0))
+    workspace.staging.write(staged)
+    rows = workspace.staging.read(values=["quote_volume"])
+    assert_same(rows, staged.select(*SERIES, "staged_at", TIME, "quote_volume"))
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "quote_volume" in plan and "trade_num" not in plan and "stop[" not in plan
+
+
+def test_a_file_stays_whole_when_its_lines_arrive_in_several_batches(spark, workspace):
+    rows = (hourly_row(at(hour), symbol=f"S{size}") for size in range(20) for hour in range(size))
+    staged = batches(spark, *rows, hourly_row(at(), market=None), hourly_row(at(1), market=None))
+    with default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 500):
+        workspace.staging.write(staged)
+    assert_same(workspace.staging.read().select(*staged.columns), staged)

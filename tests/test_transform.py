@@ -1,5 +1,6 @@
 """Stage two: what it stages, what it leaves alone, and how it resumes."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -169,3 +170,37 @@ def test_a_restart_finds_kept_batches_without_listing_their_folders(spark, works
     land(workspace, "AAA")
     [row] = transform_plan.describe_staged(transform(workspace, labels=False), workspace).collect()
     assert (row.state, row.hours) == ("kept", 1)
+
+
+def test_lines_are_parsed_by_code_short_enough_for_the_jvm_to_compile(spark, capsys):
+    packed = [{"market": "spot", "file_name": "AAAUSDT.zip", "content": THREE_HOURS}]
+    lines = archives.archive_lines(table(spark, "archive_files", packed))
+    archives.parse_lines(lines).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8_000
+
+
+def test_only_decimal_numbers_that_fit_their_type_are_accepted(spark):
+    # Made-up spellings of an open price and a trade count, with what they stand for.
+    good = {("1.", "007"): (1, 7), (".5", ""): (0.5, None), ("", "1"): (None, 1)}
+    good |= {("+1e3", "-2"): (1_000, -2)}
+    bad = [(price, "1") for price in (".", "1.2.3", "..1", "1d", " 1", "NaN", "1e999", "9" * 400)]
+    bad += [("1", count) for count in ("1.0", "1.", "1e3", "9" * 19)]
+    text = "\n".join(f"{millis(at())},{a},1,1,1,1,1,1,{b},1,1,0" for a, b in [*good, *bad])
+    packed = [{"market": "spot", "file_name": "AAAUSDT.zip", "content": zipped(("a", text))}]
+
+    lines = archives.archive_lines(table(spark, "archive_files", packed))
+    rows = records(archives.parse_lines(lines), "line_no")
+    assert [row["reason"] for row in rows] == [None] * len(good) + ["bad_number"] * len(bad)
+    assert [(row["open"], row["count"]) for row in rows[: len(good)]] == list(good.values())
+
+
+def test_an_outsized_archive_gets_only_its_share_of_the_tasks(spark, workspace, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_BYTES", 500)
+    monkeypatch.setattr(files, "task_count", lambda _spark: 40)
+    for number in range(100):
+        land(workspace, f"S{number}")
+    land(workspace, "HOT", archive_of(minute_row(at(minutes=minute)) for minute in range(100)))
+    lines = archives.archive_lines(archives.list_archives(spark, workspace.landing))
+    assert lines.rdd.getNumPartitions() == 40 + spark.sparkContext.defaultParallelism
+    assert lines.count() == 300
